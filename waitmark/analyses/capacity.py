@@ -1,0 +1,41 @@
+"""How many hospitals and beds there are."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.exact import percentage, rounded_quotient
+from waitmark.functions.text import exprs
+from waitmark.sources.star import Source, open_star
+
+AVG_BEDS = f"CAST({rounded_quotient('sum(bed_count)', 'count(*)')} AS INT)"
+
+
+def province_capacity(spark: SparkSession, source: Source) -> DataFrame:
+    """Hospitals and beds in each province, most hospitals first."""
+    return (
+        open_star(spark, source)
+        .hospitals.groupBy("province_code", "province_name")
+        .agg(
+            *exprs(
+                "count(*) AS total_hospitals",
+                "sum(bed_count) AS total_beds",
+                f"{AVG_BEDS} AS avg_beds_per_hospital",
+                "min(bed_count) AS smallest_hospital_beds",
+                "max(bed_count) AS largest_hospital_beds",
+            )
+        )
+        .orderBy(F.desc("total_hospitals"), "province_code", "province_name")
+    )
+
+
+def hospital_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """Hospitals by type and setting, with each group's mean size and share of all hospitals."""
+    return (
+        open_star(spark, source)
+        .hospitals.groupBy("hospital_type", "urban_rural")
+        .agg(*exprs("count(*) AS hospital_count", f"{AVG_BEDS} AS avg_beds"))
+        .selectExpr("*", f"{percentage('hospital_count', 'sum(hospital_count) OVER ()', 1)} AS pct_of_total")
+        .orderBy("hospital_type", "urban_rural")
+    )

@@ -1,0 +1,144 @@
+"""The spread of waits.
+
+A wait has one decimal, so any number of records boil down to a short histogram. The exact
+statistics are read off that histogram, and no task ever holds a procedure's records.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.exact import rounded_mean, to_tenths
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.joins import broadcast_if_small, lookup
+from waitmark.operators.quantiles import quantile, ranked
+from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
+from waitmark.sources.star import Source, Star, open_star
+
+# How far a box plot's fences lie from the box, in interquartile ranges.
+FENCE_REACH = "1.5"
+
+
+def _wait_histogram(star: Star) -> DataFrame:
+    return star.waits.groupBy("procedure_id", F.expr("p90_wait_days AS value")).agg(F.expr("count(*) AS copies"))
+
+
+def _fenced_histogram(star: Star) -> DataFrame:
+    """The histogram of each procedure name, every row carrying that name's quartiles and fences."""
+    by_name = (
+        _wait_histogram(star)
+        .where("value IS NOT NULL")
+        .join(dimension(star, PROCEDURES, "procedure_name"), "procedure_id")
+        .repartition("procedure_name")
+        .groupBy("procedure_name", "value")
+        .agg(F.expr("sum(copies) AS copies"))
+    )
+    over = "OVER (PARTITION BY procedure_name)"
+    return (
+        ranked(by_name, ["procedure_name"])
+        .selectExpr("*", f"{quantile(25, over)} AS q1", f"{quantile(50, over)} AS q2", f"{quantile(75, over)} AS q3")
+        .selectExpr("*", f"q1 - {FENCE_REACH} * (q3 - q1) AS low_fence", f"q3 + {FENCE_REACH} * (q3 - q1) AS high_fence")
+    )
+
+
+def procedure_wait_spread(spark: SparkSession, source: Source) -> DataFrame:
+    """Exact percentiles, extremes and mean of each procedure's waits, longest mean first."""
+    star = open_star(spark, source)
+    statistics = {
+        "min_p90": "min(value)",
+        "q1_p90": quantile(25),
+        "median_p90": quantile(50),
+        "mean_p90": rounded_mean(f"sum({to_tenths('value')} * copies)", "max(total)"),
+        "q3_p90": quantile(75),
+        "p90_of_p90": quantile(90),
+        "max_p90": "max(value)",
+        "iqr_days": f"{quantile(75)} - {quantile(25)}",
+    }
+    rounded = [f"CAST(round({value}, 1) AS DOUBLE) AS {name}" for name, value in statistics.items()]
+    procedure = ("procedure_name", "category", "benchmark_90_days")
+    return (
+        ranked(_wait_histogram(star), ["procedure_id"])
+        .groupBy("procedure_id")
+        .agg(*exprs(*rounded, "sum(copies) AS observations"))
+        .join(dimension(star, PROCEDURES, *procedure), "procedure_id")
+        .selectExpr("procedure_id", *procedure, *statistics, "observations")
+        .orderBy(F.desc_nulls_first("mean_p90"), "procedure_id")
+    )
+
+
+def procedure_box_stats(spark: SparkSession, source: Source) -> DataFrame:
+    """A box plot of the waits of each procedure name, unrounded, highest median first.
+
+    Whiskers reach the furthest wait within the fences. Namesakes show the newest procedure's target.
+    """
+    star = open_star(spark, source)
+    targets = star.procedures.groupBy(F.expr("name AS procedure_name")).agg(
+        F.expr("max_by(benchmark_90_days, procedure_id) AS target_days")
+    )
+    boxes = (
+        _fenced_histogram(star)
+        .groupBy("procedure_name")
+        .agg(
+            *exprs(
+                "sum(copies) AS observations",
+                "double(max(q1)) AS q1_p90",
+                "double(max(q2)) AS median_p90",
+                "double(max(q3)) AS q3_p90",
+                "double(least(max(q1), min(value) FILTER (WHERE value >= low_fence))) AS whisker_low",
+                "double(greatest(max(q3), max(value) FILTER (WHERE value <= high_fence))) AS whisker_high",
+                "sum(if(value < low_fence OR value > high_fence, copies, 0)) AS outlier_count",
+            )
+        )
+    )
+    return boxes.join(targets, "procedure_name").orderBy(F.desc("median_p90"), "procedure_name")
+
+
+def procedure_outliers(spark: SparkSession, source: Source) -> DataFrame:
+    """The records whose wait lies strictly outside the box plot fences of their procedure name."""
+    star = open_star(spark, source)
+    fences = (
+        _fenced_histogram(star)
+        .select("procedure_name", "low_fence", "high_fence")
+        .distinct()
+        .join(dimension(star, PROCEDURES, "procedure_name"), "procedure_name")
+    )
+    return (
+        star.waits.join(broadcast_if_small(fences, no_larger_than=star.procedures), "procedure_id")
+        .where("p90_wait_days < low_fence OR p90_wait_days > high_fence")
+        .selectExpr(
+            "record_id",
+            "hospital_id",
+            "period_id",
+            "procedure_name",
+            "p90_wait_days",
+            "if(p90_wait_days < low_fence, 'low', 'high') AS side",
+        )
+    )
+
+
+def approx_wait_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 500) -> DataFrame:
+    """Estimated wait percentiles for each procedure, province and year, from mergeable sketches.
+
+    Each estimate is a reported wait whose rank is off by about 1 / `accuracy` of the group at most.
+    """
+    star = open_star(spark, source)
+    fractions = {"q1_p90": 0.25, "median_p90": 0.5, "q3_p90": 0.75, "p90_of_p90": 0.9}
+    waits = star.waits.selectExpr("hospital_id", "procedure_id", "period_id", "p90_wait_days").dropna()
+    return (
+        lookup(waits, dimension(star, HOSPITALS, "province_code"), "hospital_id")
+        .groupBy("procedure_id", "province_code", "period_id")
+        .agg(
+            F.expr("count(*) AS observations"),
+            F.percentile_approx(F.expr("double(p90_wait_days)"), list(fractions.values()), accuracy).alias("estimates"),
+        )
+        .join(dimension(star, PERIODS, "fiscal_year"), "period_id")
+        .selectExpr(
+            "procedure_id",
+            "province_code",
+            "fiscal_year",
+            "observations",
+            *(f"estimates[{index}] AS {name}" for index, name in enumerate(fractions)),
+        )
+    )

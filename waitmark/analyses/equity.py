@@ -1,0 +1,58 @@
+"""Whether rural patients wait longer. A hospital's setting counts here, not its type."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.exact import difference
+from waitmark.functions.text import exprs
+from waitmark.operators.totals import AVG_WAIT, RAW_WAIT, wait_totals
+from waitmark.sources.star import Source, Star, open_star
+
+ROUNDED_GAP = difference("rural_avg_p90", "urban_avg_p90")
+
+
+def _side_by_side(star: Star, wait: str, *by: str, both_settings: bool = False) -> DataFrame:
+    return (
+        wait_totals(star, *by, "urban_rural")
+        .groupBy(*by)
+        .agg(
+            *exprs(
+                f"max({wait}) FILTER (WHERE urban_rural = 'Urban') AS urban_avg_p90",
+                f"max({wait}) FILTER (WHERE urban_rural = 'Rural') AS rural_avg_p90",
+                "count_if(urban_rural IN ('Urban', 'Rural')) AS settings",
+            )
+        )
+        .where("settings = 2" if both_settings else "true")
+        .drop("settings")
+    )
+
+
+def rural_urban_gap(spark: SparkSession, source: Source, *, top: int = 25) -> DataFrame:
+    """The province and procedure names where the rural wait exceeds the urban one by the most days."""
+    return (
+        _side_by_side(open_star(spark, source), AVG_WAIT, "province_code", "procedure_name")
+        .selectExpr("*", f"{ROUNDED_GAP} AS rural_urban_gap_days")
+        .where("rural_urban_gap_days > 0")
+        .orderBy(F.desc("rural_urban_gap_days"), "province_code", "procedure_name")
+        .limit(top)
+    )
+
+
+def province_equity_matrix(spark: SparkSession, source: Source) -> DataFrame:
+    """The urban and the rural wait of every province, and the gap where it has both."""
+    return (
+        _side_by_side(open_star(spark, source), AVG_WAIT, "province_code")
+        .selectExpr("*", f"{ROUNDED_GAP} AS gap_days")
+        .orderBy("province_code")
+    )
+
+
+def procedure_equity_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """The unrounded national gap, rural minus urban, for each procedure name reported in both settings."""
+    return (
+        _side_by_side(open_star(spark, source), RAW_WAIT, "procedure_name", both_settings=True)
+        .selectExpr("*", "rural_avg_p90 - urban_avg_p90 AS gap_days")
+        .orderBy(F.asc_nulls_last("gap_days"), "procedure_name")
+    )

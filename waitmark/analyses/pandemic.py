@@ -1,0 +1,77 @@
+"""What the pandemic did to waits, and who has recovered."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.exact import avg_of_rounded, difference, rounded_avg
+from waitmark.functions.text import band, exprs
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, wait_totals
+from waitmark.schema import HOSPITALS, PERIODS
+from waitmark.sources.star import Source, open_star
+
+# The names of the three eras. A period's flags decide its era, not its year.
+ERA = """CASE WHEN is_covid_period THEN 'During COVID (2020-21)'
+              WHEN is_post_covid THEN 'Post-COVID (2022-23)'
+              ELSE 'Pre-COVID (2014-19)' END"""
+
+
+def covid_era_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Wait, compliance, patients and reporting hospitals before, during and after the pandemic."""
+    flags = ("is_covid_period", "is_post_covid")
+    return (
+        wait_totals(open_star(spark, source), *flags, count_hospitals=True)
+        .selectExpr(
+            *flags,
+            f"{ERA} AS era",
+            f"{AVG_WAIT} AS avg_p90_wait_days",
+            f"{AVG_COMPLIANCE} AS avg_pct_within_benchmark",
+            "patients AS total_patients",
+            "hospitals AS hospitals_reporting",
+        )
+        .orderBy("era", *flags)
+    )
+
+
+def covid_recovery_cohorts(
+    spark: SparkSession, source: Source, *, baseline_from: int = 2017, baseline_to: int = 2019, tolerance: float = 5
+) -> DataFrame:
+    """Hospitals grouped by whether their compliance is back at its baseline, or within `tolerance` points.
+
+    Only hospitals with records in the baseline, pandemic and recovery years take part.
+    """
+    star = open_star(spark, source)
+    eras = {
+        "before": f"fiscal_year BETWEEN {baseline_from:d} AND {baseline_to:d}",
+        "during": "is_covid_period",
+        "after": "is_post_covid",
+    }
+    compliance = [f"{rounded_avg('pct_within_benchmark', period)} AS {era}" for era, period in eras.items()]
+    in_every_era = " AND ".join(f"bool_or({period})" for period in eras.values())
+    hospitals = (
+        star.waits.join(dimension(star, PERIODS, "fiscal_year", "is_covid_period", "is_post_covid"), "period_id")
+        .where(" OR ".join(eras.values()))
+        .groupBy("hospital_id")
+        .agg(*exprs(*compliance, f"{in_every_era} AS in_every_era"))
+        .where("in_every_era")
+        .join(dimension(star, HOSPITALS, "province_code"), "hospital_id")
+        .selectExpr("*", f"{difference('during', 'before')} AS dip", f"{difference('after', 'before')} AS recovery")
+    )
+    status = band("recovery", {"Full Recovery": 0, "Near Recovery": -tolerance}, "Still Lagging")
+    return (
+        hospitals.groupBy(F.expr(f"{status} AS recovery_status"))
+        .agg(
+            *exprs(
+                "count(*) AS hospital_count",
+                f"{avg_of_rounded('before')} AS avg_pre_covid",
+                f"{avg_of_rounded('during')} AS avg_during_covid",
+                f"{avg_of_rounded('after')} AS avg_post_covid",
+                f"{avg_of_rounded('dip')} AS avg_covid_drop_pts",
+                f"{avg_of_rounded('recovery')} AS avg_net_recovery_pts",
+                "array_join(sort_array(collect_set(province_code)), ', ') AS provinces_in_cohort",
+            )
+        )
+        .orderBy(F.desc_nulls_first("avg_post_covid"), "recovery_status")
+    )

@@ -1,0 +1,102 @@
+"""League tables of hospitals, computed without sorting a nation or a province in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import waits_where
+from waitmark.operators.ranking import tile, with_position
+from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, wait_totals
+from waitmark.schema import PROCEDURES
+from waitmark.sources.star import Source, open_star
+
+# Labels for the busiest quarter of hospitals in the first and the last performance quartile.
+PRIORITY_LABEL = "High Priority — High Volume, Low Performance"
+MODEL_LABEL = "Model Hospital — High Volume, High Performance"
+STANDARD_LABEL = "Standard"
+
+
+def _null_as_largest(value: str) -> str:
+    return f"coalesce({value}, double('inf'))"
+
+
+def hospital_wait_ranks(spark: SparkSession, source: Source, *, code: str = "HIP_REP") -> DataFrame:
+    """Hospitals ranked by their rounded wait for one procedure, in their province and nationally.
+
+    The longest wait is first, and a hospital that gave no figure counts as longest. Tied hospitals
+    share their ranks, and are numbered by id.
+    """
+    star = open_star(spark, source)
+    records = waits_where(star, PROCEDURES, F.col("code") == code)
+    hospital = ("hospital_id", "hospital_name", "province_code")
+    waits = wait_totals(star.replacing(fact_wait_times=records), *hospital).selectExpr(
+        *hospital, f"{AVG_WAIT} AS avg_p90_wait", f"{_null_as_largest(AVG_WAIT)} AS wait"
+    )
+    numbered = with_position(waits, "province_code", [F.desc("wait"), "hospital_id"])
+    # Ranks depend on the wait alone, and waits rounded to a tenth of a day take few distinct values.
+    ranks = (
+        numbered.groupBy("province_code", "wait")
+        .agg(*exprs("count(*) AS tied", "min(position) AS rank_in_province"))
+        .selectExpr(
+            "province_code",
+            "wait",
+            "rank_in_province",
+            "dense_rank() OVER (PARTITION BY province_code ORDER BY wait DESC) AS dense_rank",
+            "1 + sum(tied) OVER (ORDER BY wait DESC) - sum(tied) OVER (PARTITION BY wait) AS national_rank",
+        )
+    )
+    return (
+        numbered.join(ranks, ["province_code", "wait"])
+        .selectExpr(
+            *hospital,
+            "avg_p90_wait",
+            "rank_in_province",
+            "CAST(dense_rank AS BIGINT) AS dense_rank_in_province",
+            "position AS row_num_in_province",
+            "national_rank",
+        )
+        .orderBy("province_code", "row_num_in_province")
+    )
+
+
+def hospital_quartiles(
+    spark: SparkSession, source: Source, *, min_records: int = 20, best_last: bool = False
+) -> DataFrame:
+    """Each hospital's national quartiles of volume, wait and compliance, with the busy extremes labelled.
+
+    The established report puts the best compliance in performance quartile 1, yet labels that
+    quartile as low performance. `best_last` numbers them from the worst, so that the labels fit.
+    """
+    hospital = ("hospital_id", "hospital_name", "province_code", "hospital_type")
+    figures = (
+        wait_totals(open_star(spark, source), *hospital)
+        .where(f"records >= {min_records:d}")
+        .selectExpr(
+            *hospital,
+            "patients AS total_patients",
+            f"{AVG_WAIT} AS avg_p90_wait",
+            f"{AVG_COMPLIANCE} AS avg_benchmark_pct",
+        )
+    )
+    compliance = _null_as_largest("avg_benchmark_pct")
+    scores = {
+        "volume": "double(total_patients)",
+        "wait": _null_as_largest("avg_p90_wait"),
+        "performance": compliance if best_last else f"-{compliance}",
+    }
+    stacked = ", ".join(f"'{scale}', {score}" for scale, score in scores.items())
+    entries = figures.selectExpr("*", f"stack({len(scores)}, {stacked}) AS (scale, score)")
+    return (
+        with_position(entries, "scale", ["score", "hospital_id"])
+        .groupBy(*figures.columns)
+        .agg(*exprs(*(f"max({tile(4)}) FILTER (WHERE scale = '{scale}') AS {scale}_quartile" for scale in scores)))
+        .selectExpr(
+            "*",
+            f"""CASE WHEN volume_quartile = 4 AND performance_quartile = 1 THEN '{PRIORITY_LABEL}'
+                     WHEN volume_quartile = 4 AND performance_quartile = 4 THEN '{MODEL_LABEL}'
+                     ELSE '{STANDARD_LABEL}' END AS strategic_classification""",
+        )
+        .orderBy(F.desc("total_patients"), "hospital_id")
+    )

@@ -1,0 +1,65 @@
+"""Listings of single wait records."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.text import band
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.joins import lookup
+from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.star import Source, open_star
+
+# The compliance from which a record meets the benchmark, and from which it only just misses it.
+MET_FROM = 90
+NEAR_MISS_FROM = 70
+
+
+def waited_over(days: float) -> Column:
+    """A record's wait is above the days. A decimal bound on the bare column reaches the Parquet scan."""
+    return F.col("p90_wait_days") > Decimal(str(days))
+
+
+def wait_record_detail(spark: SparkSession, source: Source, *, first: int | None = None) -> DataFrame:
+    """Every record with its hospital, procedure, year and benchmark status, or only the `first` by id."""
+    star = open_star(spark, source)
+    hospital = ("hospital_name", "province_code", "hospital_type", "urban_rural")
+    status = band("pct_within_benchmark", {"Met": MET_FROM, "Near-Miss": NEAR_MISS_FROM}, "Missed")
+    records = star.waits.drop("p50_wait_days", "data_completeness")
+    detail = (
+        lookup(records, dimension(star, HOSPITALS, *hospital), "hospital_id")
+        .join(dimension(star, PROCEDURES, "procedure_name", "category", "benchmark_90_days"), "procedure_id")
+        .join(dimension(star, PERIODS, "fiscal_year_label", "is_covid_period"), "period_id")
+        .selectExpr(
+            "record_id",
+            *hospital,
+            "procedure_name",
+            "category AS procedure_category",
+            "benchmark_90_days",
+            "fiscal_year_label",
+            "is_covid_period",
+            "patient_count",
+            "p90_wait_days",
+            "pct_within_benchmark",
+            f"{status} AS benchmark_status",
+        )
+    )
+    return detail if first is None else detail.orderBy("record_id").limit(first)
+
+
+def long_waits(spark: SparkSession, source: Source, *, days: float = 200) -> DataFrame:
+    """The records whose wait is above the days, marking those that still are in whole days."""
+    records = open_star(spark, source).waits.selectExpr(*WAITS.columns)
+    return records.where(waited_over(days)).withColumn("over_when_rounded", F.round("p90_wait_days") > days)
+
+
+def long_waits_rounded(spark: SparkSession, source: Source, *, days: float = 200) -> DataFrame:
+    """The records whose wait, rounded to whole days, is above the days.
+
+    A rounded column cannot be filtered in the scan, so a looser bound on the bare column goes first.
+    """
+    records = open_star(spark, source).waits.selectExpr(*WAITS.columns)
+    return records.where(waited_over(days - 1)).where(F.round("p90_wait_days") > days)

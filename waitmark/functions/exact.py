@@ -1,0 +1,71 @@
+"""Means and ratios that are rounded once, half away from zero.
+
+The mean of doubles depends on the order of its rows, and Spark's mean of decimals is already
+rounded, so rounding either can land on the wrong side of a half. Waits and compliance have one
+decimal, so they are added up as whole tenths and divided in integer arithmetic instead.
+"""
+
+from __future__ import annotations
+
+
+def rounded_quotient(dividend: str, divisor: str) -> str:
+    """The quotient of two whole numbers, as a whole number. A null dividend may have divisor 0."""
+    return f"(({dividend}) div ({divisor}) + ({dividend}) % ({divisor}) * 2 div ({divisor}))"
+
+
+def to_tenths(value: str) -> str:
+    """A number with one decimal as whole tenths."""
+    return f"CAST(round(({value}) * 10) AS BIGINT)"
+
+
+def sum_of_tenths(value: str) -> str:
+    """Aggregate: the total of a decimal column in whole tenths. Spark adds these up as longs."""
+    return f"CAST(sum({value}) * 10 AS BIGINT)"
+
+
+def mean(tenths: str, count: str) -> str:
+    """The unrounded mean of `count` values that total `tenths`."""
+    return f"(({tenths}) / (10 * ({count})))"
+
+
+def rounded_mean(tenths: str, count: str) -> str:
+    """The mean, to one decimal, of `count` values that total `tenths`."""
+    return f"({rounded_quotient(tenths, count)} / 10)"
+
+
+def rounded_avg(column: str, where: str | None = None) -> str:
+    """Aggregate: the mean of a stored decimal column to one decimal, over the rows that qualify."""
+    value = f"if({where}, {column}, NULL)" if where else column
+    return rounded_mean(sum_of_tenths(value), f"count({value})")
+
+
+def avg_of_rounded(value: str, over: str = "") -> str:
+    """Aggregate or window function: the mean of already rounded values, again to one decimal."""
+    return rounded_mean(f"sum({to_tenths(value)}) {over}", f"count({value}) {over}")
+
+
+def difference(value: str, other: str) -> str:
+    """One rounded value minus another, free of floating-point residue."""
+    return f"round(({value}) - ({other}), 1)"
+
+
+def wide(value: str) -> str:
+    """A whole number in a type whose sums and differences do not overflow."""
+    return f"CAST({value} AS DECIMAL(19,0))"
+
+
+def mean_in_millions(total: str, count: str) -> str:
+    """The mean of `count` amounts that add up to `total`, in millions to two decimals."""
+    return f"({rounded_quotient(total, f'({count}) * 10000')} / 100)"
+
+
+def percentage(part: str, whole: str, places: int) -> str:
+    """100 * part / whole for whole numbers of any size, or null if `whole` is 0.
+
+    Cutting the quotient off one digit past `places` makes the division exact and leaves the
+    deciding digit untouched.
+    """
+    unit = 10 ** (places + 1)
+    scaled = f"(CAST({part} AS DECIMAL(24,0)) * {100 * unit})"
+    truncated = f"({scaled} - {scaled} % ({whole})) / ({whole}) / {unit}"
+    return f"CASE WHEN ({whole}) != 0 THEN CAST(round({truncated}, {places}) AS DOUBLE) END"

@@ -1,0 +1,32 @@
+"""Display labels."""
+
+from __future__ import annotations
+
+from waitmark.functions.exact import rounded_quotient
+
+# Size units in steps of 1024. A unit is used while its number stays below the limit.
+SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
+SIZE_LIMIT = 10240
+
+
+def fiscal_year_label(year: str) -> str:
+    """A starting year as `2019-20`."""
+    return f"format_string('%d-%02d', {year}, ({year} + 1) % 100)"
+
+
+def size_label(size_in_bytes: str) -> str:
+    """A size as `5210 kB`."""
+    amounts = {unit: rounded_quotient(size_in_bytes, f"{1024**step}L") for step, unit in enumerate(SIZE_UNITS)}
+    *smaller, largest = SIZE_UNITS
+    branches = " ".join(f"WHEN {amounts[unit]} < {SIZE_LIMIT} THEN {amounts[unit]} || ' {unit}'" for unit in smaller)
+    return f"CASE {branches} ELSE {amounts[largest]} || ' {largest}' END"
+
+
+def count_label(count: str) -> str:
+    """A count as `1,204`."""
+    return f"format_number({count}, 0)"
+
+
+def signed_days_label(days: str) -> str:
+    """A difference in days as `+12d` or `-3d`."""
+    return f"if({days} IS NULL, NULL, format_string('%+dd', CAST(bround({days}) AS BIGINT)))"

@@ -1,0 +1,34 @@
+"""Small pieces for writing Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for `agg`, which has no counterpart of `selectExpr`."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def literal(text: str) -> str:
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """A comma-separated list of string constants."""
+    return ", ".join(map(literal, texts))
+
+
+def identifier(name: str) -> str:
+    """A column name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def band(value: str, floors: Mapping[str, float], otherwise: str) -> str:
+    """The first label whose floor the value reaches. Lower values and null get `otherwise`."""
+    branches = " ".join(f"WHEN {value} >= {floor} THEN {literal(label)}" for label, floor in floors.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"

@@ -1,0 +1,52 @@
+"""Choosing among rows that share a key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waitmark.operators.frames import union_all
+from waitmark.sources.workspace import settle
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The row with the least `order` for each key."""
+    return _one_per_key(rows, key, order, "min_by")
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The row with the greatest `order` for each key."""
+    return _one_per_key(rows, key, order, "max_by")
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, choose: str) -> DataFrame:
+    """An aggregate, so each task sends on one candidate per key however often the key repeats."""
+    rest = ", ".join(column for column in rows.columns if column not in key)
+    chosen = rows.groupBy(*key).agg(F.expr(f"{choose}(struct({rest}), {order}) AS chosen"))
+    return chosen.selectExpr(*(column if column in key else f"chosen.{column}" for column in rows.columns))
+
+
+def skip_conflicts(rows: DataFrame, keys: Sequence[Sequence[str]], order: str) -> DataFrame:
+    """The rows kept by inserting them in the unique `order` and skipping any whose key is taken.
+
+    With several keys, a row that is skipped for one key must not block a later row on another. Each
+    pass therefore keeps the rows that come first on all of their keys, drops the rows that collide
+    with those, and starts again with what is left.
+    """
+    if len(keys) == 1:
+        return first_per_key(rows, keys[0], order)
+    undecided = rows.select(order, *{column: None for key in keys for column in key})
+    kept = []
+    while not kept or not undecided.isEmpty():
+        leaders = undecided
+        for key in keys:
+            earliest = undecided.groupBy(*key).agg(F.min(order).alias(order))
+            leaders = leaders.join(earliest.select(order), order, "left_semi")
+        leaders = settle(leaders)
+        kept.append(leaders.select(order))
+        for key in keys:
+            undecided = undecided.join(leaders.select(*key), list(key), "left_anti")
+        undecided = settle(undecided)
+    return rows.join(union_all(kept), order, "left_semi").select(*rows.columns)

@@ -1,0 +1,31 @@
+"""Attaching dimension columns to rows, and narrowing the facts by a dimension."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+from waitmark.operators.joins import broadcast_if_small, lookup
+from waitmark.schema import CODE_LISTS, Table
+from waitmark.sources.star import Star
+
+# Dimension columns that go by a clearer name once they stand beside other tables' columns.
+RENAMED = {"name": "procedure_name"}
+
+
+def attributes(table: Table) -> list[str]:
+    """The descriptive columns that a dimension can add to facts."""
+    return [RENAMED.get(column, column) for column in table.columns if column != table.id]
+
+
+def dimension(star: Star, table: Table, *columns: str) -> DataFrame:
+    """A dimension's id and the given columns, ready to be joined on that id."""
+    rows = star.table(table).withColumnsRenamed(RENAMED).select(table.id, *columns)
+    return broadcast_if_small(rows) if table in CODE_LISTS else rows
+
+
+def waits_where(star: Star, table: Table, condition: Column | str) -> DataFrame:
+    """The wait records whose period, procedure or hospital meets a condition."""
+    chosen = star.table(table).where(condition).select(table.id)
+    if table in CODE_LISTS:
+        return star.waits.join(broadcast_if_small(chosen), table.id, "left_semi")
+    return lookup(star.waits, chosen, table.id, "left_semi")

@@ -1,0 +1,30 @@
+"""Working with several DataFrames at once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 6
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs side by side, so that one's last tasks leave no executor idle.
+
+    The jobs inherit the caller's job group and tags. The first failure is raised when all have ended.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

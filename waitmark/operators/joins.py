@@ -1,0 +1,73 @@
+"""Joins to a side that has one row per key: broadcast if its size allows, and salted if not."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waitmark.sources.workspace import materialize
+
+# Sides that do not grow with the facts are broadcast up to this size.
+SMALL_BYTES = 32 * 1024 * 1024
+
+# A key is hot if it holds this share of the rows, judged on a sample. It is split this many ways.
+HOT_SHARE = 0.001
+HOT_KEY_SAMPLE = 0.05
+SALT_VALUES = 512
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which is taken from the files and is huge when nothing is known."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= SMALL_BYTES
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a side that grows with the data is still within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(side: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast if the side, or a table known to bound it, is small. Otherwise Spark decides."""
+    return F.broadcast(side) if is_small(side if no_larger_than is None else no_larger_than) else side
+
+
+def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows that cannot be aggregated first, however many of them share a key."""
+    if fits_broadcast(side):
+        return rows.join(F.broadcast(side), key, how)
+    return salted_join(rows, side, key, how)
+
+
+def salted_join(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti shuffle join that spreads the rows of hot and null keys.
+
+    Only the hot keys' rows of `side` are copied. The sample merely finds those keys and has no
+    effect on the result. The salt is a hash of the row, so a retried task routes rows as before.
+    """
+    frequent = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).freqItems([key], HOT_SHARE).first()[0]
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
+    ways = F.when(is_hot, SALT_VALUES).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), ways))
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a column that tells whether a row's key is set but is not among the distinct `known` ones.
+
+    If those are too many to broadcast, the unknown keys are worked out first. They are normally
+    few, so the rows themselves need no shuffle.
+    """
+    known = known.select(key)
+    if fits_broadcast(known):
+        matched = rows.join(F.broadcast(known.selectExpr(key, f"false AS {flag}")), key, "left")
+        return matched.withColumn(flag, F.expr(f"coalesce({flag}, {key} IS NOT NULL)"))
+    unknown = materialize(rows.select(key).dropna().distinct().join(known, key, "left_anti"))
+    marks = unknown.selectExpr(key, f"true AS {flag}")
+    matched = rows.join(F.broadcast(marks), key, "left") if is_small(marks) else salted_join(rows, marks, key, "left")
+    return matched.fillna({flag: False})

@@ -1,0 +1,83 @@
+"""Exact, linearly interpolated quantiles that never hold a group's rows in one task.
+
+Spark's `percentile` keeps every distinct value of a group in memory. These operators work on a
+*ranked histogram* instead: rows of `value`, its `copies`, the number of smaller values (`before`)
+and the size of the group (`total`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from waitmark.functions.text import exprs
+from waitmark.operators.joins import broadcast_if_small
+from waitmark.sources.workspace import settle
+
+# A span of values is cut into this many buckets until it holds few enough rows to be sorted.
+BUCKETS = 8192
+SORTABLE_ROWS = 100_000
+
+
+def ranked(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rank a histogram of `value` and `copies`. For values whose type allows few distinct ones."""
+    group = f"PARTITION BY {', '.join(by)}"
+    counted = "if(value IS NULL, 0, copies)"
+    return histogram.selectExpr(
+        "*",
+        f"sum({counted}) OVER ({group} ORDER BY value) - {counted} AS before",
+        f"sum({counted}) OVER ({group}) AS total",
+    )
+
+
+def quantile(percent: int, over: str = "") -> str:
+    """Aggregate or window function over a ranked histogram. Decimal values give an exact decimal."""
+    lower = f"max(if(before <= {_rank_below(percent)}, value, NULL)) {over}"
+    upper = f"max(if(before <= {_rank_below(percent)} + 1, value, NULL)) {over}"
+    weight = f"CAST((max(total) {over} - 1) * {percent} % 100 * 0.01 AS DECIMAL(2,2))"
+    return f"({lower} + ({upper} - {lower}) * {weight})"
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    by: Sequence[str],
+    column: str,
+    percents: Mapping[str, int],
+    sortable_rows: int = SORTABLE_ROWS,
+) -> DataFrame:
+    """Named quantiles of a finite numeric column with any number of distinct values, for each group.
+
+    Each group starts as one span from its least to its greatest value. A pass counts the rows in
+    equal buckets of each span and keeps only the buckets that hold a wanted rank. Passes shuffle
+    bucket counts and no rows, and two of them take a trillion evenly spread values down to thousands.
+    """
+    values = rows.selectExpr(*by, f"CAST({column} AS DOUBLE) AS value").where("value IS NOT NULL")
+    extent = ("min(value) AS low", "max(value) AS high", "count(*) AS copies")
+    spans = settle(values.groupBy(*by).agg(*exprs(*extent, "0L AS before", "count(*) AS total")))
+    wanted = " OR ".join(
+        f"(before <= {_rank_below(percent)} + 1 AND {_rank_below(percent)} < before + copies)"
+        for percent in percents.values()
+    )
+    while not spans.where(f"copies > {sortable_rows} AND low < high").isEmpty():
+        spans = settle(_cut(values, spans, by, f"width_bucket(value, low, high, {BUCKETS})").where(wanted))
+    histogram = _cut(values, spans, by, "value").withColumnRenamed("low", "value")
+    return histogram.groupBy(*by).agg(*exprs(*(f"{quantile(percent)} AS {name}" for name, percent in percents.items())))
+
+
+def _cut(values: DataFrame, spans: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
+    """Cut each span into a smaller span per bucket."""
+    span = [*by, "before", "total"]
+    earlier = f"sum(copies) OVER (PARTITION BY {', '.join(span)} ORDER BY low) - copies"
+    return (
+        values.join(broadcast_if_small(spans), list(by))
+        .where("value BETWEEN low AND high")
+        .groupBy(*span, *exprs(f"{bucket} AS bucket"))
+        .agg(*exprs("min(value) AS low", "max(value) AS high", "count(*) AS copies"))
+        .selectExpr(*by, "low", "high", "copies", f"before + {earlier} AS before", "total")
+    )
+
+
+def _rank_below(percent: int) -> str:
+    """The rank, from 0, at or just below a quantile's position."""
+    return f"(total - 1) * {percent} div 100"

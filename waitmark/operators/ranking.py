@@ -1,0 +1,46 @@
+"""Positions and tiles in an order that is too long for one task to sort."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from waitmark.sources.workspace import materialize
+
+
+def with_position(rows: DataFrame, within: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add `position`, from 1 within each group, and `group_size`. The order must leave no ties.
+
+    A plain window would sort a whole group in one task. Here the rows are cut into even ranges, each
+    range is numbered on its own, and the sizes of the ranges before it are added. The cut is stored,
+    because its bounds come from a sample and would differ if it were computed twice.
+    """
+    ranged = materialize(rows.repartitionByRange(within, *order).withColumn("_range", F.spark_partition_id()))
+    offsets = (
+        ranged.groupBy(within, "_range")
+        .agg(F.expr("count(*) AS size"))
+        .selectExpr(
+            within,
+            "_range",
+            f"sum(size) OVER (PARTITION BY {within} ORDER BY _range) - size AS _offset",
+            f"sum(size) OVER (PARTITION BY {within}) AS group_size",
+        )
+    )
+    in_range = F.row_number().over(Window.partitionBy(within, "_range").orderBy(*order))
+    return (
+        ranged.withColumn("position", in_range)
+        .join(offsets, [within, "_range"])
+        .withColumn("position", F.expr("_offset + position"))
+        .drop("_range", "_offset")
+    )
+
+
+def tile(tiles: int) -> str:
+    """`ntile` from the columns of `with_position`: equal runs, the first of which take the spare rows."""
+    short_run, spare = f"(group_size div {tiles})", f"(group_size % {tiles})"
+    return (
+        f"CAST(if(position <= {spare} * ({short_run} + 1), "
+        f"(position - 1) div ({short_run} + 1), (position - 1 - {spare}) div {short_run}) + 1 AS INT)"
+    )

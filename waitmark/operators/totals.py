@@ -1,0 +1,99 @@
+"""Additive totals of the wait records, from which most analyses take their means.
+
+Totals can be added up again without loss. That lets the records shrink before they meet the
+hospital table, so a hospital that holds a third of them is one row per group by the time of the join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from waitmark.functions.exact import mean, rounded_mean, sum_of_tenths
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import attributes, dimension
+from waitmark.operators.joins import fits_broadcast
+from waitmark.schema import CODE_LISTS, DIMENSIONS, Table
+from waitmark.sources.star import Star
+
+TOTALS = {
+    "records": "count(*)",
+    "patients": "sum(patient_count)",
+    "p90_tenths": sum_of_tenths("p90_wait_days"),
+    "p90_count": "count(p90_wait_days)",
+    "pct_tenths": sum_of_tenths("pct_within_benchmark"),
+    "pct_count": "count(pct_within_benchmark)",
+}
+NAMED_TOTALS = tuple(f"{total} AS {name}" for name, total in TOTALS.items())
+
+# Mean wait and mean compliance of a row of totals, to one decimal and unrounded.
+AVG_WAIT = rounded_mean("p90_tenths", "p90_count")
+AVG_COMPLIANCE = rounded_mean("pct_tenths", "pct_count")
+RAW_WAIT = mean("p90_tenths", "p90_count")
+RAW_COMPLIANCE = mean("pct_tenths", "pct_count")
+
+# Aggregates: the rounded means of all the records behind several rows of totals.
+POOLED_WAIT = rounded_mean("sum(p90_tenths)", "sum(p90_count)")
+POOLED_COMPLIANCE = rounded_mean("sum(pct_tenths)", "sum(pct_count)")
+
+
+def wait_totals(
+    star: Star, *by: str, count_hospitals: bool = False, count_where: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row of `TOTALS` for each combination of `by` that has wait records.
+
+    `by` names fact ids and dimension columns. A record counts if it matches the dimensions whose
+    columns are named. `count_hospitals` adds `hospitals`, the number that report in the group, and
+    `count_where` adds a count of records for each named condition.
+    """
+    counts = {name: f"count_if({condition})" for name, condition in (count_where or {}).items()}
+    measures = {**TOTALS, **counts}
+    if count_hospitals:
+        per_hospital = wait_totals(star, "hospital_id", *by, count_where=count_where)
+        return _aggregate(per_hospital, by, {**_sums(measures), "hospitals": "count(*)"})
+    for summary in () if counts else star.summaries:
+        if _can_answer(summary, by):
+            return _totals_of(summary, _sums(measures), star, by)
+    return _totals_of(star.waits, measures, star, by)
+
+
+def _totals_of(rows: DataFrame, measures: Mapping[str, str], star: Star, by: Sequence[str]) -> DataFrame:
+    """A dimension whose rows merge is joined first if that takes no shuffle. Others are joined last."""
+    grain = [column for column in by if column in rows.columns]
+    joined_last = {}
+    for table in DIMENSIONS:
+        columns = [column for column in by if column in attributes(table) and column not in grain]
+        if not columns:
+            continue
+        side = dimension(star, table, *columns)
+        if not _identifies(by, table) and (table in CODE_LISTS or fits_broadcast(side)):
+            rows = rows.join(side, table.id)
+            grain += columns
+        else:
+            joined_last[table] = side
+    grain += [table.id for table in joined_last if table.id not in grain]
+
+    totals = _aggregate(rows, grain, measures)
+    for table, side in joined_last.items():
+        totals = totals.join(side, table.id)
+    if all(_identifies(by, table) for table in joined_last):
+        return totals.selectExpr(*by, *measures)
+    return _aggregate(totals, by, _sums(measures))
+
+
+def _identifies(columns: Sequence[str], table: Table) -> bool:
+    return any(set(key) <= set(columns) for key in table.keys)
+
+
+def _can_answer(summary: DataFrame, by: Sequence[str]) -> bool:
+    reachable = [column for table in DIMENSIONS if table.id in summary.columns for column in attributes(table)]
+    return set(by) <= {*summary.columns, *reachable}
+
+
+def _sums(names: Iterable[str]) -> dict[str, str]:
+    return {name: f"sum({name})" for name in names}
+
+
+def _aggregate(rows: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*exprs(*(f"{measure} AS {name}" for name, measure in measures.items())))

@@ -1,0 +1,44 @@
+"""An analyst's own SQL over the warehouse tables and the reporting views."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.reporting.views import VIEWS
+from waitmark.schema import TABLES
+from waitmark.sources.star import Source, open_star
+
+# What is answered when no query is given: how each province's hospitals and spending divide by grade.
+SPENDING_BY_GRADE = """
+    WITH spending AS (
+        SELECT hospital_id, sum(actual_spend_cad) AS spend FROM fact_financials GROUP BY hospital_id
+    )
+    SELECT province_code, performance_grade, count(*) AS hospitals,
+           sum(total_patients_10yr) AS total_patients, sum(spend) AS total_spend_cad
+    FROM vw_hospital_performance_card
+    LEFT JOIN spending USING (hospital_id)
+    GROUP BY province_code, performance_grade
+"""
+
+
+def register_session_views(spark: SparkSession, source: Source) -> None:
+    """Make the five tables and the four views answer to their names in this session."""
+    star = open_star(spark, source)
+    for table in TABLES:
+        star.table(table).createOrReplaceTempView(table.name)
+    names = {table.name: table.name for table in TABLES}
+    for view, definition in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {definition.format(**names)}")
+
+
+def adhoc_sql(
+    spark: SparkSession, source: Source, *, query: str = SPENDING_BY_GRADE, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Answer a query over the tables and views by name, binding `parameters` to its `:name` markers.
+
+    The text is put in parentheses, where Spark accepts a query but no statement that changes anything.
+    """
+    register_session_views(spark, source)
+    return spark.sql(f"(\n{query.strip().rstrip(';')}\n)", args=dict(parameters or {}))

@@ -1,0 +1,72 @@
+"""Province figures for every choice of the dashboard's year and category filters.
+
+The records are read once, at the finest choice, and the wider choices are merged from that.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.joins import lookup
+from waitmark.operators.totals import POOLED_COMPLIANCE, POOLED_WAIT, wait_totals
+from waitmark.reporting.dashboard import ALL
+from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
+from waitmark.sources.star import Source, open_star
+
+FINEST = ("province_code", "fiscal_year", "category")
+SLICINGS = [["province_code"], ["province_code", "fiscal_year"], ["province_code", "category"], list(FINEST)]
+
+
+def _for_every_choice(finest: DataFrame, **measures: str) -> DataFrame:
+    return (
+        finest.groupingSets(SLICINGS, *FINEST)
+        .agg(
+            *exprs(
+                "grouping(fiscal_year) = 0 AS by_year",
+                "grouping(category) = 0 AS by_category",
+                *(f"{measure} AS {name}" for name, measure in measures.items()),
+            )
+        )
+        .selectExpr(
+            "province_code",
+            """CASE WHEN by_year AND by_category THEN 'both' WHEN by_year THEN 'year'
+                    WHEN by_category THEN 'category' ELSE 'none' END AS sliced_by""",
+            f"if(by_year, string(fiscal_year), '{ALL}') AS year_choice",
+            f"if(by_category, category, '{ALL}') AS category_choice",
+            *measures,
+        )
+    )
+
+
+def province_slice(
+    spark: SparkSession, source: Source, *, fiscal_year: int | None = None, category: str | None = None
+) -> DataFrame:
+    """Wait, compliance and patients of each province, for every filter choice or only for the one given."""
+    totals = wait_totals(open_star(spark, source), *FINEST)
+    slices = _for_every_choice(totals, avg_p90=POOLED_WAIT, benchmark_pct=POOLED_COMPLIANCE, total_vol="sum(patients)")
+    if fiscal_year is None and category is None:
+        return slices
+    year_choice, category_choice = (ALL if value is None else str(value) for value in (fiscal_year, category))
+    return slices.where((F.col("year_choice") == year_choice) & (F.col("category_choice") == category_choice))
+
+
+def approx_reporting_hospitals(spark: SparkSession, source: Source, *, precision_bits: int = 14) -> DataFrame:
+    """The estimated number of reporting hospitals in each province, for every filter choice.
+
+    Distinct counts do not add up, but their sketches merge. 14 bits give a standard error below 1%.
+    """
+    star = open_star(spark, source)
+    records = star.waits.selectExpr("record_id", "hospital_id", "procedure_id", "period_id")
+    sketches = (
+        lookup(records, dimension(star, HOSPITALS, "province_code"), "hospital_id")
+        .join(dimension(star, PROCEDURES, "category"), "procedure_id")
+        .join(dimension(star, PERIODS, "fiscal_year"), "period_id")
+        .groupBy(*FINEST)
+        .agg(*exprs("count(*) AS records", f"hll_sketch_agg(hospital_id, {precision_bits:d}) AS hospitals"))
+    )
+    return _for_every_choice(
+        sketches, record_count="sum(records)", hospitals_estimate="hll_sketch_estimate(hll_union_agg(hospitals))"
+    )

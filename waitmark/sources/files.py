@@ -1,0 +1,47 @@
+"""Paths on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
+    """Where a named table lies in a folder. The path may be one file or a folder of parts."""
+    return f"{folder}/{name}.{file_format}"
+
+
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows as a named Parquet table, replacing its earlier rows, and return the stored rows."""
+    path = table_path(folder, name)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Location:
+    """A path and the Hadoop file system that holds it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def children(self) -> list[str]:
+        """The names in a folder, or none if it is absent."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
+    def create_empty_file(self) -> None:
+        """Create the file in one step, failing if it is there already."""
+        self._files.create(self._path, False).close()
+
+    def discard_when_spark_ends(self) -> None:
+        self._files.deleteOnExit(self._path)

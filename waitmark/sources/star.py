@@ -1,0 +1,70 @@
+"""The five warehouse tables as DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, PROCEDURES, WAITS, Table
+from waitmark.sources.files import table_path
+
+
+class Star:
+    """A warehouse whose tables are opened when first used.
+
+    `summaries` are stored totals of the wait records, smallest first, that a job has prepared so
+    that several analyses share one scan.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame], summaries: Sequence[DataFrame] = ()):
+        self.table = cache(read)
+        self.summaries = tuple(summaries)
+
+    @classmethod
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Star:
+        """A folder that holds `<table>.parquet` for each table."""
+        return cls(lambda table: spark.read.schema(table.schema).parquet(table_path(folder, table.name)))
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, namespace: str) -> Star:
+        """The tables of a catalog namespace."""
+        return cls(lambda table: spark.table(f"{namespace}.{table.name}"))
+
+    @classmethod
+    def from_frames(cls, **frames: DataFrame) -> Star:
+        """DataFrames given by table name. Tables that will not be used can be left out."""
+        return cls(lambda table: frames[table.name])
+
+    def replacing(self, **frames: DataFrame) -> Star:
+        """This warehouse with some tables swapped. The summaries no longer apply and are dropped."""
+        return Star(lambda table: frames[table.name] if table.name in frames else self.table(table))
+
+    @property
+    def periods(self) -> DataFrame:
+        return self.table(PERIODS)
+
+    @property
+    def procedures(self) -> DataFrame:
+        return self.table(PROCEDURES)
+
+    @property
+    def hospitals(self) -> DataFrame:
+        return self.table(HOSPITALS)
+
+    @property
+    def waits(self) -> DataFrame:
+        return self.table(WAITS)
+
+    @property
+    def financials(self) -> DataFrame:
+        return self.table(FINANCIALS)
+
+
+Source = str | Star
+
+
+def open_star(spark: SparkSession, source: Source) -> Star:
+    """The warehouse in a Parquet folder, or the given one."""
+    return source if isinstance(source, Star) else Star.from_parquet(spark, source)

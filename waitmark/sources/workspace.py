@@ -1,0 +1,60 @@
+"""Working storage that outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.sources.files import Location, write_table
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# The most rows that `settle` keeps inside a plan.
+INLINE_ROWS = 10_000
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="waitmark-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, which cuts their lineage and reveals their size."""
+    scratch = new_folder(rows.sparkSession, "scratch")
+    stored = write_table(rows, scratch, "rows")
+    Location(rows.sparkSession, scratch).discard_when_spark_ends()
+    return stored
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows that are normally a handful: those are kept inline, sparing a write."""
+    head = rows.limit(INLINE_ROWS + 1).toArrow()
+    if head.num_rows > INLINE_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
