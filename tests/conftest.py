@@ -1,11 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from tests.awkward import write_awkward_tables, write_tables
 from waitmark import build_session
+from waitmark.sources.journal import Journal
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,11 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
@@ -45,8 +53,44 @@ def empty_data(tmp_path_factory):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
+def settings(spark):
+    """Change session settings for the length of a test."""
+    changed = set()
+
+    def change(values):
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            changed.add(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def without_broadcasts(settings):
     """Plan as if the hospital table had outgrown the broadcast threshold."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block in which the job is stopped just before, or just after, its nth commit."""
+    commit = Journal.commit
+
+    @contextmanager
+    def stopping(nth, after=False):
+        commits = count(1)
+
+        def commit_or_stop(journal, step):
+            stops = next(commits) == nth
+            if after or not stops:
+                commit(journal, step)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Journal, "commit", commit_or_stop)
+            yield
+
+    return stopping

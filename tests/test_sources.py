@@ -1,0 +1,175 @@
+"""Files, layouts, the catalog, databases and working storage."""
+
+from itertools import pairwise
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import ParseException
+
+from tests import by_hand
+from tests.builders import frame, hospital, wait
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from waitmark import Star, open_star
+from waitmark.reporting.adhoc import adhoc_sql
+from waitmark.reporting.publishing import publish_bi_views
+from waitmark.reporting.views import VIEWS, evaluate
+from waitmark.schema import HOSPITALS, PERIODS, TABLES, WAITS
+from waitmark.sources import database, layout, workspace
+from waitmark.sources.catalog import analyze_tables, create_namespace, create_star_schema
+from waitmark.sources.csv_files import export_star_csv, open_csv_star, read_csv_table, write_csv
+from waitmark.sources.files import write_table
+from waitmark.specification import expected_sql
+
+
+def assert_same_tables(star, other):
+    for table in TABLES:
+        assert_same_rows(rows_of(star.table(table), *table.columns), rows_of(other.table(table), *table.columns))
+
+
+def test_an_export_replaces_the_last_and_reads_back_equal(spark, small_data, awkward_data, tmp_path):
+    export_star_csv(spark, small_data, target=str(tmp_path))
+    export_star_csv(spark, awkward_data, target=str(tmp_path))
+    source = open_star(spark, awkward_data)
+    without_blank_marks = source.waits.replace("", None, "data_completeness")
+    assert_same_tables(open_csv_star(spark, str(tmp_path)), source.replacing(fact_wait_times=without_blank_marks))
+    (periods,) = (tmp_path / "dim_periods.csv").glob("*.csv")
+    assert periods.read_text().splitlines()[:3] == [",".join(PERIODS.columns), "1,2019,2019-20,False,False", "2,2023,2023-24,False,True"]
+
+
+def test_any_text_survives_csv(spark, tmp_path):
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "﻿", "a"]
+    names = [first + second + third for first in pieces for second in pieces for third in pieces]
+    rows = frame(spark, HOSPITALS.name, [hospital(number, hospital_name=name) for number, name in enumerate(names)])
+    write_csv(rows, str(tmp_path), HOSPITALS.name)
+    assert_same_rows(read_csv_table(spark, str(tmp_path), HOSPITALS).collect(), rows.collect())
+
+
+def test_a_clustered_copy_is_a_whole_warehouse_in_order(spark, awkward_data, tmp_path):
+    for _ in range(2):
+        layout.write_clustered(spark, awkward_data, target=str(tmp_path))
+    assert_same_tables(open_star(spark, str(tmp_path)), open_star(spark, awkward_data))
+    for table, order in layout.ROW_ORDER.items():
+        for file in (tmp_path / f"{table.name}.parquet").rglob("part-*"):
+            assert file.parent.name.startswith(f"{table.divided_by}=")
+            keys = [tuple(row[column] for column in order) for row in pq.ParquetFile(file).read().to_pylist()]
+            assert keys == sorted(keys)
+
+
+def test_reading_one_division_opens_no_other(spark, small_data, tmp_path):
+    layout.write_clustered(spark, small_data, target=str(tmp_path))
+    for file in tmp_path.glob("*/*=*/part-*"):
+        if file.parent.name not in ("period_id=35", "province_code=ON"):
+            file.write_bytes(b"not Parquet")
+    source, clustered = open_star(spark, small_data), open_star(spark, str(tmp_path))
+    for table, condition in ((WAITS, "period_id = 35"), (HOSPITALS, "province_code = 'ON'")):
+        assert clustered.table(table).where(condition).count() == source.table(table).where(condition).count() > 0
+
+
+@pytest.mark.parametrize(("extract", "column"), [(layout.covid_subset, "p90_wait_days"), (layout.rural_subset, "hospital_id")])
+def test_an_extracts_files_hold_separate_ranges(spark, medium_data, tmp_path, settings, extract, column):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    extract(spark, medium_data, target=str(tmp_path))
+    files = [pq.read_table(file)[column].drop_null().to_pylist() for file in sorted(tmp_path.rglob("part-*"))]
+    assert len(files) > 1 and all(low <= high for low, high in pairwise(value for file in files for value in file))
+
+
+def test_published_views_answer_by_name_and_follow_their_tables(spark, small_data, tmp_path):
+    layout.write_clustered(spark, small_data, target=str(tmp_path))
+    for _ in range(2):
+        counts = publish_bi_views(spark, str(tmp_path), namespace="clients")
+    assert_matches_sql(counts, expected_sql(publish_bi_views), small_data)
+    for view, definition in VIEWS.items():
+        assert_same_rows(spark.table(f"clients.{view}").collect(), evaluate(spark, small_data, definition).collect())
+
+    for table, row in ((HOSPITALS, hospital(-1)), (WAITS, wait(-1, patients=5, record_id=-1))):
+        frame(spark, table.name, [row]).write.saveAsTable(f"clients.{table.name}", mode="append", partitionBy=table.divided_by)
+    card = spark.sql("SELECT total_patients_10yr FROM clients.vw_hospital_performance_card WHERE hospital_id = -1")
+    assert rows_of(card) == [(5,)]
+
+
+def test_catalog_tables_have_defaults_comments_and_statistics(spark, tmp_path):
+    for table in TABLES:
+        write_table(frame(spark, table.name, []), str(tmp_path), table.name)
+    create_star_schema(spark, "described", create_namespace(spark, "described", str(tmp_path)))
+    spark.sql("INSERT INTO described.dim_periods (period_id, fiscal_year, fiscal_year_label) VALUES (1, 2014, '2014-15')")
+    assert rows_of(spark.table("described.dim_periods")) == [(1, 2014, "2014-15", False, False)]
+    assert spark.catalog.getTable("described.fact_wait_times").description == WAITS.comment
+    assert all(column.description for column in spark.catalog.listColumns("described.fact_wait_times"))
+    analyze_tables(spark, "described")
+    assert ("max", "2014") in rows_of(spark.sql("DESCRIBE EXTENDED described.dim_periods fiscal_year"))
+
+
+def test_a_managed_table_is_never_dropped(spark, small_data):
+    create_namespace(spark, "occupied")
+    spark.range(3).write.saveAsTable("occupied.dim_hospitals")
+    with pytest.raises(ValueError, match="managed"):
+        publish_bi_views(spark, small_data, namespace="occupied")
+    assert spark.table("occupied.dim_hospitals").count() == 3
+
+
+def test_own_sql_sees_tables_and_views_but_changes_nothing(spark, awkward_data):
+    query = """SELECT hospital_id FROM dim_hospitals ANTI JOIN vw_hospital_performance_card USING (hospital_id)
+               WHERE hospital_id > :after ORDER BY hospital_id DESC;"""
+    assert rows_of(adhoc_sql(spark, awkward_data, query=query, parameters={"after": 2})) == [(4,), (3,)]
+    for statement in ("DROP VIEW dim_periods", "INSERT OVERWRITE dim_periods SELECT * FROM dim_periods"):
+        with pytest.raises(ParseException):
+            adhoc_sql(spark, awkward_data, query=statement)
+
+
+def test_a_database_holds_every_value_once_after_two_writes(spark, awkward_data):
+    target = database.Database.embedded(spark)
+    for _ in range(2):
+        database.database_write(spark, awkward_data, database=target)
+
+    def read(table):
+        return database.read_query(spark, target, f"SELECT * FROM {table.name}", split_by=table.primary_key[0])
+
+    assert_same_tables(Star(read), open_star(spark, awkward_data))
+
+
+def test_a_database_is_filled_only_where_tables_are_absent(spark, awkward_data, small_data):
+    target = database.Database.embedded(spark)
+    for folder in (awkward_data, small_data):
+        answer = database.database_query_read(spark, folder, database=target, query="SELECT COUNT(*) AS n FROM dim_periods")
+        assert answer.first().n == len(by_hand.read(awkward_data, PERIODS.name))
+    assert database.table_names(spark, target) == {PERIODS.name}
+
+
+def test_rows_that_a_retried_task_sent_twice_do_not_stay(spark, awkward_data, monkeypatch):
+    insert, repeats = database.insert_rows, [2, 1]
+
+    def insert_with_a_retry(*arguments):
+        for _ in range(repeats.pop(0)):
+            insert(*arguments)
+
+    monkeypatch.setattr(database, "insert_rows", insert_with_a_retry)
+    for table in (WAITS, HOSPITALS):
+        repeats[:] = [2, 1]
+        held = database.database_query_read(spark, awkward_data, query=f"SELECT COUNT(*) AS n FROM {table.name}")
+        assert held.first().n == len(by_hand.read(awkward_data, table.name))
+
+
+def test_connection_settings_come_from_the_environment(spark, monkeypatch):
+    # Made-up credentials.
+    for name, value in {"URL": "jdbc:postgresql://db.invalid/waits", "USER": "analyst", "PASSWORD": "not-real"}.items():
+        monkeypatch.setenv(f"WAITMARK_JDBC_{name}", value)
+    configured = database.Database.configured(spark)
+    assert configured.options == {"url": "jdbc:postgresql://db.invalid/waits", "user": "analyst", "password": "not-real"}
+    assert "not-real" not in repr(configured)
+
+
+def test_working_tables_go_to_the_sessions_checkpoint_folder(spark):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    many = workspace.settle(spark.range(workspace.INLINE_ROWS + 1))
+    assert many.count() == workspace.INLINE_ROWS + 1
+    assert many.inputFiles() and all(folder in path for path in many.inputFiles())
+
+
+def test_a_cluster_gets_no_machine_local_storage():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.new_folder(cluster, "scratch")
+    with pytest.raises(RuntimeError, match="WAITMARK_JDBC_URL"):
+        database.Database.embedded(cluster)

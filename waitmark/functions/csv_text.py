@@ -1,0 +1,26 @@
+"""Splitting CSV text that is held in a column, where every row may have a different header."""
+
+from __future__ import annotations
+
+from waitmark.functions.text import literal
+
+BYTE_ORDER_MARK = "﻿"
+
+# A quote opens a quoted cell only at the cell's start. The quantifiers are possessive, so that long
+# cells neither backtrack nor overflow the stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+
+
+def split_lines(text: str) -> str:
+    """The non-empty lines of a file's text. A line break inside quotes ends no line."""
+    body = f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
+    return f"array_remove(regexp_extract_all({body}, {literal(_LINE)}), '')"
+
+
+def split_cells(line: str) -> str:
+    """The cells of a line, with their quoting removed."""
+    cells = f"regexp_extract_all({line} || ',', {literal(f'({_CELL}),')})"
+    unquoted = """if(cell LIKE '"%"', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    return f"""if(contains({line}, '"'), transform({cells}, cell -> {unquoted}), split({line}, ','))"""

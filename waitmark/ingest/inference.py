@@ -1,0 +1,88 @@
+"""The quick load: landing files taken as they are, with the types that their cells support."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.cells import filled, is_boolean, is_integer, is_number
+from waitmark.functions.text import identifier
+from waitmark.operators.columns import per_column
+from waitmark.operators.frames import run_each, union_all
+from waitmark.schema import TABLES, Table
+from waitmark.sources.files import Location, no_rows, table_path, write_table
+from waitmark.sources.landing import LandingSource, open_landing
+from waitmark.sources.workspace import new_folder, settle
+
+SHAPE_SCHEMA = "table_name string, status string, row_count bigint, column_count int, null_cells bigint"
+
+
+def infer_types(cells: DataFrame) -> DataFrame:
+    """For each text column, the narrowest type that fits every filled cell, and the counts behind it.
+
+    Every row is looked at. Spark's own inference would read `1e3` as a number and `NA` as text.
+    """
+
+    def evidence(column: str) -> dict[str, str]:
+        cell = identifier(column)
+        filled_cells, number_cells = f"count({filled(cell)})", f"count_if({is_number(cell)})"
+        inferred = f"""CASE {filled_cells}
+            WHEN 0 THEN 'empty'
+            WHEN count_if({is_boolean(cell)}) THEN 'boolean'
+            WHEN count(if({is_integer(cell)}, try_cast({cell} AS BIGINT), NULL)) THEN 'bigint'
+            WHEN {number_cells} THEN 'double'
+            ELSE 'string' END"""
+        return {"inferred_type": inferred, "filled_cells": filled_cells, "number_cells": number_cells}
+
+    return per_column(cells, evidence)
+
+
+def apply_types(cells: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Cast the cells to the types that `infer_types` found. Only missing cells become null."""
+    types = {row.column_name: row.inferred_type.replace("empty", "string") for row in inferred.collect()}
+    return cells.selectExpr(
+        *(f"CAST({filled(identifier(name))} AS {types[name]}) AS {identifier(name)}" for name in cells.columns)
+    )
+
+
+def csv_scan_inferred(spark: SparkSession, landing: LandingSource) -> DataFrame:
+    """Report each landing column's type, and offer each file so typed as the view `<landing name>_typed`."""
+    files = open_landing(spark, landing)
+
+    def scan(table: Table) -> DataFrame:
+        cells = files.cells(table)
+        inferred = settle(infer_types(cells))
+        apply_types(cells, inferred).createOrReplaceTempView(f"{table.landing_name}_typed")
+        return inferred.selectExpr(f"'{table.landing_name}' AS table_name", "*")
+
+    return union_all(run_each(spark, scan, TABLES))
+
+
+def replace_tables(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:
+    """Replace each table's rows and columns with those of its landing file, unchecked, and report its shape.
+
+    A table whose file is absent is left as it is and reported as skipped.
+    """
+    files = open_landing(spark, landing)
+    target = target or new_folder(spark, "unchecked")
+
+    def refresh(table: Table) -> DataFrame:
+        if files.has(table):
+            cells = files.cells(table)
+            return _shape(table, "replaced", write_table(apply_types(cells, infer_types(cells)), target, table.name))
+        path = table_path(target, table.name)
+        if Location(spark, path).exists():
+            return _shape(table, "skipped", spark.read.parquet(path))
+        return no_rows(spark, SHAPE_SCHEMA)
+
+    return union_all(run_each(spark, refresh, TABLES))
+
+
+def _shape(table: Table, status: str, stored: DataFrame) -> DataFrame:
+    null_cells = " + ".join(f"count_if({identifier(column)} IS NULL)" for column in stored.columns)
+    return stored.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"'{status}' AS status",
+        "count(*) AS row_count",
+        f"{len(stored.columns)} AS column_count",
+        f"{null_cells} AS null_cells",
+    )

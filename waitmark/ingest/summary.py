@@ -1,0 +1,99 @@
+"""A stored province and year summary that monthly deliveries keep current."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.functions.text import exprs
+from waitmark.ingest.wait_store import screened
+from waitmark.operators.conflicts import first_per_key
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.joins import without_known
+from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, NAMED_TOTALS, TOTALS_SCHEMA, add_up, wait_totals
+from waitmark.schema import HOSPITALS, PERIODS
+from waitmark.sources.journal import Journal
+from waitmark.sources.star import Source, Star, open_star
+from waitmark.sources.submissions import ARRIVAL_ORDER, SUBMISSION_SCHEMA, queue_path, read_submissions
+from waitmark.sources.workspace import materialize, new_folder, settle
+
+HOSPITAL_YEAR = ["hospital_id", "period_id"]
+PROVINCE_YEAR = ["province_code", "fiscal_year"]
+SUMMARY_SCHEMA = f"province_code string, fiscal_year int, {TOTALS_SCHEMA}, hospitals bigint"
+
+
+class ProvinceYearSummary:
+    """Additive totals by province and year. A delivery adds its own totals; the facts are not summed again.
+
+    Reporting hospitals are a distinct count, so the hospital years already counted are stored too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, star: Star):
+        """Open the summary, starting it from the warehouse's wait records if it is new."""
+        self._journal = Journal(spark, folder)
+        self._star = star
+        if not self._journal.has("summary"):
+            step = self._journal.begin()
+            reporters = step.write("reporters", wait_totals(star, *HOSPITAL_YEAR))
+            step.write("summary", self._by_province(reporters.selectExpr("*", "1L AS hospitals")))
+            self._journal.commit(step)
+
+    def current(self) -> DataFrame:
+        return self._totals().selectExpr(
+            *PROVINCE_YEAR,
+            "records AS record_count",
+            "hospitals AS reporting_hospitals",
+            "patients AS total_patients",
+            f"{AVG_WAIT} AS avg_p90_wait_days",
+            f"{AVG_COMPLIANCE} AS avg_benchmark_pct",
+        )
+
+    def apply(self, submissions: DataFrame) -> None:
+        """Add the records not counted yet, committing one month of arrival at a time, oldest first.
+
+        However many months are waiting, the stored ids are searched once for all of them.
+        """
+        added = self._journal.history("added", SUBMISSION_SCHEMA)
+        step = self._journal.begin()
+        with screened(submissions, self._star, self._journal, step) as valid:
+            counted = self._star.waits.select("record_id").union(added.select("record_id"))
+            new = without_known(first_per_key(valid, ["record_id"], ARRIVAL_ORDER), counted, "record_id")
+            new = materialize(new.selectExpr("*", "trunc(date(received_at), 'month') AS delivery"))
+        self._journal.commit(step)
+
+        increments = settle(self._increments(new, added))
+        for delivery in increments.agg(F.expr("sort_array(collect_set(delivery))")).first()[0]:
+            in_delivery = F.col("delivery") == delivery
+            increment = increments.where(in_delivery).drop("delivery")
+            step = self._journal.begin()
+            step.write("added", new.where(in_delivery).drop("delivery"))
+            step.write("summary", add_up(self._totals().unionByName(increment), PROVINCE_YEAR))
+            self._journal.commit(step)
+
+    def _increments(self, new: DataFrame, added: DataFrame) -> DataFrame:
+        """What each delivery adds. A hospital year counts in the delivery that first brings it."""
+        totals = new.groupBy(*HOSPITAL_YEAR, "delivery").agg(*exprs(*NAMED_TOTALS))
+        reporters = self._journal.history("reporters", "hospital_id bigint, period_id bigint")
+        debuts = without_known(
+            new.groupBy(*HOSPITAL_YEAR).agg(*exprs("min(delivery) AS delivery", "1L AS hospitals")),
+            reporters.union(added.select(*HOSPITAL_YEAR).distinct()),
+            *HOSPITAL_YEAR,
+        )
+        return self._by_province(totals.unionByName(debuts, allowMissingColumns=True), "delivery")
+
+    def _by_province(self, hospital_years: DataFrame, *also_by: str) -> DataFrame:
+        placed = hospital_years.join(dimension(self._star, HOSPITALS, "province_code"), "hospital_id")
+        dated = placed.join(dimension(self._star, PERIODS, "fiscal_year"), "period_id")
+        return add_up(dated.drop(*HOSPITAL_YEAR), [*PROVINCE_YEAR, *also_by])
+
+    def _totals(self) -> DataFrame:
+        return self._journal.latest("summary", SUMMARY_SCHEMA)
+
+
+def refresh_summary_incremental(
+    spark: SparkSession, source: Source, *, queue: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Bring the stored summary up to date with the queue, late records for old years included, and return it."""
+    summary = ProvinceYearSummary(spark, target or new_folder(spark, "summary"), open_star(spark, source))
+    summary.apply(read_submissions(spark, queue_path(source, queue)))
+    return summary.current()

@@ -1,0 +1,115 @@
+"""A stored copy of the wait facts that takes new and corrected records."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.ingest.validation import validate_records
+from waitmark.operators.conflicts import first_per_key, last_per_key
+from waitmark.operators.joins import narrow_to, without_known
+from waitmark.schema import WAITS
+from waitmark.sources.journal import Journal, Step
+from waitmark.sources.star import Source, Star, open_star
+from waitmark.sources.submissions import ARRIVAL_ORDER, SUBMISSION_SCHEMA, VERSION_ORDER, queue_path, read_submissions
+from waitmark.sources.workspace import cached, new_folder
+
+QUARANTINE_SCHEMA = f"{SUBMISSION_SCHEMA}, reason string"
+CORRECTION_SCHEMA = f"{SUBMISSION_SCHEMA}, action string"
+
+
+def quarantined(journal: Journal) -> DataFrame:
+    """Each invalid submission that a job has met, once, with its `reason`."""
+    return journal.history("quarantine", QUARANTINE_SCHEMA)
+
+
+@contextmanager
+def screened(submissions: DataFrame, star: Star, journal: Journal, step: Step) -> Iterator[DataFrame]:
+    """Add the invalid submissions to the step's quarantine, and yield the valid ones."""
+    with cached(validate_records(submissions, WAITS, star)) as judged:
+        invalid = judged.where("reason IS NOT NULL").distinct()
+        step.write("quarantine", invalid.join(quarantined(journal), "submission_id", "left_anti"))
+        yield judged.where("reason IS NULL").drop("reason")
+
+
+class WaitStore:
+    """The wait facts as an original copy plus the records added and corrected since.
+
+    A delivery writes only the records it brings, never the table, and takes effect whole or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, star: Star):
+        """Open the store, copying the warehouse's wait records into it if it is new."""
+        self._journal = Journal(spark, folder)
+        self._star = star
+        if not self._journal.has("original"):
+            step = self._journal.begin()
+            step.write("original", star.waits)
+            self._journal.commit(step)
+
+    def records(self) -> DataFrame:
+        """The table, with the `submission_id` behind each record and the `action` that corrections took."""
+        corrections = last_per_key(self._corrections(), ["record_id"], VERSION_ORDER)
+        untouched = self._uncorrected().join(self._corrections(), "record_id", "left_anti")
+        return untouched.selectExpr("*", "'unchanged' AS action").unionByName(
+            corrections.selectExpr(*WAITS.columns, "submission_id", "action")
+        )
+
+    def quarantine(self) -> DataFrame:
+        return quarantined(self._journal)
+
+    def insert(self, submissions: DataFrame) -> None:
+        """Add the first valid arrival of each record that the table lacks."""
+        step = self._journal.begin()
+        with screened(submissions, self._star, self._journal, step) as valid:
+            taken = self._uncorrected().select("record_id").union(self._corrections().select("record_id"))
+            step.write("added", without_known(first_per_key(valid, ["record_id"], ARRIVAL_ORDER), taken, "record_id"))
+        self._journal.commit(step)
+
+    def upsert(self, submissions: DataFrame) -> None:
+        """Let each record's latest valid version replace it or be added, unless a later one already has."""
+        values = f"struct({', '.join(WAITS.columns)})"
+        step = self._journal.begin()
+        with screened(submissions, self._star, self._journal, step) as valid:
+            offered = last_per_key(valid, ["record_id"], VERSION_ORDER)
+            stored = narrow_to(self._uncorrected(), valid, "record_id").selectExpr("record_id", f"{values} AS stored")
+            action = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END"
+            accepted = newer_versions(offered, narrow_to(self._corrections(), valid, "record_id"))
+            compared = accepted.join(stored, "record_id", "left")
+            step.write("corrections", compared.selectExpr(*valid.columns, f"{action} AS action"))
+        self._journal.commit(step)
+
+    def _uncorrected(self) -> DataFrame:
+        original = self._journal.history("original", WAITS.schema)
+        added = self._journal.history("added", SUBMISSION_SCHEMA).selectExpr(*WAITS.columns, "submission_id")
+        return original.unionByName(added, allowMissingColumns=True)
+
+    def _corrections(self) -> DataFrame:
+        return self._journal.history("corrections", CORRECTION_SCHEMA)
+
+
+def newer_versions(offered: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The offered submissions that are later than every accepted version of their record."""
+    held = accepted.selectExpr("record_id AS held_id", f"{VERSION_ORDER} AS held_version")
+    return offered.join(held, F.expr(f"record_id = held_id AND {VERSION_ORDER} <= held_version"), "left_anti")
+
+
+def insert_ignore_conflicts(
+    spark: SparkSession, source: Source, *, queue: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Append the queue to the stored wait facts and return them. A stored or earlier record always wins."""
+    store = WaitStore(spark, target or new_folder(spark, "waits"), open_star(spark, source))
+    store.insert(read_submissions(spark, queue_path(source, queue)))
+    return store.records().drop("action")
+
+
+def upsert_wait_corrections(
+    spark: SparkSession, source: Source, *, queue: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Merge the queue into the stored wait facts and return them. The latest submitted version wins."""
+    store = WaitStore(spark, target or new_folder(spark, "waits"), open_star(spark, source))
+    store.upsert(read_submissions(spark, queue_path(source, queue)))
+    return store.records()

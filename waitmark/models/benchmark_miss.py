@@ -1,0 +1,139 @@
+"""Predicting which records will miss the benchmark, from earlier years alone.
+
+A hospital's history with a procedure is condensed into a few features. A logistic regression
+learns how the features as they stood before the last known year foretold that year, and is then
+applied to the features as they stand before the predicted year.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.analyses.records import NEAR_MISS_FROM
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import dimension, waits_where
+from waitmark.operators.joins import broadcast_if_small, lookup
+from waitmark.operators.totals import RAW_COMPLIANCE, wait_totals
+from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
+from waitmark.sources.files import write_table
+from waitmark.sources.star import Source, Star, open_star
+from waitmark.sources.workspace import materialize, new_folder, settle
+
+log = logging.getLogger(__name__)
+
+SERIES = ["hospital_id", "procedure_id"]
+MISSED = f"pct_within_benchmark < {NEAR_MISS_FROM}"
+FEATURES = ("procedure_level", "hospital_lead", "series_lead", "series_misses")
+
+# A year counts this much less than the one after it.
+YEARLY_DECAY = 0.8
+# The weight of "no different from the others" that every history starts with, which tempers short ones.
+PRIOR_WEIGHT = 0.3
+REGULARIZATION = 1e-3
+
+
+def benchmark_miss_model(
+    spark: SparkSession, source: Source, *, year: int = 2023, target: str | None = None
+) -> DataFrame:
+    """For each record of the year, the learned chance that its compliance is below 70%, and whether it was.
+
+    The predictions are stored as `miss_predictions`, and their error is logged and stored as `miss_error`.
+    """
+    return _predict_and_score(spark, open_star(spark, source), year, target)[0]
+
+
+def benchmark_miss_error(
+    spark: SparkSession, source: Source, *, year: int = 2023, target: str | None = None
+) -> DataFrame:
+    """The model's mean squared error on the year, beside that of always predicting the earlier miss rate."""
+    return _predict_and_score(spark, open_star(spark, source), year, target)[1]
+
+
+def _predict_and_score(spark: SparkSession, star: Star, year: int, target: str | None) -> tuple[DataFrame, DataFrame]:
+    target = target or new_folder(spark, "benchmark-miss")
+    years = materialize(
+        wait_totals(star, *SERIES, "fiscal_year", count_where={"misses": MISSED})
+        .where(f"fiscal_year = {year:d} OR fiscal_year < {year} AND pct_count > 0")
+        .join(dimension(star, PROCEDURES), "procedure_id")
+        .join(dimension(star, HOSPITALS), "hospital_id")
+        .selectExpr(*SERIES, "fiscal_year", f"{RAW_COMPLIANCE} AS compliance", "misses", "pct_count AS reports")
+    )
+    history = years.where(f"fiscal_year < {year}")
+    last_known, usual_rate = history.selectExpr(
+        f"coalesce(max(fiscal_year), {year - 1})", "coalesce(sum(misses) / sum(reports), 0.5D)"
+    ).first()
+
+    log_odds = _fit(_features(history, last_known))
+    chances = _features(years, year).selectExpr(*SERIES, f"round(1 / (1 + exp(-({log_odds}))), 6) AS miss_probability")
+    records = waits_where(star, PERIODS, f"fiscal_year = {year}").selectExpr("record_id", *SERIES, f"{MISSED} AS missed")
+    predicted = lookup(records, materialize(chances), SERIES).select(*records.columns, "miss_probability")
+    predictions = write_table(predicted, target, "miss_predictions")
+
+    scores = predictions.selectExpr(
+        f"{year} AS fiscal_year",
+        "count(missed) AS scored_records",
+        "avg(pow(miss_probability - int(missed), 2)) AS model_error",
+        f"avg(pow({usual_rate}D - int(missed), 2)) AS baseline_error",
+    )
+    error = write_table(scores, target, "miss_error")
+    log.info("Benchmark miss model: %s", error.first().asDict())
+    return predictions, error
+
+
+def _features(years: DataFrame, year: int) -> DataFrame:
+    """One row per series that reports in the year: `FEATURES` from earlier years, and the year's outcome.
+
+    A lead is compliance above that of the same procedure in the same year, so that a year which was
+    hard for everyone counts against no one.
+    """
+    weight = f"if(fiscal_year < {year}, pow({YEARLY_DECAY}D, {year} - 1 - fiscal_year), NULL)"
+    usual = (
+        years.where(f"fiscal_year <= {year}")
+        .groupBy("procedure_id", "fiscal_year")
+        .agg(*exprs("avg(compliance) AS usual"))
+        .selectExpr("*", f"{weight} AS weight")
+        .selectExpr(
+            "*",
+            """coalesce(try_divide(sum(weight * usual) OVER (PARTITION BY procedure_id),
+                                   sum(weight) OVER (PARTITION BY procedure_id)),
+                        try_divide(sum(weight * usual) OVER (), sum(weight) OVER ()), 0) AS procedure_level""",
+        )
+    )
+    series = (
+        years.join(broadcast_if_small(settle(usual)), ["procedure_id", "fiscal_year"])
+        .groupBy(*SERIES, "procedure_level")
+        .agg(
+            *exprs(
+                "coalesce(sum(weight), 0) AS weight",
+                "coalesce(sum(weight * (compliance - usual)), 0) AS lead",
+                "coalesce(sum(weight * misses / reports), 0) AS miss_share",
+                f"sum(misses) FILTER (WHERE fiscal_year = {year}) AS misses",
+                f"sum(reports) FILTER (WHERE fiscal_year = {year}) AS reports",
+            )
+        )
+    )
+    hospital = "OVER (PARTITION BY hospital_id)"
+    return series.selectExpr(
+        "*",
+        f"sum(lead) {hospital} / (sum(weight) {hospital} + {PRIOR_WEIGHT}) AS hospital_lead",
+        f"lead / (weight + {PRIOR_WEIGHT}) AS series_lead",
+        f"miss_share / (weight + {PRIOR_WEIGHT}) AS series_misses",
+    ).where("reports IS NOT NULL")
+
+
+def _fit(examples: DataFrame) -> str:
+    """Train on all examples, each series weighing the same, and return the log-odds as a SQL expression."""
+    outcomes = "stack(2, 1D, misses / reports, 0D, 1 - misses / reports) AS (label, weight)"
+    labelled = materialize(examples.selectExpr(*FEATURES, outcomes).where("weight > 0"))
+    missed, seen = labelled.selectExpr("coalesce(sum(label * weight), 0)", "coalesce(sum(weight), 0)").first()
+    if missed in (0, seen):
+        # With one outcome or none there is nothing to tell apart, so the smoothed share is the estimate.
+        return f"ln({missed + 1}D / {seen - missed + 1}D)"
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
+    model = LogisticRegression(weightCol="weight", regParam=REGULARIZATION).fit(vectors)
+    terms = (f"{slope}D * {name}" for slope, name in zip(model.coefficients.toArray(), FEATURES, strict=True))
+    return " + ".join([f"{model.intercept}D", *terms])

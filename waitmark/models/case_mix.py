@@ -1,0 +1,44 @@
+"""A wait index that compares hospitals fairly, whichever procedures and years they report."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.text import exprs
+from waitmark.operators.joins import broadcast_if_small
+from waitmark.sources.star import Source, open_star
+from waitmark.sources.workspace import cached, materialize, settle
+
+CELL = ["procedure_id", "period_id"]
+
+
+def case_mix_wait_index(spark: SparkSession, source: Source, *, passes: int = 10) -> DataFrame:
+    """Each hospital's wait relative to the usual wait for its mix: 1.2 is 20% longer.
+
+    The logarithm of a wait is taken as a hospital effect plus the effect of its cell, a procedure in
+    a period. Each pass sets the cell effects and then the hospital effects to their mean residuals.
+    The totals stay partitioned by hospital throughout, so a pass shuffles only one row per cell.
+    """
+    totals = (
+        open_star(spark, source)
+        .waits.where("p90_wait_days > 0")
+        .groupBy("hospital_id", *CELL)
+        .agg(*exprs("count(*) AS records", "sum(ln(p90_wait_days)) AS log_sum"))
+    )
+    hospital_effect = "sum(log_sum - records * cell_effect) {over} / sum(records) {over}"
+    with cached(totals.repartition("hospital_id").sortWithinPartitions("hospital_id")) as by_hospital:
+        fitted = by_hospital.selectExpr("*", "0D AS hospital_effect")
+        for _ in range(passes):
+            cells = fitted.groupBy(*CELL).agg(*exprs("sum(log_sum - records * hospital_effect) / sum(records) AS cell_effect"))
+            with_cells = by_hospital.join(broadcast_if_small(settle(cells)), CELL)
+            own = hospital_effect.format(over="OVER (PARTITION BY hospital_id)")
+            fitted = with_cells.selectExpr("*", f"{own} AS hospital_effect")
+        return materialize(
+            with_cells.groupBy("hospital_id").agg(
+                *exprs(
+                    "sum(records) AS record_count",
+                    "exp(sum(log_sum) / sum(records)) AS geometric_mean_p90",
+                    f"exp({hospital_effect.format(over='')}) AS wait_index",
+                )
+            )
+        )

@@ -1,0 +1,88 @@
+"""Groups of hospitals that are alike in size, volume, range of procedures and compliance."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.totals import NAMED_TOTALS, RAW_COMPLIANCE
+from waitmark.schema import HOSPITALS
+from waitmark.sources.star import Source, open_star
+from waitmark.sources.workspace import materialize
+
+FEATURES = {
+    "size": "ln(bed_count)",
+    "volume": "ln(1 + total_patients)",
+    "breadth": "double(procedures_offered)",
+    "compliance": "avg_benchmark",
+}
+POINT = f"array({', '.join(FEATURES)})"
+
+Centre = Sequence[float]
+
+
+def hospital_peer_groups(spark: SparkSession, source: Source, *, groups: int = 6, seed: int = 1) -> DataFrame:
+    """Each hospital that reports compliance, with its k-means peer group on four standardized features."""
+    star = open_star(spark, source)
+    profiles = materialize(
+        star.waits.groupBy("hospital_id")
+        .agg(*exprs(*NAMED_TOTALS, "count(DISTINCT procedure_id) AS procedures_offered"))
+        .where("pct_count > 0")
+        .join(dimension(star, HOSPITALS, "bed_count"), "hospital_id")
+        .selectExpr(
+            "hospital_id",
+            "bed_count",
+            "patients AS total_patients",
+            "procedures_offered",
+            f"{RAW_COMPLIANCE} AS avg_benchmark",
+        )
+    )
+    if profiles.isEmpty():
+        return profiles.selectExpr("*", "1 AS peer_group")
+    points = _standardized(profiles)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
+    # The block solver fails when there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.005, solver="row").fit(vectors)
+    centres = fill_empty_groups(points, model.clusterCenters(), groups)
+    return _assigned(points, sorted(map(tuple, centres))).selectExpr(*profiles.columns, "peer_group")
+
+
+def fill_empty_groups(points: DataFrame, centres: Sequence[Centre], groups: int) -> list[Centre]:
+    """K-means can leave a group empty. The point furthest from its centre then founds a new one."""
+    while True:
+        furthest = (
+            _assigned(points, centres)
+            .groupBy("peer_group")
+            .agg(*exprs("max(distance) AS distance", f"max_by({POINT}, distance) AS point"))
+            .take(groups)
+        )
+        centres = [centres[group.peer_group - 1] for group in furthest]
+        outlier = max(furthest, key=lambda group: group.distance)
+        if len(centres) == groups or outlier.distance < 1e-18:
+            return centres
+        centres.append(outlier.point)
+
+
+def _standardized(profiles: DataFrame) -> DataFrame:
+    """Add each feature with mean 0 and deviation 1, or as 0 if it is constant."""
+    scales = profiles.selectExpr(
+        *(f"array(avg({value}), if(min({value}) < max({value}), 1 / stddev_pop({value}), 0))" for value in FEATURES.values())
+    ).first()
+    scaled = zip(FEATURES.items(), scales, strict=True)
+    return profiles.selectExpr("*", *(f"({value} - {mean}D) * {unit}D AS {name}" for (name, value), (mean, unit) in scaled))
+
+
+def _assigned(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Add the number of the nearest centre and the squared distance to it."""
+    distances = ", ".join(
+        " + ".join(f"pow({name} - {coordinate}D, 2)" for name, coordinate in zip(FEATURES, centre, strict=True))
+        for centre in centres
+    )
+    return points.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        "*", "array_min(distances) AS distance", "int(array_position(distances, array_min(distances))) AS peer_group"
+    )

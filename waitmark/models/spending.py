@@ -1,0 +1,63 @@
+"""What a hospital of a given size, staff and volume usually spends."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.analyses.finance import HOSPITAL_YEAR, financials_with_patients
+from waitmark.operators.dimensions import dimension
+from waitmark.schema import HOSPITALS, PERIODS
+from waitmark.sources.star import Source, open_star
+from waitmark.sources.workspace import materialize
+
+SIZES = ("bed_count", "nursing_fte", "physician_fte", "admin_fte", "or_rooms", "patients")
+
+# A direction in which the inputs vary less than this is rounding noise, not information.
+NEGLIGIBLE_VARIANCE = 1e-11
+
+
+def least_squares(rows: DataFrame, inputs: Sequence[str], outcome: str) -> str:
+    """Fit a linear model with an intercept, and return its fitted value as a SQL expression.
+
+    One aggregate yields the means and covariances, and only those reach Python. Solving by
+    pseudo-inverse gives the right fitted values even when inputs are constant or collinear.
+    """
+    columns = [*inputs, outcome]
+    upper = np.triu_indices(len(columns))
+    covariances = ", ".join(f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper, strict=True))
+    averages = ", ".join(f"avg({column})" for column in columns)
+    means, entries = rows.selectExpr(f"array({averages})", f"array({covariances})").first()
+    if means[-1] is None:
+        return "double(NULL)"
+
+    matrix = np.zeros((len(columns), len(columns)))
+    matrix[upper] = matrix.T[upper] = entries
+    variances, directions = np.linalg.eigh(matrix[:-1, :-1])
+    informative = variances > NEGLIGIBLE_VARIANCE
+    directions = directions[:, informative]
+    slopes = directions @ (directions.T @ matrix[:-1, -1] / variances[informative])
+    terms = (f"{slope}D * ({name} - {mean}D)" for slope, name, mean in zip(slopes, inputs, means[:-1], strict=True))
+    return " + ".join([f"{means[-1]}D", *terms])
+
+
+def expected_spend_model(spark: SparkSession, source: Source) -> DataFrame:
+    """Each hospital year's spending beside what a log-linear fit on year, beds, staff and patients expects.
+
+    Years without positive spending, or with an unknown or negative staff or room count, are left out.
+    """
+    star = open_star(spark, source)
+    observations = materialize(
+        financials_with_patients(star)
+        .join(dimension(star, HOSPITALS, "bed_count"), "hospital_id")
+        .join(dimension(star, PERIODS, "fiscal_year"), "period_id")
+        .fillna({"patients": 0})
+        .where(" AND ".join(["actual_spend_cad > 0", *(f"{size} >= 0" for size in SIZES)]))
+        .selectExpr(*HOSPITAL_YEAR, "actual_spend_cad", "fiscal_year", *SIZES)
+    ).selectExpr("*", "ln(actual_spend_cad) AS log_spend", *(f"ln(1 + {size}) AS log_{size}" for size in SIZES))
+    fitted = least_squares(observations, ["fiscal_year", *(f"log_{size}" for size in SIZES)], "log_spend")
+    return observations.selectExpr(*HOSPITAL_YEAR, "actual_spend_cad", f"exp({fitted}) AS expected_spend_cad").selectExpr(
+        "*", "actual_spend_cad / expected_spend_cad AS spend_ratio"
+    )

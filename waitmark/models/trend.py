@@ -1,0 +1,43 @@
+"""Straight-line wait trends."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import waits_where
+from waitmark.operators.totals import RAW_WAIT, wait_totals
+from waitmark.schema import PERIODS
+from waitmark.sources.star import Source, open_star
+
+
+def wait_trend_forecast(spark: SparkSession, source: Source, *, min_years: int = 3) -> DataFrame:
+    """The least-squares trend of each hospital's yearly wait for each procedure, carried one year on.
+
+    Pandemic years are left out, each year weighs the same, and a forecast never falls below zero.
+    """
+    star = open_star(spark, source)
+    usual = waits_where(star, PERIODS, "NOT is_covid_period").where("p90_wait_days IS NOT NULL")
+    series = ("hospital_id", "procedure_id")
+    return (
+        wait_totals(star.replacing(fact_wait_times=usual), *series, "fiscal_year")
+        .selectExpr(*series, "fiscal_year", f"{RAW_WAIT} AS wait")
+        .groupBy(*series)
+        .agg(
+            *exprs(
+                "int(count(*)) AS years_used",
+                "regr_slope(wait, fiscal_year) AS slope",
+                "max(fiscal_year) + 1 AS forecast_year",
+                "avg(fiscal_year) AS mean_year",
+                "avg(wait) AS mean_wait",
+            )
+        )
+        .where(f"years_used >= {max(min_years, 2):d}")
+        .selectExpr(
+            *series,
+            "years_used",
+            "slope AS slope_days_per_year",
+            "forecast_year",
+            "greatest(mean_wait + slope * (forecast_year - mean_year), 0) AS forecast_p90",
+        )
+    )

@@ -1,0 +1,19 @@
+"""Statistics about each column of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+
+from waitmark.functions.text import literal
+
+
+def per_column(rows: DataFrame, statistics: Callable[[str], Mapping[str, str]]) -> DataFrame:
+    """One row per column: `column_name` and the named aggregates for that column, all from one scan."""
+
+    def described(column: str) -> str:
+        figures = ", ".join(f"{aggregate} AS {name}" for name, aggregate in statistics(column).items())
+        return f"struct({literal(column)} AS column_name, {figures})"
+
+    return rows.selectExpr(f"array({', '.join(map(described, rows.columns))}) AS columns").selectExpr("inline(columns)")

@@ -36,38 +36,51 @@ def broadcast_if_small(side: DataFrame, no_larger_than: DataFrame | None = None)
     return F.broadcast(side) if is_small(side if no_larger_than is None else no_larger_than) else side
 
 
-def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows that cannot be aggregated first, however many of them share a key."""
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), key, how)
     return salted_join(rows, side, key, how)
 
 
-def salted_join(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti shuffle join that spreads the rows of hot and null keys.
 
     Only the hot keys' rows of `side` are copied. The sample merely finds those keys and has no
     effect on the result. The salt is a hash of the row, so a retried task routes rows as before.
+    A key of several columns is judged by its first.
     """
-    frequent = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).freqItems([key], HOT_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
+    lead, *rest = [key] if isinstance(key, str) else key
+    frequent = rows.select(lead).sample(HOT_KEY_SAMPLE, seed=0).freqItems([lead], HOT_SHARE).first()[0]
+    is_hot = F.col(lead).isNull() | F.col(lead).isin([value for value in frequent if value is not None])
     ways = F.when(is_hot, SALT_VALUES).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), ways))
     copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [lead, *rest, "_salt"], how).drop("_salt")
 
 
-def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str, grows: bool = True) -> DataFrame:
     """Add a column that tells whether a row's key is set but is not among the distinct `known` ones.
 
     If those are too many to broadcast, the unknown keys are worked out first. They are normally
-    few, so the rows themselves need no shuffle.
+    few, so the rows themselves need no shuffle. `grows` is false for a list of fixed length.
     """
     known = known.select(key)
-    if fits_broadcast(known):
+    if fits_broadcast(known) if grows else is_small(known):
         matched = rows.join(F.broadcast(known.selectExpr(key, f"false AS {flag}")), key, "left")
         return matched.withColumn(flag, F.expr(f"coalesce({flag}, {key} IS NOT NULL)"))
     unknown = materialize(rows.select(key).dropna().distinct().join(known, key, "left_anti"))
     marks = unknown.selectExpr(key, f"true AS {flag}")
     matched = rows.join(F.broadcast(marks), key, "left") if is_small(marks) else salted_join(rows, marks, key, "left")
     return matched.fillna({flag: False})
+
+
+def narrow_to(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """Prepare a large table for a join with a batch: a small batch's keys filter it before its shuffle."""
+    keys = batch.select(*key)
+    return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
+
+
+def without_known(batch: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
+    """The rows of a batch, one per key, whose key a large table lacks."""
+    return batch.join(narrow_to(stored, batch, *key), list(key), "left_anti")

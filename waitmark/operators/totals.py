@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from waitmark.functions.exact import mean, rounded_mean, sum_of_tenths
 from waitmark.functions.text import exprs
 from waitmark.operators.dimensions import attributes, dimension
+from waitmark.operators.frames import run_each
 from waitmark.operators.joins import fits_broadcast
 from waitmark.schema import CODE_LISTS, DIMENSIONS, Table
 from waitmark.sources.star import Star
+from waitmark.sources.workspace import materialize
 
 TOTALS = {
     "records": "count(*)",
@@ -26,6 +28,7 @@ TOTALS = {
     "pct_count": "count(pct_within_benchmark)",
 }
 NAMED_TOTALS = tuple(f"{total} AS {name}" for name, total in TOTALS.items())
+TOTALS_SCHEMA = ", ".join(f"{name} bigint" for name in TOTALS)
 
 # Mean wait and mean compliance of a row of totals, to one decimal and unrounded.
 AVG_WAIT = rounded_mean("p90_tenths", "p90_count")
@@ -58,6 +61,17 @@ def wait_totals(
     return _totals_of(star.waits, measures, star, by)
 
 
+def add_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge rows of totals by summing every column but `by`."""
+    return _aggregate(totals, by, _sums(column for column in totals.columns if column not in by))
+
+
+def with_summaries(star: Star, grains: Sequence[Sequence[str]]) -> Star:
+    """Store the totals at each grain, coarsest first, for `wait_totals` to start from where it can."""
+    summaries = run_each(star.waits.sparkSession, lambda grain: materialize(wait_totals(star, *grain)), grains)
+    return Star(star.table, summaries)
+
+
 def _totals_of(rows: DataFrame, measures: Mapping[str, str], star: Star, by: Sequence[str]) -> DataFrame:
     """A dimension whose rows merge is joined first if that takes no shuffle. Others are joined last."""
     grain = [column for column in by if column in rows.columns]
@@ -87,8 +101,11 @@ def _identifies(columns: Sequence[str], table: Table) -> bool:
 
 
 def _can_answer(summary: DataFrame, by: Sequence[str]) -> bool:
-    reachable = [column for table in DIMENSIONS if table.id in summary.columns for column in attributes(table)]
-    return set(by) <= {*summary.columns, *reachable}
+    """The summary leads to every column wanted, and has lost no records to a dimension that is not."""
+    held, wanted = set(summary.columns), set(by)
+    described = [set(attributes(table)) for table in DIMENSIONS]
+    reachable = held.union(*(attributes(table) for table in DIMENSIONS if table.id in held))
+    return wanted <= reachable and all(columns & wanted for columns in described if columns & held)
 
 
 def _sums(names: Iterable[str]) -> dict[str, str]:

@@ -1,0 +1,62 @@
+"""Refreshing the stored data that the dashboard shows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.ingest.loading import load_tables
+from waitmark.operators.frames import union_all
+from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, wait_totals, with_summaries
+from waitmark.plans.outputs import store_results
+from waitmark.reporting import dashboard
+from waitmark.schema import DIMENSIONS, WAITS
+from waitmark.sources.files import Location, table_path
+from waitmark.sources.star import Source, open_star
+from waitmark.sources.workspace import new_folder
+
+# The charts' datasets, and what each one groups the records by.
+CHARTS = {
+    dashboard.national_kpis: (),
+    dashboard.compliance_trend: ("fiscal_year",),
+    dashboard.province_ranking: ("province_name",),
+    dashboard.province_category_summary: ("province_name", "category"),
+    dashboard.procedure_vs_target: ("procedure_name", "benchmark_90_days"),
+    dashboard.urban_rural_waits: ("urban_rural", "procedure_name"),
+}
+
+# Every dataset can be merged from one of these totals.
+SHARED_TOTALS = (("procedure_id", "period_id"), ("province_name", "urban_rural", "procedure_id"), ("hospital_id",))
+
+
+def chart_indicators(spark: SparkSession, source: Source) -> DataFrame:
+    """Wait, compliance and patients for every group of every chart, in one table."""
+    star = open_star(spark, source)
+
+    def indicators(name: str, by: tuple[str, ...]) -> DataFrame:
+        group_a, group_b = (*by, "''", "''")[:2]
+        return wait_totals(star, *by, count_hospitals=not by).selectExpr(
+            f"'{name}' AS dataset",
+            f"string({group_a}) AS group_a",
+            f"string({group_b}) AS group_b",
+            f"{AVG_WAIT} AS avg_p90",
+            f"{AVG_COMPLIANCE} AS benchmark_pct",
+            "patients AS total_volume",
+            f"{'bigint(NULL)' if by else 'hospitals'} AS total_hospitals",
+        )
+
+    return union_all(indicators(chart.__name__, by) for chart, by in CHARTS.items())
+
+
+def dashboard_refresh(
+    spark: SparkSession, folder: str, *, landing: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Store the datasets of all five pages and the filter's choices, and return the charts' indicators.
+
+    Tables that the warehouse folder lacks are first loaded into it from the `landing` files.
+    """
+    absent = [table for table in (*DIMENSIONS, WAITS) if not Location(spark, table_path(folder, table.name)).exists()]
+    if absent:
+        load_tables(spark, landing or folder, folder, absent)
+    star = with_summaries(open_star(spark, folder), SHARED_TOTALS)
+    datasets = (chart_indicators, dashboard.hospital_table, dashboard.category_choices, *CHARTS)
+    return store_results(spark, star, datasets, target or new_folder(spark, "dashboard"))["chart_indicators"]

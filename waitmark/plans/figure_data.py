@@ -1,0 +1,58 @@
+"""The data behind the five exploratory figures."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.analyses.distribution import procedure_box_stats, procedure_outliers
+from waitmark.analyses.equity import procedure_equity_gap
+from waitmark.analyses.hospitals import volume_vs_performance
+from waitmark.analyses.provinces import province_year_matrix, province_year_matrix_wide
+from waitmark.analyses.trends import national_trend
+from waitmark.operators.frames import run_each, union_all
+from waitmark.operators.totals import RAW_COMPLIANCE, wait_totals, with_summaries
+from waitmark.plans.outputs import store_results
+from waitmark.schema import DIMENSIONS, WAITS
+from waitmark.sources.csv_files import read_csv_table
+from waitmark.sources.star import Star
+from waitmark.sources.workspace import materialize, new_folder
+
+DATASETS = (
+    national_trend,
+    province_year_matrix,
+    province_year_matrix_wide,
+    procedure_box_stats,
+    procedure_outliers,
+    procedure_equity_gap,
+    volume_vs_performance,
+)
+
+SHARED_TOTALS = (("procedure_id", "period_id"), ("province_code", "urban_rural", "procedure_id", "period_id"))
+
+
+def eda_figure_data(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+    """Store each figure's dataset from a folder of the warehouse's CSV files, and list the values plotted.
+
+    The list has a row for each figure and group that has records. The files are parsed only once.
+    """
+    tables = (*DIMENSIONS, WAITS)
+    parsed = run_each(spark, lambda table: materialize(read_csv_table(spark, folder, table)), tables)
+    star = with_summaries(Star(dict(zip(tables, parsed, strict=True)).get), SHARED_TOTALS)
+    stored = store_results(spark, star, DATASETS, target or new_folder(spark, "figures"))
+
+    # The stored heat map has cells without records, and the box plot lacks procedures without waits.
+    cells = wait_totals(star, "province_code", "fiscal_year_label")
+    boxes = wait_totals(star, "procedure_name").join(stored["procedure_box_stats"], "procedure_name", "left")
+    plotted = {
+        "national_trend": (stored["national_trend"], "fiscal_year", "''", "avg_p90"),
+        "province_year_matrix": (cells, "province_code", "fiscal_year_label", RAW_COMPLIANCE),
+        "procedure_box_stats": (boxes, "procedure_name", "''", "median_p90"),
+        "procedure_equity_gap": (stored["procedure_equity_gap"], "procedure_name", "''", "gap_days"),
+        "volume_vs_performance": (stored["volume_vs_performance"], "hospital_id", "hospital_type", "avg_benchmark"),
+    }
+    return union_all(
+        rows.selectExpr(
+            f"'{figure}' AS figure", f"string({group_a}) AS group_a", f"{group_b} AS group_b", f"{value} AS value"
+        )
+        for figure, (rows, group_a, group_b, value) in plotted.items()
+    )

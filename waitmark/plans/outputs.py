@@ -1,0 +1,19 @@
+"""Storing the results of several queries over one warehouse."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.operators.frames import run_each
+from waitmark.sources.files import write_table
+from waitmark.sources.star import Star
+
+Query = Callable[[SparkSession, Star], DataFrame]
+
+
+def store_results(spark: SparkSession, star: Star, queries: Sequence[Query], folder: str) -> dict[str, DataFrame]:
+    """Write each query's result under the query's name, replacing the last, and return the stored results."""
+    stored = run_each(spark, lambda query: write_table(query(spark, star), folder, query.__name__), queries)
+    return {query.__name__: rows for query, rows in zip(queries, stored, strict=True)}

@@ -1,0 +1,71 @@
+"""The standard analyses as one job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.analyses import (
+    capacity,
+    distribution,
+    equity,
+    finance,
+    hospitals,
+    pandemic,
+    procedures,
+    provinces,
+    rankings,
+    records,
+    trends,
+)
+from waitmark.operators.frames import union_all
+from waitmark.operators.totals import with_summaries
+from waitmark.plans.outputs import store_results
+from waitmark.sources.star import Source, open_star
+from waitmark.sources.workspace import new_folder
+
+REPORTS = (
+    capacity.province_capacity,
+    capacity.hospital_mix,
+    procedures.procedure_waits,
+    trends.annual_summary,
+    provinces.provinces_missing_benchmark,
+    pandemic.covid_era_summary,
+    records.wait_record_detail,
+    hospitals.hospital_scorecard,
+    procedures.worst_province_procedures,
+    finance.financial_coverage,
+    finance.spend_per_patient,
+    provinces.province_tiers,
+    hospitals.most_improved_hospitals,
+    hospitals.hospitals_above_province,
+    hospitals.hospitals_offering_all,
+    trends.cumulative_patients,
+    rankings.hospital_wait_ranks,
+    provinces.province_yoy,
+    trends.rolling_national_wait,
+    rankings.hospital_quartiles,
+    provinces.gap_to_best_year,
+    distribution.procedure_wait_spread,
+    pandemic.covid_recovery_cohorts,
+    procedures.province_category_pivot,
+    equity.rural_urban_gap,
+)
+
+# Totals that several reports each can start from, instead of reading the records again.
+SHARED_TOTALS = (
+    ("procedure_id", "period_id"),
+    ("province_code", "urban_rural", "procedure_id", "period_id"),
+    ("hospital_id",),
+)
+
+
+def analysis_report_pack(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+    """Store all twenty-five standard analyses, replacing the last pack, and list each one's shape."""
+    star = with_summaries(open_star(spark, source), SHARED_TOTALS)
+    stored = store_results(spark, star, REPORTS, target or new_folder(spark, "reports"))
+    return union_all(
+        rows.selectExpr(
+            f"'{name}' AS report", f"{position} AS position", "count(*) AS row_count", f"{len(rows.columns)} AS column_count"
+        )
+        for position, (name, rows) in enumerate(stored.items(), 1)
+    )

@@ -1,0 +1,27 @@
+"""From landing files to the views that BI clients read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.ingest.loading import load_star
+from waitmark.reporting.publishing import publish_views
+from waitmark.sources.landing import LandingSource
+
+
+def files_to_province_summary(
+    spark: SparkSession, landing: LandingSource, *, namespace: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load and validate the warehouse, publish its views, and return the province and year summary from them."""
+    load_star(spark, landing, namespace=namespace, target=target, strict=strict)
+    publish_views(spark, namespace)
+    return spark.table(f"{namespace}.vw_province_year_summary").selectExpr(
+        "province_code",
+        "province_name",
+        "fiscal_year",
+        "reporting_hospitals",
+        "total_patients",
+        "avg_p90_wait_days",
+        "avg_benchmark_pct",
+        "avg_budget_millions",
+    )

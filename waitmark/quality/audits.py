@@ -1,0 +1,76 @@
+"""Faults in the stored wait records that no constraint rules out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.text import exprs
+from waitmark.operators.totals import wait_totals
+from waitmark.sources.star import Source, open_star
+
+GRAIN = ("hospital_id", "procedure_id", "period_id")
+REPORTED = ("patient_count", "p50_wait_days", "p90_wait_days", "pct_within_benchmark", "data_completeness")
+
+COMPLETENESS_MARKS = {
+    "complete_records": "data_completeness = 'Complete'",
+    "partial_records": "data_completeness = 'Partial'",
+    "estimated_records": "data_completeness = 'Estimated'",
+}
+MEASURE_FAULTS = {
+    "records_missing_measure": "p50_wait_days IS NULL OR p90_wait_days IS NULL OR pct_within_benchmark IS NULL",
+    "records_median_above_p90": "p50_wait_days > p90_wait_days",
+}
+
+
+def wait_grain_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The hospital, procedure and period combinations that have several records instead of one.
+
+    One distinct version means the record was entered twice; more mean that it was restated.
+    `surplus_patients` is what the totals would lose if only the newest record were kept.
+    """
+    versions = (
+        open_star(spark, source)
+        .waits.groupBy(*GRAIN, *REPORTED)
+        .agg(*exprs("count(*) AS copies", "min(record_id) AS first", "max(record_id) AS last"))
+    )
+    return (
+        versions.groupBy(*GRAIN)
+        .agg(
+            *exprs(
+                "sum(copies) AS record_count",
+                "count(*) AS distinct_versions",
+                "min(first) AS first_record_id",
+                "max(last) AS last_record_id",
+                "sum(copies * patient_count) - max_by(patient_count, last) AS surplus_patients",
+            )
+        )
+        .where("record_count > 1")
+    )
+
+
+def data_completeness_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """For every province and year, even one without records: who stayed silent and how complete the rest is."""
+    star = open_star(spark, source)
+    by = ["province_code", "fiscal_year"]
+    # A fiscal year is a unique 16-bit number, which bounds this list.
+    years = star.periods.selectExpr("collect_set(fiscal_year)").scalar()
+    expected = (
+        star.hospitals.groupBy("province_code")
+        .agg(*exprs("count(*) AS hospitals_listed"))
+        .withColumn("years", years)
+        .selectExpr("province_code", "explode(years) AS fiscal_year", "hospitals_listed")
+    )
+    reported = wait_totals(star, *by, count_hospitals=True, count_where=COMPLETENESS_MARKS | MEASURE_FAULTS)
+    return (
+        expected.join(reported, by, "left")
+        .fillna(0)
+        .selectExpr(
+            *by,
+            "hospitals_listed",
+            "hospitals_listed - hospitals AS hospitals_silent",
+            *COMPLETENESS_MARKS,
+            f"records - ({' + '.join(COMPLETENESS_MARKS)}) AS other_records",
+            *MEASURE_FAULTS,
+        )
+        .orderBy(*by)
+    )

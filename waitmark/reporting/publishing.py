@@ -1,0 +1,32 @@
+"""Publishing the reporting views in the catalog, where BI clients find them by name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.operators.frames import union_all
+from waitmark.reporting.views import VIEWS
+from waitmark.schema import TABLES
+from waitmark.sources.catalog import create_namespace, create_star_schema
+
+
+def publish_views(spark: SparkSession, namespace: str) -> None:
+    """Create or replace the four views over the namespace's warehouse tables."""
+    tables = {table.name: f"{namespace}.{table.name}" for table in TABLES}
+    for view, definition in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {definition.format(**tables)}")
+
+
+def view_row_counts(spark: SparkSession, namespace: str) -> DataFrame:
+    """The rows of each published view, counted through its name."""
+    return union_all(
+        spark.table(f"{namespace}.{view}").selectExpr(f"'{view}' AS view_name", "count(*) AS rows") for view in VIEWS
+    )
+
+
+def publish_bi_views(spark: SparkSession, folder: str, *, namespace: str = "waitmark") -> DataFrame:
+    """Name a warehouse folder's tables in a namespace, publish the views over them and count each one."""
+    create_namespace(spark, namespace)
+    create_star_schema(spark, namespace, folder)
+    publish_views(spark, namespace)
+    return view_row_counts(spark, namespace)

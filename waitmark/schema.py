@@ -67,7 +67,10 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. It refers to each of its `parents` by a column named as that parent's id."""
+    """A table. It refers to each of its `parents` by a column named as that parent's id.
+
+    A clustered copy has one folder for each value of `divided_by`.
+    """
 
     name: str
     landing_name: str
@@ -76,6 +79,7 @@ class Table:
     primary_key: tuple[str, ...]
     unique: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
+    divided_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -154,6 +158,7 @@ HOSPITALS = Table(
         Field("established_year", SMALL, "Year of founding", required=False),
     ),
     primary_key=("hospital_id",),
+    divided_by="province_code",
 )
 
 WAITS = Table(
@@ -179,6 +184,7 @@ WAITS = Table(
     ),
     primary_key=("record_id",),
     parents=(HOSPITALS, PROCEDURES, PERIODS),
+    divided_by="period_id",
 )
 
 FINANCIALS = Table(
@@ -198,6 +204,7 @@ FINANCIALS = Table(
     ),
     primary_key=("hospital_id", "period_id"),
     parents=(HOSPITALS, PERIODS),
+    divided_by="period_id",
 )
 
 DIMENSIONS = (PERIODS, PROCEDURES, HOSPITALS)

@@ -1,0 +1,55 @@
+"""Naming a warehouse folder's tables in the Spark catalog."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from waitmark.functions.text import literal
+from waitmark.schema import TABLES, Field, Table
+from waitmark.sources.files import Location, table_path
+
+
+def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> str:
+    """Create the namespace if it is absent. Returns `location`, or else the namespace's own folder."""
+    at = f"LOCATION {literal(Location(spark, location).absolute())}" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {at}")
+    return location or spark.catalog.getDatabase(namespace).locationUri
+
+
+def create_star_schema(spark: SparkSession, namespace: str, folder: str) -> None:
+    """Drop and recreate the five typed tables, with defaults and comments, over the folder's files.
+
+    The tables are external, so this touches no data. A managed table in the way is an error,
+    because dropping it would delete its files.
+    """
+    names = {table: f"{namespace}.{table.name}" for table in TABLES}
+    existing = [name for name in names.values() if spark.catalog.tableExists(name)]
+    if managed := [name for name in existing if spark.catalog.getTable(name).tableType == "MANAGED"]:
+        raise ValueError(f"Refusing to drop managed tables: {', '.join(managed)}")
+    for name in reversed(existing):
+        spark.sql(f"DROP TABLE {name}")
+    for table, name in names.items():
+        _create_table(spark, name, table, Location(spark, table_path(folder, table.name)))
+
+
+def analyze_tables(spark: SparkSession, namespace: str) -> None:
+    """Refresh the optimizer's table and column statistics, which is worthwhile after a load."""
+    for table in TABLES:
+        spark.sql(f"ANALYZE TABLE {namespace}.{table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+def _create_table(spark: SparkSession, name: str, table: Table, location: Location) -> None:
+    divided = table.divided_by and location.has_child(f"{table.divided_by}=*")
+    spark.sql(
+        f"CREATE TABLE {name} ({', '.join(map(_column_definition, table.fields))}) USING parquet "
+        + (f"PARTITIONED BY ({table.divided_by}) " if divided else "")
+        + f"COMMENT {literal(table.comment)} LOCATION {literal(location.absolute())}"
+    )
+    if divided:
+        spark.catalog.recoverPartitions(name)
+
+
+def _column_definition(field: Field) -> str:
+    value = literal(field.default) if isinstance(field.default, str) else field.default
+    default = "" if value is None else f" DEFAULT {value}"
+    return f"{field.name} {field.kind.stored_type}{default} COMMENT {literal(field.comment)}"

@@ -19,6 +19,11 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and joins with it vanish from a plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class Location:
     """A path and the Hadoop file system that holds it."""
 
@@ -39,6 +44,9 @@ class Location:
         """The names in a folder, or none if it is absent."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
+    def has_child(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
+
     def create_empty_file(self) -> None:
         """Create the file in one step, failing if it is there already."""
         self._files.create(self._path, False).close()

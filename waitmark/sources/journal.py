@@ -1,0 +1,68 @@
+"""Several Parquet writes that become visible together.
+
+Spark commits one write at a time, but a job that adds records and updates their totals must not
+stop between the two. Each step of such a job writes its parts into new numbered folders and then
+creates one marker file. Readers see only marked steps, and a rerun writes over an unmarked one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.sources.files import Location, no_rows, table_path, write_table
+
+
+class Journal:
+    """The committed steps in a folder. One job at a time may write to it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        markers = (name.split(".") for name in Location(spark, f"{folder}/_commits").children())
+        self._steps = {int(number): parts for number, *parts in markers}
+
+    @property
+    def last_step(self) -> int:
+        """The number of the newest step, or -1 before the first."""
+        return max(self._steps, default=-1)
+
+    def has(self, part: str) -> bool:
+        return bool(self._paths(part))
+
+    def history(self, part: str, schema: str) -> DataFrame:
+        """The rows that all steps together wrote to a part."""
+        return self._read(self._paths(part), schema)
+
+    def latest(self, part: str, schema: str) -> DataFrame:
+        """The rows of the last step that wrote a part."""
+        return self._read(self._paths(part)[-1:], schema)
+
+    def begin(self, number: int | None = None) -> Step:
+        return Step(self._folder, self.last_step + 1 if number is None else number)
+
+    def commit(self, step: Step) -> None:
+        marker = ".".join([f"{step.number:08d}", *step.parts])
+        Location(self._spark, f"{self._folder}/_commits/{marker}").create_empty_file()
+        self._steps[step.number] = step.parts
+
+    def _paths(self, part: str) -> list[str]:
+        numbers = sorted(number for number, parts in self._steps.items() if part in parts)
+        return [table_path(f"{self._folder}/{part}", f"{number:08d}") for number in numbers]
+
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
+
+
+class Step:
+    """Parts that are written but not yet committed."""
+
+    def __init__(self, folder: str, number: int):
+        self._folder = folder
+        self.number = number
+        self.parts: list[str] = []
+
+    def write(self, part: str, rows: DataFrame) -> DataFrame:
+        """Store a part, and return its stored rows for the rest of the step to build on."""
+        stored = write_table(rows, f"{self._folder}/{part}", f"{self.number:08d}")
+        self.parts.append(part)
+        return stored

@@ -1,0 +1,104 @@
+"""Landing files: unchecked exports, one per warehouse table, read with every cell as text."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.cells import omitted_cell
+from waitmark.functions.csv_text import split_cells
+from waitmark.functions.text import exprs, identifier
+from waitmark.operators.joins import broadcast_if_small
+from waitmark.schema import Table
+from waitmark.sources.csv_files import csv_reader
+from waitmark.sources.files import Location, table_path
+from waitmark.sources.workspace import materialize, settle
+
+LINE_NO = "line_no"
+SURPLUS = "surplus_cells"
+
+
+class Landing:
+    """A folder in which each table has arrived in one of two forms.
+
+    `<table>.csv` is a headed CSV file, or a folder of parts with one header; `paths` names any that
+    lie elsewhere. `<landing name>.parquet` holds cells that were split already, with their `line_no`.
+    If no cell holds a line break, `multiline=False` lets several tasks share one large CSV file.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, *, paths: Mapping[str, str] | None = None, multiline: bool = True
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._paths = paths or {}
+        self._multiline = multiline
+
+    def has(self, table: Table) -> bool:
+        return any(Location(self._spark, path).exists() for path in (self._csv(table), self._parquet(table)))
+
+    def cells(self, table: Table) -> DataFrame:
+        """The file's own columns, whichever they are."""
+        return self._read(table).drop(LINE_NO, SURPLUS)
+
+    def lines(self, table: Table) -> DataFrame:
+        """`line_no`, the table's columns matched by name, and whether the line has `surplus_cells`.
+
+        An omitted column reads as its default. A file with a `line_no` column keeps its own numbering.
+        """
+        rows = self._read(table)
+        if LINE_NO not in rows.columns:
+            rows = _numbered(rows)
+        present = set(rows.columns)
+        cells = [field.name if field.name in present else f"{omitted_cell(field)} AS {field.name}" for field in table.fields]
+        return rows.selectExpr(f"CAST({LINE_NO} AS BIGINT) AS {LINE_NO}", *cells, SURPLUS)
+
+    def _csv(self, table: Table) -> str:
+        return self._paths.get(table.name) or table_path(self._folder, table.name, "csv")
+
+    def _parquet(self, table: Table) -> str:
+        return table_path(self._folder, table.landing_name)
+
+    def _read(self, table: Table) -> DataFrame:
+        path = self._csv(table)
+        location = Location(self._spark, path)
+        if not location.exists():
+            return self._spark.read.parquet(self._parquet(table)).selectExpr("*", f"false AS {SURPLUS}")
+        header = [identifier(name) for name in csv_reader(self._spark).csv(path).columns]
+        rows = (
+            csv_reader(self._spark, self._multiline)
+            .options(columnNameOfCorruptRecord="_misshapen", columnPruning=False, enforceSchema=not location.is_folder())
+            .csv(path, ", ".join(f"{name} string" for name in (*header, "_misshapen")))
+        )
+        surplus = f"_misshapen IS NOT NULL AND size({split_cells('_misshapen')}) > {len(header)}"
+        return rows.selectExpr(*header, f"{surplus} AS {SURPLUS}")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number the rows from 2, as the header is line 1, taking part files in the order of their names.
+
+    Each task numbers the block it reads, and only the blocks' sizes are brought together.
+    """
+    block = ["_file", "_block"]
+    located = materialize(
+        rows.selectExpr(
+            "*",
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _block",
+            "monotonically_increasing_id() AS _read_as",
+        )
+    )
+    shifts = (
+        located.groupBy(*block)
+        .agg(*exprs("min(_read_as) AS first", "count(*) AS size"))
+        .selectExpr(*block, "2 + sum(size) OVER (ORDER BY _file, _block) - size - first AS _shift")
+    )
+    return located.join(broadcast_if_small(settle(shifts)), block).selectExpr("*", f"_read_as + _shift AS {LINE_NO}")
+
+
+LandingSource = str | Landing
+
+
+def open_landing(spark: SparkSession, landing: LandingSource) -> Landing:
+    return landing if isinstance(landing, Landing) else Landing(spark, landing)

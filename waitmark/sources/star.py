@@ -25,7 +25,7 @@ class Star:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Star:
         """A folder that holds `<table>.parquet` for each table."""
-        return cls(lambda table: spark.read.schema(table.schema).parquet(table_path(folder, table.name)))
+        return cls(lambda table: _read_parquet(spark, folder, table))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> Star:
@@ -62,6 +62,14 @@ class Star:
         return self.table(FINANCIALS)
 
 
+def _read_parquet(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    rows = spark.read.schema(table.schema).parquet(table_path(folder, table.name))
+    if rows.columns == table.columns:
+        return rows
+    # A divided table has its dividing column last, and Spark reads an empty string there as null.
+    return rows.fillna("", table.divided_by).select(*table.columns)
+
+
 Source = str | Star
 
 

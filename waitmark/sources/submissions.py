@@ -1,0 +1,40 @@
+"""The queue of wait records that hospitals submit after the initial load, at rest or as a stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.schema import WAITS
+from waitmark.sources.files import Location, table_path
+from waitmark.sources.star import Source, Star
+
+# The times are in UTC. Read without a zone, they mean the same in every session.
+SUBMISSION_SCHEMA = f"submission_id bigint, submitted_at timestamp_ntz, received_at timestamp_ntz, {WAITS.schema}"
+
+# The order in which submissions reached the queue, and the order of a record's versions.
+ARRIVAL_ORDER = "struct(received_at, submission_id)"
+VERSION_ORDER = "struct(coalesce(submitted_at, received_at), submission_id)"
+
+MICRO_BATCH_BYTES = 4 * 1024**3
+
+
+def queue_path(source: Source, queue: str | None) -> str:
+    """The queue that was named, or else the one that lies beside the warehouse tables."""
+    if queue:
+        return queue
+    if isinstance(source, Star):
+        raise ValueError("Name the submission queue: this warehouse has no folder to look in")
+    return table_path(source, "wait_submissions")
+
+
+def read_submissions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SUBMISSION_SCHEMA).parquet(path)
+
+
+def stream_submissions(spark: SparkSession, path: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in a folder, in micro-batches of a bounded size."""
+    if not Location(spark, path).is_folder():
+        # A file stream takes a single file only if it is written as a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(SUBMISSION_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)

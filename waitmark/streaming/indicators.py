@@ -1,0 +1,86 @@
+"""Live province and year indicators in which a correction replaces the version before it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.text import exprs
+from waitmark.ingest.validation import validate_records
+from waitmark.ingest.wait_store import newer_versions
+from waitmark.operators.conflicts import last_per_key
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.joins import lookup, narrow_to
+from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, TOTALS, TOTALS_SCHEMA, add_up
+from waitmark.schema import HOSPITALS, PERIODS, WAITS
+from waitmark.sources.journal import Journal
+from waitmark.sources.star import Source, Star, open_star
+from waitmark.sources.submissions import (
+    MICRO_BATCH_BYTES,
+    SUBMISSION_SCHEMA,
+    VERSION_ORDER,
+    queue_path,
+    stream_submissions,
+)
+from waitmark.sources.workspace import new_folder
+from waitmark.streaming.runner import run_stream
+
+PROVINCE_YEAR = ["province_code", "fiscal_year"]
+GROUP_SCHEMA = "province_code string, fiscal_year int"
+
+
+class LiveIndicators:
+    """Totals by province and year over the latest version of every submitted record.
+
+    A micro-batch adds the versions it brings and subtracts those they replace. Each accepted version
+    is stored with the group it counted in, so a correction can move a record to another group.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, star: Star):
+        self._journal = Journal(spark, folder)
+        self._star = star
+
+    def current(self) -> DataFrame:
+        return self._totals().selectExpr(
+            *PROVINCE_YEAR,
+            "records AS record_count",
+            "patients AS total_patients",
+            f"if(p90_count > 0, {AVG_WAIT}, NULL) AS avg_p90_wait",
+            f"if(pct_count > 0, {AVG_COMPLIANCE}, NULL) AS avg_benchmark_pct",
+        )
+
+    def apply(self, batch: DataFrame, _batch_id: int) -> None:
+        """Only strictly later versions are accepted, which covers redeliveries and replayed batches."""
+        valid = validate_records(batch, WAITS, self._star).where("reason IS NULL").drop("reason")
+        history = self._journal.history("versions", f"{SUBMISSION_SCHEMA}, {GROUP_SCHEMA}")
+        newer = newer_versions(last_per_key(valid, ["record_id"], VERSION_ORDER), narrow_to(history, batch, "record_id"))
+        placed = lookup(newer, dimension(self._star, HOSPITALS, "province_code"), "hospital_id")
+
+        step = self._journal.begin()
+        accepted = step.write("versions", placed.join(dimension(self._star, PERIODS, "fiscal_year"), "period_id"))
+        replaced = last_per_key(history.join(accepted, "record_id", "left_semi"), ["record_id"], VERSION_ORDER)
+        changes = _signed_totals(accepted, 1).unionByName(_signed_totals(replaced, -1))
+        step.write("totals", add_up(self._totals().unionByName(changes), PROVINCE_YEAR).where("records > 0"))
+        self._journal.commit(step)
+
+    def _totals(self) -> DataFrame:
+        return self._journal.latest("totals", f"{GROUP_SCHEMA}, {TOTALS_SCHEMA}")
+
+
+def _signed_totals(versions: DataFrame, sign: int) -> DataFrame:
+    return versions.groupBy(*PROVINCE_YEAR).agg(*exprs(*(f"{sign} * {total} AS {name}" for name, total in TOTALS.items())))
+
+
+def stream_province_year_kpis(
+    spark: SparkSession,
+    source: Source,
+    *,
+    queue: str | None = None,
+    target: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
+) -> DataFrame:
+    """Follow the queue as a stream, resuming where `target` left off, and return the indicators."""
+    target = target or new_folder(spark, "indicators")
+    indicators = LiveIndicators(spark, target, open_star(spark, source))
+    run_stream(stream_submissions(spark, queue_path(source, queue), batch_bytes), indicators.apply, target, every)
+    return indicators.current()

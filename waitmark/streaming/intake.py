@@ -1,0 +1,77 @@
+"""A monitor of the submission queue by day and province."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.functions.text import exprs
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.totals import add_up
+from waitmark.schema import HOSPITALS
+from waitmark.sources.journal import Journal
+from waitmark.sources.star import Source, Star, open_star
+from waitmark.sources.submissions import MICRO_BATCH_BYTES, queue_path, stream_submissions
+from waitmark.sources.workspace import new_folder
+from waitmark.streaming.runner import run_stream
+
+COUNTS_SCHEMA = "submitted_day date, province_code string, submissions bigint, patients bigint, late_submissions bigint"
+LATE_AFTER = "INTERVAL 24 HOURS"
+UNKNOWN_PROVINCE = "unknown"
+
+
+class DailyIntake:
+    """Submissions, patients and late arrivals for each day of submission and province. Nothing is validated."""
+
+    def __init__(self, spark: SparkSession, folder: str, star: Star):
+        self._journal = Journal(spark, folder)
+        self._star = star
+
+    def current(self) -> DataFrame:
+        return self._journal.latest("counts", COUNTS_SCHEMA)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch of submissions that were not delivered before."""
+        if batch_id <= self._journal.last_step:
+            # The batch is counted already, but Spark saves its deduplication state only by running it.
+            batch.write.format("noop").save(mode="append")
+            return
+        day = "date(coalesce(submitted_at, received_at)) AS submitted_day"
+        increment = (
+            batch.groupBy(*exprs(day, "hospital_id"))
+            .agg(
+                *exprs(
+                    "count(*) AS submissions",
+                    "sum(greatest(patient_count, 0)) AS patients",
+                    f"count_if(received_at > submitted_at + {LATE_AFTER}) AS late_submissions",
+                )
+            )
+            .join(dimension(self._star, HOSPITALS, "province_code"), "hospital_id", "left")
+            .fillna({"province_code": UNKNOWN_PROVINCE})
+            .drop("hospital_id")
+        )
+        step = self._journal.begin(batch_id)
+        step.write("counts", add_up(increment.unionByName(self.current()), ["submitted_day", "province_code"]))
+        self._journal.commit(step)
+
+
+def stream_daily_intake(
+    spark: SparkSession,
+    source: Source,
+    *,
+    queue: str | None = None,
+    target: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
+) -> DataFrame:
+    """Follow the queue as a stream, resuming where `target` left off, and return the daily counts.
+
+    There is no watermark, because a submission must count however late it comes. The state is one
+    id per submission.
+    """
+    target = target or new_folder(spark, "intake")
+    intake = DailyIntake(spark, target, open_star(spark, source))
+    deliveries = stream_submissions(spark, queue_path(source, queue), batch_bytes).selectExpr(
+        "submission_id", "submitted_at", "received_at", "hospital_id", "patient_count"
+    )
+    run_stream(deliveries.dropDuplicates(["submission_id"]), intake.apply, target, every)
+    return intake.current()

@@ -1,0 +1,104 @@
+"""Loading submitted records as they arrive, with a ledger of what became of each submission."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waitmark.ingest.validation import validate_records
+from waitmark.ingest.wait_store import quarantined
+from waitmark.operators.conflicts import first_per_key
+from waitmark.operators.joins import lookup, narrow_to, without_known
+from waitmark.schema import WAITS
+from waitmark.sources.journal import Journal
+from waitmark.sources.star import Source, Star, open_star
+from waitmark.sources.submissions import (
+    ARRIVAL_ORDER,
+    MICRO_BATCH_BYTES,
+    SUBMISSION_SCHEMA,
+    queue_path,
+    stream_submissions,
+)
+from waitmark.sources.workspace import cached, new_folder
+from waitmark.streaming.runner import run_stream
+
+ENTRY_SCHEMA = "submission_id bigint, record_id bigint, outcome string"
+
+
+class SubmissionLedger:
+    """New records, the ledger and the quarantine, all appended to in one commit per micro-batch.
+
+    The earliest received submission of a record is the one loaded, even if the stream delivers it
+    after a later one. That later one is then listed as displaced, and reads count it as a duplicate.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, star: Star):
+        self._journal = Journal(spark, folder)
+        self._star = star
+
+    def entries(self) -> DataFrame:
+        """Each submission's `outcome`: rejected, already_stored, loaded or duplicate."""
+        displaced = self._displaced().selectExpr("submission_id", "'duplicate' AS revised")
+        return (
+            self._journal.history("entries", ENTRY_SCHEMA)
+            .join(displaced, "submission_id", "left")
+            .selectExpr("submission_id", "record_id", "coalesce(revised, outcome) AS outcome")
+        )
+
+    def loaded(self) -> DataFrame:
+        """The submissions whose records were loaded."""
+        return self._journal.history("loaded", SUBMISSION_SCHEMA).join(self._displaced(), "submission_id", "left_anti")
+
+    def records(self) -> DataFrame:
+        """The wait facts: the warehouse's records and the loaded ones."""
+        return self._star.waits.unionByName(self.loaded().selectExpr(*WAITS.columns))
+
+    def quarantine(self) -> DataFrame:
+        return quarantined(self._journal)
+
+    def apply(self, batch: DataFrame, _batch_id: int) -> None:
+        """Submissions that the ledger lists are ignored, which covers redeliveries and replayed batches."""
+        unseen = without_known(batch.distinct(), self._journal.history("entries", ENTRY_SCHEMA), "submission_id")
+        step = self._journal.begin()
+        with cached(validate_records(unseen, WAITS, self._star)) as judged:
+            step.write("quarantine", judged.where("reason IS NOT NULL"))
+            with cached(self._contest(judged.where("reason IS NULL").drop("reason"))) as contests:
+                winners = contests.where("wins")
+                step.write("loaded", winners.selectExpr(*batch.columns))
+                step.write("displaced", winners.where("holder IS NOT NULL").selectExpr("holder.submission_id"))
+                verdicts = contests.selectExpr("record_id", "stored", "if(wins, submission_id, NULL) AS winner")
+                outcome = """CASE WHEN rejected THEN 'rejected' WHEN stored THEN 'already_stored'
+                                  WHEN submission_id = winner THEN 'loaded' ELSE 'duplicate' END"""
+                submissions = judged.selectExpr("submission_id", "record_id", "reason IS NOT NULL AS rejected")
+                decided = lookup(submissions, verdicts, "record_id", "left")
+                step.write("entries", decided.selectExpr("submission_id", "record_id", f"{outcome} AS outcome"))
+        self._journal.commit(step)
+
+    def _displaced(self) -> DataFrame:
+        return self._journal.history("displaced", "submission_id bigint")
+
+    def _contest(self, valid: DataFrame) -> DataFrame:
+        """Each record's earliest submission in the batch, and whether it `wins` against what is stored."""
+        stored = narrow_to(self._star.waits, valid, "record_id").selectExpr("record_id", "true AS stored")
+        holders = narrow_to(self.loaded(), valid, "record_id").selectExpr("record_id", f"{ARRIVAL_ORDER} AS holder")
+        return (
+            first_per_key(valid, ["record_id"], ARRIVAL_ORDER)
+            .join(stored, "record_id", "left")
+            .join(holders, "record_id", "left")
+            .selectExpr("*", f"stored IS NULL AND (holder IS NULL OR {ARRIVAL_ORDER} < holder) AS wins")
+        )
+
+
+def stream_load_submissions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    queue: str | None = None,
+    target: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = MICRO_BATCH_BYTES,
+) -> DataFrame:
+    """Load the queue as a stream, resuming where `target` left off, and return the ledger."""
+    target = target or new_folder(spark, "ledger")
+    ledger = SubmissionLedger(spark, target, open_star(spark, source))
+    run_stream(stream_submissions(spark, queue_path(source, queue), batch_bytes), ledger.apply, target, every)
+    return ledger.entries()

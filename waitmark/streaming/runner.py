@@ -1,0 +1,35 @@
+"""Running a stream into a folder that holds both its results and its checkpoint."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_stream(
+    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], folder: str, every: str | None = None
+) -> None:
+    """Apply everything that has arrived and return, or with `every` ("1 minute") go on until stopped.
+
+    Spark hands a batch over again if the job stopped during it, so `apply_batch` must tolerate that.
+    State goes to RocksDB, off the heap, unless the session has chosen a store.
+    """
+    settings = stream.sparkSession.conf
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    store_chosen = settings.get(STATE_STORE_SETTING, None) is not None
+    if not store_chosen:
+        settings.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    finally:
+        if not store_chosen:
+            settings.unset(STATE_STORE_SETTING)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
