@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from waitmark.functions.exact import rounded_mean, to_tenths
 from waitmark.functions.text import exprs
 from waitmark.operators.dimensions import dimension
-from waitmark.operators.joins import broadcast_if_small, lookup
+from waitmark.operators.joins import lookup
 from waitmark.operators.quantiles import quantile, ranked
+from waitmark.operators.sizing import broadcast_if_small
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
 from waitmark.sources.star import Source, Star, open_star
 
@@ -118,27 +119,26 @@ def procedure_outliers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_wait_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 500) -> DataFrame:
+def approx_wait_percentiles(spark: SparkSession, source: Source, *, sketch_size: int = 1_000) -> DataFrame:
     """Estimated wait percentiles for each procedure, province and year, from mergeable sketches.
 
-    Each estimate is a reported wait whose rank is off by about 1 / `accuracy` of the group at most.
+    Each estimate is a reported wait. At the default size its rank is rarely off by more than 0.3%.
     """
     star = open_star(spark, source)
     fractions = {"q1_p90": 0.25, "median_p90": 0.5, "q3_p90": 0.75, "p90_of_p90": 0.9}
-    waits = star.waits.selectExpr("hospital_id", "procedure_id", "period_id", "p90_wait_days").dropna()
+    waits = star.waits.where("p90_wait_days IS NOT NULL").selectExpr(
+        "record_id", "hospital_id", "procedure_id", "period_id", "double(p90_wait_days) AS wait"
+    )
     return (
         lookup(waits, dimension(star, HOSPITALS, "province_code"), "hospital_id")
         .groupBy("procedure_id", "province_code", "period_id")
-        .agg(
-            F.expr("count(*) AS observations"),
-            F.percentile_approx(F.expr("double(p90_wait_days)"), list(fractions.values()), accuracy).alias("estimates"),
-        )
+        .agg(*exprs("count(*) AS observations", f"kll_sketch_agg_double(wait, {sketch_size:d}) AS sketch"))
         .join(dimension(star, PERIODS, "fiscal_year"), "period_id")
         .selectExpr(
             "procedure_id",
             "province_code",
             "fiscal_year",
             "observations",
-            *(f"estimates[{index}] AS {name}" for index, name in enumerate(fractions)),
+            *(f"kll_sketch_get_quantile_double(sketch, {fraction}D) AS {name}" for name, fraction in fractions.items()),
         )
     )

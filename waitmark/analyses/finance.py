@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from waitmark.functions.exact import mean_in_millions, percentage, rounded_quotient, wide
 from waitmark.functions.text import band, exprs
 from waitmark.operators.dimensions import dimension
-from waitmark.operators.joins import broadcast_if_small
 from waitmark.operators.quantiles import exact_quantiles
+from waitmark.operators.sizing import broadcast_if_small
 from waitmark.operators.totals import wait_totals
 from waitmark.schema import HOSPITALS, PERIODS
 from waitmark.sources.star import Source, Star, open_star

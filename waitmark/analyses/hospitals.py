@@ -32,8 +32,9 @@ def hospital_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     totals = star.waits.groupBy("hospital_id").agg(
         *exprs(
             *NAMED_TOTALS,
-            "count(DISTINCT procedure_id) AS procedures_offered",
-            "count(DISTINCT period_id) AS years_reporting",
+            # The sets are no longer than the two code lists. Two distinct counts would triple the rows.
+            "bigint(size(collect_set(procedure_id))) AS procedures_offered",
+            "bigint(size(collect_set(period_id))) AS years_reporting",
             f"count_if(pct_within_benchmark >= {MET_FROM}) AS met",
             f"count_if(pct_within_benchmark < {NEAR_MISS_FROM}) AS missed",
         )

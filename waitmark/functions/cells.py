@@ -65,8 +65,11 @@ def convert(cell: str, kind: Kind) -> str:
         case Fixed():
             return f"if({is_number(cell)}, try_cast({cell} AS {kind.stored_type}), NULL)"
         case Whole():
-            in_range = f"try_cast(try_cast({cell} AS DECIMAL(19,0)) AS {kind.sql_type})"
-            return f"if({is_number(cell)}, CAST({in_range} AS {kind.stored_type}), NULL)"
+            # Most cells are a few bare digits, which need neither rounding nor a range check.
+            surely_fits = _matches(cell, f"[0-9]{{1,{len(str(2 ** (kind.bits - 1))) - 1}}}")
+            rounded = f"try_cast(try_cast({cell} AS DECIMAL(19,0)) AS {kind.sql_type})"
+            plain = f"CAST({cell} AS {kind.stored_type})"
+            return f"CASE WHEN {surely_fits} THEN {plain} WHEN {is_number(cell)} THEN {rounded} END"
 
 
 def convert_ignoring_range(cell: str, kind: Kind) -> str:

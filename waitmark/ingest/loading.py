@@ -10,13 +10,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waitmark.ingest.validation import validate_lines
 from waitmark.operators.conflicts import skip_conflicts
-from waitmark.operators.frames import union_all
-from waitmark.schema import FINANCIALS, HOSPITALS, TABLES, WAITS, Table
+from waitmark.operators.frames import run_each, union_all
+from waitmark.schema import DIMENSIONS, FACTS, FINANCIALS, HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.catalog import create_namespace, create_star_schema
 from waitmark.sources.files import Location, no_rows, table_path, write_table
 from waitmark.sources.landing import LINE_NO, Landing, LandingSource, open_landing
@@ -83,16 +84,18 @@ def load_financials(spark: SparkSession, landing: LandingSource, *, target: str
 def load_tables(
     spark: SparkSession, landing: LandingSource, folder: str, tables: Sequence[Table] = TABLES, strict: bool = False
 ) -> list[Loaded]:
-    """Load tables into a folder in the order given. Those they refer to must come first or be there.
+    """Load tables into a folder: the dimensions side by side, then the facts, or one by one if `strict`.
 
-    Earlier copies are emptied up front, so a load that stops never leaves old facts beside new
-    dimensions.
+    A dimension that is referred to but not given must be in the folder already. Earlier copies are
+    emptied up front, so a load that stops never leaves old facts beside new dimensions.
     """
     files = _require_files(open_landing(spark, landing), tables)
     for table in reversed(tables):
         if Location(spark, table_path(folder, table.name)).has_child("*"):
             write_table(no_rows(spark, table.schema), folder, table.name)
-    return [_load_table(spark, files, folder, table, strict) for table in tables]
+    waves = [[table] for table in TABLES] if strict else [DIMENSIONS, FACTS]
+    load = partial(_load_table, spark, files, folder, strict=strict)
+    return [loaded for wave in waves for loaded in run_each(spark, load, [table for table in wave if table in tables])]
 
 
 def _load_with_parents(spark: SparkSession, landing: LandingSource, table: Table, target: str | None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Predicting which records will miss the benchmark, from earlier years alone.
 
-A hospital's history with a procedure is condensed into a few features. A logistic regression
-learns how the features as they stood before the last known year foretold that year, and is then
-applied to the features as they stand before the predicted year.
+A hospital's history with a procedure, a *series*, is condensed into a few features. A logistic
+regression learns how the features as they stood before the last known year foretold that year, and
+is then applied to the features as they stand before the predicted year.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waitmark.analyses.records import NEAR_MISS_FROM
 from waitmark.functions.text import exprs
 from waitmark.operators.dimensions import dimension, waits_where
-from waitmark.operators.joins import broadcast_if_small, lookup
+from waitmark.operators.joins import lookup
+from waitmark.operators.sizing import broadcast_if_small
 from waitmark.operators.totals import RAW_COMPLIANCE, wait_totals
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
 from waitmark.sources.files import write_table
@@ -55,84 +56,93 @@ def benchmark_miss_error(
 
 def _predict_and_score(spark: SparkSession, star: Star, year: int, target: str | None) -> tuple[DataFrame, DataFrame]:
     target = target or new_folder(spark, "benchmark-miss")
-    years = materialize(
-        wait_totals(star, *SERIES, "fiscal_year", count_where={"misses": MISSED})
-        .where(f"fiscal_year = {year:d} OR fiscal_year < {year} AND pct_count > 0")
+    usual = settle(
+        wait_totals(star, "procedure_id", "period_id", "fiscal_year")
         .join(dimension(star, PROCEDURES), "procedure_id")
-        .join(dimension(star, HOSPITALS), "hospital_id")
-        .selectExpr(*SERIES, "fiscal_year", f"{RAW_COMPLIANCE} AS compliance", "misses", "pct_count AS reports")
+        .where(f"fiscal_year <= {year:d}")
+        .selectExpr("procedure_id", "period_id", "fiscal_year", f"{RAW_COMPLIANCE} AS usual")
     )
-    history = years.where(f"fiscal_year < {year}")
-    last_known, usual_rate = history.selectExpr(
-        f"coalesce(max(fiscal_year), {year - 1})", "coalesce(sum(misses) / sum(reports), 0.5D)"
-    ).first()
-
-    log_odds = _fit(_features(history, last_known))
-    chances = _features(years, year).selectExpr(*SERIES, f"round(1 / (1 + exp(-({log_odds}))), 6) AS miss_probability")
-    records = waits_where(star, PERIODS, f"fiscal_year = {year}").selectExpr("record_id", *SERIES, f"{MISSED} AS missed")
-    predicted = lookup(records, materialize(chances), SERIES).select(*records.columns, "miss_probability")
+    known = usual.where(f"fiscal_year < {year} AND usual IS NOT NULL")
+    last_known = known.selectExpr(f"coalesce(max(fiscal_year), {year - 1})").first()[0]
+    series = materialize(_series(star, usual, last_known, year))
+
+    log_odds = _fit(series.where("last_miss_rate IS NOT NULL").selectExpr("earlier.*", "last_miss_rate"))
+    chance = f"round(1 / (1 + exp(-({log_odds}))), 6) AS miss_probability"
+    chances = series.selectExpr(*SERIES, "latest.*").selectExpr(*SERIES, chance)
+    of_year = waits_where(star, PERIODS, f"fiscal_year = {year}")
+    records = of_year.selectExpr("record_id", *SERIES, f"{MISSED} AS missed")
+    predicted = lookup(records, chances, SERIES).select(*records.columns, "miss_probability")
     predictions = write_table(predicted, target, "miss_predictions")
 
-    scores = predictions.selectExpr(
+    usual_rate = series.selectExpr("coalesce(try_divide(sum(misses), sum(reports)), 0.5D)").scalar()
+    scores = predictions.withColumn("usual_rate", usual_rate).selectExpr(
         f"{year} AS fiscal_year",
         "count(missed) AS scored_records",
         "avg(pow(miss_probability - int(missed), 2)) AS model_error",
-        f"avg(pow({usual_rate}D - int(missed), 2)) AS baseline_error",
+        "avg(pow(usual_rate - int(missed), 2)) AS baseline_error",
     )
     error = write_table(scores, target, "miss_error")
     log.info("Benchmark miss model: %s", error.first().asDict())
     return predictions, error
 
 
-def _features(years: DataFrame, year: int) -> DataFrame:
-    """One row per series that reports in the year: `FEATURES` from earlier years, and the year's outcome.
-
-    A lead is compliance above that of the same procedure in the same year, so that a year which was
-    hard for everyone counts against no one.
-    """
-    weight = f"if(fiscal_year < {year}, pow({YEARLY_DECAY}D, {year} - 1 - fiscal_year), NULL)"
-    usual = (
-        years.where(f"fiscal_year <= {year}")
-        .groupBy("procedure_id", "fiscal_year")
-        .agg(*exprs("avg(compliance) AS usual"))
-        .selectExpr("*", f"{weight} AS weight")
-        .selectExpr(
-            "*",
-            """coalesce(try_divide(sum(weight * usual) OVER (PARTITION BY procedure_id),
-                                   sum(weight) OVER (PARTITION BY procedure_id)),
-                        try_divide(sum(weight * usual) OVER (), sum(weight) OVER ()), 0) AS procedure_level""",
-        )
+def _series(star: Star, usual: DataFrame, last_known: int, year: int) -> DataFrame:
+    """One row per series: its `earlier` and `latest` features, and how it fared in the last known year."""
+    views = {"earlier": last_known, "latest": year}
+    for view, before in views.items():
+        usual = _weighted(usual, view, before)
+    sums = [total for view in views for total in _weighted_sums(view)]
+    outcomes = {
+        "last_miss_rate": f"avg(int({MISSED})) FILTER (WHERE fiscal_year = {last_known})",
+        "misses": f"count_if({MISSED} AND fiscal_year < {year})",
+        "reports": f"count(pct_within_benchmark) FILTER (WHERE fiscal_year < {year})",
+    }
+    return (
+        star.waits.join(broadcast_if_small(usual), ["procedure_id", "period_id"])
+        .groupBy(*SERIES)
+        .agg(*exprs(*sums, *(f"{outcome} AS {name}" for name, outcome in outcomes.items())))
+        .join(dimension(star, HOSPITALS), "hospital_id")
+        .selectExpr(*SERIES, *map(_features, views), *outcomes)
     )
-    series = (
-        years.join(broadcast_if_small(settle(usual)), ["procedure_id", "fiscal_year"])
-        .groupBy(*SERIES, "procedure_level")
-        .agg(
-            *exprs(
-                "coalesce(sum(weight), 0) AS weight",
-                "coalesce(sum(weight * (compliance - usual)), 0) AS lead",
-                "coalesce(sum(weight * misses / reports), 0) AS miss_share",
-                f"sum(misses) FILTER (WHERE fiscal_year = {year}) AS misses",
-                f"sum(reports) FILTER (WHERE fiscal_year = {year}) AS reports",
-            )
-        )
+
+
+def _weighted(usual: DataFrame, view: str, before: int) -> DataFrame:
+    """Add each year's weight as seen from before a year, null for that year on, and the procedure's level."""
+    weight = f"pow({YEARLY_DECAY}, {before - 1} - fiscal_year)"
+    level = f"try_divide(sum({view} * usual) OVER ({{0}}), sum({view}) OVER ({{0}}))"
+    return usual.selectExpr("*", f"if(fiscal_year < {before} AND usual IS NOT NULL, {weight}, NULL) AS {view}").selectExpr(
+        "*", f"coalesce({level.format('PARTITION BY procedure_id')}, {level.format('')}, 0) AS {view}_level"
     )
+
+
+def _weighted_sums(view: str) -> list[str]:
+    """A lead is compliance above the usual for that procedure and year, so a hard year counts against no one."""
+    return [
+        f"max({view}_level) AS {view}_level",
+        f"coalesce(sum(if(pct_within_benchmark IS NULL, NULL, {view})), 0) AS {view}_weight",
+        f"coalesce(sum({view} * (pct_within_benchmark - usual)), 0) AS {view}_lead",
+        f"coalesce(sum({view} * int({MISSED})), 0) AS {view}_misses",
+    ]
+
+
+def _features(view: str) -> str:
     hospital = "OVER (PARTITION BY hospital_id)"
-    return series.selectExpr(
-        "*",
-        f"sum(lead) {hospital} / (sum(weight) {hospital} + {PRIOR_WEIGHT}) AS hospital_lead",
-        f"lead / (weight + {PRIOR_WEIGHT}) AS series_lead",
-        f"miss_share / (weight + {PRIOR_WEIGHT}) AS series_misses",
-    ).where("reports IS NOT NULL")
+    return f"""struct(
+        {view}_level AS procedure_level,
+        sum({view}_lead) {hospital} / (sum({view}_weight) {hospital} + {PRIOR_WEIGHT}) AS hospital_lead,
+        {view}_lead / ({view}_weight + {PRIOR_WEIGHT}) AS series_lead,
+        {view}_misses / ({view}_weight + {PRIOR_WEIGHT}) AS series_misses
+    ) AS {view}"""
 
 
 def _fit(examples: DataFrame) -> str:
     """Train on all examples, each series weighing the same, and return the log-odds as a SQL expression."""
-    outcomes = "stack(2, 1D, misses / reports, 0D, 1 - misses / reports) AS (label, weight)"
-    labelled = materialize(examples.selectExpr(*FEATURES, outcomes).where("weight > 0"))
-    missed, seen = labelled.selectExpr("coalesce(sum(label * weight), 0)", "coalesce(sum(weight), 0)").first()
+    missed, seen = examples.selectExpr("coalesce(sum(last_miss_rate), 0)", "count(*)").first()
     if missed in (0, seen):
         # With one outcome or none there is nothing to tell apart, so the smoothed share is the estimate.
         return f"ln({missed + 1}D / {seen - missed + 1}D)"
+    outcomes = "stack(2, 1D, last_miss_rate, 0D, 1 - last_miss_rate) AS (label, weight)"
+    labelled = examples.selectExpr(*FEATURES, outcomes).where("weight > 0")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     model = LogisticRegression(weightCol="weight", regParam=REGULARIZATION).fit(vectors)
     terms = (f"{slope}D * {name}" for slope, name in zip(model.coefficients.toArray(), FEATURES, strict=True))

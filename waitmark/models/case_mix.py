@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waitmark.functions.text import exprs
-from waitmark.operators.joins import broadcast_if_small
+from waitmark.operators.sizing import broadcast_if_small
 from waitmark.sources.star import Source, open_star
 from waitmark.sources.workspace import cached, materialize, settle
 

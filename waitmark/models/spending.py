@@ -26,15 +26,20 @@ def least_squares(rows: DataFrame, inputs: Sequence[str], outcome: str) -> str:
     pseudo-inverse gives the right fitted values even when inputs are constant or collinear.
     """
     columns = [*inputs, outcome]
-    upper = np.triu_indices(len(columns))
-    covariances = ", ".join(f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper, strict=True))
-    averages = ", ".join(f"avg({column})" for column in columns)
-    means, entries = rows.selectExpr(f"array({averages})", f"array({covariances})").first()
-    if means[-1] is None:
+    origin = rows.select(*columns).first()
+    if origin is None:
         return "double(NULL)"
+    # Measured from any one row, the values are small enough for plain sums of products to stay accurate.
+    shifted = rows.selectExpr(*(f"{column} - {origin[column]}D AS {column}" for column in columns))
+    upper = np.triu_indices(len(columns))
+    products = (f"sum({columns[i]} * {columns[j]})" for i, j in zip(*upper, strict=True))
+    count, *sums = shifted.selectExpr("count(*)", *(f"sum({column})" for column in columns), *products).first()
 
+    offsets, moments = np.split(np.array(sums) / count, [len(columns)])
+    means = np.array(origin) + offsets
     matrix = np.zeros((len(columns), len(columns)))
-    matrix[upper] = matrix.T[upper] = entries
+    matrix[upper] = matrix.T[upper] = moments
+    matrix -= np.outer(offsets, offsets)
     variances, directions = np.linalg.eigh(matrix[:-1, :-1])
     informative = variances > NEGLIGIBLE_VARIANCE
     directions = directions[:, informative]

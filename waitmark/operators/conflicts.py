@@ -37,7 +37,7 @@ def skip_conflicts(rows: DataFrame, keys: Sequence[Sequence[str]], order: str) -
     """
     if len(keys) == 1:
         return first_per_key(rows, keys[0], order)
-    undecided = rows.select(order, *{column: None for key in keys for column in key})
+    undecided = rows.select(order, *dict.fromkeys(column for key in keys for column in key))
     kept = []
     while not kept or not undecided.isEmpty():
         leaders = undecided

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from waitmark.operators.joins import broadcast_if_small, lookup
+from waitmark.operators.joins import lookup
+from waitmark.operators.sizing import broadcast_if_small
 from waitmark.schema import CODE_LISTS, Table
 from waitmark.sources.star import Star
 

@@ -5,37 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitmark.operators.sizing import fits_broadcast, is_small
 from waitmark.sources.workspace import materialize
 
-# Sides that do not grow with the facts are broadcast up to this size.
-SMALL_BYTES = 32 * 1024 * 1024
-
 # A key is hot if it holds this share of the rows, judged on a sample. It is split this many ways.
 HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.05
 SALT_VALUES = 512
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which is taken from the files and is huge when nothing is known."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= SMALL_BYTES
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a side that grows with the data is still within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def broadcast_if_small(side: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast if the side, or a table known to bound it, is small. Otherwise Spark decides."""
-    return F.broadcast(side) if is_small(side if no_larger_than is None else no_larger_than) else side
-
-
 def lookup(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows that cannot be aggregated first, however many of them share a key."""
     if fits_broadcast(side):

@@ -10,14 +10,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waitmark.functions.text import exprs
-from waitmark.operators.joins import broadcast_if_small
+from waitmark.operators.sizing import broadcast_if_small
 from waitmark.sources.workspace import settle
 
 # A span of values is cut into this many buckets until it holds few enough rows to be sorted.
 BUCKETS = 8192
-SORTABLE_ROWS = 100_000
+SORTABLE_ROWS = 10_000
+LISTED_SPANS = 256
+
+EXTENT = ("min(value) AS low", "max(value) AS high", "count(value) AS copies")
 
 
 def ranked(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -44,6 +48,7 @@ def exact_quantiles(
     by: Sequence[str],
     column: str,
     percents: Mapping[str, int],
+    extents: DataFrame | None = None,
     sortable_rows: int = SORTABLE_ROWS,
 ) -> DataFrame:
     """Named quantiles of a finite numeric column with any number of distinct values, for each group.
@@ -51,29 +56,37 @@ def exact_quantiles(
     Each group starts as one span from its least to its greatest value. A pass counts the rows in
     equal buckets of each span and keeps only the buckets that hold a wanted rank. Passes shuffle
     bucket counts and no rows, and two of them take a trillion evenly spread values down to thousands.
+    A caller that knows each group's `low`, `high` and `copies` saves a pass by giving them as `extents`.
     """
-    values = rows.selectExpr(*by, f"CAST({column} AS DOUBLE) AS value").where("value IS NOT NULL")
-    extent = ("min(value) AS low", "max(value) AS high", "count(*) AS copies")
-    spans = settle(values.groupBy(*by).agg(*exprs(*extent, "0L AS before", "count(*) AS total")))
+    values = rows.selectExpr(*by, f"CAST({column} AS DOUBLE) AS value")
+    if extents is None:
+        extents = values.groupBy(*by).agg(*exprs(*EXTENT))
+    spans = settle(extents.where("copies > 0").selectExpr(*by, "low", "high", "copies", "0L AS before", "copies AS total"))
     wanted = " OR ".join(
         f"(before <= {_rank_below(percent)} + 1 AND {_rank_below(percent)} < before + copies)"
         for percent in percents.values()
     )
-    while not spans.where(f"copies > {sortable_rows} AND low < high").isEmpty():
-        spans = settle(_cut(values, spans, by, f"width_bucket(value, low, high, {BUCKETS})").where(wanted))
-    histogram = _cut(values, spans, by, "value").withColumnRenamed("low", "value")
-    return histogram.groupBy(*by).agg(*exprs(*(f"{quantile(percent)} AS {name}" for name, percent in percents.items())))
-
-
-def _cut(values: DataFrame, spans: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
-    """Cut each span into a smaller span per bucket."""
+    while not (wide := spans.where("low < high")).isEmpty():
+        narrower = _cut(values, wide, by, sortable_rows).where(wanted)
+        spans = settle(spans.where("low = high").unionByName(narrower))
+    results = (f"{quantile(percent)} AS {name}" for name, percent in percents.items())
+    return spans.withColumnRenamed("low", "value").groupBy(*by).agg(*exprs(*results))
+
+
+def _cut(values: DataFrame, spans: DataFrame, by: Sequence[str], sortable_rows: int) -> DataFrame:
+    """Cut each span into a smaller span per bucket, or per value once it is small."""
+    few = spans.select(by[0]).take(LISTED_SPANS + 1)
+    if len(few) <= LISTED_SPANS:
+        # As a filter, unlike a join, this keeps the finished groups from being read at all.
+        values = values.where(F.col(by[0]).isin({group for (group,) in few}))
     span = [*by, "before", "total"]
+    bucket = f"if(copies <= {sortable_rows}, value, floor((value - low) / (high - low) * {BUCKETS})) AS bucket"
     earlier = f"sum(copies) OVER (PARTITION BY {', '.join(span)} ORDER BY low) - copies"
     return (
         values.join(broadcast_if_small(spans), list(by))
-        .where("value BETWEEN low AND high")
-        .groupBy(*span, *exprs(f"{bucket} AS bucket"))
-        .agg(*exprs("min(value) AS low", "max(value) AS high", "count(*) AS copies"))
+        .where("value >= low AND value <= high")
+        .groupBy(*span, F.expr(bucket))
+        .agg(*exprs(*EXTENT))
         .selectExpr(*by, "low", "high", "copies", f"before + {earlier} AS before", "total")
     )
 

@@ -1,0 +1,42 @@
+"""Decisions that depend on how large a DataFrame is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sides that do not grow with the facts are broadcast up to this size.
+SMALL_BYTES = 32 * 1024 * 1024
+
+# Less compressed input than this is not worth a task of its own.
+TASK_BYTES = 192 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which is taken from the files and is huge when nothing is known."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= SMALL_BYTES
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a side that grows with the data is still within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(side: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast if the side, or a table known to bound it, is small. Otherwise Spark decides."""
+    return F.broadcast(side) if is_small(side if no_larger_than is None else no_larger_than) else side
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out the rows of a scan that has too few splits to occupy the cores, ahead of costly row work.
+
+    A CSV file with quoted line breaks is a single split, however large. Scans with enough splits,
+    which is the usual case at scale, are left alone.
+    """
+    wanted = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // TASK_BYTES)
+    return scan.repartition(wanted) if wanted > 2 and wanted > 2 * scan.rdd.getNumPartitions() else scan

@@ -14,7 +14,7 @@ from waitmark.functions.exact import mean, rounded_mean, sum_of_tenths
 from waitmark.functions.text import exprs
 from waitmark.operators.dimensions import attributes, dimension
 from waitmark.operators.frames import run_each
-from waitmark.operators.joins import fits_broadcast
+from waitmark.operators.sizing import fits_broadcast
 from waitmark.schema import CODE_LISTS, DIMENSIONS, Table
 from waitmark.sources.star import Star
 from waitmark.sources.workspace import materialize

@@ -15,7 +15,7 @@ from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.files import table_path, write_table
 from waitmark.sources.landing import LandingSource, open_landing
 from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.workspace import new_folder, settle
 
 # The large tables with an id of their own, which get a closer look.
 MAIN_TABLES = (WAITS, HOSPITALS)
@@ -115,14 +115,24 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     numbers = nan_as_null(rows).selectExpr(*(f"double({identifier(name)}) AS {identifier(name)}" for name in names))
-    functions = {"value_count": "count", "mean_value": "avg", "std_value": "stddev", "min_value": "min", "max_value": "max"}
-    moments = per_column(
-        numbers, lambda column: {name: f"{function}({identifier(column)})" for name, function in functions.items()}
+
+    def figures(column: str) -> dict[str, str]:
+        functions = {"copies": "count", "mean_value": "avg", "std_value": "stddev", "low": "min", "high": "max"}
+        aggregates = {name: f"{function}({identifier(column)})" for name, function in functions.items()}
+        return {"position": str(names.index(column)), **aggregates}
+
+    moments = settle(per_column(numbers, figures))
+    # One scan per column, so that a column drops out of the later passes once its quartiles are found.
+    values = union_all(
+        numbers.selectExpr(f"{position} AS position", f"{identifier(name)} AS number")
+        for position, name in enumerate(names)
     )
-    quartiles = {"q1_value": 25, "median_value": 50, "q3_value": 75}
-    values = numbers.unpivot([], None, "column_name", "number")
-    return moments.join(exact_quantiles(values, ["column_name"], "number", quartiles), "column_name", "left").selectExpr(
-        "column_name", "value_count", "mean_value", "std_value", "min_value", *quartiles, "max_value"
+    percents = {"q1_value": 25, "median_value": 50, "q3_value": 75}
+    quartiles = exact_quantiles(values, ["position"], "number", percents, extents=moments)
+    return (
+        moments.join(quartiles, "position", "left")
+        .withColumnsRenamed({"copies": "value_count", "low": "min_value", "high": "max_value"})
+        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *percents, "max_value")
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitmark.functions.exact import mean_in_millions, percentage, wide
 from waitmark.functions.text import band
+from waitmark.operators.dimensions import dimension
+from waitmark.operators.sizing import fits_broadcast
 from waitmark.operators.totals import (
     AVG_COMPLIANCE,
     AVG_WAIT,
@@ -18,8 +20,9 @@ from waitmark.operators.totals import (
     POOLED_COMPLIANCE,
     POOLED_WAIT,
     RAW_COMPLIANCE,
+    TOTALS,
 )
-from waitmark.schema import TABLES
+from waitmark.schema import HOSPITALS, TABLES
 from waitmark.sources.star import Source, open_star
 
 # Worded grades, by the unrounded mean compliance that each needs.
@@ -27,6 +30,7 @@ WORDED_GRADES = {"A — Excellent": 90, "B — Good": 80, "C — Average": 70, "
 LOWEST_WORDED_GRADE = "F — Critical"
 
 _TOTALS = ", ".join(NAMED_TOTALS)
+_SUMMED_TOTALS = ", ".join(f"sum({name}) AS {name}" for name in TOTALS)
 
 
 def _province_year_summary(financial_weight: str) -> str:
@@ -74,46 +78,66 @@ _HOSPITAL_PERFORMANCE_CARD = f"""
     JOIN {{dim_hospitals}} USING (hospital_id)
 """
 
-_PROCEDURE_YEAR_DETAIL = f"""
-    WITH reported AS (
-        SELECT hospital_id, procedure_id, period_id, {_TOTALS} FROM {{fact_wait_times}} GROUP BY ALL
-    )
-    SELECT procedure_id, name AS procedure_name, category AS procedure_category, benchmark_90_days,
-           province_code, fiscal_year_label, is_covid_period,
-           sum(patients) AS total_patients,
-           {POOLED_WAIT} AS avg_p90_wait_days,
-           {POOLED_COMPLIANCE} AS avg_benchmark_pct,
-           {percentage("sum(p90_tenths)", "10 * benchmark_90_days * sum(p90_count)", 1)} AS pct_of_benchmark_target
-    FROM reported
-    JOIN {{dim_hospitals}} USING (hospital_id)
-    JOIN {{dim_procedures}} USING (procedure_id)
-    JOIN {{dim_periods}} USING (period_id)
-    GROUP BY ALL
-"""
 
-_URBAN_RURAL_EQUITY = f"""
-    WITH reported AS (
-        SELECT hospital_id, name AS procedure_name, category, fiscal_year_label, {_TOTALS}
-        FROM {{fact_wait_times}}
+def _procedure_year_detail(hospitals_fit_broadcast: bool) -> str:
+    """Totals by hospital barely shrink these records, so they are skipped when the join needs no shuffle."""
+    join = "JOIN {dim_hospitals} USING (hospital_id)"
+    place, early_join, late_join = ("province_code", join, "") if hospitals_fit_broadcast else ("hospital_id", "", join)
+    of_target = percentage("sum(p90_tenths)", "10 * benchmark_90_days * sum(p90_count)", 1)
+    return f"""
+        WITH reported AS (
+            SELECT {place}, procedure_id, period_id, {_TOTALS} FROM {{fact_wait_times}} {early_join} GROUP BY ALL
+        ), provinces AS (
+            SELECT province_code, procedure_id, period_id, {_SUMMED_TOTALS} FROM reported {late_join} GROUP BY ALL
+        )
+        SELECT procedure_id, name AS procedure_name, category AS procedure_category, benchmark_90_days,
+               province_code, fiscal_year_label, is_covid_period,
+               sum(patients) AS total_patients,
+               {POOLED_WAIT} AS avg_p90_wait_days,
+               {POOLED_COMPLIANCE} AS avg_benchmark_pct,
+               {of_target} AS pct_of_benchmark_target
+        FROM provinces
         JOIN {{dim_procedures}} USING (procedure_id)
         JOIN {{dim_periods}} USING (period_id)
         GROUP BY ALL
+    """
+
+
+# Namesake procedures, and periods that share a label, travel under their lowest id and are named at
+# the end. Both code lists have a fixed length, whatever the size of the facts.
+_URBAN_RURAL_EQUITY = f"""
+    WITH procedures AS (
+        SELECT procedure_id, min(procedure_id) OVER (PARTITION BY name, category) AS merged FROM {{dim_procedures}}
+    ), periods AS (
+        SELECT period_id, min(period_id) OVER (PARTITION BY fiscal_year_label) AS merged FROM {{dim_periods}}
+    ), reported AS (
+        SELECT /*+ BROADCAST(procedures, periods) */
+               hospital_id, procedures.merged AS procedure_id, periods.merged AS period_id, {_TOTALS}
+        FROM {{fact_wait_times}}
+        JOIN procedures USING (procedure_id)
+        JOIN periods USING (period_id)
+        GROUP BY ALL
+    ), settings AS (
+        SELECT province_code, urban_rural, procedure_id, period_id, {_SUMMED_TOTALS}, count(*) AS hospital_count
+        FROM reported
+        JOIN {{dim_hospitals}} USING (hospital_id)
+        GROUP BY ALL
     )
-    SELECT province_code, urban_rural, procedure_name, category, fiscal_year_label,
-           {POOLED_WAIT} AS avg_p90_wait_days,
-           {POOLED_COMPLIANCE} AS avg_benchmark_pct,
-           sum(patients) AS total_patients,
-           count(*) AS hospital_count
-    FROM reported
-    JOIN {{dim_hospitals}} USING (hospital_id)
-    GROUP BY ALL
+    SELECT province_code, urban_rural, name AS procedure_name, category, fiscal_year_label,
+           {AVG_WAIT} AS avg_p90_wait_days,
+           {AVG_COMPLIANCE} AS avg_benchmark_pct,
+           patients AS total_patients,
+           hospital_count
+    FROM settings
+    JOIN {{dim_procedures}} USING (procedure_id)
+    JOIN {{dim_periods}} USING (period_id)
 """
 
 # Each view's SQL, in which `{table}` stands for a warehouse table.
 VIEWS = {
     "vw_province_year_summary": _province_year_summary("records"),
     "vw_hospital_performance_card": _HOSPITAL_PERFORMANCE_CARD,
-    "vw_procedure_year_detail": _PROCEDURE_YEAR_DETAIL,
+    "vw_procedure_year_detail": _procedure_year_detail(hospitals_fit_broadcast=False),
     "vw_urban_rural_equity": _URBAN_RURAL_EQUITY,
 }
 
@@ -140,7 +164,8 @@ def vw_hospital_performance_card(spark: SparkSession, source: Source) -> DataFra
 
 def vw_procedure_year_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Patients and waits by procedure, province and year, with the wait as a percentage of the target."""
-    return evaluate(spark, source, _PROCEDURE_YEAR_DETAIL)
+    star = open_star(spark, source)
+    return evaluate(spark, star, _procedure_year_detail(fits_broadcast(dimension(star, HOSPITALS, "province_code"))))
 
 
 def vw_urban_rural_equity(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from waitmark.functions.text import exprs, identifier, literal
 from waitmark.operators.frames import run_each, union_all
+from waitmark.operators.sizing import spread
 from waitmark.schema import TABLES, Field, Table, Text, Whole
 from waitmark.sources.files import table_path
 from waitmark.sources.star import Source, Star, open_star
@@ -75,7 +76,7 @@ def export_star_csv(spark: SparkSession, source: Source, *, target: str | None =
 
     def export(table: Table) -> DataFrame:
         rows = star.table(table).selectExpr(*table.columns)
-        write_csv(rows, target, table.name)
+        write_csv(spread(rows), target, table.name)
         return _round_trip_report(table, rows, read_csv_table(spark, target, table))
 
     return union_all(run_each(spark, export, TABLES))

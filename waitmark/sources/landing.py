@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitmark.functions.cells import omitted_cell
 from waitmark.functions.csv_text import split_cells
 from waitmark.functions.text import exprs, identifier
-from waitmark.operators.joins import broadcast_if_small
+from waitmark.operators.sizing import broadcast_if_small, spread
 from waitmark.schema import Table
 from waitmark.sources.csv_files import csv_reader
 from waitmark.sources.files import Location, table_path
@@ -48,8 +48,7 @@ class Landing:
         An omitted column reads as its default. A file with a `line_no` column keeps its own numbering.
         """
         rows = self._read(table)
-        if LINE_NO not in rows.columns:
-            rows = _numbered(rows)
+        rows = spread(rows) if LINE_NO in rows.columns else _numbered(rows)
         present = set(rows.columns)
         cells = [field.name if field.name in present else f"{omitted_cell(field)} AS {field.name}" for field in table.fields]
         return rows.selectExpr(f"CAST({LINE_NO} AS BIGINT) AS {LINE_NO}", *cells, SURPLUS)
@@ -94,7 +93,8 @@ def _numbered(rows: DataFrame) -> DataFrame:
         .agg(*exprs("min(_read_as) AS first", "count(*) AS size"))
         .selectExpr(*block, "2 + sum(size) OVER (ORDER BY _file, _block) - size - first AS _shift")
     )
-    return located.join(broadcast_if_small(settle(shifts)), block).selectExpr("*", f"_read_as + _shift AS {LINE_NO}")
+    shifted = spread(located).join(broadcast_if_small(settle(shifts)), block)
+    return shifted.selectExpr("*", f"_read_as + _shift AS {LINE_NO}")
 
 
 LandingSource = str | Landing
