@@ -25,7 +25,9 @@ PERCENTAGES = ["0.0", "59.9", "60.0", "69.9", "70.0", "79.9", "80.0", "84.9", "8
 AMOUNTS = [None, 0, -5, 1, 5_000, 15_000, 1_000_000, 2_005_000, 7_000_000_001, 9_000_000_000_000]
 
 MISSING_CELLS = [None, "", "NA", "N/A", "NaN", "NULL"]
-ODD_NUMBERS = ["<5", "1,204", "87.5%", "1e3", ".5", "5.", "\t7", "7\n", " ", "٣", "na", " NA", "--1", "Infinity", "0x1F"]
+ODD_NUMBERS = [
+    "<5", "1,204", "87.5%", "1e3", ".5", "5.", "\t7", "7\n", " ", "٣", "na", " NA", "--1", "Infinity", "0x1F"
+]
 ODD_NUMBERS += ["-0.4", "-0.5", "0.49", "-0.04", "-0.05", "100.04", "100.05", "32767.4", "32767.5", "-32768.5"]
 ODD_NUMBERS += ["999999.94", "999999.95", "2147483647.5", "9223372036854775807", "9223372036854775808"]
 ODD_NUMBERS += ["9" * 45, "-" + "9" * 45, "0" * 45 + "3", "2.4" + "9" * 45]
@@ -197,12 +199,14 @@ def _submissions(draw, stored):
 
 
 def _upload(draw):
-    header = draw.sample(WAITS.columns, draw.choice([9, 9, 9, 8, 7])) + draw.choice([[], [], [], ["notes"], ["Record_ID"]])
+    header = draw.sample(WAITS.columns, draw.choice([9, 9, 9, 8, 7])) + draw.choice(
+        [[], [], [], ["notes"], ["Record_ID"]]
+    )
     damage = draw.choice([0, 0, 0.05])
     text = io.StringIO()
     ending = draw.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=ending, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    text.write(draw.choice(["", "", "﻿"]) + draw.choice(["", "", ending]))
+    text.write(draw.choice(["", "", "\ufeff"]) + draw.choice(["", "", ending]))
     writer.writerow(header)
     for _ in range(draw.choice([0, 1, 3, 8])):
         cells = _cells(draw, WAITS, _wait(draw, draw.randint(1, 50)), damage)
@@ -221,7 +225,7 @@ def write_awkward_tables(folder, seed=7):
         WAITS: [_wait(draw, record_id) for record_id in range(1, 2001)],
         FINANCIALS: _financials(draw),
     }
-    contents = [None, "", "\n\r\n", "﻿", *(_upload(draw) for _ in range(120))]
+    contents = [None, "", "\n\r\n", "\ufeff", *(_upload(draw) for _ in range(120))]
     return write_tables(
         folder,
         **{table.name: rows for table, rows in warehouse.items()},

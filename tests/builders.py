@@ -54,7 +54,11 @@ def star_of(spark, waits, hospitals=None, financials=()):
         }
         for year in range(2014, 2024)
     ]
-    listed = [("HIP_REP", "Hip", "Orthopaedic", 100), ("KNEE_REP", "Knee", "Orthopaedic", 80), ("SCAN", "Scan", "Diagnostic", 0)]
+    listed = [
+        ("HIP_REP", "Hip", "Orthopaedic", 100),
+        ("KNEE_REP", "Knee", "Orthopaedic", 80),
+        ("SCAN", "Scan", "Diagnostic", 0),
+    ]
     procedures = [
         {"procedure_id": number, "code": code, "name": name, "category": category, "benchmark_90_days": target}
         for number, (code, name, category, target) in enumerate(listed, 1)

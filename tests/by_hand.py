@@ -82,7 +82,9 @@ def fails_check(field, cell):
 
 
 def is_sound(table, line):
-    return not any(convert(field, line[field.name])[1] or fails_check(field, line[field.name]) for field in table.fields)
+    return not any(
+        convert(field, line[field.name])[1] or fails_check(field, line[field.name]) for field in table.fields
+    )
 
 
 def load(folder):
@@ -154,7 +156,7 @@ def landing_shape(folder, table):
 
 def parse_upload(content):
     """A file's header, and each data line's cells by column with whether it had surplus ones."""
-    text = (content or "").removeprefix("﻿")
+    text = (content or "").removeprefix("\ufeff")
     header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
     blank = dict.fromkeys(WAITS.columns) | ({} if "data_completeness" in header else {"data_completeness": "Complete"})
     return header, [(blank | dict(zip(header, row)), len(row) > len(header)) for row in rows]

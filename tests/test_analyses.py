@@ -29,9 +29,13 @@ def test_compliance_bands_include_their_lower_edge(spark):
 
 def test_grades_and_goals_go_by_the_unrounded_mean(spark):
     star = star_of(spark, [wait(pct=89.9), wait(pct=90.0)])
-    assert rows_of(hospitals.hospital_scorecard(spark, star), "overall_benchmark_pct", "performance_grade") == [(90.0, "B")]
+    assert rows_of(hospitals.hospital_scorecard(spark, star), "overall_benchmark_pct", "performance_grade") == [
+        (90.0, "B")
+    ]
     missing = provinces.provinces_missing_benchmark(spark, star, goal=90, low_mark=90)
-    assert rows_of(missing, "avg_benchmark_pct", "records_below_90pct", "pct_records_below_threshold") == [(90.0, 1, 50.0)]
+    assert rows_of(missing, "avg_benchmark_pct", "records_below_90pct", "pct_records_below_threshold") == [
+        (90.0, 1, 50.0)
+    ]
 
 
 def test_halves_round_away_from_zero(spark):
@@ -83,7 +87,9 @@ def test_tied_hospitals_share_ranks_and_unknown_waits_lead(spark):
 def test_quartiles_give_spare_hospitals_to_the_first_runs(spark, best_last, label):
     waits = [wait(number, pct=10 * number, patients=number) for number in range(1, 7) for _ in range(20)]
     result = rankings.hospital_quartiles(spark, star_of(spark, waits + [wait(7)] * 19), best_last=best_last).collect()
-    assert [(row.hospital_id, row.volume_quartile) for row in result] == [(6, 4), (5, 3), (4, 2), (3, 2), (2, 1), (1, 1)]
+    assert [(row.hospital_id, row.volume_quartile) for row in result] == [
+        (6, 4), (5, 3), (4, 2), (3, 2), (2, 1), (1, 1)
+    ]
     assert [row.strategic_classification for row in result] == [label] + ["Standard"] * 5
 
 
@@ -132,7 +138,13 @@ def test_recovery_cohorts_need_all_three_eras(spark):
 
 
 def test_improvement_can_be_measured_between_any_two_years(spark):
-    waits = [wait(1, 2015, pct=60.1), wait(1, 2018, pct=75.1), wait(2, 2015, pct=70), wait(2, 2018, pct=69.9), wait(3, 2018, pct=99)]
+    waits = [
+        wait(1, 2015, pct=60.1),
+        wait(1, 2018, pct=75.1),
+        wait(2, 2015, pct=70),
+        wait(2, 2018, pct=69.9),
+        wait(3, 2018, pct=99),
+    ]
     result = hospitals.most_improved_hospitals(spark, star_of(spark, waits), first_year=2015, last_year=2018)
     assert rows_of(result, "bench_2018", "benchmark_pct_gained", "improvement_category") == [
         (75.1, 15.0, "Major Improvement"),
@@ -159,7 +171,8 @@ def test_spending_without_patients_sorts_last(spark):
         finances(3, total_budget_cad=-(2**63), actual_spend_cad=2**63 - 1),
     ]
     star = star_of(spark, [wait(2, patients=2), wait(3, patients=2)], financials=filed)
-    assert rows_of(finance.spend_per_patient(spark, star), "spend_per_patient_cad", "budget_variance_pct", "budget_status") == [
+    report = finance.spend_per_patient(spark, star)
+    assert rows_of(report, "spend_per_patient_cad", "budget_variance_pct", "budget_status") == [
         (2**62, -200.0, "Over Budget"),
         (3, None, "Over Budget"),
         (None, 0.0, "Within Budget"),
@@ -170,12 +183,28 @@ def test_the_gap_report_keeps_only_slower_rural_care(spark):
     places = [hospital(1, "ON"), hospital(2, "QC"), hospital(3, "QC", "Rural")]
     star = star_of(spark, [wait(1, p90=5), wait(2, p90=9), wait(3, p90=8)], places)
     assert equity.rural_urban_gap(spark, star).isEmpty()
-    assert rows_of(equity.province_equity_matrix(spark, star), "province_code", "gap_days") == [("ON", None), ("QC", -1.0)]
+    assert rows_of(equity.province_equity_matrix(spark, star), "province_code", "gap_days") == [
+        ("ON", None), ("QC", -1.0)
+    ]
+
+
+def test_labels_for_cards_and_bars(spark):
+    waits = [
+        wait(1, p90=5, patients=1_200),
+        wait(2, p90=17.4),
+        wait(1, p90=9, procedure_id=2),
+        wait(2, p90=6, procedure_id=2),
+    ]
+    star = star_of(spark, waits, [hospital(1), hospital(2, setting="Rural")])
+    assert rows_of(dashboard.national_kpis(spark, star, labelled=True), "volume_label") == [("1,203",)]
+    assert rows_of(equity.procedure_equity_gap(spark, star, labelled=True), "gap_label") == [("-3d",), ("+12d",)]
 
 
 def test_rounding_before_the_threshold_finds_fewer_long_waits(spark):
     star = star_of(spark, [wait(p90=days) for days in (200.0, 200.1, 200.4, 200.5)])
-    assert rows_of(records.long_waits(spark, star), "record_id", "over_when_rounded") == [(2, False), (3, False), (4, True)]
+    assert rows_of(records.long_waits(spark, star), "record_id", "over_when_rounded") == [
+        (2, False), (3, False), (4, True)
+    ]
     assert rows_of(records.long_waits_rounded(spark, star), "record_id") == [(4,)]
     assert rows_of(records.long_waits_rounded(spark, star, days=200.9), "record_id") == [(4,)]
 
@@ -215,7 +244,9 @@ def test_dashboard_filters(spark):
     star = star_of(spark, [wait(year=2014, pct=10), wait(year=2015, pct=20), wait(year=2015, pct=60, procedure_id=3)])
     summary = dashboard.province_category_summary(spark, star, category="Diagnostic")
     assert rows_of(summary, "category", "benchmark_pct") == [("Diagnostic", 60.0)]
-    assert rows_of(slices.province_slice(spark, star, fiscal_year=2015), "sliced_by", "benchmark_pct") == [("year", 40.0)]
+    assert rows_of(slices.province_slice(spark, star, fiscal_year=2015), "sliced_by", "benchmark_pct") == [
+        ("year", 40.0)
+    ]
     both = slices.province_slice(spark, star, fiscal_year=2015, category="Orthopaedic")
     assert rows_of(both, "sliced_by", "benchmark_pct") == [("both", 20.0)]
 

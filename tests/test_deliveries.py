@@ -36,7 +36,9 @@ def test_appending_in_overlapping_deliveries_equals_appending_once(spark, awkwar
     }
 
 
-def test_merges_end_the_same_in_any_order_and_survive_a_stop(spark, awkward_data, star, submissions, tmp_path, stop_at_commit):
+def test_merges_end_the_same_in_any_order_and_survive_a_stop(
+    spark, awkward_data, star, submissions, tmp_path, stop_at_commit
+):
     store = WaitStore(spark, str(tmp_path), star)
     store.upsert(submissions.where("submission_id % 2 = 0"))
     half_way = store.records().collect()

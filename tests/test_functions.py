@@ -53,7 +53,9 @@ def test_text_survives_quoting(spark):
         assert spark.range(1).selectExpr(f"{literal(text)} AS {identifier(text)}").first().asDict() == {text: text}
 
 
-@pytest.mark.parametrize("field", [*WAITS.fields[3:], *HOSPITALS.fields[6:], PERIODS.fields[3]], ids=lambda field: field.name)
+@pytest.mark.parametrize(
+    "field", [*WAITS.fields[3:], *HOSPITALS.fields[6:], PERIODS.fields[3]], ids=lambda field: field.name
+)
 def test_cells_convert_and_fail_as_they_would_by_hand(spark, field):
     texts = [*MISSING_CELLS, *ODD_NUMBERS, *ODD_FLAGS, *ODD_TEXTS, " +0017.50 ", "Rural", "False"]
     converted = spark.createDataFrame([(text,) for text in texts], "cell string").selectExpr(

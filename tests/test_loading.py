@@ -58,7 +58,7 @@ def test_nothing_is_replaced_while_a_file_is_absent(spark, tmp_path):
 def test_columns_match_by_name_and_omitted_ones_take_their_default(spark, tmp_path, multiline):
     # Deliberately broken lines, made up for this test.
     lines = [
-        "﻿fiscal_year_label,,is_covid_period,fiscal_year,period_id,note",
+        "\ufefffiscal_year_label,,is_covid_period,fiscal_year,period_id,note",
         '"20,""20""",0,TRUE,2020.0,7,',
         "2021-22,1,,20x1,8,",
         '2022-23,2,False,2022,9,"a,b",surplus',
@@ -102,8 +102,12 @@ def test_each_file_is_offered_in_its_inferred_types(spark, empty_data, tmp_path)
     lines = ["whole,money,too big,flag,word,blank", " +07 ,12.0,9223372036854775808,tRUE,1e3,NA", "NaN,3,1,NULL,2,"]
     (tmp_path / "dim_periods.csv").write_text("\n".join(lines))
     report = csv_scan_inferred(spark, landing).where("table_name = 'raw_periods'")
-    assert [row.inferred_type for row in report.collect()] == ["bigint", "double", "double", "boolean", "string", "empty"]
-    assert rows_of(spark.table("raw_periods_typed")) == [(7, 12.0, 2.0**63, True, "1e3", None), (None, 3.0, 1.0, None, "2", None)]
+    assert [row.inferred_type for row in report.collect()] == [
+        "bigint", "double", "double", "boolean", "string", "empty"
+    ]
+    assert rows_of(spark.table("raw_periods_typed")) == [
+        (7, 12.0, 2.0**63, True, "1e3", None), (None, 3.0, 1.0, None, "2", None)
+    ]
 
 
 def test_a_refresh_replaces_rows_and_columns_but_leaves_tables_without_a_file(spark, awkward_data, tmp_path):

@@ -31,7 +31,9 @@ def test_trends_skip_pandemic_years_and_stop_at_zero(spark):
         3: {2014: 21, 2015: 11, 2016: 1},
         4: {2014: 1, 2015: 2, 2021: 3},
     }
-    star = star_of(spark, [wait(number, year, days) for number, years in series.items() for year, days in years.items()])
+    star = star_of(
+        spark, [wait(number, year, days) for number, years in series.items() for year, days in years.items()]
+    )
     expected = [(1, 1, 3, 2.0, 2023, 22.0), (2, 1, 3, 0.0, 2020, 5.5), (3, 1, 3, -10.0, 2017, 0.0)]
     assert_same_rows(wait_trend_forecast(spark, star).collect(), expected)
 
@@ -57,7 +59,9 @@ def test_expected_spending_equals_numpys_least_squares(spark, request, data):
 @pytest.mark.parametrize("staff_sizes", [(), (5,), (5, 5, 5), (1, 3, 7, 15)])
 def test_constant_and_collinear_inputs_still_fit(spark, staff_sizes):
     filed = [
-        finances(number, actual_spend_cad=100 * (1 + staff), nursing_fte=staff, physician_fte=staff, admin_fte=2, or_rooms=0)
+        finances(
+            number, actual_spend_cad=100 * (1 + staff), nursing_fte=staff, physician_fte=staff, admin_fte=2, or_rooms=0
+        )
         for number, staff in enumerate(staff_sizes)
     ]
     ratios = rows_of(expected_spend_model(spark, star_of(spark, [], financials=filed)), "spend_ratio")
@@ -73,22 +77,29 @@ def test_the_miss_model_beats_the_usual_rate_on_an_unseen_year(spark, request, t
     ((usual,),) = duck(folder).sql(earlier).fetchall()
     error, baseline = float(np.mean((chance - missed) ** 2)), float(np.mean((usual - missed) ** 2))
     assert error <= 0.8 * baseline
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/miss_error.parquet").collect(), [(2023, len(missed), error, baseline)])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/miss_error.parquet").collect(), [(2023, len(missed), error, baseline)]
+    )
 
 
 def test_every_record_gets_a_chance_that_ignores_its_own_and_later_years(spark, awkward_data):
     star = open_star(spark, awkward_data)
     predictions = benchmark_miss_model(spark, star, year=2022).collect()
-    of_year = f"SELECT record_id, hospital_id, procedure_id, pct_within_benchmark < 70 FROM {STAR_JOIN} WHERE fiscal_year = 2022"
+    of_year = f"""SELECT record_id, hospital_id, procedure_id, pct_within_benchmark < 70
+                  FROM {STAR_JOIN} WHERE fiscal_year = 2022"""
     assert_same_rows([row[:4] for row in predictions], duck(awkward_data).sql(of_year).fetchall())
     assert all(0 <= row.miss_probability <= 1 for row in predictions)
     assert len({row[1:3] for row in predictions}) == len({(*row[1:3], row.miss_probability) for row in predictions})
 
     unseen = F.col("period_id").isin([row.period_id for row in star.periods.where("fiscal_year >= 2022").collect()])
     changes = {"pct_within_benchmark": None, "p90_wait_days": None, "patient_count": 0}
-    altered = star.waits.withColumns({name: F.when(unseen, value).otherwise(F.col(name)) for name, value in changes.items()})
+    altered = star.waits.withColumns(
+        {name: F.when(unseen, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
     again = benchmark_miss_model(spark, star.replacing(fact_wait_times=altered), year=2022)
-    assert dict(rows_of(again, "record_id", "miss_probability")) == {row[0]: row.miss_probability for row in predictions}
+    assert dict(rows_of(again, "record_id", "miss_probability")) == {
+        row[0]: row.miss_probability for row in predictions
+    }
 
 
 def test_without_any_history_the_chance_is_even(spark):
@@ -99,7 +110,8 @@ def test_without_any_history_the_chance_is_even(spark):
 def test_peer_groups_are_tight_and_hold_their_nearest_hospitals(spark, request, data):
     folder = request.getfixturevalue(data)
     rows = hospital_peer_groups(spark, folder).collect()
-    profiles = """SELECT hospital_id, bed_count, sum(patient_count), count(DISTINCT procedure_id), avg(pct_within_benchmark)
+    profiles = """SELECT hospital_id, bed_count, sum(patient_count), count(DISTINCT procedure_id),
+                         avg(pct_within_benchmark)
                   FROM fact_wait_times JOIN dim_hospitals USING (hospital_id)
                   GROUP BY ALL HAVING count(pct_within_benchmark) > 0"""
     assert_same_rows([row[:5] for row in rows], duck(folder).sql(profiles).fetchall())
@@ -108,7 +120,9 @@ def test_peer_groups_are_tight_and_hold_their_nearest_hospitals(spark, request,
     points = np.column_stack([np.log(beds), np.log1p(patients), procedures, compliance])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == {1, 2, 3, 4, 5, 6}
-    distances = np.column_stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(1, 7)])
+    distances = np.column_stack(
+        [((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(1, 7)]
+    )
     assert np.mean(distances.argmin(axis=1) + 1 == labels) >= 0.95
     assert distances[np.arange(len(labels)), labels.astype(int) - 1].sum() <= 0.4 * (points**2).sum()
 

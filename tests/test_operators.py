@@ -29,7 +29,9 @@ def test_a_salted_join_equals_the_plain_one(spark, without_broadcasts, how):
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, without_broadcasts, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    joined = salted_join(skewed(spark, 120_000), spark.range(5_003).selectExpr("id AS key", "-id AS detail"), "key", "left")
+    joined = salted_join(
+        skewed(spark, 120_000), spark.range(5_003).selectExpr("id AS key", "-id AS detail"), "key", "left"
+    )
     sizes = [size for _, size, _ in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("detail")).collect()]
     assert len(sizes) == 8 and max(sizes) < 1.3 * 120_000 / 8
 
@@ -44,7 +46,9 @@ def test_unknown_keys_are_flagged_and_null_ones_are_not(spark, settings, thresho
 
 def test_positions_and_tiles_equal_those_of_a_plain_window(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(1_000).selectExpr("id", "least(int(sqrt(id)), 6) AS side", "if(id % 3 = 0, 0, hash(id)) AS score")
+    rows = spark.range(1_000).selectExpr(
+        "id", "least(int(sqrt(id)), 6) AS side", "if(id % 3 = 0, 0, hash(id)) AS score"
+    )
     numbered = with_position(rows, "side", [F.desc("score"), "id"])
     order = "OVER (PARTITION BY side ORDER BY score DESC, id)"
     assert_same_rows(
@@ -62,9 +66,13 @@ def test_exact_quantiles_narrow_down_any_distribution(spark):
         "two clumps": np.repeat([0.0, 1e6], 500),
         "single": np.array([3.0]),
     }
-    rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("single", None), ("none", None)]
+    rows = [(name, float(value)) for name, values in groups.items() for value in values] + [
+        ("single", None), ("none", None)
+    ]
     percents = {"lowest": 0, "low": 25, "median": 50, "high": 90, "highest": 100}
-    result = exact_quantiles(spark.createDataFrame(rows, "name string, x double"), ["name"], "x", percents, sortable_rows=20)
+    result = exact_quantiles(
+        spark.createDataFrame(rows, "name string, x double"), ["name"], "x", percents, sortable_rows=20
+    )
     expected = [(name, *np.percentile(values, list(percents.values())).tolist()) for name, values in groups.items()]
     assert_same_rows(result.collect(), expected)
 
@@ -89,7 +97,9 @@ def test_conflicts_resolve_as_if_rows_were_inserted_one_by_one(spark):
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 def test_totals_from_summaries_equal_totals_from_records(spark, awkward_data, settings, threshold):
     star = open_star(spark, awkward_data)
-    groupings = [("fiscal_year",), ("category",), ("province_code", "category"), ("province_name",), ("city", "fiscal_year")]
+    groupings = [
+        ("fiscal_year",), ("category",), ("province_code", "category"), ("province_name",), ("city", "fiscal_year")
+    ]
     expected = [wait_totals(star, *by).collect() for by in groupings]
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     summarized = with_summaries(star, [("province_code", "procedure_id"), ("hospital_id", "period_id")])

@@ -20,7 +20,9 @@ def test_the_report_pack_replaces_the_last_one(spark, empty_data, awkward_data,
     for folder in (empty_data, awkward_data):
         listing = rows_of(analysis_report_pack(spark, folder, target=str(tmp_path)))
         shapes = [duck(folder).sql(expected_sql(report)).df().shape for report in REPORTS]
-        assert listing == [(report.__name__, position, *shapes[position - 1]) for position, report in enumerate(REPORTS, 1)]
+        assert listing == [
+            (report.__name__, position, *shapes[position - 1]) for position, report in enumerate(REPORTS, 1)
+        ]
     assert len(REPORTS) == 25
     assert_stored(spark, tmp_path, REPORTS, awkward_data)
 
@@ -28,7 +30,9 @@ def test_the_report_pack_replaces_the_last_one(spark, empty_data, awkward_data,
 def test_the_dashboard_loads_an_absent_warehouse_and_stores_every_page(spark, small_data, tmp_path):
     loaded, _, _ = by_hand.load(small_data)
     expected = write_tables(tmp_path / "expected", **{table.name: rows for table, rows in loaded.items()})
-    indicators = dashboard_refresh(spark, str(tmp_path / "warehouse"), landing=small_data, target=str(tmp_path / "pages"))
+    indicators = dashboard_refresh(
+        spark, str(tmp_path / "warehouse"), landing=small_data, target=str(tmp_path / "pages")
+    )
     assert_matches_sql(indicators, expected_sql(dashboard_refresh), expected)
     assert_stored(spark, tmp_path / "pages", [*CHARTS, hospital_table, category_choices], expected)
 
@@ -37,6 +41,7 @@ def test_figure_data_comes_from_csv_files(spark, awkward_data, tmp_path):
     export_star_csv(spark, awkward_data, target=str(tmp_path / "csv"))
     plotted = eda_figure_data(spark, str(tmp_path / "csv"), target=str(tmp_path / "figures"))
     assert_stored(spark, tmp_path / "figures", filter(expected_sql, DATASETS), awkward_data)
-    medians = "SELECT name, median(p90_wait_days::DOUBLE) FROM fact_wait_times JOIN dim_procedures USING (procedure_id) GROUP BY ALL"
+    medians = """SELECT name, median(p90_wait_days::DOUBLE)
+                 FROM fact_wait_times JOIN dim_procedures USING (procedure_id) GROUP BY ALL"""
     boxes = rows_of(plotted.where("figure = 'procedure_box_stats'"), "group_a", "value")
     assert_same_rows(boxes, duck(awkward_data).sql(medians).fetchall())

@@ -24,8 +24,12 @@ def test_type_violations_are_counted_and_stored(spark, data, tmp_path):
     for table in TABLES:
         lines = by_hand.lines_of(data, table)
         for field in table.fields:
-            judged = [(line["line_no"], line[field.name], by_hand.convert(field, line[field.name])[1]) for line in lines]
-            offences += [(table.landing_name, line_no, field.name, cell, rule) for line_no, cell, rule in judged if rule]
+            judged = [
+                (line["line_no"], line[field.name], by_hand.convert(field, line[field.name])[1]) for line in lines
+            ]
+            offences += [
+                (table.landing_name, line_no, field.name, cell, rule) for line_no, cell, rule in judged if rule
+            ]
             counts = Counter(rule for _, _, rule in judged)
             report.append((table.landing_name, field.name, len(lines), *(counts[rule] for rule in TYPE_RULES)))
     assert_same_rows(checks.check_required_and_types(spark, data, target=str(tmp_path)).collect(), report)
@@ -71,7 +75,9 @@ def test_column_statistics_are_exact_but_for_a_close_distinct_estimate(spark, da
         cells = [record[row.column_name] for record in tables[row.table_name]]
         values = [cell for cell in cells if cell is not None]
         nulls = len(cells) - len(values)
-        assert (row.row_count, row.null_count, row.null_share) == (len(cells), nulls, nulls / len(cells) if cells else None)
+        assert (row.row_count, row.null_count, row.null_share) == (
+            len(cells), nulls, nulls / len(cells) if cells else None
+        )
         assert (row.min_value, row.max_value) == ((str(min(values)), str(max(values))) if values else (None, None))
         assert row.distinct_estimate == pytest.approx(len(set(values)), rel=0.05, abs=2)
 
@@ -79,7 +85,9 @@ def test_column_statistics_are_exact_but_for_a_close_distinct_estimate(spark, da
 def test_repeated_and_null_ids_count_beyond_the_first(spark):
     ids = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "record_id bigint")
     star = Star.from_frames(fact_wait_times=ids, dim_hospitals=ids.distinct().toDF("hospital_id"))
-    assert rows_of(profiling.duplicate_key_counts(spark, star), "key_name", "duplicate_rows") == [("record_id", 3), ("hospital_id", 0)]
+    assert rows_of(profiling.duplicate_key_counts(spark, star), "key_name", "duplicate_rows") == [
+        ("record_id", 3), ("hospital_id", 0)
+    ]
 
 
 def test_nan_is_described_as_missing(spark):

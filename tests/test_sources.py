@@ -34,11 +34,13 @@ def test_an_export_replaces_the_last_and_reads_back_equal(spark, small_data, awk
     without_blank_marks = source.waits.replace("", None, "data_completeness")
     assert_same_tables(open_csv_star(spark, str(tmp_path)), source.replacing(fact_wait_times=without_blank_marks))
     (periods,) = (tmp_path / "dim_periods.csv").glob("*.csv")
-    assert periods.read_text().splitlines()[:3] == [",".join(PERIODS.columns), "1,2019,2019-20,False,False", "2,2023,2023-24,False,True"]
+    assert periods.read_text().splitlines()[:3] == [
+        ",".join(PERIODS.columns), "1,2019,2019-20,False,False", "2,2023,2023-24,False,True"
+    ]
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "﻿", "a"]
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "a"]
     names = [first + second + third for first in pieces for second in pieces for third in pieces]
     rows = frame(spark, HOSPITALS.name, [hospital(number, hospital_name=name) for number, name in enumerate(names)])
     write_csv(rows, str(tmp_path), HOSPITALS.name)
@@ -56,6 +58,14 @@ def test_a_clustered_copy_is_a_whole_warehouse_in_order(spark, awkward_data, tmp
             assert keys == sorted(keys)
 
 
+def test_a_job_never_writes_over_its_own_input(spark, small_data, tmp_path):
+    folder = str(tmp_path / "ware house 100%")
+    layout.write_clustered(spark, small_data, target=folder)
+    with pytest.raises(ValueError, match="input of this job"):
+        layout.write_clustered(spark, folder, target=folder)
+    assert_same_tables(open_star(spark, folder), open_star(spark, small_data))
+
+
 def test_reading_one_division_opens_no_other(spark, small_data, tmp_path):
     layout.write_clustered(spark, small_data, target=str(tmp_path))
     for file in tmp_path.glob("*/*=*/part-*"):
@@ -66,7 +76,9 @@ def test_reading_one_division_opens_no_other(spark, small_data, tmp_path):
         assert clustered.table(table).where(condition).count() == source.table(table).where(condition).count() > 0
 
 
-@pytest.mark.parametrize(("extract", "column"), [(layout.covid_subset, "p90_wait_days"), (layout.rural_subset, "hospital_id")])
+@pytest.mark.parametrize(
+    ("extract", "column"), [(layout.covid_subset, "p90_wait_days"), (layout.rural_subset, "hospital_id")]
+)
 def test_an_extracts_files_hold_separate_ranges(spark, medium_data, tmp_path, settings, extract, column):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     extract(spark, medium_data, target=str(tmp_path))
@@ -83,7 +95,9 @@ def test_published_views_answer_by_name_and_follow_their_tables(spark, small_dat
         assert_same_rows(spark.table(f"clients.{view}").collect(), evaluate(spark, small_data, definition).collect())
 
     for table, row in ((HOSPITALS, hospital(-1)), (WAITS, wait(-1, patients=5, record_id=-1))):
-        frame(spark, table.name, [row]).write.saveAsTable(f"clients.{table.name}", mode="append", partitionBy=table.divided_by)
+        frame(spark, table.name, [row]).write.saveAsTable(
+            f"clients.{table.name}", mode="append", partitionBy=table.divided_by
+        )
     card = spark.sql("SELECT total_patients_10yr FROM clients.vw_hospital_performance_card WHERE hospital_id = -1")
     assert rows_of(card) == [(5,)]
 
@@ -92,7 +106,9 @@ def test_catalog_tables_have_defaults_comments_and_statistics(spark, tmp_path):
     for table in TABLES:
         write_table(frame(spark, table.name, []), str(tmp_path), table.name)
     create_star_schema(spark, "described", create_namespace(spark, "described", str(tmp_path)))
-    spark.sql("INSERT INTO described.dim_periods (period_id, fiscal_year, fiscal_year_label) VALUES (1, 2014, '2014-15')")
+    spark.sql(
+        "INSERT INTO described.dim_periods (period_id, fiscal_year, fiscal_year_label) VALUES (1, 2014, '2014-15')"
+    )
     assert rows_of(spark.table("described.dim_periods")) == [(1, 2014, "2014-15", False, False)]
     assert spark.catalog.getTable("described.fact_wait_times").description == WAITS.comment
     assert all(column.description for column in spark.catalog.listColumns("described.fact_wait_times"))
@@ -131,7 +147,9 @@ def test_a_database_holds_every_value_once_after_two_writes(spark, awkward_data)
 def test_a_database_is_filled_only_where_tables_are_absent(spark, awkward_data, small_data):
     target = database.Database.embedded(spark)
     for folder in (awkward_data, small_data):
-        answer = database.database_query_read(spark, folder, database=target, query="SELECT COUNT(*) AS n FROM dim_periods")
+        answer = database.database_query_read(
+            spark, folder, database=target, query="SELECT COUNT(*) AS n FROM dim_periods"
+        )
         assert answer.first().n == len(by_hand.read(awkward_data, PERIODS.name))
     assert database.table_names(spark, target) == {PERIODS.name}
 
@@ -155,7 +173,9 @@ def test_connection_settings_come_from_the_environment(spark, monkeypatch):
     for name, value in {"URL": "jdbc:postgresql://db.invalid/waits", "USER": "analyst", "PASSWORD": "not-real"}.items():
         monkeypatch.setenv(f"WAITMARK_JDBC_{name}", value)
     configured = database.Database.configured(spark)
-    assert configured.options == {"url": "jdbc:postgresql://db.invalid/waits", "user": "analyst", "password": "not-real"}
+    assert configured.options == {
+        "url": "jdbc:postgresql://db.invalid/waits", "user": "analyst", "password": "not-real"
+    }
     assert "not-real" not in repr(configured)
 
 

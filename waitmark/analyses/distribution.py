@@ -18,8 +18,8 @@ from waitmark.operators.sizing import broadcast_if_small
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
 from waitmark.sources.star import Source, Star, open_star
 
-# How far a box plot's fences lie from the box, in interquartile ranges.
-FENCE_REACH = "1.5"
+# How far a box plot's fences lie from the box.
+FENCE_REACH = "1.5 * (q3 - q1)"
 
 
 def _wait_histogram(star: Star) -> DataFrame:
@@ -40,7 +40,7 @@ def _fenced_histogram(star: Star) -> DataFrame:
     return (
         ranked(by_name, ["procedure_name"])
         .selectExpr("*", f"{quantile(25, over)} AS q1", f"{quantile(50, over)} AS q2", f"{quantile(75, over)} AS q3")
-        .selectExpr("*", f"q1 - {FENCE_REACH} * (q3 - q1) AS low_fence", f"q3 + {FENCE_REACH} * (q3 - q1) AS high_fence")
+        .selectExpr("*", f"q1 - {FENCE_REACH} AS low_fence", f"q3 + {FENCE_REACH} AS high_fence")
     )
 
 

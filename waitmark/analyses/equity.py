@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.functions.exact import difference
+from waitmark.functions.labels import signed_days_label
 from waitmark.functions.text import exprs
 from waitmark.operators.totals import AVG_WAIT, RAW_WAIT, wait_totals
 from waitmark.sources.star import Source, Star, open_star
@@ -49,10 +50,14 @@ def province_equity_matrix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def procedure_equity_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """The unrounded national gap, rural minus urban, for each procedure name reported in both settings."""
-    return (
+def procedure_equity_gap(spark: SparkSession, source: Source, *, labelled: bool = False) -> DataFrame:
+    """The unrounded national gap, rural minus urban, for each procedure name reported in both settings.
+
+    `labelled` adds the gap as a chart prints it beside the bar.
+    """
+    gaps = (
         _side_by_side(open_star(spark, source), RAW_WAIT, "procedure_name", both_settings=True)
         .selectExpr("*", "rural_avg_p90 - urban_avg_p90 AS gap_days")
         .orderBy(F.asc_nulls_last("gap_days"), "procedure_name")
     )
+    return gaps.selectExpr("*", f"{signed_days_label('gap_days')} AS gap_label") if labelled else gaps

@@ -54,7 +54,8 @@ def spend_per_patient(spark: SparkSession, source: Source, *, top: int = 50) ->
     The report shows no ids, so namesakes that agree in every shown column are one line.
     """
     star = open_star(spark, source)
-    line = ("hospital_name", "province_code", "hospital_type", "fiscal_year_label", "total_budget_cad", "actual_spend_cad")
+    hospital = ("hospital_name", "province_code", "hospital_type")
+    line = (*hospital, "fiscal_year_label", "total_budget_cad", "actual_spend_cad")
     per_patient = rounded_quotient("actual_spend_cad", "patients_treated")
     overspend = f"{wide('actual_spend_cad')} - total_budget_cad"
     return (

@@ -111,11 +111,11 @@ def gap_to_best_year(spark: SparkSession, source: Source) -> DataFrame:
 
     A year without any compliance figure might have been the best, so it leaves the best unknown.
     """
-    best = "first_value(avg_benchmark_pct) OVER (PARTITION BY province_code ORDER BY avg_benchmark_pct DESC NULLS FIRST)"
+    best_first = "OVER (PARTITION BY province_code ORDER BY avg_benchmark_pct DESC NULLS FIRST)"
     return (
         wait_totals(open_star(spark, source), *PROVINCE_YEAR)
         .selectExpr(*PROVINCE_YEAR, f"{AVG_COMPLIANCE} AS avg_benchmark_pct")
-        .selectExpr("*", f"{best} AS province_best_ever")
+        .selectExpr("*", f"first_value(avg_benchmark_pct) {best_first} AS province_best_ever")
         .selectExpr("*", f"{difference('avg_benchmark_pct', 'province_best_ever')} AS gap_to_best_year")
         .orderBy("province_code", "fiscal_year")
     )
@@ -123,6 +123,7 @@ def gap_to_best_year(spark: SparkSession, source: Source) -> DataFrame:
 
 def province_rank_movement(spark: SparkSession, source: Source) -> DataFrame:
     """Each year's compliance ranking, and how a province moved since its previous ranked year."""
+    direction = "CASE sign(rank_change) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' END"
     return (
         wait_totals(open_star(spark, source), "province_code", "fiscal_year")
         .where("pct_count > 0")
@@ -133,7 +134,7 @@ def province_rank_movement(spark: SparkSession, source: Source) -> DataFrame:
             f"{difference('benchmark_pct', f'lag(benchmark_pct) {OVER_OWN_YEARS}')} AS pct_change",
             f"lag(year_rank) {OVER_OWN_YEARS} - year_rank AS rank_change",
         )
-        .selectExpr("*", "CASE sign(rank_change) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' END AS direction")
+        .selectExpr("*", f"{direction} AS direction")
         .orderBy("fiscal_year", "year_rank", "province_code")
     )
 

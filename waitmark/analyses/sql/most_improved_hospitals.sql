@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT hospital_id, fiscal_year, round(avg(p90_wait_days * 10)) AS wait, round(avg(pct_within_benchmark * 10)) AS pct
+    SELECT hospital_id, fiscal_year, round(avg(p90_wait_days * 10)) AS wait,
+           round(avg(pct_within_benchmark * 10)) AS pct
     FROM fact_wait_times JOIN dim_periods USING (period_id)
     GROUP BY ALL
 )

@@ -9,8 +9,8 @@ WITH years AS (
     GROUP BY ALL
 )
 SELECT years.*,
-       round(10000 * (years.total_spend_cad::HUGEINT - previous.total_spend_cad) / previous.total_spend_cad)::HUGEINT / 100
-           AS spend_growth_pct
+       round(10000 * (years.total_spend_cad::HUGEINT - previous.total_spend_cad) / previous.total_spend_cad)::HUGEINT
+           / 100 AS spend_growth_pct
 FROM years
 LEFT JOIN years AS previous
     ON previous.province_code = years.province_code AND previous.fiscal_year = years.fiscal_year - 1

@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT fiscal_year, fiscal_year_label, round(avg(p90_wait_days * 10))::BIGINT AS tenths, sum(patient_count) AS patients
+    SELECT fiscal_year, fiscal_year_label, round(avg(p90_wait_days * 10))::BIGINT AS tenths,
+           sum(patient_count) AS patients
     FROM fact_wait_times JOIN dim_periods USING (period_id)
     GROUP BY ALL
 )

@@ -40,7 +40,8 @@ def jobs() -> dict[str, Job]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print its result or store it."""
     options = vars(_parser().parse_args(arguments))
-    job, folder, master, output, file_format, rows = map(options.pop, ("job", "folder", "master", "output", "format", "show"))
+    job, folder, master = map(options.pop, ("job", "folder", "master"))
+    output, file_format, rows = map(options.pop, ("output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("waitmark").setLevel(logging.INFO)
     result = job(build_session(master), folder, **options)
@@ -61,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         command.set_defaults(job=job)
         _, folder, *parameters = inspect.signature(job, eval_str=True).parameters.values()
         command.add_argument("folder", help=FOLDERS[folder.name])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from waitmark.functions.text import literal
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A quote opens a quoted cell only at the cell's start. The quantifiers are possessive, so that long
 # cells neither backtrack nor overflow the stack.

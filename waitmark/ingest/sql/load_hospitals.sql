@@ -2,8 +2,10 @@ WITH cells AS (
     SELECT line_no, if(COLUMNS(* EXCLUDE line_no) IN ('', 'NA', 'N/A', 'NaN', 'NULL'), NULL, COLUMNS(* EXCLUDE line_no))
     FROM raw_hospitals
 ), typed AS (
-    SELECT *, if(regexp_full_match(COLUMNS('^(hospital_id|bed_count|established_year)$'), ' *[+-]?[0-9]+(\.[0-9]+)? *'),
-                 try_cast(trim(COLUMNS('^(hospital_id|bed_count|established_year)$')) AS DECIMAL(38, 0)), NULL) AS "\1_value"
+    SELECT *, if(regexp_full_match(COLUMNS('^(hospital_id|bed_count|established_year)$'),
+                                   ' *[+-]?[0-9]+(\.[0-9]+)? *'),
+                 try_cast(trim(COLUMNS('^(hospital_id|bed_count|established_year)$')) AS DECIMAL(38, 0)), NULL)
+               AS "\1_value"
     FROM cells
 )
 SELECT try_cast(hospital_id_value AS BIGINT) AS hospital_id, hospital_name, province_code, province_name, health_region,

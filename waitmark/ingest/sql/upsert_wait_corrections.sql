@@ -6,7 +6,8 @@ WITH winners AS (
     SEMI JOIN dim_periods USING (period_id)
     WHERE record_id IS NOT NULL AND patient_count >= 0 AND coalesce(pct_within_benchmark, 0) BETWEEN 0 AND 100
       AND coalesce(length(data_completeness), 0) <= 10
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY coalesce(submitted_at, received_at) DESC, submission_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY record_id
+                               ORDER BY coalesce(submitted_at, received_at) DESC, submission_id DESC) = 1
 ), same AS (
     SELECT * EXCLUDE (submission_id) FROM winners INTERSECT SELECT * FROM fact_wait_times
 )

@@ -46,8 +46,8 @@ def _converted_lines(files: DataFrame) -> DataFrame:
         f"if({field.name}_at = 0, {omitted_cell(field)}, get(cells, {field.name}_at - 1)) AS {field.name}"
         for field in WAITS.fields
     ]
-    lines = split.selectExpr("file_id", "index + 1 AS row_no", "unknown_column", f"size(cells) > width AS {SURPLUS}", *by_name)
-    return convert_cells(lines, WAITS)
+    about_line = ("file_id", "index + 1 AS row_no", "unknown_column", f"size(cells) > width AS {SURPLUS}")
+    return convert_cells(split.selectExpr(*about_line, *by_name), WAITS)
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:
@@ -73,19 +73,19 @@ class UploadStaging:
     def load(self, files: DataFrame) -> None:
         """Judge the files not seen before. Their verdicts and their records become visible together."""
         unseen = files.join(self.verdicts(), "file_id", "left_anti")
-        judged = _converted_lines(unseen).selectExpr(
-            "file_id", "row_no", *WAITS.columns, "unknown_column", f"{reason(line_faults(WAITS))} AS reason"
-        )
         step = self._journal.begin()
-        with cached(judged) as lines:
-            committed = step.write("verdicts", _verdicts(lines)).where("status = 'committed'").select("file_id")
-            step.write("records", lookup(lines.drop("unknown_column", "reason"), committed, "file_id", "left_semi"))
+        with cached(_converted_lines(unseen)) as lines:
+            verdicts = step.write("verdicts", _verdicts(lines))
+            committed = verdicts.where("status = 'committed'").select("file_id")
+            records = lines.selectExpr("file_id", "row_no", *WAITS.columns)
+            step.write("records", lookup(records, committed, "file_id", "left_semi"))
         self._journal.commit(step)
 
 
 def _verdicts(lines: DataFrame) -> DataFrame:
     bad_row_no = "if(reason IS NULL, NULL, row_no)"
-    tallies = lines.groupBy("file_id", "unknown_column").agg(
+    judged = lines.selectExpr("*", f"{reason(line_faults(WAITS))} AS reason")
+    tallies = judged.groupBy("file_id", "unknown_column").agg(
         *exprs(
             "count(row_no) AS data_rows",
             f"count({bad_row_no}) AS bad_rows",

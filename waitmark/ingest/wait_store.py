@@ -47,7 +47,7 @@ class WaitStore:
         self._star = star
         if not self._journal.has("original"):
             step = self._journal.begin()
-            step.write("original", star.waits)
+            step.write("original", star.waits.selectExpr(*WAITS.columns))
             self._journal.commit(step)
 
     def records(self) -> DataFrame:
@@ -72,11 +72,11 @@ class WaitStore:
     def upsert(self, submissions: DataFrame) -> None:
         """Let each record's latest valid version replace it or be added, unless a later one already has."""
         values = f"struct({', '.join(WAITS.columns)})"
+        action = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END"
         step = self._journal.begin()
         with screened(submissions, self._star, self._journal, step) as valid:
             offered = last_per_key(valid, ["record_id"], VERSION_ORDER)
             stored = narrow_to(self._uncorrected(), valid, "record_id").selectExpr("record_id", f"{values} AS stored")
-            action = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END"
             accepted = newer_versions(offered, narrow_to(self._corrections(), valid, "record_id"))
             compared = accepted.join(stored, "record_id", "left")
             step.write("corrections", compared.selectExpr(*valid.columns, f"{action} AS action"))

@@ -108,11 +108,13 @@ def _series(star: Star, usual: DataFrame, last_known: int, year: int) -> DataFra
 
 def _weighted(usual: DataFrame, view: str, before: int) -> DataFrame:
     """Add each year's weight as seen from before a year, null for that year on, and the procedure's level."""
-    weight = f"pow({YEARLY_DECAY}, {before - 1} - fiscal_year)"
-    level = f"try_divide(sum({view} * usual) OVER ({{0}}), sum({view}) OVER ({{0}}))"
-    return usual.selectExpr("*", f"if(fiscal_year < {before} AND usual IS NOT NULL, {weight}, NULL) AS {view}").selectExpr(
-        "*", f"coalesce({level.format('PARTITION BY procedure_id')}, {level.format('')}, 0) AS {view}_level"
+    weight = f"if(fiscal_year < {before} AND usual IS NOT NULL, pow({YEARLY_DECAY}, {before - 1} - fiscal_year), NULL)"
+    own_level, any_level = (
+        f"try_divide(sum({view} * usual) {over}, sum({view}) {over})"
+        for over in ("OVER (PARTITION BY procedure_id)", "OVER ()")
     )
+    weighted = usual.selectExpr("*", f"{weight} AS {view}")
+    return weighted.selectExpr("*", f"coalesce({own_level}, {any_level}, 0) AS {view}_level")
 
 
 def _weighted_sums(view: str) -> list[str]:

@@ -25,20 +25,24 @@ def case_mix_wait_index(spark: SparkSession, source: Source, *, passes: int = 10
         .groupBy("hospital_id", *CELL)
         .agg(*exprs("count(*) AS records", "sum(ln(p90_wait_days)) AS log_sum"))
     )
-    hospital_effect = "sum(log_sum - records * cell_effect) {over} / sum(records) {over}"
     with cached(totals.repartition("hospital_id").sortWithinPartitions("hospital_id")) as by_hospital:
-        fitted = by_hospital.selectExpr("*", "0D AS hospital_effect")
-        for _ in range(passes):
-            cells = fitted.groupBy(*CELL).agg(*exprs("sum(log_sum - records * hospital_effect) / sum(records) AS cell_effect"))
-            with_cells = by_hospital.join(broadcast_if_small(settle(cells)), CELL)
-            own = hospital_effect.format(over="OVER (PARTITION BY hospital_id)")
-            fitted = with_cells.selectExpr("*", f"{own} AS hospital_effect")
-        return materialize(
-            with_cells.groupBy("hospital_id").agg(
-                *exprs(
-                    "sum(records) AS record_count",
-                    "exp(sum(log_sum) / sum(records)) AS geometric_mean_p90",
-                    f"exp({hospital_effect.format(over='')}) AS wait_index",
-                )
-            )
+        fitted = _with_cell_effects(by_hospital, by_hospital.selectExpr("*", "0D AS hospital_effect"))
+        hospital_effect = _mean_without("cell_effect", "OVER (PARTITION BY hospital_id)")
+        for _ in range(passes - 1):
+            fitted = _with_cell_effects(by_hospital, fitted.selectExpr("*", f"{hospital_effect} AS hospital_effect"))
+        results = exprs(
+            "sum(records) AS record_count",
+            "exp(sum(log_sum) / sum(records)) AS geometric_mean_p90",
+            f"exp({_mean_without('cell_effect')}) AS wait_index",
         )
+        return materialize(fitted.groupBy("hospital_id").agg(*results))
+
+
+def _with_cell_effects(totals: DataFrame, with_hospital_effects: DataFrame) -> DataFrame:
+    effects = with_hospital_effects.groupBy(*CELL).agg(*exprs(f"{_mean_without('hospital_effect')} AS cell_effect"))
+    return totals.join(broadcast_if_small(settle(effects)), CELL)
+
+
+def _mean_without(effect: str, over: str = "") -> str:
+    """The mean log wait of the records behind some totals, less the effect."""
+    return f"sum(log_sum - records * {effect}) {over} / sum(records) {over}"

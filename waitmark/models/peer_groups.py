@@ -70,11 +70,10 @@ def fill_empty_groups(points: DataFrame, centres: Sequence[Centre], groups: int)
 
 def _standardized(profiles: DataFrame) -> DataFrame:
     """Add each feature with mean 0 and deviation 1, or as 0 if it is constant."""
-    scales = profiles.selectExpr(
-        *(f"array(avg({value}), if(min({value}) < max({value}), 1 / stddev_pop({value}), 0))" for value in FEATURES.values())
-    ).first()
-    scaled = zip(FEATURES.items(), scales, strict=True)
-    return profiles.selectExpr("*", *(f"({value} - {mean}D) * {unit}D AS {name}" for (name, value), (mean, unit) in scaled))
+    scale = "struct(avg({0}) AS mean, if(min({0}) < max({0}), 1 / stddev_pop({0}), 0) AS unit)"
+    scales = profiles.selectExpr(*(f"{scale.format(value)} AS {name}" for name, value in FEATURES.items())).first()
+    scaled = (f"({value} - {scales[name].mean}D) * {scales[name].unit}D AS {name}" for name, value in FEATURES.items())
+    return profiles.selectExpr("*", *scaled)
 
 
 def _assigned(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:

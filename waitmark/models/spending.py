@@ -63,6 +63,5 @@ def expected_spend_model(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr(*HOSPITAL_YEAR, "actual_spend_cad", "fiscal_year", *SIZES)
     ).selectExpr("*", "ln(actual_spend_cad) AS log_spend", *(f"ln(1 + {size}) AS log_{size}" for size in SIZES))
     fitted = least_squares(observations, ["fiscal_year", *(f"log_{size}" for size in SIZES)], "log_spend")
-    return observations.selectExpr(*HOSPITAL_YEAR, "actual_spend_cad", f"exp({fitted}) AS expected_spend_cad").selectExpr(
-        "*", "actual_spend_cad / expected_spend_cad AS spend_ratio"
-    )
+    expected = observations.selectExpr(*HOSPITAL_YEAR, "actual_spend_cad", f"exp({fitted}) AS expected_spend_cad")
+    return expected.selectExpr("*", "actual_spend_cad / expected_spend_cad AS spend_ratio")

@@ -5,7 +5,8 @@ WITH points AS (
     GROUP BY ALL
 )
 SELECT hospital_id, procedure_id, count(*)::INT AS years_used, regr_slope(y, x) AS slope_days_per_year,
-       max(x) + 2001 AS forecast_year, greatest(regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 1), 0) AS forecast_p90
+       max(x) + 2001 AS forecast_year,
+       greatest(regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 1), 0) AS forecast_p90
 FROM points
 GROUP BY hospital_id, procedure_id
 HAVING count(*) >= 3

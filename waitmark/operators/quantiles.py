@@ -61,7 +61,8 @@ def exact_quantiles(
     values = rows.selectExpr(*by, f"CAST({column} AS DOUBLE) AS value")
     if extents is None:
         extents = values.groupBy(*by).agg(*exprs(*EXTENT))
-    spans = settle(extents.where("copies > 0").selectExpr(*by, "low", "high", "copies", "0L AS before", "copies AS total"))
+    groups = extents.where("copies > 0")
+    spans = settle(groups.selectExpr(*by, "low", "high", "copies", "0L AS before", "copies AS total"))
     wanted = " OR ".join(
         f"(before <= {_rank_below(percent)} + 1 AND {_rank_below(percent)} < before + copies)"
         for percent in percents.values()

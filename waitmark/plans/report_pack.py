@@ -65,7 +65,10 @@ def analysis_report_pack(spark: SparkSession, source: Source, *, target: str | N
     stored = store_results(spark, star, REPORTS, target or new_folder(spark, "reports"))
     return union_all(
         rows.selectExpr(
-            f"'{name}' AS report", f"{position} AS position", "count(*) AS row_count", f"{len(rows.columns)} AS column_count"
+            f"'{name}' AS report",
+            f"{position} AS position",
+            "count(*) AS row_count",
+            f"{len(rows.columns)} AS column_count",
         )
         for position, (name, rows) in enumerate(stored.items(), 1)
     )

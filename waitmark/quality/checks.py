@@ -77,7 +77,9 @@ def check_foreign_keys(spark: SparkSession, landing: LandingSource) -> DataFrame
         unknown = ", ".join(f"'{column}', if({column}_unknown, {column}, NULL)" for column in ids)
         orphans.append(
             references.selectExpr(
-                f"'{fact.landing_name}' AS table_name", LINE_NO, f"stack({len(ids)}, {unknown}) AS (column_name, unknown_id)"
+                f"'{fact.landing_name}' AS table_name",
+                LINE_NO,
+                f"stack({len(ids)}, {unknown}) AS (column_name, unknown_id)",
             )
         )
     return union_all(orphans).where("unknown_id IS NOT NULL")

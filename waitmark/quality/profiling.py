@@ -64,7 +64,9 @@ def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     return union_all(
         star.table(table).selectExpr(
-            f"'{table.name}' AS table_name", "count(*) AS row_count", f"{len(star.table(table).columns)} AS column_count"
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            f"{len(star.table(table).columns)} AS column_count",
         )
         for table in TABLES
     )

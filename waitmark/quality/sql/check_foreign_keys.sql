@@ -6,7 +6,8 @@ WITH cells AS (
     UNION ALL SELECT 'dimension', line_no, 'procedure_id', procedure_id FROM raw_procedures
     UNION ALL SELECT 'dimension', line_no, 'period_id', period_id FROM raw_periods
 ), ids AS (
-    SELECT table_name, line_no, name AS column_name, try_cast(try_cast(trim(value) AS DECIMAL(38, 0)) AS BIGINT) AS unknown_id
+    SELECT table_name, line_no, name AS column_name,
+           try_cast(try_cast(trim(value) AS DECIMAL(38, 0)) AS BIGINT) AS unknown_id
     FROM cells
     WHERE regexp_full_match(value, ' *[+-]?[0-9]+(\.[0-9]+)? *')
 )

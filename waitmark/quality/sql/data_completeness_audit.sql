@@ -8,7 +8,8 @@ SELECT province_code, fiscal_year, count(DISTINCT hospital_id) AS hospitals_list
        count(*) FILTER (data_completeness = 'Estimated') AS estimated_records,
        count(record_id) FILTER (coalesce(data_completeness, '') NOT IN ('Complete', 'Partial', 'Estimated'))
            AS other_records,
-       count(record_id) FILTER (p50_wait_days + p90_wait_days + pct_within_benchmark IS NULL) AS records_missing_measure,
+       count(record_id) FILTER (p50_wait_days + p90_wait_days + pct_within_benchmark IS NULL)
+           AS records_missing_measure,
        count(*) FILTER (p50_wait_days > p90_wait_days) AS records_median_above_p90
 FROM expected JOIN dim_periods USING (period_id) LEFT JOIN fact_wait_times USING (hospital_id, period_id)
 GROUP BY ALL

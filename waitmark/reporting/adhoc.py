@@ -34,7 +34,11 @@ def register_session_views(spark: SparkSession, source: Source) -> None:
 
 
 def adhoc_sql(
-    spark: SparkSession, source: Source, *, query: str = SPENDING_BY_GRADE, parameters: Mapping[str, object] | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    query: str = SPENDING_BY_GRADE,
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Answer a query over the tables and views by name, binding `parameters` to its `:name` markers.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitmark.functions.labels import count_label
 from waitmark.functions.text import exprs
 from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, POOLED_COMPLIANCE, POOLED_WAIT, wait_totals
 from waitmark.reporting.views import vw_hospital_performance_card
@@ -14,13 +15,17 @@ from waitmark.sources.star import Source, open_star
 ALL = "All"
 
 
-def national_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """The overview's four indicators: patients, wait, compliance and reporting hospitals."""
+def national_kpis(spark: SparkSession, source: Source, *, labelled: bool = False) -> DataFrame:
+    """The overview's four indicators: patients, wait, compliance and reporting hospitals.
+
+    `labelled` adds the number of patients as its card shows it.
+    """
     return wait_totals(open_star(spark, source), count_hospitals=True).selectExpr(
         "patients AS total_volume",
         f"{AVG_WAIT} AS avg_p90_wait",
         f"{AVG_COMPLIANCE} AS avg_benchmark_pct",
         "hospitals AS total_hospitals",
+        *([f"{count_label('patients')} AS volume_label"] if labelled else []),
     )
 
 

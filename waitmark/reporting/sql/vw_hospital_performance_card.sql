@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT hospital_id, count(DISTINCT procedure_id) AS procedures, sum(patient_count)::BIGINT AS patients,
-           avg(pct_within_benchmark * 10) AS pct, count(tenths) AS n, sum(tenths) AS total, sum(tenths * tenths) AS squares
+           avg(pct_within_benchmark * 10) AS pct,
+           count(tenths) AS n, sum(tenths) AS total, sum(tenths * tenths) AS squares
     FROM (SELECT *, (p90_wait_days * 10)::BIGINT AS tenths FROM fact_wait_times)
     GROUP BY ALL
 )

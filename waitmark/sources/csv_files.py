@@ -8,7 +8,7 @@ from waitmark.functions.text import exprs, identifier, literal
 from waitmark.operators.frames import run_each, union_all
 from waitmark.operators.sizing import spread
 from waitmark.schema import TABLES, Field, Table, Text, Whole
-from waitmark.sources.files import table_path
+from waitmark.sources.files import require_unread, table_path
 from waitmark.sources.star import Source, Star, open_star
 from waitmark.sources.workspace import new_folder
 
@@ -35,7 +35,9 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
         f"CASE {column} WHEN true THEN 'True' WHEN false THEN 'False' END AS {column}" if kind == "boolean" else column
         for column, kind in columns.items()
     ]
-    rows.selectExpr(*cells).write.options(**DIALECT).csv(table_path(folder, name, "csv"), "overwrite")
+    path = table_path(folder, name, "csv")
+    require_unread(rows, path)
+    rows.selectExpr(*cells).write.options(**DIALECT).csv(path, "overwrite")
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -48,7 +50,8 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     fields = {field.name: field for field in table.fields}
     if absent := sorted(set(fields) - set(header)):
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    schema = ", ".join(f"{identifier(name)} {_parsed_as(fields[name]) if name in fields else 'string'}" for name in header)
+    types = {name: _parsed_as(field) for name, field in fields.items()}
+    schema = ", ".join(f"{identifier(name)} {types.get(name, 'string')}" for name in header)
     rows = csv_reader(spark).csv(path, schema, mode="FAILFAST")
     return rows.selectExpr(*(_restored(fields[name]) for name in header if name in fields))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,20 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as a named Parquet table, replacing its earlier rows, and return the stored rows."""
     path = table_path(folder, name)
+    require_unread(rows, path)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def require_unread(rows: DataFrame, path: str) -> None:
+    """Spark empties a path before it writes there, which would destroy rows that it has yet to read."""
+    location = Location(rows.sparkSession, path)
+    if location.exists():
+        inside = urlparse(location.uri()).path + "/"
+        if any(f"{urlparse(file).path}/".startswith(inside) for file in rows.inputFiles()):
+            raise ValueError(f"{path} is an input of this job and cannot be its output too")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, and joins with it vanish from a plan."""
     return spark.createDataFrame([], schema).limit(0)
@@ -34,6 +45,9 @@ class Location:
     def absolute(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -50,7 +50,9 @@ class Landing:
         rows = self._read(table)
         rows = spread(rows) if LINE_NO in rows.columns else _numbered(rows)
         present = set(rows.columns)
-        cells = [field.name if field.name in present else f"{omitted_cell(field)} AS {field.name}" for field in table.fields]
+        cells = [
+            field.name if field.name in present else f"{omitted_cell(field)} AS {field.name}" for field in table.fields
+        ]
         return rows.selectExpr(f"CAST({LINE_NO} AS BIGINT) AS {LINE_NO}", *cells, SURPLUS)
 
     def _csv(self, table: Table) -> str:
@@ -65,9 +67,12 @@ class Landing:
         if not location.exists():
             return self._spark.read.parquet(self._parquet(table)).selectExpr("*", f"false AS {SURPLUS}")
         header = [identifier(name) for name in csv_reader(self._spark).csv(path).columns]
+        # Spark drops surplus cells silently, but without pruning it keeps the text of any misshapen line.
+        # Unless told to enforce the schema, it also makes sure that all parts of a folder have one header.
         rows = (
             csv_reader(self._spark, self._multiline)
-            .options(columnNameOfCorruptRecord="_misshapen", columnPruning=False, enforceSchema=not location.is_folder())
+            .options(columnNameOfCorruptRecord="_misshapen", columnPruning=False)
+            .option("enforceSchema", not location.is_folder())
             .csv(path, ", ".join(f"{name} string" for name in (*header, "_misshapen")))
         )
         surplus = f"_misshapen IS NOT NULL AND size({split_cells('_misshapen')}) > {len(header)}"

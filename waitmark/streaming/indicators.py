@@ -52,7 +52,8 @@ class LiveIndicators:
         """Only strictly later versions are accepted, which covers redeliveries and replayed batches."""
         valid = validate_records(batch, WAITS, self._star).where("reason IS NULL").drop("reason")
         history = self._journal.history("versions", f"{SUBMISSION_SCHEMA}, {GROUP_SCHEMA}")
-        newer = newer_versions(last_per_key(valid, ["record_id"], VERSION_ORDER), narrow_to(history, batch, "record_id"))
+        offered = last_per_key(valid, ["record_id"], VERSION_ORDER)
+        newer = newer_versions(offered, narrow_to(history, batch, "record_id"))
         placed = lookup(newer, dimension(self._star, HOSPITALS, "province_code"), "hospital_id")
 
         step = self._journal.begin()
@@ -67,7 +68,8 @@ class LiveIndicators:
 
 
 def _signed_totals(versions: DataFrame, sign: int) -> DataFrame:
-    return versions.groupBy(*PROVINCE_YEAR).agg(*exprs(*(f"{sign} * {total} AS {name}" for name, total in TOTALS.items())))
+    signed = (f"{sign} * {total} AS {name}" for name, total in TOTALS.items())
+    return versions.groupBy(*PROVINCE_YEAR).agg(*exprs(*signed))
 
 
 def stream_province_year_kpis(

@@ -10,6 +10,7 @@ WITH judged AS (
 SELECT submission_id, record_id,
        CASE WHEN NOT is_valid THEN 'rejected'
             WHEN record_id IN (SELECT record_id FROM fact_wait_times) THEN 'already_stored'
-            WHEN row_number() OVER (PARTITION BY is_valid, record_id ORDER BY received_at, submission_id) = 1 THEN 'loaded'
+            WHEN row_number() OVER (PARTITION BY is_valid, record_id ORDER BY received_at, submission_id) = 1
+                THEN 'loaded'
             ELSE 'duplicate' END AS outcome
 FROM judged
