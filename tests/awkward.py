@@ -19,7 +19,7 @@ ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "
 NAMES = ["Hôpital Nord", "HÔPITAL NORD", "Hopital Nord", "Elm ", "Elm", 'The "Old", Mill', "a\\b\\", "Two\nLines"]
 NAMES += ["CR\r\nLF", "NA", "", " padded ", "100%_sure", "𝒲ide 🏥", "#1"]
 PROVINCES = [("ON", "Orrow"), ("ON", "Orrow"), ("QC", "Québ"), ("QC", "Queb"), ("BC", "Brindle"), ("on", "orrow")]
-PROVINCES += [("01", "Numeric"), ("", "Blank"), ("a/", "Slash"), ("NA", "NULL")]
+PROVINCES += [("01", "Numeric"), ("", "Blank"), ("a/", "Slash"), ("NA", "NULL"), ("Î ", "Île")]
 WAIT_DAYS = ["0.0", "0.1", "0.2", "0.3", "99.9", "100.0", "100.1", "200.0", "200.4", "200.5", "300.0", "300.1", "-4.5"]
 PERCENTAGES = ["0.0", "59.9", "60.0", "69.9", "70.0", "79.9", "80.0", "84.9", "85.0", "89.9", "90.0", "100.0"]
 AMOUNTS = [None, 0, -5, 1, 5_000, 15_000, 1_000_000, 2_005_000, 7_000_000_001, 9_000_000_000_000]

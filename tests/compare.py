@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -8,8 +9,8 @@ import duckdb
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def duck(folder):
-    """A DuckDB connection in which each Parquet table of the folder is a view."""
+@cache
+def _database(folder):
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = f"{path}/**/*.parquet" if path.is_dir() else path
@@ -17,6 +18,11 @@ def duck(folder):
     return connection
 
 
+def duck(folder):
+    """A DuckDB connection in which each Parquet table of the folder is a view."""
+    return _database(folder).cursor()
+
+
 def rows_of(frame, *columns):
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 

@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -7,19 +9,31 @@ from waitmark.cli import jobs
 from waitmark.specification import expected_sql
 
 STATED = {name: job for name, job in jobs().items() if expected_sql(job)}
-every_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+
+# Each data set, with the broadcast threshold to plan it under.
+CASES = {
+    "sample": ("medium_data", "10MB"),
+    "awkward, nothing broadcast": ("awkward_data", "-1"),
+    "empty": ("empty_data", "10MB"),
+}
 
 
-@every_query
-def test_on_the_sample_tables(spark, medium_data, query):
-    assert_matches_sql(query(spark, medium_data), expected_sql(query), medium_data)
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """The outcome for every selected query. Jobs on small tables mostly wait, so they run side by side."""
+    data, threshold = CASES[request.param]
+    folder = request.getfixturevalue(data)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(query):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        assert_matches_sql(query(session, folder), expected_sql(query), folder)
 
-@every_query
-def test_on_awkward_tables_that_are_too_large_to_broadcast(spark, awkward_data, without_broadcasts, query):
-    assert_matches_sql(query(spark, awkward_data), expected_sql(query), awkward_data)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, STATED[name]) for name in selected}
 
 
-@every_query
-def test_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), expected_sql(query), empty_data)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -11,7 +11,7 @@ from waitmark.operators.frames import run_each, union_all
 from waitmark.schema import TABLES, Table
 from waitmark.sources.files import Location, no_rows, table_path, write_table
 from waitmark.sources.landing import LandingSource, open_landing
-from waitmark.sources.workspace import new_folder, settle
+from waitmark.sources.workspace import output_folder, settle
 
 SHAPE_SCHEMA = "table_name string, status string, row_count bigint, column_count int, null_cells bigint"
 
@@ -63,7 +63,7 @@ def replace_tables(spark: SparkSession, landing: LandingSource, *, target: str |
     A table whose file is absent is left as it is and reported as skipped.
     """
     files = open_landing(spark, landing)
-    target = target or new_folder(spark, "unchecked")
+    target = output_folder(spark, target, "unchecked")
 
     def refresh(table: Table) -> DataFrame:
         if files.has(table):

@@ -22,7 +22,7 @@ from waitmark.sources.catalog import create_namespace, create_star_schema
 from waitmark.sources.files import Location, no_rows, table_path, write_table
 from waitmark.sources.landing import LINE_NO, Landing, LandingSource, open_landing
 from waitmark.sources.star import Star
-from waitmark.sources.workspace import cached, new_folder
+from waitmark.sources.workspace import cached, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,8 @@ class RejectedRows(Exception):
 
 @dataclass(frozen=True)
 class Loaded:
+    """The outcome of loading one table."""
+
     table: Table
     rows_read: int
     rows_rejected: int
@@ -56,11 +58,12 @@ def load_star(
     The files go to `target`, or else to the namespace's folder. In a `strict` load the first table
     with a rejected row stays empty, as do the tables after it, and `RejectedRows` is raised.
     """
-    folder = create_namespace(spark, namespace, target)
     files = _require_files(open_landing(spark, landing), TABLES)
+    folder = create_namespace(spark, namespace, target)
+    _empty(spark, folder, TABLES)
     create_star_schema(spark, namespace, folder)
     try:
-        return union_all(loaded.report() for loaded in load_tables(spark, files, folder, TABLES, strict))
+        return union_all(loaded.report() for loaded in _fill(spark, files, folder, TABLES, strict))
     finally:
         for table in TABLES:
             spark.catalog.refreshTable(f"{namespace}.{table.name}")
@@ -84,22 +87,14 @@ def load_financials(spark: SparkSession, landing: LandingSource, *, target: str
 def load_tables(
     spark: SparkSession, landing: LandingSource, folder: str, tables: Sequence[Table] = TABLES, strict: bool = False
 ) -> list[Loaded]:
-    """Load tables into a folder: the dimensions side by side, then the facts, or one by one if `strict`.
-
-    A dimension that is referred to but not given must be in the folder already. Earlier copies are
-    emptied up front, so a load that stops never leaves old facts beside new dimensions.
-    """
+    """Load tables into a folder, without a catalog. A dimension that is not among them must be there already."""
     files = _require_files(open_landing(spark, landing), tables)
-    for table in reversed(tables):
-        if Location(spark, table_path(folder, table.name)).has_child("*"):
-            write_table(no_rows(spark, table.schema), folder, table.name)
-    waves = [[table] for table in TABLES] if strict else [DIMENSIONS, FACTS]
-    load = partial(_load_table, spark, files, folder, strict=strict)
-    return [loaded for wave in waves for loaded in run_each(spark, load, [table for table in wave if table in tables])]
+    _empty(spark, folder, tables)
+    return _fill(spark, files, folder, tables, strict)
 
 
 def _load_with_parents(spark: SparkSession, landing: LandingSource, table: Table, target: str | None) -> DataFrame:
-    return load_tables(spark, landing, target or new_folder(spark, "warehouse"), [*table.parents, table])[-1].stored
+    return load_tables(spark, landing, output_folder(spark, target, "warehouse"), [*table.parents, table])[-1].stored
 
 
 def _require_files(landing: Landing, tables: Sequence[Table]) -> Landing:
@@ -108,6 +103,20 @@ def _require_files(landing: Landing, tables: Sequence[Table]) -> Landing:
     return landing
 
 
+def _empty(spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
+    """Done before any table is filled, so that a load that stops never leaves old facts beside new dimensions."""
+    for table in reversed(tables):
+        if Location(spark, table_path(folder, table.name)).exists():
+            write_table(no_rows(spark, table.schema), folder, table.name)
+
+
+def _fill(spark: SparkSession, landing: Landing, folder: str, tables: Sequence[Table], strict: bool) -> list[Loaded]:
+    """Load the dimensions side by side and then the facts. A strict load goes one by one, so that it can stop."""
+    waves = [[table] for table in TABLES] if strict else [DIMENSIONS, FACTS]
+    load = partial(_load_table, spark, landing, folder, strict=strict)
+    return [loaded for wave in waves for loaded in run_each(spark, load, [table for table in wave if table in tables])]
+
+
 def _load_table(spark: SparkSession, landing: Landing, folder: str, table: Table, strict: bool) -> Loaded:
     quarantine = f"{folder}/quarantine"
     with cached(validate_lines(landing.lines(table), table, Star.from_parquet(spark, folder))) as judged:

@@ -15,7 +15,7 @@ from waitmark.schema import HOSPITALS, PERIODS
 from waitmark.sources.journal import Journal
 from waitmark.sources.star import Source, Star, open_star
 from waitmark.sources.submissions import ARRIVAL_ORDER, SUBMISSION_SCHEMA, queue_path, read_submissions
-from waitmark.sources.workspace import materialize, new_folder, settle
+from waitmark.sources.workspace import materialize, output_folder, settle
 
 HOSPITAL_YEAR = ["hospital_id", "period_id"]
 PROVINCE_YEAR = ["province_code", "fiscal_year"]
@@ -94,6 +94,6 @@ def refresh_summary_incremental(
     spark: SparkSession, source: Source, *, queue: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Bring the stored summary up to date with the queue, late records for old years included, and return it."""
-    summary = ProvinceYearSummary(spark, target or new_folder(spark, "summary"), open_star(spark, source))
+    summary = ProvinceYearSummary(spark, output_folder(spark, target, "summary"), open_star(spark, source))
     summary.apply(read_submissions(spark, queue_path(source, queue)))
     return summary.current()

@@ -13,7 +13,7 @@ from waitmark.schema import WAITS
 from waitmark.sources.files import table_path
 from waitmark.sources.journal import Journal
 from waitmark.sources.landing import SURPLUS
-from waitmark.sources.workspace import cached, new_folder
+from waitmark.sources.workspace import cached, output_folder
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, content string"
 VERDICT_SCHEMA = (
@@ -115,6 +115,6 @@ def read_wait_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_wait_files_atomic(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Stage a folder's uploads and report on each. One bad line or unknown column refuses its whole file."""
-    staging = UploadStaging(spark, target or new_folder(spark, "staging"))
+    staging = UploadStaging(spark, output_folder(spark, target, "staging"))
     staging.load(_read_uploads(spark, folder))
     return staging.verdicts().drop("reason")

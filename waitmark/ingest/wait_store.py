@@ -15,7 +15,7 @@ from waitmark.schema import WAITS
 from waitmark.sources.journal import Journal, Step
 from waitmark.sources.star import Source, Star, open_star
 from waitmark.sources.submissions import ARRIVAL_ORDER, SUBMISSION_SCHEMA, VERSION_ORDER, queue_path, read_submissions
-from waitmark.sources.workspace import cached, new_folder
+from waitmark.sources.workspace import cached, output_folder
 
 QUARANTINE_SCHEMA = f"{SUBMISSION_SCHEMA}, reason string"
 CORRECTION_SCHEMA = f"{SUBMISSION_SCHEMA}, action string"
@@ -101,7 +101,7 @@ def insert_ignore_conflicts(
     spark: SparkSession, source: Source, *, queue: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Append the queue to the stored wait facts and return them. A stored or earlier record always wins."""
-    store = WaitStore(spark, target or new_folder(spark, "waits"), open_star(spark, source))
+    store = WaitStore(spark, output_folder(spark, target, "waits"), open_star(spark, source))
     store.insert(read_submissions(spark, queue_path(source, queue)))
     return store.records().drop("action")
 
@@ -110,6 +110,6 @@ def upsert_wait_corrections(
     spark: SparkSession, source: Source, *, queue: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Merge the queue into the stored wait facts and return them. The latest submitted version wins."""
-    store = WaitStore(spark, target or new_folder(spark, "waits"), open_star(spark, source))
+    store = WaitStore(spark, output_folder(spark, target, "waits"), open_star(spark, source))
     store.upsert(read_submissions(spark, queue_path(source, queue)))
     return store.records()

@@ -11,8 +11,8 @@ from waitmark.plans.outputs import store_results
 from waitmark.reporting import dashboard
 from waitmark.schema import DIMENSIONS, WAITS
 from waitmark.sources.files import Location, table_path
-from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.star import Star, open_star
+from waitmark.sources.workspace import output_folder
 
 # The charts' datasets, and what each one groups the records by.
 CHARTS = {
@@ -28,9 +28,8 @@ CHARTS = {
 SHARED_TOTALS = (("procedure_id", "period_id"), ("province_name", "urban_rural", "procedure_id"), ("hospital_id",))
 
 
-def chart_indicators(spark: SparkSession, source: Source) -> DataFrame:
+def chart_indicators(spark: SparkSession, star: Star) -> DataFrame:
     """Wait, compliance and patients for every group of every chart, in one table."""
-    star = open_star(spark, source)
 
     def indicators(name: str, by: tuple[str, ...]) -> DataFrame:
         group_a, group_b = (*by, "''", "''")[:2]
@@ -59,4 +58,4 @@ def dashboard_refresh(
         load_tables(spark, landing or folder, folder, absent)
     star = with_summaries(open_star(spark, folder), SHARED_TOTALS)
     datasets = (chart_indicators, dashboard.hospital_table, dashboard.category_choices, *CHARTS)
-    return store_results(spark, star, datasets, target or new_folder(spark, "dashboard"))["chart_indicators"]
+    return store_results(spark, star, datasets, output_folder(spark, target, "dashboard"))["chart_indicators"]

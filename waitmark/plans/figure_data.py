@@ -15,7 +15,7 @@ from waitmark.plans.outputs import store_results
 from waitmark.schema import DIMENSIONS, WAITS
 from waitmark.sources.csv_files import read_csv_table
 from waitmark.sources.star import Star
-from waitmark.sources.workspace import materialize, new_folder
+from waitmark.sources.workspace import materialize, output_folder
 
 DATASETS = (
     national_trend,
@@ -38,7 +38,7 @@ def eda_figure_data(spark: SparkSession, folder: str, *, target: str | None = No
     tables = (*DIMENSIONS, WAITS)
     parsed = run_each(spark, lambda table: materialize(read_csv_table(spark, folder, table)), tables)
     star = with_summaries(Star(dict(zip(tables, parsed, strict=True)).get), SHARED_TOTALS)
-    stored = store_results(spark, star, DATASETS, target or new_folder(spark, "figures"))
+    stored = store_results(spark, star, DATASETS, output_folder(spark, target, "figures"))
 
     # The stored heat map has cells without records, and the box plot lacks procedures without waits.
     cells = wait_totals(star, "province_code", "fiscal_year_label")

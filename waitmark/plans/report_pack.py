@@ -21,7 +21,7 @@ from waitmark.operators.frames import union_all
 from waitmark.operators.totals import with_summaries
 from waitmark.plans.outputs import store_results
 from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.workspace import output_folder
 
 REPORTS = (
     capacity.province_capacity,
@@ -62,7 +62,7 @@ SHARED_TOTALS = (
 def analysis_report_pack(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Store all twenty-five standard analyses, replacing the last pack, and list each one's shape."""
     star = with_summaries(open_star(spark, source), SHARED_TOTALS)
-    stored = store_results(spark, star, REPORTS, target or new_folder(spark, "reports"))
+    stored = store_results(spark, star, REPORTS, output_folder(spark, target, "reports"))
     return union_all(
         rows.selectExpr(
             f"'{name}' AS report",

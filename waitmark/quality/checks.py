@@ -14,7 +14,7 @@ from waitmark.operators.joins import flag_unknown
 from waitmark.schema import CODE_LISTS, FACTS, TABLES, Table, Text
 from waitmark.sources.files import write_table
 from waitmark.sources.landing import LINE_NO, LandingSource, open_landing
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.workspace import output_folder
 
 
 def check_required_and_types(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def check_required_and_types(spark: SparkSession, landing: LandingSource, *, tar
         for table, lines in files.items()
     )
     stored = write_table(
-        offences.where(f"rule IN ({literals(TYPE_RULES)})"), target or new_folder(spark, "checks"), "type_violations"
+        offences.where(f"rule IN ({literals(TYPE_RULES)})"), output_folder(spark, target, "checks"), "type_violations"
     )
     counts = [f"count_if(rule = '{rule}') AS {rule}" for rule in TYPE_RULES]
     return _tally(files, {table: table.columns for table in files}, stored, counts).fillna(0, list(TYPE_RULES))
@@ -52,7 +52,7 @@ def check_domains(spark: SparkSession, landing: LandingSource, *, target: str |
             holds = field.check.format(convert_ignoring_range(field.name, field.kind))
             rules[field.name] = (field.name, f"if(NOT ({holds}), {literal(field.check.format(field.name))}, NULL)")
         offences.append(_offences(lines, table, rules))
-    stored = write_table(union_all(offences), target or new_folder(spark, "checks"), "check_violations")
+    stored = write_table(union_all(offences), output_folder(spark, target, "checks"), "check_violations")
     columns = {table: [field.name for field in checked[table]] for table in files}
     counts = ["count(*) AS violations", f"min({LINE_NO}) AS first_line_no"]
     return _tally(files, columns, stored, counts).fillna(0, "violations")

@@ -15,7 +15,7 @@ from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.files import table_path, write_table
 from waitmark.sources.landing import LandingSource, open_landing
 from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import new_folder, settle
+from waitmark.sources.workspace import output_folder, settle
 
 # The large tables with an id of their own, which get a closer look.
 MAIN_TABLES = (WAITS, HOSPITALS)
@@ -162,7 +162,7 @@ def column_statistics(spark: SparkSession, source: Source, *, target: str | None
         }
 
     statistics = union_all(_of_table(table.name, per_column(star.table(table), figures)) for table in MAIN_TABLES)
-    return write_table(statistics, target or new_folder(spark, "statistics"), "column_statistics")
+    return write_table(statistics, output_folder(spark, target, "statistics"), "column_statistics")
 
 
 def table_storage_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +18,24 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without a `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("waitmark").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Use a value for the length of a short block, unless the session has chosen one of its own."""
+    with _settings_lock:
+        chosen = spark.conf.get(setting, None) is not None
+        if not chosen:
+            spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(setting)

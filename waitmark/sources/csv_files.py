@@ -10,7 +10,7 @@ from waitmark.operators.sizing import spread
 from waitmark.schema import TABLES, Field, Table, Text, Whole
 from waitmark.sources.files import require_unread, table_path
 from waitmark.sources.star import Source, Star, open_star
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.workspace import output_folder
 
 # RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces when writing.
 DIALECT = {
@@ -75,7 +75,7 @@ def open_csv_star(spark: SparkSession, folder: str) -> Star:
 def export_star_csv(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Export the five tables as CSV, and report what reading each back finds, including any row lost."""
     star = open_star(spark, source)
-    target = target or new_folder(spark, "export")
+    target = output_folder(spark, target, "export")
 
     def export(table: Table) -> DataFrame:
         rows = star.table(table).selectExpr(*table.columns)

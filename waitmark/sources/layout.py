@@ -14,7 +14,7 @@ from waitmark.operators.frames import run_each, union_all
 from waitmark.schema import CODE_LISTS, FINANCIALS, HOSPITALS, PERIODS, WAITS, Table
 from waitmark.sources.files import write_table
 from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.workspace import output_folder
 
 # The order of rows within each folder of a divided table.
 ROW_ORDER = {
@@ -35,7 +35,7 @@ def write_clustered(spark: SparkSession, source: Source, *, target: str | None =
     The two code lists are copied along, so that the target is a warehouse of its own.
     """
     star = open_star(spark, source)
-    target = target or new_folder(spark, "clustered")
+    target = output_folder(spark, target, "clustered")
 
     def rewrite(table: Table) -> DataFrame:
         rows = _in_order(star.table(table), table.divided_by, *ROW_ORDER[table])
@@ -60,11 +60,11 @@ def covid_subset(spark: SparkSession, source: Source, *, target: str | None = No
     """Store and return the records of the pandemic years, sorted for reading a range of waits."""
     records = waits_where(open_star(spark, source), PERIODS, "is_covid_period").selectExpr(*WAITS.columns)
     rows = _in_order(records, "p90_wait_days", "record_id")
-    return write_table(rows, target or new_folder(spark, "extract"), "covid_subset")
+    return write_table(rows, output_folder(spark, target, "extract"), "covid_subset")
 
 
 def rural_subset(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Store and return the records of hospitals in rural settings, sorted by hospital and then wait."""
     records = waits_where(open_star(spark, source), HOSPITALS, "urban_rural = 'Rural'").selectExpr(*WAITS.columns)
     rows = _in_order(records, "hospital_id", "p90_wait_days", "record_id")
-    return write_table(rows, target or new_folder(spark, "extract"), "rural_subset")
+    return write_table(rows, output_folder(spark, target, "extract"), "rural_subset")

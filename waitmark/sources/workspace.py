@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,8 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitmark.session import preferring
 from waitmark.sources.files import Location, write_table
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The most rows that `settle` keeps inside a plan.
@@ -34,6 +38,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
+    """The target that a job was given, or else a new folder, whose path is logged."""
+    if not target:
+        target = new_folder(spark, purpose)
+        log.info("No target was given; writing to %s", target)
+    return target
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and reveals their size."""
     scratch = new_folder(rows.sparkSession, "scratch")
@@ -53,7 +65,9 @@ def settle(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise a cached shuffle keeps all its partitions, and each write from it makes that many files.
+    with preferring(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

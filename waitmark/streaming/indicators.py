@@ -21,7 +21,7 @@ from waitmark.sources.submissions import (
     queue_path,
     stream_submissions,
 )
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.workspace import output_folder
 from waitmark.streaming.runner import run_stream
 
 PROVINCE_YEAR = ["province_code", "fiscal_year"]
@@ -82,7 +82,7 @@ def stream_province_year_kpis(
     batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Follow the queue as a stream, resuming where `target` left off, and return the indicators."""
-    target = target or new_folder(spark, "indicators")
+    target = output_folder(spark, target, "indicators")
     indicators = LiveIndicators(spark, target, open_star(spark, source))
     run_stream(stream_submissions(spark, queue_path(source, queue), batch_bytes), indicators.apply, target, every)
     return indicators.current()

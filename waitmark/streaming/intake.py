@@ -11,7 +11,7 @@ from waitmark.schema import HOSPITALS
 from waitmark.sources.journal import Journal
 from waitmark.sources.star import Source, Star, open_star
 from waitmark.sources.submissions import MICRO_BATCH_BYTES, queue_path, stream_submissions
-from waitmark.sources.workspace import new_folder
+from waitmark.sources.workspace import output_folder
 from waitmark.streaming.runner import run_stream
 
 COUNTS_SCHEMA = "submitted_day date, province_code string, submissions bigint, patients bigint, late_submissions bigint"
@@ -50,7 +50,9 @@ class DailyIntake:
             .drop("hospital_id")
         )
         step = self._journal.begin(batch_id)
-        step.write("counts", add_up(increment.unionByName(self.current()), ["submitted_day", "province_code"]))
+        counts = add_up(increment.unionByName(self.current()), ["submitted_day", "province_code"])
+        # A stateful stream does not merge small partitions, and there is only a row per day and province.
+        step.write("counts", counts.repartition(1))
         self._journal.commit(step)
 
 
@@ -68,7 +70,7 @@ def stream_daily_intake(
     There is no watermark, because a submission must count however late it comes. The state is one
     id per submission.
     """
-    target = target or new_folder(spark, "intake")
+    target = output_folder(spark, target, "intake")
     intake = DailyIntake(spark, target, open_star(spark, source))
     deliveries = stream_submissions(spark, queue_path(source, queue), batch_bytes).selectExpr(
         "submission_id", "submitted_at", "received_at", "hospital_id", "patient_count"

@@ -18,7 +18,7 @@ from waitmark.sources.submissions import (
     queue_path,
     stream_submissions,
 )
-from waitmark.sources.workspace import cached, new_folder
+from waitmark.sources.workspace import cached, output_folder
 from waitmark.streaming.runner import run_stream
 
 ENTRY_SCHEMA = "submission_id bigint, record_id bigint, outcome string"
@@ -98,7 +98,7 @@ def stream_load_submissions(
     batch_bytes: int = MICRO_BATCH_BYTES,
 ) -> DataFrame:
     """Load the queue as a stream, resuming where `target` left off, and return the ledger."""
-    target = target or new_folder(spark, "ledger")
+    target = output_folder(spark, target, "ledger")
     ledger = SubmissionLedger(spark, target, open_star(spark, source))
     run_stream(stream_submissions(spark, queue_path(source, queue), batch_bytes), ledger.apply, target, every)
     return ledger.entries()

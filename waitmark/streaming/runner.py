@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from waitmark.session import preferring
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -18,17 +20,10 @@ def run_stream(
     Spark hands a batch over again if the job stopped during it, so `apply_batch` must tolerate that.
     State goes to RocksDB, off the heap, unless the session has chosen a store.
     """
-    settings = stream.sparkSession.conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    store_chosen = settings.get(STATE_STORE_SETTING, None) is not None
-    if not store_chosen:
-        settings.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
+    with preferring(stream.sparkSession, STATE_STORE_SETTING, ROCKSDB):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        if not store_chosen:
-            settings.unset(STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
