@@ -7,9 +7,11 @@ import pytest
 from waitmark import open_star
 from waitmark.analyses import hospitals, provinces, records, trends
 from waitmark.cli import jobs
+from waitmark.ingest.validation import validate_lines
 from waitmark.operators.dimensions import waits_where
 from waitmark.operators.sizing import spread
-from waitmark.schema import PERIODS
+from waitmark.schema import PERIODS, TABLES
+from waitmark.sources.landing import Landing
 from waitmark.sources.layout import write_clustered
 
 READ_ONLY = {
@@ -18,8 +20,8 @@ READ_ONLY = {
     if job.__module__.split(".")[1] in ("analyses", "reporting") and name != "publish_bi_views"
 }
 
-# These return or sketch single records, so the records themselves must meet the hospitals.
-JOIN_RECORDS = {"wait_record_detail", "approx_wait_percentiles", "approx_reporting_hospitals"}
+# In these the records themselves meet the hospitals, as totals are impossible or would not shrink them.
+JOIN_RECORDS = {"wait_record_detail", "approx_wait_percentiles", "approx_reporting_hospitals", "province_slice"}
 
 
 def plan_of(frame):
@@ -80,6 +82,13 @@ def test_a_choice_of_years_prunes_the_folders_of_a_clustered_copy(spark, small_d
     assert "dynamicpruning" in plan_of(waits_where(open_star(spark, str(tmp_path)), PERIODS, "fiscal_year >= 2020"))
 
 
+@pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
+def test_validation_code_is_short_enough_for_the_jvm_to_compile(spark, small_data, settings, capsys, table):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    validate_lines(Landing(spark, small_data).lines(table), table, open_star(spark, small_data)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_only_scans_with_too_few_splits_are_spread(spark, small_data, large_data):
     tiny, unsplit = (spark.read.parquet(f"{folder}/raw_wait_times.parquet") for folder in (small_data, large_data))
     well_split = spark.range(0, 10**9, 1, 1_000)

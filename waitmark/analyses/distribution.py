@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from waitmark.functions.exact import rounded_mean, to_tenths
 from waitmark.functions.text import exprs
-from waitmark.operators.dimensions import dimension
-from waitmark.operators.joins import lookup
+from waitmark.operators.dimensions import attach, dimension
 from waitmark.operators.quantiles import quantile, ranked
 from waitmark.operators.sizing import broadcast_if_small
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
@@ -130,7 +129,7 @@ def approx_wait_percentiles(spark: SparkSession, source: Source, *, sketch_size:
         "record_id", "hospital_id", "procedure_id", "period_id", "double(p90_wait_days) AS wait"
     )
     return (
-        lookup(waits, dimension(star, HOSPITALS, "province_code"), "hospital_id")
+        attach(waits, star, HOSPITALS, "province_code")
         .groupBy("procedure_id", "province_code", "period_id")
         .agg(*exprs("count(*) AS observations", f"kll_sketch_agg_double(wait, {sketch_size:d}) AS sketch"))
         .join(dimension(star, PERIODS, "fiscal_year"), "period_id")

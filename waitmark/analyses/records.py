@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.functions.text import band
-from waitmark.operators.dimensions import dimension
-from waitmark.operators.joins import lookup
+from waitmark.operators.dimensions import attach, dimension
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.star import Source, open_star
 
@@ -30,7 +29,7 @@ def wait_record_detail(spark: SparkSession, source: Source, *, first: int | None
     status = band("pct_within_benchmark", {"Met": MET_FROM, "Near-Miss": NEAR_MISS_FROM}, "Missed")
     records = star.waits.drop("p50_wait_days", "data_completeness")
     detail = (
-        lookup(records, dimension(star, HOSPITALS, *hospital), "hospital_id")
+        attach(records, star, HOSPITALS, *hospital)
         .join(dimension(star, PROCEDURES, "procedure_name", "category", "benchmark_90_days"), "procedure_id")
         .join(dimension(star, PERIODS, "fiscal_year_label", "is_covid_period"), "period_id")
         .selectExpr(

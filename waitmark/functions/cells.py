@@ -27,7 +27,8 @@ def _matches(cell: str, pattern: str) -> str:
 
 
 def is_missing(cell: str) -> str:
-    return f"({cell} IS NULL OR {cell} IN ({literals(MISSING_SPELLINGS)}))"
+    # `IN` would be unrolled for every cell, making a table's generated code too long for the JVM to compile.
+    return f"({cell} IS NULL OR array_contains(array({literals(MISSING_SPELLINGS)}), {cell}))"
 
 
 def is_number(cell: str) -> str:
@@ -86,16 +87,13 @@ def broken_rule(field: Field, value: str, cell: str | None = None) -> str:
 
     Give the `cell` that the value was converted from to tell a failed conversion from a null.
     """
-    conditions = {}
-    if field.required:
-        conditions[MISSING_REQUIRED] = f"{value} IS NULL AND {is_missing(cell)}" if cell else f"{value} IS NULL"
+    if_null = f"'{MISSING_REQUIRED}'" if field.required else "string(NULL)"
+    if cell and not isinstance(field.kind, Text):
+        is_readable = "false" if isinstance(field.kind, Flag) else is_number(cell)
+        if_null = f"if({is_missing(cell)}, {if_null}, if({is_readable}, '{OUT_OF_RANGE}', '{NOT_CONVERTIBLE}'))"
+    branches = [f"WHEN {value} IS NULL THEN {if_null}"]
     if isinstance(field.kind, Text):
-        conditions[TOO_LONG] = f"length({value}) > {field.kind.length}"
-    elif cell:
-        if not isinstance(field.kind, Flag):
-            conditions[OUT_OF_RANGE] = f"{value} IS NULL AND {is_number(cell)}"
-        conditions[NOT_CONVERTIBLE] = f"{value} IS NULL AND NOT {is_missing(cell)}"
+        branches.append(f"WHEN length({value}) > {field.kind.length} THEN '{TOO_LONG}'")
     if field.check:
-        conditions[CHECK_FAILED] = f"NOT ({field.check.format(value)})"
-    branches = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in conditions.items())
-    return f"CASE {branches} END" if branches else "CAST(NULL AS STRING)"
+        branches.append(f"WHEN NOT ({field.check.format(value)}) THEN '{CHECK_FAILED}'")
+    return f"CASE {' '.join(branches)} END"

@@ -24,6 +24,12 @@ def dimension(star: Star, table: Table, *columns: str) -> DataFrame:
     return broadcast_if_small(rows) if table in CODE_LISTS else rows
 
 
+def attach(rows: DataFrame, star: Star, table: Table, *columns: str) -> DataFrame:
+    """Join a dimension's columns to single records, any number of which may refer to one of its rows."""
+    side = dimension(star, table, *columns)
+    return rows.join(side, table.id) if table in CODE_LISTS else lookup(rows, side, table.id)
+
+
 def waits_where(star: Star, table: Table, condition: Column | str) -> DataFrame:
     """The wait records whose period, procedure or hospital meets a condition."""
     chosen = star.table(table).where(condition).select(table.id)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitmark.operators.sizing import fits_broadcast, is_small
+from waitmark.operators.sizing import fits_broadcast, is_small, shuffle_partitions
 from waitmark.sources.workspace import materialize
 
-# A key is hot if it holds this share of the rows, judged on a sample. It is split this many ways.
+# A key is hot if it holds this share of a sample of the rows, and turns up there more than a few times.
 HOT_SHARE = 0.001
-HOT_KEY_SAMPLE = 0.05
-SALT_VALUES = 512
+HOT_KEY_SAMPLE = 0.02
+FEWEST_SIGHTINGS = 10
 
 
 def lookup(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -22,21 +22,28 @@ def lookup(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "i
 
 
 def salted_join(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti shuffle join that spreads the rows of hot and null keys.
+    """An inner, left, semi or anti shuffle join that spreads the rows of hot and null keys over all tasks.
 
-    Only the hot keys' rows of `side` are copied. The sample merely finds those keys and has no
-    effect on the result. The salt is a hash of the row, so a retried task routes rows as before.
-    A key of several columns is judged by its first.
+    Only the hot keys' rows of `side` are copied. The salt is a hash of the row, so a retried task
+    routes its rows as before. A key of several columns is judged by its first.
     """
     lead, *rest = [key] if isinstance(key, str) else key
-    frequent = rows.select(lead).sample(HOT_KEY_SAMPLE, seed=0).freqItems([lead], HOT_SHARE).first()[0]
-    is_hot = F.col(lead).isNull() | F.col(lead).isin([value for value in frequent if value is not None])
-    ways = F.when(is_hot, SALT_VALUES).otherwise(1)
+    is_hot = F.col(lead).isNull() | F.col(lead).isin(_hot_values(rows, lead))
+    ways = F.when(is_hot, 8 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), ways))
     copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [lead, *rest, "_salt"], how).drop("_salt")
 
 
+def _hot_values(rows: DataFrame, column: str) -> list:
+    """At most 1 / `HOT_SHARE` values. They come from a sample, which affects the balance but never the result."""
+    sightings = rows.select(column).sample(HOT_KEY_SAMPLE, seed=0).rollup(column).count()
+    most_seen = sightings.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1)
+    sample_size = max((count for _, count in most_seen), default=0)
+    enough = max(HOT_SHARE * sample_size, FEWEST_SIGHTINGS)
+    return [value for value, count in most_seen if value is not None and count >= enough]
+
+
 def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str, grows: bool = True) -> DataFrame:
     """Add a column that tells whether a row's key is set but is not among the distinct `known` ones.
 

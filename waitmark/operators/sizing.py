@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sides that do not grow with the facts are broadcast up to this size.
@@ -32,6 +32,12 @@ def broadcast_if_small(side: DataFrame, no_larger_than: DataFrame | None = None)
     return F.broadcast(side) if is_small(side if no_larger_than is None else no_larger_than) else side
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out the rows of a scan that has too few splits to occupy the cores, ahead of costly row work.
 

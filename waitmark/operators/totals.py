@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from waitmark.functions.exact import mean, rounded_mean, sum_of_tenths
 from waitmark.functions.text import exprs
-from waitmark.operators.dimensions import attributes, dimension
+from waitmark.operators.dimensions import attach, attributes, dimension
 from waitmark.operators.frames import run_each
 from waitmark.operators.sizing import fits_broadcast
 from waitmark.schema import CODE_LISTS, DIMENSIONS, Table
@@ -73,29 +73,36 @@ def with_summaries(star: Star, grains: Sequence[Sequence[str]]) -> Star:
 
 
 def _totals_of(rows: DataFrame, measures: Mapping[str, str], star: Star, by: Sequence[str]) -> DataFrame:
-    """A dimension whose rows merge is joined first if that takes no shuffle. Others are joined last."""
+    """Aggregate once, joining each dimension before or after that, and again only if groups are left to merge."""
+    lacking = [column for column in by if column not in rows.columns]
+    wanted = {table: [column for column in lacking if column in attributes(table)] for table in DIMENSIONS}
+    first = [table for table in reversed(DIMENSIONS) if wanted[table] and _joins_first(star, table, by)]
+    last = [table for table in DIMENSIONS if wanted[table] and table not in first]
+
+    for table in first:
+        rows = attach(rows, star, table, *wanted[table])
     grain = [column for column in by if column in rows.columns]
-    joined_last = {}
-    for table in DIMENSIONS:
-        columns = [column for column in by if column in attributes(table) and column not in grain]
-        if not columns:
-            continue
-        side = dimension(star, table, *columns)
-        if not _identifies(by, table) and (table in CODE_LISTS or fits_broadcast(side)):
-            rows = rows.join(side, table.id)
-            grain += columns
-        else:
-            joined_last[table] = side
-    grain += [table.id for table in joined_last if table.id not in grain]
-
-    totals = _aggregate(rows, grain, measures)
-    for table, side in joined_last.items():
-        totals = totals.join(side, table.id)
-    if all(_identifies(by, table) for table in joined_last):
+    totals = _aggregate(rows, grain + [table.id for table in last if table.id not in grain], measures)
+    for table in last:
+        totals = totals.join(dimension(star, table, *wanted[table]), table.id)
+    if all(_identifies(by, table) for table in last):
         return totals.selectExpr(*by, *measures)
     return _aggregate(totals, by, _sums(measures))
 
 
+def _joins_first(star: Star, table: Table, by: Sequence[str]) -> bool:
+    """A dimension whose rows stay apart is cheapest to join to the totals. One whose rows merge goes first.
+
+    The exception is a hospital table that needs a shuffle, ahead of which totals by hospital shrink
+    the records, unless procedures and periods are both kept apart too.
+    """
+    if _identifies(by, table):
+        return False
+    if table in CODE_LISTS or all({other.id, *attributes(other)} & set(by) for other in CODE_LISTS):
+        return True
+    return fits_broadcast(dimension(star, table, *(column for column in by if column in attributes(table))))
+
+
 def _identifies(columns: Sequence[str], table: Table) -> bool:
     return any(set(key) <= set(columns) for key in table.keys)
 

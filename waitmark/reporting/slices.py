@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.functions.text import exprs
-from waitmark.operators.dimensions import dimension
-from waitmark.operators.joins import lookup
+from waitmark.operators.dimensions import attach, dimension
 from waitmark.operators.totals import POOLED_COMPLIANCE, POOLED_WAIT, wait_totals
 from waitmark.reporting.dashboard import ALL
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
@@ -61,7 +60,7 @@ def approx_reporting_hospitals(spark: SparkSession, source: Source, *, precision
     star = open_star(spark, source)
     records = star.waits.selectExpr("record_id", "hospital_id", "procedure_id", "period_id")
     sketches = (
-        lookup(records, dimension(star, HOSPITALS, "province_code"), "hospital_id")
+        attach(records, star, HOSPITALS, "province_code")
         .join(dimension(star, PROCEDURES, "category"), "procedure_id")
         .join(dimension(star, PERIODS, "fiscal_year"), "period_id")
         .groupBy(*FINEST)

@@ -8,8 +8,8 @@ from waitmark.functions.text import exprs
 from waitmark.ingest.validation import validate_records
 from waitmark.ingest.wait_store import newer_versions
 from waitmark.operators.conflicts import last_per_key
-from waitmark.operators.dimensions import dimension
-from waitmark.operators.joins import lookup, narrow_to
+from waitmark.operators.dimensions import attach
+from waitmark.operators.joins import narrow_to
 from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, TOTALS, TOTALS_SCHEMA, add_up
 from waitmark.schema import HOSPITALS, PERIODS, WAITS
 from waitmark.sources.journal import Journal
@@ -21,7 +21,7 @@ from waitmark.sources.submissions import (
     queue_path,
     stream_submissions,
 )
-from waitmark.sources.workspace import output_folder
+from waitmark.sources.workspace import cached, output_folder
 from waitmark.streaming.runner import run_stream
 
 PROVINCE_YEAR = ["province_code", "fiscal_year"]
@@ -53,11 +53,10 @@ class LiveIndicators:
         valid = validate_records(batch, WAITS, self._star).where("reason IS NULL").drop("reason")
         history = self._journal.history("versions", f"{SUBMISSION_SCHEMA}, {GROUP_SCHEMA}")
         offered = last_per_key(valid, ["record_id"], VERSION_ORDER)
-        newer = newer_versions(offered, narrow_to(history, batch, "record_id"))
-        placed = lookup(newer, dimension(self._star, HOSPITALS, "province_code"), "hospital_id")
-
         step = self._journal.begin()
-        accepted = step.write("versions", placed.join(dimension(self._star, PERIODS, "fiscal_year"), "period_id"))
+        with cached(newer_versions(offered, narrow_to(history, batch, "record_id"))) as newer:
+            placed = attach(newer, self._star, HOSPITALS, "province_code")
+            accepted = step.write("versions", attach(placed, self._star, PERIODS, "fiscal_year"))
         replaced = last_per_key(history.join(accepted, "record_id", "left_semi"), ["record_id"], VERSION_ORDER)
         changes = _signed_totals(accepted, 1).unionByName(_signed_totals(replaced, -1))
         step.write("totals", add_up(self._totals().unionByName(changes), PROVINCE_YEAR).where("records > 0"))
