@@ -77,6 +77,12 @@ def test_exact_quantiles_narrow_down_any_distribution(spark):
     assert_same_rows(result.collect(), expected)
 
 
+def test_infinite_values_do_not_keep_quantiles_from_narrowing(spark):
+    rows = [("all", float(value)) for value in ("-inf", *range(100), "inf")]
+    frame = spark.createDataFrame(rows, "name string, x double")
+    assert rows_of(exact_quantiles(frame, ["name"], "x", {"median": 50}, sortable_rows=2)) == [("all", 49.5)]
+
+
 def test_a_skipped_row_blocks_no_later_row(spark):
     chain = [(1, 1, "a"), (2, 1, "b"), (3, 2, "b"), (4, 2, "c"), (5, 3, "c"), (6, 3, "a")]
     kept = skip_conflicts(spark.createDataFrame(chain, "line int, id int, code string"), [["id"], ["code"]], "line")

@@ -17,7 +17,7 @@ from waitmark.reporting.views import VIEWS, evaluate
 from waitmark.schema import HOSPITALS, PERIODS, TABLES, WAITS
 from waitmark.sources import database, layout, workspace
 from waitmark.sources.catalog import analyze_tables, create_namespace, create_star_schema
-from waitmark.sources.csv_files import export_star_csv, open_csv_star, read_csv_table, write_csv
+from waitmark.sources.csv_files import export_star_csv, open_csv_star, read_csv_table, round_trip_report, write_csv
 from waitmark.sources.files import write_table
 from waitmark.specification import expected_sql
 
@@ -39,6 +39,13 @@ def test_an_export_replaces_the_last_and_reads_back_equal(spark, small_data, awk
     ]
 
 
+def test_changed_and_missing_rows_count_as_lost(spark):
+    written = [wait(record_id=number, p90=5) for number in range(4)]
+    read = [written[0], written[1] | {"data_completeness": ""}, wait(record_id=2, pct=5)]
+    report = round_trip_report(WAITS, frame(spark, WAITS.name, written), frame(spark, WAITS.name, read))
+    assert rows_of(report, "row_count", "rows_lost") == [(3, 2)]
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "a"]
     names = [first + second + third for first in pieces for second in pieces for third in pieces]

@@ -10,13 +10,11 @@ from waitmark.functions.text import band, exprs
 from waitmark.operators.dimensions import dimension
 from waitmark.operators.quantiles import exact_quantiles
 from waitmark.operators.sizing import broadcast_if_small
-from waitmark.operators.totals import wait_totals
+from waitmark.operators.totals import HOSPITAL_YEAR, PROVINCE_YEAR, wait_totals
 from waitmark.schema import HOSPITALS, PERIODS
 from waitmark.sources.star import Source, Star, open_star
 from waitmark.sources.workspace import materialize, settle
 
-HOSPITAL_YEAR = ["hospital_id", "period_id"]
-
 
 def financials_with_patients(star: Star) -> DataFrame:
     """Each financial row with its `patients`, null without wait records.
@@ -81,12 +79,11 @@ def province_year_resources(spark: SparkSession, source: Source) -> DataFrame:
     Every hospital year counts once. Growth is given only against the year directly before.
     """
     star = open_star(spark, source)
-    by = ["province_code", "fiscal_year"]
     resources = (
         star.financials.drop("fiscal_year")
         .join(dimension(star, HOSPITALS, "province_code"), "hospital_id")
         .join(dimension(star, PERIODS, "fiscal_year"), "period_id")
-        .groupBy(*by)
+        .groupBy(*PROVINCE_YEAR)
         .agg(
             *exprs(
                 "count(*) AS filings",
@@ -100,10 +97,10 @@ def province_year_resources(spark: SparkSession, source: Source) -> DataFrame:
     year_before = "OVER (PARTITION BY province_code ORDER BY fiscal_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     growth = percentage(f"{wide('spend')} - previous_spend", "previous_spend", 2)
     return (
-        resources.join(wait_totals(star, *by), by, "full")
+        resources.join(wait_totals(star, *PROVINCE_YEAR), PROVINCE_YEAR, "full")
         .selectExpr("*", f"max(spend) {year_before} AS previous_spend")
         .selectExpr(
-            *by,
+            *PROVINCE_YEAR,
             "coalesce(filings, 0) AS hospitals_with_financials",
             "budget AS total_budget_cad",
             "spend AS total_spend_cad",
@@ -112,7 +109,7 @@ def province_year_resources(spark: SparkSession, source: Source) -> DataFrame:
             "patients AS total_patients",
             f"if(previous_spend > 0, {growth}, NULL) AS spend_growth_pct",
         )
-        .orderBy(*by)
+        .orderBy(*PROVINCE_YEAR)
     )
 
 

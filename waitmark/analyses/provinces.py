@@ -18,7 +18,7 @@ from waitmark.sources.workspace import settle
 TIERS = {"Top Performer": 5, "On Par": -2, "Below Average": -10}
 LOWEST_TIER = "Needs Attention"
 
-PROVINCE_YEAR = ("province_code", "fiscal_year", "fiscal_year_label")
+LABELLED_YEAR = ("province_code", "fiscal_year", "fiscal_year_label")
 OVER_OWN_YEARS = "OVER (PARTITION BY province_code ORDER BY fiscal_year)"
 
 
@@ -92,10 +92,10 @@ def province_yoy(spark: SparkSession, source: Source) -> DataFrame:
     """Each province's yearly wait beside those of its previous and next reported years."""
     previous = f"lag(avg_p90_wait) {OVER_OWN_YEARS}"
     return (
-        wait_totals(open_star(spark, source), *PROVINCE_YEAR)
+        wait_totals(open_star(spark, source), *LABELLED_YEAR)
         .selectExpr("*", f"{AVG_WAIT} AS avg_p90_wait")
         .selectExpr(
-            *PROVINCE_YEAR,
+            *LABELLED_YEAR,
             "avg_p90_wait",
             f"{previous} AS prev_year_p90",
             f"{difference('avg_p90_wait', previous)} AS yoy_change_days",
@@ -113,8 +113,8 @@ def gap_to_best_year(spark: SparkSession, source: Source) -> DataFrame:
     """
     best_first = "OVER (PARTITION BY province_code ORDER BY avg_benchmark_pct DESC NULLS FIRST)"
     return (
-        wait_totals(open_star(spark, source), *PROVINCE_YEAR)
-        .selectExpr(*PROVINCE_YEAR, f"{AVG_COMPLIANCE} AS avg_benchmark_pct")
+        wait_totals(open_star(spark, source), *LABELLED_YEAR)
+        .selectExpr(*LABELLED_YEAR, f"{AVG_COMPLIANCE} AS avg_benchmark_pct")
         .selectExpr("*", f"first_value(avg_benchmark_pct) {best_first} AS province_best_ever")
         .selectExpr("*", f"{difference('avg_benchmark_pct', 'province_best_ever')} AS gap_to_best_year")
         .orderBy("province_code", "fiscal_year")

@@ -70,7 +70,7 @@ def replace_tables(spark: SparkSession, landing: LandingSource, *, target: str |
             cells = files.cells(table)
             return _shape(table, "replaced", write_table(apply_types(cells, infer_types(cells)), target, table.name))
         path = table_path(target, table.name)
-        if Location(spark, path).exists():
+        if Location(spark, path).holds_data():
             return _shape(table, "skipped", spark.read.parquet(path))
         return no_rows(spark, SHAPE_SCHEMA)
 

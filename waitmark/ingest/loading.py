@@ -106,8 +106,11 @@ def _require_files(landing: Landing, tables: Sequence[Table]) -> Landing:
 def _empty(spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
     """Done before any table is filled, so that a load that stops never leaves old facts beside new dimensions."""
     for table in reversed(tables):
-        if Location(spark, table_path(folder, table.name)).exists():
+        location = Location(spark, table_path(folder, table.name))
+        if location.holds_data():
             write_table(no_rows(spark, table.schema), folder, table.name)
+        else:
+            location.create_folder()
 
 
 def _fill(spark: SparkSession, landing: Landing, folder: str, tables: Sequence[Table], strict: bool) -> list[Loaded]:

@@ -10,15 +10,22 @@ from waitmark.ingest.wait_store import screened
 from waitmark.operators.conflicts import first_per_key
 from waitmark.operators.dimensions import dimension
 from waitmark.operators.joins import without_known
-from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, NAMED_TOTALS, TOTALS_SCHEMA, add_up, wait_totals
+from waitmark.operators.totals import (
+    AVG_COMPLIANCE,
+    AVG_WAIT,
+    HOSPITAL_YEAR,
+    NAMED_TOTALS,
+    PROVINCE_YEAR,
+    TOTALS_SCHEMA,
+    add_up,
+    wait_totals,
+)
 from waitmark.schema import HOSPITALS, PERIODS
 from waitmark.sources.journal import Journal
 from waitmark.sources.star import Source, Star, open_star
 from waitmark.sources.submissions import ARRIVAL_ORDER, SUBMISSION_SCHEMA, queue_path, read_submissions
 from waitmark.sources.workspace import materialize, output_folder, settle
 
-HOSPITAL_YEAR = ["hospital_id", "period_id"]
-PROVINCE_YEAR = ["province_code", "fiscal_year"]
 SUMMARY_SCHEMA = f"province_code string, fiscal_year int, {TOTALS_SCHEMA}, hospitals bigint"
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from waitmark.analyses.finance import HOSPITAL_YEAR, financials_with_patients
+from waitmark.analyses.finance import financials_with_patients
 from waitmark.operators.dimensions import dimension
+from waitmark.operators.totals import HOSPITAL_YEAR
 from waitmark.schema import HOSPITALS, PERIODS
 from waitmark.sources.star import Source, open_star
 from waitmark.sources.workspace import materialize

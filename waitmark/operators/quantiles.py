@@ -19,6 +19,8 @@ from waitmark.sources.workspace import settle
 # A span of values is cut into this many buckets until it holds few enough rows to be sorted.
 BUCKETS = 8192
 SORTABLE_ROWS = 10_000
+
+# Up to this many open spans, their groups are named in a filter on the values.
 LISTED_SPANS = 256
 
 EXTENT = ("min(value) AS low", "max(value) AS high", "count(value) AS copies")
@@ -51,7 +53,7 @@ def exact_quantiles(
     extents: DataFrame | None = None,
     sortable_rows: int = SORTABLE_ROWS,
 ) -> DataFrame:
-    """Named quantiles of a finite numeric column with any number of distinct values, for each group.
+    """Named quantiles of a numeric column with any number of distinct values, for each group.
 
     Each group starts as one span from its least to its greatest value. A pass counts the rows in
     equal buckets of each span and keeps only the buckets that hold a wanted rank. Passes shuffle
@@ -81,7 +83,9 @@ def _cut(values: DataFrame, spans: DataFrame, by: Sequence[str], sortable_rows:
         # As a filter, unlike a join, this keeps the finished groups from being read at all.
         values = values.where(F.col(by[0]).isin({group for (group,) in few}))
     span = [*by, "before", "total"]
-    bucket = f"if(copies <= {sortable_rows}, value, floor((value - low) / (high - low) * {BUCKETS})) AS bucket"
+    # The two ends get buckets of their own, so a span shrinks even if it is infinitely wide.
+    bucket = f"""CASE WHEN copies <= {sortable_rows} THEN value WHEN value = low THEN -1 WHEN value = high THEN -2
+                      ELSE floor((value - low) / (high - low) * {BUCKETS}) END AS bucket"""
     earlier = f"sum(copies) OVER (PARTITION BY {', '.join(span)} ORDER BY low) - copies"
     return (
         values.join(broadcast_if_small(spans), list(by))

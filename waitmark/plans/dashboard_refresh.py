@@ -53,8 +53,8 @@ def dashboard_refresh(
 
     Tables that the warehouse folder lacks are first loaded into it from the `landing` files.
     """
-    absent = [table for table in (*DIMENSIONS, WAITS) if not Location(spark, table_path(folder, table.name)).exists()]
-    if absent:
+    needed = (*DIMENSIONS, WAITS)
+    if absent := [table for table in needed if not Location(spark, table_path(folder, table.name)).holds_data()]:
         load_tables(spark, landing or folder, folder, absent)
     star = with_summaries(open_star(spark, folder), SHARED_TOTALS)
     datasets = (chart_indicators, dashboard.hospital_table, dashboard.category_choices, *CHARTS)

@@ -19,9 +19,9 @@ FINEST = ("province_code", "fiscal_year", "category")
 SLICINGS = [["province_code"], ["province_code", "fiscal_year"], ["province_code", "category"], list(FINEST)]
 
 
-def _for_every_choice(finest: DataFrame, **measures: str) -> DataFrame:
+def _sliced(finest: DataFrame, slicings: list[list[str]], **measures: str) -> DataFrame:
     return (
-        finest.groupingSets(SLICINGS, *FINEST)
+        finest.groupingSets(slicings, *FINEST)
         .agg(
             *exprs(
                 "grouping(fiscal_year) = 0 AS by_year",
@@ -45,11 +45,12 @@ def province_slice(
 ) -> DataFrame:
     """Wait, compliance and patients of each province, for every filter choice or only for the one given."""
     totals = wait_totals(open_star(spark, source), *FINEST)
-    slices = _for_every_choice(totals, avg_p90=POOLED_WAIT, benchmark_pct=POOLED_COMPLIANCE, total_vol="sum(patients)")
-    if fiscal_year is None and category is None:
-        return slices
-    year_choice, category_choice = (ALL if value is None else str(value) for value in (fiscal_year, category))
-    return slices.where((F.col("year_choice") == year_choice) & (F.col("category_choice") == category_choice))
+    filters = {"fiscal_year": fiscal_year, "category": category}
+    chosen = {column: value for column, value in filters.items() if value is not None}
+    for column, value in chosen.items():
+        totals = totals.where(F.col(column) == value)
+    slicings = [["province_code", *chosen]] if chosen else SLICINGS
+    return _sliced(totals, slicings, avg_p90=POOLED_WAIT, benchmark_pct=POOLED_COMPLIANCE, total_vol="sum(patients)")
 
 
 def approx_reporting_hospitals(spark: SparkSession, source: Source, *, precision_bits: int = 14) -> DataFrame:
@@ -66,6 +67,5 @@ def approx_reporting_hospitals(spark: SparkSession, source: Source, *, precision
         .groupBy(*FINEST)
         .agg(*exprs("count(*) AS records", f"hll_sketch_agg(hospital_id, {precision_bits:d}) AS hospitals"))
     )
-    return _for_every_choice(
-        sketches, record_count="sum(records)", hospitals_estimate="hll_sketch_estimate(hll_union_agg(hospitals))"
-    )
+    estimate = "hll_sketch_estimate(hll_union_agg(hospitals))"
+    return _sliced(sketches, SLICINGS, record_count="sum(records)", hospitals_estimate=estimate)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from waitmark.functions.text import exprs, identifier, literal
+from waitmark.functions.text import identifier, literal
 from waitmark.operators.frames import run_each, union_all
 from waitmark.operators.sizing import spread
 from waitmark.schema import TABLES, Field, Table, Text, Whole
 from waitmark.sources.files import require_unread, table_path
 from waitmark.sources.star import Source, Star, open_star
-from waitmark.sources.workspace import output_folder
+from waitmark.sources.workspace import output_folder, settle
 
 # RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces when writing.
 DIALECT = {
@@ -80,28 +80,31 @@ def export_star_csv(spark: SparkSession, source: Source, *, target: str | None =
     def export(table: Table) -> DataFrame:
         rows = star.table(table).selectExpr(*table.columns)
         write_csv(spread(rows), target, table.name)
-        return _round_trip_report(table, rows, read_csv_table(spark, target, table))
+        return round_trip_report(table, rows, read_csv_table(spark, target, table))
 
     return union_all(run_each(spark, export, TABLES))
 
 
-def _round_trip_report(table: Table, written: DataFrame, read: DataFrame) -> DataFrame:
-    """Lines up equal rows of both sides, so that one pass over the files gives every figure."""
+def round_trip_report(table: Table, written: DataFrame, read: DataFrame) -> DataFrame:
+    """One row that describes what was read back, and counts the written rows that it lacks.
+
+    Equal checksums show that none is lost, so the two sides are joined only if those differ.
+    """
     texts = [field.name for field in table.fields if isinstance(field.kind, Text)]
+    header = ",".join(read.columns)
     comparable = [f"nullif({name}, '') AS {name}" if name in texts else name for name in table.columns]
-    empty_cells = " + ".join(f"int({name} IS NULL)" for name in table.columns)
-    text_length = " + ".join(["0", *(f"coalesce(length({name}), 0)" for name in texts)])
-    return (
-        written.selectExpr(*comparable, "false AS was_read")
-        .union(read.selectExpr(*comparable, "true AS was_read"))
-        .groupBy(*table.columns)
-        .agg(*exprs("count_if(was_read) AS times_read", "count_if(NOT was_read) AS times_written"))
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{literal(','.join(read.columns))} AS header",
-            "coalesce(sum(times_read), 0) AS row_count",
-            f"coalesce(sum(times_read * ({empty_cells})), 0) AS empty_cells",
-            f"coalesce(sum(times_read * ({text_length})), 0) AS text_length",
-            "coalesce(sum(times_written) FILTER (WHERE times_read = 0), 0) AS rows_lost",
-        )
+    written, read = written.selectExpr(*comparable), read.selectExpr(*comparable)
+
+    cells = ", ".join(f"{name} IS NULL, {name}" for name in table.columns)
+    checksum = ("count(*) AS row_count", f"bit_xor(xxhash64({cells})) AS digest")
+    empty_cells = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
+    text_length = " + ".join(["0L", *(f"coalesce(sum(length({name})), 0)" for name in texts)])
+    found = settle(read.selectExpr(*checksum, f"{empty_cells} AS empty_cells", f"{text_length} AS text_length"))
+
+    lost = 0
+    if written.selectExpr(*checksum).first() != found.select("row_count", "digest").first():
+        whole_rows = f"struct({', '.join(table.columns)}) AS row"
+        lost = written.selectExpr(whole_rows).join(read.selectExpr(whole_rows), "row", "left_anti").count()
+    return found.drop("digest").selectExpr(
+        f"'{table.name}' AS table_name", f"{literal(header)} AS header", "*", f"{lost}L AS rows_lost"
     )

@@ -61,6 +61,13 @@ class Location:
     def has_child(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
 
+    def holds_data(self) -> bool:
+        """Whether this is a file, or a folder with more in it than markers and unfinished writes."""
+        return self.has_child("[^_.]*") if self.is_folder() else self.exists()
+
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_empty_file(self) -> None:
         """Create the file in one step, failing if it is there already."""
         self._files.create(self._path, False).close()

@@ -10,7 +10,7 @@ from waitmark.ingest.wait_store import newer_versions
 from waitmark.operators.conflicts import last_per_key
 from waitmark.operators.dimensions import attach
 from waitmark.operators.joins import narrow_to
-from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, TOTALS, TOTALS_SCHEMA, add_up
+from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, PROVINCE_YEAR, TOTALS, TOTALS_SCHEMA, add_up
 from waitmark.schema import HOSPITALS, PERIODS, WAITS
 from waitmark.sources.journal import Journal
 from waitmark.sources.star import Source, Star, open_star
@@ -24,7 +24,6 @@ from waitmark.sources.submissions import (
 from waitmark.sources.workspace import cached, output_folder
 from waitmark.streaming.runner import run_stream
 
-PROVINCE_YEAR = ["province_code", "fiscal_year"]
 GROUP_SCHEMA = "province_code string, fiscal_year int"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitmark.ingest.validation import validate_records
 from waitmark.ingest.wait_store import quarantined
@@ -57,7 +58,10 @@ class SubmissionLedger:
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Submissions that the ledger lists are ignored, which covers redeliveries and replayed batches."""
-        unseen = without_known(batch.distinct(), self._journal.history("entries", ENTRY_SCHEMA), "submission_id")
+        # The queue hands out rising ids, so this bound lets the scan skip nearly all of an old ledger.
+        not_older = F.col("submission_id") >= batch.selectExpr("min(submission_id)").scalar()
+        recent = self._journal.history("entries", ENTRY_SCHEMA).where(not_older)
+        unseen = without_known(batch.distinct(), recent, "submission_id")
         step = self._journal.begin()
         with cached(validate_records(unseen, WAITS, self._star)) as judged:
             step.write("quarantine", judged.where("reason IS NOT NULL"))
