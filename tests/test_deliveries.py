@@ -7,6 +7,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, duck
 from waitmark import open_star
 from waitmark.ingest.summary import ProvinceYearSummary, refresh_summary_incremental
 from waitmark.ingest.wait_store import WaitStore, insert_ignore_conflicts, upsert_wait_corrections
+from waitmark.reporting.dashboard import national_kpis
 from waitmark.sources.submissions import read_submissions
 from waitmark.specification import expected_sql
 from waitmark.streaming.ledger import stream_load_submissions
@@ -49,6 +50,8 @@ def test_merges_end_the_same_in_any_order_and_survive_a_stop(
     for _ in range(2):
         merged = upsert_wait_corrections(spark, awkward_data, target=str(tmp_path))
     assert_matches_sql(merged, expected_sql(upsert_wait_corrections), awkward_data)
+    overview = national_kpis(spark, WaitStore(spark, str(tmp_path), star).warehouse()).first()
+    assert overview.total_volume == sum(row.patient_count for row in merged.collect())
 
 
 def test_the_summary_resumes_with_the_next_month(spark, awkward_data, star, submissions, tmp_path, stop_at_commit):

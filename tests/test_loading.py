@@ -46,6 +46,12 @@ def test_a_strict_load_stops_at_the_first_bad_table_and_a_rerun_completes(spark,
     assert_loads_everything()
 
 
+def test_a_load_can_gather_statistics(spark, small_data):
+    report = load_star(spark, small_data, namespace="analyzed", analyze=True).where(f"table_name = '{WAITS.name}'")
+    details = dict(rows_of(spark.sql(f"DESCRIBE EXTENDED analyzed.{WAITS.name}"), "col_name", "data_type"))
+    assert details["Statistics"].endswith(f" {report.first().rows_loaded} rows")
+
+
 def test_nothing_is_replaced_while_a_file_is_absent(spark, tmp_path):
     (tmp_path / "dim_periods.csv").write_text("period_id,fiscal_year,fiscal_year_label\n1,2014,2014-15\n")
     load_tables(spark, str(tmp_path), str(tmp_path), [PERIODS])

@@ -8,6 +8,7 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 from waitmark import Star
+from waitmark.operators.columns import describe_columns, describe_numbers
 from waitmark.quality import checks, profiling
 from waitmark.schema import TABLES
 
@@ -92,8 +93,16 @@ def test_repeated_and_null_ids_count_beyond_the_first(spark):
 
 def test_nan_is_described_as_missing(spark):
     rows = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (2.0,)], "days double")
-    assert rows_of(profiling.describe_columns(rows)) == [("days", 1, "double", 2, 2)]
-    assert rows_of(profiling.describe_numbers(rows), "value_count", "mean_value", "q1_value") == [(2, 1.5, 1.25)]
+    assert rows_of(describe_columns(rows)) == [("days", 1, "double", 2, 2)]
+    assert rows_of(describe_numbers(rows), "value_count", "mean_value", "q1_value") == [(2, 1.5, 1.25)]
+
+
+def test_quartiles_are_exact_for_narrow_and_wide_columns_alike(spark):
+    rows = spark.range(30_001).selectExpr("id % 4 AS narrow", "id * id AS wide", "string(id) AS text")
+    assert sorted(rows_of(describe_numbers(rows), "column_name", "q1_value", "median_value", "q3_value")) == [
+        ("narrow", 0.0, 1.0, 2.0),
+        ("wide", 7_500.0**2, 15_000.0**2, 22_500.0**2),
+    ]
 
 
 def test_the_storage_report_agrees_with_the_file_system(spark, small_data, tmp_path):

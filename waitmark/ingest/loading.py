@@ -18,7 +18,7 @@ from waitmark.ingest.validation import validate_lines
 from waitmark.operators.conflicts import skip_conflicts
 from waitmark.operators.frames import run_each, union_all
 from waitmark.schema import DIMENSIONS, FACTS, FINANCIALS, HOSPITALS, TABLES, WAITS, Table
-from waitmark.sources.catalog import create_namespace, create_star_schema
+from waitmark.sources.catalog import analyze_tables, create_namespace, create_star_schema
 from waitmark.sources.files import Location, no_rows, table_path, write_table
 from waitmark.sources.landing import LINE_NO, Landing, LandingSource, open_landing
 from waitmark.sources.star import Star
@@ -51,22 +51,32 @@ class Loaded:
 
 
 def load_star(
-    spark: SparkSession, landing: LandingSource, *, namespace: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    landing: LandingSource,
+    *,
+    namespace: str,
+    target: str | None = None,
+    strict: bool = False,
+    analyze: bool = False,
 ) -> DataFrame:
     """Build the warehouse in a catalog namespace, and report what became of each table's rows.
 
     The files go to `target`, or else to the namespace's folder. In a `strict` load the first table
     with a rejected row stays empty, as do the tables after it, and `RejectedRows` is raised.
+    `analyze` ends the load by gathering statistics for the optimizer.
     """
     files = _require_files(open_landing(spark, landing), TABLES)
     folder = create_namespace(spark, namespace, target)
     _empty(spark, folder, TABLES)
     create_star_schema(spark, namespace, folder)
     try:
-        return union_all(loaded.report() for loaded in _fill(spark, files, folder, TABLES, strict))
+        outcomes = _fill(spark, files, folder, TABLES, strict)
     finally:
         for table in TABLES:
             spark.catalog.refreshTable(f"{namespace}.{table.name}")
+    if analyze:
+        analyze_tables(spark, namespace)
+    return union_all(outcome.report() for outcome in outcomes)
 
 
 def load_hospitals(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:

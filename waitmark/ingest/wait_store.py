@@ -58,6 +58,10 @@ class WaitStore:
             corrections.selectExpr(*WAITS.columns, "submission_id", "action")
         )
 
+    def warehouse(self) -> Star:
+        """The warehouse with these wait records, for any analysis or for writing out as a new one."""
+        return self._star.replacing(fact_wait_times=self.records().selectExpr(*WAITS.columns))
+
     def quarantine(self) -> DataFrame:
         return quarantined(self._journal)
 

@@ -4,9 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
-from waitmark.functions.text import literal
+from waitmark.functions.text import exprs, identifier, literal
+from waitmark.operators.frames import union_all
+from waitmark.operators.quantiles import exact_quantiles, histogram_quantiles, ranked
+from waitmark.sources.workspace import settle
+
+BY_COLUMN = ["column_name"]
+QUARTILES = {"q1_value": 25, "median_value": 50, "q3_value": 75}
+
+# A column whose type and range allow no more distinct values than this is counted into a histogram.
+HISTOGRAM_VALUES = 200_000
 
 
 def per_column(rows: DataFrame, statistics: Callable[[str], Mapping[str, str]]) -> DataFrame:
@@ -17,3 +28,66 @@ def per_column(rows: DataFrame, statistics: Callable[[str], Mapping[str, str]])
         return f"struct({literal(column)} AS column_name, {figures})"
 
     return rows.selectExpr(f"array({', '.join(map(described, rows.columns))}) AS columns").selectExpr("inline(columns)")
+
+
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """Tables that came through pandas mark a missing number with NaN, which Spark counts as a value."""
+    floats = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
+    return rows.replace(float("nan"), None, floats) if floats else rows
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column's position, type, and numbers of values and nulls."""
+    types = dict(rows.dtypes)
+
+    def figures(column: str) -> dict[str, str]:
+        return {
+            "position": str(list(types).index(column) + 1),
+            "data_type": literal(types[column]),
+            "non_null_count": f"count({identifier(column)})",
+            "null_count": f"count(*) - count({identifier(column)})",
+        }
+
+    return per_column(nan_as_null(rows), figures)
+
+
+def describe_numbers(rows: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
+    fields = [field for field in rows.schema if isinstance(field.dataType, NumericType)]
+    names = [field.name for field in fields]
+    rows = nan_as_null(rows).selectExpr(*map(identifier, names))
+
+    def figures(column: str) -> dict[str, str]:
+        functions = {"copies": "count", "mean_value": "avg", "std_value": "stddev", "low": "min", "high": "max"}
+        return {name: f"{function}(double({identifier(column)}))" for name, function in functions.items()}
+
+    moments = settle(per_column(rows, figures))
+    extents = moments.take(len(fields))
+    few = [field.name for field, extent in zip(fields, extents, strict=True) if _has_few_values(field.dataType, extent)]
+    many = [name for name in names if name not in few]
+    quartiles = []
+    if few:
+        histograms = union_all(_histogram(rows, name) for name in few)
+        quartiles.append(histogram_quantiles(ranked(histograms, BY_COLUMN), BY_COLUMN, QUARTILES))
+    if many:
+        stacked = ", ".join(f"{literal(name)}, double({identifier(name)})" for name in many)
+        values = rows.selectExpr(f"stack({len(many)}, {stacked}) AS (column_name, value)")
+        wide = moments.where(F.col("column_name").isin(many))
+        quartiles.append(exact_quantiles(values, BY_COLUMN, "value", QUARTILES, extents=wide))
+    return (
+        moments.join(union_all(quartiles), BY_COLUMN, "left")
+        .withColumnsRenamed({"copies": "value_count", "low": "min_value", "high": "max_value"})
+        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    )
+
+
+def _has_few_values(kind: DataType, extent: Row) -> bool:
+    if extent.copies == 0:
+        return True
+    is_exact = not isinstance(kind, DoubleType | FloatType)
+    return is_exact and (extent.high - extent.low) * 10 ** getattr(kind, "scale", 0) <= HISTOGRAM_VALUES
+
+
+def _histogram(rows: DataFrame, column: str) -> DataFrame:
+    counts = rows.selectExpr(f"{identifier(column)} AS value").groupBy("value").agg(*exprs("count(*) AS copies"))
+    return counts.selectExpr(f"{literal(column)} AS column_name", "double(value) AS value", "copies")

@@ -20,9 +20,6 @@ from waitmark.sources.workspace import settle
 BUCKETS = 8192
 SORTABLE_ROWS = 10_000
 
-# Up to this many open spans, their groups are named in a filter on the values.
-LISTED_SPANS = 256
-
 EXTENT = ("min(value) AS low", "max(value) AS high", "count(value) AS copies")
 
 
@@ -45,6 +42,12 @@ def quantile(percent: int, over: str = "") -> str:
     return f"({lower} + ({upper} - {lower}) * {weight})"
 
 
+def histogram_quantiles(histogram: DataFrame, by: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+    """Named quantiles for each group of a ranked histogram."""
+    results = (f"{quantile(percent)} AS {name}" for name, percent in percents.items())
+    return histogram.groupBy(*by).agg(*exprs(*results))
+
+
 def exact_quantiles(
     rows: DataFrame,
     by: Sequence[str],
@@ -72,16 +75,11 @@ def exact_quantiles(
     while not (wide := spans.where("low < high")).isEmpty():
         narrower = _cut(values, wide, by, sortable_rows).where(wanted)
         spans = settle(spans.where("low = high").unionByName(narrower))
-    results = (f"{quantile(percent)} AS {name}" for name, percent in percents.items())
-    return spans.withColumnRenamed("low", "value").groupBy(*by).agg(*exprs(*results))
+    return histogram_quantiles(spans.withColumnRenamed("low", "value"), by, percents)
 
 
 def _cut(values: DataFrame, spans: DataFrame, by: Sequence[str], sortable_rows: int) -> DataFrame:
     """Cut each span into a smaller span per bucket, or per value once it is small."""
-    few = spans.select(by[0]).take(LISTED_SPANS + 1)
-    if len(few) <= LISTED_SPANS:
-        # As a filter, unlike a join, this keeps the finished groups from being read at all.
-        values = values.where(F.col(by[0]).isin({group for (group,) in few}))
     span = [*by, "before", "total"]
     # The two ends get buckets of their own, so a span shrinks even if it is infinitely wide.
     bucket = f"""CASE WHEN copies <= {sortable_rows} THEN value WHEN value = low THEN -1 WHEN value = high THEN -2

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from waitmark.functions.cells import filled
 from waitmark.functions.labels import size_label
-from waitmark.functions.text import exprs, identifier, literal
-from waitmark.operators.columns import per_column
+from waitmark.functions.text import exprs, identifier
+from waitmark.operators.columns import describe_columns, describe_numbers, per_column
 from waitmark.operators.frames import run_each, union_all
-from waitmark.operators.quantiles import exact_quantiles
 from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.files import table_path, write_table
 from waitmark.sources.landing import LandingSource, open_landing
 from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import output_folder, settle
+from waitmark.sources.workspace import output_folder
 
 # The large tables with an id of their own, which get a closer look.
 MAIN_TABLES = (WAITS, HOSPITALS)
@@ -25,12 +23,6 @@ def _of_table(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{name}' AS table_name", "*")
 
 
-def nan_as_null(rows: DataFrame) -> DataFrame:
-    """Tables that came through pandas mark a missing number with NaN, which Spark counts as a value."""
-    floats = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    return rows.replace(float("nan"), None, floats) if floats else rows
-
-
 def profile_landing_files(spark: SparkSession, landing: LandingSource) -> DataFrame:
     """Each landing column's missing and filled cells, with its file's shape.
 
@@ -72,20 +64,6 @@ def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """Each column's position, type, and numbers of values and nulls."""
-    types = dict(rows.dtypes)
-    return per_column(
-        nan_as_null(rows),
-        lambda column: {
-            "position": str(list(types).index(column) + 1),
-            "data_type": literal(types[column]),
-            "non_null_count": f"count({identifier(column)})",
-            "null_count": f"count(*) - count({identifier(column)})",
-        },
-    )
-
-
 def column_info(spark: SparkSession, source: Source) -> DataFrame:
     """The position, type and number of values of every column of every table."""
     star = open_star(spark, source)
@@ -113,31 +91,6 @@ def duplicate_key_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def describe_numbers(rows: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    numbers = nan_as_null(rows).selectExpr(*(f"double({identifier(name)}) AS {identifier(name)}" for name in names))
-
-    def figures(column: str) -> dict[str, str]:
-        functions = {"copies": "count", "mean_value": "avg", "std_value": "stddev", "low": "min", "high": "max"}
-        aggregates = {name: f"{function}({identifier(column)})" for name, function in functions.items()}
-        return {"position": str(names.index(column)), **aggregates}
-
-    moments = settle(per_column(numbers, figures))
-    # One scan per column, so that a column drops out of the later passes once its quartiles are found.
-    values = union_all(
-        numbers.selectExpr(f"{position} AS position", f"{identifier(name)} AS number")
-        for position, name in enumerate(names)
-    )
-    percents = {"q1_value": 25, "median_value": 50, "q3_value": 75}
-    quartiles = exact_quantiles(values, ["position"], "number", percents, extents=moments)
-    return (
-        moments.join(quartiles, "position", "left")
-        .withColumnsRenamed({"copies": "value_count", "low": "min_value", "high": "max_value"})
-        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *percents, "max_value")
-    )
-
-
 def numeric_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The distribution of each numeric column of the wait records, unrounded."""
     return describe_numbers(open_star(spark, source).waits)

@@ -19,7 +19,7 @@ class Journal:
         self._spark = spark
         self._folder = folder
         markers = (name.split(".") for name in Location(spark, f"{folder}/_commits").children())
-        self._steps = {int(number): parts for number, *parts in markers}
+        self._steps = {int(number): parts for number, *parts in markers if number.isdigit()}
 
     @property
     def last_step(self) -> int:
@@ -27,6 +27,7 @@ class Journal:
         return max(self._steps, default=-1)
 
     def has(self, part: str) -> bool:
+        """Whether any step wrote the part."""
         return bool(self._paths(part))
 
     def history(self, part: str, schema: str) -> DataFrame:
@@ -38,9 +39,11 @@ class Journal:
         return self._read(self._paths(part)[-1:], schema)
 
     def begin(self, number: int | None = None) -> Step:
+        """Start the next step, or the one with a given later number."""
         return Step(self._folder, self.last_step + 1 if number is None else number)
 
     def commit(self, step: Step) -> None:
+        """Make all of the step's parts visible. The marker's name lists them."""
         marker = ".".join([f"{step.number:08d}", *step.parts])
         Location(self._spark, f"{self._folder}/_commits/{marker}").create_empty_file()
         self._steps[step.number] = step.parts

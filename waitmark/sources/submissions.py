@@ -37,4 +37,6 @@ def stream_submissions(spark: SparkSession, path: str, batch_bytes: int = MICRO_
         # A file stream takes a single file only if it is written as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(SUBMISSION_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SUBMISSION_SCHEMA).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.parquet(path)
