@@ -106,7 +106,7 @@ def test_without_any_history_the_chance_is_even(spark):
     assert rows_of(benchmark_miss_error(spark, star_of(spark, [wait(year=2023, pct=50)]))) == [(2023, 1, 0.25, 0.25)]
 
 
-@pytest.mark.parametrize("data", ["small_data", "medium_data"])
+@pytest.mark.parametrize("data", ["small_data", "medium_data", "awkward_data"])
 def test_peer_groups_are_tight_and_hold_their_nearest_hospitals(spark, request, data):
     folder = request.getfixturevalue(data)
     rows = hospital_peer_groups(spark, folder).collect()

@@ -105,8 +105,8 @@ def test_quartiles_are_exact_for_narrow_and_wide_columns_alike(spark):
     ]
 
 
-def test_the_storage_report_agrees_with_the_file_system(spark, small_data, tmp_path):
-    star = Star.from_parquet(spark, small_data)
+def test_the_storage_report_agrees_with_the_file_system(spark, small_data, awkward_data, tmp_path):
+    star = Star.from_parquet(spark, awkward_data)
     for table in TABLES:
         rows = star.table(table).where("false" if table.name == "dim_periods" else "true")
         rows.repartition(2).write.parquet(f"{tmp_path}/{table.name}.parquet", partitionBy=table.divided_by)

@@ -9,6 +9,7 @@ from waitmark.analyses import hospitals, provinces, records, trends
 from waitmark.cli import jobs
 from waitmark.ingest.validation import validate_lines
 from waitmark.operators.dimensions import waits_where
+from waitmark.operators.joins import narrow_to
 from waitmark.operators.sizing import spread
 from waitmark.schema import PERIODS, TABLES
 from waitmark.sources.landing import Landing
@@ -66,6 +67,12 @@ def test_wait_thresholds_reach_the_scan(spark, small_data, query):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(p90_wait_days", plan_of(query(spark, small_data)))
 
 
+def test_a_batchs_range_of_ids_reaches_the_scan_of_a_large_table(spark, small_data, without_broadcasts):
+    batch = spark.range(50, 60).toDF("record_id")
+    narrowed = narrow_to(open_star(spark, small_data).waits, batch, "record_id")
+    assert "GreaterThanOrEqual(record_id,50), LessThanOrEqual(record_id,59)" in plan_of(narrowed)
+
+
 def test_only_the_totals_in_use_are_read(spark, small_data):
     assert "ReadSchema: struct<period_id:bigint,patient_count:int>" in plan_of(
         trends.cumulative_patients(spark, small_data)

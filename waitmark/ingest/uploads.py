@@ -71,7 +71,7 @@ class UploadStaging:
         return self._journal.history("records", STAGED_SCHEMA)
 
     def load(self, files: DataFrame) -> None:
-        """Judge the files not seen before. Their verdicts and their records become visible together."""
+        """Validate the files not seen before. Their verdicts and their records become visible together."""
         unseen = files.join(self.verdicts(), "file_id", "left_anti")
         step = self._journal.begin()
         with cached(_converted_lines(unseen)) as lines:

@@ -61,8 +61,15 @@ def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str, grows:
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """Prepare a large table for a join with a batch: a small batch's keys filter it before its shuffle."""
+    """Drop rows of a stored table that cannot match a batch, ahead of a join between the two.
+
+    The batch's range of keys lets the scan skip row groups, which with rising ids is nearly all of
+    them. If the keys themselves can be broadcast, they filter what is left before any shuffle.
+    """
     keys = batch.select(*key)
+    if not fits_broadcast(stored):
+        low, high = keys.agg(F.min(key[0]), F.max(key[0])).first()
+        stored = stored.where(F.col(key[0]).between(low, high))
     return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
 
 

@@ -25,6 +25,7 @@ from waitmark.sources.workspace import cached, output_folder
 from waitmark.streaming.runner import run_stream
 
 GROUP_SCHEMA = "province_code string, fiscal_year int"
+VERSION_SCHEMA = f"{SUBMISSION_SCHEMA}, {GROUP_SCHEMA}"
 
 
 class LiveIndicators:
@@ -50,10 +51,10 @@ class LiveIndicators:
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Only strictly later versions are accepted, which covers redeliveries and replayed batches."""
         valid = validate_records(batch, WAITS, self._star).where("reason IS NULL").drop("reason")
-        history = self._journal.history("versions", f"{SUBMISSION_SCHEMA}, {GROUP_SCHEMA}")
+        history = narrow_to(self._journal.history("versions", VERSION_SCHEMA), batch, "record_id")
         offered = last_per_key(valid, ["record_id"], VERSION_ORDER)
         step = self._journal.begin()
-        with cached(newer_versions(offered, narrow_to(history, batch, "record_id"))) as newer:
+        with cached(newer_versions(offered, history)) as newer:
             placed = attach(newer, self._star, HOSPITALS, "province_code")
             accepted = step.write("versions", attach(placed, self._star, PERIODS, "fiscal_year"))
         replaced = last_per_key(history.join(accepted, "record_id", "left_semi"), ["record_id"], VERSION_ORDER)

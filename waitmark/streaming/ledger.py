@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waitmark.ingest.validation import validate_records
 from waitmark.ingest.wait_store import quarantined
@@ -58,10 +57,7 @@ class SubmissionLedger:
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Submissions that the ledger lists are ignored, which covers redeliveries and replayed batches."""
-        # The queue hands out rising ids, so this bound lets the scan skip nearly all of an old ledger.
-        not_older = F.col("submission_id") >= batch.selectExpr("min(submission_id)").scalar()
-        recent = self._journal.history("entries", ENTRY_SCHEMA).where(not_older)
-        unseen = without_known(batch.distinct(), recent, "submission_id")
+        unseen = without_known(batch.distinct(), self._journal.history("entries", ENTRY_SCHEMA), "submission_id")
         step = self._journal.begin()
         with cached(validate_records(unseen, WAITS, self._star)) as judged:
             step.write("quarantine", judged.where("reason IS NOT NULL"))
@@ -69,19 +65,17 @@ class SubmissionLedger:
                 winners = contests.where("wins")
                 step.write("loaded", winners.selectExpr(*batch.columns))
                 step.write("displaced", winners.where("holder IS NOT NULL").selectExpr("holder.submission_id"))
-                verdicts = contests.selectExpr("record_id", "stored", "if(wins, submission_id, NULL) AS winner")
-                outcome = """CASE WHEN rejected THEN 'rejected' WHEN stored THEN 'already_stored'
-                                  WHEN submission_id = winner THEN 'loaded' ELSE 'duplicate' END"""
-                submissions = judged.selectExpr("submission_id", "record_id", "reason IS NOT NULL AS rejected")
-                decided = lookup(submissions, verdicts, "record_id", "left")
-                step.write("entries", decided.selectExpr("submission_id", "record_id", f"{outcome} AS outcome"))
+                step.write("entries", _outcomes(judged, contests))
         self._journal.commit(step)
 
     def _displaced(self) -> DataFrame:
         return self._journal.history("displaced", "submission_id bigint")
 
     def _contest(self, valid: DataFrame) -> DataFrame:
-        """Each record's earliest submission in the batch, and whether it `wins` against what is stored."""
+        """Each record's earliest submission in the batch, and whether it `wins`.
+
+        It loses if the record is `stored` in the warehouse, or its `holder` from a past batch came earlier.
+        """
         stored = narrow_to(self._star.waits, valid, "record_id").selectExpr("record_id", "true AS stored")
         holders = narrow_to(self.loaded(), valid, "record_id").selectExpr("record_id", f"{ARRIVAL_ORDER} AS holder")
         return (
@@ -92,6 +86,17 @@ class SubmissionLedger:
         )
 
 
+def _outcomes(judged: DataFrame, contests: DataFrame) -> DataFrame:
+    submissions = judged.selectExpr("submission_id", "record_id", "reason IS NOT NULL AS rejected")
+    results = contests.selectExpr("record_id", "stored", "if(wins, submission_id, NULL) AS winner")
+    return lookup(submissions, results, "record_id", "left").selectExpr(
+        "submission_id",
+        "record_id",
+        """CASE WHEN rejected THEN 'rejected' WHEN stored THEN 'already_stored'
+                WHEN submission_id = winner THEN 'loaded' ELSE 'duplicate' END AS outcome""",
+    )
+
+
 def stream_load_submissions(
     spark: SparkSession,
     source: Source,
