@@ -36,14 +36,15 @@ def hospital_wait_ranks(spark: SparkSession, source: Source, *, code: str = "HIP
     )
     numbered = with_position(waits, "province_code", [F.desc("wait"), "hospital_id"])
     # Ranks depend on the wait alone, and waits rounded to a tenth of a day take few distinct values.
+    in_province = "OVER (PARTITION BY province_code ORDER BY wait DESC)"
     ranks = (
         numbered.groupBy("province_code", "wait")
-        .agg(*exprs("count(*) AS tied", "min(position) AS rank_in_province"))
+        .agg(F.expr("count(*) AS tied"))
         .selectExpr(
             "province_code",
             "wait",
-            "rank_in_province",
-            "dense_rank() OVER (PARTITION BY province_code ORDER BY wait DESC) AS dense_rank",
+            f"1 + sum(tied) {in_province} - tied AS rank_in_province",
+            f"dense_rank() {in_province} AS dense_rank",
             "1 + sum(tied) OVER (ORDER BY wait DESC) - sum(tied) OVER (PARTITION BY wait) AS national_rank",
         )
     )

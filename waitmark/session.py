@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A report pack or a micro-batch generates more classes than the default of 100 keeps for the next run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
