@@ -17,6 +17,7 @@ from waitmark.analyses import (
     trends,
 )
 from waitmark.reporting import dashboard, slices, views
+from waitmark.sources.files import write_table
 
 
 def test_compliance_bands_include_their_lower_edge(spark):
@@ -235,6 +236,14 @@ def test_the_wide_heat_map_holds_the_same_cells_as_the_long_one(spark, awkward_d
     assert cells == rows_of(provinces.province_year_matrix(spark, awkward_data))
 
 
+def test_the_wide_heat_map_can_be_stored_whatever_the_labels(spark, tmp_path):
+    star = star_of(spark, [wait(year=year, pct=year - 2000) for year in (2014, 2015, 2016)])
+    relabelled = star.periods.replace({"2014-15": "fy", "2015-16": "FY", "2016-17": ""})
+    wide = provinces.province_year_matrix_wide(spark, star.replacing(dim_periods=relabelled))
+    stored = write_table(wide, str(tmp_path), "matrix")
+    assert stored.first().asDict() == {"province_code": "ON", "": 16.0, "FY": 15.0, "fy'": 14.0}
+
+
 def test_the_calendar_runs_past_the_century(spark):
     calendar = trends.fiscal_calendar(spark, star_of(spark, [], financials=[finances(year=2099)]))
     assert rows_of(calendar)[-1] == (86, 2099, "2099-00", False, False)

@@ -160,12 +160,17 @@ def province_year_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def province_year_matrix_wide(spark: SparkSession, source: Source) -> DataFrame:
-    """The compliance heat map with a row per province and a column per year label, ascending."""
+    """The compliance heat map with a row per province and a column per year label, ascending.
+
+    Column names ignore case, so a label that differs from an earlier one only in case gets an apostrophe.
+    """
     cells = settle(province_year_matrix(spark, source))
     labels = cells.agg(F.expr("sort_array(collect_set(fiscal_year_label))")).first()[0]
+    folded = [label.lower() for label in labels]
+    names = {label: label + "'" * folded[:index].count(label.lower()) for index, label in enumerate(labels)}
     return (
         cells.groupBy("province_code")
         .agg(F.expr("map_from_entries(collect_list(struct(fiscal_year_label, avg_benchmark_pct))) AS by_label"))
-        .selectExpr("province_code", *(f"by_label[{literal(label)}] AS {identifier(label)}" for label in labels))
+        .selectExpr("province_code", *(f"by_label[{literal(label)}] AS {identifier(names[label])}" for label in labels))
         .orderBy("province_code")
     )

@@ -9,6 +9,7 @@ from waitmark.functions.csv_text import split_cells, split_lines
 from waitmark.functions.text import exprs, literals
 from waitmark.ingest.validation import cell, convert_cells, line_faults, reason
 from waitmark.operators.joins import lookup
+from waitmark.operators.sizing import spread
 from waitmark.schema import WAITS
 from waitmark.sources.files import table_path
 from waitmark.sources.journal import Journal
@@ -24,7 +25,7 @@ STAGED_SCHEMA = f"file_id bigint, row_no int, {WAITS.schema}"
 
 
 def _read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(UPLOAD_SCHEMA).parquet(table_path(folder, "wait_files"))
+    return spread(spark.read.schema(UPLOAD_SCHEMA).parquet(table_path(folder, "wait_files")))
 
 
 def _converted_lines(files: DataFrame) -> DataFrame:

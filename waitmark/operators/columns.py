@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,15 +19,21 @@ QUARTILES = {"q1_value": 25, "median_value": 50, "q3_value": 75}
 # A column whose type and range allow no more distinct values than this is counted into a histogram.
 HISTOGRAM_VALUES = 200_000
 
+SKETCH_BITS = 14
+SKETCH_SHARDS = 512
 
-def per_column(rows: DataFrame, statistics: Callable[[str], Mapping[str, str]]) -> DataFrame:
+
+def per_column(
+    rows: DataFrame, statistics: Callable[[str], Mapping[str, str]], columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per column: `column_name` and the named aggregates for that column, all from one scan."""
 
     def described(column: str) -> str:
         figures = ", ".join(f"{aggregate} AS {name}" for name, aggregate in statistics(column).items())
         return f"struct({literal(column)} AS column_name, {figures})"
 
-    return rows.selectExpr(f"array({', '.join(map(described, rows.columns))}) AS columns").selectExpr("inline(columns)")
+    descriptions = ", ".join(map(described, columns or rows.columns))
+    return rows.selectExpr(f"array({descriptions}) AS columns").selectExpr("inline(columns)")
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -51,6 +57,37 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     return per_column(nan_as_null(rows), figures)
 
 
+def sketch_columns(rows: DataFrame) -> DataFrame:
+    """Each column's nulls, its range as text, and its distinct values to a standard error below 1%.
+
+    The tasks' sketches are merged in shards first, as there can be too many for one task to take in.
+    """
+    numbers = {column: number for number, column in enumerate(rows.columns)}
+    partials = ["count(*) AS size"]
+    for column, number in numbers.items():
+        value = identifier(column)
+        partials += [
+            f"count_if({value} IS NULL) AS nulls_{number}",
+            f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS}) AS sketch_{number}",
+            f"min({value}) AS low_{number}",
+            f"max({value}) AS high_{number}",
+        ]
+    shards = rows.groupBy(F.spark_partition_id() % SKETCH_SHARDS).agg(*exprs(*partials))
+
+    def figures(column: str) -> dict[str, str]:
+        number = numbers[column]
+        return {
+            "row_count": "coalesce(sum(size), 0)",
+            "null_count": f"coalesce(sum(nulls_{number}), 0)",
+            "null_share": f"sum(nulls_{number}) / sum(size)",
+            "distinct_estimate": f"hll_sketch_estimate(hll_union_agg(sketch_{number}))",
+            "min_value": f"string(min(low_{number}))",
+            "max_value": f"string(max(high_{number}))",
+        }
+
+    return per_column(shards, figures, list(numbers))
+
+
 def describe_numbers(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
     fields = [field for field in rows.schema if isinstance(field.dataType, NumericType)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitmark.functions.cells import filled
 from waitmark.functions.labels import size_label
 from waitmark.functions.text import exprs, identifier
-from waitmark.operators.columns import describe_columns, describe_numbers, per_column
+from waitmark.operators.columns import describe_columns, describe_numbers, per_column, sketch_columns
 from waitmark.operators.frames import run_each, union_all
 from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.files import table_path, write_table
@@ -97,24 +97,9 @@ def numeric_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def column_statistics(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Store and return the null share, range and estimated distinct values of the main tables' columns.
-
-    The estimate has a standard error below 1%, and spares a shuffle of every column.
-    """
+    """Store and return the null share, range and estimated distinct values of the main tables' columns."""
     star = open_star(spark, source)
-
-    def figures(column: str) -> dict[str, str]:
-        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), 14)"
-        return {
-            "row_count": "count(*)",
-            "null_count": f"count(*) - count({column})",
-            "null_share": f"try_divide(count(*) - count({column}), count(*))",
-            "distinct_estimate": f"hll_sketch_estimate({sketch})",
-            "min_value": f"string(min({column}))",
-            "max_value": f"string(max({column}))",
-        }
-
-    statistics = union_all(_of_table(table.name, per_column(star.table(table), figures)) for table in MAIN_TABLES)
+    statistics = union_all(_of_table(table.name, sketch_columns(star.table(table))) for table in MAIN_TABLES)
     return write_table(statistics, output_folder(spark, target, "statistics"), "column_statistics")
 
 
