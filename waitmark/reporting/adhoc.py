@@ -10,16 +10,22 @@ from waitmark.reporting.views import VIEWS
 from waitmark.schema import TABLES
 from waitmark.sources.star import Source, open_star
 
-# What is answered when no query is given: how each province's hospitals and spending divide by grade.
-SPENDING_BY_GRADE = """
-    WITH spending AS (
-        SELECT hospital_id, sum(actual_spend_cad) AS spend FROM fact_financials GROUP BY hospital_id
+# What is answered when no query is given: how each year's urgent care divides among hospitals by grade.
+# The procedures are a code list of fixed length, so they can be broadcast at any scale.
+URGENT_CARE_BY_GRADE = """
+    WITH urgent AS (
+        SELECT /*+ BROADCAST(dim_procedures) */ hospital_id, period_id, sum(patient_count) AS patients
+        FROM fact_wait_times JOIN dim_procedures USING (procedure_id)
+        WHERE complexity = 'urgent'
+        GROUP BY hospital_id, period_id
     )
-    SELECT province_code, performance_grade, count(*) AS hospitals,
-           sum(total_patients_10yr) AS total_patients, sum(spend) AS total_spend_cad
-    FROM vw_hospital_performance_card
-    LEFT JOIN spending USING (hospital_id)
-    GROUP BY province_code, performance_grade
+    SELECT dim_periods.fiscal_year, performance_grade, count(*) AS hospitals,
+           sum(patients) AS urgent_patients, sum(or_rooms) AS operating_rooms
+    FROM urgent
+    LEFT JOIN fact_financials USING (hospital_id, period_id)
+    JOIN vw_hospital_performance_card USING (hospital_id)
+    JOIN dim_periods USING (period_id)
+    GROUP BY dim_periods.fiscal_year, performance_grade
 """
 
 
@@ -37,7 +43,7 @@ def adhoc_sql(
     spark: SparkSession,
     source: Source,
     *,
-    query: str = SPENDING_BY_GRADE,
+    query: str = URGENT_CARE_BY_GRADE,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Answer a query over the tables and views by name, binding `parameters` to its `:name` markers.
