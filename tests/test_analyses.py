@@ -84,6 +84,15 @@ def test_tied_hospitals_share_ranks_and_unknown_waits_lead(spark):
     ]
 
 
+def test_a_tie_that_spans_many_tasks_still_shares_one_rank(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    star = star_of(spark, [wait(number, p90=50 if number <= 300 else 40) for number in range(1, 401)])
+    ranks = ("hospital_id", "row_num_in_province", "rank_in_province", "dense_rank_in_province", "national_rank")
+    assert rows_of(rankings.hospital_wait_ranks(spark, star), *ranks) == [
+        (number, number, *((1, 1, 1) if number <= 300 else (301, 2, 301))) for number in range(1, 401)
+    ]
+
+
 @pytest.mark.parametrize(("best_last", "label"), [(False, rankings.PRIORITY_LABEL), (True, rankings.MODEL_LABEL)])
 def test_quartiles_give_spare_hospitals_to_the_first_runs(spark, best_last, label):
     waits = [wait(number, pct=10 * number, patients=number) for number in range(1, 7) for _ in range(20)]

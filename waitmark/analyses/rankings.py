@@ -36,20 +36,21 @@ def hospital_wait_ranks(spark: SparkSession, source: Source, *, code: str = "HIP
     )
     numbered = with_position(waits, "province_code", [F.desc("wait"), "hospital_id"])
     # Ranks depend on the wait alone, and waits rounded to a tenth of a day take few distinct values.
+    # A tie that spans several ranges is kept apart by range, so that the join back stays even.
+    tie = ["province_code", "wait", "range_id"]
     in_province = "OVER (PARTITION BY province_code ORDER BY wait DESC)"
     ranks = (
-        numbered.groupBy("province_code", "wait")
+        numbered.groupBy(*tie)
         .agg(F.expr("count(*) AS tied"))
         .selectExpr(
-            "province_code",
-            "wait",
-            f"1 + sum(tied) {in_province} - tied AS rank_in_province",
+            *tie,
+            f"1 + sum(tied) {in_province} - sum(tied) OVER (PARTITION BY province_code, wait) AS rank_in_province",
             f"dense_rank() {in_province} AS dense_rank",
             "1 + sum(tied) OVER (ORDER BY wait DESC) - sum(tied) OVER (PARTITION BY wait) AS national_rank",
         )
     )
     return (
-        numbered.join(ranks, ["province_code", "wait"])
+        numbered.join(ranks, tie)
         .selectExpr(
             *hospital,
             "avg_p90_wait",

@@ -11,29 +11,29 @@ from waitmark.sources.workspace import materialize
 
 
 def with_position(rows: DataFrame, within: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, from 1 within each group, and `group_size`. The order must leave no ties.
+    """Add `position`, from 1 within each group, `group_size` and `range_id`. The order must leave no ties.
 
     A plain window would sort a whole group in one task. Here the rows are cut into even ranges, each
     range is numbered on its own, and the sizes of the ranges before it are added. The cut is stored,
     because its bounds come from a sample and would differ if it were computed twice.
     """
-    ranged = materialize(rows.repartitionByRange(within, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(within, *order).withColumn("range_id", F.spark_partition_id()))
     offsets = (
-        ranged.groupBy(within, "_range")
+        ranged.groupBy(within, "range_id")
         .agg(F.expr("count(*) AS size"))
         .selectExpr(
             within,
-            "_range",
-            f"sum(size) OVER (PARTITION BY {within} ORDER BY _range) - size AS _offset",
+            "range_id",
+            f"sum(size) OVER (PARTITION BY {within} ORDER BY range_id) - size AS _offset",
             f"sum(size) OVER (PARTITION BY {within}) AS group_size",
         )
     )
-    in_range = F.row_number().over(Window.partitionBy(within, "_range").orderBy(*order))
+    in_range = F.row_number().over(Window.partitionBy(within, "range_id").orderBy(*order))
     return (
         ranged.withColumn("position", in_range)
-        .join(offsets, [within, "_range"])
+        .join(offsets, [within, "range_id"])
         .withColumn("position", F.expr("_offset + position"))
-        .drop("_range", "_offset")
+        .drop("_offset")
     )
 
 
