@@ -96,8 +96,9 @@ def _procedures():
         ("hip_rep", "Décompression", "All", -8),
         ("UNUSED", "Scope", "Unused", 77),
     ]
+    complexities = ["low", "high", "urgent"]
     return [
-        _row(PROCEDURES, number, code, name, category, target // 2, target, "low", number % 2 == 0)
+        _row(PROCEDURES, number, code, name, category, target // 2, target, complexities[number % 3], number % 2 == 0)
         for number, (code, name, category, target) in enumerate(listed, 1)
     ]
 

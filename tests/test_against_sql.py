@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duck
 from waitmark.cli import jobs
 from waitmark.specification import expected_sql
 
@@ -37,3 +37,9 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_no_comparison_passes_by_being_empty(request, data):
+    connection = duck(request.getfixturevalue(data))
+    assert [name for name, query in STATED.items() if not connection.sql(expected_sql(query)).limit(1).fetchall()] == []

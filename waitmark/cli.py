@@ -24,6 +24,12 @@ Job = Callable[..., DataFrame]
 
 # What a job's folder holds, by the name of its parameter.
 FOLDERS = {"source": "the warehouse folder", "landing": "the folder of landing files", "folder": "the input folder"}
+SHARED_OPTIONS = {
+    "target": "folder for what the job stores (default: a new one in the checkpoint folder)",
+    "namespace": "catalog namespace of the tables and views",
+    "queue": "Parquet file or folder of submissions (default: the one in the warehouse folder)",
+    "every": "keep running at this interval, such as '1 minute', instead of stopping when caught up",
+}
 WRITERS = {"parquet": write_table, "csv": write_csv}
 
 
@@ -85,11 +91,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
     elif kind:
         required = parameter.default is parameter.empty
+        default = None if required or parameter.default is None else f"default: {parameter.default}".replace("%", "%%")
         command.add_argument(
             flag,
             type=kind,
             nargs="+" if typing.get_origin(hint) is Sequence else None,
             required=required,
             default=argparse.SUPPRESS,
-            help=None if required or parameter.default is None else f"default: {parameter.default}".replace("%", "%%"),
+            help=SHARED_OPTIONS.get(parameter.name, default),
         )

@@ -44,6 +44,7 @@ def line_faults(table: Table) -> dict[str, str]:
 
 
 def reason(faults: Mapping[str, str]) -> str:
+    """The faults that are not null as one text, or null if there are none."""
     listed = ", ".join(f"'{subject}: ' || {rule}" for subject, rule in faults.items())
     return f"nullif(concat_ws('; ', {listed}), '')"
 

@@ -90,8 +90,7 @@ def sketch_columns(rows: DataFrame) -> DataFrame:
 
 def describe_numbers(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    fields = [field for field in rows.schema if isinstance(field.dataType, NumericType)]
-    names = [field.name for field in fields]
+    names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     rows = nan_as_null(rows).selectExpr(*map(identifier, names))
 
     def figures(column: str) -> dict[str, str]:
@@ -99,9 +98,18 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
         return {name: f"{function}(double({identifier(column)}))" for name, function in functions.items()}
 
     moments = settle(per_column(rows, figures))
-    extents = moments.take(len(fields))
-    few = [field.name for field, extent in zip(fields, extents, strict=True) if _has_few_values(field.dataType, extent)]
-    many = [name for name in names if name not in few]
+    return (
+        moments.join(_quartiles(rows, moments), BY_COLUMN, "left")
+        .withColumnsRenamed({"copies": "value_count", "low": "min_value", "high": "max_value"})
+        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    )
+
+
+def _quartiles(rows: DataFrame, extents: DataFrame) -> DataFrame:
+    """One pass makes the histogram of a column with few values. The others are narrowed down in several."""
+    known = extents.take(len(rows.columns))
+    few = [extent.column_name for extent in known if _has_few_values(rows.schema[extent.column_name].dataType, extent)]
+    many = [name for name in rows.columns if name not in few]
     quartiles = []
     if few:
         histograms = union_all(_histogram(rows, name) for name in few)
@@ -109,13 +117,9 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
     if many:
         stacked = ", ".join(f"{literal(name)}, double({identifier(name)})" for name in many)
         values = rows.selectExpr(f"stack({len(many)}, {stacked}) AS (column_name, value)")
-        wide = moments.where(F.col("column_name").isin(many))
+        wide = extents.where(F.col("column_name").isin(many))
         quartiles.append(exact_quantiles(values, BY_COLUMN, "value", QUARTILES, extents=wide))
-    return (
-        moments.join(union_all(quartiles), BY_COLUMN, "left")
-        .withColumnsRenamed({"copies": "value_count", "low": "min_value", "high": "max_value"})
-        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
-    )
+    return union_all(quartiles)
 
 
 def _has_few_values(kind: DataType, extent: Row) -> bool:

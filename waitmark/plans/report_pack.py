@@ -56,6 +56,7 @@ SHARED_TOTALS = (
     ("procedure_id", "period_id"),
     ("province_code", "urban_rural", "procedure_id", "period_id"),
     ("hospital_id",),
+    ("hospital_id", "period_id"),
 )
 
 
