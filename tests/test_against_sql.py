@@ -23,7 +23,7 @@ def comparisons(request, spark):
     """The outcome for every selected query. Jobs on small tables mostly wait, so they run side by side."""
     data, threshold = CASES[request.param]
     folder = request.getfixturevalue(data)
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
     def compare(query):
         session = spark.newSession()
