@@ -10,8 +10,9 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,8 @@ from waitmark.sources.files import write_table
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("analyses", "ingest", "models", "plans", "quality", "reporting", "sources", "streaming")
+
 # What a job's folder holds, by the name of its parameter.
 FOLDERS = {"source": "the warehouse folder", "landing": "the folder of landing files", "folder": "the input folder"}
 SHARED_OPTIONS = {
@@ -34,18 +37,25 @@ WRITERS = {"parquet": write_table, "csv": write_csv}
 
 
 def jobs() -> dict[str, Job]:
-    """The library's public functions that turn a session and a folder into a DataFrame."""
-    found = {}
-    for module in pkgutil.walk_packages(waitmark.__path__, "waitmark."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
-                found[name] = function
-    return found
+    """The warehouse's jobs by name."""
+    packages = [import_module(f"waitmark.{name}") for name in JOB_PACKAGES]
+    listed = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in packages)
+    return jobs_in(*(import_module(module.name) for modules in listed for module in modules))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that turn a session and a folder into a DataFrame."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, and print its result or store it."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, folder, master = map(options.pop, ("job", "folder", "master"))
     output, file_format, rows = map(options.pop, ("output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -63,10 +73,10 @@ def _is_job(function: Callable) -> bool:
     return signature.return_annotation == "DataFrame" and positional in [["spark", folder] for folder in FOLDERS]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("waitmark", description=waitmark.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         headline = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=description)
