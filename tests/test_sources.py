@@ -18,7 +18,7 @@ from waitmark.schema import HOSPITALS, PERIODS, TABLES, WAITS
 from waitmark.sources import database, layout, workspace
 from waitmark.sources.catalog import analyze_tables, create_namespace, create_star_schema
 from waitmark.sources.csv_files import export_star_csv, open_csv_star, read_csv_table, round_trip_report, write_csv
-from waitmark.sources.files import write_table
+from waitmark.sources.files import Location, write_table
 from waitmark.specification import expected_sql
 
 
@@ -188,9 +188,26 @@ def test_connection_settings_come_from_the_environment(spark, monkeypatch):
 
 def test_working_tables_go_to_the_sessions_checkpoint_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
-    many = workspace.settle(spark.range(workspace.INLINE_ROWS + 1))
-    assert many.count() == workspace.INLINE_ROWS + 1
-    assert many.inputFiles() and all(folder in path for path in many.inputFiles())
+    stored = workspace.materialize(spark.range(3))
+    assert stored.count() == 3
+    assert stored.inputFiles() and all(folder in path for path in stored.inputFiles())
+
+
+def test_a_scope_frees_its_working_tables_but_for_those_it_keeps(spark):
+    def exists(stored):
+        return Location(spark, stored.inputFiles()[0]).exists()
+
+    before = workspace.materialize(spark.range(1))
+    with workspace.scratch_scope():
+        with workspace.scratch_scope() as inner:
+            passing, kept = workspace.materialize(before), inner.keep(workspace.materialize(before))
+        assert (exists(passing), exists(kept)) == (False, True)
+    assert (exists(before), exists(kept)) == (True, False)
+
+
+def test_a_folder_that_is_not_scratch_cannot_be_discarded(spark, tmp_path):
+    Location(spark, tmp_path).discard()
+    assert tmp_path.exists()
 
 
 def test_a_cluster_gets_no_machine_local_storage():

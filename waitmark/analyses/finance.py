@@ -13,7 +13,7 @@ from waitmark.operators.sizing import broadcast_if_small
 from waitmark.operators.totals import HOSPITAL_YEAR, PROVINCE_YEAR, wait_totals
 from waitmark.schema import HOSPITALS, PERIODS
 from waitmark.sources.star import Source, Star, open_star
-from waitmark.sources.workspace import materialize, settle
+from waitmark.sources.workspace import inline, materialize
 
 
 def financials_with_patients(star: Star) -> DataFrame:
@@ -131,7 +131,7 @@ def hospital_efficiency_score(spark: SparkSession, source: Source) -> DataFrame:
             "actual_spend_cad / patients AS spend_per_patient",
         )
     )
-    medians = settle(exact_quantiles(costs, peers, "spend_per_patient", {"peer_median": 50}))
+    medians = inline(exact_quantiles(costs, peers, "spend_per_patient", {"peer_median": 50}))
     return costs.join(broadcast_if_small(medians), peers).selectExpr(
         *costs.columns, "peer_median", "100 * peer_median / spend_per_patient AS efficiency_score"
     )

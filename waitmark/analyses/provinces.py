@@ -12,7 +12,7 @@ from waitmark.functions.exact import difference, mean, percentage, rounded_mean,
 from waitmark.functions.text import band, exprs, identifier, literal
 from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, RAW_COMPLIANCE, wait_totals
 from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import settle
+from waitmark.sources.workspace import materialize
 
 # Performance tiers, by the points of compliance above the national average that each needs.
 TIERS = {"Top Performer": 5, "On Par": -2, "Below Average": -10}
@@ -164,7 +164,7 @@ def province_year_matrix_wide(spark: SparkSession, source: Source) -> DataFrame:
 
     Column names ignore case, so a label that differs from an earlier one only in case gets an apostrophe.
     """
-    cells = settle(province_year_matrix(spark, source))
+    cells = materialize(province_year_matrix(spark, source))
     labels = cells.agg(F.expr("sort_array(collect_set(fiscal_year_label))")).first()[0]
     folded = [label.lower() for label in labels]
     names = {label: label + "'" * folded[:index].count(label.lower()) for index, label in enumerate(labels)}

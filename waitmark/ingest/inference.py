@@ -11,7 +11,7 @@ from waitmark.operators.frames import run_each, union_all
 from waitmark.schema import TABLES, Table
 from waitmark.sources.files import Location, no_rows, table_path, write_table
 from waitmark.sources.landing import LandingSource, open_landing
-from waitmark.sources.workspace import output_folder, settle
+from waitmark.sources.workspace import inline, output_folder
 
 SHAPE_SCHEMA = "table_name string, status string, row_count bigint, column_count int, null_cells bigint"
 
@@ -50,7 +50,7 @@ def csv_scan_inferred(spark: SparkSession, landing: LandingSource) -> DataFrame:
 
     def scan(table: Table) -> DataFrame:
         cells = files.cells(table)
-        inferred = settle(infer_types(cells))
+        inferred = inline(infer_types(cells))
         apply_types(cells, inferred).createOrReplaceTempView(f"{table.landing_name}_typed")
         return inferred.selectExpr(f"'{table.landing_name}' AS table_name", "*")
 

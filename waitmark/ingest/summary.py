@@ -24,7 +24,7 @@ from waitmark.schema import HOSPITALS, PERIODS
 from waitmark.sources.journal import Journal
 from waitmark.sources.star import Source, Star, open_star
 from waitmark.sources.submissions import ARRIVAL_ORDER, SUBMISSION_SCHEMA, queue_path, read_submissions
-from waitmark.sources.workspace import materialize, output_folder, settle
+from waitmark.sources.workspace import materialize, output_folder
 
 SUMMARY_SCHEMA = f"province_code string, fiscal_year int, {TOTALS_SCHEMA}, hospitals bigint"
 
@@ -68,7 +68,7 @@ class ProvinceYearSummary:
             new = materialize(new.selectExpr("*", "trunc(date(received_at), 'month') AS delivery"))
         self._journal.commit(step)
 
-        increments = settle(self._increments(new, added))
+        increments = materialize(self._increments(new, added))
         for delivery in increments.agg(F.expr("sort_array(collect_set(delivery))")).first()[0]:
             in_delivery = F.col("delivery") == delivery
             increment = increments.where(in_delivery).drop("delivery")

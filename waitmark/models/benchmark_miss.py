@@ -22,7 +22,7 @@ from waitmark.operators.totals import RAW_COMPLIANCE, wait_totals
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES
 from waitmark.sources.files import write_table
 from waitmark.sources.star import Source, Star, open_star
-from waitmark.sources.workspace import materialize, output_folder, settle
+from waitmark.sources.workspace import inline, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def benchmark_miss_error(
 
 def _predict_and_score(spark: SparkSession, star: Star, year: int, target: str | None) -> tuple[DataFrame, DataFrame]:
     target = output_folder(spark, target, "benchmark-miss")
-    usual = settle(
+    usual = inline(
         wait_totals(star, "procedure_id", "period_id", "fiscal_year")
         .join(dimension(star, PROCEDURES), "procedure_id")
         .where(f"fiscal_year <= {year:d}")

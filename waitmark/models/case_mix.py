@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitmark.functions.text import exprs
 from waitmark.operators.sizing import broadcast_if_small
 from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import cached, materialize, settle
+from waitmark.sources.workspace import cached, inline, materialize
 
 CELL = ["procedure_id", "period_id"]
 
@@ -40,7 +40,7 @@ def case_mix_wait_index(spark: SparkSession, source: Source, *, passes: int = 10
 
 def _with_cell_effects(totals: DataFrame, with_hospital_effects: DataFrame) -> DataFrame:
     effects = with_hospital_effects.groupBy(*CELL).agg(*exprs(f"{_mean_without('hospital_effect')} AS cell_effect"))
-    return totals.join(broadcast_if_small(settle(effects)), CELL)
+    return totals.join(broadcast_if_small(inline(effects)), CELL)
 
 
 def _mean_without(effect: str, over: str = "") -> str:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 from waitmark.functions.text import exprs, identifier, literal
 from waitmark.operators.frames import union_all
 from waitmark.operators.quantiles import exact_quantiles, histogram_quantiles, ranked
-from waitmark.sources.workspace import settle
+from waitmark.sources.workspace import inline
 
 BY_COLUMN = ["column_name"]
 QUARTILES = {"q1_value": 25, "median_value": 50, "q3_value": 75}
@@ -97,7 +97,7 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
         functions = {"copies": "count", "mean_value": "avg", "std_value": "stddev", "low": "min", "high": "max"}
         return {name: f"{function}(double({identifier(column)}))" for name, function in functions.items()}
 
-    moments = settle(per_column(rows, figures))
+    moments = inline(per_column(rows, figures))
     return (
         moments.join(_quartiles(rows, moments), BY_COLUMN, "left")
         .withColumnsRenamed({"copies": "value_count", "low": "min_value", "high": "max_value"})

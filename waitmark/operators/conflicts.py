@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitmark.operators.frames import union_all
-from waitmark.sources.workspace import settle
+from waitmark.sources.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -44,9 +44,9 @@ def skip_conflicts(rows: DataFrame, keys: Sequence[Sequence[str]], order: str) -
         for key in keys:
             earliest = undecided.groupBy(*key).agg(F.min(order).alias(order))
             leaders = leaders.join(earliest.select(order), order, "left_semi")
-        leaders = settle(leaders)
+        leaders = materialize(leaders)
         kept.append(leaders.select(order))
         for key in keys:
             undecided = undecided.join(leaders.select(*key), list(key), "left_anti")
-        undecided = settle(undecided)
+        undecided = materialize(undecided)
     return rows.join(union_all(kept), order, "left_semi").select(*rows.columns)

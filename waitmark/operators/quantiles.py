@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waitmark.functions.text import exprs
 from waitmark.operators.sizing import broadcast_if_small
-from waitmark.sources.workspace import settle
+from waitmark.sources.workspace import materialize
 
 # A span of values is cut into this many buckets until it holds few enough rows to be sorted.
 BUCKETS = 8192
@@ -67,14 +67,14 @@ def exact_quantiles(
     if extents is None:
         extents = values.groupBy(*by).agg(*exprs(*EXTENT))
     groups = extents.where("copies > 0")
-    spans = settle(groups.selectExpr(*by, "low", "high", "copies", "0L AS before", "copies AS total"))
+    spans = materialize(groups.selectExpr(*by, "low", "high", "copies", "0L AS before", "copies AS total"))
     wanted = " OR ".join(
         f"(before <= {_rank_below(percent)} + 1 AND {_rank_below(percent)} < before + copies)"
         for percent in percents.values()
     )
     while not (wide := spans.where("low < high")).isEmpty():
         narrower = _cut(values, wide, by, sortable_rows).where(wanted)
-        spans = settle(spans.where("low = high").unionByName(narrower))
+        spans = materialize(spans.where("low = high").unionByName(narrower))
     return histogram_quantiles(spans.withColumnRenamed("low", "value"), by, percents)
 
 

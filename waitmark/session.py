@@ -21,6 +21,7 @@ SETTINGS = {
 }
 
 _settings_lock = threading.Lock()
+_open_blocks: list[tuple[int, str]] = []
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,13 +32,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Use a value for the length of a short block, unless the session has chosen one of its own."""
+    """Use a value for the length of a block, unless the session has chosen one of its own."""
+    key = (id(spark), setting)
     with _settings_lock:
-        chosen = spark.conf.get(setting, None) is not None
-        if not chosen:
+        applies = key in _open_blocks or spark.conf.get(setting, None) is None
+        if applies:
             spark.conf.set(setting, value)
-        try:
-            yield
-        finally:
-            if not chosen:
-                spark.conf.unset(setting)
+            _open_blocks.append(key)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if applies:
+                _open_blocks.remove(key)
+                if key not in _open_blocks:
+                    spark.conf.unset(setting)

@@ -10,7 +10,7 @@ from waitmark.operators.sizing import spread
 from waitmark.schema import TABLES, Field, Table, Text, Whole
 from waitmark.sources.files import require_unread, table_path
 from waitmark.sources.star import Source, Star, open_star
-from waitmark.sources.workspace import output_folder, settle
+from waitmark.sources.workspace import inline, output_folder
 
 # RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces when writing.
 DIALECT = {
@@ -99,7 +99,7 @@ def round_trip_report(table: Table, written: DataFrame, read: DataFrame) -> Data
     checksum = ("count(*) AS row_count", f"bit_xor(xxhash64({cells})) AS digest")
     empty_cells = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
     text_length = " + ".join(["0L", *(f"coalesce(sum(length({name})), 0)" for name in texts)])
-    found = settle(read.selectExpr(*checksum, f"{empty_cells} AS empty_cells", f"{text_length} AS text_length"))
+    found = inline(read.selectExpr(*checksum, f"{empty_cells} AS empty_cells", f"{text_length} AS text_length"))
 
     lost = 0
     if written.selectExpr(*checksum).first() != found.select("row_count", "digest").first():

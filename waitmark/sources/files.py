@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,9 +69,16 @@ class Location:
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_empty_file(self) -> None:
-        """Create the file in one step, failing if it is there already."""
-        self._files.create(self._path, False).close()
+    def create_file(self, content: bytes = b"") -> None:
+        """Create the file, failing if it is there already. An empty one appears in one step."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(content)
 
     def discard_when_spark_ends(self) -> None:
+        """Mark a scratch folder that this run has made."""
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove a folder marked by `discard_when_spark_ends` now. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)

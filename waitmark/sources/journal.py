@@ -45,7 +45,7 @@ class Journal:
     def commit(self, step: Step) -> None:
         """Make all of the step's parts visible. The marker's name lists them."""
         marker = ".".join([f"{step.number:08d}", *step.parts])
-        Location(self._spark, f"{self._folder}/_commits/{marker}").create_empty_file()
+        Location(self._spark, f"{self._folder}/_commits/{marker}").create_file()
         self._steps[step.number] = step.parts
 
     def _paths(self, part: str) -> list[str]:

@@ -13,7 +13,7 @@ from waitmark.operators.sizing import broadcast_if_small, spread
 from waitmark.schema import Table
 from waitmark.sources.csv_files import csv_reader
 from waitmark.sources.files import Location, table_path
-from waitmark.sources.workspace import materialize, settle
+from waitmark.sources.workspace import materialize
 
 LINE_NO = "line_no"
 SURPLUS = "surplus_cells"
@@ -98,7 +98,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
         .agg(*exprs("min(_read_as) AS first", "count(*) AS size"))
         .selectExpr(*block, "2 + sum(size) OVER (ORDER BY _file, _block) - size - first AS _shift")
     )
-    shifted = spread(located).join(broadcast_if_small(settle(shifts)), block)
+    shifted = spread(located).join(broadcast_if_small(materialize(shifts)), block)
     return shifted.selectExpr("*", f"_read_as + _shift AS {LINE_NO}")
 
 

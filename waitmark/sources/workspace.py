@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +19,7 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most rows that `settle` keeps inside a plan.
-INLINE_ROWS = 10_000
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,19 +48,50 @@ def output_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which cuts their lineage and reveals their size."""
-    scratch = new_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, scratch, "rows")
-    Location(rows.sparkSession, scratch).discard_when_spark_ends()
+    """Compute rows once into a scratch table, which cuts their lineage and reveals their size.
+
+    The table lasts until the enclosing `scratch_scope` ends, or else until Spark does.
+    """
+    folder = new_folder(rows.sparkSession, "scratch")
+    stored = write_table(rows, folder, "rows")
+    location = Location(rows.sparkSession, folder)
+    location.discard_when_spark_ends()
+    if scope := _scope.get():
+        scope.tables.append((stored, location))
     return stored
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """`materialize` for rows that are normally a handful: those are kept inline, sparing a write."""
-    head = rows.limit(INLINE_ROWS + 1).toArrow()
-    if head.num_rows > INLINE_ROWS:
-        return materialize(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+def inline(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them inside the plan. Only for rows that a schema or a code list bounds."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
+@dataclass
+class ScratchScope:
+    """The scratch tables that a block of work has made."""
+
+    outer: ScratchScope | None
+    tables: list[tuple[DataFrame, Location]] = field(default_factory=list)
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a table from `materialize` outlive this block."""
+        if self.outer:
+            self.outer.tables += [table for table in self.tables if table[0] is stored]
+        self.tables = [table for table in self.tables if table[0] is not stored]
+        return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Free the scratch tables that this thread makes in a block as soon as the block ends."""
+    scope = ScratchScope(_scope.get())
+    entered = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(entered)
+        for _, location in scope.tables:
+            location.discard()
 
 
 @contextmanager
