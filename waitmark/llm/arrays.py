@@ -1,0 +1,82 @@
+"""NumPy and Arrow helpers for the work inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+
+# A task works on about this much of a column at a time, whatever size of batch Spark sends.
+SLICE_SIZE = 4 * 1024 * 1024
+
+# Byte planes have skewed frequencies but few true repeats, so short matches would only cost space.
+_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds about `size` bytes or elements of a column. No row is cut."""
+    for batch in batches:
+        measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+        ends = np.cumsum(measure(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
+        for start, stop in pairwise([*run_starts(ends // size), len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
+def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows, whose bulk is in their `bytes` values, into batches of bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 1024 + sum(len(value) for value in row.values() if isinstance(value, bytes))
+        if size >= SLICE_SIZE:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([np.ones_like(values[:1], bool), values[1:] != values[:-1]]))
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive spans begins, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def spans(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The ranges from each start, of each length, one after another."""
+    offsets = offsets_of(lengths)
+    positions = np.repeat(starts - offsets[:-1], lengths)
+    positions += np.arange(offsets[-1])
+    return positions
+
+
+def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, and their offsets from 0."""
+    return lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Compress equally long columns of unsigned 32-bit numbers, one byte plane after another."""
+    compressor = zstandard.ZstdCompressor(compression_params=_COMPRESSION).compressobj()
+    parts = [bytes([len(columns)])]
+    for column in columns:
+        for plane in column.astype("<u4").view(np.uint8).reshape(-1, 4).T:
+            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, compressor.flush()])
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The columns that `pack` was given."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed[1:]), np.uint8)
+    return [np.stack(np.split(column, 4), axis=1).view("<u4").ravel() for column in np.split(planes, packed[0])]

@@ -1,0 +1,52 @@
+"""What the operators need from a cluster: this package on the executors, and durable scratch tables."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
+from weakref import WeakSet
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+import waitmark
+from waitmark.session import preferring
+from waitmark.sources.files import Location
+from waitmark.sources.workspace import materialize, new_folder
+
+Batches = Iterator[pa.RecordBatch]
+
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_supplied_contexts = WeakSet()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write rows to a scratch table in the shared folder, and free the shuffle files behind them."""
+    with preferring(rows.sparkSession, FREE_SHUFFLES, "true"):
+        return materialize(rows)
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for work that calls into this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    root = Path(waitmark.__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in root.rglob("*.py"):
+            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+    location = Location(spark, f"{new_folder(spark, root.name)}.zip")
+    location.create_file(content.getvalue())
+    location.discard_when_spark_ends()
+    spark.sparkContext.addPyFile(location.uri())
+    _supplied_contexts.add(spark.sparkContext)

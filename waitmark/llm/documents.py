@@ -1,0 +1,47 @@
+"""SQL expressions over texts, and applying verdicts to the rows that they were reached on."""
+
+from __future__ import annotations
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waitmark.functions.text import literal
+
+WORD = literal(r"[^\x20\x09-\x0D]+")
+
+
+def words(text: str) -> str:
+    """The runs of characters between ASCII white space. A null text has none."""
+    return f"regexp_extract_all(coalesce({text}, ''), {WORD}, 0)"
+
+
+def ascii_lower(text: str) -> str:
+    """Lower-case A to Z only, which no locale or Unicode version can change."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def let(body: str, **values: str) -> str:
+    """Evaluate each named value once per row, for use by the later values and the body.
+
+    A plain alias would not do: Spark may inline it into a lambda, which computes it again for every element.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def row_key(*judged: str) -> Column:
+    """What tells one document from another even if ids are null or repeat: the id, and a hash of what is judged."""
+    hashed = ", ".join(f"({column}) IS NULL, {column}" for column in ("doc_id", *judged))
+    return F.expr(f"struct(doc_id, xxhash64({hashed}) AS hash)")
+
+
+def matching(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of documents with the `row_key` column of a table of verdicts.
+
+    The documents travel as one struct, so none of their column names can clash.
+    """
+    keyed = docs.select(F.struct("*").alias("document"), key.alias("row_key"))
+    return keyed.join(keys.select("row_key"), "row_key", how).select("document.*")

@@ -1,0 +1,117 @@
+"""Turning whole texts into token ids, with each distinct word encoded once per worker."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+from waitmark.llm.arrays import offsets_of, spans
+
+CACHE_BYTES = 64 * 1024 * 1024
+WORDS_PER_CALL = 2_000
+
+# First bytes of the UTF-8 characters that are certainly neither white space nor a mark that stands for it.
+_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+
+# A tokenizer may be applied word by word only if that makes no difference on text like this.
+_PROBE = "It's 12 345 of the ΟΔΟΣ, in a café ́x.\nEnd.\n\n  New  line!\r\n\t- 中文 字 \n) }\n"
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A file in the given folder of tokenizers, or else in the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def load_encoder(path: str, by_word: bool = True) -> Encoder:
+    """An encoder for a `tokenizers` file, which is read only where the application starts.
+
+    No special token is added, and nothing is padded or truncated. A tokenizer whose tokens reach from
+    a word into the white space after it is given whole texts, as it is with `by_word=False`.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    encode = partial(_library_ids, tokenizer)
+    return Encoder(encode, by_word and Encoder(encode).encode(pa.array([_PROBE]))[0].tolist() == encode([_PROBE])[0])
+
+
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+class Encoder:
+    """Encodes texts through a cache of words and their ids. Broadcast it, and the cache lasts across tasks."""
+
+    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]], by_word: bool = True):
+        self.by_word = by_word
+        self._encode_words = encode_words
+        self._words = pa.array([], pa.large_binary())
+        self._ids = np.zeros(0, np.int32)
+        self._offsets = np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by any `end_id`, and the texts' offsets. Null is the empty text."""
+        words, first_words = _cut_words(texts, self.by_word)
+        distinct = words.dictionary_encode()
+        slots = self._slots(distinct.dictionary)[distinct.indices.to_numpy()]
+        starts = self._offsets[slots]
+        lengths = self._offsets[slots + 1] - starts
+        ids, offsets = self._ids[spans(starts, lengths)], offsets_of(lengths)[first_words]
+        self._trim()
+        if end_id is None:
+            return ids, offsets
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word in the cache, to which the new ones are added."""
+        slots = np.full(len(words), -1)
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._words) + np.arange(len(new))
+
+        new_words, ids, lengths = words.take(new), [self._ids], []
+        for start in range(0, len(new), WORDS_PER_CALL):
+            some = new_words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            encoded = self._encode_words([word.decode(errors="replace") for word in some])
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
+            lengths += map(len, encoded)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(lengths)])
+        self._ids = np.concatenate(ids)
+        return slots
+
+    def _trim(self) -> None:
+        """Forget the newer half of a full cache. Frequent words turn up early, so they stay."""
+        while self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > CACHE_BYTES:
+            kept = len(self._words) // 2
+            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
+            self._ids = self._ids[: self._offsets[-1]]
+
+
+def _cut_words(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space or line feed that follows a solid character. Also returns each text's first word."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    if by_word:
+        gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
+        before = gaps - 1
+        for _ in range(3):
+            before -= ((data[before] & 0xC0) == 0x80) & (before > 0)
+        is_cut[gaps[_SOLID[data[before]]]] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, bounds)
