@@ -1,0 +1,126 @@
+"""The arithmetic of one shard of an interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998).
+
+With discounts D, and M(uv) the sum of the discounts of all trigrams that start with u v,
+
+    P(w | u v) = backoff(uv) * ((count(uvw) - D) / M(uv) + P(w | v)),    backoff(uv) = M(uv) / count(uv).
+
+A text's probability is a product, so each backoff can be charged one word early, where u v are the last
+two words. All that a position needs is then found under its last two words, in a single shard.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from waitmark.llm.arrays import run_starts
+
+# Three word ids fit in one number. Id 0 pads the start of a text and marks its end.
+WORD_BITS = 21
+WORD_IDS = 1 << WORD_BITS
+
+# For counts of one, two and more, where there is too little text to estimate them.
+FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+
+
+def joined(*words: np.ndarray) -> np.ndarray:
+    """N-grams as numbers that sort like their words."""
+    keys = words[0].astype(np.int64)
+    for word in words[1:]:
+        keys = keys << WORD_BITS | word
+    return keys
+
+
+def parted(keys: np.ndarray, order: int) -> list[np.ndarray]:
+    """The words of `joined` n-grams."""
+    return [(keys >> WORD_BITS * place & WORD_IDS - 1).astype(np.uint32) for place in reversed(range(order))]
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the total of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def count_of_counts(counts: np.ndarray) -> list[int]:
+    """How many n-grams occur once, twice, three and four times."""
+    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
+
+
+def discounts(rarities: Sequence[int]) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 and more, estimated from a `count_of_counts`."""
+    if all(rarities):
+        ratio = rarities[0] / (rarities[0] + 2 * rarities[1])
+        estimates = [count - (count + 1) * ratio * rarities[count] / rarities[count - 1] for count in (1, 2, 3)]
+        if min(estimates) > 0:
+            return np.array([0, *estimates])
+    return np.array([0, *FALLBACK_DISCOUNTS])
+
+
+def smooth(keys: np.ndarray, counts: np.ndarray, discount: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all sorted trigrams of some contexts: each trigram's `(count - D) / M`, the contexts and their backoffs."""
+    starts, taken = run_starts(keys >> WORD_BITS), discount[np.minimum(counts, 3)]
+    mass = np.add.reduceat(taken, starts)
+    gains = (counts - taken) / np.repeat(mass, np.diff(starts, append=len(keys)))
+    return gains, keys[starts] >> WORD_BITS, mass / np.add.reduceat(counts, starts)
+
+
+def continuations(v: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the sorted last two words of distinct trigrams: each bigram, and how many words come before it."""
+    bigrams = joined(v, w)
+    starts = run_starts(bigrams)
+    return bigrams[starts], np.diff(starts, append=len(bigrams))
+
+
+def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """The value of each wanted key among sorted keys."""
+    if not len(keys):
+        return np.full(len(wanted), default)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
+
+
+def unigram_probabilities(words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """P(w) for every word id, from the number of distinct bigrams that end in each seen word."""
+    taken = discounts(count_of_counts(endings))[np.minimum(endings, 3)]
+    probabilities = np.full(WORD_IDS, taken.sum() / WORD_IDS)
+    probabilities[words] += endings - taken
+    return probabilities / endings.sum()
+
+
+def to_bits(values: np.ndarray) -> np.ndarray:
+    """Fractions as 32-bit numbers that can be packed."""
+    return values.astype(np.float32).view(np.uint32)
+
+
+def from_bits(bits: np.ndarray) -> np.ndarray:
+    return bits.view(np.float32)
+
+
+class Shard:
+    """The part of a model that scores the positions whose last two words hash to it."""
+
+    def __init__(self, trigrams: Sequence, contexts: Sequence, words: Sequence, bigram_discounts: np.ndarray):
+        *keys, gains = trigrams
+        self._gains = joined(*keys), from_bits(gains)
+        self._continuations = continuations(*keys[:2])
+        *keys, backoffs = contexts
+        self._backoffs = joined(*keys), from_bits(backoffs)
+        self._discounts = bigram_discounts
+
+        seen, endings, totals, masses = words
+        self._unigrams = unigram_probabilities(seen, endings)
+        self._totals, self._masses = np.ones((2, WORD_IDS), np.float32)
+        self._totals[seen], self._masses[seen] = from_bits(totals), from_bits(masses)
+
+    def log_factors(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """What each position adds to its text's log probability. Pure padding adds only its backoff."""
+        last_two = joined(v, w)
+        counts = find(*self._continuations, last_two, 0)
+        kept = counts - self._discounts[np.minimum(counts, 3)]
+        bigram = (kept + self._masses[v] * self._unigrams[w]) / self._totals[v]
+        trigram = np.where(last_two == 0, 1, find(*self._gains, joined(v, w, u), 0) + bigram)
+        return np.log(trigram * find(*self._backoffs, last_two, 1))

@@ -1,0 +1,270 @@
+"""A word trigram model per language, trained and applied by sharded joins.
+
+No task holds a whole model. N-grams are hashed to shards, of which a language has more the more text
+it has, and they travel between tasks as compressed parcels: one row for all that a slice of input sends
+to a shard. Frequent n-grams are added up before they leave a task.
+
+Training counts trigrams under their first two words, which is where they are smoothed, and then files
+them under their last two. Scoring joins the texts' trigrams to those shards and adds up per text. A shard
+is copied to as many tasks as its share of the texts calls for.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from waitmark.functions.text import exprs
+from waitmark.llm import kneser_ney as kn
+from waitmark.llm.arrays import pack, record_batches, run_starts, slices, unpack
+from waitmark.llm.cluster import Batches, map_batches, store
+from waitmark.llm.vocabulary import LISTED_WORDS, count_vocabulary
+from waitmark.operators.frames import union_all
+from waitmark.sources.workspace import scratch_scope
+
+# The trusted text behind one shard, and the text whose n-grams one scoring task looks up.
+SHARD_BYTES = 8 * 1024 * 1024
+TASK_BYTES = 64 * 1024 * 1024
+
+PARCEL = "lang string, shard int, kind int, parcel binary"
+WORDS, TRIGRAMS, CONTEXTS, REQUESTS = range(4)
+
+Rows = Iterator[dict]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Stored `shards` and per-language `words`, with each shard's share of its language's trigrams."""
+
+    vocabulary: Broadcast
+    shards: DataFrame
+    words: DataFrame
+    shares: dict[str, np.ndarray]
+    bigram_discounts: dict[str, np.ndarray]
+
+    def score(self, texts: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+        """The natural `log_probability` and number of predicted `tokens` for each long `key` of `lang` and `text`.
+
+        A text without words, or in a language without a model, gets no row. Rows with one key are added up.
+        """
+        texts = texts.selectExpr("key", *_LANGUAGE_AND_TEXT)
+        sizes, vocabulary, discounts = _text_bytes(texts), self.vocabulary, self.bigram_discounts
+        wanted = {lang: shares * sizes.get(lang, 0) / task_bytes for lang, shares in self.shares.items()}
+        replicas = {lang: np.maximum(1, np.ceil(tasks).astype(int)) for lang, tasks in wanted.items()}
+
+        def ask(batches: Batches) -> Rows:
+            # The partition picks the replica, so a retried task sends its rows the same way.
+            partition = TaskContext.get().partitionId()
+            for lang, batch in _by_language(batches, replicas):
+                for request in _requests(batch, vocabulary.value.trigrams(batch["text"]), len(replicas[lang])):
+                    replica = partition % replicas[lang][request["shard"]]
+                    yield request | {"lang": lang, "kind": REQUESTS, "replica": replica}
+
+        def replicate(batches: Batches) -> Rows:
+            for row in _rows(batches):
+                copies = replicas[row["lang"]]
+                for shard in range(len(copies)) if row["kind"] == WORDS else [row["shard"]]:
+                    yield from (row | {"shard": shard, "replica": replica} for replica in range(copies[shard]))
+
+        def answer(batches: Batches) -> Batches:
+            for (lang, *_), rows in groupby(_rows(batches), itemgetter("lang", "shard", "replica")):
+                yield from _answers(rows, discounts.get(lang))
+
+        schema = f"{PARCEL}, replica int, keys binary"
+        model = self.shards.unionByName(self.words, allowMissingColumns=True).select("lang", "shard", "kind", "parcel")
+        parcels = union_all([_emit(model, replicate, schema), _emit(texts, ask, schema)])
+        partial = map_batches(_gathered(parcels, "replica"), answer, "key long, log_probability double, tokens long")
+        return partial.groupBy("key").agg(*exprs("sum(log_probability) AS log_probability", "sum(tokens) AS tokens"))
+
+
+def train_language_model(
+    trusted: DataFrame, *, shard_bytes: int = SHARD_BYTES, listed_words: int = LISTED_WORDS
+) -> LanguageModel:
+    """Train on every `text` of each `lang`, pruning nothing. A null language is one more language."""
+    with scratch_scope() as scope:
+        texts = store(trusted.selectExpr(*_LANGUAGE_AND_TEXT))
+        widths = {lang: max(1, math.ceil(size / shard_bytes)) for lang, size in _text_bytes(texts).items()}
+        vocabulary = trusted.sparkSession.sparkContext.broadcast(count_vocabulary(texts, listed_words))
+        counts = store(_count_trigrams(texts, vocabulary, widths))
+        shards = scope.keep(store(_file_by_ending(counts, _discounts(counts), widths)))
+    trigrams = shards.where(f"kind = {TRIGRAMS}")
+    discounts = _discounts(trigrams)
+    uses = {lang: np.zeros(widths[lang]) for lang in discounts}
+    for lang, shard, count in trigrams.select("lang", "shard", "uses").collect():
+        uses[lang][shard] = count
+    shares = {lang: counts / counts.sum() for lang, counts in uses.items()}
+    return LanguageModel(vocabulary, shards, store(_word_tables(trigrams, discounts)), shares, discounts)
+
+
+_LANGUAGE_AND_TEXT = ("coalesce(lang, '') AS lang", "make_valid_utf8(coalesce(text, '')) AS text")
+
+
+def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, widths: dict[str, int]) -> DataFrame:
+    """Each shard's trigrams with their counts, sharded by their first two words."""
+
+    def count(batches: Batches) -> Rows:
+        for lang, batch in _by_language(batches, widths):
+            keys, counts = np.unique(kn.joined(*vocabulary.value.trigrams(batch["text"])[1:]), return_counts=True)
+            for shard, at in _deal(keys >> kn.WORD_BITS, widths[lang]):
+                yield _parcel(lang, shard, TRIGRAMS, *kn.parted(keys[at], 3), counts[at])
+
+    def add_up(batches: Batches) -> Rows:
+        for (lang, shard), rows in groupby(_rows(batches), itemgetter("lang", "shard")):
+            held, waiting = [], 0
+            for *words, counts in (unpack(row["parcel"]) for row in rows):
+                held.append((kn.joined(*words), counts))
+                waiting += len(counts)
+                if waiting > 4 * len(held[0][0]):
+                    held, waiting = [kn.summed(*map(np.concatenate, zip(*held)))], 0
+            keys, counts = kn.summed(*map(np.concatenate, zip(*held)))
+            parcel = _parcel(lang, shard, TRIGRAMS, *kn.parted(keys, 3), *kn.parted(counts, 3))
+            yield parcel | {"rarities": kn.count_of_counts(counts)}
+
+    return _emit(_gathered(_emit(texts, count, PARCEL)), add_up, f"{PARCEL}, rarities array<long>")
+
+
+def _file_by_ending(counts: DataFrame, discounts: dict[str, np.ndarray], widths: dict[str, int]) -> DataFrame:
+    """Smoothed trigrams in the shard of their last two words, beside the backoffs of those word pairs."""
+
+    def smooth(batches: Batches) -> Rows:
+        for row in _rows(batches):
+            lang, columns = row["lang"], unpack(row["parcel"])
+            (u, v, w), uses = columns[:3], kn.joined(*columns[3:])
+            gains, contexts, backoffs = kn.smooth(kn.joined(u, v, w), uses, discounts[lang])
+            yield _parcel(lang, row["shard"], CONTEXTS, *kn.parted(contexts, 2), kn.to_bits(backoffs))
+            for shard, at in _deal(kn.joined(v, w), widths[lang]):
+                parcel = _parcel(lang, shard, TRIGRAMS, v[at], w[at], u[at], kn.to_bits(gains[at]))
+                yield parcel | {"uses": uses[at].sum()}
+
+    def merge(batches: Batches) -> Rows:
+        for (lang, shard, kind), rows in groupby(_rows(batches), itemgetter("lang", "shard", "kind")):
+            if kind == CONTEXTS:
+                yield from rows
+                continue
+            uses, parcels = zip(*((row["uses"], unpack(row["parcel"])) for row in rows))
+            columns = list(map(np.concatenate, zip(*parcels)))
+            order = np.argsort(kn.joined(*columns[:3]))
+            columns = [column[order] for column in columns]
+            rarities = kn.count_of_counts(kn.continuations(*columns[:2])[1])
+            yield _parcel(lang, shard, kind, *columns) | {"uses": sum(uses), "rarities": rarities}
+
+    schema = f"{PARCEL}, uses long, rarities array<long>"
+    return _emit(_gathered(_emit(counts, smooth, schema)), merge, schema)
+
+
+def _word_tables(trigrams: DataFrame, discounts: dict[str, np.ndarray]) -> DataFrame:
+    """One parcel per language with what its shards know about single words. The range of ids bounds it."""
+
+    def tally(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            bigrams, counts = kn.continuations(*unpack(row["parcel"])[:2])
+            v, w = kn.parted(bigrams, 2)
+            figures = {
+                "endings": np.bincount(w, minlength=kn.WORD_IDS),
+                "total": np.bincount(v, counts, kn.WORD_IDS),
+                "mass": np.bincount(v, discounts[row["lang"]][np.minimum(counts, 3)], kn.WORD_IDS),
+            }
+            seen = np.flatnonzero(figures["endings"] + figures["total"])
+            named = {"lang": pa.repeat(row["lang"], len(seen)), "word": seen}
+            yield pa.record_batch(named | {name: values[seen] for name, values in figures.items()})
+
+    def bundle(words: pa.Table) -> pa.Table:
+        word, endings, total, mass = (column.to_numpy() for column in words.drop("lang").sort_by("word").columns)
+        parcel = pack(word, endings, kn.to_bits(total), kn.to_bits(mass))
+        return pa.table({"lang": words["lang"][:1], "parcel": [parcel]})
+
+    return (
+        map_batches(trigrams, tally, "lang string, word long, endings long, total double, mass double")
+        .groupBy("lang", "word")
+        .sum("endings", "total", "mass")
+        .groupBy("lang")
+        .applyInArrow(bundle, "lang string, parcel binary")
+        .selectExpr("*", f"{WORDS} AS kind")
+    )
+
+
+def _requests(batch: pa.RecordBatch, trigrams: list[np.ndarray], width: int) -> Rows:
+    """For each shard, the distinct trigrams of each text that it scores, with how often they occur there."""
+    owners, u, v, w = trigrams
+    keys = kn.joined(v, w, u)
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1) | np.diff(owners, prepend=-1))
+    keys, owners, counts = keys[starts], owners[starts], np.diff(starts, append=len(keys))
+    for shard, at in _deal(keys >> kn.WORD_BITS, width):
+        asking, owner = np.unique(owners[at], return_inverse=True)
+        parcel = pack(*kn.parted(keys[at], 3), owner, counts[at])
+        yield {"shard": shard, "parcel": parcel, "keys": batch["key"].to_numpy()[asking].tobytes()}
+
+
+def _answers(rows: Rows, discounts: np.ndarray) -> Batches:
+    """Load a shard from its first rows, then stream the requests that follow past it."""
+    nothing = np.zeros(0, np.uint32)
+    parts, shard = {TRIGRAMS: [nothing] * 4, CONTEXTS: [nothing] * 3}, None
+    for row in rows:
+        columns = unpack(row["parcel"])
+        if row["kind"] != REQUESTS:
+            parts[row["kind"]] = columns
+            continue
+        shard = shard or kn.Shard(parts.pop(TRIGRAMS), parts.pop(CONTEXTS), parts.pop(WORDS), discounts)
+        v, w, u, owner, counts = columns
+        yield pa.record_batch(
+            {
+                "key": np.frombuffer(row["keys"], np.int64),
+                "log_probability": np.bincount(owner, counts * shard.log_factors(u, v, w)),
+                "tokens": np.bincount(owner, counts * (v | w > 0)).astype(np.int64),
+            }
+        )
+
+
+def _text_bytes(texts: DataFrame) -> dict[str, int]:
+    return dict(texts.groupBy("lang").agg(*exprs("sum(octet_length(text))")).collect())
+
+
+def _discounts(shards: DataFrame) -> dict[str, np.ndarray]:
+    totals = shards.groupBy("lang").agg(*exprs(*(f"sum(rarities[{index}])" for index in range(4))))
+    return {lang: kn.discounts(rarities) for lang, *rarities in totals.collect()}
+
+
+def _by_language(batches: Batches, known: dict) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        for lang in filter(known.__contains__, batch["lang"].unique().to_pylist()):
+            yield from ((lang, part) for part in slices([batch.filter(pc.equal(batch["lang"], lang))], "text"))
+
+
+def _deal(bigrams: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the positions of the word pairs that hash to it, in their order."""
+    hashes = bigrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+    shards = (hashes * width >> 32).astype(np.min_scalar_type(width))
+    order = np.argsort(shards, kind="stable")
+    for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
+        yield int(shards[order[start]]), order[start:stop]
+
+
+def _parcel(lang: str, shard: int, kind: int, *columns: np.ndarray) -> dict:
+    return {"lang": lang, "shard": shard, "kind": kind, "parcel": pack(*columns)}
+
+
+def _gathered(parcels: DataFrame, *also_by: str) -> DataFrame:
+    """Bring each shard's parcels to one task, in the order of their kinds."""
+    return parcels.repartition("lang", "shard", *also_by).sortWithinPartitions("lang", "shard", *also_by, "kind")
+
+
+def _rows(batches: Batches) -> Rows:
+    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+
+
+def _emit(rows: DataFrame, work: Callable[[Batches], Rows], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return map_batches(rows, lambda batches: record_batches(work(batches), arrow_schema), schema)

@@ -1,0 +1,91 @@
+"""Mining association rules from labelled URLs: combinations of tokens that predict a verdict."""
+
+from __future__ import annotations
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waitmark.functions.text import exprs, literal
+from waitmark.llm.cluster import store
+from waitmark.llm.documents import ascii_lower
+from waitmark.operators.joins import lookup
+
+TOKEN = literal(r"[\p{L}\p{N}]+")
+
+# Stands for a URL beside each of its tokens, since a URL can be very long.
+URL_KEY = "unhex(left(sha2(coalesce(url, ''), 256), 32)) AS url_key"
+
+
+def url_host(url: str) -> str:
+    """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased. Empty without a `://`."""
+    return ascii_lower(_part(url, "://([^/?#]*)"))
+
+
+def url_path(url: str) -> str:
+    """What follows the host up to `?` or `#`."""
+    return _part(url, "://[^/?#]*+([^?#]*)")
+
+
+def url_tokens(url: str) -> str:
+    """The distinct lower-cased words of the host, path and query, each marked with where it stands."""
+    parts = {"host": url_host(url), "path": url_path(url), "query": _part(url, "://[^?#]*+([^#]*)")}
+    marked = (
+        f"transform(regexp_extract_all(lower({part}), {TOKEN}, 0), token -> '{name}:' || token)"
+        for name, part in parts.items()
+    )
+    return f"array_distinct(concat({', '.join(marked)}))"
+
+
+def mine_url_rules(
+    labelled: DataFrame,
+    *,
+    min_support: float = 0.002,
+    min_urls: int = 20,
+    min_confidence: float = 0.8,
+    tokens_per_url: int = 10,
+) -> DataFrame:
+    """Rules `tokens`, `verdict`, `confidence` and `support` from all rows of `url` and the boolean `unwanted`.
+
+    Each distinct URL counts once, by the majority of its labels, and a tie counts as unwanted. Null URLs
+    and labels are ignored, and too few URLs give no rules. A rule needs both the share `min_support` and
+    `min_urls` of them behind it. It is dropped if it is no more confident than with one token fewer.
+
+    FP-growth lists every frequent subset, so a URL takes part with its `tokens_per_url` most telling
+    frequent tokens. That bounds the rules by `2 ** tokens_per_url / min_support`, whatever the input.
+    """
+    majority = "if(2 * count_if(unwanted) >= count(*), 'block', 'allow') AS verdict"
+    urls = store(labelled.select("url", "unwanted").dropna().groupBy("url").agg(F.expr(majority)))
+    total, blocked = urls.selectExpr("count(*)", "count_if(verdict = 'block')").first()
+    needed = max(min_urls, min_support * total, 1)
+    if needed > total:
+        return urls.selectExpr("array(url) AS tokens", "verdict", "0D AS confidence", "0D AS support").limit(0)
+
+    baskets = store(_baskets(urls, needed, blocked / total, tokens_per_url))
+    # The miner rounds its share up to a count, which a rounding error must not push higher.
+    model = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=min_confidence).fit(baskets)
+    mined = model.associationRules.where("consequent[0] IN ('allow', 'block')")
+    rules = mined.selectExpr("sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support")
+    rules = store(rules)
+    return store(rules.join(_redundant(rules), ["tokens", "verdict"], "left_anti"))
+
+
+def _part(url: str, pattern: str) -> str:
+    return f"regexp_extract(coalesce({url}, ''), {literal(pattern)})"
+
+
+def _baskets(urls: DataFrame, needed: float, base_rate: float, tokens_per_url: int) -> DataFrame:
+    """Each URL's verdict with the frequent tokens whose block rate is most standard errors from the base rate."""
+    tokens = urls.selectExpr(URL_KEY, "verdict", f"explode({url_tokens('url')}) AS token")
+    telling = f"abs(count_if(verdict = 'block') - {base_rate}D * count(*)) / sqrt(count(*)) AS telling"
+    frequent = tokens.groupBy("token").agg(*exprs("count(*) AS urls", telling)).where(f"urls >= {needed}")
+    best = f"slice(sort_array(collect_list(struct(telling, token)), false).token, 1, {tokens_per_url:d}) AS best"
+    chosen = lookup(tokens, store(frequent.drop("urls")), "token").groupBy("url_key", "verdict").agg(F.expr(best))
+    everyone = urls.selectExpr(URL_KEY, "verdict").join(chosen, ["url_key", "verdict"], "left")
+    return everyone.selectExpr("array_append(coalesce(best, array()), verdict) AS items")
+
+
+def _redundant(rules: DataFrame) -> DataFrame:
+    shorter = rules.selectExpr("tokens AS fewer", "verdict", "confidence AS without")
+    shortened = rules.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS fewer")
+    return shortened.join(shorter, ["fewer", "verdict"]).where("without >= confidence").select("tokens", "verdict")

@@ -1,0 +1,76 @@
+"""Word ids for the language model."""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from waitmark.functions.text import exprs
+from waitmark.llm.arrays import offsets_of, slices
+from waitmark.llm.cluster import Batches, map_batches, store
+from waitmark.llm.kneser_ney import WORD_IDS
+
+# Together these bound the list of words that is broadcast.
+LISTED_WORDS = 1 << 18
+LONGEST_LISTED_BYTES = 64
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Frequent words have their rank as id, which packs well. Every other word is hashed to a later id."""
+
+    listed: pa.Array
+
+    def trigrams(self, texts: pa.Array) -> list[np.ndarray]:
+        """The row and the three word ids of each position of the texts that have words.
+
+        A text of n words has n + 2 positions: one of pure padding, one per word, and one for its end.
+        """
+        words, rows = _words(texts)
+        sizes = np.bincount(rows, minlength=len(texts)) + 3
+        stream = np.zeros(sizes.sum() + 2, np.uint32)
+        stream[np.arange(len(rows)) + 3 * (rows + 1)] = self._ids(words)
+        wanted = np.repeat(sizes > 3, sizes)
+        wanted[offsets_of(sizes)[1:] - 1] = False
+        owners = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
+        return [column[wanted] for column in (owners, stream[:-2], stream[1:-1], stream[2:])]
+
+    def _ids(self, words: pa.Array) -> np.ndarray:
+        distinct = words.dictionary_encode()
+        ids = np.zeros(len(distinct.dictionary), np.uint32)
+        found = pc.index_in(self.listed, distinct.dictionary).fill_null(-1).to_numpy()
+        ids[found[found >= 0]] = np.flatnonzero(found >= 0) + 1
+        rare, first_free = np.flatnonzero(ids == 0), len(self.listed) + 1
+        hashes = np.fromiter(map(zlib.crc32, distinct.dictionary.take(rare).to_numpy(zero_copy_only=False)), np.int64)
+        ids[rare] = first_free + hashes % (WORD_IDS - first_free)
+        return ids[distinct.indices.to_numpy()]
+
+
+def count_vocabulary(texts: DataFrame, listed_words: int = LISTED_WORDS) -> Vocabulary:
+    """List the most frequent words of all `text`. Words that tie at the cut are all left to the hash."""
+    partial = map_batches(texts.select("text"), _count_words, "word binary, uses long")
+    counted = partial.where(f"length(word) <= {LONGEST_LISTED_BYTES}").groupBy("word").agg(*exprs("sum(uses) AS uses"))
+    counts = store(counted)
+    # N words have fewer than the square root of 2N distinct frequencies, so one task can rank those.
+    ranks = counts.groupBy("uses").count().selectExpr("uses", "sum(count) OVER (ORDER BY uses DESC) AS rank")
+    cut = ranks.where(f"rank > {listed_words:d}").selectExpr("coalesce(max(uses), 0)").first()[0]
+    listed = counts.where(f"uses > {cut}").toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    return Vocabulary(listed["word"].combine_chunks().cast(pa.binary()))
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts, and the row of each."""
+    lists = pc.ascii_split_whitespace(pc.utf8_lower(texts))
+    words = lists.flatten().cast(pa.binary())
+    filled = pc.greater(pc.binary_length(words), 0)
+    return words.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy()
+
+
+def _count_words(batches: Batches) -> Batches:
+    for batch in slices(batches, "text"):
+        yield pa.record_batch(_words(batch["text"])[0].value_counts().flatten(), names=["word", "uses"])
