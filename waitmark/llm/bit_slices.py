@@ -1,0 +1,82 @@
+"""Bit-sliced arithmetic (O'Neil and Quass, 1997; Rinfret, O'Neil and O'Neil, 2001).
+
+A column of whole numbers is held as one bitmap per binary digit, least significant first, with one bit
+per row. A machine word then works on 64 rows at once.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+import numpy as np
+
+
+def to_bitmaps(flags: np.ndarray) -> np.ndarray:
+    """Pack the last axis of some truth values into 64-bit words."""
+    padding = [(0, 0)] * (flags.ndim - 1) + [(0, -flags.shape[-1] % 64)]
+    return np.ascontiguousarray(np.packbits(np.pad(flags, padding), axis=-1, bitorder="little")).view("<u8")
+
+
+def rows_of(bitmap: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
+
+
+def to_slices(values: np.ndarray) -> np.ndarray:
+    """Bitmaps by attribute and digit, for non-negative values by row and attribute."""
+    digits = max(1, int(values.max(initial=0)).bit_length())
+    return np.stack([to_bitmaps((values.T >> digit & 1).astype(bool)) for digit in range(digits)], axis=1)
+
+
+def weighted_sum(slices: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    """The sum of the attributes times whole weights: its slices, and a constant to add to what they hold.
+
+    A negative weight is applied to the attribute's complement, which keeps every term non-negative.
+    Each set bit of a weight adds the attribute's slices to the digits that it shifts them to, and full
+    adders then reduce each digit's bitmaps to one, passing their carries on.
+    """
+    _, width, words = slices.shape
+    negative, sizes = weights < 0, np.abs(weights)
+    terms = slices ^ np.where(negative, ~np.uint64(0), np.uint64(0))[:, None, None]
+    addends = defaultdict(list)
+    for shift in range(int(sizes.max(initial=0)).bit_length()):
+        chosen = terms[sizes >> shift & 1 == 1]
+        for digit in range(width):
+            addends[shift + digit].append(chosen[:, digit])
+
+    zero, total = np.zeros((1, words), np.uint64), []
+    while addends:
+        bitmaps = np.concatenate(addends.pop(len(total)))
+        while len(bitmaps) > 1:
+            if len(bitmaps) == 2:
+                bitmaps = np.concatenate([bitmaps, zero])
+            third = len(bitmaps) // 3
+            a, b, c = bitmaps[: 3 * third].reshape(3, third, words)
+            either = a ^ b
+            addends[len(total) + 1].append(a & b | either & c)
+            c ^= either
+            bitmaps = bitmaps[2 * third :]
+        total.append(bitmaps if len(bitmaps) else zero)
+    return np.concatenate([*total, zero]), sum(weights[negative].tolist()) * (2**width - 1)
+
+
+def top_rows(total: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
+    """The k eligible rows with the greatest values, in no order.
+
+    From the most significant slice down, rows with the bit set are taken if they all fit, and otherwise
+    become the only contenders. Those left at the end have exactly the boundary value; the first ones win.
+    """
+    taken, contending = np.zeros_like(eligible), eligible
+    for digit in total[::-1]:
+        ahead = contending & digit
+        if np.bitwise_count(taken | ahead).sum() > k:
+            contending = ahead
+        else:
+            taken, contending = taken | ahead, contending & ~digit
+    certain = rows_of(taken)
+    return np.concatenate([certain, rows_of(contending)[: k - len(certain)]])
+
+
+def values_at(total: np.ndarray, rows: np.ndarray) -> list[int]:
+    """Read some rows' numbers out of slices, however many digits they have."""
+    digits = (total[:, rows // 64] >> (rows % 64).astype(np.uint64) & 1).astype(bool)
+    return [int.from_bytes(number.tobytes(), "little") for number in np.packbits(digits.T, axis=1, bitorder="little")]

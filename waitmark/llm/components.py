@@ -1,0 +1,45 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from waitmark.functions.text import exprs
+from waitmark.llm.cluster import store
+from waitmark.operators.joins import lookup
+from waitmark.sources.workspace import scratch_scope
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For links between nodes `a` and `b`, each `node` that reaches a smaller one, with the smallest as `root`.
+
+    Large-star and small-star steps alternate (Kiveris et al., 2014), so a long chain needs only about the
+    logarithm of its length in passes. Minima are aggregated before the shuffle and hubs are salted.
+    """
+    edges = store(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    while not _only_stars(edges):
+        with scratch_scope() as scope:
+            edges = scope.keep(store(_small_star(store(_large_star(edges)))))
+    return edges
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a smaller one has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
+    return ends.groupBy("node").agg(*exprs("any(points) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return store(edges.groupBy("node").agg(*exprs("min(root) AS smallest")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours over to its smallest one."""
+    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    return lookup(edges, onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node attaches itself and its smaller neighbours to the smallest of them."""
+    attached = lookup(edges, _smallest_neighbours(edges), "node")
+    return attached.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()

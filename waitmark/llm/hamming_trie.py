@@ -1,0 +1,153 @@
+"""A self-join of 64-bit fingerprints within a Hamming distance, by walking a binary trie against itself.
+
+A pair of nodes stands for all pairs of fingerprints below them. The walk descends both nodes together,
+adds up the bits in which their paths differ, and drops the pair once that exceeds the error budget.
+
+Allowing all k errors from the root on would keep almost every shallow pair alive. Cut the bits into
+k + 1 blocks instead: going round from a suitable block, the first j blocks of any close pair hold fewer
+than j errors (the pigeonring principle; Qin and Xiao, 2018). So one trie is walked per starting block,
+with a budget that starts at zero and grows by one per block, and no close pair is missed.
+
+Spark joins walk the upper levels. A node pair goes to a task only once it is small enough, so a crowd
+of similar fingerprints is simply split at a greater depth.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from waitmark.functions.text import exprs
+from waitmark.llm.cluster import ship_package, store
+from waitmark.operators.frames import union_all
+from waitmark.operators.sizing import broadcast_if_small
+
+BITS = 64
+LEVELS_PER_JOIN = 4
+PAIRS_PER_STEP = 32_768
+TASK_SIZE = 131_072
+
+
+def spanning_links(fingerprints: DataFrame, max_distance: int, task_size: int = TASK_SIZE) -> DataFrame:
+    """Links `a`, `b` that connect distinct values of `fingerprint` just as all close pairs together would.
+
+    A task holds at most `task_size` fingerprints, and returns fewer links than that.
+    """
+    if not 0 <= max_distance < BITS or task_size < 2:
+        raise ValueError(f"The distance must be from 0 to {BITS - 1}, and a task must hold two fingerprints")
+    blocks = max_distance + 1
+    budget = [min(depth // (BITS // blocks), max_distance) for depth in range(BITS)]
+    turns = f"explode(array({', '.join(str(BITS * block // blocks) for block in range(blocks))})) AS turn"
+    keys = fingerprints.selectExpr(turns, "fingerprint").selectExpr("turn", f"{_rotated('fingerprint', 'turn')} AS key")
+    large = fingerprints.sparkSession.range(1).selectExpr(turns, "0L AS low", "0L AS high")
+
+    tasks = []
+    for depth in range(LEVELS_PER_JOIN, BITS + 1, LEVELS_PER_JOIN):
+        placed = keys.selectExpr("turn", "key", f"shiftrightunsigned(key, {BITS - depth}) AS node")
+        pairs = store(_child_pairs(large, placed, budget[depth - 1]))
+        small, large = pairs.where(f"size <= {task_size:d}"), pairs.where(f"size > {task_size:d}")
+        members = placed.join(broadcast_if_small(_nodes(small), pairs), ["turn", "node"])
+        tasks.append(members.selectExpr("turn", f"{depth} AS depth", "low", "high", "key"))
+        if large.isEmpty():
+            break
+        keys = store(placed.join(broadcast_if_small(_nodes(large), pairs), ["turn", "node"], "left_semi"))
+
+    def finish(members: pa.Table) -> pa.Table:
+        ordered = np.sort(members["key"].to_numpy().view(np.uint64))
+        roots = _walk(ordered, members["depth"][0].as_py(), budget)
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        signed = ordered.view(np.int64)
+        return pa.table({"turn": members["turn"][: len(linked)], "a": signed[linked], "b": signed[roots[linked]]})
+
+    ship_package(fingerprints.sparkSession)
+    links = union_all(tasks).groupBy("turn", "depth", "low", "high").applyInArrow(finish, "turn int, a long, b long")
+    return links.selectExpr(*(f"{_rotated(end, f'{BITS} - turn')} AS {end}" for end in "ab"))
+
+
+def _rotated(value: str, bits: str) -> str:
+    return f"shiftleft({value}, {bits}) | shiftrightunsigned({value}, {BITS} - ({bits}))"
+
+
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("turn", "low", "high", "explode(array_distinct(array(low, high))) AS node")
+
+
+def _child_pairs(pairs: DataFrame, placed: DataFrame, budget: int) -> DataFrame:
+    """The pairs of occupied nodes below the given pairs that are within budget, with their number of keys."""
+    children = (
+        placed.groupBy("turn", "node")
+        .count()
+        .groupBy(*exprs("turn", f"shiftrightunsigned(node, {LEVELS_PER_JOIN}) AS parent"))
+        .agg(*exprs("collect_list(struct(node, count)) AS children"))
+    )
+    return (
+        pairs.join(children.toDF("turn", "low", "lows"), ["turn", "low"])
+        .join(children.toDF("turn", "high", "highs"), ["turn", "high"])
+        .selectExpr("turn", "low = high AS mirrored", "highs", "explode(lows) AS one")
+        .selectExpr("turn", "mirrored", "one", "explode(highs) AS other")
+        .where(f"bit_count(one.node ^ other.node) <= {budget} AND (one.node <= other.node OR NOT mirrored)")
+        .selectExpr(
+            "turn",
+            "one.node AS low",
+            "other.node AS high",
+            "one.count + if(one.node = other.node, 0, other.count) AS size",
+        )
+    )
+
+
+def _walk(keys: np.ndarray, depth: int, budget: list[int]) -> np.ndarray:
+    """Finish the walk below one node pair. Returns, for each of its sorted keys, the first that it connects to.
+
+    A node is a range of the keys, and a column of `pairs` is two ranges and their errors so far.
+    """
+
+    @cache
+    def zeros_before(level: int) -> np.ndarray:
+        return np.cumsum(np.append(False, (keys >> (BITS - 1 - level)) & 1 == 0), dtype=np.int32)
+
+    paths, size = keys >> (BITS - depth), len(keys)
+    split = int(np.searchsorted(paths, paths[0], "right"))
+    pending = [(depth, np.array([[0], [split], [split % size], [size], [int(paths[0] ^ paths[-1]).bit_count()]]))]
+    roots = stretch = np.arange(size)
+    while pending:
+        level, pairs = pending.pop()
+        a, a_end, b, b_end, _ = pairs
+        leaves = (a_end - a == 1) & (b_end - b == 1)
+        close = leaves & (roots[a] != roots[b]) & (np.bitwise_count(keys[a] ^ keys[b]) <= budget[-1])
+        if close.any():
+            roots = _united(roots, a[close], b[close])
+            stretch = np.cumsum(np.append(False, roots[1:] != roots[:-1]))
+        # Nodes whose keys are all connected already can add nothing, which keeps dense clusters cheap.
+        connected = (roots[a] == roots[b]) & (stretch[a] == stretch[a_end - 1]) & (stretch[b] == stretch[b_end - 1])
+        if (unfinished := ~(leaves | connected)).any():
+            below = _descend(pairs[:, unfinished], zeros_before(level), budget[level])
+            steps = range(0, below.shape[1], PAIRS_PER_STEP)
+            pending += [(level + 1, below[:, start : start + PAIRS_PER_STEP]) for start in reversed(steps)]
+    return roots
+
+
+def _descend(pairs: np.ndarray, zeros_before: np.ndarray, budget: int) -> np.ndarray:
+    """Split both nodes of each pair on the next bit, and keep the occupied combinations that are within budget."""
+    a, a_end, b, b_end, errors = pairs
+    a_ones, b_ones = a + zeros_before[a_end] - zeros_before[a], b + zeros_before[b_end] - zeros_before[b]
+    combinations = (
+        (a, a_ones, b, b_ones, errors),
+        (a_ones, a_end, b_ones, b_end, errors),
+        (a, a_ones, b_ones, b_end, errors + 1),
+        (a_ones, a_end, b, b_ones, errors + 1),
+    )
+    a, a_end, b, b_end, errors = below = np.concatenate(combinations, axis=1)
+    return below[:, (a < a_end) & (b < b_end) & (a <= b) & (errors <= budget)]
+
+
+def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the components at both ends of each link."""
+    roots = roots.copy()
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
