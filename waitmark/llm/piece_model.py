@@ -1,0 +1,84 @@
+"""Reading a SentencePiece model file, which is a protocol buffer."""
+
+from __future__ import annotations
+
+import struct
+from collections.abc import Iterator
+from dataclasses import dataclass
+from enum import IntEnum
+from io import BytesIO
+from pathlib import Path
+from typing import NamedTuple
+
+# The model types that can be compiled.
+UNIGRAM, BPE = 1, 2
+
+
+class Kind(IntEnum):
+    NORMAL = 1
+    UNKNOWN = 2
+    CONTROL = 3
+    USER_DEFINED = 4
+    UNUSED = 5
+    BYTE = 6
+
+
+class Piece(NamedTuple):
+    text: str
+    score: float
+    kind: Kind
+
+
+@dataclass(frozen=True)
+class PieceModel:
+    """The pieces by id, and the settings that bear on encoding and decoding."""
+
+    pieces: list[Piece]
+    model_type: int
+    unknown_surface: str
+    character_map: bytes
+    dummy_prefix: bool
+    squeeze_spaces: bool
+
+
+def read_piece_model(path: str) -> PieceModel:
+    """A unigram or BPE model. One whose ids could not be reproduced exactly is refused."""
+    fields = list(_fields(Path(path).read_bytes()))
+    described = (dict(_fields(value)) for number, value in fields if number == 1)
+    pieces = [Piece(piece[1].decode(), piece.get(2, 0.0), Kind(piece.get(3, Kind.NORMAL))) for piece in described]
+    trainer, normalizer, denormalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3, 5))
+    unsupported = {
+        "a word or character vocabulary": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
+        "white space as a suffix": trainer.get(24),
+        "unescaped white space": not normalizer.get(5, True),
+        "a denormaliser": denormalizer.get(2),
+        "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
+    }
+    if found := [feature for feature, present in unsupported.items() if present]:
+        raise ValueError(f"{path} uses {' and '.join(found)}, which is not supported")
+    return PieceModel(
+        pieces,
+        model_type=trainer.get(3, UNIGRAM),
+        unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),
+        character_map=normalizer.get(2, b""),
+        dummy_prefix=bool(normalizer.get(3, True)),
+        squeeze_spaces=bool(normalizer.get(4, True)),
+    )
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
+    stream = BytesIO(message)
+    by_wire_type = {
+        0: lambda: _varint(stream),
+        1: lambda: struct.unpack("<d", stream.read(8))[0],
+        2: lambda: stream.read(_varint(stream)),
+        5: lambda: struct.unpack("<f", stream.read(4))[0],
+    }
+    while stream.tell() < len(message):
+        number, wire_type = divmod(_varint(stream), 8)
+        yield number, by_wire_type[wire_type]()
+
+
+def _varint(stream: BytesIO) -> int:
+    byte = stream.read(1)[0]
+    return byte if byte < 0x80 else byte & 0x7F | _varint(stream) << 7

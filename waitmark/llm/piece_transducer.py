@@ -1,0 +1,156 @@
+"""A SentencePiece model as a cascade of weighted finite-state transducers over the tropical semiring.
+
+    text ∘ Normalizer ∘ Lexicon ∘ MergeFilter
+
+The composition with a text is expanded only as far as it is reachable, and its shortest path spells the
+ids. A unigram model's arcs cost their negative log probability. BPE's scores are merge ranks, whose sum
+means nothing, so there the filter does the work: a split is the one that merging would reach exactly if
+every two neighbours in it are (Berglund and van der Merwe, 2023), and all other arcs cost infinity.
+"""
+
+from __future__ import annotations
+
+import struct
+from array import array
+from itertools import pairwise
+from math import inf
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from waitmark.llm.piece_model import BPE, Kind, PieceModel
+
+SPACE = "▁"
+UNKNOWN_PENALTY = 10.0
+CACHED_ARCS = 1_000_000
+
+# The label of the arc that takes a character without a piece, and the filter's state at the start and after it.
+FALLBACK = -1
+
+
+class Normalizer:
+    """The deterministic first transducer: longest-match character rules, then the rules for spaces."""
+
+    def __init__(self, model: PieceModel):
+        self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
+        (size,) = struct.unpack_from("<I", model.character_map or bytes(4))
+        self._states, self._outputs = array("I", model.character_map[4 : 4 + size]), model.character_map[4 + size :]
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Spaces stay as they are, and the lexicon reads them as the space mark."""
+        texts = given = texts.cast(pa.string()).fill_null("")
+        if self._states:
+            texts = pa.array([self._rewrite(text.encode()) for text in texts.to_pylist()], pa.string())
+        if self._squeeze_spaces:
+            squeezed = pc.replace_substring_regex(texts, "  +", " ")
+            texts = given = pc.utf8_rtrim(pc.utf8_ltrim(squeezed, " "), f" {SPACE}")
+        if self._dummy_prefix:
+            texts = pc.if_else(pc.equal(given, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        return texts
+
+    def _rewrite(self, text: bytes) -> str:
+        """Run the model's character map, a double-array trie whose final states point to their output."""
+        states, written, start = self._states, bytearray(), 0
+
+        def base(state: int) -> int:
+            return state ^ (states[state] >> 10 << ((states[state] & 0x200) >> 6))
+
+        while start < len(text):
+            state, output, end = base(0), text[start : start + 1], start + 1
+            for at in range(start, len(text)):
+                state ^= text[at]
+                if states[state] & 0x800000FF != text[at]:
+                    break
+                is_final, state = states[state] & 0x100, base(state)
+                if is_final:
+                    offset = states[state] & 0x7FFFFFFF
+                    output, end = self._outputs[offset : self._outputs.index(0, offset)], at + 1
+            written += output
+            start = end
+        return written.decode()
+
+
+class MergeFilter(dict):
+    """An acceptor whose state is the last piece. It maps `state * size + piece` to that arc's weight, on demand."""
+
+    def __init__(self, model: PieceModel):
+        self._texts = [piece.text for piece in model.pieces]
+        self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind is Kind.NORMAL}
+
+    def __missing__(self, arc: int) -> float:
+        if len(self) >= CACHED_ARCS:
+            self.clear()
+        neighbours = [self._texts[piece] for piece in divmod(arc, len(self._texts)) if piece != FALLBACK]
+        self[arc] = 0.0 if self._merged("".join(neighbours)) == neighbours else inf
+        return self[arc]
+
+    def _merged(self, text: str) -> list[str]:
+        parts = list(text)
+        while True:
+            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
+            if (best := max(scores, default=-inf)) == -inf:
+                return parts
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
+class Lexicon:
+    """A trie from characters to pieces that returns to its start after each, with a fallback for any character."""
+
+    def __init__(self, model: PieceModel):
+        normal = {index: piece for index, piece in enumerate(model.pieces) if piece.kind is Kind.NORMAL}
+        self._filter = MergeFilter(model) if model.model_type == BPE else None
+        self._costs = [1.0 if model.model_type == BPE else -piece.score for piece in model.pieces]
+        self._fallback_cost = max((self._costs[index] for index in normal), default=0) + UNKNOWN_PENALTY
+        self._unknown = next(index for index, piece in enumerate(model.pieces) if piece.kind is Kind.UNKNOWN)
+        self._bytes = {byte_value(p.text): index for index, p in enumerate(model.pieces) if p.kind is Kind.BYTE}
+        self._characters = {piece.text for piece in normal.values() if len(piece.text) == 1}
+
+        # A state maps each character to the next state, and the empty string to the piece that ends there.
+        self._start = {}
+        for index, piece in normal.items():
+            state = self._start
+            for character in piece.text:
+                state = state.setdefault(character, {})
+            state[""] = index
+
+        # If no arc leads from a word into white space, every path passes through the start at each word's end.
+        gaps = {SPACE, "\n"}
+        self.splits_words = not any(gaps & set(piece.text.lstrip("".join(gaps))) for piece in normal.values())
+
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        return [self._shortest_path(text.replace(" ", SPACE)) for text in texts]
+
+    def _shortest_path(self, text: str) -> list[int]:
+        """Relax the arcs of the composition from left to right.
+
+        One label per position is enough: the filter lets only a single path reach each position.
+        """
+        size, costs, allowed = len(text), self._costs, self._filter
+        distance, label, source = [0.0] + [inf] * size, [FALLBACK] * (size + 1), [0] * (size + 1)
+        for start, character in enumerate(text):
+            state, reached, arcs = self._start, distance[start], label[start] * len(costs)
+            end = start
+            while end < size and (state := state.get(text[end])):
+                end += 1
+                if (piece := state.get("")) is not None and (cost := reached + costs[piece]) < distance[end]:
+                    if allowed is None or allowed[arcs + piece] < inf:
+                        distance[end], label[end], source[end] = cost, piece, start
+            if character not in self._characters and (cost := reached + self._fallback_cost) < distance[start + 1]:
+                distance[start + 1], label[start + 1], source[start + 1] = cost, FALLBACK, start
+
+        ids, end = [], size
+        while end:
+            if label[end] != FALLBACK:
+                ids.append(label[end])
+            elif self._bytes:
+                ids += [self._bytes[byte] for byte in reversed(text[end - 1].encode())]
+            elif ids[-1:] != [self._unknown]:
+                ids.append(self._unknown)
+            end = source[end]
+        return ids[::-1]
+
+
+def byte_value(piece: str) -> int:
+    """The byte that a piece such as `<0x0A>` stands for."""
+    return int(piece[1:-1], 16)

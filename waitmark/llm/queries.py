@@ -1,0 +1,131 @@
+"""The corpus jobs: each operator applied to a whole table of a corpus folder."""
+
+from __future__ import annotations
+
+import zlib
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waitmark.llm.arrays import from_lists
+from waitmark.llm.cluster import Batches, map_batches, store
+from waitmark.llm.packing import cut_pieces, pack_pieces
+from waitmark.llm.perplexity import judge_perplexity, trusted_documents
+from waitmark.llm.piece_model import read_piece_model
+from waitmark.llm.quality_rules import judge_quality
+from waitmark.llm.sentence_pieces import decode_pieces, encode_pieces
+from waitmark.llm.simhash import near_duplicates
+from waitmark.llm.token_store import write_token_store
+from waitmark.llm.tokenizing import load_encoder, tokenizer_path
+from waitmark.llm.top_k import build_index, quantize
+from waitmark.llm.url_filter import judge_urls, url_list
+from waitmark.llm.url_rules import mine_url_rules, url_path
+from waitmark.llm.warc_captures import assemble_captures, metadata_field, resolve_revisits
+from waitmark.llm.warc_files import read_warc, write_warc
+from waitmark.operators.joins import lookup
+from waitmark.sources.files import table_path
+from waitmark.sources.workspace import output_folder
+
+SEQUENCE_TOKENS = 2048
+
+# The curated URL list: a host, the start of a path, and the verdict.
+LISTED_URLS = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, name))
+
+
+def stored_token_digests(
+    spark: SparkSession, folder: str, *, target: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents to a token store, and read back each one's place, length and checksum."""
+    encoder = load_encoder(tokenizer_path("byte_bpe_50k.json", tokenizers))
+    target = output_folder(spark, target, "tokens")
+    stored = write_token_store(read_table(spark, folder, "documents"), target, encoder, end_id=2).documents()
+    return map_batches(stored, _checksum_ids, stored.drop("token_ids").schema.add("ids_crc32", "long"))
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    return judge_perplexity(docs, trusted_documents(docs, read_table(spark, folder, "labels"))).drop("row_key")
+
+
+def archived_pages(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, and describe each page from the capture that is read back."""
+    target = output_folder(spark, target, "warc")
+    write_warc(read_table(spark, folder, "pages"), target)
+    # The reader has measured each payload, so the pages themselves need not pass through the joins.
+    records = read_warc(spark, target).withColumn("payload", F.expr("if(record_type = 'metadata', payload, NULL)"))
+    return resolve_revisits(assemble_captures(records)).selectExpr(
+        f"bigint({metadata_field('metadata', 'page-id')}) AS page_id",
+        "coalesce(original.response, response).payload_bytes AS payload_bytes",
+        "substring_index(coalesce(original.response, response).payload_digest, ':', -1) AS payload_digest",
+        "response.record_type AS record_type",
+        f"bigint({metadata_field('original.metadata', 'page-id')}) AS refers_to",
+        "target_uri",
+        "size(requests) AS n_requests",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, *, k: int = 10, query_step: int = 100) -> DataFrame:
+    """The k highest integer inner products, among all embeddings, of those whose id is a multiple of the step."""
+    vectors = quantize(read_table(spark, folder, "embeddings"))
+    return build_index(vectors).search(vectors.where(f"vec_id % {query_step:d} = 0"), k)
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id among its near duplicates."""
+    return near_duplicates(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "component_size"
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL, by the curated list and by rules mined from the labelled pages.
+
+    A page takes the labels of the document whose id its path holds. Low quality or toxicity make it unwanted.
+    """
+    pages = read_table(spark, folder, "pages")
+    unwanted = "if(any(quality <=> 0 OR toxic <=> 1), true, any(quality = 0 OR toxic = 1)) AS unwanted"
+    labels = store(read_table(spark, folder, "labels").groupBy("doc_id").agg(F.expr(unwanted)))
+    documents = pages.selectExpr("url", f"try_cast(regexp_extract({url_path('url')}, '/([0-9]+)') AS BIGINT) AS doc_id")
+    return judge_urls(pages, url_list(spark, LISTED_URLS), mine_url_rules(lookup(documents, labels, "doc_id")))
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = read_piece_model(tokenizer_path("piece_bpe_32k.model", tokenizers))
+    encoded = encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    hashed = encoded.selectExpr("doc_id", "piece_ids", "xxhash64(coalesce(text, '')) AS text_hash")
+    return decode_pieces(hashed, model).selectExpr(
+        "doc_id", "piece_ids", "bigint(size(piece_ids)) AS n_tokens", "xxhash64(decoded) = text_hash AS round_trip"
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures, and whether the rules and the verdict on its source keep it."""
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    return judged.withColumn("broken_rules", F.array_join("broken_rules", " ")).drop("row_key")
+
+
+def document_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Documents cut to fit a training sequence, with the checksum of each piece's ids."""
+    encoder = load_encoder(tokenizer_path("word_bpe_49k.json", tokenizers))
+    return cut_pieces(docs, encoder, capacity=SEQUENCE_TOKENS, end_id=0).withColumn("ids_crc32", F.crc32("token_bytes"))
+
+
+def packed_pieces(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and return each piece's checksum and place."""
+    pieces = document_pieces(read_table(spark, folder, "documents"), tokenizers)
+    return pack_pieces(pieces.drop("token_bytes"), capacity=SEQUENCE_TOKENS)
+
+
+def _checksum_ids(batches: Batches) -> Batches:
+    for batch in batches:
+        ids, offsets = from_lists(batch["token_ids"])
+        checksums = [zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in pairwise(offsets)]
+        yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))

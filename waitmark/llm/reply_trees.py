@@ -1,0 +1,53 @@
+"""Putting the nodes of a forest in depth-first order, however deep or wide its trees are.
+
+A walk round a tree enters and leaves each node once (an Euler tour), so it is a linked list in which every
+step has one predecessor. Pointer jumping ranks such a list in the logarithm of its length in joins, and no
+join has a hot key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from waitmark.functions.text import exprs
+from waitmark.llm.cluster import store
+from waitmark.operators.frames import union_all
+from waitmark.sources.workspace import scratch_scope
+
+# `monotonically_increasing_id` keeps a row's partition above this many bits.
+PARTITION_SHIFT = 33
+
+
+def depth_first_order(forest: DataFrame) -> DataFrame:
+    """Each `node` with its `depth`, its `position` in its tree and its tree's `root`, all but the last from 0.
+
+    The forest has each `node`, as numbered by `monotonically_increasing_id`, its `parent` or null, and a
+    `label`, which a root passes to its whole tree. Siblings come in the order of their numbers.
+    """
+    with scratch_scope() as scope:
+        ranked, finished = store(_tour(forest)), []
+        while not (unfinished := ranked.where("back IS NOT NULL")).isEmpty():
+            behind = union_all([ranked, *finished]).selectExpr("step AS back", "struct(*) AS behind")
+            finished.append(ranked.where("back IS NULL"))
+            jumped = ("behind.back AS back", "behind.root AS root")
+            added = ("entered + behind.entered AS entered", "exited + behind.exited AS exited")
+            ranked = store(unfinished.join(behind, "back").selectExpr("step", *jumped, *added))
+        entries = union_all([ranked, *finished]).where("step % 2 = 0")
+        placed = ("step div 2 AS node", "root", "entered - exited - 1 AS depth", "entered - 1 AS position")
+        return scope.keep(store(entries.selectExpr(*placed)))
+
+
+def _tour(forest: DataFrame) -> DataFrame:
+    """Step `2 * node` enters a node and the next number leaves it. Each points `back` to the step before it."""
+    children = forest.where("parent IS NOT NULL").selectExpr(
+        "node", "parent", f"shiftright(node, {PARTITION_SHIFT}) AS block"
+    )
+    # Siblings are chained within their block and then from block to block, so no task sorts a whole family.
+    blocks = children.groupBy("parent", "block").agg(*exprs("min(node) AS node", "max(node) AS last"))
+    within = children.selectExpr("node", "lag(node) OVER (PARTITION BY parent, block ORDER BY node) AS elder")
+    across = blocks.selectExpr("node", "lag(last) OVER (PARTITION BY parent ORDER BY block) AS elder")
+    youngest = blocks.groupBy(*exprs("parent AS node")).agg(*exprs("max(last) AS youngest"))
+    steps = """stack(2, 2 * node, coalesce(2 * elder + 1, 2 * parent), 1L, 0L,
+                     2 * node + 1, coalesce(2 * youngest + 1, 2 * node), 0L, 1L) AS (step, back, entered, exited)"""
+    related = forest.join(within.union(across).dropna(), "node", "left").join(youngest, "node", "left")
+    return related.selectExpr(steps, "struct(node, label) AS root")

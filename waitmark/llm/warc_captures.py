@@ -1,0 +1,73 @@
+"""Putting WARC records back together into the transactions that a crawler made."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waitmark.functions.text import exprs, literal
+from waitmark.llm.cluster import store
+from waitmark.operators.joins import lookup
+
+# A capture is built around one record of the first kinds, and those of the second are attached to it.
+ANCHORS = ("response", "revisit", "resource")
+ATTACHMENTS = ("request", "metadata")
+
+
+def assemble_captures(records: DataFrame) -> DataFrame:
+    """One nested row per capture, from the rows of `read_warc`, whichever archives they lie in.
+
+    Returns `capture_id`, `target_uri`, the `response` (or revisit, or resource) record, and lists of its
+    `requests` and `metadata` records. An attachment belongs to a response if either names the other as
+    concurrent, or if it names such an attachment. One that finds no response becomes a capture without
+    one. A repeated response gives a repeated row, while a repeated attachment is listed once. Records of
+    other types and error rows are no captures. Any further columns stay inside the nested records.
+    """
+    records = store(records.where(F.col("record_type").isin(*ANCHORS, *ATTACHMENTS)))
+    nested = records.select("record_id", "record_type", F.struct("*").alias("record"))
+    is_anchor = F.col("record_type").isin(*ANCHORS)
+    anchors = nested.where(is_anchor).selectExpr("record_id AS capture_id", "record AS response")
+    placed = nested.where(~is_anchor).join(_memberships(records), "record_id", "left")
+    own_id = "coalesce(capture_id, record_id, sha2(to_json(record), 256)) AS capture_id"
+    attached = placed.groupBy(F.expr(own_id)).agg(F.expr("sort_array(collect_list(record)) AS attachments"))
+
+    def listed(kind: str) -> str:
+        first = "coalesce(array_position(attachments.record_id, record.record_id) = i + 1, true)"
+        return f"coalesce(filter(attachments, (record, i) -> record.record_type = '{kind}' AND {first}), array())"
+
+    return anchors.join(attached, "capture_id", "full").selectExpr(
+        "capture_id",
+        "coalesce(response.target_uri, attachments[0].target_uri) AS target_uri",
+        "response",
+        f"{listed('request')} AS requests",
+        f"{listed('metadata')} AS metadata",
+    )
+
+
+def resolve_revisits(captures: DataFrame) -> DataFrame:
+    """Add the `original` capture's `response` and `metadata` to each revisit. It is null if that is absent."""
+    captures = store(captures).withColumn("original_id", F.col("response.refers_to"))
+    wanted = captures.select("original_id").dropna().distinct()
+    originals = captures.selectExpr("capture_id AS original_id", "struct(response, metadata) AS original")
+    originals = store(originals.join(wanted, "original_id", "left_semi").dropDuplicates(["original_id"]))
+    revisits = lookup(captures.where("original_id IS NOT NULL"), originals, "original_id", "left")
+    return captures.where("original_id IS NULL").unionByName(revisits, allowMissingColumns=True).drop("original_id")
+
+
+def metadata_field(metadata: str, name: str) -> str:
+    """SQL for the first value of a named field in a capture's list of metadata records, or null."""
+    lines = f"array_join(transform({metadata}, record -> string(record.payload)), '\\n')"
+    pattern = literal(rf"(?im)^\Q{name}\E:[ \t]*(.*)$")
+    return f"nullif(regexp_extract({lines}, {pattern}), '')"
+
+
+def _memberships(records: DataFrame) -> DataFrame:
+    """The `capture_id` of each attachment's `record_id`. Only identifiers are shuffled here."""
+    ids = records.select("record_id", "concurrent_to", F.col("record_type").isin(*ANCHORS).alias("anchors"))
+    named = ids.selectExpr("record_id", "anchors", "explode(concurrent_to) AS other")
+    by_attachment = named.where("NOT anchors").select("record_id", "other")
+    anchors = ids.where("anchors").selectExpr("record_id AS other")
+    naming = by_attachment.join(anchors, "other", "left_semi").selectExpr("record_id", "other AS capture_id")
+    direct = naming.union(named.where("anchors").select(*exprs("other AS record_id", "record_id AS capture_id")))
+    indirect = by_attachment.join(direct.toDF("other", "capture_id"), "other").select("record_id", "capture_id")
+    return direct.union(indirect).distinct()

@@ -1,0 +1,163 @@
+"""Writing web pages to WARC archives, and reading the records of any archives.
+
+Archives are streamed through PyArrow's file systems (local or mounted disks, HDFS, S3, GCS and Azure), so
+a task holds a few records at a time however large an archive is.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from itertools import chain
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from waitmark.functions.text import exprs
+from waitmark.llm.arrays import record_batches, slices
+from waitmark.llm.cluster import Batches, map_batches, store
+from waitmark.llm.warc_format import format_record, parse_records, payload_digest
+from waitmark.operators.joins import lookup
+from waitmark.sources.files import Location
+
+RECORD_SCHEMA = (
+    "archive string, record_id string, record_type string, target_uri string, date string, "
+    "concurrent_to array<string>, refers_to string, declared_digest string, http_head string, "
+    "payload binary, payload_bytes long, payload_digest string, error string"
+)
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+UNKNOWN_URI = "about:blank"
+BUFFER_BYTES = 1024 * 1024
+
+_HOST_AND_RESOURCE = re.compile(r"(?:[^/]*//([^/?#]*))?/?([^#]*)")
+
+
+def write_warc(
+    pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0, captured_at: datetime | None = None
+) -> DataFrame:
+    """Archive every row of `page_id`, `url` and `html` in a new folder, and list each `archive` with its `pages`.
+
+    A page becomes a request, a response and a metadata record that holds its id. Of the pages with one
+    payload of at least `min_revisit_bytes`, only that with the smallest id (null last), and then the
+    smallest URL, is a response. The others are revisits that refer to it.
+
+    A null page is empty, a null URL is `about:blank`, and characters that a URI may not hold are
+    percent-encoded. Record ids follow from the row, so a repeated row repeats its records. Other columns
+    are ignored, and no rows leave the folder empty. Each task writes one archive under a hidden name and
+    then renames it, so a retry leaves neither half an archive nor a second copy.
+    """
+    location = Location(pages.sparkSession, folder)
+    if location.holds_data():
+        raise FileExistsError(f"{folder} is not empty")
+    location.create_folder()
+    uri, date = location.uri(), (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    def write_archive(batches: Batches) -> Batches:
+        rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
+        if (first := next(rows, None)) is None:
+            return
+        (files, path), task = _file_system(uri), TaskContext.get()
+        name = f"part-{task.partitionId():06d}.warc.gz"
+        draft, written = f"{path}/.{name}.{task.taskAttemptId()}", 0
+        with files.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
+            stream.write(_describe_archive(f"{uri}/{name}", name, date))
+            for written, page in enumerate(chain([first], rows), start=1):
+                stream.write(b"".join(_capture(page, date)))
+        files.move(draft, f"{path}/{name}")
+        yield pa.record_batch({"archive": [f"{uri}/{name}"], "pages": [written]})
+
+    # Payloads are compared by SHA-256, because the web holds different files with one SHA-1.
+    rows = pages.selectExpr("page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload")
+    rows = rows.selectExpr("*", "sha2(payload, 256) AS content")
+    originals = (
+        rows.where(f"length(payload) >= {min_revisit_bytes:d}")
+        .groupBy("content")
+        .agg(*exprs("min(struct(page_id IS NULL AS unnamed, page_id, url)) AS original", "count(*) AS copies"))
+    )
+    marked = lookup(rows, store(originals.where("copies > 1").drop("copies")), "content", "left")
+    return store(map_batches(marked, write_archive, "archive string, pages long"))
+
+
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of `RECORD_SCHEMA` per record of the `.warc` and `.warc.gz` files in and below a folder.
+
+    `payload` is the block without any HTTP head, as it was transferred, and `payload_digest` is computed
+    from it. Damage is reported in rows with an `error`, after the records that could be read.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+
+    def read(batches: Batches) -> Batches:
+        archives = (uri for batch in batches for uri in batch["file_path"].to_pylist())
+        return record_batches((row | {"archive": uri} for uri in archives for row in _read_archive(uri)), schema)
+
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    return map_batches(listed.select("_metadata.file_path"), read, RECORD_SCHEMA)
+
+
+def _read_archive(uri: str) -> Iterator[dict]:
+    files, path = _file_system(uri)
+    with files.open_input_stream(path, compression="detect") as stream:
+        try:
+            yield from parse_records(io.BufferedReader(stream))
+        except OSError as error:
+            # Any other failure may pass, so the task should be retried.
+            if not re.search("zlib|compressed", str(error)):
+                raise
+            yield {"error": str(error)}
+
+
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _record_id(*identity) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).urn}>"
+
+
+def _target(page: dict) -> str:
+    return quote(page["url"] or UNKNOWN_URI, URI_PUNCTUATION)
+
+
+def _describe_archive(uri: str, name: str, date: str) -> bytes:
+    headers = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(uri, date), "WARC-Date": date}
+    headers |= {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
+    return format_record(headers, b"software: waitmark\r\nformat: WARC File Format 1.1\r\n")
+
+
+def _capture(page: dict, date: str) -> Iterator[bytes]:
+    """A page's request, response or revisit, and metadata records."""
+
+    def record_id(role: str, of: dict = page) -> str:
+        return _record_id(role, date, page["content"], of["page_id"], of["url"])
+
+    def record(kind: str, identifier: str, content_type: str, more: dict, block: bytes) -> bytes:
+        headers = {"WARC-Type": kind, "WARC-Record-ID": identifier, "WARC-Date": date, "WARC-Target-URI": target}
+        return format_record(headers | more | {"Content-Type": content_type}, block)
+
+    target, payload, original = _target(page), page["payload"], page["original"] or page
+    response_id = record_id("response")
+    concurrent = {"WARC-Concurrent-To": response_id}
+
+    host, resource = _HOST_AND_RESOURCE.match(target).groups("")
+    request = f"GET /{resource} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
+    yield record("request", record_id("request"), "application/http; msgtype=request", concurrent, request)
+
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    kind, more = "response", {"WARC-Payload-Digest": payload_digest(payload)}
+    if (original["page_id"], original["url"]) != (page["page_id"], page["url"]):
+        kind, payload = "revisit", b""
+        more |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id("response", original)}
+        more |= {"WARC-Refers-To-Target-URI": _target(original), "WARC-Refers-To-Date": date}
+    yield record(kind, response_id, "application/http; msgtype=response", more, head.encode() + payload)
+
+    fields = b"" if page["page_id"] is None else f"page-id: {quote(str(page['page_id']))}\r\n".encode()
+    yield record("metadata", record_id("metadata"), "application/warc-fields", concurrent, fields)

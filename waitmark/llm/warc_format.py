@@ -1,0 +1,82 @@
+"""Single WARC records (ISO 28500) as bytes."""
+
+from __future__ import annotations
+
+import base64
+import hashlib
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
+
+GZIP_WINDOW = 31
+GZIP_LEVEL = 6
+
+
+def payload_digest(payload: bytes) -> str:
+    """The customary label: SHA-1 in base 32."""
+    return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
+    """A record as a gzip member of its own, so that tools can seek to it."""
+    fields = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
+    head = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode()
+    return zlib.compress(b"".join((head, block, b"\r\n\r\n")), GZIP_LEVEL, GZIP_WINDOW)
+
+
+def parse_records(stream: BinaryIO) -> Iterator[dict]:
+    """The records of an uncompressed stream, one at a time.
+
+    Each damaged stretch becomes a row with only an `error`. Reading goes on at the next record, unless
+    the stream itself is broken.
+    """
+    skipping = False
+    while line := stream.readline():
+        try:
+            if line.startswith(b"WARC/"):
+                skipping = False
+                yield _parse_record(stream)
+            elif line.strip() and not skipping:
+                raise ValueError("bytes outside any record")
+        except ValueError as error:
+            skipping = True
+            yield {"error": str(error)}
+
+
+def _parse_record(stream: BinaryIO) -> dict:
+    fields = []
+    while (line := stream.readline().decode(errors="replace")).strip():
+        if line[0] in " \t" and fields:
+            fields[-1][1] = f"{fields[-1][1]} {line.strip()}".strip()
+        else:
+            name, _, value = line.partition(":")
+            fields.append([name.lower(), value.strip()])
+    headers = dict(fields)
+    if not (length := headers.get("content-length", "")).isdecimal():
+        raise ValueError("a record without a valid length")
+    if len(block := stream.read(int(length))) < int(length):
+        raise ValueError("a record that is cut short")
+
+    http_head, payload = None, block
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http_head, payload = _split_http(block)
+    return {
+        "record_id": headers.get("warc-record-id"),
+        "record_type": headers.get("warc-type", "").lower(),
+        "target_uri": headers.get("warc-target-uri", "").strip("<>") or None,
+        "date": headers.get("warc-date"),
+        "concurrent_to": [value for name, value in fields if name == "warc-concurrent-to"],
+        "refers_to": headers.get("warc-refers-to"),
+        "declared_digest": headers.get("warc-payload-digest"),
+        "http_head": http_head,
+        "payload": payload,
+        "payload_bytes": len(payload),
+        "payload_digest": payload_digest(payload),
+    }
+
+
+def _split_http(block: bytes) -> tuple[str, bytes]:
+    """An HTTP message's head and body. Some servers end lines with a bare line feed."""
+    line_end = b"\r\n" if block.partition(b"\n")[0].endswith(b"\r") else b"\n"
+    head, _, body = block.partition(2 * line_end)
+    return head.decode("latin-1"), body
