@@ -1,7 +1,6 @@
 """The command line of the corpus jobs: `python -m waitmark.llm JOB FOLDER [options]`."""
 
-from waitmark.cli import jobs_in, main
-from waitmark.llm import queries
+from waitmark.cli import main
 
 if __name__ == "__main__":
-    main(offered=jobs_in(queries))
+    main(packages=["llm"])

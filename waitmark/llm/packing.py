@@ -10,29 +10,53 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.text import exprs
-from waitmark.llm.arrays import slices, spans
-from waitmark.llm.cluster import Batches, map_batches, store
-from waitmark.llm.tokenizing import Encoder
-from waitmark.operators.sizing import broadcast_if_small
+from waitmark.llm.common import Batches, Encoder, load_encoder, ship_package, slices, spans
+from waitmark.operators.skew import broadcast_if_small
+from waitmark.sources.storage import materialize
+
+SEQUENCE_TOKENS = 2048
+
+
+class Run(NamedTuple):
+    """Consecutive ranks of one length, dealt `each` at a time to consecutive sequences at one offset."""
+
+    piece_length: int
+    first_rank: int
+    first_sequence: int
+    sequences: int
+    each: int
+    first_offset: int
+
+
+def packed_pieces(
+    spark: SparkSession, folder: str, *, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
+    """Pack all documents into training sequences, and return each piece's checksum and place."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    encoder = load_encoder(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    pieces = cut_pieces(docs, encoder, capacity=capacity, end_id=end_id)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_bytes")).drop("token_bytes"), capacity=capacity)
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, *, capacity: int, end_id: int) -> DataFrame:
-    """Encode each `text`, append `end_id`, and cut the ids after every `capacity` of them.
+    """Encode each whole `text`, append `end_id`, and cut the ids after every `capacity` of them.
 
     Returns `doc_id`, `piece` from 0, its `start` in the document, its `length`, and `token_bytes`, the
     ids as little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds the end id.
-    Every row is cut on its own, even if its id is null or repeats. Other columns are ignored.
+    Every row is cut on its own, even if its id is null or repeats. Other columns are ignored, and no rows
+    give no rows.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Batches) -> Batches:
@@ -43,85 +67,62 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, *, capacity: int, end_id: int)
             bounds = np.append(offsets[rows] + pieces * capacity, len(ids))
             buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))]
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"].take(rows), "piece": pieces.astype(np.int32)}
-                | {"start": pieces * capacity, "length": np.diff(bounds)}
-                | {"token_bytes": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())}
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "piece": pieces.astype(np.int32),
+                    "start": pieces * capacity,
+                    "length": np.diff(bounds),
+                    "token_bytes": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary()),
+                }
             )
 
     schema = f"{docs.select('doc_id').schema.toDDL()}, piece int, start long, length long, token_bytes binary"
-    return map_batches(docs.select("doc_id", "text"), cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
     """Add each piece's `sequence_id`, from 0, and its `offset` there. Offsets leave no gaps.
 
     Only `length` is read; the other columns are carried along, but for earlier ones of the two new names.
-    Pieces of equal length are placed in the order of the input. A piece whose length is null or outside
-    1 to `capacity` is returned without a place. No pieces give no rows.
+    Pieces of equal length, repeated ones included, are placed in the order of the input. A piece whose
+    length is null or outside 1 to `capacity` is returned without a place. No pieces give no rows.
     """
-    fitting = F.expr(f"if(length BETWEEN 1 AND {capacity:d}, CAST(length AS BIGINT), 0) AS length")
-    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), fitting)
-    ranked, sizes = _rank_within_length(wrapped)
-    histogram = sizes.where("length > 0").groupBy("length").sum("size").collect()
-    plan = np.array(plan_sequences(dict(histogram), capacity), np.int64).reshape(-1, len(Run._fields))
-    runs = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Run._fields, plan.T))))
-    in_run = F.expr("length = piece_length AND rank >= first_rank AND rank < first_rank + sequences * each")
-    return ranked.join(F.broadcast(runs), in_run, "left").selectExpr(
-        "piece.*",
-        "first_sequence + (rank - first_rank) div each AS sequence_id",
-        "first_offset + (rank - first_rank) % each * length AS offset",
-    )
-
-
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_pieces`: its `length`, its `token_bytes` and the `pieces` in it."""
-    members = "sort_array(collect_list(struct(offset, length, doc_id, piece, token_bytes))) AS members"
-    described = "struct(m.doc_id AS doc_id, m.piece AS piece, m.offset AS offset, m.length AS length)"
-    return (
-        packed.where("sequence_id IS NOT NULL")
-        .groupBy("sequence_id")
-        .agg(*exprs("sum(length) AS length", members))
-        .selectExpr(
-            "sequence_id",
-            "length",
-            "aggregate(members.token_bytes, X'', (joined, next) -> concat(joined, next)) AS token_bytes",
-            f"transform(members, m -> {described}) AS pieces",
-        )
+    length, rank, first_rank, each = map(F.col, ("length", "rank", "first_rank", "each"))
+    fitting = F.when(length.between(1, capacity), length.cast("long")).otherwise(0)
+
+    # Each task numbers its own block and only the counts are shuffled, so a common length is no hot key.
+    numbered = materialize(
+        pieces.drop("sequence_id", "offset")
+        .select(F.struct("*").alias("piece"), fitting.alias("length"))
+        .sortWithinPartitions("length")
+        .withColumns({"block": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
     )
-
-
-def _rank_within_length(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pieces with their `rank` from 0, and the number of pieces of each length in each block.
-
-    Each task numbers its own block and only the counts are shuffled, so a common length is no hot key.
-    """
-    numbers = ("spark_partition_id() AS block", "monotonically_increasing_id() AS number")
-    numbered = store(pieces.sortWithinPartitions("length").selectExpr("*", *numbers))
-    sizes = store(
+    in_earlier_blocks = F.sum("size").over(Window.partitionBy("length").orderBy("block")) - F.col("size")
+    blocks = materialize(
         numbered.groupBy("length", "block")
-        .agg(*exprs("count(*) AS size", "min(number) AS first"))
-        .selectExpr("*", "sum(size) OVER (PARTITION BY length ORDER BY block) - size - first AS shift")
+        .agg(F.count("*").alias("size"), F.min("number").alias("first"))
+        .select("length", "block", "size", (in_earlier_blocks - F.col("first")).alias("shift"))
     )
-    shifted = numbered.join(broadcast_if_small(sizes.select("length", "block", "shift")), ["length", "block"])
-    return shifted.selectExpr("piece", "length", "number + shift AS rank"), sizes
-
+    ranked = numbered.join(broadcast_if_small(blocks), ["length", "block"])
+    ranked = ranked.select("piece", "length", (F.col("number") + F.col("shift")).alias("rank"))
 
-class Run(NamedTuple):
-    """Consecutive ranks of one length, dealt `each` at a time to consecutive sequences at one offset."""
+    histogram = blocks.where(length > 0).groupBy("length").sum("size").collect()
+    plan = np.array(plan_sequences(dict(histogram), capacity), np.int64).reshape(-1, len(Run._fields))
+    runs = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Run._fields, plan.T))))
 
-    piece_length: int
-    first_rank: int
-    first_sequence: int
-    sequences: int
-    each: int
-    first_offset: int
+    in_run = (length == F.col("piece_length")) & (rank >= first_rank) & (rank < first_rank + F.col("sequences") * each)
+    return ranked.join(F.broadcast(runs), in_run, "left").select(
+        "piece.*",
+        (F.col("first_sequence") + F.floor((rank - first_rank) / each)).alias("sequence_id"),
+        (F.col("first_offset") + (rank - first_rank) % each * length).alias("offset"),
+    )
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     """Places for the given number of pieces of each length.
 
-    Sequences that are filled alike are handled as one group, and a length adds only a few groups, so
-    the capacity bounds both the work and the number of runs.
+    Sequences that are filled alike are handled as one group. Only the last few steps of a length split a
+    group, and each run narrows one group's gap, so the capacity alone bounds the work and the runs.
     """
     runs, unplaced = [], dict(histogram)
 
@@ -134,7 +135,13 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     groups, opened = [], 0
     large = sorted(length for length in histogram if 3 * length > capacity)
     while large:
-        match, sequences = _next_match(large, unplaced, capacity)
+        # The longest large piece is matched with the longest that fits beside it, if any does.
+        longest = large[-1]
+        match, sequences = [longest], unplaced[longest]
+        if 2 * longest <= capacity and sequences > 1:
+            match, sequences = [longest, longest], sequences // 2
+        elif fitting := bisect_right(large, capacity - longest, hi=len(large) - 1):
+            match, sequences = [longest, large[fitting - 1]], min(sequences, unplaced[large[fitting - 1]])
         gap = capacity
         for length in match:
             gap = place(length, opened, sequences, 1, gap)
@@ -156,12 +163,17 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def _next_match(large: list[int], unplaced: Mapping[int, int], capacity: int) -> tuple[list[int], int]:
-    """The longest large length with the longest that fits beside it, if any, and how often they can be matched."""
-    longest = large[-1]
-    if 2 * longest <= capacity and unplaced[longest] > 1:
-        return [longest, longest], unplaced[longest] // 2
-    if fitting := bisect_right(large, capacity - longest, hi=len(large) - 1):
-        partner = large[fitting - 1]
-        return [longest, partner], min(unplaced[longest], unplaced[partner])
-    return [longest], unplaced[longest]
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of `pack_pieces`: its `length`, its `token_bytes` and the `pieces` in it."""
+    member = F.struct("offset", "length", "doc_id", "piece", "token_bytes")
+    return (
+        packed.where(F.col("sequence_id").isNotNull())
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("length"), F.sort_array(F.collect_list(member)).alias("members"))
+        .select(
+            "sequence_id",
+            "length",
+            F.aggregate("members.token_bytes", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_bytes"),
+            F.transform("members", lambda piece: piece.dropFields("token_bytes")).alias("pieces"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
-A host's failure rate is the share of its documents that break any rule. Small hosts say little, so
+A host's failure rate is the share of its distinct texts that break any rule. Small hosts say little, so
 each rate is shrunk towards a beta prior that is fitted to the rates of all hosts. A host whose shrunk
 rate is too high loses all its documents, including those that slip past the rules. Everything here is
 DataFrame code.
@@ -8,144 +8,153 @@ DataFrame code.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmark.functions.text import exprs, literal
-from waitmark.llm.cluster import store
-from waitmark.llm.documents import WORD, let, matching, row_key, words
-from waitmark.operators.joins import lookup
+from waitmark.llm.common import WORD, row_key
+from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.sources.storage import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-SYMBOL = literal("[#*$%&|<>]")
-WINDOW = 3
+SYMBOL = "[#*$%&|<>]"
+WINDOW_WORDS = 3
 
-# The prior counts for at least and at most this many documents.
+# The prior counts for at least and at most this many texts.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1000.0
 
 
-class Rule(NamedTuple):
-    """A condition on the `MEASURES`. Breaking a base rule rejects a document; others only count against its host."""
+def quality_verdicts(spark: SparkSession, folder: str, *, max_failure_rate: float = 0.5) -> DataFrame:
+    """Every document's quality measures, and whether the rules and the verdict on its source keep it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    judged = judge_quality(docs, max_failure_rate=max_failure_rate)
+    return judged.withColumn("broken_rules", F.array_join("broken_rules", " ")).drop("row_key")
 
-    name: str
-    broken_if: str
-    base: bool = False
 
-
-RULES = (
-    Rule("too_short", "n_words < 50", base=True),
-    Rule("repetitive", "100 * n_repeat_words > 50 * n_words", base=True),
-    Rule("many_symbols", "100 * n_symbols > 10 * n_words"),
-    Rule("repeated_lines", "100 * n_dup_lines > 2 * n_words"),
-)
-
-
-@dataclass(frozen=True)
-class Prior:
-    """A beta distribution of failure rates, given by its mean and by alpha + beta."""
-
-    mean: float
-    strength: float
+def filter_by_rules(docs: DataFrame, *, host: str = "source", **options) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns."""
+    rejected = materialize(judge_quality(docs, host=host, **options).where(~F.col("kept")).select("row_key"))
+    is_rejected = row_key(docs["doc_id"], docs["text"], docs[host]) == rejected["row_key"]
+    return docs.join(broadcast_if_small(rejected), is_rejected, "left_anti")
 
 
 def judge_quality(
-    docs: DataFrame, *, host: str = "source", rules: Sequence[Rule] = RULES, max_failure_rate: float = 0.5
+    docs: DataFrame,
+    *,
+    host: str = "source",
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    host_rules: Mapping[str, Column] | None = None,
+    max_failure_rate: float = 0.5,
 ) -> DataFrame:
-    """Measure and judge every row of `doc_id` and `text`. `host` is a column or an SQL expression.
+    """Measure and judge every row of `doc_id` and `text`. The column `host` names its domain or source.
+
+    A document that is too short or too repetitive is rejected itself. The `host_rules`, conditions on the
+    `MEASURES`, only count against its host; by default they look for many symbols and repeated lines.
 
     Returns `doc_id`, the `MEASURES`, `base_failed`, `kept`, `broken_rules`, `host`, its shrunk
-    `host_failure_rate`, `host_blocked` and a `row_key`. A null text has no words. A document without a
-    host is judged by the base rules alone. A rate equal to the maximum passes. Repeated rows are each
-    counted and returned, other columns are ignored, and no rows give no rows.
+    `host_failure_rate`, `host_blocked` and a `row_key`. A null or empty text has no words, and a long one is
+    measured whole. A document without a host is judged on its own. A rate equal to the maximum passes.
+    Repeated rows are each returned but count once for their host, other columns are ignored, and no rows
+    give no rows.
     """
-    broken = ", ".join(f"if({rule.broken_if}, {literal(rule.name)}, NULL)" for rule in rules)
-    base_failed = " OR ".join(["false", *(f"({rule.broken_if})" for rule in rules if rule.base)])
-    columns = exprs("doc_id", f"{host} AS host", f"inline(array({_measures('text')}))")
-    measured = store(docs.select(*columns, row_key("text", host).alias("row_key")))
-    ruled = measured.selectExpr("*", f"array_compact(array({broken})) AS broken_rules", f"{base_failed} AS base_failed")
-
-    counts = exprs("count(*) AS documents", "count_if(size(broken_rules) > 0) AS failures")
-    hosts = store(ruled.where("host IS NOT NULL").groupBy("host").agg(*counts))
-    prior = fit_prior(hosts)
-    shrunk = (F.col("failures") + prior.mean * prior.strength) / (F.col("documents") + prior.strength)
-    rated = lookup(ruled, hosts.select("host", shrunk.alias("host_failure_rate")), "host", "left")
+    n_words = F.col("n_words")
+    too_short = n_words < min_words
+    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
+    if host_rules is None:
+        host_rules = {
+            "many_symbols": 100 * F.col("n_symbols") > 10 * n_words,
+            "repeated_lines": 100 * F.col("n_dup_lines") > 2 * n_words,
+        }
+    rules = {"too_short": too_short, "repetitive": repetitive, **host_rules}
+    broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
+
+    key = row_key(docs["doc_id"], docs["text"], docs[host])
+    texts = docs.select(key.alias("row_key"), docs[host].alias("host"), F.xxhash64("text").alias("content"), "text")
+    ruled = materialize(measure_texts(texts)).withColumns({"broken_rules": broken, "base_failed": too_short | repetitive})
+
+    # Copies of one text are no independent evidence, and thousands of them must not condemn a host.
+    hosts = materialize(
+        ruled.where(F.col("host").isNotNull())
+        .select("host", "content", (F.size("broken_rules") > 0).alias("failed"))
+        .distinct()
+        .groupBy("host")
+        .agg(F.count("*").alias("texts"), F.count_if("failed").alias("failures"))
+    )
+    mean, strength = fit_prior(hosts)
+    shrunk = (F.col("failures") + mean * strength) / (F.col("texts") + strength)
+    rates = hosts.select("host", shrunk.alias("host_failure_rate"))
+
     blocked = F.coalesce(F.col("host_failure_rate") > max_failure_rate, F.lit(False))
-    return rated.withColumn("host_blocked", blocked).selectExpr(
-        "doc_id",
+    return skew_join(ruled, rates, "host", "left", salt="row_key").select(
+        "row_key.doc_id",
         *MEASURES,
         "base_failed",
-        "NOT (base_failed OR host_blocked) AS kept",
+        (~F.col("base_failed") & ~blocked).alias("kept"),
         "broken_rules",
         "host",
         "host_failure_rate",
-        "host_blocked",
+        blocked.alias("host_blocked"),
         "row_key",
     )
 
 
-def filter_by_rules(docs: DataFrame, *, host: str = "source", **options) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    rejected = store(judge_quality(docs, host=host, **options).where("NOT kept").select("row_key"))
-    return matching(docs, row_key("text", host), rejected, "left_anti")
-
-
-def fit_prior(hosts: DataFrame) -> Prior:
-    """Fit the prior to the hosts' `documents` and `failures` by the method of moments.
+def fit_prior(hosts: DataFrame) -> tuple[float, float]:
+    """The mean and the strength, alpha + beta, of the hosts' `failures` among their `texts`, by moments.
 
     Every host counts once, however large it is. The spread that sampling alone would cause is taken off,
     so hosts that differ only by chance give a strong prior. Fewer than two hosts give the weakest.
     """
-    rate = "failures / documents"
-    mean, variance, noise = hosts.selectExpr(f"avg({rate})", f"var_samp({rate})", "avg(1 / documents)").first()
+    rate = F.col("failures") / F.col("texts")
+    mean, variance, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("texts"))).first()
     if variance is None:
-        return Prior(mean or 0.0, WEAKEST_PRIOR)
+        return mean or 0.0, WEAKEST_PRIOR
     most = mean * (1 - mean)
     if noise == 1 or variance <= most * noise:
-        return Prior(mean, STRONGEST_PRIOR)
+        return mean, STRONGEST_PRIOR
     strength = (most - variance) / (variance - most * noise)
-    return Prior(mean, min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR))
+    return mean, min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR)
 
 
-def _measures(text: str) -> str:
-    values = (
-        "size(words)",
-        "length(array_join(words, ''))",
-        f"regexp_count(coalesce({text}, ''), {SYMBOL})",
-        "size(lines) - size(array_distinct(lines))",
-        f"if(size(words) <= {WINDOW}, 0, {_repeat_words()})",
-    )
-    return let(
-        f"struct({', '.join(f'bigint({value}) AS {name}' for name, value in zip(MEASURES, values))})",
-        words=words(text),
-        lines=f"filter(split(coalesce({text}, ''), '\\n'), line -> line RLIKE {WORD})",
-    )
-
+def measure_texts(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its `MEASURES`, which are all worked out inside the row.
 
-def _repeat_words() -> str:
-    """How many of `words` lie in a window that occurs more than once, worked out inside the row.
-
-    Each window's hash and position are packed into one number. Sorting those is cheap, and leaves few
-    suspects whose words have to be compared.
+    To find repeated windows, each window's hash and start are packed into one number. Sorting those is
+    cheap, and leaves few suspects whose words have to be compared.
     """
-
-    def with_twin(items: str, value: str) -> str:
-        neighbours = (value.format(f"get({items}, i {step})") for step in ("- 1", "+ 1"))
-        return f"filter({items}, (item, i) -> {value.format('item')} IN ({', '.join(neighbours)}))"
-
-    def window(start: str) -> str:
-        return ", ".join(f"words[{start} + {step}]" for step in range(WINDOW))
-
-    position = f"int(packed & {2**31 - 1})"
-    hashed = f"transform(sequence(0, size(words) - {WINDOW}), at -> shiftleft(bigint(hash({window('at')})), 32) + at)"
-    spelled = f"struct(concat_ws(' ', {window(position)}) AS phrase, {position} AS start)"
-    covered = f"transform(starts, (start, i) -> least({WINDOW}, get(starts, i + 1) - start))"
-    return let(
-        f"aggregate({covered}, 0, (total, more) -> total + more)",
-        hashed=f"sort_array({hashed})",
-        suspects=f"sort_array(transform({with_twin('hashed', 'shiftright({}, 32)')}, packed -> {spelled}))",
-        starts=f"sort_array({with_twin('suspects', '{}.phrase')}.start)",
+    carried = [column for column in texts.columns if column != "text"]
+    text, words, lines, starts = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines"), F.col("starts")
+
+    def window_at(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(WINDOW_WORDS)]
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("phrase"), start.alias("start"))
+
+    def with_twin(ordered: str, value: Callable[[Column], Column]) -> Column:
+        return F.filter(
+            ordered, lambda item, i: value(item).isin(value(F.get(ordered, i - 1)), value(F.get(ordered, i + 1)))
+        )
+
+    every_start = F.when(F.size(words) > WINDOW_WORDS, F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS))
+    packed = F.transform(every_start, lambda start: F.shiftleft(F.hash(*window_at(start)).cast("long"), 32) + start)
+    suspects = F.transform(with_twin("packed", lambda number: F.shiftright(number, 32)), spelled)
+    repeats = with_twin("suspects", lambda suspect: suspect["phrase"])
+    covered = F.transform(starts, lambda start, i: F.least(F.lit(WINDOW_WORDS), F.get(starts, i + 1) - start))
+    return (
+        texts.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+        .withColumn("packed", F.sort_array(packed))
+        .withColumn("suspects", F.sort_array(suspects))
+        .withColumn("starts", F.sort_array(repeats["start"]))
+        .select(
+            *carried,
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            F.zeroifnull(F.aggregate(covered, F.lit(0), lambda a, b: a + b)).cast("long").alias("n_repeat_words"),
+        )
     )

@@ -2,39 +2,47 @@
 
 The quoted passages of a message are hashed and joined to the messages that first wrote them, which tells
 what it replies to. The replies are then put in order and rendered as chats without their quotes.
-Everything here is DataFrame code.
+Everything here is DataFrame code, and no step gathers a thread in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.text import exprs, literal
-from waitmark.llm.cluster import store
-from waitmark.llm.documents import let
-from waitmark.llm.reply_trees import depth_first_order
-from waitmark.operators.joins import lookup
+from waitmark.operators.skew import skew_join
+from waitmark.sources.storage import materialize, scratch_scope
 
-LINE_END = literal(r"\r\n?|\n")
-QUOTE_MARKS = literal(r"^[ \t>]*+")
-WHITE_SPACE = literal(r"(?U)\s+")
-BLANK_EDGES = literal(r"\A(?:[ \t]*+\n)++|(?<!\s)\s++\z")
-BLANK_RUN = literal(r"\n(?:[ \t]*+\n){2,}+")
+LINE_END = r"\r\n?|\n"
+QUOTE_MARKS = r"^[ \t>]*+"
+WHITE_SPACE = r"(?U)\s+"
+BLANK_EDGES = r"\A(?:[ \t]*+\n)++|(?<!\s)\s++\z"
+BLANK_RUN = r"\n(?:[ \t]*+\n){2,}+"
 
 # How the line that introduces a quote ends, in English, German, French and Spanish.
-ATTRIBUTION = literal(r"(?:wrote|writes|schrieb[^:]{0,200}|a écrit|escribió) ?:$")
+ATTRIBUTION = r"(?:wrote|writes|schrieb[^:]{0,200}|a écrit|escribió) ?:$"
 
 CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 
+# `monotonically_increasing_id` keeps a row's partition above this many bits.
+PARTITION_SHIFT = 33
+
+
+def chats_from_messages(spark: SparkSession, folder: str, *, part_messages: int = 256) -> DataFrame:
+    """The conversations in a folder's `messages.parquet`, in reply order and without quotes."""
+    messages = spark.read.parquet(f"{folder}/messages.parquet")
+    return format_chats(link_replies(messages), part_messages=part_messages)
+
 
-def link_replies(messages: DataFrame, *, shortest_passage: int = 10) -> DataFrame:
+def link_replies(messages: DataFrame) -> DataFrame:
     """Work out what each row of `thread_id`, `message_id`, `sent_at`, `role` and `text` replies to.
 
-    Lines and paragraphs of at least `shortest_passage` characters are compared within a thread, without
-    regard to case, spacing or wrapping. A passage's original is the first message to write it. The parent
-    is the earlier original behind the shallowest quote level that has any; of several, the one with the
-    most quoted characters, a passage counting less the more messages wrote it, and then the latest.
+    Lines, paragraphs and whole messages are compared within a thread, without regard to case, spacing or
+    wrapping. A passage's original is the first message to write it. The parent is the earlier original
+    behind the shallowest quote level that has any; of several, the one with the most quoted characters, a
+    passage counting less the more messages wrote it, and then the latest.
 
     Returns `thread_id`, `message_id`, `role`, `reply_to`, the `root` message of its conversation, its
     `depth` and depth-first `position` there, and its `content`: the text without quotes and the lines
@@ -45,23 +53,29 @@ def link_replies(messages: DataFrame, *, shortest_passage: int = 10) -> DataFram
     """
     order = ("thread_id", "sent_at", "message_id", "role", F.xxhash64("text"))
     ordered = messages.select(*order[:-1], "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumn("node", F.monotonically_increasing_id())
-    parse = f"inline(array({_parse('text', shortest_passage)}))"
-    parsed = store(numbered.selectExpr("node", "thread_id", "message_id", "role", parse))
-    forest = store(parsed.selectExpr("node", "message_id AS label").join(_parents(parsed), "node", "left"))
+    parsed = materialize(_parse(ordered.withColumn("node", F.monotonically_increasing_id())))
+
+    # Each quoted passage meets one row, that of its original, however many messages wrote or quoted it.
+    passages = parsed.select("node", "message_id", F.inline("passages"))
+    originals = (
+        passages.where(F.col("level") == 0)
+        .groupBy("hash")
+        .agg(F.min(F.struct("node", "message_id")).alias("original"), F.count("*").alias("writers"))
+    )
+    parents = (
+        skew_join(passages.where(F.col("level") > 0), originals, "hash", salt="node")
+        .where(F.col("original.node") < F.col("node"))
+        .groupBy("node", "level", "original")
+        .agg(F.sum(F.floor(1000.0 * F.col("size") / F.col("writers"))).alias("evidence"))
+        .groupBy("node")
+        .agg(F.max(F.struct(-F.col("level"), "evidence", "original"))["original"].alias("best"))
+        .select("node", F.col("best.node").alias("parent"), F.col("best.message_id").alias("reply_to"))
+    )
+    forest = materialize(parsed.select("node", "message_id").join(parents, "node", "left"))
     return (
-        parsed.join(forest, "node")
+        parsed.join(forest.select("node", "reply_to"), "node")
         .join(depth_first_order(forest), "node")
-        .selectExpr(
-            "thread_id",
-            "message_id",
-            "role",
-            "reply_to",
-            "struct(root.node AS number, root.label AS message_id) AS root",
-            "depth",
-            "position",
-            "content",
-        )
+        .select("thread_id", "message_id", "role", "reply_to", "root", "depth", "position", "content")
     )
 
 
@@ -72,62 +86,119 @@ def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: in
     made by filling `turn` with each role and content. A longer conversation goes on in further parts of
     `part_messages`, so no row is unbounded and nothing is dropped. A null role is rendered as `unknown`.
     """
-    message = "struct(position, message_id, reply_to, depth, role, content)"
-    rendered = f"transform(messages, m -> format_string({literal(turn)}, coalesce(m.role, 'unknown'), m.content))"
+    message = F.struct("position", "message_id", "reply_to", "depth", "role", "content")
+    turns = F.transform("messages", lambda m: F.format_string(turn, F.coalesce(m["role"], F.lit("unknown")), m["content"]))
     return (
-        replies.groupBy(*exprs("thread_id", "root", f"position div {part_messages:d} AS part"))
-        .agg(F.expr(f"sort_array(collect_list({message})) AS messages"))
-        .selectExpr(
+        replies.groupBy("thread_id", "root", F.floor(F.col("position") / part_messages).alias("part"))
+        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+        .select(
             "thread_id",
-            "root.message_id AS first_message_id",
+            F.col("root.message_id").alias("first_message_id"),
             "part",
-            "size(messages) AS n_messages",
+            F.size("messages").alias("n_messages"),
             "messages",
-            f"array_join({rendered}, '') AS text",
+            F.array_join(turns, "").alias("text"),
         )
     )
 
 
-def _parse(text: str, shortest_passage: int) -> str:
-    """A message's own `content`, and the `level`, `hash` and `size` of its lines and paragraphs at every level."""
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each message's own `content`, and the `level`, `hash` and `size` of its distinct `passages`."""
+
+    def described(raw: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(raw, QUOTE_MARKS, 0), F.lit(">"))
+        normal = F.trim(F.regexp_replace(F.lower(F.regexp_replace(raw, QUOTE_MARKS, "")), WHITE_SPACE, " "))
+        return F.struct(level.alias("level"), normal.alias("normal"), raw.alias("raw"))
 
-    def paragraph_edges(step: str) -> str:
+    def is_no_attribution(line: Column, i: Column) -> Column:
+        following = F.get("written", F.when(F.get("written", i + 1)["normal"] == "", i + 2).otherwise(i + 1))
+        return ~((following["level"] > line["level"]) & line["normal"].rlike(ATTRIBUTION)).eqNullSafe(True)
+
+    def paragraph_edges(step: int) -> Column:
         """The lines with text whose neighbour on one side is absent, blank or on another level."""
-        continued = f"get(lines, i {step}).level = line.level AND get(lines, i {step}).normal != ''"
-        return f"array_compact(transform(lines, (line, i) -> if(line.normal = '' OR {continued}, NULL, i)))"
-
-    level = f"regexp_count(regexp_extract(raw, {QUOTE_MARKS}, 0), '>')"
-    normal = f"trim(regexp_replace(lower(regexp_replace(raw, {QUOTE_MARKS}, '')), {WHITE_SPACE}, ' '))"
-    following = "get(written, if(get(written, i + 1).normal = '', i + 2, i + 1))"
-    introduces_quote = f"{following}.level > line.level AND line.normal RLIKE {ATTRIBUTION}"
-    unwrapped = "array_join(slice(lines, first + 1, last - first + 1).normal, ' ')"
-    paragraph = f"(first, last) -> struct(lines[first].level AS level, {unwrapped} AS normal)"
-    paragraphs = f"zip_with({paragraph_edges('- 1')}, {paragraph_edges('+ 1')}, {paragraph})"
-    single_lines = "transform(lines, line -> struct(line.level AS level, line.normal AS normal))"
-    passages = f"filter(concat({paragraphs}, {single_lines}), p -> length(p.normal) >= {max(shortest_passage, 1):d})"
-    hashed = "struct(p.level AS level, xxhash64(thread_id, p.normal) AS hash, length(p.normal) AS size)"
-    own = "array_join(filter(lines, line -> line.level = 0).raw, '\\n')"
-    content = f"regexp_replace(regexp_replace({own}, {BLANK_EDGES}, ''), {BLANK_RUN}, '\\n\\n')"
-    return let(
-        f"struct({content} AS content, filter(hashed, (p, i) -> NOT p <=> get(hashed, i - 1)) AS passages)",
-        written=f"transform(split(coalesce({text}, ''), {LINE_END}), "
-        f"raw -> struct(raw AS raw, {level} AS level, {normal} AS normal))",
-        lines=f"filter(written, (line, i) -> ({introduces_quote}) IS NOT TRUE)",
-        hashed=f"sort_array(transform({passages}, p -> {hashed}))",
-    )
 
+        def edge(line: Column, i: Column) -> Column:
+            beside = F.get("lines", i + step)
+            continued = (beside["level"] == line["level"]) & (beside["normal"] != "")
+            return F.when((line["normal"] == "") | continued, None).otherwise(i)
+
+        return F.array_compact(F.transform("lines", edge))
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """Each quoted passage meets one row, that of its original, however many messages wrote or quoted it."""
-    passages = parsed.selectExpr("node", "message_id", "inline(passages)")
-    writers = exprs("min(struct(node, message_id)) AS original", "count(*) AS writers")
-    originals = store(passages.where("level = 0").groupBy("hash").agg(*writers))
+    def passage(level: Column, normal: Column) -> Column:
+        hashed = F.xxhash64("thread_id", normal)
+        return F.struct(level.alias("level"), hashed.alias("hash"), F.length(normal).alias("size"))
+
+    def paragraph(first: Column, last: Column) -> Column:
+        unwrapped = F.array_join(F.slice("lines", first + 1, last - first + 1)["normal"], " ")
+        return passage(F.col("lines")[first]["level"], unwrapped)
+
+    def with_inner_quotes(level: int) -> Column:
+        """A message together with what it quotes, which tells apart two replies that say the same."""
+        inside = F.filter("lines", lambda line: (line["level"] >= level) & (line["normal"] != ""))
+        return passage(F.lit(level), F.array_join(inside["normal"], " "))
+
+    single_lines = F.transform("lines", lambda line: passage(line["level"], line["normal"]))
+    paragraphs = F.zip_with(paragraph_edges(-1), paragraph_edges(1), paragraph)
+    wholes = F.array(with_inner_quotes(0), with_inner_quotes(1))
+    distinct = F.filter("hashed", lambda found, i: (found["size"] > 0) & ~found.eqNullSafe(F.get("hashed", i - 1)))
+    own = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["raw"], "\n")
+    content = F.regexp_replace(F.regexp_replace(own, BLANK_EDGES, ""), BLANK_RUN, "\n\n")
     return (
-        lookup(passages.where("level > 0").drop("message_id"), originals, "hash")
-        .where("original.node < node")
-        .groupBy("node", "level", "original")
-        .agg(F.expr("sum(1000L * size div writers) AS evidence"))
-        .groupBy("node")
-        .agg(F.expr("max(struct(-level, evidence, original)).original AS parent"))
-        .selectExpr("node", "parent.node AS parent", "parent.message_id AS reply_to")
+        messages.withColumn("written", F.transform(F.split(F.coalesce("text", F.lit("")), LINE_END), described))
+        .withColumn("lines", F.filter("written", is_no_attribution))
+        .withColumn("hashed", F.sort_array(F.concat(single_lines, paragraphs, wholes)))
+        .select("node", "thread_id", "message_id", "role", content.alias("content"), distinct.alias("passages"))
     )
+
+
+def depth_first_order(forest: DataFrame) -> DataFrame:
+    """Each `node` with its tree's `root`, and its `depth` and `position` there, both from 0.
+
+    The forest has each `node`, as numbered by `monotonically_increasing_id`, its `parent` or null, and its
+    `message_id`. Siblings come in the order of their numbers.
+
+    A walk round a tree enters and leaves each node once (an Euler tour), so it is a linked list in which
+    every step has one predecessor. Pointer jumping ranks such a list in the logarithm of its length in
+    joins, and no join has a hot key, however deep or wide the tree is.
+    """
+    node = F.col("node")
+
+    # Siblings are chained within their block and then from block to block, so no task sorts a whole family.
+    children = forest.where(F.col("parent").isNotNull()).withColumn("block", F.shiftright(node, PARTITION_SHIFT))
+    blocks = children.groupBy("parent", "block").agg(F.min(node).alias("node"), F.max(node).alias("last"))
+    within = children.select(node, F.lag(node).over(Window.partitionBy("parent", "block").orderBy(node)).alias("elder"))
+    across = blocks.select(node, F.lag("last").over(Window.partitionBy("parent").orderBy("block")).alias("elder"))
+    youngest = blocks.groupBy("parent").agg(F.max("last")).toDF("node", "youngest")
+
+    # Step 2n enters node n and the next number leaves it. Each step points back to the one before it.
+    entering = (2 * node, F.coalesce(2 * F.col("elder") + 1, 2 * F.col("parent")), F.lit(1), F.lit(0))
+    leaving = (2 * node + 1, F.coalesce(2 * F.col("youngest") + 1, 2 * node), F.lit(0), F.lit(1))
+    steps = F.stack(F.lit(2), *(part.cast("long") for part in entering + leaving))
+    tour = (
+        forest.join(within.union(across).dropna(), "node", "left")
+        .join(youngest, "node", "left")
+        .select(steps.alias("step", "back", "entered", "exited"), F.struct("node", "message_id").alias("root"))
+    )
+
+    with scratch_scope() as scope:
+        ranked, finished = materialize(tour), []
+        while not (unfinished := ranked.where(F.col("back").isNotNull())).isEmpty():
+            behind = reduce(DataFrame.union, finished, ranked).select(F.struct("*").alias("behind"))
+            finished.append(ranked.where(F.col("back").isNull()))
+            ranked = materialize(
+                unfinished.join(behind, F.col("back") == F.col("behind.step")).select(
+                    "step",
+                    "behind.back",
+                    (F.col("entered") + F.col("behind.entered")).alias("entered"),
+                    (F.col("exited") + F.col("behind.exited")).alias("exited"),
+                    "behind.root",
+                )
+            )
+        entries = reduce(DataFrame.union, finished, ranked).where(F.col("step") % 2 == 0)
+        placed = entries.select(
+            F.shiftright("step", 1).alias("node"),
+            "root",
+            (F.col("entered") - F.col("exited") - 1).alias("depth"),
+            (F.col("entered") - 1).alias("position"),
+        )
+        return scope.keep(materialize(placed))

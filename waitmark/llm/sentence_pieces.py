@@ -1,45 +1,100 @@
-"""Encoding texts to SentencePiece ids and decoding them, with the results of the `sentencepiece` library.
+"""SentencePiece encoding and decoding by weighted finite-state transducers, with the library's own results.
 
-The model is compiled once and broadcast; its vocabulary bounds its size. Neither direction shuffles.
+A model file is compiled into a cascade over the tropical semiring:
+
+    text ∘ Normalizer ∘ Lexicon ∘ MergeFilter
+
+The composition with a text is expanded only as far as it is reachable, and its shortest path spells the
+ids. A unigram model's arcs cost their negative log probability. BPE's scores are merge ranks, whose sum
+means nothing, so there the filter does the work: a split is the one that merging would reach exactly if
+every two neighbours in it are (Berglund and van der Merwe, 2023), and all other arcs cost infinity.
+
+The compiled model is broadcast; its vocabulary bounds its size. Neither direction shuffles.
 """
 
 from __future__ import annotations
 
+import os
 import re
+import struct
+from array import array
+from collections.abc import Iterator
+from dataclasses import dataclass
+from io import BytesIO
+from itertools import pairwise
+from math import inf
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from waitmark.llm.arrays import SLICE_SIZE, offsets_of, slices, to_lists
-from waitmark.llm.cluster import Batches, map_batches
-from waitmark.llm.piece_model import Kind, PieceModel
-from waitmark.llm.piece_transducer import SPACE, Lexicon, Normalizer, byte_value
-from waitmark.llm.tokenizing import Encoder
+from waitmark.llm.common import SLICE_SIZE, Encoder, offsets_of, ship_package, slices
+
+# The model types and the kinds of piece, as a model file numbers them.
+UNIGRAM, BPE = 1, 2
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+
+SPACE = "▁"
+UNKNOWN_PENALTY = 10.0
+CACHED_ARCS = 500_000
+
+# The label of the arc that takes a character without a piece, and the filter's state at the start and after it.
+FALLBACK = -1
+
+
+class Piece(NamedTuple):
+    text: str
+    score: float
+    kind: int
+
+
+@dataclass(frozen=True)
+class PieceModel:
+    """The pieces by id, and the settings that bear on encoding and decoding."""
+
+    pieces: list[Piece]
+    model_type: int
+    unknown_surface: str
+    character_map: bytes
+    dummy_prefix: bool
+    squeeze_spaces: bool
 
-_UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
+
+def sentence_piece_ids(spark: SparkSession, folder: str, *, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    model = read_piece_model(model_file or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `piece_ids`, the shortest path of each whole `text` through the model's transducer.
 
-    A null or empty text has no ids, and invalid UTF-8 in it is first replaced by U+FFFD. Rows are encoded
-    one by one, so repeated rows repeat and no rows give no rows. An earlier `piece_ids` is replaced and
-    every other column is kept.
+    A null or empty text has no ids, and invalid UTF-8 in it is first replaced by U+FFFD. Of equally short
+    paths, the one with the longest last piece wins. Rows are encoded one by one, so repeated rows repeat and
+    no rows give no rows. An earlier `piece_ids` is replaced and every other column is kept.
     """
     lexicon = Lexicon(model)
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((Normalizer(model), Encoder(lexicon, lexicon.splits_words)))
 
-    def encode(batches: Batches) -> Batches:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         normalize, encoder = shared.value
-        for batch in slices(batches, "text"):
-            yield batch.append_column("piece_ids", to_lists(*encoder.encode(normalize(batch["text"]))))
+        encoded = (encoder.encode(normalize(part["text"])) for part in slices([pa.record_batch({"text": texts})], "text"))
+        return pa.concat_arrays([pa.ListArray.from_arrays(offsets, ids) for ids, offsets in encoded])
 
-    docs = docs.drop("piece_ids").withColumn("text", F.make_valid_utf8("text"))
-    return map_batches(docs, encode, docs.schema[:].add("piece_ids", ArrayType(IntegerType())))
+    # Spark would otherwise copy the call into each later use of the ids, and encode every text again.
+    return docs.withColumn("piece_ids", encode.asNondeterministic()(F.make_valid_utf8("text")))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -49,43 +104,206 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     the model reads as the unknown piece, and each byte that is not part of valid UTF-8 becomes U+FFFD. An
     earlier `decoded` is replaced and every other column is kept.
     """
+    ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(Speller(model))
 
-    def decode(batches: Batches) -> Batches:
-        for batch in slices(batches, "piece_ids", SLICE_SIZE // 8):
-            yield batch.append_column("decoded", shared.value(batch["piece_ids"]))
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"ids": lists})], "ids", SLICE_SIZE // 8)
+        return pa.concat_arrays([shared.value(part["ids"]) for part in parts])
+
+    return rows.withColumn("decoded", decode("piece_ids"))
+
+
+def read_piece_model(path: str) -> PieceModel:
+    """A unigram or BPE model file. One whose ids could not be reproduced exactly is refused."""
+    fields = list(_protobuf_fields(Path(path).read_bytes()))
+    described = (dict(_protobuf_fields(value)) for number, value in fields if number == 1)
+    pieces = [Piece(piece[1].decode(), piece.get(2, 0.0), piece.get(3, NORMAL)) for piece in described]
+    trainer, normalizer, denormalizer = (dict(_protobuf_fields(dict(fields).get(number, b""))) for number in (2, 3, 5))
+    unsupported = {
+        "a word or character vocabulary": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
+        "white space as a suffix": trainer.get(24),
+        "unescaped white space": not normalizer.get(5, True),
+        "a denormaliser": denormalizer.get(2),
+        "user-defined or unused pieces": any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces),
+    }
+    if found := [feature for feature, present in unsupported.items() if present]:
+        raise ValueError(f"{path} uses {' and '.join(found)}, which is not supported")
+    return PieceModel(
+        pieces,
+        model_type=trainer.get(3, UNIGRAM),
+        unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),
+        character_map=normalizer.get(2, b""),
+        dummy_prefix=bool(normalizer.get(3, True)),
+        squeeze_spaces=bool(normalizer.get(4, True)),
+    )
+
+
+def _protobuf_fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
+    stream = BytesIO(message)
+
+    def varint() -> int:
+        byte = stream.read(1)[0]
+        return byte if byte < 0x80 else byte & 0x7F | varint() << 7
+
+    by_wire_type = {
+        0: varint,
+        1: lambda: struct.unpack("<d", stream.read(8))[0],
+        2: lambda: stream.read(varint()),
+        5: lambda: struct.unpack("<f", stream.read(4))[0],
+    }
+    while stream.tell() < len(message):
+        number, wire_type = divmod(varint(), 8)
+        yield number, by_wire_type[wire_type]()
+
+
+class Normalizer:
+    """The deterministic first transducer: longest-match character rules, then the rules for spaces."""
+
+    def __init__(self, model: PieceModel):
+        self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
+        (size,) = struct.unpack_from("<I", model.character_map or bytes(4))
+        self._states, self._outputs = array("I", model.character_map[4 : 4 + size]), model.character_map[4 + size :]
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Spaces stay as they are, and the lexicon reads them as the space mark."""
+        texts = given = texts.cast(pa.string()).fill_null("")
+        if self._states:
+            texts = pa.array([self._rewrite(text.encode()) for text in texts.to_pylist()], pa.string())
+        if self._squeeze_spaces:
+            squeezed = pc.replace_substring_regex(texts, "  +", " ")
+            texts = given = pc.utf8_rtrim(pc.utf8_ltrim(squeezed, " "), f" {SPACE}")
+        if self._dummy_prefix:
+            texts = pc.if_else(pc.equal(given, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        return texts
+
+    def _rewrite(self, text: bytes) -> str:
+        """Run the model's character map, a double-array trie whose final states point to their output."""
+        states, written, start = self._states, bytearray(), 0
+
+        def base(state: int) -> int:
+            return state ^ (states[state] >> 10 << ((states[state] & 0x200) >> 6))
+
+        while start < len(text):
+            state, output, end = base(0), text[start : start + 1], start + 1
+            for at in range(start, len(text)):
+                state ^= text[at]
+                if states[state] & 0x800000FF != text[at]:
+                    break
+                is_final, state = states[state] & 0x100, base(state)
+                if is_final:
+                    offset = states[state] & 0x7FFFFFFF
+                    output, end = self._outputs[offset : self._outputs.index(0, offset)], at + 1
+            written += output
+            start = end
+        return written.decode()
+
+
+class MergeFilter(dict):
+    """An acceptor whose state is the last piece. It maps `state * size + piece` to that arc's weight, on demand."""
+
+    def __init__(self, model: PieceModel):
+        self._texts = [piece.text for piece in model.pieces]
+        self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
+
+    def __missing__(self, arc: int) -> float:
+        if len(self) >= CACHED_ARCS:
+            self.clear()
+        neighbours = [self._texts[piece] for piece in divmod(arc, len(self._texts)) if piece != FALLBACK]
+        parts = list("".join(neighbours))
+        while True:
+            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
+            if (best := max(scores, default=-inf)) == -inf:
+                break
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        self[arc] = 0.0 if parts == neighbours else inf
+        return self[arc]
+
+
+class Lexicon:
+    """A trie from characters to pieces that returns to its start after each, with a fallback for any character."""
+
+    def __init__(self, model: PieceModel):
+        normal = {index: piece for index, piece in enumerate(model.pieces) if piece.kind == NORMAL}
+        self._filter = MergeFilter(model) if model.model_type == BPE else None
+        self._costs = [1.0 if model.model_type == BPE else -piece.score for piece in model.pieces]
+        self._fallback_cost = max((self._costs[index] for index in normal), default=0) + UNKNOWN_PENALTY
+        self._unknown = next(index for index, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
+        self._bytes = {int(text[1:-1], 16): index for index, (text, _, kind) in enumerate(model.pieces) if kind == BYTE}
+        self._characters = {piece.text for piece in normal.values() if len(piece.text) == 1}
+
+        # A state maps each character to the next state, and the empty string to the piece that ends there.
+        self._start = {}
+        for index, piece in normal.items():
+            state = self._start
+            for character in piece.text:
+                state = state.setdefault(character, {})
+            state[""] = index
+
+        # If no arc leads from a word into white space, every path passes through the start at each word's end.
+        gaps = {SPACE, "\n"}
+        self.splits_words = not any(gaps & set(piece.text.lstrip("".join(gaps))) for piece in normal.values())
+
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        return [self._shortest_path(text.replace(" ", SPACE)) for text in texts]
+
+    def _shortest_path(self, text: str) -> list[int]:
+        """Relax the arcs of the composition from left to right.
+
+        One label per position is enough: the filter lets only a single path reach each position.
+        """
+        size, costs, allowed = len(text), self._costs, self._filter
+        distance, label, source = [0.0] + [inf] * size, [FALLBACK] * (size + 1), [0] * (size + 1)
+        for start, character in enumerate(text):
+            state, reached, arcs = self._start, distance[start], label[start] * len(costs)
+            end = start
+            while end < size and (state := state.get(text[end])):
+                end += 1
+                if (piece := state.get("")) is not None and (cost := reached + costs[piece]) < distance[end]:
+                    if allowed is None or allowed[arcs + piece] < inf:
+                        distance[end], label[end], source[end] = cost, piece, start
+            if character not in self._characters and (cost := reached + self._fallback_cost) < distance[start + 1]:
+                distance[start + 1], label[start + 1], source[start + 1] = cost, FALLBACK, start
 
-    rows = rows.drop("decoded")
-    return map_batches(rows, decode, rows.schema[:].add("decoded", "string"))
+        ids, end = [], size
+        while end:
+            if label[end] != FALLBACK:
+                ids.append(label[end])
+            elif self._bytes:
+                ids += [self._bytes[byte] for byte in reversed(text[end - 1].encode())]
+            elif ids[-1:] != [self._unknown]:
+                ids.append(self._unknown)
+            end = source[end]
+        return ids[::-1]
 
 
 class Speller:
     """The inverse transducer. It has two states, since a space mark that opens a text is not spelled."""
 
     def __init__(self, model: PieceModel):
-        fixed = {Kind.CONTROL: b"", Kind.UNKNOWN: model.unknown_surface.encode()}
+        fixed = {CONTROL: b"", UNKNOWN: model.unknown_surface.encode()}
 
-        def spelling(text: str, kind: Kind) -> bytes:
-            if kind is Kind.BYTE:
-                return bytes([byte_value(text)])
-            return fixed.get(kind, text.replace(SPACE, " ").encode())
+        def spelling(text: str, kind: int) -> bytes:
+            return bytes([int(text[1:-1], 16)]) if kind == BYTE else fixed.get(kind, text.replace(SPACE, " ").encode())
 
         unspelled = SPACE if model.dummy_prefix or model.squeeze_spaces else ""
         later = [spelling(text, kind) for text, _, kind in model.pieces]
         opening = [spelling(text.removeprefix(unspelled), kind) for text, _, kind in model.pieces]
         self._spellings = pa.array(later + opening, pa.binary())
         self._opens = np.array([bool(text) for text in (opening if model.squeeze_spaces else later)])
-        self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
+        self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:
-        size, lengths = len(self._opens), pc.list_value_length(lists).fill_null(0).to_numpy()
+        size, lengths = len(self._opens), lists.value_lengths().fill_null(0).to_numpy()
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((0 <= ids) & (ids < size), ids, self._unknown)
         offsets, opened = offsets_of(lengths), offsets_of(self._opens[ids])
         at_start = opened[:-1] == np.repeat(opened[offsets[:-1]], lengths)
-        spelled = pc.binary_join(to_lists(self._spellings.take(ids + size * at_start), offsets), b"")
+        spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(ids + size * at_start)), b"")
         try:
             return spelled.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in spelled.to_pylist())
-            return pa.array([_UNDECODED_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped], pa.string())

@@ -1,86 +1,263 @@
-"""Near-duplicate documents: those whose SimHash fingerprints differ in few bits, directly or through others."""
+"""Near-duplicate documents: those whose SimHash fingerprints differ in few bits, directly or through others.
+
+Close fingerprints are found by walking a binary trie against itself. A pair of nodes stands for all pairs
+of fingerprints below them. The walk descends both nodes together, adds up the bits in which their paths
+differ, and drops the pair once that exceeds the error budget.
+
+Allowing all k errors from the root on would keep almost every shallow pair alive. Cut the bits into
+k + 1 blocks instead: going round from a suitable block, the first j blocks of any close pair hold fewer
+than j errors (the pigeonring principle; Qin and Xiao, 2018). So one trie is walked per starting block,
+with a budget that starts at zero and grows by one per block, and no close pair is missed.
+
+Spark joins walk the upper levels. A node pair goes to a task only once it is small enough, so a crowd
+of similar fingerprints is simply split at a greater depth. Exact copies are one fingerprint by then.
+"""
 
 from __future__ import annotations
 
+from functools import cache, reduce
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmark.functions.text import exprs
-from waitmark.llm.arrays import from_lists, slices
-from waitmark.llm.cluster import Batches, map_batches, store
-from waitmark.llm.components import component_roots
-from waitmark.llm.documents import ascii_lower, let, matching, row_key, words
-from waitmark.llm.hamming_trie import BITS, spanning_links
-from waitmark.operators.joins import lookup
-from waitmark.sources.workspace import scratch_scope
+from waitmark.llm.common import WORD, Batches, offsets_of, row_key, ship_package, slices
+from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.sources.storage import materialize, scratch_scope
+
+BITS = 64
+LEVELS_PER_JOIN = 4
+
+# The most fingerprints that one task walks, and how many node pairs it handles at a time.
+TASK_SIZE = 131_072
+PAIRS_PER_STEP = 32_768
 
 # So many hashes stay in the processor's cache while their 64 bits are counted.
 HASHES_PER_STEP = 32_768
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The `row_key` and the signed 64-bit `fingerprint` of every row.
+def simhash_groups(spark: SparkSession, folder: str, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id among its near duplicates."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "component_size"
+    )
 
-    A bit is set if it is set in the XXH64 of more than half of the text's shingles, repeats included,
-    after A to Z are lower-cased. A text shorter than a shingle is one shingle. A null text, or one
-    without words, has the fingerprint zero.
-    """
-    starts = f"sequence(1, greatest(size(words) - {shingle_words:d} + 1, 1))"
-    hashes = f"transform({starts}, at -> xxhash64(concat_ws(' ', slice(words, at, {shingle_words}))))"
-    hashes = let(f"if(size(words) = 0, array(0L), {hashes})", words=words(ascii_lower("text")))
-    hashed = docs.select(row_key("text").alias("row_key"), F.expr(f"{hashes} AS hashes"))
-    return map_batches(hashed, _vote, hashed.select("row_key").schema.add("fingerprint", "long"))
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """Exactly one leading row of each group of `near_duplicates`, with all its columns."""
+    leaders = materialize(near_duplicates(docs, **options).where(F.col("leads")).groupBy("row_key").count())
+    single, repeated = leaders.where(F.col("count") == 1), leaders.where(F.col("count") > 1)
+    keyed = docs.select(row_key(docs["doc_id"], docs["text"]).alias("row_key"), F.struct("*").alias("document"))
+    kept = keyed.join(broadcast_if_small(single), "row_key", "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(broadcast_if_small(repeated), "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select("document.*")
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The group of every row of `doc_id` and `text`.
 
     Returns `doc_id`, `fingerprint`, `component_id` (the group's smallest id), `component_size`, the
-    `row_key`, and whether the row `leads` its group. Texts without words group like any other. Null ids
-    come last, so only a group without any id has a null `component_id`. Among rows with one id a hash of
-    the text picks the leader, and rows that repeat both lead together. Other columns are ignored, and no
-    rows give no rows.
+    `row_key`, and whether the row `leads` its group. Null texts and others without words group like any
+    other. Null ids come last, so only a group without any id has a null `component_id`. Among rows with one
+    id a hash of the text picks the leader, and rows that repeat both lead together. Other columns are
+    ignored, and no rows give no rows.
     """
-    prints = store(fingerprints(docs, shingle_words))
+    prints = materialize(fingerprints(docs, shingle_words))
     with scratch_scope() as scope:
-        first = "min(struct(row_key.doc_id IS NULL AS unnamed, row_key)) AS leader"
-        distinct = store(prints.groupBy("fingerprint").agg(*exprs(first, "count(*) AS copies")))
+        first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key"))
+        distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies")))
         roots = component_roots(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-        rooted = store(rooted)
-        totals = exprs("min(leader).row_key AS leader", "sum(copies) AS component_size")
-        groups = store(rooted.groupBy("root").agg(*totals))
-        grouped = scope.keep(store(lookup(rooted.select("fingerprint", "root"), groups, "root").drop("root")))
-    return lookup(prints, grouped, "fingerprint").selectExpr(
-        "row_key.doc_id AS doc_id",
+        rooted = materialize(
+            distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        )
+        groups = rooted.groupBy("root").agg(
+            F.min("first")["row_key"].alias("leader"), F.sum("copies").alias("component_size")
+        )
+        grouped = skew_join(rooted.select("fingerprint", "root"), groups, "root", salt="fingerprint")
+        grouped = scope.keep(materialize(grouped.drop("root")))
+    return skew_join(prints, grouped, "fingerprint", salt="row_key").select(
+        "row_key.doc_id",
         "fingerprint",
-        "leader.doc_id AS component_id",
+        F.col("leader.doc_id").alias("component_id"),
         "component_size",
         "row_key",
-        "row_key = leader AS leads",
+        (F.col("row_key") == F.col("leader")).alias("leads"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Exactly one leading row of each group of `near_duplicates`, with all its columns."""
-    key = row_key("text")
-    leaders = store(near_duplicates(docs, **options).where("leads").groupBy("row_key").count())
-    kept, repeated = matching(docs, key, leaders.where("count = 1"), "left_semi"), leaders.where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    once = matching(docs, key, repeated, "left_semi").select(key.alias("key"), F.struct("*").alias("document"))
-    return kept.union(once.dropDuplicates(["key"]).select("document.*"))
-
-
-def _vote(batches: Batches) -> Batches:
-    for batch in batches:
-        if voted := [_majority_bits(part["hashes"]) for part in slices([batch], "hashes", HASHES_PER_STEP)]:
+def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """The `row_key` and the signed 64-bit `fingerprint` of every row.
+
+    A bit is set if it is set in the XXH64 of more than half of the whole text's shingles, repeats included,
+    after A to Z are lower-cased. A text shorter than a shingle is one shingle. A null text, or one without
+    words, has the fingerprint zero.
+    """
+
+    def vote(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            voted = []
+            for part in slices([batch], "hashes", HASHES_PER_STEP):
+                hashes, counts = part["hashes"].flatten().to_numpy(), part["hashes"].value_lengths().to_numpy()
+                starts = offsets_of(counts)[:-1]
+                votes = np.stack([np.add.reduceat((hashes >> bit) & 1, starts) for bit in range(BITS)], axis=1)
+                voted.append(np.packbits(2 * votes > counts[:, None], bitorder="little").view("<i8"))
             yield pa.record_batch({"row_key": batch["row_key"], "fingerprint": np.concatenate(voted)})
 
+    lowered, words = F.translate("text", ascii_uppercase, ascii_lowercase), F.col("words")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))))
+    hashed = docs.select(
+        row_key(docs["doc_id"], docs["text"]).alias("row_key"),
+        F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
+    ).select("row_key", F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0))).alias("hashes"))
+    ship_package(docs.sparkSession)
+    return hashed.mapInArrow(vote, hashed.select("row_key").schema.add("fingerprint", "long"))
+
+
+def spanning_links(prints: DataFrame, max_distance: int, task_size: int = TASK_SIZE) -> DataFrame:
+    """Links `a`, `b` that connect distinct values of `fingerprint` just as all close pairs together would.
+
+    A task holds at most `task_size` fingerprints, and returns fewer links than that.
+    """
+    if not 0 <= max_distance < BITS or task_size < 2:
+        raise ValueError(f"The distance must be from 0 to {BITS - 1}, and a task must hold two fingerprints")
+    blocks = max_distance + 1
+    budget = [min(depth // (BITS // blocks), max_distance) for depth in range(BITS)]
+
+    # Each trie holds the fingerprints turned round so that one of the blocks comes first.
+    turns = F.explode(F.lit([BITS * block // blocks for block in range(blocks)])).alias("turn")
+    keys = prints.select(turns, "fingerprint").select("turn", _rotated("fingerprint", F.col("turn")).alias("key"))
+    large = prints.sparkSession.range(1).select(turns, F.col("id").alias("low"), F.col("id").alias("high"))
+    either_node = F.explode(F.array_distinct(F.array("low", "high"))).alias("node")
+
+    tasks = []
+    for depth in range(LEVELS_PER_JOIN, BITS + 1, LEVELS_PER_JOIN):
+        placed = keys.select("turn", "key", F.shiftrightunsigned("key", BITS - depth).alias("node"))
+        pairs = materialize(_child_pairs(large, placed, budget[depth - 1]))
+        small, large = pairs.where(F.col("size") <= task_size), pairs.where(F.col("size") > task_size)
+        members = placed.join(broadcast_if_small(small.select("*", either_node), pairs), ["turn", "node"])
+        tasks.append(members.select("turn", F.lit(depth).alias("depth"), "low", "high", "key"))
+        if large.isEmpty():
+            break
+        crowded = broadcast_if_small(large.select("turn", either_node), pairs)
+        keys = materialize(placed.join(crowded, ["turn", "node"], "left_semi"))
+
+    def finish(members: pa.Table) -> pa.Table:
+        ordered = np.sort(members["key"].to_numpy().view(np.uint64))
+        roots = _walk(ordered, members["depth"][0].as_py(), budget)
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        signed = ordered.view(np.int64)
+        return pa.table({"turn": members["turn"][: len(linked)], "a": signed[linked], "b": signed[roots[linked]]})
+
+    ship_package(prints.sparkSession)
+    node_pairs = reduce(DataFrame.union, tasks).groupBy("turn", "depth", "low", "high")
+    links = node_pairs.applyInArrow(finish, "turn int, a long, b long")
+    return links.select(*(_rotated(end, BITS - F.col("turn")).alias(end) for end in "ab"))
+
+
+def _rotated(value: str, bits: Column) -> Column:
+    left = F.call_function("shiftleft", value, bits)
+    return left.bitwiseOR(F.call_function("shiftrightunsigned", value, BITS - bits))
+
+
+def _child_pairs(pairs: DataFrame, placed: DataFrame, budget: int) -> DataFrame:
+    """The pairs of occupied nodes below the given pairs that are within budget, with their number of keys."""
+    children = (
+        placed.groupBy("turn", "node")
+        .count()
+        .groupBy("turn", F.shiftrightunsigned("node", LEVELS_PER_JOIN))
+        .agg(F.collect_list(F.struct("node", "count")))
+    )
+    one, other = F.col("one"), F.col("other")
+    return (
+        pairs.join(children.toDF("turn", "low", "lows"), ["turn", "low"])
+        .join(children.toDF("turn", "high", "highs"), ["turn", "high"])
+        .withColumn("one", F.explode("lows"))
+        .withColumn("other", F.explode("highs"))
+        .where((one["node"] <= other["node"]) | (F.col("low") != F.col("high")))
+        .where(F.bit_count(one["node"].bitwiseXOR(other["node"])) <= budget)
+        .select(
+            "turn",
+            one["node"].alias("low"),
+            other["node"].alias("high"),
+            (one["count"] + F.when(one["node"] == other["node"], 0).otherwise(other["count"])).alias("size"),
+        )
+    )
+
+
+def _walk(keys: np.ndarray, depth: int, budget: list[int]) -> np.ndarray:
+    """Finish the walk below one node pair. Returns, for each of its sorted keys, the first that it connects to.
+
+    A node is a range of the keys, and a column of `pairs` is two ranges and their errors so far.
+    """
+
+    @cache
+    def zeros_before(level: int) -> np.ndarray:
+        return np.cumsum(np.append(False, (keys >> (BITS - 1 - level)) & 1 == 0), dtype=np.int32)
+
+    paths, size = keys >> (BITS - depth), len(keys)
+    split = int(np.searchsorted(paths, paths[0], "right"))
+    pending = [(depth, np.array([[0], [split], [split % size], [size], [int(paths[0] ^ paths[-1]).bit_count()]]))]
+    roots, stretch = np.arange(size), np.arange(size)
+    while pending:
+        level, pairs = pending.pop()
+        a, a_end, b, b_end, _ = pairs
+        leaves = (a_end - a == 1) & (b_end - b == 1)
+        close = leaves & (np.bitwise_count(keys[a] ^ keys[b]) <= budget[-1])
+        while ((ones := roots[a[close]]) != (others := roots[b[close]])).any():
+            np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            stretch = np.cumsum(np.append(False, roots[1:] != roots[:-1]))
+
+        # Nodes whose keys are all connected already can add nothing, which keeps dense clusters cheap.
+        connected = (roots[a] == roots[b]) & (stretch[a] == stretch[a_end - 1]) & (stretch[b] == stretch[b_end - 1])
+        a, a_end, b, b_end, errors = pairs[:, ~(leaves | connected)]
+        if not len(a):
+            continue
+        zeros = zeros_before(level)
+        a_ones, b_ones = a + zeros[a_end] - zeros[a], b + zeros[b_end] - zeros[b]
+        combinations = (
+            (a, a_ones, b, b_ones, errors),
+            (a_ones, a_end, b_ones, b_end, errors),
+            (a, a_ones, b_ones, b_end, errors + 1),
+            (a_ones, a_end, b, b_ones, errors + 1),
+        )
+        a, a_end, b, b_end, errors = below = np.concatenate(combinations, axis=1)
+        below = below[:, (a < a_end) & (b < b_end) & (a <= b) & (errors <= budget[level])]
+        steps = range(0, below.shape[1], PAIRS_PER_STEP)
+        pending += [(level + 1, below[:, start : start + PAIRS_PER_STEP]) for start in reversed(steps)]
+    return roots
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For links between nodes `a` and `b`, each `node` that reaches a smaller one, with the smallest as `root`.
+
+    Large-star and small-star steps alternate (Kiveris et al., 2014), so a long chain needs only about the
+    logarithm of its length in rounds. Minima are aggregated before the shuffle and hubs are salted.
+    """
+    ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = materialize(ordered.where(F.col("node") != F.col("root")).distinct())
+    while True:
+        # The graph is a set of stars once every node that points to a smaller one has no other edge.
+        ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "node"))
+        degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
+        if degrees.where((F.col("points") == 1) & (F.col("degree") > 1)).count() == 0:
+            return edges
+
+        with scratch_scope() as scope:
+            # Each node hands its larger neighbours over to its smallest one.
+            onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
+            handed = skew_join(edges, onward, "root", "left", salt="node")
+            handed = materialize(handed.select("node", F.coalesce("smallest", "root").alias("root")))
 
-def _majority_bits(lists: pa.ListArray) -> np.ndarray:
-    hashes, offsets = from_lists(lists)
-    votes = np.stack([np.add.reduceat((hashes >> bit) & 1, offsets[:-1]) for bit in range(BITS)], axis=1)
-    return np.packbits(2 * votes > np.diff(offsets)[:, None], bitorder="little").view("<i8")
+            # Each node attaches itself and its smaller neighbours to the smallest of them.
+            smallest = handed.groupBy("node").agg(F.min("root").alias("smallest"))
+            mover = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+            attached = skew_join(handed, smallest, "node", salt="root")
+            attached = attached.select(mover.alias("node"), F.col("smallest").alias("root"))
+            edges = scope.keep(materialize(attached.distinct()))

@@ -8,22 +8,20 @@ whole token stream. It is written last, so a store that has it is complete.
 
 from __future__ import annotations
 
+import os
+import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.text import exprs, identifier
-from waitmark.llm.arrays import slices, to_lists
-from waitmark.llm.cluster import FREE_SHUFFLES, Batches, map_batches
-from waitmark.llm.tokenizing import Encoder
-from waitmark.operators.sizing import broadcast_if_small
-from waitmark.session import preferring
-from waitmark.sources.files import table_path
+from waitmark.llm.common import Batches, Encoder, load_encoder, offsets_of, ship_package, slices
+from waitmark.operators.skew import broadcast_if_small
+from waitmark.sources.storage import new_folder
 
 # Parquet writer settings that select each encoding of whole numbers.
 ENCODINGS = {
@@ -32,105 +30,131 @@ ENCODINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How the files are encoded and divided. Smaller pages make selective reads cheaper and files larger."""
-
-    encoding: str = "dictionary"
-    row_group_bytes: int = 32 * 1024 * 1024
-    page_bytes: int = 256 * 1024
-    page_rows: int = 128
-    compression: str = "zstd"
-
-    def options(self) -> dict:
-        return ENCODINGS[self.encoding] | {
-            "compression": self.compression,
-            "parquet.block.size": self.row_group_bytes,
-            "parquet.page.size": self.page_bytes,
-            "parquet.page.row.count.limit": self.page_rows,
-            # Documents vary so much in length that the writer must look at its sizes often.
-            "parquet.page.size.row.check.min": 1,
-            "parquet.page.size.row.check.max": 16,
-        }
-
-
-class TokenStore:
-    """A written store."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.shards = spark.read.parquet(table_path(folder, "shards"))
-        self._tokens = spark.read.parquet(table_path(folder, "tokens"))
-
-    def documents(self) -> DataFrame:
-        """`doc_id`, `start` in the token stream, `n_tokens`, `token_ids` and any `metadata`.
-
-        Filters on `doc_id`, `n_tokens` and the metadata reach the files, as does the choice of columns.
-        """
-        return self._placed(self._tokens)
-
-    def token_range(self, start: int, stop: int) -> DataFrame:
-        """The part of the token stream from `start` up to `stop`: `doc_id`, `start` and `token_ids` per document."""
-        touched = self.shards.where(f"shard_start < {stop:d} AND shard_start + shard_tokens > {start:d}")
-        ends = ("min(shard)", "min(shard_start)", "max(shard)", "max(shard_start)")
-        first, first_start, last, last_start = (value or 0 for value in touched.selectExpr(*ends).first())
-        overlapping = self._tokens.where(
-            f"shard BETWEEN {first} AND {last} AND (shard > {first} OR end_offset > {start - first_start}) "
-            f"AND (shard < {last} OR offset < {stop - last_start}) AND {start} < {stop}"
-        )
-        begin, end = f"greatest(start, {start})", f"least(start + n_tokens, {stop})"
-        return self._placed(overlapping).selectExpr(
-            "doc_id", f"{begin} AS start", f"slice(token_ids, {begin} - start + 1, {end} - {begin}) AS token_ids"
-        )
+def stored_token_digests(
+    spark: SparkSession, folder: str, *, target: str | None = None, tokenizer: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Write all documents to a token store, and read back each one's place, length and checksum."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    encoder = load_encoder(tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    target = target or new_folder(spark, "tokens")
+    write_token_store(docs, target, encoder, end_id=end_id)
+
+    def checksum(batches: Batches) -> Batches:
+        for batch in batches:
+            ids = batch["token_ids"].flatten().to_numpy().astype("<u4")
+            bounds = pairwise(offsets_of(batch["token_ids"].value_lengths().to_numpy()))
+            checksums = pa.array([zlib.crc32(ids[start:stop]) for start, stop in bounds], pa.int64())
+            yield batch.drop_columns("token_ids").append_column("ids_crc32", checksums)
 
-    def _placed(self, tokens: DataFrame) -> DataFrame:
-        placed = tokens.join(broadcast_if_small(self.shards.select("shard", "shard_start")), "shard")
-        metadata = {"metadata"} & set(tokens.columns)
-        return placed.selectExpr("doc_id", "shard_start + offset AS start", "n_tokens", "token_ids", *metadata)
+    stored = read_documents(spark, target)
+    return stored.mapInArrow(checksum, stored.drop("token_ids").schema.add("ids_crc32", "long"))
 
 
 def write_token_store(
     docs: DataFrame,
-    folder: str,
+    store: str,
     encoder: Encoder,
     *,
     end_id: int | None = None,
     metadata: Sequence[str] = (),
-    layout: Layout = Layout(),
-) -> TokenStore:
-    """Encode each `text`, followed by any `end_id`, into a new store. A folder that holds one is refused.
+    encoding: str = "dictionary",
+    row_group_bytes: int = 32 * 1024 * 1024,
+    page_bytes: int = 256 * 1024,
+    page_rows: int = 128,
+) -> None:
+    """Encode each whole `text`, followed by any `end_id`, into a new store. A folder that holds one is refused.
+
+    `encoding` is `dictionary` or `delta`. Smaller pages make selective reads cheaper and files larger.
 
     A null text is the empty text. Every row is stored, so repeated rows are stored repeatedly. Null ids
     come first, and rows with one id are ordered by a hash of their text. The `metadata` columns are kept
     in a struct, whatever their names, and other columns are ignored. No documents make an empty store.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(encoder)
 
     def encode_shard(batches: Batches) -> Batches:
         shard, written = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
             ids, offsets = shared.value.encode(batch["text"], end_id)
-            yield pa.record_batch(
-                {name: batch[name] for name in batch.schema.names if name != "text"}
-                | {"shard": np.full(len(batch), shard, np.int32)}
-                | {"offset": written + offsets[:-1], "end_offset": written + offsets[1:]}
-                | {"n_tokens": np.diff(offsets), "token_ids": to_lists(ids, offsets)}
-            )
+            added = {
+                "shard": np.full(len(batch), shard, np.int32),
+                "offset": written + offsets[:-1],
+                "end_offset": written + offsets[1:],
+                "n_tokens": np.diff(offsets),
+                "token_ids": pa.ListArray.from_arrays(offsets, ids),
+            }
+            yield pa.record_batch({name: batch[name] for name in batch.schema.names if name != "text"} | added)
             written += len(ids)
 
-    described = [F.struct(*map(identifier, metadata)).alias("metadata")] if metadata else []
+    # Texts are smaller than their ids, so they are sorted first and encoded after the shuffle.
+    described = [F.struct(*metadata).alias("metadata")] if metadata else []
     order = ("doc_id", F.xxhash64("text"))
     ordered = docs.select("doc_id", *described, "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    added = "shard int, offset long, end_offset long, n_tokens long, token_ids array<int>"
-    encoded = map_batches(ordered, encode_shard, f"{ordered.drop('text').schema.toDDL()}, {added}")
-    with preferring(spark, FREE_SHUFFLES, "true"):
-        encoded.write.options(**layout.options()).parquet(table_path(folder, "tokens"))
-    _list_shards(spark.read.parquet(table_path(folder, "tokens"))).write.parquet(table_path(folder, "shards"))
-    return TokenStore(spark, folder)
-
-
-def _list_shards(tokens: DataFrame) -> DataFrame:
-    """The running total sees one row per file."""
-    sizes = ("count(*) AS documents", "sum(n_tokens) AS shard_tokens")
-    listed = tokens.groupBy("shard").agg(*exprs("min(doc_id) AS first_doc_id", "max(doc_id) AS last_doc_id", *sizes))
-    return listed.selectExpr("*", "sum(shard_tokens) OVER (ORDER BY shard) - shard_tokens AS shard_start")
+    added_columns = "shard int, offset long, end_offset long, n_tokens long, token_ids array<int>"
+    encoded = ordered.mapInArrow(encode_shard, f"{ordered.drop('text').schema.toDDL()}, {added_columns}")
+    layout = {
+        "parquet.block.size": row_group_bytes,
+        "parquet.page.size": page_bytes,
+        "parquet.page.row.count.limit": page_rows,
+        # Documents vary so much in length that the writer must look at its sizes often.
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 16,
+    }
+    encoded.write.options(**ENCODINGS[encoding], **layout).parquet(f"{store}/tokens.parquet", compression="zstd")
+
+    # The running total sees one row per file.
+    (
+        spark.read.parquet(f"{store}/tokens.parquet")
+        .groupBy("shard")
+        .agg(
+            F.min("doc_id").alias("first_doc_id"),
+            F.max("doc_id").alias("last_doc_id"),
+            F.count("*").alias("documents"),
+            F.sum("n_tokens").alias("shard_tokens"),
+        )
+        .withColumn("shard_start", F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens"))
+        .write.parquet(f"{store}/shards.parquet")
+    )
+
+
+def read_documents(spark: SparkSession, store: str) -> DataFrame:
+    """A store's `doc_id`, `start` in the token stream, `n_tokens`, `token_ids` and any `metadata`.
+
+    Filters on `doc_id`, `n_tokens` and the metadata reach the files, as does the choice of columns.
+    """
+    shards = spark.read.parquet(f"{store}/shards.parquet").select("shard", "shard_start")
+    tokens = spark.read.parquet(f"{store}/tokens.parquet")
+    return tokens.join(broadcast_if_small(shards), "shard").select(
+        "doc_id",
+        (F.col("shard_start") + F.col("offset")).alias("start"),
+        "n_tokens",
+        "token_ids",
+        *({"metadata"} & set(tokens.columns)),
+    )
+
+
+def read_token_range(spark: SparkSession, store: str, start: int, stop: int) -> DataFrame:
+    """The part of the token stream from `start` up to `stop`: `doc_id`, `start` and `token_ids` per document."""
+    shards = spark.read.parquet(f"{store}/shards.parquet")
+    tokens = spark.read.parquet(f"{store}/tokens.parquet")
+    shard, shard_start = F.col("shard"), F.col("shard_start")
+
+    # Bounds on the stored columns themselves let the scan skip row groups and pages.
+    touched = shards.where((shard_start < stop) & (shard_start + F.col("shard_tokens") > start))
+    ends = touched.agg(F.min(shard), F.min(shard_start), F.max(shard), F.max(shard_start)).fillna(0).first()
+    first, first_start, last, last_start = ends
+    overlapping = (
+        tokens.where(shard.between(first, last))
+        .where((shard > first) | (F.col("end_offset") > start - first_start))
+        .where((shard < last) | (F.col("offset") < stop - last_start))
+    )
+    document_start = shard_start + F.col("offset")
+    begin, end = F.greatest(document_start, F.lit(start)), F.least(shard_start + F.col("end_offset"), F.lit(stop))
+    inside = F.slice("token_ids", begin - document_start + 1, end - begin)
+    return (
+        overlapping.join(broadcast_if_small(touched), "shard")
+        .where(begin < end)
+        .select("doc_id", begin.alias("start"), inside.alias("token_ids"))
+    )

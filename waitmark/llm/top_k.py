@@ -1,5 +1,10 @@
 """Exact top-k inner-product search over quantised vectors, on a bit-sliced index.
 
+An attribute is held as one bitmap per binary digit, with one bit per row, so a machine word works on 64
+rows at once (O'Neil and Quass, 1997). A query's scores are the weighted sum of those slices, added up by
+bitmap arithmetic, and its best rows are read off from the most significant slice down (Rinfret, O'Neil
+and O'Neil, 2001).
+
 The index is cut into blocks of rows and the queries into blocks of their own. A task answers one block
 of queries from one block of the index, and only its k best rows per query are shuffled on.
 """
@@ -7,112 +12,182 @@ of queries from one block of the index, and only its k best rows per query are s
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections import defaultdict
 from operator import mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from waitmark.llm import bit_slices
-from waitmark.llm.arrays import from_lists
-from waitmark.llm.cluster import ship_package, store
-from waitmark.operators.sizing import shuffle_partitions
+from waitmark.llm.common import ship_package
+from waitmark.operators.skew import shuffle_partitions
+from waitmark.sources.storage import materialize
 
 INDEX_SCHEMA = "row_block int, vec_ids binary, lows binary, digits int, slices binary"
 SCORES = np.iinfo(np.int64)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str, *, k: int = 10, query_step: int = 100) -> DataFrame:
+    """The k highest integer inner products, among all embeddings, of those whose id is a multiple of the step."""
+    vectors = quantize(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """`vec_id`, and as `vector` the whole numbers `floor(scale * x)` of each `embedding`.
 
     A row takes no part if its id or its vector is null, or if a component is null, not finite, or too
     large for 62 bits once scaled. Other columns are ignored.
     """
-    scaled = f"{scale:d} * double(x)"
-    usable = embeddings.where(f"vec_id IS NOT NULL AND forall(embedding, x -> abs({scaled}) < {2**62}D)")
-    return usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scaled})) AS vector")
-
+    return (
+        embeddings.where(F.col("vec_id").isNotNull())
+        .where(F.forall("embedding", lambda x: F.abs(scale * x.cast("double")) < 2.0**62))
+        .select(
+            F.col("vec_id").cast("long"),
+            F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))).alias("vector"),
+        )
+    )
 
-@dataclass(frozen=True)
-class BitSlicedIndex:
-    """One stored row per block: its ids, ascending, each attribute's least value, and the slices of the rest."""
 
-    blocks: DataFrame
-    block_count: int
+def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
+    """Index every row of `quantize`, in blocks of about `block_rows`. The result can be stored as any table.
 
-    def search(self, queries: DataFrame, k: int, *, skip_own_id: bool = True, block_queries: int = 256) -> DataFrame:
-        """The k highest inner products for each row of `quantize`: `query_id`, `rank` from 1, `vec_id`, `score`.
+    A block is one row: its ids, ascending, each attribute's least value, and the slices of what exceeds that.
+    """
 
-        Ties go to the smaller id, and a query with fewer than k candidates gets them all. A shorter vector
-        counts as padded with zeros. Repeated rows of the index are separate candidates, while a repeated
-        query is answered once. Scores beyond 64 bits saturate. No queries or no index give no rows.
-        """
-        queries = store(queries.selectExpr("vec_id", "vector", "xxhash64(vector) AS variant").distinct())
-        query_blocks = max(1, math.ceil(queries.count() / block_queries))
-        asked = queries.selectExpr(
-            "*", f"{_block(query_blocks)} AS query_block", f"explode(sequence(0, {self.block_count - 1})) AS row_block"
+    def index_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("vec_id")
+        values = _matrix(rows["vector"], 1)
+        lows = values.min(axis=0)
+        excess = (values - lows).T
+        digits = max(1, int(excess.max()).bit_length())
+        slices = np.stack([_to_bitmaps((excess >> digit & 1).astype(bool)) for digit in range(digits)], axis=1)
+        return pa.table(
+            {
+                "row_block": rows["row_block"][:1],
+                "vec_ids": [rows["vec_id"].to_numpy().tobytes()],
+                "lows": [lows.tobytes()],
+                "digits": pa.array([digits], pa.int32()),
+                "slices": [slices.tobytes()],
+            }
         )
-        offered = self.blocks.selectExpr("*", f"explode(sequence(0, {query_blocks - 1})) AS query_block")
 
-        def search_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
-            found = _search_block(asking, block.to_pylist()[0], k, skip_own_id) if len(block) and len(asking) else []
-            columns = np.array(found, np.int64).reshape(-1, 4).T
-            return pa.table(dict(zip(("query_id", "variant", "vec_id", "score"), columns)))
+    ship_package(vectors.sparkSession)
+    # Blocks go by a stored row number, so even rows that repeat id and vector are spread evenly.
+    numbered = materialize(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("number")))
+    blocks = max(1, math.ceil(numbered.count() / block_rows))
+    blocked = numbered.withColumn("row_block", F.pmod(F.hash("number"), F.lit(blocks)))
+    return materialize(blocked.groupBy("row_block").applyInArrow(index_block, INDEX_SCHEMA))
 
-        # A tile is little data and much work, so the number of tasks is fixed rather than left to its size.
-        tasks, tile = shuffle_partitions(queries.sparkSession), ("query_block", "row_block")
-        asked, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, offered))
-        found = asked.cogroup(offered).applyInArrow(search_tile, "query_id long, variant long, vec_id long, score long")
-        rank = "row_number() OVER (PARTITION BY query_id, variant ORDER BY score DESC, vec_id) AS rank"
-        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k:d}")
 
+def search(
+    index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool = True, block_queries: int = 128
+) -> DataFrame:
+    """The k highest inner products for each row of `quantize`: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-def build_index(vectors: DataFrame, block_rows: int = 16_384) -> BitSlicedIndex:
-    """Index every row of `quantize`, in blocks of about `block_rows`."""
-    count = max(1, math.ceil(vectors.count() / block_rows))
-    ship_package(vectors.sparkSession)
-    blocked = vectors.selectExpr("vec_id", "vector", f"{_block(count)} AS row_block")
-    return BitSlicedIndex(store(blocked.groupBy("row_block").applyInArrow(_index_block, INDEX_SCHEMA)), count)
+    Ties go to the smaller id, and a query with fewer than k candidates gets them all. A shorter vector
+    counts as padded with zeros. Repeated rows of the index are separate candidates, while a repeated
+    query is answered once. Scores beyond 64 bits saturate. No queries or an empty index give no rows.
+    """
 
+    def search_tile(asking: pa.Table, blocks: pa.Table) -> pa.Table:
+        found = []
+        for block in blocks.to_pylist() if len(asking) else []:
+            vec_ids, lows = np.frombuffer(block["vec_ids"], np.int64), np.frombuffer(block["lows"], np.int64).tolist()
+            slices = np.frombuffer(block["slices"], np.uint64).reshape(len(lows), block["digits"], -1)
+            names = zip(asking["vec_id"].to_pylist(), asking["variant"].to_pylist())
+            for (query_id, variant), weights in zip(names, _matrix(asking["vector"], len(lows))[:, : len(lows)]):
+                total, constant = _weighted_sum(slices, weights)
+                constant += sum(map(mul, weights.tolist(), lows))
+                rows = _top_rows(total, _to_bitmaps((vec_ids != query_id) | (not skip_own_id)), k)
+                digits = (total[:, rows // 64] >> (rows % 64).astype(np.uint64) & 1).astype(bool)
+                for vec_id, number in zip(vec_ids[rows], np.packbits(digits.T, axis=1, bitorder="little")):
+                    score = int.from_bytes(number.tobytes(), "little") + constant
+                    found.append((query_id, variant, vec_id, min(max(score, SCORES.min), SCORES.max)))
+        columns = np.array(found, np.int64).reshape(-1, 4).T
+        return pa.table(dict(zip(("query_id", "variant", "vec_id", "score"), columns)))
+
+    spark = queries.sparkSession
+    ship_package(spark)
+    queries = materialize(queries.select("vec_id", "vector", F.xxhash64("vector").alias("variant")).distinct())
+    query_blocks = max(1, math.ceil(queries.count() / block_queries))
+    last_row_block = index.agg(F.max("row_block")).first()[0] or 0
+    asked = queries.select(
+        "*",
+        F.pmod(F.hash("vec_id", "variant"), F.lit(query_blocks)).alias("query_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(last_row_block))).alias("row_block"),
+    )
+    offered = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
 
-def _block(count: int) -> str:
-    return f"int(pmod(xxhash64(vec_id, vector), {count}))"
+    # A tile is little data and much work, so the number of tasks is fixed rather than left to its size.
+    tile = ("query_block", "row_block")
+    asked, offered = (side.repartition(shuffle_partitions(spark), *tile).groupBy(*tile) for side in (asked, offered))
+    found = asked.cogroup(offered).applyInArrow(search_tile, "query_id long, variant long, vec_id long, score long")
+    best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
+    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _matrix(vectors: pa.ChunkedArray, least_width: int) -> np.ndarray:
-    values, offsets = from_lists(vectors.combine_chunks())
-    lengths = np.diff(offsets)
+    """The vectors as rows, padded with zeros to one width."""
+    lists = vectors.combine_chunks()
+    lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=least_width)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
     return matrix
 
 
-def _index_block(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    values = _matrix(rows["vector"], 1)
-    lows = values.min(axis=0)
-    slices = bit_slices.to_slices(values - lows)
-    return pa.table(
-        {
-            "row_block": rows["row_block"][:1],
-            "vec_ids": [rows["vec_id"].to_numpy().tobytes()],
-            "lows": [lows.tobytes()],
-            "digits": pa.array([slices.shape[1]], pa.int32()),
-            "slices": [slices.tobytes()],
-        }
-    )
+def _to_bitmaps(flags: np.ndarray) -> np.ndarray:
+    """Pack the last axis of some truth values into 64-bit words."""
+    padding = [(0, 0)] * (flags.ndim - 1) + [(0, -flags.shape[-1] % 64)]
+    return np.ascontiguousarray(np.packbits(np.pad(flags, padding), axis=-1, bitorder="little")).view("<u8")
 
 
-def _search_block(queries: pa.Table, block: dict, k: int, skip_own_id: bool) -> list[tuple]:
-    vec_ids, lows = np.frombuffer(block["vec_ids"], np.int64), np.frombuffer(block["lows"], np.int64).tolist()
-    slices = np.frombuffer(block["slices"], np.uint64).reshape(len(lows), block["digits"], -1)
-    all_weights = _matrix(queries["vector"], len(lows))[:, : len(lows)]
-    found = []
-    for query_id, variant, weights in zip(queries["vec_id"].to_pylist(), queries["variant"].to_pylist(), all_weights):
-        total, constant = bit_slices.weighted_sum(slices, weights)
-        constant += sum(map(mul, weights.tolist(), lows))
-        rows = bit_slices.top_rows(total, bit_slices.to_bitmaps((vec_ids != query_id) | (not skip_own_id)), k)
-        for vec_id, value in zip(vec_ids[rows], bit_slices.values_at(total, rows)):
-            found.append((query_id, variant, vec_id, min(max(value + constant, SCORES.min), SCORES.max)))
-    return found
+def _weighted_sum(slices: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    """The sum of the attributes times whole weights: its slices, and a constant to add to what they hold.
+
+    A negative weight is applied to the attribute's complement, which keeps every term non-negative.
+    Each set bit of a weight adds the attribute's slices to the digits that it shifts them to, and full
+    adders then reduce each digit's bitmaps to one, passing their carries on.
+    """
+    _, width, words = slices.shape
+    negative, sizes = weights < 0, np.abs(weights)
+    terms = slices ^ np.where(negative, ~np.uint64(0), np.uint64(0))[:, None, None]
+    addends = defaultdict(list)
+    for shift in range(int(sizes.max(initial=0)).bit_length()):
+        chosen = terms[sizes >> shift & 1 == 1]
+        for digit in range(width):
+            addends[shift + digit].append(chosen[:, digit])
+
+    zero, total = np.zeros((1, words), np.uint64), []
+    while addends:
+        bitmaps = np.concatenate(addends.pop(len(total)))
+        while len(bitmaps) > 1:
+            if len(bitmaps) == 2:
+                bitmaps = np.concatenate([bitmaps, zero])
+            third = len(bitmaps) // 3
+            a, b, c = bitmaps[: 3 * third].reshape(3, third, words)
+            either = a ^ b
+            addends[len(total) + 1].append(a & b | either & c)
+            c ^= either
+            bitmaps = bitmaps[2 * third :]
+        total.append(bitmaps if len(bitmaps) else zero)
+    return np.concatenate([*total, zero]), sum(weights[negative].tolist()) * (2**width - 1)
+
+
+def _top_rows(total: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
+    """The k eligible rows with the greatest values, in no order.
+
+    From the most significant slice down, rows with the bit set are taken if they all fit, and otherwise
+    become the only contenders. Those left at the end have exactly the boundary value; the first ones win.
+    """
+    taken, contending = np.zeros_like(eligible), eligible
+    for digit in total[::-1]:
+        ahead = contending & digit
+        if np.bitwise_count(taken | ahead).sum() > k:
+            contending = ahead
+        else:
+            taken, contending = taken | ahead, contending & ~digit
+    certain, tied = (np.flatnonzero(np.unpackbits(rows.view(np.uint8), bitorder="little")) for rows in (taken, contending))
+    return np.concatenate([certain, tied[: k - len(certain)]])

@@ -1,94 +1,185 @@
-"""Judging URLs: by a curated list where it has an entry, and otherwise by mined association rules.
+"""Judging URLs: by a curated list where it has an entry, and otherwise by association rules.
 
-Everything here is DataFrame code, and each distinct URL is judged once however many pages have it.
+FP-growth mines combinations of URL tokens that predict a label. The rules that are confident and well
+supported go into an inverted index, through which every URL finds the few that it might match. Everything
+here is DataFrame code, and each distinct URL is judged once however many pages have it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.text import exprs, literal
-from waitmark.llm.cluster import store
-from waitmark.llm.documents import ascii_lower
-from waitmark.llm.url_rules import URL_KEY, url_host, url_path, url_tokens
-from waitmark.operators.joins import lookup
+from waitmark.operators.skew import skew_join
+from waitmark.sources.storage import materialize
 
+# The curated list: a host followed by the start of a path, and the verdict.
+LISTED_URLS = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-def url_list(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
-    """A short curated list as a table of `rule`, such as `example.net/en/`, and `verdict`."""
-    entries = ", ".join(literal(text) for entry in verdicts.items() for text in entry)
-    return spark.range(1).selectExpr(f"explode(CAST(map({entries}) AS MAP<STRING, STRING>)) AS (rule, verdict)")
+TOKEN = r"[\p{L}\p{N}]+"
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL, by the curated list and by rules mined from the labelled pages.
+
+    A page takes the labels of the document whose id its path holds. Low quality or toxicity make it unwanted.
+    """
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    entries = F.create_map(*map(F.lit, chain.from_iterable(LISTED_URLS.items())))
+    listed = spark.range(1).select(F.explode(entries).alias("rule", "verdict"))
+
+    is_unwanted = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    judged = labels.groupBy("doc_id").agg(F.bool_or(is_unwanted).alias("unwanted"))
+    doc_id = F.regexp_extract(url_parts()["path"], "/([0-9]+)", 1).try_cast("long")
+    labelled = skew_join(pages.select("page_id", "url", doc_id.alias("doc_id")), judged, "doc_id", salt="page_id")
+    return judge_urls(pages, listed, mine_url_rules(labelled))
+
+
+def url_parts() -> dict[str, Column]:
+    """Columns derived from `url`: a short `url_key`, the `host`, the `path` and the distinct `tokens`.
+
+    The host follows the first `://` and has A to Z lower-cased. A token is a lower-cased word of the host,
+    path or query, marked with where it stands.
+    """
+    url = F.coalesce("url", F.lit(""))
+    host = F.translate(F.regexp_extract(url, "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    path = F.regexp_extract(url, "://[^/?#]*+([^?#]*)", 1)
+    query = F.regexp_extract(url, "://[^?#]*+([^#]*)", 1)
+
+    def marked(mark: str, part: Column) -> Column:
+        return F.transform(F.regexp_extract_all(F.lower(part), F.lit(TOKEN), 0), lambda word: F.concat(F.lit(mark), word))
+
+    tokens = F.array_distinct(F.concat(marked("host:", host), marked("path:", path), marked("query:", query)))
+    return {"url_key": F.substring(F.sha2(url, 256), 1, 32), "host": host, "path": path, "tokens": tokens}
+
+
+def mine_url_rules(
+    labelled: DataFrame,
+    *,
+    min_support: float = 0.002,
+    min_urls: int = 20,
+    min_confidence: float = 0.8,
+    tokens_per_url: int = 10,
+) -> DataFrame:
+    """Rules `tokens`, `verdict`, `confidence` and `support` from all rows of `url` and the boolean `unwanted`.
+
+    Each distinct URL counts once, by the majority of its labels, and a tie counts as unwanted. Null URLs
+    and labels are ignored, and too few URLs give no rules. A rule needs both the share `min_support` and
+    `min_urls` of them behind it. It is dropped if it is no more confident than with one token fewer.
+
+    FP-growth lists every frequent subset, so a URL takes part with its `tokens_per_url` most telling
+    frequent tokens. That bounds the rules by `2 ** tokens_per_url / min_support`, whatever the input.
+    """
+    majority = F.when(2 * F.count_if("unwanted") >= F.count("*"), "block").otherwise("allow")
+    voted = labelled.select("url", "unwanted").dropna().groupBy("url").agg(majority.alias("verdict"))
+    urls = materialize(voted.withColumns(url_parts()).select("url_key", "tokens", "verdict"))
+    blocks = F.count_if(F.col("verdict") == "block")
+    total, blocked = urls.agg(F.count("*"), blocks).first()
+    needed = max(min_urls, min_support * total, 1)
+    if needed > total:
+        return urls.select("tokens", "verdict", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support")).limit(0)
+
+    # A token is the more telling, the more standard errors its block rate lies from that of all URLs.
+    held = urls.select("url_key", "verdict", F.explode_outer("tokens").alias("token"))
+    telling = F.abs(blocks - blocked / total * F.count("*")) / F.sqrt(F.count("*"))
+    counted = held.groupBy("token").agg(F.count("*").alias("urls"), telling.alias("telling"))
+    frequent = materialize(counted.where(F.col("urls") >= needed))
+    ranked = F.sort_array(F.collect_list(F.when(F.col("urls") > 0, F.struct("telling", "token"))), asc=False)
+    baskets = materialize(
+        skew_join(held, frequent, "token", "left", salt="url_key")
+        .groupBy("url_key", "verdict")
+        .agg(F.slice(ranked["token"], 1, tokens_per_url).alias("best"))
+        .select(F.array_append("best", F.col("verdict")).alias("items"))
+    )
+
+    # The miner rounds its share up to a count, which a rounding error must not push higher.
+    model = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=min_confidence).fit(baskets)
+    rules = materialize(
+        model.associationRules.select(
+            F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
+        ).where(F.col("verdict").isin("allow", "block"))
+    )
+    shorter = rules.select(F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("without"))
+    redundant = (
+        rules.withColumn("fewer", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+        .join(shorter, ["fewer", "verdict"])
+        .where(F.col("without") >= F.col("confidence"))
+    )
+    return materialize(rules.join(redundant, ["tokens", "verdict"], "left_anti"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
     """The verdict, `allow` or `block`, on every row of `page_id` and `url`.
 
-    A `listed` rule fits its host and all subdomains if the path starts with its own. The longest wins,
-    then that with the longer host, then one that blocks. Where none fits, the best of the `mined` rules
-    decides, and a URL that matches nothing is allowed.
+    A `rule` of the `listed` table fits its host and all subdomains if the path starts with its own. The
+    longest wins, then that with the longer host, then one that blocks. Where none fits, the `mined` rule
+    decides that is most confident, then best supported, then blocks. A URL that matches nothing is allowed.
 
     Returns `page_id`, `host`, `path`, the listed `rule`, `verdict`, and the `mined_tokens` and
     `mined_confidence` of the best mined rule. A URL that is null or has no `://` has an empty host and
     path. Repeated rows are each returned, other columns are ignored, and no rows give no rows.
     """
-    parts = (URL_KEY, f"{url_host('url')} AS host", f"{url_path('url')} AS path")
-    urls = store(pages.selectExpr("coalesce(url, '') AS url").distinct().selectExpr("url", *parts))
-    matches = store(_match_listed(urls, listed).join(_match_mined(urls, mined), "url_key", "full"))
-    return lookup(pages.selectExpr("page_id", *parts), matches, "url_key", "left").selectExpr(
-        "page_id",
-        "host",
-        "path",
-        "listed.rule AS rule",
-        "coalesce(listed.verdict, mined.verdict, 'allow') AS verdict",
-        "array_join(mined.tokens, ' ') AS mined_tokens",
-        "mined.confidence AS mined_confidence",
+    urls = materialize(pages.select(F.coalesce("url", F.lit("")).alias("url")).distinct().withColumns(url_parts()))
+
+    # Each host looks up its parent domains, up to as many labels as the list's longest has.
+    written = F.substring_index("rule", "/", 1)
+    entry = F.struct(
+        F.length("rule").alias("size"),
+        F.length(written).alias("host_size"),
+        "verdict",
+        "rule",
+        F.substr("rule", F.length(written) + 1).alias("prefix"),
+    )
+    domains = materialize(
+        listed.dropna(subset=["rule", "verdict"]).select(
+            F.translate(written, ascii_uppercase, ascii_lowercase).alias("domain"), entry.alias("listed")
+        )
+    )
+    depths = F.sequence(F.lit(1), F.lit(domains.agg(F.max(F.size(F.split("domain", "[.]")))).first()[0] or 1))
+    parents = F.transform(depths, lambda depth: F.call_function("substring_index", "host", F.lit("."), -depth))
+    by_domain = urls.select("url_key", "path", F.explode(F.array_distinct(parents)).alias("domain"))
+    listed_matches = (
+        skew_join(by_domain, domains, "domain", salt="url_key")
+        .where(F.col("path").startswith(F.col("listed.prefix")))
+        .select("url_key", "listed")
     )
 
-
-def _match_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    """Look up each host's domains, up to as many labels as the list's longest has."""
-    written = "substring_index(rule, '/', 1)"
-    entry = (
-        f"struct(length(rule) AS size, length({written}) AS host_size, verdict, rule, "
-        f"substring(rule, length({written}) + 1) AS prefix)"
+    # The index has every token of any rule, but files a rule only under the token that the fewest rules use.
+    # A token that most URLs hold therefore draws few candidates.
+    rule = F.struct("confidence", "support", "verdict", "tokens")
+    postings = mined.select(rule.alias("rule"), F.explode("tokens").alias("token"))
+    is_rarest = F.row_number().over(Window.partitionBy("rule").orderBy("count", "token")) == 1
+    index = materialize(
+        postings.join(postings.groupBy("token").count(), "token")
+        .withColumn("filed", F.when(is_rarest, F.col("rule")))
+        .groupBy("token")
+        .agg(F.collect_list("filed").alias("rules"))
     )
-    by_domain = listed.dropna(subset=["rule", "verdict"]).groupBy(F.expr(f"{ascii_lower(written)} AS domain"))
-    domains = store(by_domain.agg(F.expr(f"collect_set({entry}) AS entries")))
-    labels = domains.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()[0]
-    suffixes = f"array_distinct(transform(sequence(1, {labels}), labels -> substring_index(host, '.', -labels)))"
-    return (
-        lookup(urls.selectExpr("url_key", "path", f"explode({suffixes}) AS domain"), domains, "domain")
-        .selectExpr("url_key", "explode(filter(entries, entry -> startswith(path, entry.prefix))) AS entry")
+    fitting = F.filter("candidates", lambda rule: F.size(F.array_except(rule["tokens"], "held")) == 0)
+    mined_matches = (
+        skew_join(urls.select("url_key", F.explode("tokens").alias("token")), index, "token", salt="url_key")
         .groupBy("url_key")
-        .agg(F.max("entry").alias("listed"))
+        .agg(F.collect_list("token").alias("held"), F.flatten(F.collect_list("rules")).alias("candidates"))
+        .select("url_key", F.array_max(fitting).alias("mined"))
     )
 
-
-def _match_mined(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The most confident rule whose tokens a URL all holds; then the best supported, then one that blocks."""
-    tokens = urls.selectExpr("url_key", f"explode({url_tokens('url')}) AS token")
-    fitting = "filter(candidates, rule -> forall(rule.tokens, token -> array_contains(held, token)))"
-    return (
-        lookup(tokens, store(_inverted_index(rules)), "token")
+    best = (
+        listed_matches.unionByName(mined_matches, allowMissingColumns=True)
         .groupBy("url_key")
-        .agg(*exprs("collect_list(token) AS held", "flatten(collect_list(rules)) AS candidates"))
-        .selectExpr("url_key", f"explode(array_compact(array(array_max({fitting})))) AS mined")
+        .agg(F.max("listed").alias("listed"), F.max("mined").alias("mined"))
     )
-
-
-def _inverted_index(rules: DataFrame) -> DataFrame:
-    """Each `token` of any rule, with the `rules` filed under it.
-
-    A rule is filed only under the token that the fewest rules use, so a token that most URLs hold draws
-    few candidates.
-    """
-    postings = rules.selectExpr("struct(confidence, support, verdict, tokens) AS rule", "explode(tokens) AS token")
-    return (
-        postings.join(postings.groupBy("token").count(), "token")
-        .selectExpr("*", "row_number() OVER (PARTITION BY rule ORDER BY count, token) = 1 AS filed")
-        .groupBy("token")
-        .agg(F.expr("collect_list(if(filed, rule, NULL)) AS rules"))
+    keyed = pages.select("page_id", "url").withColumns(url_parts()).select("page_id", "url_key", "host", "path")
+    return skew_join(keyed, best, "url_key", "left", salt="page_id").select(
+        "page_id",
+        "host",
+        "path",
+        "listed.rule",
+        F.coalesce("listed.verdict", "mined.verdict", F.lit("allow")).alias("verdict"),
+        F.array_join("mined.tokens", " ").alias("mined_tokens"),
+        F.col("mined.confidence").alias("mined_confidence"),
     )
