@@ -7,35 +7,52 @@ repeat, texts may be null or of any length, and no rows in give no rows out.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waitmark.llm.cluster import store
-from waitmark.llm.packing import pack_pieces
+from waitmark.llm.common import load_encoder
+from waitmark.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
 from waitmark.llm.perplexity import filter_by_perplexity, trusted_documents
 from waitmark.llm.quality_rules import filter_by_rules
-from waitmark.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
 from waitmark.llm.simhash import drop_near_duplicates
-from waitmark.sources.workspace import scratch_scope
+from waitmark.sources.storage import materialize, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and all texts of sources that mostly break the rules."""
+    """Drop null, short and repetitive texts, and all texts of sources that mostly break the rules.
+
+    A text without a source is judged on its own. Repeated rows stay or go together.
+    """
     return filter_by_rules(docs)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without words, and those far more surprising than usual to a model of the ones labelled good."""
-    return filter_by_perplexity(docs, trusted_documents(docs, read_table(spark, sf_dir, "labels")))
+    """Drop texts without words, and those far more surprising than usual to a model of the ones labelled good.
+
+    A text in a language without such a model stays. Repeated rows stay or go together.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return filter_by_perplexity(docs, trusted_documents(docs, labels))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of repeated rows, copies and near copies.
+
+    Texts without words, null ones included, are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence."""
-    return pack_pieces(document_pieces(docs), capacity=SEQUENCE_TOKENS)
+    """Every piece of every row, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece that holds only the end id. Columns other than id and text are left behind.
+    """
+    encoder = load_encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    pieces = cut_pieces(docs, encoder, capacity=SEQUENCE_TOKENS, end_id=0)
+    return pack_pieces(pieces, capacity=SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_bytes"))
 
 
 STAGES = [
@@ -48,8 +65,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet, and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         with scratch_scope() as scope:
-            docs = scope.keep(store(stage(spark, docs, sf_dir)))
+            docs = scope.keep(materialize(stage(spark, docs, sf_dir)))
     return docs
