@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.functions.text import exprs
@@ -20,6 +20,13 @@ from waitmark.sources.workspace import scratch_scope
 HALF = "pmod(xxhash64(text), 2)"
 
 
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good, and whether that keeps it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return judge_perplexity(docs, trusted_documents(docs, labels)).drop("row_key")
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The `lang` and `text` of the documents that some label calls good, and none calls bad or toxic."""
     trusted = "any(quality = 1) AND NOT any(quality <=> 0 OR toxic <=> 1) AS trusted"
