@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.02
 FEWEST_SIGHTINGS = 5
 
+# A hot key is cut into pieces of which this many make an average task.
+SALTS_PER_TASK = 32
+
 # Less compressed input than this is not worth a task of its own.
 TASK_BYTES = 192 * 1024
 
@@ -60,10 +64,10 @@ def spread(scan: DataFrame) -> DataFrame:
 def skew_join(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner", *, salt: str) -> DataFrame:
     """An inner, left, semi or anti join of rows that cannot be aggregated first, however many share a key.
 
-    The side is broadcast if its size allows. Otherwise the rows of hot and null keys are dealt over all
-    tasks by a hash of their `salt` column, and only those keys' rows of the side are copied. The hot keys
-    come from a sample, which affects the balance but never the result. A key of several columns is
-    judged by its first.
+    The side is broadcast if its size allows. Otherwise the rows of hot and null keys are dealt out by a
+    hash of their `salt` column, the more widely the hotter the key, and only the hot keys' rows of the side
+    are copied. The hot keys come from a sample, which affects the balance but never the result. A key of
+    several columns is judged by its first.
     """
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), key, how)
@@ -71,11 +75,16 @@ def skew_join(rows: DataFrame, side: DataFrame, key: str | list[str], how: str =
     lead, *rest = [key] if isinstance(key, str) else key
     sightings = rows.select(lead).sample(HOT_KEY_SAMPLE, seed=0).rollup(lead).count()
     most_seen = sightings.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1)
-    enough = max(HOT_SHARE * max((count for _, count in most_seen), default=0), FEWEST_SIGHTINGS)
-    hot = [value for value, count in most_seen if value is not None and count >= enough]
-
-    ways = F.when(F.col(lead).isNull() | F.col(lead).isin(hot), 8 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), ways))
+    sampled = max((count for _, count in most_seen), default=0)
+    enough = max(HOT_SHARE * sampled, FEWEST_SIGHTINGS)
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    hot = {value: ceil(salts * count / sampled) for value, count in most_seen if value is not None and count >= enough}
+
+    ways = F.lit(1)
+    if hot:
+        position = F.array_position(F.lit(list(hot)), F.col(lead)).cast("int")
+        ways = F.when(F.col(lead).isin(list(hot)), F.element_at(F.lit(list(hot.values())), position)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), F.when(F.col(lead).isNull(), salts).otherwise(ways)))
     copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [lead, *rest, "_salt"], how).drop("_salt")
 
