@@ -1,23 +1,64 @@
-"""A quality classifier: documents that a model of trusted text finds unusually surprising are rejected."""
+"""A quality classifier: documents that a model of trusted text finds unusually surprising are rejected.
+
+Each language has an interpolated modified Kneser-Ney model of word trigrams (Chen and Goodman, 1998).
+With discounts D, and M(uv) the sum of the discounts of all trigrams that start with u v,
+
+    P(w | u v) = backoff(uv) * ((count(uvw) - D) / M(uv) + P(w | v)),    backoff(uv) = M(uv) / count(uv).
+
+A text's probability is a product, so each backoff can be charged one word early, where u v are the last
+two words. All that a position needs is then found under its last two words. Training therefore counts
+trigrams under their first two words, where they are smoothed, and files them under their last two.
+Scoring joins the texts' trigrams to those shards and adds up per text.
+
+No task holds a whole model. A language has more shards the more trusted text it has, and a shard is copied
+to as many tasks as its share of the texts calls for. A shuffled row per trigram would outweigh the corpus,
+so trigrams travel in parcels: one compressed row for all that a slice of the input sends to one shard.
+"""
 
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from waitmark.llm.common import SLICE_SIZE, WORD, Batches, offsets_of, row_key, run_starts, ship_package, slices
+from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.sources.storage import materialize, scratch_scope
+
+# Three word ids fit in one number. Id 0 pads the start of a text and marks its end.
+WORD_BITS = 21
+WORD_IDS = 1 << WORD_BITS
 
-from waitmark.functions.text import exprs
-from waitmark.llm.cluster import store
-from waitmark.llm.documents import WORD, matching, row_key
-from waitmark.llm.language_model import train_language_model
-from waitmark.operators.frames import union_all
-from waitmark.operators.joins import lookup
-from waitmark.operators.quantiles import histogram_quantiles, ranked
-from waitmark.operators.sizing import broadcast_if_small
-from waitmark.sources.workspace import scratch_scope
+# Together these bound the list of frequent words that is broadcast.
+LISTED_WORDS = 1 << 18
+LONGEST_LISTED_BYTES = 64
 
-HALF = "pmod(xxhash64(text), 2)"
+# For counts of one, two and more, where there is too little text to estimate them.
+FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+
+# The trusted text behind one shard, and the text whose trigrams one scoring task looks up.
+SHARD_BYTES = 8 * 1024 * 1024
+TASK_BYTES = 64 * 1024 * 1024
+
+# The kinds of parcel, in the order in which a task needs them.
+WORDS, TRIGRAMS, CONTEXTS, REQUESTS = range(4)
+PARCEL = "lang string, shard int, kind int, parcel binary"
+WORD_PARCELS = 32
+
+Rows = Iterator[dict]
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,15 +70,32 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The `lang` and `text` of the documents that some label calls good, and none calls bad or toxic."""
-    trusted = "any(quality = 1) AND NOT any(quality <=> 0 OR toxic <=> 1) AS trusted"
-    good = labels.groupBy("doc_id").agg(F.expr(trusted)).where("trusted").select("doc_id")
+    objection = F.col("quality").eqNullSafe(0) | F.col("toxic").eqNullSafe(1)
+    good = (
+        labels.groupBy("doc_id")
+        .agg((F.bool_or(F.col("quality") == 1) & ~F.bool_or(objection)).alias("trusted"))
+        .where(F.col("trusted"))
+    )
     return docs.select("doc_id", "lang", "text").join(broadcast_if_small(good, labels), "doc_id", "left_semi")
 
 
+def filter_by_perplexity(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
+    """The rows that `judge_perplexity` keeps, with all their columns."""
+    rejected = materialize(judge_perplexity(docs, trusted, **options).where(~F.col("kept")).select("row_key"))
+    is_rejected = row_key(docs["doc_id"], docs["text"], docs["lang"]) == rejected["row_key"]
+    return docs.join(broadcast_if_small(rejected), is_rejected, "left_anti")
+
+
 def judge_perplexity(
-    docs: DataFrame, trusted: DataFrame, *, percents: tuple[int, int] = (25, 75), reach: float = 3, margin: float = 2
+    docs: DataFrame,
+    trusted: DataFrame,
+    *,
+    quantiles: tuple[float, float] = (0.25, 0.75),
+    reach: float = 3,
+    margin: float = 2,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Score every row of `doc_id`, `lang` and `text` with a Kneser-Ney model of the `trusted` text in its language.
+    """Score every row of `doc_id`, `lang` and `text` with a model of all `trusted` text in its language.
 
     Texts are halved by a hash, and each half is scored by a model of the other half's trusted text. No
     text is therefore flattered by a model that has seen it or an exact copy.
@@ -46,47 +104,414 @@ def judge_perplexity(
     It lies `reach` times their distance above the upper one, and at least a factor of `margin` above it,
     so a clean corpus loses no fixed share. With `reach=0, margin=1` it is the upper quantile itself.
 
-    Returns `doc_id`, `lang`, `perplexity`, `threshold`, `kept` and a `row_key`. A text at the threshold
-    is kept. A null text or one without words has no perplexity and is rejected. A text without a model
-    for its language has none either, and is kept. Null and empty languages count as one language.
-    Repeated rows are each returned, other columns are ignored, and no rows give no rows.
+    Returns `doc_id`, `lang`, `perplexity`, `threshold`, `kept` and a `row_key`. A long text is scored whole,
+    and one at the threshold is kept. A null text or one without words has no perplexity and is rejected. A
+    text without a model for its language has none either, and is kept. Null and empty languages count as
+    one language. Repeated rows are each returned, other columns are ignored, and no rows give no rows.
     """
-    keyed = docs.select("doc_id", "lang", "text", row_key("text", "lang").alias("row_key"))
-    keyed = keyed.selectExpr("*", "row_key.hash AS key")
-    scores = union_all(_score(keyed.where(f"{HALF} = {half}"), trusted.where(f"{HALF} != {half}")) for half in (0, 1))
-    described = keyed.selectExpr(
-        "*", "coalesce(lang, '') AS language", "xxhash64(text) AS content", f"text RLIKE {WORD} AS has_words"
+    keyed = docs.select(
+        row_key(docs["doc_id"], docs["text"], docs["lang"]).alias("row_key"), "lang", "text"
+    ).withColumn("key", F.col("row_key.hash"))
+
+    half, scores = F.pmod(F.xxhash64("text"), F.lit(2)), []
+    for held_out in (0, 1):
+        with scratch_scope() as scope:
+            model = train_language_model(trusted.where(half != held_out), shard_bytes=shard_bytes)
+            totals = score_texts(keyed.where(half == held_out), model)
+            surprise = F.round(-F.col("log_probability") / F.col("tokens"), 6)
+            scores.append(scope.keep(materialize(totals.select("key", surprise.alias("surprise")))))
+
+    described = keyed.select(
+        "key",
+        "row_key",
+        "lang",
+        F.coalesce("lang", F.lit("")).alias("language"),
+        F.xxhash64("text").alias("content"),
+        F.col("text").rlike(WORD).alias("has_words"),
+    )
+    scored = materialize(described.join(scores[0].union(scores[1]), "key", "left"))
+
+    # In steps of 0.001 a language's histogram is short, however many texts it has.
+    step, language = F.round("surprise", 3), Window.partitionBy("language")
+    low, high = (F.min(F.when(F.col("share") >= quantile, F.col("step"))) for quantile in quantiles)
+    limits = materialize(
+        scored.where(F.col("surprise").isNotNull())
+        .groupBy("language", step.alias("step"))
+        .agg(F.count_distinct("content").alias("texts"))
+        .withColumn("share", F.sum("texts").over(language.orderBy("step")) / F.sum("texts").over(language))
+        .groupBy("language")
+        .agg((high + F.greatest(reach * (high - low), F.lit(math.log(margin)))).alias("limit"))
     )
-    scored = store(described.drop("text").join(scores, "key", "left"))
-    return lookup(scored, store(_thresholds(scored, percents, reach, margin)), "language", "left").selectExpr(
-        "doc_id",
+    return skew_join(scored, limits, "language", "left", salt="key").select(
+        "row_key.doc_id",
         "lang",
-        "exp(surprise) AS perplexity",
-        "exp(limit) AS threshold",
-        "coalesce(round(surprise, 3) <= limit, has_words, false) AS kept",
+        F.exp("surprise").alias("perplexity"),
+        F.exp("limit").alias("threshold"),
+        F.coalesce(step <= F.col("limit"), "has_words", F.lit(False)).alias("kept"),
         "row_key",
     )
 
 
-def filter_by_perplexity(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
-    """The rows that `judge_perplexity` keeps, with all their columns."""
-    rejected = store(judge_perplexity(docs, trusted, **options).where("NOT kept").select("row_key"))
-    return matching(docs, row_key("text", "lang"), rejected, "left_anti")
+@dataclass(frozen=True)
+class LanguageModel:
+    """Stored parcels of `shards` and of `words`, with each shard's share of its language's trigrams."""
 
+    listed: Broadcast
+    shards: DataFrame
+    words: DataFrame
+    shares: dict[str, np.ndarray]
+    bigram_discounts: dict[str, np.ndarray]
+
+
+def train_language_model(
+    trusted: DataFrame, *, shard_bytes: int = SHARD_BYTES, listed_words: int = LISTED_WORDS
+) -> LanguageModel:
+    """Train on every lower-cased `text` of each `lang`, pruning nothing. A null language is one more language.
+
+    The `listed_words` most frequent words have their rank as id, which packs well. Every other word is
+    hashed to one of the remaining ids.
+    """
+    spark = trusted.sparkSession
+    ship_package(spark)
+
+    def count_words(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            yield pa.record_batch(_split_words(batch["text"])[0].value_counts().flatten(), names=["word", "uses"])
+
+    def count_trigrams(batches: Batches) -> Rows:
+        for lang, batch in _by_language(batches, widths):
+            keys, counts = np.unique(_joined(*_trigrams(batch["text"], listed.value)[1:]), return_counts=True)
+            for shard, at in _deal(keys >> WORD_BITS, widths[lang]):
+                yield _parcel(lang, shard, TRIGRAMS, *_parted(keys[at], 3), counts[at])
+
+    def add_up(batches: Batches) -> Rows:
+        for (lang, shard), rows in groupby(_rows(batches), itemgetter("lang", "shard")):
+            held, waiting = [], 0
+            for *words, counts in map(_unpack, rows):
+                held.append((_joined(*words), counts))
+                waiting += len(counts)
+                if waiting > 4 * len(held[0][0]):
+                    held, waiting = [_summed(held)], 0
+            keys, counts = _summed(held)
+            parcel = _parcel(lang, shard, TRIGRAMS, *_parted(keys, 3), *_parted(counts, 3))
+            yield parcel | {"rarities": _count_of_counts(counts)}
+
+    def smooth(batches: Batches) -> Rows:
+        for row in _rows(batches):
+            lang, (u, v, w, *digits) = row["lang"], _unpack(row)
+            counts, starts = _joined(*digits), run_starts(_joined(u, v))
+            taken = trigram_discounts[lang][np.minimum(counts, 3)]
+            mass = np.add.reduceat(taken, starts)
+            yield _parcel(lang, row["shard"], CONTEXTS, u[starts], v[starts], mass / np.add.reduceat(counts, starts))
+            gains = (counts - taken) / np.repeat(mass, np.diff(starts, append=len(counts)))
+            for shard, at in _deal(_joined(v, w), widths[lang]):
+                yield _parcel(lang, shard, TRIGRAMS, v[at], w[at], u[at], gains[at]) | {"uses": counts[at].sum()}
+
+    def file_by_ending(batches: Batches) -> Rows:
+        for (lang, shard, kind), rows in groupby(_rows(batches), itemgetter("lang", "shard", "kind")):
+            if kind == CONTEXTS:
+                yield from rows
+                continue
+            uses, parcels = zip(*((row["uses"], _unpack(row)) for row in rows))
+            columns = np.concatenate(parcels, axis=1)
+            columns = columns[:, np.argsort(_joined(*columns[:3]))]
+            rarities = _count_of_counts(_continuations(*columns[:2])[1])
+            yield _parcel(lang, shard, kind, *columns) | {"uses": sum(uses), "rarities": rarities}
+
+    def tally_words(batches: Batches) -> Batches:
+        for row in _rows(batches):
+            bigrams, counts = _continuations(*_unpack(row)[:2])
+            v, w = _parted(bigrams, 2)
+            figures = {
+                "endings": np.bincount(w, minlength=WORD_IDS),
+                "total": np.bincount(v, counts, WORD_IDS),
+                "mass": np.bincount(v, bigram_discounts[row["lang"]][np.minimum(counts, 3)], WORD_IDS),
+            }
+            seen = np.flatnonzero(figures["endings"] + figures["total"])
+            named = {"lang": pa.repeat(row["lang"], len(seen)), "word": seen}
+            yield pa.record_batch(named | {name: values[seen] for name, values in figures.items()})
+
+    def bundle_words(words: pa.Table) -> pa.Table:
+        columns = (column.to_numpy() for column in words.drop(["lang", "part"]).sort_by("word").columns)
+        return pa.Table.from_pylist([_parcel(words["lang"][0].as_py(), 0, WORDS, *columns)]).select(["lang", "parcel"])
 
-def _score(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The log perplexity of each key. The model's tables are freed once it is stored."""
     with scratch_scope() as scope:
-        scores = train_language_model(trusted).score(texts)
-        return scope.keep(store(scores.selectExpr("key", "round(-log_probability / tokens, 6) AS surprise")))
+        texts = materialize(trusted.select("lang", F.make_valid_utf8("text").alias("text")).fillna(""))
+        sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()
+        widths = {lang: max(1, math.ceil(size / shard_bytes)) for lang, size in sizes}
+
+        frequencies = materialize(
+            texts.select("text")
+            .mapInArrow(count_words, "word binary, uses long")
+            .where(F.length("word") <= LONGEST_LISTED_BYTES)
+            .groupBy("word")
+            .agg(F.sum("uses").alias("uses"))
+        )
+        # N words have fewer than the square root of 2N distinct frequencies. Words that tie at the cut are hashed.
+        ranks = frequencies.groupBy("uses").count().withColumn("rank", F.sum("count").over(Window.orderBy(F.desc("uses"))))
+        cut = ranks.where(F.col("rank") > listed_words).agg(F.max("uses")).first()[0] or 0
+        frequent = frequencies.where(F.col("uses") > cut).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+        listed = spark.sparkContext.broadcast(frequent["word"].combine_chunks().cast(pa.binary()))
+
+        schema = f"{PARCEL}, uses long, rarities array<long>"
+        partial = texts.mapInArrow(_batched(count_trigrams, PARCEL), PARCEL)
+        by_context = partial.repartition("lang", "shard").sortWithinPartitions("lang", "shard")
+        counted = materialize(by_context.mapInArrow(_batched(add_up, schema), schema))
+        trigram_discounts = _discounts_by_language(counted)
+
+        smoothed = counted.mapInArrow(_batched(smooth, schema), schema)
+        by_ending = smoothed.repartition("lang", "shard").sortWithinPartitions("lang", "shard", "kind")
+        shards = scope.keep(materialize(by_ending.mapInArrow(_batched(file_by_ending, schema), schema)))
+
+    trigrams = shards.where(F.col("kind") == TRIGRAMS)
+    bigram_discounts = _discounts_by_language(trigrams)
+    words = materialize(
+        trigrams.mapInArrow(tally_words, "lang string, word long, endings long, total double, mass double")
+        .groupBy("lang", "word")
+        .sum("endings", "total", "mass")
+        .withColumn("part", F.col("word") % WORD_PARCELS)
+        .groupBy("lang", "part")
+        .applyInArrow(bundle_words, "lang string, parcel binary")
+        .withColumn("kind", F.lit(WORDS))
+    )
+    uses = {lang: np.zeros(widths[lang]) for lang in bigram_discounts}
+    for lang, shard, count in trigrams.select("lang", "shard", "uses").collect():
+        uses[lang][shard] = count
+    shares = {lang: counts / counts.sum() for lang, counts in uses.items()}
+    return LanguageModel(listed, shards, words, shares, bigram_discounts)
+
+
+def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The natural `log_probability` and number of predicted `tokens` for each long `key` of `lang` and `text`.
+
+    A text without words, or in a language without a model, gets no row. Rows with one key are added up.
+    """
+    texts = texts.select("key", "lang", F.make_valid_utf8("text").alias("text")).fillna("")
+    sizes = dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
+    wanted = {lang: shares * sizes.get(lang, 0) / task_bytes for lang, shares in model.shares.items()}
+    replicas = {lang: np.maximum(1, np.ceil(tasks).astype(int)) for lang, tasks in wanted.items()}
+    listed, discounts = model.listed, model.bigram_discounts
+
+    def ask(batches: Batches) -> Rows:
+        """For each shard, the distinct trigrams of each text that it scores, with how often they occur there."""
+        for lang, batch in _by_language(batches, replicas):
+            owners, u, v, w = _trigrams(batch["text"], listed.value)
+            keys = _joined(v, w, u)
+            order = np.argsort(keys, kind="stable")
+            keys, owners = keys[order], owners[order]
+            starts = np.flatnonzero(np.diff(keys, prepend=-1) | np.diff(owners, prepend=-1))
+            keys, owners, counts = keys[starts], owners[starts], np.diff(starts, append=len(keys))
+            for shard, at in _deal(keys >> WORD_BITS, len(replicas[lang])):
+                asking, owner = np.unique(owners[at], return_inverse=True)
+                # The partition picks the replica, so a retried task sends its rows the same way.
+                yield _parcel(lang, shard, REQUESTS, *_parted(keys[at], 3), owner, counts[at]) | {
+                    "replica": TaskContext.get().partitionId() % replicas[lang][shard],
+                    "keys": batch["key"].to_numpy()[asking].tobytes(),
+                }
 
+    def replicate(batches: Batches) -> Rows:
+        for row in _rows(batches):
+            copies = replicas[row["lang"]]
+            for shard in range(len(copies)) if row["kind"] == WORDS else [row["shard"]]:
+                yield from (row | {"shard": shard, "replica": replica} for replica in range(copies[shard]))
 
-def _thresholds(scored: DataFrame, percents: tuple[int, int], reach: float, margin: float) -> DataFrame:
-    """Quantiles of a histogram in steps of 0.001, which is small however many texts a language has."""
-    histogram = (
-        scored.where("surprise IS NOT NULL")
-        .groupBy(*exprs("language", "round(surprise, 3) AS value"))
-        .agg(F.count_distinct("content").alias("copies"))
+    def answer(batches: Batches) -> Batches:
+        """Load a shard from its first rows, and stream the requests that follow past it."""
+        for (lang, *_), rows in groupby(_rows(batches), itemgetter("lang", "shard", "replica")):
+            parts = {kind: [np.zeros((width, 0), np.uint32)] for kind, width in ((WORDS, 4), (TRIGRAMS, 4), (CONTEXTS, 3))}
+            for row in rows:
+                if row["kind"] != REQUESTS:
+                    parts[row["kind"]].append(_unpack(row))
+                    continue
+                if parts:
+                    shard = Shard(*(np.concatenate(parts.pop(kind), axis=1) for kind in sorted(parts)), discounts[lang])
+                v, w, u, owner, counts = _unpack(row)
+                yield pa.record_batch(
+                    {
+                        "key": np.frombuffer(row["keys"], np.int64),
+                        "log_probability": np.bincount(owner, counts * shard.log_factors(u, v, w)),
+                        "tokens": np.bincount(owner, counts * (v | w > 0)).astype(np.int64),
+                    }
+                )
+
+    schema = f"{PARCEL}, replica int, keys binary"
+    stored = model.shards.unionByName(model.words, allowMissingColumns=True).select("lang", "shard", "kind", "parcel")
+    return (
+        stored.mapInArrow(_batched(replicate, schema), schema)
+        .union(texts.mapInArrow(_batched(ask, schema), schema))
+        .repartition("lang", "shard", "replica")
+        .sortWithinPartitions("lang", "shard", "replica", "kind")
+        .mapInArrow(answer, "key long, log_probability double, tokens long")
+        .groupBy("key")
+        .agg(F.sum("log_probability").alias("log_probability"), F.sum("tokens").alias("tokens"))
     )
-    quantiles = histogram_quantiles(ranked(histogram, ["language"]), ["language"], dict(zip(("low", "high"), percents)))
-    return quantiles.selectExpr("language", f"high + greatest({reach} * (high - low), {math.log(margin)}) AS limit")
+
+
+class Shard:
+    """The part of a model that scores the positions whose last two words hash to it."""
+
+    def __init__(self, words: np.ndarray, trigrams: np.ndarray, contexts: np.ndarray, bigram_discounts: np.ndarray):
+        self._gains = _joined(*trigrams[:3]), trigrams[3].view(np.float32).copy()
+        self._continuations = _continuations(*trigrams[:2])
+        self._backoffs = _joined(*contexts[:2]), contexts[2].view(np.float32).copy()
+        self._discounts = bigram_discounts
+
+        # P(w) comes from the number of distinct bigrams that end in w, interpolated with an even spread.
+        seen, endings, totals, masses = words
+        taken = _discounts(_count_of_counts(endings))[np.minimum(endings, 3)]
+        self._unigrams = np.full(WORD_IDS, taken.sum() / WORD_IDS)
+        self._unigrams[seen] += endings - taken
+        self._unigrams /= endings.sum()
+        self._totals, self._masses = np.ones((2, WORD_IDS), np.float32)
+        self._totals[seen], self._masses[seen] = totals.view(np.float32), masses.view(np.float32)
+
+    def log_factors(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """What each position adds to its text's log probability. Pure padding adds only its backoff."""
+        last_two = _joined(v, w)
+        counts = _find(*self._continuations, last_two, 0)
+        kept = counts - self._discounts[np.minimum(counts, 3)]
+        bigram = (kept + self._masses[v] * self._unigrams[w]) / self._totals[v]
+        trigram = np.where(last_two == 0, 1, _find(*self._gains, _joined(v, w, u), 0) + bigram)
+        return np.log(trigram * _find(*self._backoffs, last_two, 1))
+
+
+def _discounts_by_language(shards: DataFrame) -> dict[str, np.ndarray]:
+    totals = shards.groupBy("lang").agg(*(F.sum(F.col("rarities")[index]) for index in range(4)))
+    return {lang: _discounts(rarities) for lang, *rarities in totals.collect()}
+
+
+def _count_of_counts(counts: np.ndarray) -> list[int]:
+    """How many n-grams occur once, twice, three and four times."""
+    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
+
+
+def _discounts(rarities: Sequence[int]) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 and more, estimated from a count of counts."""
+    if all(rarities):
+        ratio = rarities[0] / (rarities[0] + 2 * rarities[1])
+        estimates = [count - (count + 1) * ratio * rarities[count] / rarities[count - 1] for count in (1, 2, 3)]
+        if min(estimates) > 0:
+            return np.array([0, *estimates])
+    return np.array([0, *FALLBACK_DISCOUNTS])
+
+
+def _continuations(v: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the sorted last two words of distinct trigrams: each bigram, and how many words come before it."""
+    bigrams = _joined(v, w)
+    starts = run_starts(bigrams)
+    return bigrams[starts], np.diff(starts, append=len(bigrams))
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts, and the row of each."""
+    lists = pc.ascii_split_whitespace(pc.utf8_lower(texts))
+    words = lists.flatten().cast(pa.binary())
+    filled = pc.greater(pc.binary_length(words), 0)
+    return words.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy()
+
+
+def _trigrams(texts: pa.Array, listed: pa.Array) -> list[np.ndarray]:
+    """The row and the three word ids of each position of the texts that have words.
+
+    A text of n words has n + 2 positions: one of pure padding, one per word, and one for its end.
+    """
+    words, rows = _split_words(texts)
+    distinct = words.dictionary_encode()
+    ids = np.zeros(len(distinct.dictionary), np.uint32)
+    found = pc.index_in(listed, distinct.dictionary).fill_null(-1).to_numpy()
+    ids[found[found >= 0]] = np.flatnonzero(found >= 0) + 1
+    rare, first_free = np.flatnonzero(ids == 0), len(listed) + 1
+    hashes = np.fromiter(map(zlib.crc32, distinct.dictionary.take(rare).to_numpy(zero_copy_only=False)), np.int64)
+    ids[rare] = first_free + hashes % (WORD_IDS - first_free)
+
+    sizes = np.bincount(rows, minlength=len(texts)) + 3
+    stream = np.zeros(sizes.sum() + 2, np.uint32)
+    stream[np.arange(len(rows)) + 3 * (rows + 1)] = ids[distinct.indices.to_numpy()]
+    wanted = np.repeat(sizes > 3, sizes)
+    wanted[offsets_of(sizes)[1:] - 1] = False
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
+    return [column[wanted] for column in (owners, stream[:-2], stream[1:-1], stream[2:])]
+
+
+def _joined(*words: np.ndarray) -> np.ndarray:
+    """N-grams as numbers that sort like their words."""
+    keys = words[0].astype(np.int64)
+    for word in words[1:]:
+        keys = keys << WORD_BITS | word
+    return keys
+
+
+def _parted(keys: np.ndarray, order: int) -> list[np.ndarray]:
+    return [(keys >> WORD_BITS * place & WORD_IDS - 1).astype(np.uint32) for place in reversed(range(order))]
+
+
+def _summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several lists of keys and counts, ascending, and the total of each."""
+    keys, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """The value of each wanted key among sorted keys."""
+    if not len(keys):
+        return np.full(len(wanted), default)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
+
+
+def _by_language(batches: Batches, known: dict) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        for lang in filter(known.__contains__, batch["lang"].unique().to_pylist()):
+            yield from ((lang, part) for part in slices([batch.filter(pc.equal(batch["lang"], lang))], "text"))
+
+
+def _deal(bigrams: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of `width` shards with the positions of the word pairs that hash to it, in their order."""
+    hashes = bigrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+    shards = (hashes * width >> 32).astype(np.min_scalar_type(width))
+    order = np.argsort(shards, kind="stable")
+    for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
+        yield int(shards[order[start]]), order[start:stop]
+
+
+def _parcel(lang: str, shard: int, kind: int, *columns: np.ndarray) -> dict:
+    """A row that holds equally long columns as 32-bit numbers, compressed one byte plane after another."""
+    # Byte planes have skewed frequencies but few true repeats, so short matches would only cost space.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
+    compressor, parts = zstandard.ZstdCompressor(compression_params=settings).compressobj(), [bytes([len(columns)])]
+    for column in columns:
+        for plane in column.astype("<f4" if column.dtype.kind == "f" else "<u4").view(np.uint8).reshape(-1, 4).T:
+            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return {"lang": lang, "shard": shard, "kind": kind, "parcel": b"".join([*parts, compressor.flush()])}
+
+
+def _unpack(row: dict) -> np.ndarray:
+    """A parcel's columns as the rows of a matrix of unsigned numbers. Fractions keep their bits."""
+    width, packed = row["parcel"][0], row["parcel"][1:]
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed), np.uint8)
+    return np.stack(list(planes.reshape(width, 4, -1).swapaxes(0, 1)), axis=2).view("<u4")[:, :, 0]
+
+
+def _rows(batches: Batches) -> Rows:
+    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+
+
+def _batched(work: Callable[[Batches], Rows], schema: str) -> Callable[[Batches], Batches]:
+    """Gather the parcels that a task makes into Arrow batches of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def gather(batches: Batches) -> Batches:
+        held, size = [], 0
+        for row in work(batches):
+            held.append(row)
+            size += 1024 + len(row["parcel"])
+            if size >= SLICE_SIZE:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return gather
