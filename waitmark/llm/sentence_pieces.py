@@ -68,33 +68,38 @@ def sentence_piece_ids(spark: SparkSession, folder: str, *, model_file: str | No
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     model = read_piece_model(model_file or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, model), model).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = encode_pieces(docs, model)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `piece_ids`, the shortest path of each whole `text` through the model's transducer.
 
-    A null or empty text has no ids, and invalid UTF-8 in it is first replaced by U+FFFD. Of equally short
+    Normalising can lose characters, so the ids are decoded again and `round_trip` tells whether they spell
+    the text. A null or empty text has no ids, and invalid UTF-8 is first replaced by U+FFFD. Of equally short
     paths, the one with the longest last piece wins. Rows are encoded one by one, so repeated rows repeat and
-    no rows give no rows. An earlier `piece_ids` is replaced and every other column is kept.
+    no rows give no rows. Earlier columns of the two names are replaced and every other column is kept.
     """
     lexicon = Lexicon(model)
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((Normalizer(model), Encoder(lexicon, lexicon.splits_words)))
+    cascade = Normalizer(model), Encoder(lexicon, lexicon.splits_words), Speller(model)
+    shared = docs.sparkSession.sparkContext.broadcast(cascade)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<piece_ids: array<int>, round_trip: boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        normalize, encoder = shared.value
-        encoded = (encoder.encode(normalize(part["text"])) for part in slices([pa.record_batch({"text": texts})], "text"))
-        return pa.concat_arrays([pa.ListArray.from_arrays(offsets, ids) for ids, offsets in encoded])
+        normalize, encoder, spell = shared.value
+        results = []
+        for part in slices([pa.record_batch({"text": texts.cast(pa.string()).fill_null("")})], "text"):
+            ids, offsets = encoder.encode(normalize(part["text"]))
+            lists = pa.ListArray.from_arrays(offsets, ids)
+            same = pc.equal(spell(lists), part["text"])
+            results.append(pa.StructArray.from_arrays([lists, same], ["piece_ids", "round_trip"]))
+        return pa.concat_arrays(results)
 
     # Spark would otherwise copy the call into each later use of the ids, and encode every text again.
-    return docs.withColumn("piece_ids", encode.asNondeterministic()(F.make_valid_utf8("text")))
+    encoded = encode.asNondeterministic()(F.make_valid_utf8("text"))
+    rows = docs.drop("piece_ids", "round_trip").select(F.struct("*").alias("row"), encoded.alias("encoded"))
+    return rows.select("row.*", "encoded.*")
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -47,6 +47,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 UNKNOWN_URI = "about:blank"
 
+# Each record is compressed alone, and on so little text a deeper search for matches gains only a few percent.
+GZIP_LEVEL = 1
+
 
 def archived_pages(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, and describe each page from the capture that is read back."""
@@ -218,7 +221,7 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that tools can seek to it."""
     fields = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     head = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode()
-    return gzip.compress(b"".join((head, block, b"\r\n\r\n")), compresslevel=6, mtime=0)
+    return gzip.compress(b"".join((head, block, b"\r\n\r\n")), compresslevel=GZIP_LEVEL, mtime=0)
 
 
 def _capture_records(page: dict, date: str) -> Iterator[bytes]:
