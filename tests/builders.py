@@ -1,11 +1,11 @@
 """Tiny warehouses whose answers can be worked out by hand."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
 
-from tests.awkward import SCHEMAS
-from waitmark import Star
+from tests.awkward import SCHEMAS, write_tables
 
 
 def frame(spark, name, rows):
@@ -42,7 +42,13 @@ def finances(hospital_id=1, year=2019, **columns):
     return {"hospital_id": hospital_id, "period_id": year, "fiscal_year": year} | columns
 
 
-def star_of(spark, waits, hospitals=None, financials=()):
+def submission(submission_id, record_id, day=0, **record):
+    """A record as it was received some days into 2025."""
+    received = datetime(2025, 1, 1) + timedelta(days=day)
+    return {"submission_id": submission_id, "received_at": received} | wait(record_id=record_id, **record)
+
+
+def write_warehouse(folder, waits, hospitals=None, financials=(), **other_tables):
     """A warehouse with ten years and three procedures. Without `hospitals`, each one that reports is made."""
     periods = [
         {
@@ -71,4 +77,4 @@ def star_of(spark, waits, hospitals=None, financials=()):
         "fact_wait_times": [{"record_id": number} | row for number, row in enumerate(waits, 1)],
         "fact_financials": list(financials),
     }
-    return Star(lambda table: frame(spark, table.name, tables[table.name]))
+    return write_tables(folder, **tables | other_tables)

@@ -3,45 +3,66 @@
 import os
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_tables
-from waitmark import build_session
-from waitmark.sources.journal import Journal
+from tests.builders import write_warehouse
+from waitmark.cli import SETTINGS
+from waitmark.sources.storage import Change
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # No test runs long enough to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        },
-    )
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # No test runs long enough to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+    }
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS | local).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data():
+    """An optional sample with more nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := _sample("odd")):
+        pytest.skip("the sample data has no odd tables")
+    return folder
+
+
+@pytest.fixture
+def warehouse_of(tmp_path_factory):
+    """Write a tiny warehouse to a new folder."""
+    return lambda *rows, **tables: write_warehouse(tmp_path_factory.mktemp("warehouse"), *rows, **tables)
 
 
 @pytest.fixture(scope="session")
@@ -77,22 +98,22 @@ def without_broadcasts(settings):
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """A block in which the job is stopped just before, or just after, its nth commit."""
-    commit = Journal.commit
+    """A block in which the job is stopped just before, or just after, its nth commit of any rows."""
+    commit = Change.commit
 
     @contextmanager
     def stopping(nth, after=False):
         commits = count(1)
 
-        def commit_or_stop(journal, step):
-            stops = next(commits) == nth
+        def commit_or_stop(change):
+            stops = any(Path(change.folder).glob("_draft-*/**/part-*")) and next(commits) == nth
             if after or not stops:
-                commit(journal, step)
+                commit(change)
             if stops:
                 raise InterruptedError("stopped by the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Journal, "commit", commit_or_stop)
+            patch.setattr(Change, "commit", commit_or_stop)
             yield
 
     return stopping

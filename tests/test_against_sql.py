@@ -14,6 +14,7 @@ STATED = {name: job for name, job in jobs().items() if expected_sql(job)}
 CASES = {
     "sample": ("medium_data", "10MB"),
     "awkward, nothing broadcast": ("awkward_data", "-1"),
+    "odd": ("odd_data", "10MB"),
     "empty": ("empty_data", "10MB"),
 }
 

@@ -2,81 +2,64 @@
 
 import pytest
 
-from tests.builders import finances, hospital, star_of, wait
-from tests.compare import rows_of
-from waitmark.analyses import (
-    distribution,
-    equity,
-    finance,
-    hospitals,
-    pandemic,
-    procedures,
-    provinces,
-    rankings,
-    records,
-    trends,
-)
-from waitmark.reporting import dashboard, slices, views
-from waitmark.sources.files import write_table
-
-
-def test_compliance_bands_include_their_lower_edge(spark):
-    star = star_of(spark, [wait(pct=pct) for pct in (90.0, 89.9, 70.0, 69.9, None)])
-    statuses = rows_of(records.wait_record_detail(spark, star, first=4), "benchmark_status")
+from tests import by_hand
+from tests.builders import finances, hospital, wait
+from tests.compare import assert_same_rows, rows_of
+from waitmark.analyses import finance, hospitals, procedures, provinces, trends
+from waitmark.reporting import dashboard, views
+
+
+def test_compliance_bands_include_their_lower_edge(spark, warehouse_of):
+    folder = warehouse_of([wait(pct=pct) for pct in (90.0, 89.9, 70.0, 69.9, None)])
+    statuses = rows_of(procedures.wait_record_detail(spark, folder, first=4), "benchmark_status")
     assert statuses == [("Met",), ("Near-Miss",), ("Near-Miss",), ("Missed",)]
     bands = ("records_met_benchmark", "records_near_miss", "records_missed_benchmark")
-    assert rows_of(hospitals.hospital_scorecard(spark, star), *bands) == [(1, 2, 1)]
+    assert rows_of(hospitals.hospital_scorecard(spark, folder), *bands) == [(1, 2, 1)]
 
 
-def test_grades_and_goals_go_by_the_unrounded_mean(spark):
-    star = star_of(spark, [wait(pct=89.9), wait(pct=90.0)])
-    assert rows_of(hospitals.hospital_scorecard(spark, star), "overall_benchmark_pct", "performance_grade") == [
+def test_grades_and_goals_go_by_the_unrounded_mean(spark, warehouse_of):
+    folder = warehouse_of([wait(pct=89.9), wait(pct=90.0)])
+    assert rows_of(hospitals.hospital_scorecard(spark, folder), "overall_benchmark_pct", "performance_grade") == [
         (90.0, "B")
     ]
-    missing = provinces.provinces_missing_benchmark(spark, star, goal=90, low_mark=90)
+    missing = provinces.provinces_missing_benchmark(spark, folder, goal=90, low_mark=90)
     assert rows_of(missing, "avg_benchmark_pct", "records_below_90pct", "pct_records_below_threshold") == [
         (90.0, 1, 50.0)
     ]
 
 
-def test_halves_round_away_from_zero(spark):
-    result = procedures.procedure_waits(spark, star_of(spark, [wait(p90=0.2), wait(p90=0.3)]))
+def test_halves_round_away_from_zero(spark, warehouse_of):
+    result = procedures.procedure_waits(spark, warehouse_of([wait(p90=0.2), wait(p90=0.3)]))
     assert rows_of(result, "avg_p90_wait", "avg_days_over_benchmark") == [(0.3, -99.8)]
 
 
-def test_a_mean_just_below_a_half_is_not_rounded_twice(spark):
-    waits = spark.range(1_000_000).selectExpr(
-        "1L AS hospital_id",
-        "1 AS patient_count",
-        "CAST(if(id < 499999, 0.2, 0.1) AS DECIMAL(7,1)) AS p90_wait_days",
-        "CAST(NULL AS DECIMAL(5,1)) AS pct_within_benchmark",
-    )
-    star = star_of(spark, []).replacing(fact_wait_times=waits)
-    assert rows_of(dashboard.national_kpis(spark, star)) == [(1_000_000, 0.1, None, 1)]
+def test_a_mean_just_below_a_half_is_not_rounded_twice(spark, warehouse_of):
+    folder = warehouse_of([wait(p90=0.2)] * 499_999 + [wait(p90=0.1)] * 500_001)
+    assert rows_of(dashboard.national_kpis(spark, folder)) == [(1_000_000, 0.1, None, 1)]
 
 
-def test_the_national_tier_average_weighs_provinces_equally(spark):
+def test_the_national_tier_average_weighs_provinces_equally(spark, warehouse_of):
     waits = [wait(1, p90=10, pct=80)] * 3 + [wait(2, p90=30, pct=70)]
-    star = star_of(spark, waits, [hospital(1, "ON"), hospital(2, "QC")])
+    folder = warehouse_of(waits, [hospital(1, "ON"), hospital(2, "QC")])
     columns = ("province_code", "national_avg_p90", "days_vs_national_avg", "performance_tier")
-    assert rows_of(provinces.province_tiers(spark, star), *columns) == [
+    assert rows_of(provinces.province_tiers(spark, folder), *columns) == [
         ("ON", 20.0, -10.0, "Top Performer"),
         ("QC", 20.0, 10.0, "Below Average"),
     ]
-    assert rows_of(dashboard.national_kpis(spark, star), "avg_p90_wait") == [(15.0,)]
+    assert rows_of(dashboard.national_kpis(spark, folder), "avg_p90_wait") == [(15.0,)]
 
 
-def test_a_province_mean_weighs_records_equally(spark):
-    star = star_of(spark, [wait(1, p90=10)] * 3 + [wait(2, p90=30)])
-    result = hospitals.hospitals_above_province(spark, star)
+def test_a_province_mean_weighs_records_equally(spark, warehouse_of):
+    folder = warehouse_of([wait(1, p90=10)] * 3 + [wait(2, p90=30)])
+    result = hospitals.hospitals_above_province(spark, folder)
     assert rows_of(result, "hospital_id", "provincial_avg_p90", "days_vs_province_avg") == [(2, 15.0, 15.0)]
 
 
-def test_tied_hospitals_share_ranks_and_unknown_waits_lead(spark):
+def test_tied_hospitals_share_ranks_and_unknown_waits_lead(spark, warehouse_of):
     waits = [wait(3, p90=200), wait(1, p90=200), wait(2, p90=150), wait(4, p90=None), wait(1, p90=999, procedure_id=2)]
-    star = star_of(spark, waits, [hospital(1), hospital(2), hospital(3), hospital(4, "QC")])
+    folder = warehouse_of(waits, [hospital(1), hospital(2), hospital(3), hospital(4, "QC")])
     ranks = ("hospital_id", "rank_in_province", "dense_rank_in_province", "row_num_in_province", "national_rank")
-    assert rows_of(rankings.hospital_wait_ranks(spark, star), *ranks) == [
+    assert rows_of(hospitals.hospital_wait_ranks(spark, folder), *ranks) == [
         (1, 1, 1, 1, 2),
         (3, 1, 1, 2, 2),
         (2, 3, 2, 3, 4),
@@ -84,62 +67,62 @@ def test_tied_hospitals_share_ranks_and_unknown_waits_lead(spark):
     ]
 
 
-def test_a_tie_that_spans_many_tasks_still_shares_one_rank(spark, settings):
+def test_a_tie_that_spans_many_tasks_still_shares_one_rank(spark, warehouse_of, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    star = star_of(spark, [wait(number, p90=50 if number <= 300 else 40) for number in range(1, 401)])
+    folder = warehouse_of([wait(number, p90=50 if number <= 300 else 40) for number in range(1, 401)])
     ranks = ("hospital_id", "row_num_in_province", "rank_in_province", "dense_rank_in_province", "national_rank")
-    assert rows_of(rankings.hospital_wait_ranks(spark, star), *ranks) == [
+    assert rows_of(hospitals.hospital_wait_ranks(spark, folder), *ranks) == [
         (number, number, *((1, 1, 1) if number <= 300 else (301, 2, 301))) for number in range(1, 401)
     ]
 
 
-@pytest.mark.parametrize(("best_last", "label"), [(False, rankings.PRIORITY_LABEL), (True, rankings.MODEL_LABEL)])
-def test_quartiles_give_spare_hospitals_to_the_first_runs(spark, best_last, label):
+@pytest.mark.parametrize(("best_last", "label"), [(False, hospitals.PRIORITY_LABEL), (True, hospitals.MODEL_LABEL)])
+def test_quartiles_give_spare_hospitals_to_the_first_runs(spark, warehouse_of, best_last, label):
     waits = [wait(number, pct=10 * number, patients=number) for number in range(1, 7) for _ in range(20)]
-    result = rankings.hospital_quartiles(spark, star_of(spark, waits + [wait(7)] * 19), best_last=best_last).collect()
+    result = hospitals.hospital_quartiles(spark, warehouse_of(waits + [wait(7)] * 19), best_last=best_last).collect()
     assert [(row.hospital_id, row.volume_quartile) for row in result] == [
         (6, 4), (5, 3), (4, 2), (3, 2), (2, 1), (1, 1)
     ]
     assert [row.strategic_classification for row in result] == [label] + ["Standard"] * 5
 
 
-def test_the_previous_year_is_the_previous_reported_one(spark):
-    star = star_of(spark, [wait(year=2014, p90=10.1), wait(year=2016, p90=10.3)])
+def test_the_previous_year_is_the_previous_reported_one(spark, warehouse_of):
+    folder = warehouse_of([wait(year=2014, p90=10.1), wait(year=2016, p90=10.3)])
     columns = ("fiscal_year", "prev_year_p90", "yoy_change_days", "next_year_p90")
-    assert rows_of(provinces.province_yoy(spark, star), *columns) == [(2014, None, None, 10.3), (2016, 10.1, 0.2, None)]
+    assert rows_of(provinces.province_yoy(spark, folder), *columns) == [(2014, None, None, 10.3), (2016, 10.1, 0.2, None)]
 
 
-def test_spending_growth_needs_the_year_directly_before(spark):
+def test_spending_growth_needs_the_year_directly_before(spark, warehouse_of):
     filed = [finances(year=year, actual_spend_cad=spend) for year, spend in ((2014, 800), (2015, 801), (2017, 900))]
-    result = finance.province_year_resources(spark, star_of(spark, [], financials=filed))
+    result = finance.province_year_resources(spark, warehouse_of([], financials=filed))
     assert rows_of(result, "fiscal_year", "spend_growth_pct") == [(2014, None), (2015, 0.13), (2017, None)]
 
 
-def test_the_moving_mean_shortens_at_both_ends(spark):
-    star = star_of(spark, [wait(year=2014, p90=10), wait(year=2015, p90=20), wait(year=2016, p90=60)])
-    result = trends.rolling_national_wait(spark, star)
+def test_the_moving_mean_shortens_at_both_ends(spark, warehouse_of):
+    folder = warehouse_of([wait(year=2014, p90=10), wait(year=2015, p90=20), wait(year=2016, p90=60)])
+    result = trends.rolling_national_wait(spark, folder)
     assert rows_of(result, "rolling_3yr_avg", "cumulative_avg") == [(15.0, 10.0), (30.0, 15.0), (40.0, 30.0)]
 
 
-def test_percentiles_interpolate(spark):
-    star = star_of(spark, [wait(p90=days) for days in (1.0, 1.3, 1.4, 2.0, None)])
+def test_percentiles_interpolate(spark, warehouse_of):
+    folder = warehouse_of([wait(p90=days) for days in (1.0, 1.3, 1.4, 2.0, None)])
     columns = ("q1_p90", "median_p90", "q3_p90", "iqr_days", "observations")
-    assert rows_of(distribution.procedure_wait_spread(spark, star), *columns) == [(1.2, 1.4, 1.6, 0.3, 5)]
+    assert rows_of(procedures.procedure_wait_spread(spark, folder), *columns) == [(1.2, 1.4, 1.6, 0.3, 5)]
 
 
 @pytest.mark.parametrize(("longest", "whisker", "outliers"), [(7.0, 7.0, []), (7.1, 4.0, [(5, "high")])])
-def test_a_wait_on_the_fence_is_no_outlier(spark, longest, whisker, outliers):
-    star = star_of(spark, [wait(p90=days) for days in (1, 2, 3, 4, longest)])
-    box = rows_of(distribution.procedure_box_stats(spark, star), "q1_p90", "q3_p90", "whisker_low", "whisker_high")
+def test_a_wait_on_the_fence_is_no_outlier(spark, warehouse_of, longest, whisker, outliers):
+    folder = warehouse_of([wait(p90=days) for days in (1, 2, 3, 4, longest)])
+    box = rows_of(procedures.procedure_box_stats(spark, folder), "q1_p90", "q3_p90", "whisker_low", "whisker_high")
     assert box == [(2.0, 4.0, 1.0, whisker)]
-    assert rows_of(distribution.procedure_outliers(spark, star), "record_id", "side") == outliers
+    assert rows_of(procedures.procedure_outliers(spark, folder), "record_id", "side") == outliers
 
 
-def test_recovery_cohorts_need_all_three_eras(spark):
+def test_recovery_cohorts_need_all_three_eras(spark, warehouse_of):
     waits = [wait(4, 2018, pct=80), wait(4, 2022, pct=90)]
     for number, after in enumerate((80.0, 75.0, 74.9), 1):
         waits += [wait(number, 2018, pct=80), wait(number, 2020, pct=50), wait(number, 2022, pct=after)]
-    result = pandemic.covid_recovery_cohorts(spark, star_of(spark, waits))
+    result = trends.covid_recovery_cohorts(spark, warehouse_of(waits))
     assert rows_of(result, "recovery_status", "hospital_count", "avg_net_recovery_pts") == [
         ("Full Recovery", 1, 0.0),
         ("Near Recovery", 1, -5.0),
@@ -147,7 +130,7 @@ def test_recovery_cohorts_need_all_three_eras(spark):
     ]
 
 
-def test_improvement_can_be_measured_between_any_two_years(spark):
+def test_improvement_can_be_measured_between_any_two_years(spark, warehouse_of):
     waits = [
         wait(1, 2015, pct=60.1),
         wait(1, 2018, pct=75.1),
@@ -155,7 +138,7 @@ def test_improvement_can_be_measured_between_any_two_years(spark):
         wait(2, 2018, pct=69.9),
         wait(3, 2018, pct=99),
     ]
-    result = hospitals.most_improved_hospitals(spark, star_of(spark, waits), first_year=2015, last_year=2018)
+    result = hospitals.most_improved_hospitals(spark, warehouse_of(waits), first_year=2015, last_year=2018)
     assert rows_of(result, "bench_2018", "benchmark_pct_gained", "improvement_category") == [
         (75.1, 15.0, "Major Improvement"),
         (69.9, -0.1, "Declined"),
@@ -163,25 +146,25 @@ def test_improvement_can_be_measured_between_any_two_years(spark):
 
 
 @pytest.mark.parametrize(("finances_once", "nurses"), [(False, 300), (True, 100)])
-def test_the_summary_view_repeats_finances_unless_told_not_to(spark, finances_once, nurses):
-    star = star_of(spark, [wait(procedure_id=number) for number in (1, 2, 3)], financials=[finances(nursing_fte=100)])
-    summary = views.vw_province_year_summary(spark, star, finances_once=finances_once)
+def test_the_summary_view_repeats_finances_unless_told_not_to(spark, warehouse_of, finances_once, nurses):
+    folder = warehouse_of([wait(procedure_id=number) for number in (1, 2, 3)], financials=[finances(nursing_fte=100)])
+    summary = views.vw_province_year_summary(spark, folder, finances_once=finances_once)
     assert rows_of(summary, "total_nursing_fte") == [(nurses,)]
 
 
-def test_a_deviation_of_exactly_a_half_rounds_up(spark):
-    star = star_of(spark, [wait(p90=days) for days in (100, 100, 100, 102.3)])
-    assert rows_of(views.vw_hospital_performance_card(spark, star), "wait_time_variability") == [(1.2,)]
+def test_a_deviation_of_exactly_a_half_rounds_up(spark, warehouse_of):
+    folder = warehouse_of([wait(p90=days) for days in (100, 100, 100, 102.3)])
+    assert rows_of(views.vw_hospital_performance_card(spark, folder), "wait_time_variability") == [(1.2,)]
 
 
-def test_spending_without_patients_sorts_last(spark):
+def test_spending_without_patients_sorts_last(spark, warehouse_of):
     filed = [
         finances(1, total_budget_cad=9, actual_spend_cad=9),
         finances(2, total_budget_cad=0, actual_spend_cad=5),
         finances(3, total_budget_cad=-(2**63), actual_spend_cad=2**63 - 1),
     ]
-    star = star_of(spark, [wait(2, patients=2), wait(3, patients=2)], financials=filed)
-    report = finance.spend_per_patient(spark, star)
+    folder = warehouse_of([wait(2, patients=2), wait(3, patients=2)], financials=filed)
+    report = finance.spend_per_patient(spark, folder)
     assert rows_of(report, "spend_per_patient_cad", "budget_variance_pct", "budget_status") == [
         (2**62, -200.0, "Over Budget"),
         (3, None, "Over Budget"),
@@ -189,52 +172,52 @@ def test_spending_without_patients_sorts_last(spark):
     ]
 
 
-def test_the_gap_report_keeps_only_slower_rural_care(spark):
+def test_the_gap_report_keeps_only_slower_rural_care(spark, warehouse_of):
     places = [hospital(1, "ON"), hospital(2, "QC"), hospital(3, "QC", "Rural")]
-    star = star_of(spark, [wait(1, p90=5), wait(2, p90=9), wait(3, p90=8)], places)
-    assert equity.rural_urban_gap(spark, star).isEmpty()
-    assert rows_of(equity.province_equity_matrix(spark, star), "province_code", "gap_days") == [
+    folder = warehouse_of([wait(1, p90=5), wait(2, p90=9), wait(3, p90=8)], places)
+    assert provinces.rural_urban_gap(spark, folder).isEmpty()
+    assert rows_of(provinces.province_equity_matrix(spark, folder), "province_code", "gap_days") == [
         ("ON", None), ("QC", -1.0)
     ]
 
 
-def test_labels_for_cards_and_bars(spark):
+def test_labels_for_cards_and_bars(spark, warehouse_of):
     waits = [
         wait(1, p90=5, patients=1_200),
         wait(2, p90=17.4),
         wait(1, p90=9, procedure_id=2),
         wait(2, p90=6, procedure_id=2),
     ]
-    star = star_of(spark, waits, [hospital(1), hospital(2, setting="Rural")])
-    assert rows_of(dashboard.national_kpis(spark, star, labelled=True), "volume_label") == [("1,203",)]
-    assert rows_of(equity.procedure_equity_gap(spark, star, labelled=True), "gap_label") == [("-3d",), ("+12d",)]
+    folder = warehouse_of(waits, [hospital(1), hospital(2, setting="Rural")])
+    assert rows_of(dashboard.national_kpis(spark, folder, labelled=True), "volume_label") == [("1,203",)]
+    assert rows_of(procedures.procedure_equity_gap(spark, folder, labelled=True), "gap_label") == [("-3d",), ("+12d",)]
 
 
-def test_rounding_before_the_threshold_finds_fewer_long_waits(spark):
-    star = star_of(spark, [wait(p90=days) for days in (200.0, 200.1, 200.4, 200.5)])
-    assert rows_of(records.long_waits(spark, star), "record_id", "over_when_rounded") == [
+def test_rounding_before_the_threshold_finds_fewer_long_waits(spark, warehouse_of):
+    folder = warehouse_of([wait(p90=days) for days in (200.0, 200.1, 200.4, 200.5)])
+    assert rows_of(procedures.long_waits(spark, folder), "record_id", "over_when_rounded") == [
         (2, False), (3, False), (4, True)
     ]
-    assert rows_of(records.long_waits_rounded(spark, star), "record_id") == [(4,)]
-    assert rows_of(records.long_waits_rounded(spark, star, days=200.9), "record_id") == [(4,)]
+    assert rows_of(procedures.long_waits_rounded(spark, folder), "record_id") == [(4,)]
+    assert rows_of(procedures.long_waits_rounded(spark, folder, days=200.9), "record_id") == [(4,)]
 
 
-def test_namesakes_merge_only_in_reports_without_ids(spark):
+def test_namesakes_merge_only_in_reports_without_ids(spark, warehouse_of):
     twins = [hospital(number, hospital_name="Twin") for number in (1, 2)]
-    star = star_of(spark, [wait(1, 2020, p90=301), wait(2, 2020, p90=303)], twins)
-    assert hospitals.hospitals_with_extreme_wait(spark, star).count() == 2
-    assert rows_of(hospitals.recent_long_waits(spark, star)) == [("Twin", 302.0, 302.0)]
+    folder = warehouse_of([wait(1, 2020, p90=301), wait(2, 2020, p90=303)], twins)
+    assert hospitals.hospitals_with_extreme_wait(spark, folder).count() == 2
+    assert rows_of(hospitals.recent_long_waits(spark, folder)) == [("Twin", 302.0, 302.0)]
 
 
-def test_many_records_of_one_code_do_not_stand_in_for_another(spark):
-    star = star_of(spark, [wait(1), wait(1), wait(2), wait(2, 2014, procedure_id=2)])
-    assert rows_of(hospitals.hospitals_offering_all(spark, star), "hospital_id") == [(2,)]
-    assert hospitals.hospitals_offering_all(spark, star, codes=["HIP_REP", "it's unknown"]).isEmpty()
+def test_many_records_of_one_code_do_not_stand_in_for_another(spark, warehouse_of):
+    folder = warehouse_of([wait(1), wait(1), wait(2), wait(2, 2014, procedure_id=2)])
+    assert rows_of(hospitals.hospitals_offering_all(spark, folder), "hospital_id") == [(2,)]
+    assert hospitals.hospitals_offering_all(spark, folder, codes=["HIP_REP", "it's unknown"]).isEmpty()
 
 
-def test_the_wide_heat_map_has_a_column_per_reported_year(spark):
-    star = star_of(spark, [wait(1, 2016, pct=50), wait(2, 2014, pct=75)], [hospital(1, "QC"), hospital(2, "ON")])
-    wide = provinces.province_year_matrix_wide(spark, star)
+def test_the_wide_heat_map_has_a_column_per_reported_year(spark, warehouse_of):
+    folder = warehouse_of([wait(1, 2016, pct=50), wait(2, 2014, pct=75)], [hospital(1, "QC"), hospital(2, "ON")])
+    wide = provinces.province_year_matrix_wide(spark, folder)
     assert wide.columns == ["province_code", "2014-15", "2016-17"]
     assert rows_of(wide) == [("ON", 75.0, None), ("QC", None, 50.0)]
 
@@ -245,38 +228,138 @@ def test_the_wide_heat_map_holds_the_same_cells_as_the_long_one(spark, awkward_d
     assert cells == rows_of(provinces.province_year_matrix(spark, awkward_data))
 
 
-def test_the_wide_heat_map_can_be_stored_whatever_the_labels(spark, tmp_path):
-    star = star_of(spark, [wait(year=year, pct=year - 2000) for year in (2014, 2015, 2016)])
-    relabelled = star.periods.replace({"2014-15": "fy", "2015-16": "FY", "2016-17": ""})
-    wide = provinces.province_year_matrix_wide(spark, star.replacing(dim_periods=relabelled))
-    stored = write_table(wide, str(tmp_path), "matrix")
+def test_the_wide_heat_map_can_be_stored_whatever_the_labels(spark, warehouse_of, tmp_path):
+    waits = [wait(year=year, pct=year - 2000) for year in (2014, 2015, 2016)]
+    periods = by_hand.read(warehouse_of(waits), "dim_periods")
+    relabelled = [period | {"fiscal_year_label": label} for period, label in zip(periods, ("fy", "FY", ""))]
+    wide = provinces.province_year_matrix_wide(spark, warehouse_of(waits, dim_periods=relabelled))
+    wide.write.parquet(f"{tmp_path}/matrix")
+    stored = spark.read.parquet(f"{tmp_path}/matrix")
     assert stored.first().asDict() == {"province_code": "ON", "": 16.0, "FY": 15.0, "fy'": 14.0}
 
 
-def test_the_calendar_runs_past_the_century(spark):
-    calendar = trends.fiscal_calendar(spark, star_of(spark, [], financials=[finances(year=2099)]))
+def test_the_calendar_runs_past_the_century(spark, warehouse_of):
+    calendar = trends.fiscal_calendar(spark, warehouse_of([], financials=[finances(year=2099)]))
     assert rows_of(calendar)[-1] == (86, 2099, "2099-00", False, False)
 
 
-def test_dashboard_filters(spark):
-    star = star_of(spark, [wait(year=2014, pct=10), wait(year=2015, pct=20), wait(year=2015, pct=60, procedure_id=3)])
-    summary = dashboard.province_category_summary(spark, star, category="Diagnostic")
+def test_dashboard_filters(spark, warehouse_of):
+    folder = warehouse_of([wait(year=2014, pct=10), wait(year=2015, pct=20), wait(year=2015, pct=60, procedure_id=3)])
+    summary = dashboard.province_category_summary(spark, folder, category="Diagnostic")
     assert rows_of(summary, "category", "benchmark_pct") == [("Diagnostic", 60.0)]
-    assert rows_of(slices.province_slice(spark, star, fiscal_year=2015), "sliced_by", "benchmark_pct") == [
+    assert rows_of(dashboard.province_slice(spark, folder, fiscal_year=2015), "sliced_by", "benchmark_pct") == [
         ("year", 40.0)
     ]
-    both = slices.province_slice(spark, star, fiscal_year=2015, category="Orthopaedic")
+    both = dashboard.province_slice(spark, folder, fiscal_year=2015, category="Orthopaedic")
     assert rows_of(both, "sliced_by", "benchmark_pct") == [("both", 20.0)]
 
 
-def test_the_hospital_table_keeps_silent_hospitals(spark):
-    star = star_of(spark, [wait(2, patients=7)], [hospital(number) for number in (3, 2, 1)])
-    page = dashboard.hospital_table(spark, star, first=2)
+def test_the_hospital_table_keeps_silent_hospitals(spark, warehouse_of):
+    folder = warehouse_of([wait(2, patients=7)], [hospital(number) for number in (3, 2, 1)])
+    page = dashboard.hospital_table(spark, folder, first=2)
     assert rows_of(page, "hospital_name", "total_patients") == [("Hospital 1", None), ("Hospital 2", 7)]
 
 
 @pytest.mark.parametrize(("text", "found"), [("HÔPITAL", [1]), ("hopital", [2]), ("%", [3]), ("h_pital", [])])
-def test_search_ignores_case_but_has_no_wildcards(spark, text, found):
+def test_search_ignores_case_but_has_no_wildcards(spark, warehouse_of, text, found):
     named = [hospital(number, hospital_name=name) for number, name in enumerate(("L'hôpital", "HOPITAL", "100%"), 1)]
-    star = star_of(spark, [wait(1), wait(2), wait(3)], named)
-    assert [row.hospital_id for row in dashboard.search_hospitals(spark, star, text=text).collect()] == found
+    folder = warehouse_of([wait(1), wait(2), wait(3)], named)
+    assert [row.hospital_id for row in dashboard.search_hospitals(spark, folder, text=text).collect()] == found
+
+
+def test_a_year_without_compliance_leaves_the_best_year_unknown(spark, warehouse_of):
+    waits = [wait(1, 2014, pct=70), wait(1, 2015, pct=80.5), wait(2, 2014, pct=99), wait(2, 2015)]
+    folder = warehouse_of(waits, [hospital(1, "ON"), hospital(2, "QC")])
+    assert rows_of(provinces.gap_to_best_year(spark, folder), "province_best_ever", "gap_to_best_year") == [
+        (80.5, -10.5), (80.5, 0.0), (None, None), (None, None)
+    ]
+
+
+def test_the_worst_pairs_start_with_unknown_waits_and_break_ties_by_province(spark, warehouse_of):
+    waits = [wait(1, p90=150), wait(2, p90=120, procedure_id=2), wait(2), wait(1, p90=999, procedure_id=3)]
+    waits += [wait(1, p90=120, procedure_id=2)]
+    folder = warehouse_of(waits, [hospital(1, "QC"), hospital(2, "BC")])
+    worst = procedures.worst_province_procedures(spark, folder, top=3)
+    assert rows_of(worst, "province_code", "procedure_id", "pct_over_benchmark") == [
+        ("BC", 1, None), ("BC", 2, 50.0), ("QC", 1, 50.0)
+    ]
+
+
+def test_tied_provinces_share_a_rank_and_move_from_their_last_ranked_year(spark, warehouse_of):
+    figures = {1: (80, 70, 60), 2: (80, None, 90), 3: (50, 75, 55)}
+    waits = [wait(number, year, pct=pct) for number, pcts in figures.items() for year, pct in enumerate(pcts, 2014)]
+    folder = warehouse_of(waits, [hospital(1, "AB"), hospital(2, "BC"), hospital(3, "ON")])
+    columns = ("province_code", "year_rank", "pct_change", "rank_change", "direction")
+    assert rows_of(provinces.province_rank_movement(spark, folder), *columns) == [
+        ("AB", 1, None, None, None),
+        ("BC", 1, None, None, None),
+        ("ON", 3, None, None, None),
+        ("ON", 1, 25.0, 2, "up"),
+        ("AB", 2, -10.0, -1, "down"),
+        ("BC", 1, 10.0, 0, "same"),
+        ("AB", 2, -10.0, 0, "same"),
+        ("ON", 3, -20.0, -2, "down"),
+    ]
+
+
+def test_a_tie_at_either_cut_goes_to_the_first_province_by_name(spark, warehouse_of):
+    places = [hospital(number, code) for number, code in enumerate("ABCDE")]
+    folder = warehouse_of([wait(number, pct=pct) for number, pct in enumerate((90, 70, 70, 10, None))], places)
+    assert rows_of(dashboard.top_bottom_provinces(spark, folder, each=2)) == [
+        ("top", 1, "Province A", 90.0),
+        ("top", 2, "Province B", 70.0),
+        ("bottom", 1, "Province D", 10.0),
+        ("bottom", 2, "Province B", 70.0),
+    ]
+
+
+def test_coverage_counts_filings_with_or_without_a_budget(spark, warehouse_of):
+    filed = [finances(1, year, total_budget_cad=None) for year in range(2014, 2019)]
+    filed += [finances(2, year, total_budget_cad=cad) for year, cad in enumerate((1_000_000, 1_010_000, None, None), 2014)]
+    folder = warehouse_of([], [hospital(number) for number in (1, 2, 3)], filed)
+    columns = ("hospital_id", "financial_records", "avg_budget_millions", "data_status")
+    assert rows_of(finance.financial_coverage(spark, folder), *columns) == [
+        (3, 0, 0.0, "No financial data"), (2, 4, 1.01, "Partial data"), (1, 5, 0.0, "Complete")
+    ]
+
+
+def test_efficiency_is_measured_against_the_median_of_the_same_type(spark, warehouse_of):
+    places = [hospital(number) for number in range(1, 5)] + [hospital(5, hospital_type="Teaching")]
+    filed = [finances(number, actual_spend_cad=cad) for number, cad in enumerate((100, 600, 0, 50, 7), 1)]
+    waits = [wait(1, patients=4), wait(1, patients=6), wait(2, patients=20), wait(3), wait(4, patients=0), wait(5)]
+    scores = finance.hospital_efficiency_score(spark, warehouse_of(waits, places, filed))
+    assert sorted(rows_of(scores, "hospital_id", "spend_per_patient", "peer_median", "efficiency_score")) == [
+        (1, 10.0, 20.0, 200.0), (2, 30.0, 20.0, 200 / 3), (5, 7.0, 7.0, 100.0)
+    ]
+
+
+def test_equal_ratios_share_their_mean_rank_and_constants_have_no_correlation(spark, warehouse_of):
+    places = [hospital(number, bed_count=beds) for number, beds in enumerate((3, 9, 3, 1))]
+    staff = zip((1, 3, 10, None), (3, 9, 3, 1))
+    filed = [finances(number, nursing_fte=nurses, or_rooms=rooms) for number, (nurses, rooms) in enumerate(staff)]
+    waits = [wait(0, p90=1), wait(1, p90=1), wait(1, p90=3), wait(2, p90=6), wait(3, p90=9)]
+    assert_same_rows(
+        finance.resources_vs_waits(spark, warehouse_of(waits, places, filed)).collect(),
+        [
+            (2019, "nursing_fte", "p90_wait_days", 3, 9 / (6 * 14) ** 0.5, 1.5 / (1.5 * 2) ** 0.5),
+            (2019, "or_rooms", "p90_wait_days", 4, None, None),
+        ],
+    )
+
+
+def test_the_detail_view_has_no_percentage_of_a_zero_target(spark, warehouse_of):
+    waits = [wait(p90=100, procedure_id=2), wait(2, p90=100.4, procedure_id=2, patients=4), wait(p90=5, procedure_id=3)]
+    detail = views.vw_procedure_year_detail(spark, warehouse_of(waits))
+    assert sorted(rows_of(detail, "procedure_id", "total_patients", "avg_p90_wait_days", "pct_of_benchmark_target")) == [
+        (2, 5, 100.2, 125.3), (3, 1, 5.0, None)
+    ]
+
+
+def test_the_equity_view_counts_a_hospital_once_across_namesake_procedures(spark, warehouse_of):
+    namesakes = [{"procedure_id": number, "name": "Hip", "category": "Orthopaedic"} for number in (1, 2)]
+    waits = [wait(1, p90=10), wait(1, p90=20, procedure_id=2), wait(2, p90=60), wait(3, pct=50)]
+    places = [hospital(1), hospital(2, hospital_type="Rural"), hospital(3, setting="Rural")]
+    view = views.vw_urban_rural_equity(spark, warehouse_of(waits, places, dim_procedures=namesakes))
+    assert sorted(rows_of(view, "urban_rural", "avg_p90_wait_days", "avg_benchmark_pct", "hospital_count")) == [
+        ("Rural", None, 50.0, 1), ("Urban", 30.0, None, 2)
+    ]

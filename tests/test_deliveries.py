@@ -3,66 +3,109 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows, duck
-from waitmark import open_star
-from waitmark.ingest.summary import ProvinceYearSummary, refresh_summary_incremental
-from waitmark.ingest.wait_store import WaitStore, insert_ignore_conflicts, upsert_wait_corrections
+from tests import by_hand
+from tests.awkward import write_rows, write_tables
+from tests.builders import frame, hospital, submission, wait
+from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
+from waitmark.ingest import submissions
+from waitmark.ingest.submissions import insert_ignore_conflicts, refresh_summary_incremental, upsert_wait_corrections
+from waitmark.plans.end_to_end import submissions_to_views
+from waitmark.reporting import views
+from waitmark.reporting.catalog import publish_bi_views
 from waitmark.reporting.dashboard import national_kpis
-from waitmark.sources.submissions import read_submissions
+from waitmark.schema import TABLES, WAITS
+from waitmark.sources.layout import write_clustered
 from waitmark.specification import expected_sql
-from waitmark.streaming.ledger import stream_load_submissions
+from waitmark.streaming.submissions import stream_load_submissions
 
 
 @pytest.fixture
-def star(spark, awkward_data):
-    return open_star(spark, awkward_data)
+def queue_of(awkward_data, tmp_path_factory):
+    """A queue with only those of the awkward submissions that meet a condition."""
 
+    def write(condition):
+        path = tmp_path_factory.mktemp("queue") / "some.parquet"
+        write_rows(path, "wait_submissions", list(filter(condition, by_hand.read(awkward_data, "wait_submissions"))))
+        return str(path)
 
-@pytest.fixture
-def submissions(spark, awkward_data):
-    return read_submissions(spark, f"{awkward_data}/wait_submissions.parquet")
+    return write
 
 
-def test_appending_in_overlapping_deliveries_equals_appending_once(spark, awkward_data, star, submissions, tmp_path):
-    WaitStore(spark, str(tmp_path), star).insert(submissions.where("month(received_at) = 2"))
-    for _ in range(2):
-        stored = insert_ignore_conflicts(spark, awkward_data, target=str(tmp_path))
+def test_appending_in_overlapping_deliveries_equals_appending_once(spark, awkward_data, queue_of, tmp_path):
+    for queue in (queue_of(lambda row: row["received_at"].month == 2), None, None):
+        stored = insert_ignore_conflicts(spark, awkward_data, queue=queue, target=str(tmp_path))
     assert_matches_sql(stored, expected_sql(insert_ignore_conflicts), awkward_data)
 
     ledger = duck(awkward_data).sql(expected_sql(stream_load_submissions)).fetchall()
-    quarantine = WaitStore(spark, str(tmp_path), star).quarantine().collect()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/wait_submissions.parquet").collect()
     assert sorted(row.submission_id for row in quarantine) == sorted(row[0] for row in ledger if row[2] == "rejected")
     assert {"record_id: missing_required", "hospital_id: unknown_reference", "patient_count: check_failed"} <= {
         row.reason for row in quarantine
     }
 
 
-def test_merges_end_the_same_in_any_order_and_survive_a_stop(
-    spark, awkward_data, star, submissions, tmp_path, stop_at_commit
-):
-    store = WaitStore(spark, str(tmp_path), star)
-    store.upsert(submissions.where("submission_id % 2 = 0"))
-    half_way = store.records().collect()
+def test_merges_end_the_same_in_any_order_and_survive_a_stop(spark, awkward_data, queue_of, tmp_path, stop_at_commit):
+    even = queue_of(lambda row: row["submission_id"] % 2 == 0)
+    half_way = rows_of(upsert_wait_corrections(spark, awkward_data, queue=even, target=str(tmp_path)), *WAITS.columns)
     with stop_at_commit(1):
         upsert_wait_corrections(spark, awkward_data, target=str(tmp_path))
-    assert_same_rows(WaitStore(spark, str(tmp_path), star).records().collect(), half_way)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/fact_wait_times.parquet").collect(), half_way)
 
     for _ in range(2):
         merged = upsert_wait_corrections(spark, awkward_data, target=str(tmp_path))
     assert_matches_sql(merged, expected_sql(upsert_wait_corrections), awkward_data)
-    overview = national_kpis(spark, WaitStore(spark, str(tmp_path), star).warehouse()).first()
+    overview = national_kpis(spark, str(tmp_path)).first()
     assert overview.total_volume == sum(row.patient_count for row in merged.collect())
 
 
-def test_the_summary_resumes_with_the_next_month(spark, awkward_data, star, submissions, tmp_path, stop_at_commit):
-    target = str(tmp_path / "stopped")
-    ProvinceYearSummary(spark, target, star)
-    with stop_at_commit(3):
-        refresh_summary_incremental(spark, awkward_data, target=target)
-    first_month = ProvinceYearSummary(spark, str(tmp_path / "february"), star)
-    first_month.apply(submissions.where(F.month("received_at") == 2))
-    assert_same_rows(ProvinceYearSummary(spark, target, star).current().collect(), first_month.current().collect())
+def test_a_correction_rewrites_only_the_file_that_holds_its_record(spark, warehouse_of, tmp_path):
+    folder = str(tmp_path / "ware house")
+    write_clustered(spark, warehouse_of([wait(year=year, p90=1) for year in (2014, 2015, 2016)]), target=folder)
+    publish_bi_views(spark, folder, namespace="divided")
+    assert spark.table("divided.vw_province_year_summary").count() == 3
+    before = set(tmp_path.glob("*/fact_wait_times.parquet/*/part-*"))
+
+    submissions.prepare_target(spark, folder, folder)
+    submissions.merge_submissions(frame(spark, "wait_submissions", [submission(1, 2, year=2020, p90=9)]), folder)
+    after = set(tmp_path.glob("*/fact_wait_times.parquet/*/part-*"))
+    assert [file.parent.name for file in (*before - after, *after - before)] == ["period_id=2015", "period_id=2020"]
+    summary = spark.table("divided.vw_province_year_summary")
+    assert sorted(rows_of(summary, "fiscal_year", "avg_p90_wait_days")) == [(2014, 1.0), (2016, 1.0), (2020, 9.0)]
+
+
+def test_a_correction_moves_a_record_out_of_its_old_group_in_the_view(spark, warehouse_of, tmp_path):
+    queue = [submission(1, 1, hospital_id=2, patients=7), submission(2, 5, hospital_id=2, patients=20)]
+    queue += [submission(3, 5, day=1, hospital_id=2, patients=30), submission(4, 6, hospital_id=99)]
+    folder = warehouse_of([wait(1)], [hospital(1, "ON"), hospital(2, "QC")], wait_submissions=queue)
+    for _ in range(2):
+        stages = submissions_to_views(spark, folder, target=str(tmp_path), namespace="moving")
+        assert sorted(rows_of(stages, "stage", "province_code", "total_patients")) == [
+            ("corrected", "QC", 37), ("inserted", "ON", 1), ("inserted", "QC", 20), ("published", "ON", 1)
+        ]
+
+
+def test_all_published_views_follow_inserts_and_corrections(spark, awkward_data, tmp_path):
+    stages = submissions_to_views(spark, awkward_data, namespace="following")
+    tables = {table.name: by_hand.read(awkward_data, table.name) for table in TABLES}
+    for stage, job in {"published": None, "inserted": insert_ignore_conflicts, "corrected": upsert_wait_corrections}.items():
+        if job:
+            records = duck(awkward_data).sql(expected_sql(job)).fetchall()
+            tables[WAITS.name] = [dict(zip(WAITS.columns, record)) for record in records]
+        expected = write_tables(tmp_path / stage, **tables)
+        summary = stages.where(F.col("stage") == stage).drop("stage")
+        assert_matches_sql(summary, expected_sql(views.vw_province_year_summary), expected)
+    for view in views.VIEWS:
+        assert_matches_sql(spark.newSession().table(f"following.{view}"), expected_sql(getattr(views, view)), expected)
+
+
+def test_the_summary_resumes_with_the_next_month(spark, awkward_data, queue_of, tmp_path, stop_at_commit):
+    # The commits are the summary of the facts, the quarantine, February and March.
+    with stop_at_commit(4):
+        refresh_summary_incremental(spark, awkward_data, target=str(tmp_path))
+    stopped = refresh_summary_incremental(spark, awkward_data, queue=queue_of(lambda row: False), target=str(tmp_path))
+    february = refresh_summary_incremental(spark, awkward_data, queue=queue_of(lambda row: row["received_at"].month == 2))
+    assert_same_rows(stopped.collect(), february.collect())
 
     for _ in range(2):
-        summary = refresh_summary_incremental(spark, awkward_data, target=target)
+        summary = refresh_summary_incremental(spark, awkward_data, target=str(tmp_path))
         assert_matches_sql(summary, expected_sql(refresh_summary_incremental), awkward_data)

@@ -5,8 +5,8 @@ import math
 import pytest
 
 from tests.compare import duck
-from waitmark.analyses.distribution import approx_wait_percentiles
-from waitmark.reporting.slices import approx_reporting_hospitals
+from waitmark.analyses.procedures import approx_wait_percentiles
+from waitmark.reporting.dashboard import approx_reporting_hospitals
 
 
 @pytest.fixture(params=["large_data", "awkward_data", "empty_data"])

@@ -6,17 +6,19 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.awkward import MISSING_CELLS, ODD_FLAGS, ODD_NUMBERS, ODD_TEXTS
 from tests.compare import rows_of
-from waitmark.functions import cells, csv_text, exact, labels
-from waitmark.functions.text import identifier, literal
+from waitmark.functions import cells, measures
+from waitmark.ingest.uploads import LINE
+from waitmark.quality.profiling import size_label
 from waitmark.schema import HOSPITALS, PERIODS, WAITS
 
 
 def evaluate(spark, expression, schema, rows):
-    return [value for (value,) in rows_of(spark.createDataFrame(rows, schema).selectExpr(expression))]
+    return [value for (value,) in rows_of(spark.createDataFrame(rows, schema).select(expression))]
 
 
 def test_quotients_and_percentages_are_exact_for_any_64_bit_numbers(spark):
@@ -25,10 +27,10 @@ def test_quotients_and_percentages_are_exact_for_any_64_bit_numbers(spark):
     pairs = [(part, whole) for part in range(-9, 10) for whole in (-8, -2, 2, 3, 800)]
     pairs += [(draw.randint(-size, size) * 3, draw.choice(sizes)) for size in sizes for _ in range(30)]
     schema = "part bigint, whole bigint"
-    assert evaluate(spark, exact.rounded_quotient("part", "whole"), schema, pairs) == [
+    assert evaluate(spark, measures.rounded_quotient(F.col("part"), F.col("whole")), schema, pairs) == [
         by_hand.round_half_away(Fraction(*pair)) for pair in pairs
     ]
-    assert evaluate(spark, exact.percentage("part", "whole", 2), schema, [*pairs, (1, 0)]) == [
+    assert evaluate(spark, measures.percentage(F.col("part"), F.col("whole"), 2), schema, [*pairs, (1, 0)]) == [
         *(float(by_hand.round_half_away(100 * Fraction(*pair), 2)) for pair in pairs),
         None,
     ]
@@ -45,12 +47,7 @@ def test_size_labels_switch_unit_at_10240(spark):
         2**60: "1048576 TB",
     }
     sizes = [(size,) for size in expected]
-    assert evaluate(spark, labels.size_label("size"), "size bigint", sizes) == list(expected.values())
-
-
-def test_text_survives_quoting(spark):
-    for text in ("it's", "a\\'b", "`", '"', "é🏥\n"):
-        assert spark.range(1).selectExpr(f"{literal(text)} AS {identifier(text)}").first().asDict() == {text: text}
+    assert evaluate(spark, size_label(F.col("size")), "size bigint", sizes) == list(expected.values())
 
 
 @pytest.mark.parametrize(
@@ -58,10 +55,8 @@ def test_text_survives_quoting(spark):
 )
 def test_cells_convert_and_fail_as_they_would_by_hand(spark, field):
     texts = [*MISSING_CELLS, *ODD_NUMBERS, *ODD_FLAGS, *ODD_TEXTS, " +0017.50 ", "Rural", "False"]
-    converted = spark.createDataFrame([(text,) for text in texts], "cell string").selectExpr(
-        "cell", f"{cells.convert('cell', field.kind)} AS value"
-    )
-    for text, value, rule in converted.selectExpr("*", cells.broken_rule(field, "value", "cell")).collect():
+    converted = spark.createDataFrame(zip(texts), "cell string").withColumn("value", cells.convert(F.col("cell"), field.kind))
+    for text, value, rule in converted.select("*", cells.broken_rule(field, F.col("value"), F.col("cell"))).collect():
         expected_value, expected_rule = by_hand.convert(field, text)
         assert value == (None if expected_rule == "out_of_range" else expected_value), text
         assert rule == (expected_rule or ("check_failed" if by_hand.fails_check(field, text) else None)), text
@@ -80,5 +75,5 @@ def test_csv_text_splits_back_into_the_cells_it_was_written_from(spark):
         text = io.StringIO()
         csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"])).writerows(table)
         texts.append((text.getvalue(),))
-    split = f"transform({csv_text.split_lines('text')}, line -> {csv_text.split_cells('line')})"
+    split = F.transform(F.array_remove(F.regexp_extract_all("text", F.lit(LINE)), ""), cells.split_cells)
     assert evaluate(spark, split, "text string", texts) == tables

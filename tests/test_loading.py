@@ -1,53 +1,79 @@
 """The validated and the unchecked load, against inserting the lines one at a time."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.awkward import write_tables
+from tests.awkward import write_awkward_tables, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from waitmark import Star
-from waitmark.ingest.inference import csv_scan_inferred, replace_tables
-from waitmark.ingest.loading import RejectedRows, load_financials, load_star, load_tables, load_wait_times
-from waitmark.plans.warehouse_build import files_to_province_summary
+from waitmark.ingest.loading import (
+    RejectedRows,
+    csv_scan_inferred,
+    load_financials,
+    load_hospitals,
+    load_star,
+    load_tables,
+    load_wait_times,
+    replace_tables,
+)
+from waitmark.plans.end_to_end import files_to_province_summary
 from waitmark.reporting.views import vw_province_year_summary
-from waitmark.schema import FINANCIALS, PERIODS, PROCEDURES, TABLES, WAITS
-from waitmark.sources.landing import Landing
+from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, PROCEDURES, TABLES, WAITS
 from waitmark.specification import expected_sql
 
+SINGLE_LOADS = [(load_hospitals, HOSPITALS), (load_wait_times, WAITS), (load_financials, FINANCIALS)]
+
 
 def values(rows):
     return [tuple(row.values()) for row in rows]
 
 
-@pytest.mark.parametrize(("job", "table"), [(load_wait_times, WAITS), (load_financials, FINANCIALS)])
-def test_facts_load_and_bad_lines_are_quarantined(spark, awkward_data, without_broadcasts, tmp_path, job, table):
+def contents(folder, tables):
+    return [(folder / f"{table.name}.parquet").read_bytes() for table in tables]
+
+
+@pytest.mark.parametrize(("job", "table"), SINGLE_LOADS)
+def test_a_table_loads_with_its_quarantine_and_no_other_changes(
+    spark, awkward_data, without_broadcasts, tmp_path, job, table
+):
     loaded, rejected, skipped = by_hand.load(awkward_data)
     assert loaded[table] and rejected[table] and skipped[table]
-    assert_same_rows(job(spark, awkward_data, target=str(tmp_path)).collect(), values(loaded[table]))
+    target, others = write_awkward_tables(tmp_path, seed=8), [other for other in TABLES if other is not table]
+    before = contents(tmp_path, others)
+    assert_same_rows(job(spark, awkward_data, target=target).collect(), values(loaded[table]))
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine/{table.name}.parquet")
     assert_same_rows(quarantine.drop("reason").collect(), values(rejected[table]))
+    assert contents(tmp_path, others) == before and len(list(tmp_path.glob("quarantine/*"))) == 1
+
+
+@pytest.mark.parametrize(("job", "table"), SINGLE_LOADS)
+def test_an_unreadable_file_leaves_the_stored_tables_as_they_were(spark, empty_data, tmp_path, job, table):
+    landing, target = by_hand.write_landing_csv(empty_data, tmp_path / "landing"), write_awkward_tables(tmp_path)
+    # A deliberately broken file, made up for this test.
+    (tmp_path / f"landing/{table.name}.csv").write_text('hospital_id\n"1\n')
+    before = contents(tmp_path, TABLES)
+    with pytest.raises(ValueError, match="line 2"):
+        job(spark, landing, target=target)
+    assert contents(tmp_path, TABLES) == before
 
 
 def test_a_strict_load_stops_at_the_first_bad_table_and_a_rerun_completes(spark, awkward_data, tmp_path):
     landing = by_hand.write_landing_csv(awkward_data, tmp_path / "landing")
-    place = {"namespace": "rerun", "target": str(tmp_path / "ware house")}
+    other_landing = by_hand.write_landing_csv(awkward_data, tmp_path / "other")
+    (tmp_path / "other/dim_periods.csv").write_text("period_id,fiscal_year,fiscal_year_label\n1,2014,2014-15\n")
+    place = {"namespace": "rerun", "target": str(tmp_path / "the clinic's tables")}
     loaded, _, _ = by_hand.load(awkward_data)
 
-    def assert_loads_everything():
+    for _ in range(2):
         assert_same_rows(load_star(spark, landing, **place).collect(), by_hand.load_report(awkward_data))
+        with pytest.raises(RejectedRows, match=PROCEDURES.name):
+            load_star(spark, other_landing, strict=True, **place)
         for table in TABLES:
-            assert_same_rows(Star.from_catalog(spark, "rerun").table(table).collect(), values(loaded[table]))
-
-    assert_loads_everything()
-    (tmp_path / "sound.csv").write_text("period_id,fiscal_year,fiscal_year_label\n1,2014,2014-15\n")
-    with pytest.raises(RejectedRows, match=PROCEDURES.name):
-        load_star(spark, Landing(spark, landing, paths={PERIODS.name: f"{tmp_path}/sound.csv"}), strict=True, **place)
-    assert [spark.table(f"rerun.{table.name}").count() for table in TABLES] == [1, 0, 0, 0, 0]
-    assert_loads_everything()
+            assert_same_rows(spark.table(f"rerun.{table.name}").collect(), values(loaded[table]))
 
 
 def test_a_load_can_gather_statistics(spark, small_data):
-    report = load_star(spark, small_data, namespace="analyzed", analyze=True).where(f"table_name = '{WAITS.name}'")
+    report = load_star(spark, small_data, namespace="analyzed", analyze=True).where(F.col("table_name") == WAITS.name)
     details = dict(rows_of(spark.sql(f"DESCRIBE EXTENDED analyzed.{WAITS.name}"), "col_name", "data_type"))
     assert details["Statistics"].endswith(f" {report.first().rows_loaded} rows")
 
@@ -56,12 +82,11 @@ def test_nothing_is_replaced_while_a_file_is_absent(spark, tmp_path):
     (tmp_path / "dim_periods.csv").write_text("period_id,fiscal_year,fiscal_year_label\n1,2014,2014-15\n")
     load_tables(spark, str(tmp_path), str(tmp_path), [PERIODS])
     with pytest.raises(FileNotFoundError, match="dim_procedures"):
-        load_tables(spark, str(tmp_path), str(tmp_path))
-    assert Star.from_parquet(spark, str(tmp_path)).periods.count() == 1
+        load_tables(spark, str(tmp_path), str(tmp_path), TABLES)
+    assert spark.read.parquet(f"{tmp_path}/dim_periods.parquet").count() == 1
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_match_by_name_and_omitted_ones_take_their_default(spark, tmp_path, multiline):
+def test_columns_match_by_name_and_omitted_ones_take_their_default(spark, tmp_path):
     # Deliberately broken lines, made up for this test.
     lines = [
         "\ufefffiscal_year_label,,is_covid_period,fiscal_year,period_id,note",
@@ -71,24 +96,15 @@ def test_columns_match_by_name_and_omitted_ones_take_their_default(spark, tmp_pa
         "2023-24,3,False,2023,10",
     ]
     (tmp_path / "dim_periods.csv").write_text("\r\n".join(lines), encoding="utf-8", newline="")
-    (loaded,) = load_tables(spark, Landing(spark, str(tmp_path), multiline=multiline), str(tmp_path), [PERIODS])
-    assert sorted(rows_of(loaded.stored)) == [(7, 2020, '20,"20"', True, False), (10, 2023, "2023-24", False, False)]
+    load_tables(spark, str(tmp_path), str(tmp_path), [PERIODS])
+    stored = spark.read.parquet(f"{tmp_path}/dim_periods.parquet")
+    assert sorted(rows_of(stored)) == [(7, 2020, '20,"20"', True, False), (10, 2023, "2023-24", False, False)]
     assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/quarantine/dim_periods.parquet"), "line_no", "reason")) == [
         (3, "fiscal_year: not_convertible; is_covid_period: missing_required"),
         (4, "line: surplus_cells"),
     ]
 
 
-def test_lines_are_numbered_across_parts_and_splits(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
-    parts = tmp_path / "dim_periods.csv"
-    parts.mkdir()
-    for name, numbers in {"b": range(12, 1_500), "a": range(2, 12), "c": range(1_500, 1_900)}.items():
-        (parts / f"{name}.csv").write_text("period_id\n" + "".join(f"{number}\n" for number in numbers))
-    lines = Landing(spark, str(tmp_path), multiline=False).lines(PERIODS)
-    assert sorted(rows_of(lines, "line_no", "period_id")) == [(number, str(number)) for number in range(2, 1_900)]
-
-
 def test_the_chain_from_files_to_views_gives_the_summary_of_the_loaded_rows(spark, small_data, tmp_path):
     loaded, _, _ = by_hand.load(small_data)
     expected = write_tables(tmp_path / "expected", **{table.name: rows for table, rows in loaded.items()})
@@ -107,7 +123,7 @@ def test_each_file_is_offered_in_its_inferred_types(spark, empty_data, tmp_path)
     landing = by_hand.write_landing_csv(empty_data, tmp_path)
     lines = ["whole,money,too big,flag,word,blank", " +07 ,12.0,9223372036854775808,tRUE,1e3,NA", "NaN,3,1,NULL,2,"]
     (tmp_path / "dim_periods.csv").write_text("\n".join(lines))
-    report = csv_scan_inferred(spark, landing).where("table_name = 'raw_periods'")
+    report = csv_scan_inferred(spark, landing).where(F.col("table_name") == "raw_periods")
     assert [row.inferred_type for row in report.collect()] == [
         "bigint", "double", "double", "boolean", "string", "empty"
     ]

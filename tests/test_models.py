@@ -2,40 +2,38 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tests.builders import finances, hospital, star_of, wait
+from tests import by_hand
+from tests.awkward import write_tables
+from tests.builders import finances, hospital, wait
 from tests.compare import assert_same_rows, duck, rows_of
-from waitmark import open_star
-from waitmark.models.benchmark_miss import benchmark_miss_error, benchmark_miss_model
-from waitmark.models.case_mix import case_mix_wait_index
-from waitmark.models.peer_groups import FEATURES, fill_empty_groups, hospital_peer_groups
-from waitmark.models.spending import expected_spend_model
-from waitmark.models.trend import wait_trend_forecast
+from waitmark.models.hospitals import PEER_FEATURES, expected_spend_model, fill_empty_groups, hospital_peer_groups
+from waitmark.models.waits import benchmark_miss_error, benchmark_miss_model, case_mix_wait_index, wait_trend_forecast
+from waitmark.schema import TABLES
 
 STAR_JOIN = """fact_wait_times JOIN dim_hospitals USING (hospital_id) JOIN dim_procedures USING (procedure_id)
                JOIN dim_periods USING (period_id)"""
 
 
-def test_the_wait_index_sees_through_a_mix_of_slow_procedures(spark):
+def test_the_wait_index_sees_through_a_mix_of_slow_procedures(spark, warehouse_of):
     waits = [wait(1, p90=10), wait(2, p90=10), wait(2, p90=1_000, procedure_id=2), wait(3, p90=2_000, procedure_id=2)]
-    index = dict(rows_of(case_mix_wait_index(spark, star_of(spark, waits), passes=12), "hospital_id", "wait_index"))
+    index = dict(rows_of(case_mix_wait_index(spark, warehouse_of(waits), passes=12), "hospital_id", "wait_index"))
     assert index[2] / index[1] == pytest.approx(1, rel=1e-3)
     assert index[3] / index[1] == pytest.approx(2, rel=1e-3)
 
 
-def test_trends_skip_pandemic_years_and_stop_at_zero(spark):
+def test_trends_skip_pandemic_years_and_stop_at_zero(spark, warehouse_of):
     series = {
         1: {2017: 10, 2018: 12, 2020: 500, 2022: 20},
         2: {2014: 5.5, 2015: 5.5, 2019: 5.5},
         3: {2014: 21, 2015: 11, 2016: 1},
         4: {2014: 1, 2015: 2, 2021: 3},
     }
-    star = star_of(
-        spark, [wait(number, year, days) for number, years in series.items() for year, days in years.items()]
+    folder = warehouse_of(
+        [wait(number, year, days) for number, years in series.items() for year, days in years.items()]
     )
     expected = [(1, 1, 3, 2.0, 2023, 22.0), (2, 1, 3, 0.0, 2020, 5.5), (3, 1, 3, -10.0, 2017, 0.0)]
-    assert_same_rows(wait_trend_forecast(spark, star).collect(), expected)
+    assert_same_rows(wait_trend_forecast(spark, folder).collect(), expected)
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
@@ -57,14 +55,14 @@ def test_expected_spending_equals_numpys_least_squares(spark, request, data):
 
 
 @pytest.mark.parametrize("staff_sizes", [(), (5,), (5, 5, 5), (1, 3, 7, 15)])
-def test_constant_and_collinear_inputs_still_fit(spark, staff_sizes):
+def test_constant_and_collinear_inputs_still_fit(spark, warehouse_of, staff_sizes):
     filed = [
         finances(
             number, actual_spend_cad=100 * (1 + staff), nursing_fte=staff, physician_fte=staff, admin_fte=2, or_rooms=0
         )
         for number, staff in enumerate(staff_sizes)
     ]
-    ratios = rows_of(expected_spend_model(spark, star_of(spark, [], financials=filed)), "spend_ratio")
+    ratios = rows_of(expected_spend_model(spark, warehouse_of([], financials=filed)), "spend_ratio")
     assert_same_rows(ratios, [(1.0,)] * len(staff_sizes))
 
 
@@ -82,28 +80,27 @@ def test_the_miss_model_beats_the_usual_rate_on_an_unseen_year(spark, request, t
     )
 
 
-def test_every_record_gets_a_chance_that_ignores_its_own_and_later_years(spark, awkward_data):
-    star = open_star(spark, awkward_data)
-    predictions = benchmark_miss_model(spark, star, year=2022).collect()
+def test_every_record_gets_a_chance_that_ignores_its_own_and_later_years(spark, awkward_data, tmp_path):
+    predictions = benchmark_miss_model(spark, awkward_data, year=2022).collect()
     of_year = f"""SELECT record_id, hospital_id, procedure_id, pct_within_benchmark < 70
                   FROM {STAR_JOIN} WHERE fiscal_year = 2022"""
     assert_same_rows([row[:4] for row in predictions], duck(awkward_data).sql(of_year).fetchall())
     assert all(0 <= row.miss_probability <= 1 for row in predictions)
     assert len({row[1:3] for row in predictions}) == len({(*row[1:3], row.miss_probability) for row in predictions})
 
-    unseen = F.col("period_id").isin([row.period_id for row in star.periods.where("fiscal_year >= 2022").collect()])
-    changes = {"pct_within_benchmark": None, "p90_wait_days": None, "patient_count": 0}
-    altered = star.waits.withColumns(
-        {name: F.when(unseen, value).otherwise(F.col(name)) for name, value in changes.items()}
-    )
-    again = benchmark_miss_model(spark, star.replacing(fact_wait_times=altered), year=2022)
+    tables = {table.name: by_hand.read(awkward_data, table.name) for table in TABLES}
+    unseen = {period["period_id"] for period in tables["dim_periods"] if period["fiscal_year"] >= 2022}
+    for record in tables["fact_wait_times"]:
+        if record["period_id"] in unseen:
+            record.update(pct_within_benchmark=None, p90_wait_days=None, patient_count=0)
+    again = benchmark_miss_model(spark, write_tables(tmp_path, **tables), year=2022)
     assert dict(rows_of(again, "record_id", "miss_probability")) == {
         row[0]: row.miss_probability for row in predictions
     }
 
 
-def test_without_any_history_the_chance_is_even(spark):
-    assert rows_of(benchmark_miss_error(spark, star_of(spark, [wait(year=2023, pct=50)]))) == [(2023, 1, 0.25, 0.25)]
+def test_without_any_history_the_chance_is_even(spark, warehouse_of):
+    assert rows_of(benchmark_miss_error(spark, warehouse_of([wait(year=2023, pct=50)]))) == [(2023, 1, 0.25, 0.25)]
 
 
 @pytest.mark.parametrize("data", ["small_data", "medium_data", "awkward_data"])
@@ -128,14 +125,14 @@ def test_peer_groups_are_tight_and_hold_their_nearest_hospitals(spark, request,
 
 
 @pytest.mark.parametrize("sizes", [(), (10,), (10, 10, 20), (10,) * 200 + (11, 12, 13, 14, 9_000)], ids=len)
-def test_up_to_six_distinct_hospitals_get_a_group_each(spark, sizes):
+def test_up_to_six_distinct_hospitals_get_a_group_each(spark, warehouse_of, sizes):
     places = [hospital(number, bed_count=beds) for number, beds in enumerate(sizes)]
-    star = star_of(spark, [wait(number, pct=80) for number in range(len(sizes))], places)
-    groups = set(rows_of(hospital_peer_groups(spark, star), "bed_count", "peer_group"))
+    folder = warehouse_of([wait(number, pct=80) for number in range(len(sizes))], places)
+    groups = set(rows_of(hospital_peer_groups(spark, folder), "bed_count", "peer_group"))
     assert sorted(group for _, group in groups) == list(range(1, len(set(sizes)) + 1))
 
 
 def test_an_empty_group_is_refounded_at_the_furthest_point(spark):
-    points = spark.createDataFrame([(size, 0.0, 0.0, 0.0) for size in (0.0, 1.0, 5.0)], list(FEATURES))
+    points = spark.createDataFrame([(size, 0.0, 0.0, 0.0) for size in (0.0, 1.0, 5.0)], PEER_FEATURES)
     centres = fill_empty_groups(points, [[0.0, 0.0, 0.0, 0.0], [99.0, 0.0, 0.0, 0.0]], 2)
     assert sorted(centre[0] for centre in centres) == [0.0, 5.0]

@@ -4,34 +4,40 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from waitmark import open_star
-from waitmark.operators.conflicts import skip_conflicts
-from waitmark.operators.frames import run_each
-from waitmark.operators.joins import flag_unknown, salted_join
-from waitmark.operators.quantiles import exact_quantiles
-from waitmark.operators.ranking import tile, with_position
-from waitmark.operators.totals import wait_totals, with_summaries
+from waitmark.ingest.loading import skip_conflicts
+from waitmark.operators.order_statistics import exact_quantiles, with_position
+from waitmark.operators.skew import flag_unknown, narrow_to, skew_join
+from waitmark.schema import PERIODS
 
 
 def skewed(spark, size):
     """A third of the rows have key 7, and a sixth have no key."""
-    return spark.range(size).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 != 1 THEN id % 5003 END AS key")
+    number = F.col("id")
+    return spark.range(size).withColumn("key", F.when(number % 3 == 0, 7).when(number % 6 != 1, number % 5003))
+
+
+def details(spark, size):
+    return spark.range(size).select(F.col("id").alias("key"), (-F.col("id")).alias("detail"))
+
+
+def periods(spark, rows):
+    """Periods from their line, id and year."""
+    return spark.createDataFrame([(*row, "", False, False) for row in rows], f"line_no long, {PERIODS.schema}")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, without_broadcasts, how):
-    rows, side = skewed(spark, 9_000), spark.range(4_000).selectExpr("id AS key", "-id AS detail")
-    assert_same_rows(salted_join(rows, side, "key", how).collect(), rows.join(side, "key", how).collect())
+    rows, side = skewed(spark, 9_000), details(spark, 4_000)
+    assert_same_rows(skew_join(rows, side, "key", how, salt="id").collect(), rows.join(side, "key", how).collect())
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, without_broadcasts, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    joined = salted_join(
-        skewed(spark, 120_000), spark.range(5_003).selectExpr("id AS key", "-id AS detail"), "key", "left"
-    )
+    joined = skew_join(skewed(spark, 120_000), details(spark, 5_003), "key", "left", salt="id")
     sizes = [size for _, size, _ in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("detail")).collect()]
     assert len(sizes) == 8 and max(sizes) < 1.3 * 120_000 / 8
 
@@ -40,21 +46,23 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, without_broadcasts, sett
 def test_unknown_keys_are_flagged_and_null_ones_are_not(spark, settings, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     rows = spark.createDataFrame([(1,), (5,), (5,), (None,)], "id bigint")
-    flagged = flag_unknown(rows, spark.range(3), "id", "unknown")
+    flagged = flag_unknown(rows, spark.range(3), "id", "unknown", salt="id")
     assert_same_rows(flagged.collect(), [(1, False), (5, True), (5, True), (None, False)])
 
 
-def test_positions_and_tiles_equal_those_of_a_plain_window(spark, settings):
+@pytest.mark.parametrize("keys", [[], [None], [5], [-(2**63), 3, 4, 990, 2**63 - 1]])
+def test_narrowing_to_a_batch_loses_no_match(spark, without_broadcasts, keys):
+    narrowed = narrow_to(spark.range(1_000), spark.createDataFrame(list(zip(keys)), "id long"), "id")
+    assert {row.id for row in narrowed.collect()} >= set(keys) & set(range(1_000))
+
+
+def test_positions_equal_those_of_a_plain_window(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(1_000).selectExpr(
-        "id", "least(int(sqrt(id)), 6) AS side", "if(id % 3 = 0, 0, hash(id)) AS score"
-    )
-    numbered = with_position(rows, "side", [F.desc("score"), "id"])
-    order = "OVER (PARTITION BY side ORDER BY score DESC, id)"
-    assert_same_rows(
-        numbered.selectExpr("id", "position", tile(4), tile(10)).collect(),
-        rows.selectExpr("id", f"row_number() {order}", f"ntile(4) {order}", f"ntile(10) {order}").collect(),
-    )
+    score = F.when(F.col("id") % 3 == 0, 0).otherwise(F.hash("id"))
+    rows = spark.range(1_000).withColumns({"side": F.least(F.sqrt("id").cast("int"), F.lit(6)), "score": score})
+    side, order = Window.partitionBy("side"), [F.desc("score"), "id"]
+    expected = rows.select("*", F.row_number().over(side.orderBy(*order)), F.count("*").over(side))
+    assert_same_rows(with_position(rows, ["side"], order).collect(), expected.collect())
 
 
 def test_exact_quantiles_narrow_down_any_distribution(spark):
@@ -84,9 +92,9 @@ def test_infinite_values_do_not_keep_quantiles_from_narrowing(spark):
 
 
 def test_a_skipped_row_blocks_no_later_row(spark):
-    chain = [(1, 1, "a"), (2, 1, "b"), (3, 2, "b"), (4, 2, "c"), (5, 3, "c"), (6, 3, "a")]
-    kept = skip_conflicts(spark.createDataFrame(chain, "line int, id int, code string"), [["id"], ["code"]], "line")
-    assert sorted(rows_of(kept)) == [(1, 1, "a"), (3, 2, "b"), (5, 3, "c")]
+    chain = [(1, 1, 2001), (2, 1, 2002), (3, 2, 2002), (4, 2, 2003), (5, 3, 2003), (6, 3, 2001)]
+    kept = skip_conflicts(periods(spark, chain), PERIODS)
+    assert sorted(rows_of(kept, "period_id", "fiscal_year")) == [(1, 2001), (2, 2002), (3, 2003)]
 
 
 def test_conflicts_resolve_as_if_rows_were_inserted_one_by_one(spark):
@@ -96,26 +104,5 @@ def test_conflicts_resolve_as_if_rows_were_inserted_one_by_one(spark):
     for row in rows:
         if all(row[1] != earlier[1] and row[2] != earlier[2] for earlier in kept):
             kept.append(row)
-    frame = spark.createDataFrame(draw.sample(rows, len(rows)), "line int, id int, code int")
-    assert sorted(rows_of(skip_conflicts(frame, [["id"], ["code"]], "line"))) == kept
-
-
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_totals_from_summaries_equal_totals_from_records(spark, awkward_data, settings, threshold):
-    star = open_star(spark, awkward_data)
-    groupings = [
-        ("fiscal_year",), ("category",), ("province_code", "category"), ("province_name",), ("city", "fiscal_year")
-    ]
-    expected = [wait_totals(star, *by).collect() for by in groupings]
-    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    summarized = with_summaries(star, [("province_code", "procedure_id"), ("hospital_id", "period_id")])
-    for by, rows in zip(groupings, expected, strict=True):
-        totals = wait_totals(summarized, *by)
-        assert_same_rows(totals.collect(), rows)
-        # Records of unknown hospitals count by category, and the only summary by procedure has lost them.
-        assert any("fact_wait_times" in path for path in totals.inputFiles()) == (by == ("category",))
-
-
-def test_a_failing_job_fails_the_batch(spark):
-    with pytest.raises(ZeroDivisionError):
-        run_each(spark, lambda number: 1 / number, [1, 0, 2])
+    loaded = skip_conflicts(periods(spark, draw.sample(rows, len(rows))), PERIODS)
+    assert_same_rows(rows_of(loaded, "period_id", "fiscal_year"), [row[1:] for row in kept])

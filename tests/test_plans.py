@@ -3,10 +3,9 @@
 from tests import by_hand
 from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
-from waitmark.plans.dashboard_refresh import CHARTS, dashboard_refresh
-from waitmark.plans.figure_data import DATASETS, eda_figure_data
-from waitmark.plans.report_pack import REPORTS, analysis_report_pack
-from waitmark.reporting.dashboard import category_choices, hospital_table
+from waitmark.analyses.provinces import province_tiers
+from waitmark.plans.end_to_end import FIGURES, REPORTS, analysis_report_pack, eda_figure_data, store_analyses
+from waitmark.reporting.dashboard import DATASETS, dashboard_refresh
 from waitmark.sources.csv_files import export_star_csv
 from waitmark.specification import expected_sql
 
@@ -34,14 +33,23 @@ def test_the_dashboard_loads_an_absent_warehouse_and_stores_every_page(spark, sm
         spark, str(tmp_path / "warehouse"), landing=small_data, target=str(tmp_path / "pages")
     )
     assert_matches_sql(indicators, expected_sql(dashboard_refresh), expected)
-    assert_stored(spark, tmp_path / "pages", [*CHARTS, hospital_table, category_choices], expected)
+    assert_stored(spark, tmp_path / "pages", DATASETS, expected)
 
 
 def test_figure_data_comes_from_csv_files(spark, awkward_data, tmp_path):
     export_star_csv(spark, awkward_data, target=str(tmp_path / "csv"))
     plotted = eda_figure_data(spark, str(tmp_path / "csv"), target=str(tmp_path / "figures"))
-    assert_stored(spark, tmp_path / "figures", filter(expected_sql, DATASETS), awkward_data)
+    assert_stored(spark, tmp_path / "figures", filter(expected_sql, FIGURES), awkward_data)
     medians = """SELECT name, median(p90_wait_days::DOUBLE)
                  FROM fact_wait_times JOIN dim_procedures USING (procedure_id) GROUP BY ALL"""
     boxes = rows_of(plotted.where("figure = 'procedure_box_stats'"), "group_a", "value")
     assert_same_rows(boxes, duck(awkward_data).sql(medians).fetchall())
+
+
+def test_analyses_that_run_together_start_from_the_shared_totals(spark, small_data, tmp_path):
+    def tiers(session, warehouse):
+        rows = province_tiers(session, warehouse)
+        assert "InMemoryRelation" in rows._jdf.queryExecution().optimizedPlan().toString()
+        return rows
+
+    assert store_analyses(spark, small_data, [tiers], str(tmp_path), [["hospital_id"]])["tiers"].count() > 0

@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
+from tests.awkward import write_tables
+from tests.builders import hospital, wait
 from tests.compare import assert_same_rows, rows_of
-from waitmark import Star
-from waitmark.operators.columns import describe_columns, describe_numbers
 from waitmark.quality import checks, profiling
 from waitmark.schema import TABLES
 
@@ -83,32 +85,64 @@ def test_column_statistics_are_exact_but_for_a_close_distinct_estimate(spark, da
         assert row.distinct_estimate == pytest.approx(len(set(values)), rel=0.05, abs=2)
 
 
-def test_repeated_and_null_ids_count_beyond_the_first(spark):
-    ids = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "record_id bigint")
-    star = Star.from_frames(fact_wait_times=ids, dim_hospitals=ids.distinct().toDF("hospital_id"))
-    assert rows_of(profiling.duplicate_key_counts(spark, star), "key_name", "duplicate_rows") == [
+def test_any_line_of_a_dimension_file_satisfies_a_reference(spark, tmp_path):
+    landing = write_tables(
+        tmp_path,
+        raw_hospitals=[{"line_no": 1, "hospital_id": "0017", "bed_count": "none"}],
+        raw_periods=[{"line_no": 1, "period_id": "3"}],
+        raw_financials=[
+            {"line_no": line_no, "hospital_id": hospital_id, "period_id": period_id}
+            for line_no, hospital_id, period_id in ((1, "17.4", "3"), (2, "17.5", "4"), (3, "x", "NA"))
+        ],
+    )
+    assert sorted(rows_of(checks.check_foreign_keys(spark, landing))) == [
+        ("raw_financials", 2, "hospital_id", 18), ("raw_financials", 2, "period_id", 4)
+    ]
+
+
+def test_the_grain_audit_tells_copies_from_restatements(spark, warehouse_of):
+    waits = [wait(1, patients=5), wait(1, patients=5), wait(2, patients=3), wait(2, patients=3), wait(2, patients=9), wait(3)]
+    assert sorted(rows_of(checks.wait_grain_audit(spark, warehouse_of(waits)))) == [
+        (1, 1, 2019, 2, 1, 1, 2, 5), (2, 1, 2019, 3, 2, 3, 5, 6)
+    ]
+
+
+def test_the_completeness_audit_covers_years_and_hospitals_without_records(spark, warehouse_of):
+    waits = [wait(p90=5, pct=50, p50_wait_days=days, data_completeness="Complete") for days in (5, 6)]
+    waits += [wait(data_completeness=mark) for mark in ("Partial", "complete", None)]
+    audit = rows_of(checks.data_completeness_audit(spark, warehouse_of(waits, [hospital(1), hospital(2)])))
+    assert len(audit) == 10
+    assert audit[4:6] == [("ON", 2018, 2, 2, 0, 0, 0, 0, 0, 0), ("ON", 2019, 2, 1, 2, 1, 0, 2, 3, 1)]
+
+
+def test_repeated_and_null_ids_count_beyond_the_first(spark, warehouse_of):
+    folder = warehouse_of([wait(record_id=number) for number in (1, 1, 1, 2, None, None)])
+    assert rows_of(profiling.duplicate_key_counts(spark, folder), "key_name", "duplicate_rows") == [
         ("record_id", 3), ("hospital_id", 0)
     ]
 
 
-def test_nan_is_described_as_missing(spark):
-    rows = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (2.0,)], "days double")
-    assert rows_of(describe_columns(rows)) == [("days", 1, "double", 2, 2)]
-    assert rows_of(describe_numbers(rows), "value_count", "mean_value", "q1_value") == [(2, 1.5, 1.25)]
+def test_nan_is_described_as_missing(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    pq.write_table(pa.table({"days": [1.0, float("nan"), None, 2.0]}), tmp_path / "fact_wait_times.parquet")
+    assert ("fact_wait_times", "days", 2) in rows_of(profiling.null_counts(spark, folder))
+    assert rows_of(profiling.numeric_summary(spark, folder), "value_count", "mean_value", "q1_value") == [(2, 1.5, 1.25)]
 
 
-def test_quartiles_are_exact_for_narrow_and_wide_columns_alike(spark):
-    rows = spark.range(30_001).selectExpr("id % 4 AS narrow", "id * id AS wide", "string(id) AS text")
-    assert sorted(rows_of(describe_numbers(rows), "column_name", "q1_value", "median_value", "q3_value")) == [
+def test_quartiles_are_exact_for_narrow_and_wide_columns_alike(spark, tmp_path):
+    rows = [{"narrow": number % 4, "wide": number**2, "text": str(number)} for number in range(30_001)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "numbers.parquet")
+    summary = profiling.numeric_summary(spark, str(tmp_path), table="numbers")
+    assert sorted(rows_of(summary, "column_name", "q1_value", "median_value", "q3_value")) == [
         ("narrow", 0.0, 1.0, 2.0),
         ("wide", 7_500.0**2, 15_000.0**2, 22_500.0**2),
     ]
 
 
 def test_the_storage_report_agrees_with_the_file_system(spark, small_data, awkward_data, tmp_path):
-    star = Star.from_parquet(spark, awkward_data)
     for table in TABLES:
-        rows = star.table(table).where("false" if table.name == "dim_periods" else "true")
+        rows = spark.read.parquet(f"{awkward_data}/{table.name}.parquet")
+        rows = rows.limit(0) if table.name == "dim_periods" else rows
         rows.repartition(2).write.parquet(f"{tmp_path}/{table.name}.parquet", partitionBy=table.divided_by)
     for folder in (small_data, str(tmp_path)):
         report = profiling.table_storage_report(spark, folder).collect()

@@ -4,25 +4,20 @@ import re
 
 import pytest
 
-from waitmark import open_star
-from waitmark.analyses import hospitals, provinces, records, trends
+from waitmark.analyses import hospitals, procedures, provinces, trends
 from waitmark.cli import jobs
 from waitmark.ingest.validation import validate_lines
-from waitmark.operators.dimensions import waits_where
-from waitmark.operators.joins import narrow_to
-from waitmark.operators.sizing import spread
-from waitmark.schema import PERIODS, TABLES
-from waitmark.sources.landing import Landing
+from waitmark.operators.skew import narrow_to, spread
+from waitmark.reporting.dashboard import province_slice
+from waitmark.schema import TABLES
+from waitmark.sources.csv_files import read_landing
 from waitmark.sources.layout import write_clustered
 
-READ_ONLY = {
-    name: job
-    for name, job in jobs().items()
-    if job.__module__.split(".")[1] in ("analyses", "reporting") and name != "publish_bi_views"
-}
+WRITING = {"publish_bi_views", "warehouse_catalog", "dashboard_refresh"}
+READ_ONLY = {name: job for name, job in jobs(["analyses", "reporting"]).items() if name not in WRITING}
 
-# In these the records themselves meet the hospitals, as totals are impossible or would not shrink them.
-JOIN_RECORDS = {"wait_record_detail", "approx_wait_percentiles", "approx_reporting_hospitals", "province_slice"}
+# These need every single wait beside its hospital, so the records cannot be totalled first.
+JOIN_RECORDS = {"wait_record_detail", "approx_wait_percentiles"}
 
 
 def plan_of(frame):
@@ -61,16 +56,36 @@ def test_hospitals_are_broadcast_only_while_they_are_small(spark, small_data, se
 
 
 @pytest.mark.parametrize(
-    "query", [records.long_waits, records.long_waits_rounded, hospitals.hospitals_with_extreme_wait]
+    "query", [procedures.long_waits, procedures.long_waits_rounded, hospitals.hospitals_with_extreme_wait]
 )
 def test_wait_thresholds_reach_the_scan(spark, small_data, query):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(p90_wait_days", plan_of(query(spark, small_data)))
 
 
-def test_a_batchs_range_of_ids_reaches_the_scan_of_a_large_table(spark, small_data, without_broadcasts):
-    batch = spark.range(50, 60).toDF("record_id")
-    narrowed = narrow_to(open_star(spark, small_data).waits, batch, "record_id")
-    assert "GreaterThanOrEqual(record_id,50), LessThanOrEqual(record_id,59)" in plan_of(narrowed)
+def test_a_batchs_ranges_of_ids_reach_the_scan_of_a_large_table(spark, small_data, without_broadcasts, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    batch = spark.range(50, 60).union(spark.range(5_000, 5_010)).toDF("record_id")
+    plan = plan_of(narrow_to(spark.read.parquet(f"{small_data}/fact_wait_times.parquet"), batch, "record_id"))
+    for low in (50, 5_000):
+        assert f"And(GreaterThanOrEqual(record_id,{low}),LessThanOrEqual(record_id,{low + 9}))" in plan
+
+
+def test_a_slice_is_filtered_and_pruned_below_the_first_shuffle(spark, small_data, without_broadcasts, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(province_slice(spark, small_data, fiscal_year=2020, category="Cardiac"))
+    (operators,) = ancestors_of_record_scans(plan)
+    below = " ".join(operators).partition("Exchange")[0]
+    assert "BroadcastHashJoin [period_id" in below and "BroadcastHashJoin [procedure_id" in below
+    assert "EqualTo(fiscal_year,2020)" in plan and "EqualTo(category,Cardiac)" in plan
+    assert not re.search("p50_wait_days|data_completeness", plan)
+
+
+def test_a_salted_join_reads_no_column_just_for_its_salt(spark, small_data, without_broadcasts):
+    assert not re.search("p50_wait_days|data_completeness", plan_of(procedures.wait_record_detail(spark, small_data)))
+
+
+def test_hospitals_are_not_shuffled_by_province_to_meet_its_mean(spark, small_data, without_broadcasts):
+    assert "Exchange hashpartitioning" not in plan_of(hospitals.hospitals_above_province(spark, small_data))
 
 
 def test_only_the_totals_in_use_are_read(spark, small_data):
@@ -86,13 +101,14 @@ def test_top_lists_need_no_full_sort(spark, small_data):
 
 def test_a_choice_of_years_prunes_the_folders_of_a_clustered_copy(spark, small_data, tmp_path):
     write_clustered(spark, small_data, target=str(tmp_path))
-    assert "dynamicpruning" in plan_of(waits_where(open_star(spark, str(tmp_path)), PERIODS, "fiscal_year >= 2020"))
+    assert "dynamicpruning" in plan_of(hospitals.recent_long_waits(spark, str(tmp_path)))
 
 
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_validation_code_is_short_enough_for_the_jvm_to_compile(spark, small_data, settings, capsys, table):
     settings({"spark.sql.adaptive.enabled": "false"})
-    validate_lines(Landing(spark, small_data).lines(table), table, open_star(spark, small_data)).explain("codegen")
+    parents = {parent: spark.read.parquet(f"{small_data}/{parent.name}.parquet") for parent in table.parents}
+    validate_lines(read_landing(spark, small_data, table), table, parents).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 

@@ -1,6 +1 @@
 """Hospital wait-time and finance analytics on Spark."""
-
-from waitmark.session import build_session
-from waitmark.sources.star import Source, Star, open_star
-
-__all__ = ["Source", "Star", "build_session", "open_star"]

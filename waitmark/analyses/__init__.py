@@ -1,7 +1,10 @@
 """Questions asked of the warehouse, by subject.
 
-Each analysis takes a session and a source (a warehouse folder or a `Star`) and returns a DataFrame.
-Unless its docstring says otherwise, a mean is the unweighted mean of wait records, skips nulls and
-is rounded half away from zero to one decimal. "Wait" is a record's 90th-percentile wait in days,
-and "compliance" its percentage of patients treated within the target.
+Each analysis takes a session and a warehouse folder, and returns a DataFrame. Unless its docstring says
+otherwise, a mean is the unweighted mean of wait records, skips nulls and is rounded half away from zero to
+one decimal. "Wait" is a record's 90th-percentile wait in days, and "compliance" its percentage of patients
+treated within the target.
+
+Records are totalled before they meet the hospital table, so a hospital that holds a third of them is one
+row per group by the time of the join.
 """

@@ -1,137 +1,204 @@
-"""Budgets, spending and staff, set against the patients treated."""
+"""Budgets, spending and staff, set against the patients treated and their waits.
+
+A financial row states a fiscal year of its own, which may be wrong. The analyses go by the period's year.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.exact import mean_in_millions, percentage, rounded_quotient, wide
-from waitmark.functions.text import band, exprs
-from waitmark.operators.dimensions import dimension
-from waitmark.operators.quantiles import exact_quantiles
-from waitmark.operators.sizing import broadcast_if_small
-from waitmark.operators.totals import HOSPITAL_YEAR, PROVINCE_YEAR, wait_totals
-from waitmark.schema import HOSPITALS, PERIODS
-from waitmark.sources.star import Source, Star, open_star
-from waitmark.sources.workspace import inline, materialize
-
-
-def financials_with_patients(star: Star) -> DataFrame:
-    """Each financial row with its `patients`, null without wait records.
+from waitmark.functions.measures import WIDE, band, percentage, rounded_quotient, wait_totals
+from waitmark.operators.order_statistics import exact_quantiles, with_position
+from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, WAITS
+from waitmark.sources.storage import materialize
 
-    The year that the hospital stated is dropped: analyses go by the period's year.
-    """
-    patients = wait_totals(star, *HOSPITAL_YEAR).selectExpr(*HOSPITAL_YEAR, "patients")
-    return star.financials.drop("fiscal_year").join(patients, HOSPITAL_YEAR, "left")
+HOSPITAL_YEAR = ["hospital_id", "period_id"]
+RESOURCES = ["total_budget_cad", "actual_spend_cad", "nursing_fte", "physician_fte", "admin_fte", "or_rooms"]
 
 
-def financial_coverage(spark: SparkSession, source: Source, *, complete_from: int = 5) -> DataFrame:
+def financial_coverage(spark: SparkSession, warehouse: str, *, complete_from: int = 5) -> DataFrame:
     """Whether each hospital has filed no, some or enough years of finances, fewest first."""
-    star = open_star(spark, source)
-    budget = mean_in_millions(f"sum({wide('total_budget_cad')})", "count(total_budget_cad)")
-    filed = star.financials.groupBy("hospital_id").agg(*exprs("count(*) AS years", f"{budget} AS budget"))
-    status = band("years", {"Complete": complete_from, "Partial data": 1}, "No financial data")
+    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    budget = F.col("total_budget_cad")
+    filed = financials.groupBy("hospital_id").agg(
+        F.count("*").alias("years"),
+        (rounded_quotient(F.sum(budget.cast(WIDE)), F.count(budget) * 10_000) / 100).alias("millions"),
+    )
+    status = band(F.col("years"), {"Complete": complete_from, "Partial data": 1}, "No financial data")
     return (
-        star.hospitals.join(filed, "hospital_id", "left")
-        .selectExpr(
+        hospitals.join(filed, "hospital_id", "left")
+        .select(
             "hospital_id",
             "hospital_name",
             "province_code",
             "hospital_type",
-            "coalesce(years, 0) AS financial_records",
-            "coalesce(budget, 0) AS avg_budget_millions",
-            f"{status} AS data_status",
+            F.zeroifnull("years").alias("financial_records"),
+            F.zeroifnull("millions").alias("avg_budget_millions"),
+            status.alias("data_status"),
         )
         .orderBy("financial_records", "hospital_id")
     )
 
 
-def spend_per_patient(spark: SparkSession, source: Source, *, top: int = 50) -> DataFrame:
+def spend_per_patient(spark: SparkSession, warehouse: str, *, top: int = 50) -> DataFrame:
     """The hospital years that spent most per patient, with their distance from budget.
 
     The report shows no ids, so namesakes that agree in every shown column are one line.
     """
-    star = open_star(spark, source)
+    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
     hospital = ("hospital_name", "province_code", "hospital_type")
     line = (*hospital, "fiscal_year_label", "total_budget_cad", "actual_spend_cad")
-    per_patient = rounded_quotient("actual_spend_cad", "patients_treated")
-    overspend = f"{wide('actual_spend_cad')} - total_budget_cad"
+    budget, spend, patients = F.col("total_budget_cad"), F.col("actual_spend_cad"), F.col("patients_treated")
     return (
-        financials_with_patients(star)
-        .join(star.hospitals, "hospital_id")
-        .join(dimension(star, PERIODS, "fiscal_year_label"), "period_id")
+        financials.join(waits.groupBy(*HOSPITAL_YEAR).agg(*wait_totals()), HOSPITAL_YEAR, "left")
+        .join(hospitals, "hospital_id")
+        .join(broadcast_if_small(periods), "period_id")
         .groupBy(*line)
-        .agg(F.expr("sum(patients) AS patients_treated"))
-        .selectExpr("*", f"if(patients_treated > 0, {per_patient}, NULL) AS spend_per_patient_cad")
+        .agg(F.sum("patients").alias("patients_treated"))
+        .withColumn("spend_per_patient_cad", F.when(patients > 0, rounded_quotient(spend, patients)))
         .orderBy(F.desc_nulls_last("spend_per_patient_cad"), *map(F.asc_nulls_last, line))
         .limit(top)
-        .selectExpr(
-            "*",
-            f"{percentage(overspend, 'total_budget_cad', 2)} AS budget_variance_pct",
-            "if(actual_spend_cad > total_budget_cad, 'Over Budget', 'Within Budget') AS budget_status",
-        )
+        .withColumn("budget_variance_pct", percentage(spend.cast(WIDE) - budget, budget, 2))
+        .withColumn("budget_status", F.when(spend > budget, "Over Budget").otherwise("Within Budget"))
     )
 
 
-def province_year_resources(spark: SparkSession, source: Source) -> DataFrame:
+def province_year_resources(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each province's money, staff and patients per year, with the growth in spending.
 
     Every hospital year counts once. Growth is given only against the year directly before.
     """
-    star = open_star(spark, source)
+    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
     resources = (
-        star.financials.drop("fiscal_year")
-        .join(dimension(star, HOSPITALS, "province_code"), "hospital_id")
-        .join(dimension(star, PERIODS, "fiscal_year"), "period_id")
-        .groupBy(*PROVINCE_YEAR)
+        financials.join(hospitals, "hospital_id")
+        .groupBy("province_code", "period_id")
         .agg(
-            *exprs(
-                "count(*) AS filings",
-                "sum(total_budget_cad) AS budget",
-                "sum(actual_spend_cad) AS spend",
-                "sum(nursing_fte) AS nurses",
-                "sum(physician_fte) AS physicians",
-            )
+            F.count("*").alias("filings"),
+            F.sum("total_budget_cad").alias("total_budget_cad"),
+            F.sum("actual_spend_cad").alias("total_spend_cad"),
+            F.sum("nursing_fte").alias("total_nursing_fte"),
+            F.sum("physician_fte").alias("total_physician_fte"),
         )
     )
-    year_before = "OVER (PARTITION BY province_code ORDER BY fiscal_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    growth = percentage(f"{wide('spend')} - previous_spend", "previous_spend", 2)
+    treated = (
+        waits.groupBy(*HOSPITAL_YEAR)
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "period_id")
+        .agg(F.sum("patients").alias("total_patients"))
+    )
+    year_before = Window.partitionBy("province_code").orderBy("fiscal_year").rangeBetween(-1, -1)
+    spend, previous = F.col("total_spend_cad"), F.col("previous_spend")
     return (
-        resources.join(wait_totals(star, *PROVINCE_YEAR), PROVINCE_YEAR, "full")
-        .selectExpr("*", f"max(spend) {year_before} AS previous_spend")
-        .selectExpr(
-            *PROVINCE_YEAR,
-            "coalesce(filings, 0) AS hospitals_with_financials",
-            "budget AS total_budget_cad",
-            "spend AS total_spend_cad",
-            "nurses AS total_nursing_fte",
-            "physicians AS total_physician_fte",
-            "patients AS total_patients",
-            f"if(previous_spend > 0, {growth}, NULL) AS spend_growth_pct",
+        resources.join(treated, ["province_code", "period_id"], "full")
+        .join(periods, "period_id")
+        .withColumn("previous_spend", F.max(spend).over(year_before))
+        .select(
+            "province_code",
+            "fiscal_year",
+            F.zeroifnull("filings").alias("hospitals_with_financials"),
+            "total_budget_cad",
+            "total_spend_cad",
+            "total_nursing_fte",
+            "total_physician_fte",
+            "total_patients",
+            F.when(previous > 0, percentage(spend.cast(WIDE) - previous, previous, 2)).alias("spend_growth_pct"),
         )
-        .orderBy(*PROVINCE_YEAR)
+        .orderBy("province_code", "fiscal_year")
     )
 
 
-def hospital_efficiency_score(spark: SparkSession, source: Source) -> DataFrame:
+def hospital_efficiency_score(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each hospital year's spending per patient against the exact median of its type in that year.
 
     A score above 100 is cheaper than the peers. Years without spending or patients get no score.
     """
-    star = open_star(spark, source)
-    peers = ["hospital_type", "period_id"]
+    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    spend, patients = F.col("actual_spend_cad"), F.col("patients_treated")
     costs = materialize(
-        financials_with_patients(star)
-        .where("actual_spend_cad > 0 AND patients > 0")
-        .join(dimension(star, HOSPITALS, "hospital_type"), "hospital_id")
-        .selectExpr(
+        waits.groupBy(*HOSPITAL_YEAR)
+        .agg(F.sum("patient_count").alias("patients_treated"))
+        .join(financials, HOSPITAL_YEAR)
+        .where((spend > 0) & (patients > 0))
+        .join(hospitals, "hospital_id")
+        .select(*HOSPITAL_YEAR, "hospital_type", patients, (spend / patients).alias("spend_per_patient"))
+    )
+    peers = ["hospital_type", "period_id"]
+    medians = materialize(exact_quantiles(costs, peers, "spend_per_patient", {"peer_median": 50}))
+    score = 100 * F.col("peer_median") / F.col("spend_per_patient")
+    return costs.join(broadcast_if_small(medians), peers).select(
+        *costs.columns, "peer_median", score.alias("efficiency_score")
+    )
+
+
+def resources_vs_waits(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How each resource per bed correlates with hospitals' mean wait and mean compliance, year by year.
+
+    `correlation` is Pearson's and `rank_correlation` Spearman's, in which ties share their mean rank. Every
+    hospital weighs the same, and both are null if either side is constant.
+    """
+    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+
+    def ratio(dividend: Column, divisor: Column) -> Column:
+        """A whole part and a fraction, which tie only for equal ratios however large the amounts are."""
+        whole = F.call_function("div", dividend, divisor)
+        return F.when(dividend.isNotNull(), F.struct(whole.alias("whole"), (dividend % divisor / divisor).alias("rest")))
+
+    outcomes = {
+        "p90_wait_days": ratio(F.col("p90_tenths"), F.col("p90_count")),
+        "pct_within_benchmark": ratio(F.col("pct_tenths"), F.col("pct_count")),
+    }
+    hospital_years = materialize(
+        waits.groupBy(*HOSPITAL_YEAR)
+        .agg(*wait_totals())
+        .join(financials, HOSPITAL_YEAR)
+        .join(hospitals.where(F.col("bed_count") > 0), "hospital_id")
+        .select(
             *HOSPITAL_YEAR,
-            "hospital_type",
-            "patients AS patients_treated",
-            "actual_spend_cad / patients AS spend_per_patient",
+            *(ratio(F.col(name), F.col("bed_count")).alias(name) for name in RESOURCES),
+            *(mean.alias(name) for name, mean in outcomes.items()),
         )
     )
-    medians = inline(exact_quantiles(costs, peers, "spend_per_patient", {"peer_median": 50}))
-    return costs.join(broadcast_if_small(medians), peers).selectExpr(
-        *costs.columns, "peer_median", "100 * peer_median / spend_per_patient AS efficiency_score"
+    pairs = (
+        hospital_years.unpivot([*HOSPITAL_YEAR, *outcomes], RESOURCES, "resource", "exact_x")
+        .unpivot([*HOSPITAL_YEAR, "resource", "exact_x"], list(outcomes), "outcome", "exact_y")
+        .dropna()
+    )
+
+    group = ["period_id", "resource", "outcome"]
+    for axis in ("x", "y"):
+        whole, rest = F.col(f"exact_{axis}.whole"), F.col(f"exact_{axis}.rest")
+        positioned = with_position(pairs, group, [whole, rest, "hospital_id"]).withColumn(axis, whole + rest)
+        tie = [axis, f"exact_{axis}", *group]
+        ranks = positioned.groupBy(*tie).agg(F.avg("position").alias(f"rank_{axis}"))
+        pairs = skew_join(positioned.drop("position", "group_size"), ranks, tie, salt="hospital_id")
+
+    def correlation(x: str, y: str) -> Column:
+        varies = (F.min("rank_x") < F.max("rank_x")) & (F.min("rank_y") < F.max("rank_y"))
+        return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+    return (
+        pairs.groupBy(*group)
+        .agg(
+            F.count("*").alias("hospitals"),
+            correlation("x", "y").alias("correlation"),
+            correlation("rank_x", "rank_y").alias("rank_correlation"),
+        )
+        .join(periods, "period_id")
+        .select("fiscal_year", "resource", "outcome", "hospitals", "correlation", "rank_correlation")
+        .orderBy("fiscal_year", "resource", "outcome")
     )

@@ -1,19 +1,34 @@
-"""How single hospitals perform. Records are totalled per hospital before they meet its details."""
+"""How single hospitals perform, and league tables that sort neither a nation nor a province in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
+from math import inf
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.analyses.records import MET_FROM, NEAR_MISS_FROM, waited_over
-from waitmark.functions.exact import difference, rounded_avg, rounded_mean, wide
-from waitmark.functions.text import band, exprs, literal
-from waitmark.operators.dimensions import dimension, waits_where
-from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, NAMED_TOTALS, RAW_COMPLIANCE, RAW_WAIT, wait_totals
-from waitmark.schema import PERIODS, PROCEDURES
-from waitmark.sources.star import Source, open_star
+from waitmark.functions.measures import (
+    MET_FROM,
+    NEAR_MISS_FROM,
+    WIDE,
+    avg_compliance,
+    avg_wait,
+    band,
+    merged_totals,
+    percentage,
+    rounded_avg,
+    rounded_mean,
+    rounded_quotient,
+    wait_totals,
+)
+from waitmark.operators.order_statistics import sorted_ranges, with_position
+from waitmark.operators.skew import broadcast_if_small
+from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.storage import materialize
 
 # Letter grades, by the unrounded mean compliance that each needs.
 GRADES = {"A": 90, "B": 80, "C": 70, "D": 60}
@@ -23,97 +38,125 @@ LOWEST_GRADE = "F"
 IMPROVEMENTS = {"Major Improvement": 15, "Moderate Improvement": 5, "Stable": 0}
 NO_IMPROVEMENT = "Declined"
 
+# Labels for the busiest quarter of hospitals in the first and the last performance quartile.
+PRIORITY_LABEL = "High Priority — High Volume, Low Performance"
+MODEL_LABEL = "Model Hospital — High Volume, High Performance"
+STANDARD_LABEL = "Standard"
+
 HOSPITAL = ("hospital_id", "hospital_name", "province_code", "hospital_type")
 
 
-def hospital_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Each hospital over all years: volume, waits, records per compliance band and a letter grade."""
-    star = open_star(spark, source)
-    totals = star.waits.groupBy("hospital_id").agg(
-        *exprs(
-            *NAMED_TOTALS,
-            # The sets are no longer than the two code lists. Two distinct counts would triple the rows.
-            "bigint(size(collect_set(procedure_id))) AS procedures_offered",
-            "bigint(size(collect_set(period_id))) AS years_reporting",
-            f"count_if(pct_within_benchmark >= {MET_FROM}) AS met",
-            f"count_if(pct_within_benchmark < {NEAR_MISS_FROM}) AS missed",
+def hospital_mix(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Hospitals by type and setting, with each group's mean size and share of all hospitals."""
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    all_hospitals = F.sum("hospital_count").over(Window.partitionBy())
+    return (
+        hospitals.groupBy("hospital_type", "urban_rural")
+        .agg(
+            F.count("*").alias("hospital_count"),
+            rounded_quotient(F.sum("bed_count"), F.count("*")).cast("int").alias("avg_beds"),
         )
+        .withColumn("pct_of_total", percentage(F.col("hospital_count"), all_hospitals, 1))
+        .orderBy("hospital_type", "urban_rural")
     )
+
+
+def hospital_scorecard(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each hospital over all years: volume, waits, records per compliance band and a letter grade."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     return (
-        totals.join(star.hospitals, "hospital_id")
-        .selectExpr(
+        waits.groupBy("hospital_id")
+        .agg(
+            *wait_totals(),
+            # The sets are no longer than the two code lists. Two distinct counts would triple the rows.
+            F.size(F.collect_set("procedure_id")).cast("long").alias("procedures_offered"),
+            F.size(F.collect_set("period_id")).cast("long").alias("years_reporting"),
+            F.count_if(F.col("pct_within_benchmark") >= MET_FROM).alias("met"),
+            F.count_if(F.col("pct_within_benchmark") < NEAR_MISS_FROM).alias("missed"),
+        )
+        .join(hospitals, "hospital_id")
+        .select(
             *HOSPITAL,
             "urban_rural",
             "bed_count",
-            "patients AS total_patients_all_years",
+            F.col("patients").alias("total_patients_all_years"),
             "procedures_offered",
             "years_reporting",
-            f"{AVG_WAIT} AS overall_avg_p90",
-            f"{AVG_COMPLIANCE} AS overall_benchmark_pct",
-            "met AS records_met_benchmark",
-            "pct_count - met - missed AS records_near_miss",
-            "missed AS records_missed_benchmark",
-            f"{band(RAW_COMPLIANCE, GRADES, LOWEST_GRADE)} AS performance_grade",
+            avg_wait().alias("overall_avg_p90"),
+            avg_compliance().alias("overall_benchmark_pct"),
+            F.col("met").alias("records_met_benchmark"),
+            (F.col("pct_count") - F.col("met") - F.col("missed")).alias("records_near_miss"),
+            F.col("missed").alias("records_missed_benchmark"),
+            band(avg_compliance(rounded=False), GRADES, LOWEST_GRADE).alias("performance_grade"),
         )
         .orderBy(F.desc_nulls_first("overall_benchmark_pct"), "hospital_id")
     )
 
 
 def most_improved_hospitals(
-    spark: SparkSession, source: Source, *, first_year: int = 2014, last_year: int = 2023, top: int = 20
+    spark: SparkSession, warehouse: str, *, first_year: int = 2014, last_year: int = 2023, top: int = 20
 ) -> DataFrame:
     """The hospitals whose rounded compliance rose most between two years in which they reported it."""
-    star = open_star(spark, source)
-    years = (first_year, last_year)
-    first_wait, last_wait = (f"p90_{year:d}" for year in years)
-    first_pct, last_pct = (f"bench_{year:d}" for year in years)
-    means = [
-        f"{rounded_avg(column, f'fiscal_year = {year}')} AS {prefix}_{year}"
-        for prefix, column in (("p90", "p90_wait_days"), ("bench", "pct_within_benchmark"))
-        for year in years
-    ]
-    gains = (
-        star.waits.join(dimension(star, PERIODS, "fiscal_year"), "period_id")
-        .where(f"fiscal_year IN {years}")
-        .groupBy("hospital_id")
-        .agg(*exprs(*means))
-        .selectExpr("*", f"{difference(last_pct, first_pct)} AS gain")
-        .where("gain IS NOT NULL")
-    )
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    year, wait, compliance = F.col("fiscal_year"), F.col("p90_wait_days"), F.col("pct_within_benchmark")
     return (
-        gains.join(star.hospitals, "hospital_id")
+        waits.join(broadcast_if_small(periods.where(year.isin(first_year, last_year))), "period_id")
+        .groupBy("hospital_id")
+        .agg(
+            rounded_avg(F.when(year == first_year, wait)).alias("first_wait"),
+            rounded_avg(F.when(year == last_year, wait)).alias("last_wait"),
+            rounded_avg(F.when(year == first_year, compliance)).alias("first_compliance"),
+            rounded_avg(F.when(year == last_year, compliance)).alias("last_compliance"),
+        )
+        .withColumn("gain", F.round(F.col("last_compliance") - F.col("first_compliance"), 1))
+        .where(F.col("gain").isNotNull())
+        .join(hospitals, "hospital_id")
         .orderBy(F.desc("gain"), "hospital_id")
         .limit(top)
-        .selectExpr(
+        .select(
             *HOSPITAL,
-            first_wait,
-            last_wait,
-            f"{difference(first_wait, last_wait)} AS p90_days_reduced",
-            first_pct,
-            last_pct,
-            "gain AS benchmark_pct_gained",
-            f"{band('gain', IMPROVEMENTS, NO_IMPROVEMENT)} AS improvement_category",
+            F.col("first_wait").alias(f"p90_{first_year}"),
+            F.col("last_wait").alias(f"p90_{last_year}"),
+            F.round(F.col("first_wait") - F.col("last_wait"), 1).alias("p90_days_reduced"),
+            F.col("first_compliance").alias(f"bench_{first_year}"),
+            F.col("last_compliance").alias(f"bench_{last_year}"),
+            F.col("gain").alias("benchmark_pct_gained"),
+            band(F.col("gain"), IMPROVEMENTS, NO_IMPROVEMENT).alias("improvement_category"),
         )
     )
 
 
-def hospitals_above_province(spark: SparkSession, source: Source, *, top: int = 30) -> DataFrame:
+def hospitals_above_province(spark: SparkSession, warehouse: str, *, top: int = 30) -> DataFrame:
     """The hospitals whose wait lies furthest above the mean of all records of their province."""
-    hospitals = wait_totals(open_star(spark, source), *HOSPITAL)
-    provinces = hospitals.groupBy("province_code").agg(
-        *exprs("sum(p90_tenths) AS province_tenths", "sum(p90_count) AS province_count")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    totals = materialize(
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .select(*HOSPITAL, "p90_tenths", "p90_count")
+    )
+    # One province may hold a third of the hospitals, so its total goes to them and not the other way round.
+    provinces = materialize(
+        totals.groupBy("province_code").agg(
+            F.sum("p90_tenths").alias("province_tenths"), F.sum("p90_count").alias("province_count")
+        )
     )
     # Over a common denominator the two means are compared and subtracted without rounding.
-    excess = f"{wide('p90_tenths')} * province_count - {wide('province_tenths')} * p90_count"
-    denominator = f"{wide('p90_count')} * province_count"
+    tenths, count = F.col("p90_tenths").cast(WIDE), F.col("p90_count").cast(WIDE)
+    province_tenths, province_count = F.col("province_tenths"), F.col("province_count")
+    excess = tenths * province_count - count * province_tenths
     return (
-        hospitals.join(provinces, "province_code")
-        .where(f"{excess} > 0")
-        .selectExpr(
+        totals.join(broadcast_if_small(provinces), "province_code")
+        .where(excess > 0)
+        .select(
             *HOSPITAL,
-            f"{AVG_WAIT} AS hospital_avg_p90",
-            f"{rounded_mean('province_tenths', 'province_count')} AS provincial_avg_p90",
-            f"{rounded_mean(excess, denominator)} AS days_vs_province_avg",
+            avg_wait().alias("hospital_avg_p90"),
+            rounded_mean(province_tenths, province_count).alias("provincial_avg_p90"),
+            rounded_mean(excess, count * province_count).alias("days_vs_province_avg"),
         )
         .orderBy(F.desc("days_vs_province_avg"), "hospital_id")
         .limit(top)
@@ -121,58 +164,167 @@ def hospitals_above_province(spark: SparkSession, source: Source, *, top: int =
 
 
 def hospitals_offering_all(
-    spark: SparkSession, source: Source, *, codes: Sequence[str] = ("HIP_REP", "KNEE_REP")
+    spark: SparkSession, warehouse: str, *, codes: Sequence[str] = ("HIP_REP", "KNEE_REP")
 ) -> DataFrame:
     """The hospitals that have reported on every one of the procedure codes, in any years."""
     if not codes:
         raise ValueError("Give at least one procedure code")
-    star = open_star(spark, source)
-    offers_all = " AND ".join(f"bool_or(code = {literal(code)})" for code in codes)
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
     offering = (
-        star.waits.join(dimension(star, PROCEDURES, "code"), "procedure_id")
-        .where(F.col("code").isin(*codes))
+        waits.join(broadcast_if_small(procedures.where(F.col("code").isin(*codes))), "procedure_id")
         .groupBy("hospital_id")
-        .agg(F.expr(f"{offers_all} AS offers_all"))
-        .where("offers_all")
+        .agg(reduce(and_, (F.bool_or(F.col("code") == code) for code in codes)).alias("offers_all"))
+        .where(F.col("offers_all"))
     )
     return (
-        star.hospitals.join(offering, "hospital_id", "left_semi")
-        .selectExpr(*HOSPITAL, "bed_count")
+        hospitals.join(offering, "hospital_id", "left_semi")
+        .select(*HOSPITAL, "bed_count")
         .orderBy("province_code", "hospital_name", "hospital_id")
     )
 
 
-def hospitals_with_extreme_wait(spark: SparkSession, source: Source, *, days: float = 300) -> DataFrame:
+def hospitals_with_extreme_wait(spark: SparkSession, warehouse: str, *, days: float = 300) -> DataFrame:
     """The hospitals that have reported any wait above the given days."""
-    star = open_star(spark, source)
-    reporters = star.waits.where(waited_over(days)).select("hospital_id").distinct()
-    return star.hospitals.join(reporters, "hospital_id", "left_semi").select("hospital_id", "hospital_name")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    # Only a decimal bound reaches the Parquet scan.
+    reporters = waits.where(F.col("p90_wait_days") > Decimal(str(days))).select("hospital_id").distinct()
+    return hospitals.join(reporters, "hospital_id", "left_semi").select("hospital_id", "hospital_name")
 
 
 def recent_long_waits(
     spark: SparkSession,
-    source: Source,
+    warehouse: str,
     *,
     since_year: int = 2020,
     provinces: Sequence[str] = ("ON", "QC", "BC"),
     days: float = 100,
 ) -> DataFrame:
     """The mean of the recent waits above the given days for each hospital name, raw and rounded."""
-    star = open_star(spark, source)
-    chosen = star.replacing(
-        fact_wait_times=waits_where(star, PERIODS, f"fiscal_year >= {since_year:d}").where(waited_over(days)),
-        dim_hospitals=star.hospitals.where(F.col("province_code").isin(list(provinces))),
-    )
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
     return (
-        wait_totals(chosen, "hospital_name")
-        .selectExpr("hospital_name", f"{RAW_WAIT} AS avg_p90_raw", f"{AVG_WAIT} AS avg_p90")
+        waits.where(F.col("p90_wait_days") > Decimal(str(days)))
+        .join(broadcast_if_small(periods.where(F.col("fiscal_year") >= since_year)), "period_id", "left_semi")
+        .groupBy("hospital_id")
+        .agg(*wait_totals())
+        .join(hospitals.where(F.col("province_code").isin(list(provinces))), "hospital_id")
+        .groupBy("hospital_name")
+        .agg(*merged_totals())
+        .select("hospital_name", avg_wait(rounded=False).alias("avg_p90_raw"), avg_wait().alias("avg_p90"))
         .orderBy(F.desc("avg_p90"), "hospital_name")
     )
 
 
-def volume_vs_performance(spark: SparkSession, source: Source) -> DataFrame:
+def volume_vs_performance(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each hospital's patients and unrounded compliance, with its type and size, for a scatter plot."""
-    by = ("hospital_id", "hospital_type", "province_code", "urban_rural", "bed_count")
-    return wait_totals(open_star(spark, source), *by).selectExpr(
-        *by, "patients AS total_patients", f"{RAW_COMPLIANCE} AS avg_benchmark"
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    return (
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .select(
+            "hospital_id",
+            "hospital_type",
+            "province_code",
+            "urban_rural",
+            "bed_count",
+            F.col("patients").alias("total_patients"),
+            avg_compliance(rounded=False).alias("avg_benchmark"),
+        )
+    )
+
+
+def hospital_wait_ranks(spark: SparkSession, warehouse: str, *, code: str = "HIP_REP") -> DataFrame:
+    """Hospitals ranked by their rounded wait for one procedure, in their province and nationally.
+
+    The longest wait is first, and a hospital that gave no figure counts as longest. Tied hospitals
+    share their ranks, and are numbered by id.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    means = (
+        waits.join(broadcast_if_small(procedures.where(F.col("code") == code)), "procedure_id", "left_semi")
+        .groupBy("hospital_id")
+        .agg(rounded_avg(F.col("p90_wait_days")).alias("avg_p90_wait"))
+        .join(hospitals.select("hospital_id", "hospital_name", "province_code"), "hospital_id")
+        .withColumn("wait", F.coalesce("avg_p90_wait", F.lit(inf)))
+    )
+    ranged = sorted_ranges(means, ["province_code", F.desc("wait"), "hospital_id"])
+
+    # Ranks depend on the wait alone, and waits rounded to a tenth of a day take few distinct values. So the
+    # windows see one row per tie, or per part of a tie that spans several ranges.
+    tie, tied = ["province_code", "wait", "range_id"], F.sum("tied")
+    nation, province = Window.orderBy(F.desc("wait")), Window.partitionBy("province_code").orderBy(F.desc("wait"))
+    ranks = (
+        ranged.groupBy(*tie)
+        .agg(F.count("*").alias("tied"), F.min("number").alias("first_number"))
+        .withColumn("national_rank", tied.over(nation) - tied.over(Window.partitionBy("wait")) + 1)
+        .withColumn("first_row", tied.over(province.orderBy("first_number")) - F.col("tied") + 1)
+        .withColumn("rank_in_province", F.min("first_row").over(Window.partitionBy("province_code", "wait")))
+        .withColumn("dense_rank_in_province", F.dense_rank().over(province).cast("long"))
+    )
+    return (
+        ranged.join(broadcast_if_small(ranks, no_larger_than=ranged), tie)
+        .select(
+            "hospital_id",
+            "hospital_name",
+            "province_code",
+            "avg_p90_wait",
+            "rank_in_province",
+            "dense_rank_in_province",
+            (F.col("first_row") + F.col("number") - F.col("first_number")).alias("row_num_in_province"),
+            "national_rank",
+        )
+        .orderBy("province_code", "row_num_in_province")
+    )
+
+
+def hospital_quartiles(
+    spark: SparkSession, warehouse: str, *, min_records: int = 20, best_last: bool = False
+) -> DataFrame:
+    """Each hospital's national quartiles of volume, wait and compliance, with the busy extremes labelled.
+
+    The established report puts the best compliance in performance quartile 1, yet labels that
+    quartile as low performance. `best_last` numbers them from the worst, so that the labels fit.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    figures = (
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .where(F.col("records") >= min_records)
+        .join(hospitals, "hospital_id")
+        .select(
+            *HOSPITAL,
+            F.col("patients").alias("total_patients"),
+            avg_wait().alias("avg_p90_wait"),
+            avg_compliance().alias("avg_benchmark_pct"),
+        )
+    )
+    # An unknown mean counts as the largest.
+    compliance = F.coalesce("avg_benchmark_pct", F.lit(inf))
+    scores = {
+        "volume_quartile": F.col("total_patients").cast("double"),
+        "wait_quartile": F.coalesce("avg_p90_wait", F.lit(inf)),
+        "performance_quartile": compliance if best_last else -compliance,
+    }
+    entries = figures.withColumns(scores).unpivot(figures.columns, list(scores), "scale", "score")
+
+    # As with `ntile`, the quarters are equal but for the spare hospitals, which go to the first ones.
+    index, short, spare = F.col("position") - 1, F.floor(F.col("group_size") / 4), F.col("group_size") % 4
+    quarter = F.when(index < spare * (short + 1), index / (short + 1)).otherwise((index - spare) / short).cast("int")
+    is_busy, performance = F.col("volume_quartile") == 4, F.col("performance_quartile")
+    label = F.when(is_busy & (performance == 1), PRIORITY_LABEL).when(is_busy & (performance == 4), MODEL_LABEL)
+    return (
+        with_position(entries, ["scale"], ["score", "hospital_id"])
+        .groupBy(*figures.columns)
+        .agg(*(F.max(F.when(F.col("scale") == scale, quarter + 1)).alias(scale) for scale in scores))
+        .withColumn("strategic_classification", label.otherwise(STANDARD_LABEL))
+        .orderBy(F.desc("total_patients"), "hospital_id")
     )

@@ -1,85 +1,291 @@
-"""How procedures fare against their wait targets."""
+"""How procedures fare against their wait targets, how their waits spread, and the single records behind that.
+
+A wait has one decimal, so any number of records boil down to a short histogram. Exact percentiles are read
+off that histogram, and no task ever holds a procedure's records.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.exact import percentage, rounded_mean
-from waitmark.functions.text import exprs, identifier, literal
-from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, wait_totals
-from waitmark.sources.star import Source, open_star
-
-# The categories that get a column of their own in the cross-tabulation.
-MAIN_CATEGORIES = ("Orthopaedic", "Oncology", "Cardiac", "Ophthalmology", "Diagnostic")
+from waitmark.functions.measures import (
+    MET_FROM,
+    NEAR_MISS_FROM,
+    avg_compliance,
+    avg_wait,
+    band,
+    merged_totals,
+    percentage,
+    rounded_mean,
+    wait_totals,
+)
+from waitmark.operators.order_statistics import quantile, ranked
+from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
 
-# How far a group's waits lie above the target, all together, in tenths of a day.
-EXCESS_TENTHS = "p90_tenths - 10 * benchmark_90_days * p90_count"
+# How far a box plot's fences lie from the box, in heights of the box.
+FENCE_REACH = Decimal("1.5")
 
 
-def procedure_waits(spark: SparkSession, source: Source) -> DataFrame:
+def procedure_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each procedure's mean wait and its distance from the target, longest wait first."""
-    procedure = ("procedure_id", "procedure_name", "category", "benchmark_90_days")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    target_tenths = F.col("p90_count") * F.col("benchmark_90_days") * 10
     return (
-        wait_totals(open_star(spark, source), *procedure)
-        .selectExpr(
-            *procedure,
-            f"{AVG_WAIT} AS avg_p90_wait",
-            f"{rounded_mean(EXCESS_TENTHS, 'p90_count')} AS avg_days_over_benchmark",
-            f"{AVG_COMPLIANCE} AS avg_pct_within_benchmark",
-            "patients AS total_patients",
+        waits.groupBy("procedure_id")
+        .agg(*wait_totals())
+        .join(procedures, "procedure_id")
+        .select(
+            "procedure_id",
+            F.col("name").alias("procedure_name"),
+            "category",
+            "benchmark_90_days",
+            avg_wait().alias("avg_p90_wait"),
+            rounded_mean(F.col("p90_tenths") - target_tenths, F.col("p90_count")).alias("avg_days_over_benchmark"),
+            avg_compliance().alias("avg_pct_within_benchmark"),
+            F.col("patients").alias("total_patients"),
         )
         .orderBy(F.desc_nulls_first("avg_p90_wait"), "procedure_id")
     )
 
 
-def worst_province_procedures(spark: SparkSession, source: Source, *, top: int = 30) -> DataFrame:
+def worst_province_procedures(spark: SparkSession, warehouse: str, *, top: int = 30) -> DataFrame:
     """The province and procedure pairs whose mean wait exceeds the target by the largest percentage.
 
     A target of 0 days has no percentage and is left out. Pairs that report no wait come first.
     """
-    by = ("province_code", "procedure_id", "procedure_name")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    target_tenths = F.col("p90_count") * F.col("benchmark_90_days") * 10
     return (
-        wait_totals(open_star(spark, source), *by, "benchmark_90_days")
-        .where("benchmark_90_days != 0")
-        .selectExpr(
-            *by,
-            "records AS record_count",
-            "patients AS total_patients",
-            f"{AVG_WAIT} AS avg_p90_days",
-            "benchmark_90_days AS target_days",
-            f"{percentage(EXCESS_TENTHS, '10 * benchmark_90_days * p90_count', 1)} AS pct_over_benchmark",
-            f"{AVG_COMPLIANCE} AS pct_patients_within_target",
+        waits.groupBy("hospital_id", "procedure_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "procedure_id")
+        .agg(*merged_totals())
+        .join(procedures.where(F.col("benchmark_90_days") != 0), "procedure_id")
+        .select(
+            "province_code",
+            "procedure_id",
+            F.col("name").alias("procedure_name"),
+            F.col("records").alias("record_count"),
+            F.col("patients").alias("total_patients"),
+            avg_wait().alias("avg_p90_days"),
+            F.col("benchmark_90_days").alias("target_days"),
+            percentage(F.col("p90_tenths") - target_tenths, target_tenths, 1).alias("pct_over_benchmark"),
+            avg_compliance().alias("pct_patients_within_target"),
         )
         .orderBy(F.desc_nulls_first("pct_over_benchmark"), "province_code", "procedure_id")
         .limit(top)
     )
 
 
-def province_category_pivot(
-    spark: SparkSession, source: Source, *, categories: Sequence[str] = MAIN_CATEGORIES
-) -> DataFrame:
-    """Compliance of each province, with a column per category and one over all its records."""
+def procedure_volume_vs_compliance(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Patients and compliance for each procedure at each hospital, to plot one against the other."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    return (
+        waits.groupBy("hospital_id", "procedure_id")
+        .agg(*wait_totals())
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .select(
+            "procedure_id",
+            "hospital_id",
+            F.col("name").alias("procedure_name"),
+            F.col("patients").alias("total_patients"),
+            avg_compliance().alias("benchmark_pct"),
+        )
+    )
 
-    def compliance(condition: str, name: str) -> str:
-        only = f"FILTER (WHERE {condition})"
-        value = rounded_mean(f"sum(pct_tenths) {only}", f"sum(pct_count) {only}")
-        return f"{value} AS {identifier(name + '_benchmark_pct')}"
 
-    per_category = [compliance(f"category = {literal(category)}", category.lower()) for category in categories]
+def procedure_equity_gap(spark: SparkSession, warehouse: str, *, labelled: bool = False) -> DataFrame:
+    """The unrounded national gap, rural minus urban, for each procedure name reported in both settings.
+
+    `labelled` adds the gap as a chart prints it beside the bar, such as `+12d`.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    setting, wait, gap = F.col("urban_rural"), avg_wait(rounded=False), F.col("gap_days")
+    gaps = (
+        waits.groupBy("hospital_id", "procedure_id")
+        .agg(*wait_totals())
+        .join(hospitals.where(setting.isin("Urban", "Rural")), "hospital_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy(F.col("name").alias("procedure_name"), "urban_rural")
+        .agg(*merged_totals())
+        .groupBy("procedure_name")
+        .agg(
+            F.max(F.when(setting == "Urban", wait)).alias("urban_avg_p90"),
+            F.max(F.when(setting == "Rural", wait)).alias("rural_avg_p90"),
+            F.count("*").alias("settings"),
+        )
+        .where(F.col("settings") == 2)
+        .withColumn("gap_days", F.col("rural_avg_p90") - F.col("urban_avg_p90"))
+        .drop("settings")
+        .orderBy(gap.asc_nulls_last(), "procedure_name")
+    )
+    label = F.when(gap.isNotNull(), F.format_string("%+dd", F.bround(gap).cast("long")))
+    return gaps.withColumn("gap_label", label) if labelled else gaps
+
+
+def procedure_wait_spread(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Exact percentiles, extremes and mean of each procedure's waits, longest mean first."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    histogram = waits.groupBy("procedure_id", F.col("p90_wait_days").alias("value")).agg(F.count("*").alias("copies"))
+    lower, upper = quantile(25), quantile(75)
+    statistics = {
+        "min_p90": F.min("value"),
+        "q1_p90": lower,
+        "median_p90": quantile(50),
+        "mean_p90": rounded_mean(F.sum((F.col("value") * 10).cast("long") * F.col("copies")), F.max("total")),
+        "q3_p90": upper,
+        "p90_of_p90": quantile(90),
+        "max_p90": F.max("value"),
+        "iqr_days": upper - lower,
+    }
+    rounded = [F.round(value, 1).cast("double").alias(name) for name, value in statistics.items()]
     return (
-        wait_totals(open_star(spark, source), "province_code", "procedure_id", "category")
-        .groupBy("province_code")
-        .agg(*exprs(*per_category, compliance("true", "overall")))
-        .orderBy(F.desc_nulls_first("overall_benchmark_pct"), "province_code")
+        ranked(histogram, ["procedure_id"])
+        .groupBy("procedure_id")
+        .agg(*rounded, F.sum("copies").alias("observations"))
+        .join(procedures.withColumnRenamed("name", "procedure_name"), "procedure_id")
+        .select("procedure_id", "procedure_name", "category", "benchmark_90_days", *statistics, "observations")
+        .orderBy(F.desc_nulls_first("mean_p90"), "procedure_id")
     )
 
 
-def procedure_volume_vs_compliance(spark: SparkSession, source: Source) -> DataFrame:
-    """Patients and compliance for each procedure at each hospital, to plot one against the other."""
-    by = ("procedure_id", "hospital_id", "procedure_name")
-    return wait_totals(open_star(spark, source), *by).selectExpr(
-        *by, "patients AS total_patients", f"{AVG_COMPLIANCE} AS benchmark_pct"
+def _fenced_histogram(waits: DataFrame, procedures: DataFrame) -> DataFrame:
+    """The histogram of waits of each procedure name, every row carrying that name's quartiles and fences."""
+    histogram = (
+        waits.where(F.col("p90_wait_days").isNotNull())
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy("name", F.col("p90_wait_days").alias("value"))
+        .agg(F.count("*").alias("copies"))
     )
+    same_name, reach = Window.partitionBy("name"), (F.col("q3") - F.col("q1")) * FENCE_REACH
+    return (
+        ranked(histogram, ["name"])
+        .withColumns({"q1": quantile(25, same_name), "q2": quantile(50, same_name), "q3": quantile(75, same_name)})
+        .withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
+    )
+
+
+def procedure_box_stats(spark: SparkSession, warehouse: str) -> DataFrame:
+    """A box plot of the waits of each procedure name, unrounded, highest median first.
+
+    Whiskers reach the furthest wait within the fences. Namesakes show the newest procedure's target.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    targets = procedures.groupBy("name").agg(F.max_by("benchmark_90_days", "procedure_id").alias("target_days"))
+    value = F.col("value")
+    is_low, is_high = value < F.col("low_fence"), value > F.col("high_fence")
+    return (
+        _fenced_histogram(waits, procedures)
+        .groupBy("name")
+        .agg(
+            F.sum("copies").alias("observations"),
+            F.max("q1").cast("double").alias("q1_p90"),
+            F.max("q2").cast("double").alias("median_p90"),
+            F.max("q3").cast("double").alias("q3_p90"),
+            F.least(F.max("q1"), F.min(F.when(~is_low, value))).cast("double").alias("whisker_low"),
+            F.greatest(F.max("q3"), F.max(F.when(~is_high, value))).cast("double").alias("whisker_high"),
+            F.sum(F.when(is_low | is_high, F.col("copies")).otherwise(0)).alias("outlier_count"),
+        )
+        .join(targets, "name")
+        .withColumnRenamed("name", "procedure_name")
+        .orderBy(F.desc("median_p90"), "procedure_name")
+    )
+
+
+def procedure_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The records whose wait lies strictly outside the box plot fences of their procedure name."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    fences = _fenced_histogram(waits, procedures).select("name", "low_fence", "high_fence").distinct()
+    wait = F.col("p90_wait_days")
+    return (
+        waits.join(broadcast_if_small(fences.join(procedures, "name"), no_larger_than=procedures), "procedure_id")
+        .where(~wait.between(F.col("low_fence"), F.col("high_fence")))
+        .select(
+            "record_id",
+            "hospital_id",
+            "period_id",
+            F.col("name").alias("procedure_name"),
+            "p90_wait_days",
+            F.when(wait < F.col("low_fence"), "low").otherwise("high").alias("side"),
+        )
+    )
+
+
+def approx_wait_percentiles(spark: SparkSession, warehouse: str, *, sketch_size: int = 1_000) -> DataFrame:
+    """Estimated wait percentiles for each procedure, province and year, from mergeable sketches.
+
+    Each estimate is a reported wait. At the default size its rank is rarely off by more than 0.3%.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    reported = waits.where(F.col("p90_wait_days").isNotNull())
+    sketch = F.kll_sketch_agg_double(F.col("p90_wait_days").cast("double"), sketch_size)
+    fractions = {"q1_p90": 0.25, "median_p90": 0.5, "q3_p90": 0.75, "p90_of_p90": 0.9}
+    estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(at)).alias(name) for name, at in fractions.items()]
+    return (
+        skew_join(reported, hospitals.select("hospital_id", "province_code"), "hospital_id", salt="record_id")
+        .groupBy("procedure_id", "province_code", "period_id")
+        .agg(F.count("*").alias("observations"), sketch.alias("sketch"))
+        .join(periods, "period_id")
+        .select("procedure_id", "province_code", "fiscal_year", "observations", *estimates)
+    )
+
+
+def wait_record_detail(spark: SparkSession, warehouse: str, *, first: int | None = None) -> DataFrame:
+    """Every record with its hospital, procedure, year and benchmark status, or only the `first` by id."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    hospital = ("hospital_name", "province_code", "hospital_type", "urban_rural")
+    status = band(F.col("pct_within_benchmark"), {"Met": MET_FROM, "Near-Miss": NEAR_MISS_FROM}, "Missed")
+    detail = (
+        skew_join(waits, hospitals.select("hospital_id", *hospital), "hospital_id", salt="record_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .join(broadcast_if_small(periods), "period_id")
+        .select(
+            "record_id",
+            *hospital,
+            F.col("name").alias("procedure_name"),
+            F.col("category").alias("procedure_category"),
+            "benchmark_90_days",
+            "fiscal_year_label",
+            "is_covid_period",
+            "patient_count",
+            "p90_wait_days",
+            "pct_within_benchmark",
+            status.alias("benchmark_status"),
+        )
+    )
+    return detail if first is None else detail.orderBy("record_id").limit(first)
+
+
+def long_waits(spark: SparkSession, warehouse: str, *, days: float = 200) -> DataFrame:
+    """The records whose wait is above the days, marking those that still are in whole days."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    # Only a decimal bound reaches the Parquet scan.
+    long = waits.where(F.col("p90_wait_days") > Decimal(str(days)))
+    return long.select(*WAITS.columns, (F.round("p90_wait_days") > days).alias("over_when_rounded"))
+
+
+def long_waits_rounded(spark: SparkSession, warehouse: str, *, days: float = 200) -> DataFrame:
+    """The records whose wait, rounded to whole days, is above the days."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    # A rounded column cannot be filtered in the scan, so a looser bound on the bare column goes first.
+    possible = waits.where(F.col("p90_wait_days") > Decimal(str(days)) - 1)
+    return possible.where(F.round("p90_wait_days") > days).select(*WAITS.columns)

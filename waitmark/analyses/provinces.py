@@ -1,176 +1,325 @@
-"""How provinces compare with each other and with their own past.
+"""How provinces compare with each other and with their own past, and how rural care compares within them.
 
 The windows here run over one row per province, or per province and year, never over records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.exact import difference, mean, percentage, rounded_mean, rounded_quotient
-from waitmark.functions.text import band, exprs, identifier, literal
-from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, RAW_COMPLIANCE, wait_totals
-from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import materialize
+from waitmark.functions.measures import (
+    avg_compliance,
+    avg_wait,
+    band,
+    merged_totals,
+    percentage,
+    rounded_mean,
+    rounded_quotient,
+    wait_totals,
+)
+from waitmark.operators.skew import broadcast_if_small
+from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.storage import materialize
 
 # Performance tiers, by the points of compliance above the national average that each needs.
 TIERS = {"Top Performer": 5, "On Par": -2, "Below Average": -10}
 LOWEST_TIER = "Needs Attention"
 
-LABELLED_YEAR = ("province_code", "fiscal_year", "fiscal_year_label")
-OVER_OWN_YEARS = "OVER (PARTITION BY province_code ORDER BY fiscal_year)"
+# The categories that get a column of their own in the cross-tabulation.
+MAIN_CATEGORIES = ("Orthopaedic", "Oncology", "Cardiac", "Ophthalmology", "Diagnostic")
+
+
+def province_capacity(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Hospitals and beds in each province, most hospitals first."""
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    return (
+        hospitals.groupBy("province_code", "province_name")
+        .agg(
+            F.count("*").alias("total_hospitals"),
+            F.sum("bed_count").alias("total_beds"),
+            rounded_quotient(F.sum("bed_count"), F.count("*")).cast("int").alias("avg_beds_per_hospital"),
+            F.min("bed_count").alias("smallest_hospital_beds"),
+            F.max("bed_count").alias("largest_hospital_beds"),
+        )
+        .orderBy(F.desc("total_hospitals"), "province_code", "province_name")
+    )
 
 
-def province_tiers(spark: SparkSession, source: Source) -> DataFrame:
+def province_tiers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each province's performance tier, best compliance first.
 
     The national figures are means of the rounded provincial ones, so every province weighs the same.
     """
-    provinces = wait_totals(open_star(spark, source), "province_code", "province_name", count_hospitals=True)
-    in_tenths = provinces.selectExpr(
-        "*",
-        f"{rounded_quotient('p90_tenths', 'p90_count')} AS wait",
-        f"{rounded_quotient('pct_tenths', 'pct_count')} AS compliance",
-    )
-    with_nation = in_tenths.selectExpr(
-        "*",
-        "sum(wait) OVER () AS wait_sum",
-        "count(wait) OVER () AS wait_count",
-        "sum(compliance) OVER () AS compliance_sum",
-        "count(compliance) OVER () AS compliance_count",
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    nation = Window.partitionBy()
+    # The provincial means stay in whole tenths, so that their distance from the national mean is exact.
+    wait = rounded_quotient(F.col("p90_tenths"), F.col("p90_count"))
+    compliance = rounded_quotient(F.col("pct_tenths"), F.col("pct_count"))
+    provinces = (
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "province_name")
+        .agg(*merged_totals(), F.count("*").alias("hospital_count"))
+        .select(
+            "*",
+            F.sum(wait).over(nation).alias("wait_sum"),
+            F.count(wait).over(nation).alias("with_wait"),
+            F.sum(compliance).over(nation).alias("compliance_sum"),
+            F.count(compliance).over(nation).alias("with_compliance"),
+        )
     )
-    points_ahead = mean("compliance * compliance_count - compliance_sum", "compliance_count")
-    return with_nation.selectExpr(
+    wait_sum, with_wait = F.col("wait_sum"), F.col("with_wait")
+    compliance_sum, with_compliance = F.col("compliance_sum"), F.col("with_compliance")
+    points_ahead = (compliance * with_compliance - compliance_sum) / (with_compliance * 10)
+    return provinces.select(
         "province_code",
         "province_name",
-        "wait / 10 AS avg_p90_wait",
-        "compliance / 10 AS avg_benchmark_pct",
-        "patients AS total_patients",
-        "hospitals AS hospital_count",
-        f"{mean('wait_sum', 'wait_count')} AS national_avg_p90",
-        f"{mean('compliance_sum', 'compliance_count')} AS national_avg_benchmark_pct",
-        f"{rounded_mean('wait * wait_count - wait_sum', 'wait_count')} AS days_vs_national_avg",
-        f"{band(points_ahead, TIERS, LOWEST_TIER)} AS performance_tier",
+        (wait / 10).alias("avg_p90_wait"),
+        (compliance / 10).alias("avg_benchmark_pct"),
+        F.col("patients").alias("total_patients"),
+        "hospital_count",
+        (wait_sum / (with_wait * 10)).alias("national_avg_p90"),
+        (compliance_sum / (with_compliance * 10)).alias("national_avg_benchmark_pct"),
+        rounded_mean(wait * with_wait - wait_sum, with_wait).alias("days_vs_national_avg"),
+        band(points_ahead, TIERS, LOWEST_TIER).alias("performance_tier"),
     ).orderBy(F.desc_nulls_first("avg_benchmark_pct"), "province_code", "province_name")
 
 
 def provinces_missing_benchmark(
-    spark: SparkSession, source: Source, *, goal: float = 85, low_mark: int = 70
+    spark: SparkSession, warehouse: str, *, goal: float = 85, low_mark: int = 70
 ) -> DataFrame:
     """Provinces whose unrounded compliance is below the goal, with their records below the low mark."""
-    totals = wait_totals(
-        open_star(spark, source),
-        "province_code",
-        "province_name",
-        count_where={"low_records": f"pct_within_benchmark < {low_mark:d}"},
-    )
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     return (
-        totals.where(F.expr(RAW_COMPLIANCE) < goal)
-        .selectExpr(
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals(), F.count_if(F.col("pct_within_benchmark") < low_mark).alias("low_records"))
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "province_name")
+        .agg(*merged_totals(), F.sum("low_records").alias("low_records"))
+        .where(avg_compliance(rounded=False) < goal)
+        .select(
             "province_code",
             "province_name",
-            "records AS total_records",
-            f"{AVG_COMPLIANCE} AS avg_benchmark_pct",
-            f"low_records AS records_below_{low_mark}pct",
-            f"{percentage('low_records', 'records', 1)} AS pct_records_below_threshold",
+            F.col("records").alias("total_records"),
+            avg_compliance().alias("avg_benchmark_pct"),
+            F.col("low_records").alias(f"records_below_{low_mark}pct"),
+            percentage(F.col("low_records"), F.col("records"), 1).alias("pct_records_below_threshold"),
         )
         .orderBy("avg_benchmark_pct", "province_code", "province_name")
     )
 
 
-def province_wait(spark: SparkSession, source: Source, *, province_code: str = "ON") -> DataFrame:
+def province_wait(spark: SparkSession, warehouse: str, *, province_code: str = "ON") -> DataFrame:
     """One province's mean wait, or no row if it has no records."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     return (
-        wait_totals(open_star(spark, source), "province_code")
-        .where(F.col("province_code") == province_code)
-        .selectExpr("province_code", f"{AVG_WAIT} AS avg_p90")
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .join(hospitals.where(F.col("province_code") == province_code), "hospital_id")
+        .groupBy("province_code")
+        .agg(*merged_totals())
+        .select("province_code", avg_wait().alias("avg_p90"))
     )
 
 
-def province_yoy(spark: SparkSession, source: Source) -> DataFrame:
+def province_yoy(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each province's yearly wait beside those of its previous and next reported years."""
-    previous = f"lag(avg_p90_wait) {OVER_OWN_YEARS}"
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    own_years = Window.partitionBy("province_code").orderBy("fiscal_year")
+    previous = F.lag("avg_p90_wait").over(own_years)
     return (
-        wait_totals(open_star(spark, source), *LABELLED_YEAR)
-        .selectExpr("*", f"{AVG_WAIT} AS avg_p90_wait")
-        .selectExpr(
-            *LABELLED_YEAR,
+        waits.groupBy("hospital_id", "period_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "period_id")
+        .agg(*merged_totals())
+        .join(periods, "period_id")
+        .withColumn("avg_p90_wait", avg_wait())
+        .select(
+            "province_code",
+            "fiscal_year",
+            "fiscal_year_label",
             "avg_p90_wait",
-            f"{previous} AS prev_year_p90",
-            f"{difference('avg_p90_wait', previous)} AS yoy_change_days",
-            f"lead(avg_p90_wait) {OVER_OWN_YEARS} AS next_year_p90",
-            "patients AS total_patients",
+            previous.alias("prev_year_p90"),
+            F.round(F.col("avg_p90_wait") - previous, 1).alias("yoy_change_days"),
+            F.lead("avg_p90_wait").over(own_years).alias("next_year_p90"),
+            F.col("patients").alias("total_patients"),
         )
         .orderBy("province_code", "fiscal_year")
     )
 
 
-def gap_to_best_year(spark: SparkSession, source: Source) -> DataFrame:
+def gap_to_best_year(spark: SparkSession, warehouse: str) -> DataFrame:
     """How far each year's compliance lies below the province's best.
 
     A year without any compliance figure might have been the best, so it leaves the best unknown.
     """
-    best_first = "OVER (PARTITION BY province_code ORDER BY avg_benchmark_pct DESC NULLS FIRST)"
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    best_first = Window.partitionBy("province_code").orderBy(F.desc_nulls_first("avg_benchmark_pct"))
     return (
-        wait_totals(open_star(spark, source), *LABELLED_YEAR)
-        .selectExpr(*LABELLED_YEAR, f"{AVG_COMPLIANCE} AS avg_benchmark_pct")
-        .selectExpr("*", f"first_value(avg_benchmark_pct) {best_first} AS province_best_ever")
-        .selectExpr("*", f"{difference('avg_benchmark_pct', 'province_best_ever')} AS gap_to_best_year")
+        waits.groupBy("hospital_id", "period_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "period_id")
+        .agg(*merged_totals())
+        .join(periods, "period_id")
+        .select("province_code", "fiscal_year", "fiscal_year_label", avg_compliance().alias("avg_benchmark_pct"))
+        .withColumn("province_best_ever", F.first_value("avg_benchmark_pct").over(best_first))
+        .withColumn("gap_to_best_year", F.round(F.col("avg_benchmark_pct") - F.col("province_best_ever"), 1))
         .orderBy("province_code", "fiscal_year")
     )
 
 
-def province_rank_movement(spark: SparkSession, source: Source) -> DataFrame:
+def province_rank_movement(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each year's compliance ranking, and how a province moved since its previous ranked year."""
-    direction = "CASE sign(rank_change) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' END"
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    best_first = Window.partitionBy("fiscal_year").orderBy(F.desc("benchmark_pct"))
+    own_years = Window.partitionBy("province_code").orderBy("fiscal_year")
+    change = F.col("rank_change")
     return (
-        wait_totals(open_star(spark, source), "province_code", "fiscal_year")
-        .where("pct_count > 0")
-        .selectExpr("province_code", "fiscal_year", f"{AVG_COMPLIANCE} AS benchmark_pct")
-        .selectExpr("*", "rank() OVER (PARTITION BY fiscal_year ORDER BY benchmark_pct DESC) AS year_rank")
-        .selectExpr(
-            "*",
-            f"{difference('benchmark_pct', f'lag(benchmark_pct) {OVER_OWN_YEARS}')} AS pct_change",
-            f"lag(year_rank) {OVER_OWN_YEARS} - year_rank AS rank_change",
-        )
-        .selectExpr("*", f"{direction} AS direction")
+        waits.groupBy("hospital_id", "period_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "period_id")
+        .agg(*merged_totals())
+        .where(F.col("pct_count") > 0)
+        .join(periods, "period_id")
+        .select("province_code", "fiscal_year", avg_compliance().alias("benchmark_pct"))
+        .withColumn("year_rank", F.rank().over(best_first))
+        .withColumn("pct_change", F.round(F.col("benchmark_pct") - F.lag("benchmark_pct").over(own_years), 1))
+        .withColumn("rank_change", F.lag("year_rank").over(own_years) - F.col("year_rank"))
+        .withColumn("direction", F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "same"))
         .orderBy("fiscal_year", "year_rank", "province_code")
     )
 
 
-def province_year_matrix(spark: SparkSession, source: Source) -> DataFrame:
+def province_year_matrix(spark: SparkSession, warehouse: str) -> DataFrame:
     """The compliance heat map, unrounded, with a row for every cell, empty ones included.
 
     Its axes are the provinces and year labels that have records. `province_year_matrix_wide` gives
     the same matrix with a column per year.
     """
-    cells = wait_totals(open_star(spark, source), "province_code", "fiscal_year_label").selectExpr(
-        "province_code",
-        f"struct(fiscal_year_label, {RAW_COMPLIANCE}) AS cell",
-        "collect_set(fiscal_year_label) OVER () AS labels",
-    )
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    cell = F.struct("fiscal_year_label", avg_compliance(rounded=False))
     return (
-        cells.groupBy("province_code")
-        .agg(*exprs("map_from_entries(collect_list(cell)) AS by_label", "any_value(labels) AS labels"))
-        .selectExpr("province_code", "by_label", "explode(labels) AS fiscal_year_label")
-        .selectExpr("province_code", "fiscal_year_label", "by_label[fiscal_year_label] AS avg_benchmark_pct")
+        waits.groupBy("hospital_id", "period_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .join(broadcast_if_small(periods), "period_id")
+        .groupBy("province_code", "fiscal_year_label")
+        .agg(*merged_totals())
+        .withColumn("labels", F.collect_set("fiscal_year_label").over(Window.partitionBy()))
+        .groupBy("province_code")
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("by_label"), F.any_value("labels").alias("labels"))
+        .withColumn("fiscal_year_label", F.explode("labels"))
+        .withColumn("avg_benchmark_pct", F.col("by_label")[F.col("fiscal_year_label")])
+        .select("province_code", "fiscal_year_label", "avg_benchmark_pct")
         .orderBy("province_code", "fiscal_year_label")
     )
 
 
-def province_year_matrix_wide(spark: SparkSession, source: Source) -> DataFrame:
+def province_year_matrix_wide(spark: SparkSession, warehouse: str) -> DataFrame:
     """The compliance heat map with a row per province and a column per year label, ascending.
 
     Column names ignore case, so a label that differs from an earlier one only in case gets an apostrophe.
     """
-    cells = materialize(province_year_matrix(spark, source))
-    labels = cells.agg(F.expr("sort_array(collect_set(fiscal_year_label))")).first()[0]
+    cells = materialize(province_year_matrix(spark, warehouse))
+    labels = cells.agg(F.sort_array(F.collect_set("fiscal_year_label"))).first()[0]
     folded = [label.lower() for label in labels]
-    names = {label: label + "'" * folded[:index].count(label.lower()) for index, label in enumerate(labels)}
+    names = [label + "'" * folded[:index].count(label.lower()) for index, label in enumerate(labels)]
     return (
         cells.groupBy("province_code")
-        .agg(F.expr("map_from_entries(collect_list(struct(fiscal_year_label, avg_benchmark_pct))) AS by_label"))
-        .selectExpr("province_code", *(f"by_label[{literal(label)}] AS {identifier(names[label])}" for label in labels))
+        .pivot("fiscal_year_label", labels)
+        .agg(F.max("avg_benchmark_pct"))
+        .toDF("province_code", *names)
+        .orderBy("province_code")
+    )
+
+
+def province_category_pivot(
+    spark: SparkSession, warehouse: str, *, categories: Sequence[str] = MAIN_CATEGORIES
+) -> DataFrame:
+    """Compliance of each province, with a column per category and one over all its records."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+
+    def compliance_in(category: str) -> Column:
+        chosen = F.col("category") == category
+        mean = rounded_mean(F.sum(F.when(chosen, F.col("pct_tenths"))), F.sum(F.when(chosen, F.col("pct_count"))))
+        return mean.alias(f"{category.lower()}_benchmark_pct")
+
+    overall = rounded_mean(F.sum("pct_tenths"), F.sum("pct_count"))
+    return (
+        waits.groupBy("hospital_id", "procedure_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy("province_code")
+        .agg(*map(compliance_in, categories), overall.alias("overall_benchmark_pct"))
+        .orderBy(F.desc_nulls_first("overall_benchmark_pct"), "province_code")
+    )
+
+
+def rural_urban_gap(spark: SparkSession, warehouse: str, *, top: int = 25) -> DataFrame:
+    """The province and procedure names where the rural wait exceeds the urban one by the most days.
+
+    A hospital's setting counts here, not its type.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    setting, wait = F.col("urban_rural"), avg_wait()
+    return (
+        waits.groupBy("hospital_id", "procedure_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy("province_code", F.col("name").alias("procedure_name"), "urban_rural")
+        .agg(*merged_totals())
+        .groupBy("province_code", "procedure_name")
+        .agg(
+            F.max(F.when(setting == "Urban", wait)).alias("urban_avg_p90"),
+            F.max(F.when(setting == "Rural", wait)).alias("rural_avg_p90"),
+        )
+        .withColumn("rural_urban_gap_days", F.round(F.col("rural_avg_p90") - F.col("urban_avg_p90"), 1))
+        .where(F.col("rural_urban_gap_days") > 0)
+        .orderBy(F.desc("rural_urban_gap_days"), "province_code", "procedure_name")
+        .limit(top)
+    )
+
+
+def province_equity_matrix(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The urban and the rural wait of every province, and the gap where it has both."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    setting, wait = F.col("urban_rural"), avg_wait()
+    return (
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "urban_rural")
+        .agg(*merged_totals())
+        .groupBy("province_code")
+        .agg(
+            F.max(F.when(setting == "Urban", wait)).alias("urban_avg_p90"),
+            F.max(F.when(setting == "Rural", wait)).alias("rural_avg_p90"),
+        )
+        .withColumn("gap_days", F.round(F.col("rural_avg_p90") - F.col("urban_avg_p90"), 1))
         .orderBy("province_code")
     )

@@ -1,86 +1,182 @@
-"""The nation from year to year. The windows here run over one row per fiscal year."""
+"""The nation from year to year, and through the pandemic. The windows here run over one row per fiscal year."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.exact import avg_of_rounded, percentage
-from waitmark.functions.labels import fiscal_year_label
-from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, RAW_COMPLIANCE, RAW_WAIT, wait_totals
-from waitmark.sources.star import Source, open_star
+from waitmark.functions.measures import (
+    avg_compliance,
+    avg_wait,
+    band,
+    merged_totals,
+    percentage,
+    rounded_avg,
+    rounded_mean,
+    rounded_quotient,
+    wait_totals,
+)
+from waitmark.operators.skew import broadcast_if_small
+from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, WAITS
 
-YEAR = ("fiscal_year", "fiscal_year_label")
-SO_FAR = "OVER (ORDER BY fiscal_year ROWS UNBOUNDED PRECEDING)"
-WITH_NEIGHBOURS = "OVER (ORDER BY fiscal_year ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+# The names of the three eras. A period's flags decide its era, not its year.
+BEFORE, DURING, AFTER = "Pre-COVID (2014-19)", "During COVID (2020-21)", "Post-COVID (2022-23)"
 
 
-def annual_summary(spark: SparkSession, source: Source) -> DataFrame:
+def annual_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Reporting hospitals, patients, wait and compliance for each fiscal year."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
     return (
-        wait_totals(open_star(spark, source), *YEAR, "is_covid_period", count_hospitals=True)
-        .selectExpr(
-            *YEAR,
+        waits.groupBy("hospital_id", "period_id")
+        .agg(*wait_totals())
+        .groupBy("period_id")
+        .agg(*merged_totals(), F.count("*").alias("reporting_hospitals"))
+        .join(periods, "period_id")
+        .select(
+            "fiscal_year",
+            "fiscal_year_label",
             "is_covid_period",
-            "hospitals AS reporting_hospitals",
-            "patients AS total_patients",
-            f"{AVG_WAIT} AS avg_p90_wait_days",
-            f"{AVG_COMPLIANCE} AS avg_pct_within_benchmark",
+            "reporting_hospitals",
+            F.col("patients").alias("total_patients"),
+            avg_wait().alias("avg_p90_wait_days"),
+            avg_compliance().alias("avg_pct_within_benchmark"),
         )
         .orderBy("fiscal_year_label", "fiscal_year")
     )
 
 
-def national_trend(spark: SparkSession, source: Source) -> DataFrame:
+def national_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """The yearly wait, compliance and patients, unrounded, for plotting."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
     return (
-        wait_totals(open_star(spark, source), *YEAR, "is_covid_period")
-        .selectExpr(
-            *YEAR,
+        waits.groupBy("period_id")
+        .agg(*wait_totals())
+        .join(periods, "period_id")
+        .select(
+            "fiscal_year",
+            "fiscal_year_label",
             "is_covid_period",
-            f"{RAW_WAIT} AS avg_p90",
-            f"{RAW_COMPLIANCE} AS avg_bench",
-            "patients AS total_patients",
+            avg_wait(rounded=False).alias("avg_p90"),
+            avg_compliance(rounded=False).alias("avg_bench"),
+            F.col("patients").alias("total_patients"),
         )
         .orderBy("fiscal_year")
     )
 
 
-def cumulative_patients(spark: SparkSession, source: Source) -> DataFrame:
+def cumulative_patients(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each year's patients, their running total and their share of all years."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    patients, all_years = F.col("patients"), Window.partitionBy()
     return (
-        wait_totals(open_star(spark, source), *YEAR)
-        .selectExpr(
-            *YEAR,
-            "patients AS annual_patients",
-            f"sum(patients) {SO_FAR} AS cumulative_patients",
-            f"{percentage('patients', 'sum(patients) OVER ()', 2)} AS pct_of_decade_total",
+        waits.groupBy("period_id")
+        .agg(*wait_totals())
+        .join(periods, "period_id")
+        .select(
+            "fiscal_year",
+            "fiscal_year_label",
+            patients.alias("annual_patients"),
+            F.sum(patients).over(all_years.orderBy("fiscal_year")).alias("cumulative_patients"),
+            percentage(patients, F.sum(patients).over(all_years), 2).alias("pct_of_decade_total"),
         )
         .orderBy("fiscal_year")
     )
 
 
-def rolling_national_wait(spark: SparkSession, source: Source) -> DataFrame:
+def rolling_national_wait(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rounded yearly wait, smoothed over the neighbouring reported years and over all years so far."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    so_far = Window.orderBy("fiscal_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearby = Window.orderBy("fiscal_year").rowsBetween(-1, 1)
+    total, years = F.sum("tenths"), F.count("tenths")
     return (
-        wait_totals(open_star(spark, source), *YEAR)
-        .selectExpr("*", f"{AVG_WAIT} AS actual_p90_wait")
-        .selectExpr(
-            *YEAR,
-            "actual_p90_wait",
-            f"{avg_of_rounded('actual_p90_wait', WITH_NEIGHBOURS)} AS rolling_3yr_avg",
-            f"{avg_of_rounded('actual_p90_wait', SO_FAR)} AS cumulative_avg",
-            f"sum(patients) {SO_FAR} AS running_total_patients",
+        waits.groupBy("period_id")
+        .agg(*wait_totals())
+        .join(periods, "period_id")
+        .withColumn("tenths", rounded_quotient(F.col("p90_tenths"), F.col("p90_count")))
+        .select(
+            "fiscal_year",
+            "fiscal_year_label",
+            (F.col("tenths") / 10).alias("actual_p90_wait"),
+            rounded_mean(total.over(nearby), years.over(nearby)).alias("rolling_3yr_avg"),
+            rounded_mean(total.over(so_far), years.over(so_far)).alias("cumulative_avg"),
+            F.sum("patients").over(so_far).alias("running_total_patients"),
         )
         .orderBy("fiscal_year")
     )
 
 
+def covid_era_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Wait, compliance, patients and reporting hospitals before, during and after the pandemic."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    flags = ("is_covid_period", "is_post_covid")
+    return (
+        waits.join(broadcast_if_small(periods), "period_id")
+        .groupBy(*flags)
+        .agg(*wait_totals(), F.count_distinct("hospital_id").alias("hospitals_reporting"))
+        .select(
+            *flags,
+            F.when(F.col("is_covid_period"), DURING).when(F.col("is_post_covid"), AFTER).otherwise(BEFORE).alias("era"),
+            avg_wait().alias("avg_p90_wait_days"),
+            avg_compliance().alias("avg_pct_within_benchmark"),
+            F.col("patients").alias("total_patients"),
+            "hospitals_reporting",
+        )
+        .orderBy("era", *flags)
+    )
+
+
+def covid_recovery_cohorts(
+    spark: SparkSession, warehouse: str, *, baseline_from: int = 2017, baseline_to: int = 2019, tolerance: float = 5
+) -> DataFrame:
+    """Hospitals grouped by whether their compliance is back at its baseline, or within `tolerance` points.
+
+    Only hospitals with records in the baseline, pandemic and recovery years take part.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    eras = {
+        "before": F.col("fiscal_year").between(baseline_from, baseline_to),
+        "during": F.col("is_covid_period"),
+        "after": F.col("is_post_covid"),
+    }
+    compliance = [
+        rounded_avg(F.when(in_era, F.col("pct_within_benchmark"))).cast("decimal(5,1)").alias(era)
+        for era, in_era in eras.items()
+    ]
+    before, during, after = map(F.col, eras)
+    status = band(after - before, {"Full Recovery": 0, "Near Recovery": -tolerance}, "Still Lagging")
+    return (
+        waits.join(broadcast_if_small(periods.where(eras["before"] | eras["during"] | eras["after"])), "period_id")
+        .groupBy("hospital_id")
+        .agg(*compliance, F.least(*map(F.bool_or, eras.values())).alias("in_every_era"))
+        .where(F.col("in_every_era"))
+        .join(hospitals, "hospital_id")
+        .groupBy(status.alias("recovery_status"))
+        .agg(
+            F.count("*").alias("hospital_count"),
+            rounded_avg(before).alias("avg_pre_covid"),
+            rounded_avg(during).alias("avg_during_covid"),
+            rounded_avg(after).alias("avg_post_covid"),
+            rounded_avg(during - before).alias("avg_covid_drop_pts"),
+            rounded_avg(after - before).alias("avg_net_recovery_pts"),
+            F.array_join(F.sort_array(F.collect_set("province_code")), ", ").alias("provinces_in_cohort"),
+        )
+        .orderBy(F.desc_nulls_first("avg_post_covid"), "recovery_status")
+    )
+
+
 def fiscal_calendar(
     spark: SparkSession,
-    source: Source,
+    warehouse: str,
     *,
     first_year: int = 2014,
     at_least_to: int = 2023,
@@ -88,16 +184,16 @@ def fiscal_calendar(
     recovery_years: Sequence[int] = (2022, 2023),
 ) -> DataFrame:
     """A period table without gaps that reaches the latest year for which finances were filed."""
-    latest = F.expr(f"greatest(max(fiscal_year), {at_least_to:d}, {first_year:d}) AS last_year")
+    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    year = F.col("fiscal_year")
     return (
-        open_star(spark, source)
-        .financials.agg(latest)
-        .selectExpr(f"explode(sequence({first_year}, last_year)) AS fiscal_year")
+        financials.agg(F.greatest(F.max(year), F.lit(max(at_least_to, first_year))).alias("last_year"))
+        .select(F.explode(F.sequence(F.lit(first_year), "last_year")).alias("fiscal_year"))
         .select(
-            F.expr(f"CAST(fiscal_year - {first_year} + 1 AS BIGINT) AS period_id"),
-            "fiscal_year",
-            F.expr(f"{fiscal_year_label('fiscal_year')} AS fiscal_year_label"),
-            F.col("fiscal_year").isin(list(covid_years)).alias("is_covid_period"),
-            F.col("fiscal_year").isin(list(recovery_years)).alias("is_post_covid"),
+            (year - first_year + 1).cast("long").alias("period_id"),
+            year,
+            F.format_string("%d-%02d", year, (year + 1) % 100).alias("fiscal_year_label"),
+            year.isin(list(covid_years)).alias("is_covid_period"),
+            year.isin(list(recovery_years)).alias("is_post_covid"),
         )
     )

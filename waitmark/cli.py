@@ -12,59 +12,64 @@ import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
-from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import waitmark
-from waitmark.session import build_session
-from waitmark.sources.csv_files import write_csv
-from waitmark.sources.files import write_table
+from waitmark.sources.csv_files import DIALECT
 
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("analyses", "ingest", "models", "plans", "quality", "reporting", "sources", "streaming")
 
+# What the jobs are tuned for. They work in any other session too.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A report pack or a micro-batch generates more classes than the default of 100 keeps for the next run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs more than planning a short query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # What a job's folder holds, by the name of its parameter.
-FOLDERS = {"source": "the warehouse folder", "landing": "the folder of landing files", "folder": "the input folder"}
+FOLDERS = {"warehouse": "the warehouse folder", "landing": "the folder of landing files", "folder": "the input folder"}
 SHARED_OPTIONS = {
     "target": "folder for what the job stores (default: a new one in the checkpoint folder)",
     "namespace": "catalog namespace of the tables and views",
     "queue": "Parquet file or folder of submissions (default: the one in the warehouse folder)",
     "every": "keep running at this interval, such as '1 minute', instead of stopping when caught up",
 }
-WRITERS = {"parquet": write_table, "csv": write_csv}
-
-
-def jobs() -> dict[str, Job]:
-    """The warehouse's jobs by name."""
-    packages = [import_module(f"waitmark.{name}") for name in JOB_PACKAGES]
-    listed = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in packages)
-    return jobs_in(*(import_module(module.name) for modules in listed for module in modules))
 
 
-def jobs_in(*modules: ModuleType) -> dict[str, Job]:
-    """The modules' public functions that turn a session and a folder into a DataFrame."""
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
-    }
+def jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
+    """The public functions of some subpackages that turn a session and a folder into a DataFrame, by name."""
+    found = {}
+    for package in (import_module(f"waitmark.{name}") for name in packages):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
+                    found[name] = function
+    return found
 
 
-def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run one job, and print its result or store it."""
-    options = vars(_parser(offered or jobs()).parse_args(arguments))
+    options = vars(_parser(jobs(packages)).parse_args(arguments))
     job, folder, master = map(options.pop, ("job", "folder", "master"))
     output, file_format, rows = map(options.pop, ("output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("waitmark").setLevel(logging.INFO)
-    result = job(build_session(master), folder, **options)
-    if output:
-        WRITERS[file_format](result, output, job.__name__)
-    else:
+
+    builder = SparkSession.builder.appName(f"waitmark {job.__name__}").config(map=SETTINGS)
+    result = job((builder.master(master) if master else builder).getOrCreate(), folder, **options)
+    if not output:
         result.show(rows, truncate=False)
+    elif file_format == "csv":
+        result.write.options(**DIALECT).csv(f"{output}/{job.__name__}.csv", mode="overwrite")
+    else:
+        result.write.parquet(f"{output}/{job.__name__}.parquet", mode="overwrite")
 
 
 def _is_job(function: Callable) -> bool:
@@ -87,7 +92,7 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="store the result in this folder instead of printing it")
-        command.add_argument("--format", choices=WRITERS, default="parquet", help="format of the stored result")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the output")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default 50)")
     return parser
 

@@ -1,4 +1 @@
-"""Builders of Spark SQL expressions.
-
-They return text, so that one definition serves `selectExpr` and the published views alike.
-"""
+"""Column expressions that many jobs share: exact measures, and the rules for CSV cells."""

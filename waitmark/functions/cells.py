@@ -1,17 +1,24 @@
-"""How the text of a CSV cell becomes a typed value, and what can be wrong with it."""
+"""How CSV text splits into cells, how a cell becomes a typed value, and what can be wrong with it."""
 
 from __future__ import annotations
 
-from waitmark.functions.text import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from waitmark.schema import Field, Fixed, Flag, Kind, Text, Whole
 
 # Cell texts that stand for null.
-MISSING_SPELLINGS = ("", "NA", "N/A", "NaN", "NULL")
+MISSING_SPELLINGS = ["", "NA", "N/A", "NaN", "NULL"]
 
 # Spark's casts also take `1e3`, `.5` and `yes`, so spellings are matched before casting.
-NUMBER_PATTERN = r" *[+-]?[0-9]+(?:\.[0-9]+)? *"
-INTEGER_PATTERN = r" *[+-]?[0-9]+ *"
-BOOLEAN_PATTERN = r"(?i:true|false)"
+NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+INTEGER = r"\A *[+-]?[0-9]+ *\z"
+BOOLEAN = r"\A(?i:true|false)\z"
+
+# A quote opens a quoted cell only at the cell's start. The quantifiers are possessive, so that long
+# cells neither backtrack nor overflow the stack.
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+CELL = rf'(?:"{INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 MISSING_REQUIRED = "missing_required"
 NOT_CONVERTIBLE = "not_convertible"
@@ -21,79 +28,65 @@ CHECK_FAILED = "check_failed"
 TYPE_RULES = (MISSING_REQUIRED, NOT_CONVERTIBLE, OUT_OF_RANGE, TOO_LONG)
 
 
-def _matches(cell: str, pattern: str) -> str:
-    whole_text = literal(rf"\A{pattern}\z")
-    return f"({cell} RLIKE {whole_text})"
-
-
-def is_missing(cell: str) -> str:
-    # `IN` would be unrolled for every cell, making a table's generated code too long for the JVM to compile.
-    return f"({cell} IS NULL OR array_contains(array({literals(MISSING_SPELLINGS)}), {cell}))"
-
-
-def is_number(cell: str) -> str:
-    return _matches(cell, NUMBER_PATTERN)
-
-
-def is_integer(cell: str) -> str:
-    return _matches(cell, INTEGER_PATTERN)
+def split_cells(line: Column) -> Column:
+    """The cells of a line, however many there are, with their quoting removed and their text unchanged."""
 
+    def unquoted(cell: Column) -> Column:
+        inside = F.substring(cell, 2, F.length(cell) - 2)
+        return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-def is_boolean(cell: str) -> str:
-    return _matches(cell, BOOLEAN_PATTERN)
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL}),"))
+    return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ","))
 
 
-def filled(cell: str) -> str:
-    """The cell's text, or null if it is missing."""
-    return f"if({is_missing(cell)}, NULL, {cell})"
+def is_missing(cell: Column) -> Column:
+    # `isin` would be unrolled for every cell, making a table's generated code too long for the JVM to compile.
+    return cell.isNull() | F.array_contains(F.split(F.lit(",".join(MISSING_SPELLINGS)), ","), cell)
 
 
-def omitted_cell(field: Field) -> str:
+def omitted_cell(field: Field) -> Column:
     """The text to read when a file lacks the whole column: its default, or else null."""
-    return "CAST(NULL AS STRING)" if field.default is None else literal(str(field.default))
+    return F.lit(None if field.default is None else str(field.default)).cast("string")
 
 
-def convert(cell: str, kind: Kind) -> str:
+def convert(cell: Column, kind: Kind) -> Column:
     """The cell's value, or null if it is missing, unreadable or out of range.
 
     Numbers are rounded half away from zero to the column's scale. Text is never shortened.
     """
     match kind:
         case Text():
-            return filled(cell)
+            return F.when(~is_missing(cell), cell)
         case Flag():
-            return f"if({is_boolean(cell)}, CAST({cell} AS BOOLEAN), NULL)"
+            return F.when(cell.rlike(BOOLEAN), cell.cast("boolean"))
         case Fixed():
-            return f"if({is_number(cell)}, try_cast({cell} AS {kind.stored_type}), NULL)"
+            return F.when(cell.rlike(NUMBER), cell.try_cast(kind.stored_type))
         case Whole():
             # Most cells are a few bare digits, which need neither rounding nor a range check.
-            surely_fits = _matches(cell, f"[0-9]{{1,{len(str(2 ** (kind.bits - 1))) - 1}}}")
-            rounded = f"try_cast(try_cast({cell} AS DECIMAL(19,0)) AS {kind.sql_type})"
-            plain = f"CAST({cell} AS {kind.stored_type})"
-            return f"CASE WHEN {surely_fits} THEN {plain} WHEN {is_number(cell)} THEN {rounded} END"
+            surely_fits = cell.rlike(rf"\A[0-9]{{1,{len(str(2 ** (kind.bits - 1))) - 1}}}\z")
+            rounded = cell.try_cast("decimal(19,0)").try_cast(kind.sql_type)
+            return F.when(surely_fits, cell.cast(kind.stored_type)).when(cell.rlike(NUMBER), rounded)
 
 
-def convert_ignoring_range(cell: str, kind: Kind) -> str:
-    """Like `convert`, but a number of any length keeps its sign and stays comparable."""
-    if isinstance(kind, Text | Flag):
-        return convert(cell, kind)
-    scale = kind.scale if isinstance(kind, Fixed) else 0
-    rounded = f"CAST(try_cast({cell} AS DECIMAL(38,{scale})) AS DOUBLE)"
-    return f"if({is_number(cell)}, coalesce({rounded}, try_cast({cell} AS DOUBLE)), NULL)"
+def fails_check(field: Field, value: Column) -> Column:
+    """Whether a value of a checked column lies outside its limits. Null for a null value."""
+    if field.allowed:
+        return ~value.isin(*field.allowed)
+    return value < field.minimum if field.maximum is None else ~value.between(field.minimum, field.maximum)
 
 
-def broken_rule(field: Field, value: str, cell: str | None = None) -> str:
+def broken_rule(field: Field, value: Column, cell: Column | None = None) -> Column:
     """The name of the first rule that a value breaks, or null if it is sound.
 
     Give the `cell` that the value was converted from to tell a failed conversion from a null.
     """
-    if_null = f"'{MISSING_REQUIRED}'" if field.required else "string(NULL)"
-    if cell and not isinstance(field.kind, Text):
-        is_readable = "false" if isinstance(field.kind, Flag) else is_number(cell)
-        if_null = f"if({is_missing(cell)}, {if_null}, if({is_readable}, '{OUT_OF_RANGE}', '{NOT_CONVERTIBLE}'))"
-    branches = [f"WHEN {value} IS NULL THEN {if_null}"]
+    if_null = MISSING_REQUIRED if field.required else F.lit(None).cast("string")
+    if cell is not None and not isinstance(field.kind, Text):
+        if_null = F.when(is_missing(cell), if_null)
+        if not isinstance(field.kind, Flag):
+            if_null = if_null.when(cell.rlike(NUMBER), OUT_OF_RANGE)
+        if_null = if_null.otherwise(NOT_CONVERTIBLE)
+    rule = F.when(value.isNull(), if_null)
     if isinstance(field.kind, Text):
-        branches.append(f"WHEN length({value}) > {field.kind.length} THEN '{TOO_LONG}'")
-    if field.check:
-        branches.append(f"WHEN NOT ({field.check.format(value)}) THEN '{CHECK_FAILED}'")
-    return f"CASE {' '.join(branches)} END"
+        rule = rule.when(F.length(value) > field.kind.length, TOO_LONG)
+    return rule.when(fails_check(field, value), CHECK_FAILED) if field.check else rule

@@ -1,58 +1,41 @@
-"""The validated load: landing files become typed tables in which every constraint holds.
+"""From landing files to tables: the validated load, and a quick one that takes the files as they are.
 
-A row that breaks a rule is *rejected* and kept in `quarantine/<table>.parquet` with its line and
-the reason. A sound row whose key an earlier loaded row holds is *skipped*. A load replaces the
-tables it writes, so running it again, even after a stop, ends with the same tables.
+In the validated load, a row that breaks a rule is *rejected* and kept in `quarantine/<table>.parquet` with
+its line and the reason. A sound row whose key an earlier loaded row holds is *skipped*. Stored tables are
+replaced only once all new ones are complete, so a load that fails or is stopped leaves them as they were.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waitmark.functions.cells import BOOLEAN, INTEGER, NUMBER, is_missing
 from waitmark.ingest.validation import validate_lines
-from waitmark.operators.conflicts import skip_conflicts
-from waitmark.operators.frames import run_each, union_all
-from waitmark.schema import DIMENSIONS, FACTS, FINANCIALS, HOSPITALS, TABLES, WAITS, Table
-from waitmark.sources.catalog import analyze_tables, create_namespace, create_star_schema
-from waitmark.sources.files import Location, no_rows, table_path, write_table
-from waitmark.sources.landing import LINE_NO, Landing, LandingSource, open_landing
-from waitmark.sources.star import Star
-from waitmark.sources.workspace import cached, output_folder
+from waitmark.reporting.catalog import create_namespace, create_star_schema
+from waitmark.schema import CODE_LISTS, FINANCIALS, HOSPITALS, TABLES, WAITS, Table
+from waitmark.sources.csv_files import find_landing, read_landing
+from waitmark.sources.storage import Change, Location, materialize, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
+SHAPE_SCHEMA = "table_name string, status string, row_count bigint, column_count int, null_cells bigint"
+
 
 class RejectedRows(Exception):
     """A strict load met rows that break a rule."""
 
 
-@dataclass(frozen=True)
-class Loaded:
-    """The outcome of loading one table."""
-
-    table: Table
-    rows_read: int
-    rows_rejected: int
-    stored: DataFrame
-
-    def report(self) -> DataFrame:
-        return self.stored.selectExpr(
-            f"'{self.table.name}' AS table_name",
-            f"{self.rows_read}L AS rows_read",
-            f"{self.rows_rejected}L AS rows_rejected",
-            f"{self.rows_read - self.rows_rejected}L - count(*) AS rows_skipped",
-            "count(*) AS rows_loaded",
-        )
-
-
 def load_star(
     spark: SparkSession,
-    landing: LandingSource,
+    landing: str,
     *,
     namespace: str,
     target: str | None = None,
@@ -61,83 +44,183 @@ def load_star(
 ) -> DataFrame:
     """Build the warehouse in a catalog namespace, and report what became of each table's rows.
 
-    The files go to `target`, or else to the namespace's folder. In a `strict` load the first table
-    with a rejected row stays empty, as do the tables after it, and `RejectedRows` is raised.
-    `analyze` ends the load by gathering statistics for the optimizer.
+    The files go to `target`, or else to the namespace's folder. A `strict` load raises `RejectedRows` for the
+    first table with a rejected row, and changes no table. `analyze` gathers statistics for the optimizer.
     """
-    files = _require_files(open_landing(spark, landing), TABLES)
     folder = create_namespace(spark, namespace, target)
-    _empty(spark, folder, TABLES)
+    counts = load_tables(spark, landing, folder, TABLES, strict=strict)
     create_star_schema(spark, namespace, folder)
-    try:
-        outcomes = _fill(spark, files, folder, TABLES, strict)
-    finally:
-        for table in TABLES:
-            spark.catalog.refreshTable(f"{namespace}.{table.name}")
-    if analyze:
-        analyze_tables(spark, namespace)
-    return union_all(outcome.report() for outcome in outcomes)
+
+    reports = []
+    for table, (read, rejected) in counts.items():
+        if analyze:
+            spark.sql(f"ANALYZE TABLE {namespace}.{table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        reports.append(
+            spark.table(f"{namespace}.{table.name}").select(
+                F.lit(table.name).alias("table_name"),
+                F.lit(read).cast("long").alias("rows_read"),
+                F.lit(rejected).cast("long").alias("rows_rejected"),
+                (read - rejected - F.count("*")).alias("rows_skipped"),
+                F.count("*").alias("rows_loaded"),
+            )
+        )
+    return reduce(DataFrame.union, reports)
 
 
-def load_hospitals(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:
+def load_hospitals(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
     """Load the hospitals, keeping the first sound row of each id, and return the stored table."""
-    return _load_with_parents(spark, landing, HOSPITALS, target)
+    target = target or new_folder(spark, "warehouse")
+    load_tables(spark, landing, target, [HOSPITALS])
+    return spark.read.schema(HOSPITALS.schema).parquet(f"{target}/dim_hospitals.parquet")
 
 
-def load_wait_times(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:
-    """Load the wait records, after the three dimensions they refer to, and return the stored table."""
-    return _load_with_parents(spark, landing, WAITS, target)
+def load_wait_times(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
+    """Load the wait records that refer to loadable rows of the dimension files, and return the stored table."""
+    target = target or new_folder(spark, "warehouse")
+    load_tables(spark, landing, target, [WAITS])
+    return spark.read.schema(WAITS.schema).parquet(f"{target}/fact_wait_times.parquet")
 
 
-def load_financials(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:
-    """Load the finances, after the hospitals and periods they refer to, and return the stored table."""
-    return _load_with_parents(spark, landing, FINANCIALS, target)
+def load_financials(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
+    """Load the finances that refer to loadable hospitals and periods, and return the stored table."""
+    target = target or new_folder(spark, "warehouse")
+    load_tables(spark, landing, target, [FINANCIALS])
+    return spark.read.schema(FINANCIALS.schema).parquet(f"{target}/fact_financials.parquet")
 
 
 def load_tables(
-    spark: SparkSession, landing: LandingSource, folder: str, tables: Sequence[Table] = TABLES, strict: bool = False
-) -> list[Loaded]:
-    """Load tables into a folder, without a catalog. A dimension that is not among them must be there already."""
-    files = _require_files(open_landing(spark, landing), tables)
-    _empty(spark, folder, tables)
-    return _fill(spark, files, folder, tables, strict)
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    tables: Sequence[Table],
+    *,
+    stored: Sequence[Table] = (),
+    strict: bool = False,
+) -> dict[Table, tuple[int, int]]:
+    """Replace these tables and their quarantines, and nothing else. Returns the rows read and rejected of each.
 
+    References are checked against the `stored` dimensions as they lie in the target. For the other dimensions
+    the landing files decide, whether they are among the tables to replace or not.
+    """
+    referred = {parent for table in tables for parent in table.parents}
+
+    def load(table: Table) -> tuple[DataFrame, tuple[int, int]]:
+        if table in stored:
+            return spark.read.schema(table.schema).parquet(f"{target}/{table.name}.parquet"), (0, 0)
+        lines = read_landing(spark, landing, table)
+        parents = {parent: loads[parent].result()[0] for parent in table.parents}
+        judged = materialize(validate_lines(lines, table, parents))
+        rows = skip_conflicts(judged.where(F.col("reason").isNull()), table)
+        if table not in tables:
+            return materialize(rows.select(table.id)), (0, 0)
+
+        read, rejected = judged.agg(F.count("*"), F.count("reason")).first()
+        log.info("%s: read %d rows and rejected %d", table.name, read, rejected)
+        quarantine = f"{target}/quarantine/{table.name}.parquet"
+        bad_lines = judged.where(F.col("reason").isNotNull()).select("line_no", "reason", "cells.*")
+        bad_lines.write.parquet(quarantine, mode="overwrite")
+        if strict and rejected:
+            raise RejectedRows(f"{table.name} has {rejected} bad rows; see {quarantine}")
+        draft = change.draft(f"{table.name}.parquet")
+        rows.write.parquet(draft)
+        return spark.read.schema(table.schema).parquet(draft), (read, rejected)
 
-def _load_with_parents(spark: SparkSession, landing: LandingSource, table: Table, target: str | None) -> DataFrame:
-    return load_tables(spark, landing, output_folder(spark, target, "warehouse"), [*table.parents, table])[-1].stored
+    # All files are read side by side, and a fact table then waits for its dimensions.
+    loads = {}
+    with Change(spark, target) as change, scratch_scope(), ThreadPoolExecutor(len(TABLES)) as pool:
+        for table in (table for table in TABLES if table in tables or table in referred):
+            loads[table] = pool.submit(copy_context().run, load, table)
+        return {table: loads[table].result()[1] for table in tables}
 
 
-def _require_files(landing: Landing, tables: Sequence[Table]) -> Landing:
-    if absent := [table.name for table in tables if not landing.has(table)]:
-        raise FileNotFoundError(f"No landing file for {', '.join(absent)}")
-    return landing
+def skip_conflicts(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows kept by inserting them in the order of `line_no` and skipping any whose key is taken.
 
+    The choice is an aggregate, so each task sends on one candidate per key however often the key repeats.
+    """
+    row = F.struct("line_no", *table.columns)
+    firsts = rows.groupBy(*table.primary_key, *table.unique).agg(F.min_by(row, "line_no").alias("row"))
+    if table not in CODE_LISTS:
+        return firsts.select("row.*").drop("line_no")
 
-def _empty(spark: SparkSession, folder: str, tables: Sequence[Table]) -> None:
-    """Done before any table is filled, so that a load that stops never leaves old facts beside new dimensions."""
-    for table in reversed(tables):
-        location = Location(spark, table_path(folder, table.name))
-        if location.holds_data():
-            write_table(no_rows(spark, table.schema), folder, table.name)
-        else:
-            location.create_folder()
+    # A code list has a second key, and a row that is skipped for one must not block a later row on the other.
+    # That is inherently sequential, but the lists have a few dozen entries at any scale.
+    def insert(kept: Column, candidate: Column) -> Column:
+        taken = reduce(or_, (F.array_contains(kept[column], candidate[column]) for (column,) in table.keys))
+        return F.when(taken, kept).otherwise(F.array_append(kept, candidate))
 
+    in_order = firsts.agg(F.sort_array(F.collect_list("row")).alias("candidates"))
+    inserted = F.aggregate("candidates", F.slice("candidates", 1, 0), insert)
+    return in_order.select(F.inline(inserted)).drop("line_no")
 
-def _fill(spark: SparkSession, landing: Landing, folder: str, tables: Sequence[Table], strict: bool) -> list[Loaded]:
-    """Load the dimensions side by side and then the facts. A strict load goes one by one, so that it can stop."""
-    waves = [[table] for table in TABLES] if strict else [DIMENSIONS, FACTS]
-    load = partial(_load_table, spark, landing, folder, strict=strict)
-    return [loaded for wave in waves for loaded in run_each(spark, load, [table for table in wave if table in tables])]
 
+def csv_scan_inferred(spark: SparkSession, landing: str) -> DataFrame:
+    """Report each landing column's type, and offer each file so typed as the view `<landing name>_typed`."""
 
-def _load_table(spark: SparkSession, landing: Landing, folder: str, table: Table, strict: bool) -> Loaded:
-    quarantine = f"{folder}/quarantine"
-    with cached(validate_lines(landing.lines(table), table, Star.from_parquet(spark, folder))) as judged:
-        read, rejected = judged.selectExpr("count(*)", "count(reason)").first()
-        write_table(judged.where("reason IS NOT NULL").selectExpr(LINE_NO, "reason", "cells.*"), quarantine, table.name)
-        if strict and rejected:
-            raise RejectedRows(f"{table.name} has {rejected} bad rows; see {table_path(quarantine, table.name)}")
-        sound = judged.where("reason IS NULL").drop("reason", "cells")
-        stored = write_table(skip_conflicts(sound, table.keys, LINE_NO).drop(LINE_NO), folder, table.name)
-    log.info("%s: read %d rows and rejected %d", table.name, read, rejected)
-    return Loaded(table, read, rejected, stored)
+    def scan(table: Table) -> DataFrame:
+        typed, report = infer_types(read_landing(spark, landing, table, own_columns=True))
+        typed.createOrReplaceTempView(f"{table.landing_name}_typed")
+        return report.select(F.lit(table.landing_name).alias("table_name"), "*")
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        return reduce(DataFrame.union, pool.map(scan, TABLES))
+
+
+def replace_tables(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
+    """Replace each table's rows and columns with those of its landing file, unchecked, and report its shape.
+
+    A table whose file is absent is left as it is and reported as skipped.
+    """
+    target = target or new_folder(spark, "unchecked")
+    delivered = [table for table in TABLES if find_landing(spark, landing, table)]
+
+    def replace(table: Table) -> None:
+        with scratch_scope():
+            typed, _ = infer_types(read_landing(spark, landing, table, own_columns=True))
+            typed.write.parquet(change.draft(f"{table.name}.parquet"))
+
+    with Change(spark, target) as change, ThreadPoolExecutor(len(TABLES)) as pool:
+        list(pool.map(replace, delivered))
+
+    shapes = []
+    for table in (table for table in TABLES if Location(spark, f"{target}/{table.name}.parquet").holds_data()):
+        stored = spark.read.parquet(f"{target}/{table.name}.parquet")
+        positions = [f"column_{at}" for at in range(len(stored.columns))]
+        shapes.append(
+            stored.toDF(*positions).select(
+                F.lit(table.name).alias("table_name"),
+                F.lit("replaced" if table in delivered else "skipped").alias("status"),
+                F.count("*").alias("row_count"),
+                F.lit(len(positions)).alias("column_count"),
+                sum(F.count_if(F.isnull(column)) for column in positions).alias("null_cells"),
+            )
+        )
+    return reduce(DataFrame.union, shapes) if shapes else spark.createDataFrame([], SHAPE_SCHEMA)
+
+
+def infer_types(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Text columns cast to the narrowest types that fit every filled cell, and a row on each with the evidence.
+
+    Only missing cells become null. Spark's own inference would read `1e3` as a number and `NA` as text.
+    """
+    names = cells.columns
+    # A header may hold any character, so the columns go by their positions meanwhile.
+    cells = cells.toDF(*(f"column_{at}" for at in range(len(names))))
+    filled = {name: F.when(~is_missing(cells[at]), cells[at]) for at, name in enumerate(names)}
+
+    def evidence(name: str, cell: Column) -> Column:
+        count, numbers = F.count(filled[name]), F.count_if(cell.rlike(NUMBER))
+        inferred = (
+            F.when(count == 0, "empty")
+            .when(count == F.count_if(cell.rlike(BOOLEAN)), "boolean")
+            .when(count == F.count(F.when(cell.rlike(INTEGER), cell.try_cast("long"))), "bigint")
+            .when(count == numbers, "double")
+            .otherwise("string")
+        )
+        counts = count.alias("filled_cells"), numbers.alias("number_cells")
+        return F.struct(F.lit(name).alias("column_name"), inferred.alias("inferred_type"), *counts)
+
+    columns = F.array(*(evidence(name, cells[at]) for at, name in enumerate(names)))
+    report = materialize(cells.agg(columns.alias("columns")).select(F.inline("columns")))
+    types = {row.column_name: row.inferred_type.replace("empty", "string") for row in report.collect()}
+    return cells.select(*(filled[name].cast(types[name]).alias(name) for name in names)), report

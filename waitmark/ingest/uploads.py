@@ -3,119 +3,99 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waitmark.functions.cells import is_missing, omitted_cell
-from waitmark.functions.csv_text import split_cells, split_lines
-from waitmark.functions.text import exprs, literals
-from waitmark.ingest.validation import cell, convert_cells, line_faults, reason
-from waitmark.operators.joins import lookup
-from waitmark.operators.sizing import spread
+from waitmark.functions.cells import CELL, is_missing, omitted_cell, split_cells
+from waitmark.ingest.validation import convert_cells, line_faults, reason
+from waitmark.operators.skew import skew_join, spread
 from waitmark.schema import WAITS
-from waitmark.sources.files import table_path
-from waitmark.sources.journal import Journal
-from waitmark.sources.landing import SURPLUS
-from waitmark.sources.workspace import cached, output_folder
+from waitmark.sources.storage import Change, Location, materialize, new_folder, scratch_scope
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, content string"
-VERDICT_SCHEMA = (
-    "file_id bigint, data_rows bigint, bad_rows bigint, first_bad_row int, status string, rows_staged bigint, "
-    "reason string"
-)
-STAGED_SCHEMA = f"file_id bigint, row_no int, {WAITS.schema}"
+BYTE_ORDER_MARK = "﻿"
 
+# A line break inside quotes ends no line.
+LINE = rf"({CELL}(?:,{CELL})*+)(?:\r?\n|\z)"
 
-def _read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(spark.read.schema(UPLOAD_SCHEMA).parquet(table_path(folder, "wait_files")))
 
+def read_wait_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's uploads as one typed table, matched by each file's own header.
 
-def _converted_lines(files: DataFrame) -> DataFrame:
-    """One row per data line. A file without any has one row whose `row_no` is null."""
-    headed = files.selectExpr("file_id", f"{split_lines('content')} AS lines").selectExpr(
-        "file_id", f"{split_cells('get(lines, 0)')} AS header", "slice(lines, 2, size(lines)) AS lines"
-    )
-    described = headed.selectExpr(
-        "file_id",
-        "lines",
-        "size(header) AS width",
-        f"get(array_except(header, array({literals(WAITS.columns)})), 0) AS unknown_column",
-        *(f"int(array_position(header, '{column}')) AS {column}_at" for column in WAITS.columns),
-    )
-    split = described.selectExpr("*", "posexplode_outer(lines) AS (index, line)").selectExpr(
-        "*", f"{split_cells('line')} AS cells"
-    )
-    by_name = [
-        f"if({field.name}_at = 0, {omitted_cell(field)}, get(cells, {field.name}_at - 1)) AS {field.name}"
-        for field in WAITS.fields
-    ]
-    about_line = ("file_id", "index + 1 AS row_no", "unknown_column", f"size(cells) > width AS {SURPLUS}")
-    return convert_cells(split.selectExpr(*about_line, *by_name), WAITS)
-
-
-def parse_uploads(files: DataFrame) -> DataFrame:
-    """Every data line as a typed record. A cell that does not convert is null and counts in `bad_cells`."""
-    bad_cells = " + ".join(f"int({column} IS NULL AND NOT {is_missing(cell(column))})" for column in WAITS.columns)
-    lines = _converted_lines(files).where("row_no IS NOT NULL")
-    return lines.selectExpr("file_id", "row_no", *WAITS.columns, f"{bad_cells} AS bad_cells")
-
-
-class UploadStaging:
-    """A staging table that takes each uploaded file whole or not at all, and each file only once."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._journal = Journal(spark, folder)
+    An omitted column takes its default, and unknown columns and surplus cells are ignored. A cell that does
+    not convert is null and counts in `bad_cells`.
+    """
+    files = spark.read.schema(UPLOAD_SCHEMA).parquet(f"{folder}/wait_files.parquet")
+    bad_cells = sum((F.isnull(column) & ~is_missing(F.col(f"{column}_cell"))).cast("int") for column in WAITS.columns)
+    lines = parse_uploads(spread(files)).where(F.col("row_no").isNotNull())
+    return lines.select("file_id", "row_no", *WAITS.columns, bad_cells.alias("bad_cells"))
 
-    def verdicts(self) -> DataFrame:
-        """What became of every file seen so far, with the `reason` for each refusal."""
-        return self._journal.history("verdicts", VERDICT_SCHEMA)
 
-    def records(self) -> DataFrame:
-        return self._journal.history("records", STAGED_SCHEMA)
+def load_wait_files_atomic(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+    """Stage a folder's uploads and report on each. One bad line or unknown column refuses its whole file.
 
-    def load(self, files: DataFrame) -> None:
-        """Validate the files not seen before. Their verdicts and their records become visible together."""
-        unseen = files.join(self.verdicts(), "file_id", "left_anti")
-        step = self._journal.begin()
-        with cached(_converted_lines(unseen)) as lines:
-            verdicts = step.write("verdicts", _verdicts(lines))
-            committed = verdicts.where("status = 'committed'").select("file_id")
-            records = lines.selectExpr("file_id", "row_no", *WAITS.columns)
-            step.write("records", lookup(records, committed, "file_id", "left_semi"))
-        self._journal.commit(step)
+    Records go to `staged_waits.parquet`, and what became of each file, with the `reason` for a refusal, to
+    `upload_verdicts.parquet`. The two grow together, and a file that has a verdict is not looked at again.
+    """
+    files = spread(spark.read.schema(UPLOAD_SCHEMA).parquet(f"{folder}/wait_files.parquet"))
+    target = target or new_folder(spark, "staging")
+    stored_verdicts = f"{target}/upload_verdicts.parquet"
+
+    bad_row_no = F.when(F.col("fault").isNotNull(), F.col("row_no"))
+    is_empty, is_sound = F.col("data_rows") == 0, F.col("reason").isNull()
+    objection = F.coalesce(
+        F.concat(F.lit("unknown column: "), "unknown_column"),
+        F.concat(F.lit("row "), "first_bad_row", F.lit(": "), "first_fault"),
+    )
+    with Change(spark, target) as change, scratch_scope():
+        if Location(spark, stored_verdicts).exists():
+            files = files.join(spark.read.parquet(stored_verdicts), "file_id", "left_anti")
+        judged = parse_uploads(files).withColumn("fault", reason(line_faults(WAITS)))
+        lines = materialize(judged.select("file_id", "row_no", *WAITS.columns, "unknown_column", "fault"))
+
+        new_verdicts = change.draft("upload_verdicts.parquet", replacing=[])
+        (
+            lines.groupBy("file_id", "unknown_column")
+            .agg(
+                F.count("row_no").alias("data_rows"),
+                F.count(bad_row_no).alias("bad_rows"),
+                F.min(bad_row_no).alias("first_bad_row"),
+                F.min_by("fault", bad_row_no).alias("first_fault"),
+            )
+            .withColumn("reason", F.when(~is_empty, objection))
+            .withColumn("status", F.when(is_empty, "empty").when(is_sound, "committed").otherwise("refused"))
+            .withColumn("rows_staged", F.when(is_sound, F.col("data_rows")).otherwise(0))
+            .drop("unknown_column", "first_fault")
+            .write.parquet(new_verdicts)
+        )
+        committed = spark.read.parquet(new_verdicts).where(F.col("status") == "committed").select("file_id")
+        records = skew_join(lines.drop("unknown_column", "fault"), committed, "file_id", "left_semi", salt="row_no")
+        records.write.parquet(change.draft("staged_waits.parquet", replacing=[]))
+    return spark.read.parquet(stored_verdicts).drop("reason")
 
 
-def _verdicts(lines: DataFrame) -> DataFrame:
-    bad_row_no = "if(reason IS NULL, NULL, row_no)"
-    judged = lines.selectExpr("*", f"{reason(line_faults(WAITS))} AS reason")
-    tallies = judged.groupBy("file_id", "unknown_column").agg(
-        *exprs(
-            "count(row_no) AS data_rows",
-            f"count({bad_row_no}) AS bad_rows",
-            f"min({bad_row_no}) AS first_bad_row",
-            f"min_by(reason, {bad_row_no}) AS first_fault",
+def parse_uploads(files: DataFrame) -> DataFrame:
+    """One row of `convert_cells` per data line. A file without any has one row whose `row_no` is null."""
+    content = F.col("content")
+    body = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    headed = files.select("file_id", F.array_remove(F.regexp_extract_all(body, F.lit(LINE)), "").alias("lines")).select(
+        "file_id", split_cells(F.get("lines", 0)).alias("header"), F.slice("lines", 2, F.size("lines")).alias("lines")
+    )
+    # What the header says is worked out once per file, before its lines are laid out.
+    lines = (
+        headed.select(
+            "file_id",
+            "lines",
+            F.size("header").alias("width"),
+            F.get(F.array_except("header", F.lit(WAITS.columns)), 0).alias("unknown_column"),
+            *(F.array_position("header", column).cast("int").alias(f"{column}_at") for column in WAITS.columns),
         )
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .withColumn("cells", split_cells(F.col("line")))
     )
-    objection = "coalesce('unknown column: ' || unknown_column, 'row ' || first_bad_row || ': ' || first_fault)"
-    return tallies.selectExpr("*", f"if(data_rows = 0, NULL, {objection}) AS reason").selectExpr(
-        "file_id",
-        "data_rows",
-        "bad_rows",
-        "first_bad_row",
-        "CASE WHEN data_rows = 0 THEN 'empty' WHEN reason IS NULL THEN 'committed' ELSE 'refused' END AS status",
-        "if(reason IS NULL, data_rows, 0) AS rows_staged",
-        "reason",
+    positions = {field: F.col(f"{field.name}_at") for field in WAITS.fields}
+    cells = (
+        F.when(at == 0, omitted_cell(field)).otherwise(F.get("cells", at - 1)).alias(field.name)
+        for field, at in positions.items()
     )
-
-
-def read_wait_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's uploads as one typed table, matched by each file's own header.
-
-    An omitted column takes its default. Unknown columns and surplus cells are ignored.
-    """
-    return parse_uploads(_read_uploads(spark, folder))
-
-
-def load_wait_files_atomic(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
-    """Stage a folder's uploads and report on each. One bad line or unknown column refuses its whole file."""
-    staging = UploadStaging(spark, output_folder(spark, target, "staging"))
-    staging.load(_read_uploads(spark, folder))
-    return staging.verdicts().drop("reason")
+    row_no, surplus = (F.col("index") + 1).alias("row_no"), (F.size("cells") > F.col("width")).alias("surplus_cells")
+    return convert_cells(lines.select("file_id", row_no, "unknown_column", surplus, *cells), WAITS)

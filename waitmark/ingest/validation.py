@@ -6,65 +6,55 @@ verdict is a column, `reason`: null for a sound row, or else all of its faults a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from waitmark.functions.cells import broken_rule, convert
-from waitmark.operators.joins import flag_unknown
-from waitmark.schema import CODE_LISTS, Table
-from waitmark.sources.landing import LINE_NO, SURPLUS
-from waitmark.sources.star import Star
-
-UNKNOWN_REFERENCE = "unknown_reference"
-
-
-def cell(column: str) -> str:
-    """Where `convert_cells` keeps the text that a column was converted from."""
-    return f"{column}_cell"
+from waitmark.operators.skew import flag_unknown
+from waitmark.schema import CODE_LISTS, WAITS, Table
 
 
 def convert_cells(lines: DataFrame, table: Table) -> DataFrame:
-    """Give the table's columns their declared types, keeping their text and all other columns."""
-    return lines.selectExpr(
-        *(column for column in lines.columns if column not in table.columns),
-        *(f"{convert(field.name, field.kind)} AS {field.name}" for field in table.fields),
-        *(f"{column} AS {cell(column)}" for column in table.columns),
-    )
-
-
-def cell_faults(table: Table) -> dict[str, str]:
-    """For each column of `convert_cells`, the rule that its cell breaks, if any."""
-    return {field.name: broken_rule(field, field.name, cell(field.name)) for field in table.fields}
+    """Give the table's columns their declared types, keeping the text of each as `<column>_cell`."""
+    texts = {f"{column}_cell": F.col(column) for column in table.columns}
+    return lines.withColumns(texts | {field.name: convert(F.col(field.name), field.kind) for field in table.fields})
 
 
-def line_faults(table: Table) -> dict[str, str]:
-    """The cells' faults, and the fault of having more cells than the header."""
-    return {"line": f"if({SURPLUS}, '{SURPLUS}', NULL)", **cell_faults(table)}
+def line_faults(table: Table) -> dict[str, Column]:
+    """After `convert_cells`: the rule that a line breaks by its length, and that each cell breaks, or null."""
+    cells = {field.name: broken_rule(field, F.col(field.name), F.col(f"{field.name}_cell")) for field in table.fields}
+    return {"line": F.when(F.col("surplus_cells"), "surplus_cells"), **cells}
 
 
-def reason(faults: Mapping[str, str]) -> str:
+def reason(faults: Mapping[str, Column]) -> Column:
     """The faults that are not null as one text, or null if there are none."""
-    listed = ", ".join(f"'{subject}: ' || {rule}" for subject, rule in faults.items())
-    return f"nullif(concat_ws('; ', {listed}), '')"
+    named = (F.concat(F.lit(f"{subject}: "), rule) for subject, rule in faults.items())
+    return F.nullif(F.concat_ws("; ", *named), F.lit(""))
 
 
-def validate_lines(lines: DataFrame, table: Table, loaded: Star) -> DataFrame:
+def validate_lines(lines: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """Landing lines as typed rows with a `reason`. Rejected ones also keep their original `cells`."""
-    judged = _judge(convert_cells(lines, table), table, loaded, line_faults(table), keep=["*"])
-    cells = ", ".join(f"{cell(column)} AS {column}" for column in table.columns)
-    return judged.selectExpr(LINE_NO, *table.columns, "reason", f"if(reason IS NULL, NULL, struct({cells})) AS cells")
+    judged = _judge(convert_cells(lines, table), line_faults(table), parents, salt="line_no")
+    cells = F.struct(*(F.col(f"{column}_cell").alias(column) for column in table.columns))
+    return judged.select("line_no", *table.columns, "reason", F.when(F.col("reason").isNotNull(), cells).alias("cells"))
 
 
-def validate_records(records: DataFrame, table: Table, star: Star) -> DataFrame:
-    """Rows that already have the table's types, with a `reason` added."""
-    faults = {field.name: broken_rule(field, field.name) for field in table.fields}
-    return _judge(records, table, star, faults, keep=records.columns)
+def validate_submissions(submissions: DataFrame, warehouse: str) -> DataFrame:
+    """Submitted wait records, which are typed already, with a `reason`. They refer to the warehouse's dimensions."""
+    spark = submissions.sparkSession
+    parents = {
+        parent: spark.read.schema(parent.schema).parquet(f"{warehouse}/{parent.name}.parquet")
+        for parent in WAITS.parents
+    }
+    faults = {field.name: broken_rule(field, F.col(field.name)) for field in WAITS.fields}
+    return _judge(submissions, faults, parents, salt="submission_id").select(*submissions.columns, "reason")
 
 
-def _judge(rows: DataFrame, table: Table, star: Star, faults: dict[str, str], keep: Sequence[str]) -> DataFrame:
-    for parent in table.parents:
+def _judge(rows: DataFrame, faults: dict[str, Column], parents: Mapping[Table, DataFrame], salt: str) -> DataFrame:
+    for parent, known in parents.items():
         flag = f"{parent.id}_unknown"
-        rows = flag_unknown(rows, star.table(parent), parent.id, flag, grows=parent not in CODE_LISTS)
-        faults = faults | {parent.id: f"if({flag}, '{UNKNOWN_REFERENCE}', {faults[parent.id]})"}
-    return rows.selectExpr(*keep, f"{reason(faults)} AS reason")
+        rows = flag_unknown(rows, known, parent.id, flag, salt=salt, grows=parent not in CODE_LISTS)
+        faults[parent.id] = F.when(F.col(flag), "unknown_reference").otherwise(faults[parent.id])
+    return rows.withColumn("reason", reason(faults))

@@ -1 +1 @@
-"""Reusable DataFrame operators that stay balanced when one key holds much of the data."""
+"""Distributed algorithms that several jobs need: joins under skew, positions and exact quantiles."""

@@ -1,137 +1,196 @@
-"""What a load would object to in the landing files, found without loading them."""
+"""Finding faults: what a load would object to in the landing files, and what no constraint rules out once loaded."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waitmark.functions.cells import TYPE_RULES, convert, convert_ignoring_range
-from waitmark.functions.text import exprs, literal, literals
-from waitmark.ingest.validation import cell, cell_faults, convert_cells
-from waitmark.operators.frames import run_each, union_all
-from waitmark.operators.joins import flag_unknown
-from waitmark.schema import CODE_LISTS, FACTS, TABLES, Table, Text
-from waitmark.sources.files import write_table
-from waitmark.sources.landing import LINE_NO, LandingSource, open_landing
-from waitmark.sources.workspace import output_folder
+from waitmark.functions.cells import NUMBER, TYPE_RULES, convert, fails_check
+from waitmark.ingest.validation import convert_cells, line_faults
+from waitmark.operators.skew import flag_unknown
+from waitmark.schema import CODE_LISTS, FACTS, HOSPITALS, PERIODS, TABLES, WAITS, Field, Fixed, Table, Text
+from waitmark.sources.csv_files import read_landing
+from waitmark.sources.storage import new_folder
 
+COLUMN = ["table_name", "column_name"]
 
-def check_required_and_types(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:
+
+def check_required_and_types(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
     """For each landing column, how many cells are missing though required, unreadable, out of range or too long.
 
     The cells themselves are stored as `type_violations`, each with its line, column and rule.
     """
-    files = _open(spark, landing, TABLES)
-    offences = union_all(
-        _offences(
-            convert_cells(lines, table),
-            table,
-            {column: (cell(column), rule) for column, rule in cell_faults(table).items()},
-        )
-        for table, lines in files.items()
-    )
-    stored = write_table(
-        offences.where(f"rule IN ({literals(TYPE_RULES)})"), output_folder(spark, target, "checks"), "type_violations"
-    )
-    counts = [f"count_if(rule = '{rule}') AS {rule}" for rule in TYPE_RULES]
-    return _tally(files, {table: table.columns for table in files}, stored, counts).fillna(0, list(TYPE_RULES))
+
+    def inspect(table: Table) -> tuple[DataFrame, DataFrame]:
+        faults = line_faults(table)
+        cells = {column: (F.col(f"{column}_cell"), faults[column]) for column in table.columns}
+        return _checked_and_offending(convert_cells(read_landing(spark, landing, table), table), table, cells)
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        checked, offences = (reduce(DataFrame.union, parts) for parts in zip(*pool.map(inspect, TABLES)))
+    path = f"{target or new_folder(spark, 'checks')}/type_violations.parquet"
+    offences.where(F.col("rule").isin(*TYPE_RULES)).write.parquet(path, mode="overwrite")
+
+    counts = [F.count_if(F.col("rule") == rule).alias(rule) for rule in TYPE_RULES]
+    return checked.join(spark.read.parquet(path).groupBy(COLUMN).agg(*counts), COLUMN, "left").fillna(0)
 
 
-def check_domains(spark: SparkSession, landing: LandingSource, *, target: str | None = None) -> DataFrame:
+def check_domains(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
     """For each value check, how many landing rows break it and where the first one is.
 
     Missing and unreadable cells pass, as they have no value. The rest are stored as `check_violations`.
     """
-    checked = {table: [field for field in table.fields if field.check] for table in TABLES}
-    files = _open(spark, landing, [table for table in TABLES if checked[table]])
-    offences = []
-    for table, lines in files.items():
-        rules = {}
-        for field in checked[table]:
-            holds = field.check.format(convert_ignoring_range(field.name, field.kind))
-            rules[field.name] = (field.name, f"if(NOT ({holds}), {literal(field.check.format(field.name))}, NULL)")
-        offences.append(_offences(lines, table, rules))
-    stored = write_table(union_all(offences), output_folder(spark, target, "checks"), "check_violations")
-    columns = {table: [field.name for field in checked[table]] for table in files}
-    counts = ["count(*) AS violations", f"min({LINE_NO}) AS first_line_no"]
-    return _tally(files, columns, stored, counts).fillna(0, "violations")
-
-
-def check_unique_keys(spark: SparkSession, landing: LandingSource) -> DataFrame:
+
+    def broken_check(field: Field) -> Column:
+        cell = F.col(field.name)
+        if isinstance(field.kind, Text):
+            value = convert(cell, field.kind)
+        else:
+            # The type's range does not matter here, so a number of any length keeps its sign and stays comparable.
+            rounded = cell.try_cast(f"decimal(38,{field.kind.scale if isinstance(field.kind, Fixed) else 0})")
+            value = F.when(cell.rlike(NUMBER), F.coalesce(rounded.cast("double"), cell.try_cast("double")))
+        return F.when(fails_check(field, value), field.check)
+
+    def inspect(table: Table) -> tuple[DataFrame, DataFrame]:
+        cells = {field.name: (F.col(field.name), broken_check(field)) for field in table.fields if field.check}
+        return _checked_and_offending(read_landing(spark, landing, table), table, cells)
+
+    tables = [table for table in TABLES if any(field.check for field in table.fields)]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        checked, offences = (reduce(DataFrame.union, parts) for parts in zip(*pool.map(inspect, tables)))
+    path = f"{target or new_folder(spark, 'checks')}/check_violations.parquet"
+    offences.write.parquet(path, mode="overwrite")
+
+    counts = F.count("*").alias("violations"), F.min("line_no").alias("first_line_no")
+    return checked.join(spark.read.parquet(path).groupBy(COLUMN).agg(*counts), COLUMN, "left").fillna(0, "violations")
+
+
+def _checked_and_offending(
+    lines: DataFrame, table: Table, cells: Mapping[str, tuple[Column, Column]]
+) -> tuple[DataFrame, DataFrame]:
+    """Given some columns' cells and the rules they break: a row per column, and a row per cell that breaks one."""
+    table_name = F.lit(table.landing_name).alias("table_name")
+    counted = lines.agg(F.count("*").alias("rows_checked"))
+    judged = (
+        F.struct(F.lit(column).alias("column_name"), cell.alias("cell"), rule.alias("rule"))
+        for column, (cell, rule) in cells.items()
+    )
+    return (
+        counted.select(table_name, F.explode(F.lit(list(cells))).alias("column_name"), "rows_checked"),
+        lines.select(table_name, "line_no", F.inline(F.array(*judged))).where(F.col("rule").isNotNull()),
+    )
+
+
+def check_unique_keys(spark: SparkSession, landing: str) -> DataFrame:
     """Every key value that several landing rows hold, however it is spelled, with its first and last line."""
-    files = _open(spark, landing, TABLES)
-    return union_all(_repeated_keys(lines, table, key) for table, lines in files.items() for key in table.keys)
+
+    def is_usable(field: Field) -> Column:
+        return F.length(field.name) <= field.kind.length if isinstance(field.kind, Text) else F.isnotnull(field.name)
+
+    def repeats(table: Table) -> DataFrame:
+        rows = convert_cells(read_landing(spark, landing, table), table)
+        per_key = (
+            rows.groupBy(*key)
+            .agg(
+                F.count_if(reduce(and_, (is_usable(field) for field in table.fields if field.name in key))).alias("size"),
+                F.min("line_no").alias("first_line_no"),
+                F.max("line_no").alias("last_line_no"),
+            )
+            .where(F.col("size") > 1)
+            .select(
+                F.lit(table.landing_name).alias("table_name"),
+                F.lit(",".join(key)).alias("key_name"),
+                F.concat_ws(",", *key).alias("key_value"),
+                F.col("size").alias("row_count"),
+                "first_line_no",
+                "last_line_no",
+            )
+            for key in table.keys
+        )
+        return reduce(DataFrame.union, per_key)
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        return reduce(DataFrame.union, pool.map(repeats, TABLES))
 
 
-def check_foreign_keys(spark: SparkSession, landing: LandingSource) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, landing: str) -> DataFrame:
     """Every reference from a fact line to an id that no line of the dimension's file holds."""
-    files = {table: convert_cells(lines, table) for table, lines in _open(spark, landing, TABLES).items()}
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        files = dict(pool.map(lambda table: (table, convert_cells(read_landing(spark, landing, table), table)), TABLES))
+
     orphans = []
     for fact in FACTS:
         ids = [parent.id for parent in fact.parents]
-        references = files[fact].select(LINE_NO, *ids)
+        references = files[fact].select(F.lit(fact.landing_name).alias("table_name"), "line_no", *ids)
         for parent in fact.parents:
-            known = files[parent].select(parent.id).distinct()
-            references = flag_unknown(references, known, parent.id, f"{parent.id}_unknown", parent not in CODE_LISTS)
-        unknown = ", ".join(f"'{column}', if({column}_unknown, {column}, NULL)" for column in ids)
-        orphans.append(
-            references.selectExpr(
-                f"'{fact.landing_name}' AS table_name",
-                LINE_NO,
-                f"stack({len(ids)}, {unknown}) AS (column_name, unknown_id)",
-            )
-        )
-    return union_all(orphans).where("unknown_id IS NOT NULL")
+            known, grows = files[parent].select(parent.id).distinct(), parent not in CODE_LISTS
+            references = flag_unknown(references, known, parent.id, "unknown", salt="line_no", grows=grows)
+            references = references.withColumn(parent.id, F.when(F.col("unknown"), F.col(parent.id))).drop("unknown")
+        orphans.append(references.unpivot(["table_name", "line_no"], ids, "column_name", "unknown_id"))
+    return reduce(DataFrame.union, orphans).where(F.col("unknown_id").isNotNull())
 
 
-def _open(spark: SparkSession, landing: LandingSource, tables: Sequence[Table]) -> dict[Table, DataFrame]:
-    return dict(zip(tables, run_each(spark, open_landing(spark, landing).lines, tables), strict=True))
+def wait_grain_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The hospital, procedure and period combinations that have several records instead of one.
 
-
-def _offences(rows: DataFrame, table: Table, cell_and_rule: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """One row for each cell whose rule is not null."""
-    stacked = ", ".join(f"'{column}', {text}, {rule}" for column, (text, rule) in cell_and_rule.items())
-    return rows.selectExpr(
-        f"'{table.landing_name}' AS table_name",
-        LINE_NO,
-        f"stack({len(cell_and_rule)}, {stacked}) AS (column_name, cell, rule)",
-    ).where("rule IS NOT NULL")
-
-
-def _tally(
-    files: Mapping[Table, DataFrame], columns: Mapping[Table, Sequence[str]], offences: DataFrame, counts: Sequence[str]
-) -> DataFrame:
-    """The counts of offences for every checked column, null where it has none."""
-    column = ["table_name", "column_name"]
-    checked = union_all(
-        lines.selectExpr("count(*) AS rows_checked").selectExpr(
-            f"'{table.landing_name}' AS table_name",
-            f"explode(array({literals(columns[table])})) AS column_name",
-            "rows_checked",
+    One distinct version means the record was entered twice; more mean that it was restated.
+    `surplus_patients` is what the totals would lose if only the newest record were kept.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    grain = ("hospital_id", "procedure_id", "period_id")
+    reported = ("patient_count", "p50_wait_days", "p90_wait_days", "pct_within_benchmark", "data_completeness")
+    surplus = F.sum(F.col("copies") * F.col("patient_count")) - F.max_by("patient_count", "last")
+    return (
+        waits.groupBy(*grain, *reported)
+        .agg(F.count("*").alias("copies"), F.min("record_id").alias("first"), F.max("record_id").alias("last"))
+        .groupBy(*grain)
+        .agg(
+            F.sum("copies").alias("record_count"),
+            F.count("*").alias("distinct_versions"),
+            F.min("first").alias("first_record_id"),
+            F.max("last").alias("last_record_id"),
+            surplus.alias("surplus_patients"),
         )
-        for table, lines in files.items()
+        .where(F.col("record_count") > 1)
     )
-    return checked.join(offences.groupBy(*column).agg(*exprs(*counts)), column, "left")
 
 
-def _repeated_keys(lines: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
-    fields = [field for field in table.fields if field.name in key]
-    usable = " AND ".join(
-        f"length({field.name}) <= {field.kind.length}" if isinstance(field.kind, Text) else f"{field.name} IS NOT NULL"
-        for field in fields
+def data_completeness_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """For every province and year, even one without records: who stayed silent and how complete the rest is."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    mark, median, wait = F.col("data_completeness"), F.col("p50_wait_days"), F.col("p90_wait_days")
+    kinds = {
+        "complete_records": mark == "Complete",
+        "partial_records": mark == "Partial",
+        "estimated_records": mark == "Estimated",
+        "other_records": mark.isNull() | ~mark.isin("Complete", "Partial", "Estimated"),
+        "records_missing_measure": median.isNull() | wait.isNull() | F.col("pct_within_benchmark").isNull(),
+        "records_median_above_p90": median > wait,
+    }
+    reported = (
+        waits.groupBy("hospital_id", "period_id")
+        .agg(*(F.count_if(condition).alias(kind) for kind, condition in kinds.items()))
+        .join(hospitals, "hospital_id")
+        .groupBy("province_code", "period_id")
+        .agg(F.count("*").alias("reporting"), *(F.sum(kind).alias(kind) for kind in kinds))
+        .join(periods, "period_id")
     )
+    silent = F.col("hospitals_listed") - F.col("reporting")
     return (
-        lines.selectExpr(LINE_NO, *(f"{convert(field.name, field.kind)} AS {field.name}" for field in fields))
-        .groupBy(*key)
-        .agg(*exprs(f"count_if({usable}) AS row_count", f"min({LINE_NO}) AS first", f"max({LINE_NO}) AS last"))
-        .where("row_count > 1")
-        .selectExpr(
-            f"'{table.landing_name}' AS table_name",
-            f"'{','.join(key)}' AS key_name",
-            f"concat_ws(',', {', '.join(key)}) AS key_value",
-            "row_count",
-            "first AS first_line_no",
-            "last AS last_line_no",
-        )
+        hospitals.groupBy("province_code")
+        .agg(F.count("*").alias("hospitals_listed"))
+        # A fiscal year is a unique 16-bit number, which bounds this list.
+        .withColumn("years", periods.agg(F.collect_set("fiscal_year")).scalar())
+        .withColumn("fiscal_year", F.explode("years"))
+        .join(reported, ["province_code", "fiscal_year"], "left")
+        .fillna(0)
+        .select("province_code", "fiscal_year", "hospitals_listed", silent.alias("hospitals_silent"), *kinds)
+        .orderBy("province_code", "fiscal_year")
     )

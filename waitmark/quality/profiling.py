@@ -1,125 +1,237 @@
-"""A first look at files and tables: shapes, missing values, repeated ids, ranges and sizes."""
+"""A first look at files and tables: shapes, missing values, repeated ids, ranges and sizes.
+
+Figures for all columns of a table come from one scan, as an array with a struct per column that is then
+laid out as rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from waitmark.functions.cells import filled
-from waitmark.functions.labels import size_label
-from waitmark.functions.text import exprs, identifier
-from waitmark.operators.columns import describe_columns, describe_numbers, per_column, sketch_columns
-from waitmark.operators.frames import run_each, union_all
+from waitmark.functions.cells import is_missing
+from waitmark.functions.measures import rounded_quotient
+from waitmark.operators.order_statistics import exact_quantiles, quantile, ranked
 from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
-from waitmark.sources.files import table_path, write_table
-from waitmark.sources.landing import LandingSource, open_landing
-from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import output_folder
+from waitmark.sources.csv_files import read_landing
+from waitmark.sources.storage import materialize, new_folder
 
 # The large tables with an id of their own, which get a closer look.
 MAIN_TABLES = (WAITS, HOSPITALS)
 
+QUARTILES = {"q1_value": 25, "median_value": 50, "q3_value": 75}
+
+# A column whose type and range allow no more distinct values than this is counted into a histogram.
+HISTOGRAM_VALUES = 200_000
 
-def _of_table(name: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(f"'{name}' AS table_name", "*")
+SKETCH_BITS = 14
+SKETCH_SHARDS = 512
 
+# Size units in steps of 1024. A unit is used while its number stays below the limit.
+SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
+SIZE_LIMIT = 10240
 
-def profile_landing_files(spark: SparkSession, landing: LandingSource) -> DataFrame:
+
+def profile_landing_files(spark: SparkSession, landing: str) -> DataFrame:
     """Each landing column's missing and filled cells, with its file's shape.
 
     For the record and hospital ids, `repeated_ids` counts the rows beyond the first of each spelling.
     """
-    files = open_landing(spark, landing)
 
     def profile(table: Table) -> DataFrame:
-        cells = files.cells(table)
-        columns = cells.columns
-
-        def figures(column: str) -> dict[str, str]:
-            text = filled(identifier(column))
-            is_id = table in MAIN_TABLES and column == table.id
-            return {
-                "position": str(columns.index(column) + 1),
-                "row_count": "count(*)",
-                "column_count": str(len(columns)),
-                "missing_count": f"count(*) - count({text})",
-                "filled_count": f"count({text})",
-                "repeated_ids": f"count(*) - count(DISTINCT coalesce({text}, ''))" if is_id else "bigint(NULL)",
-            }
-
-        return _of_table(table.landing_name, per_column(cells, figures))
-
-    return union_all(run_each(spark, profile, TABLES))
-
-
-def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of rows and columns of each table."""
-    star = open_star(spark, source)
-    return union_all(
-        star.table(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"{len(star.table(table).columns)} AS column_count",
-        )
-        for table in TABLES
-    )
-
-
-def column_info(spark: SparkSession, source: Source) -> DataFrame:
-    """The position, type and number of values of every column of every table."""
-    star = open_star(spark, source)
-    return union_all(_of_table(table.name, describe_columns(star.table(table))) for table in TABLES).drop("null_count")
-
-
-def null_counts(spark: SparkSession, source: Source) -> DataFrame:
+        cells = read_landing(spark, landing, table, own_columns=True)
+        names, size, columns = cells.columns, F.count("*"), []
+        # A header may hold any character, so the columns go by their positions.
+        cells = cells.toDF(*(f"column_{at}" for at in range(len(names))))
+        for at, name in enumerate(names):
+            missing, repeated = is_missing(cells[at]), F.lit(None).cast("long")
+            if table in MAIN_TABLES and name == table.id:
+                repeated = size - F.count_distinct(F.when(missing, "").otherwise(cells[at]))
+            columns.append(
+                F.struct(
+                    F.lit(table.landing_name).alias("table_name"),
+                    F.lit(name).alias("column_name"),
+                    F.lit(at + 1).alias("position"),
+                    size.alias("row_count"),
+                    F.lit(len(names)).alias("column_count"),
+                    F.count_if(missing).alias("missing_count"),
+                    (size - F.count_if(missing)).alias("filled_count"),
+                    repeated.alias("repeated_ids"),
+                )
+            )
+        return cells.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        return reduce(DataFrame.union, pool.map(profile, TABLES))
+
+
+def table_shapes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The number of rows and columns of each table, as stored."""
+    shapes = []
+    for table in TABLES:
+        rows = spark.read.parquet(f"{warehouse}/{table.name}.parquet")
+        shapes.append(rows.select(F.lit(table.name), F.count("*"), F.lit(len(rows.columns))))
+    return reduce(DataFrame.union, shapes).toDF("table_name", "row_count", "column_count")
+
+
+def column_info(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The position, stored type and number of values of every column of every table."""
+    return _count_values(spark, warehouse, TABLES).drop("null_count")
+
+
+def null_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The missing values in each column of the wait records and the hospitals."""
-    star = open_star(spark, source)
-    described = union_all(_of_table(table.name, describe_columns(star.table(table))) for table in MAIN_TABLES)
-    return described.select("table_name", "column_name", "null_count")
-
-
-def duplicate_key_counts(spark: SparkSession, source: Source) -> DataFrame:
+    return _count_values(spark, warehouse, MAIN_TABLES).select("table_name", "column_name", "null_count")
+
+
+def _count_values(spark: SparkSession, warehouse: str, tables: Sequence[Table]) -> DataFrame:
+    counts = []
+    for table in tables:
+        rows, columns = spark.read.parquet(f"{warehouse}/{table.name}.parquet"), []
+        for position, (name, data_type) in enumerate(rows.dtypes, 1):
+            # Tables that came through pandas mark a missing number with NaN, which Spark counts as a value.
+            values = F.count_if(~F.isnan(name) & F.isnotnull(name)) if data_type in ("double", "float") else F.count(name)
+            columns.append(
+                F.struct(
+                    F.lit(table.name).alias("table_name"),
+                    F.lit(name).alias("column_name"),
+                    F.lit(position).alias("position"),
+                    F.lit(data_type).alias("data_type"),
+                    values.alias("non_null_count"),
+                    (F.count("*") - values).alias("null_count"),
+                )
+            )
+        counts.append(rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.union, counts)
+
+
+def duplicate_key_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rows beyond the first for each record id and hospital id. Null ids count as one id."""
-    star = open_star(spark, source)
-    return union_all(
-        star.table(table)
+    counts = (
+        spark.read.schema(table.schema)
+        .parquet(f"{warehouse}/{table.name}.parquet")
         .groupBy(table.id)
-        .agg(*exprs("count(*) - 1 AS surplus"))
-        .selectExpr(
-            f"'{table.name}' AS table_name", f"'{table.id}' AS key_name", "coalesce(sum(surplus), 0) AS duplicate_rows"
-        )
+        .count()
+        .select(F.lit(table.name), F.lit(table.id), F.zeroifnull(F.sum(F.col("count") - 1)))
         for table in MAIN_TABLES
     )
+    return reduce(DataFrame.union, counts).toDF("table_name", "key_name", "duplicate_rows")
+
+
+def numeric_summary(spark: SparkSession, warehouse: str, *, table: str = WAITS.name) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column. NaN counts as missing."""
+    stored = spark.read.parquet(f"{warehouse}/{table}.parquet")
+    types = {field.name: field.dataType for field in stored.schema if isinstance(field.dataType, NumericType)}
+    floats = [name for name, data_type in stored.dtypes if data_type in ("double", "float")]
+    rows = stored.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
+    doubles = {name: F.col(name).cast("double") for name in types}
+
+    figures = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("copies"),
+            F.avg(value).alias("mean_value"),
+            F.stddev(value).alias("std_value"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+        for name, value in doubles.items()
+    )
+    moments = materialize(rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns")))
+
+    # One pass makes the histogram of a column with few values. The others are narrowed down in several.
+    steps = {
+        column.column_name: (column.high - column.low) * 10 ** getattr(types[column.column_name], "scale", 0)
+        for column in moments.fillna(0).collect()
+    }
+    few = [name for name in types if name not in floats and steps[name] <= HISTOGRAM_VALUES]
+    many = [name for name in types if name not in few]
+    quartiles = []
+    if few:
+        counts = (rows.groupBy(name).count().select(F.lit(name), doubles[name], "count") for name in few)
+        histograms = ranked(reduce(DataFrame.union, counts).toDF("column_name", "value", "copies"), ["column_name"])
+        wanted = (quantile(percent).alias(name) for name, percent in QUARTILES.items())
+        quartiles.append(histograms.groupBy("column_name").agg(*wanted))
+    if many:
+        values = rows.withColumns(doubles).unpivot([], many, "column_name", "value")
+        extents = moments.where(F.col("column_name").isin(many))
+        quartiles.append(exact_quantiles(values, ["column_name"], "value", QUARTILES, extents))
+    return (
+        moments.join(reduce(DataFrame.union, quartiles), "column_name", "left")
+        .withColumnsRenamed({"copies": "value_count", "low": "min_value", "high": "max_value"})
+        .select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    )
 
 
-def numeric_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The distribution of each numeric column of the wait records, unrounded."""
-    return describe_numbers(open_star(spark, source).waits)
-
-
-def column_statistics(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Store and return the null share, range and estimated distinct values of the main tables' columns."""
-    star = open_star(spark, source)
-    statistics = union_all(_of_table(table.name, sketch_columns(star.table(table))) for table in MAIN_TABLES)
-    return write_table(statistics, output_folder(spark, target, "statistics"), "column_statistics")
-
+def column_statistics(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
+    """Store and return the null share, range and distinct values of the main tables' columns.
 
-def table_storage_report(spark: SparkSession, folder: str) -> DataFrame:
+    Distinct values are estimated to a standard error below 1%. The tasks' sketches are merged in shards
+    first, as there can be too many for one task to take in.
+    """
+    statistics = []
+    for table in MAIN_TABLES:
+        per_shard, columns = [F.count("*").alias("size")], []
+        for name in table.columns:
+            per_shard += [
+                F.count_if(F.isnull(name)).alias(f"{name}_nulls"),
+                F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS).alias(f"{name}_sketch"),
+                F.min(name).alias(f"{name}_low"),
+                F.max(name).alias(f"{name}_high"),
+            ]
+            columns.append(
+                F.struct(
+                    F.lit(table.name).alias("table_name"),
+                    F.lit(name).alias("column_name"),
+                    F.zeroifnull(F.sum("size")).alias("row_count"),
+                    F.zeroifnull(F.sum(f"{name}_nulls")).alias("null_count"),
+                    (F.sum(f"{name}_nulls") / F.sum("size")).alias("null_share"),
+                    F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias("distinct_estimate"),
+                    F.min(f"{name}_low").cast("string").alias("min_value"),
+                    F.max(f"{name}_high").cast("string").alias("max_value"),
+                )
+            )
+        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet")
+        shards = rows.groupBy(F.spark_partition_id() % SKETCH_SHARDS).agg(*per_shard)
+        statistics.append(shards.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+
+    path = f"{target or new_folder(spark, 'statistics')}/column_statistics.parquet"
+    reduce(DataFrame.union, statistics).write.parquet(path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
+def table_storage_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rows, data files and bytes of each table in a warehouse folder, largest first."""
-    star = open_star(spark, folder)
-
-    def sizes(table: Table) -> DataFrame:
+    sizes = []
+    for table in TABLES:
+        path = f"{warehouse}/{table.name}.parquet"
+        rows = spark.read.schema(table.schema).parquet(path).agg(F.count("*").alias("size"))
         # Only the listing is used: the files' contents are never read.
-        files = spark.read.load(table_path(folder, table.name), "binaryFile", recursiveFileLookup=True)
-        rows = star.table(table).selectExpr("count(*) AS size")
-        return _of_table(table.name, rows.unionByName(files.select("length"), allowMissingColumns=True))
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("length")
+        sizes.append(rows.unionByName(files, allowMissingColumns=True).withColumn("table_name", F.lit(table.name)))
 
     return (
-        union_all(map(sizes, TABLES))
+        reduce(DataFrame.union, sizes)
         .groupBy("table_name")
-        .agg(*exprs("sum(size) AS row_count", "count(length) AS file_count", "coalesce(sum(length), 0) AS total_bytes"))
-        .selectExpr(
-            "*",
-            f"{size_label('total_bytes')} AS size_label",
-            "row_number() OVER (ORDER BY total_bytes DESC, table_name) AS size_rank",
+        .agg(
+            F.sum("size").alias("row_count"),
+            F.count("length").alias("file_count"),
+            F.zeroifnull(F.sum("length")).alias("total_bytes"),
         )
+        .withColumn("size_label", size_label(F.col("total_bytes")))
+        .withColumn("size_rank", F.row_number().over(Window.orderBy(F.desc("total_bytes"), "table_name")))
     )
+
+
+def size_label(size: Column) -> Column:
+    """A number of bytes as `5210 kB`."""
+    labels = []
+    for step, unit in enumerate(SIZE_UNITS):
+        amount = rounded_quotient(size, F.lit(1024**step))
+        labels.append(F.when((amount < SIZE_LIMIT) | (unit == SIZE_UNITS[-1]), F.concat_ws(" ", amount, F.lit(unit))))
+    return F.coalesce(*labels)

@@ -1,141 +1,262 @@
-"""The datasets behind the five dashboard pages: overview, provinces, procedures, equity and hospitals."""
+"""The datasets behind the five dashboard pages, and the job that stores them all.
+
+The pages are the overview, provinces, procedures, equity and hospitals.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.labels import count_label
-from waitmark.functions.text import exprs
-from waitmark.operators.totals import AVG_COMPLIANCE, AVG_WAIT, POOLED_COMPLIANCE, POOLED_WAIT, wait_totals
+from waitmark.functions.measures import avg_compliance, avg_wait, merged_totals, wait_totals
+from waitmark.ingest.loading import load_tables
+from waitmark.operators.skew import broadcast_if_small
 from waitmark.reporting.views import vw_hospital_performance_card
-from waitmark.sources.star import Source, open_star
+from waitmark.schema import DIMENSIONS, HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.storage import Location, new_folder
 
 # The filter choice that filters nothing.
 ALL = "All"
 
+FINEST_SLICE = ["province_code", "fiscal_year", "category"]
+SLICINGS = [["province_code"], ["province_code", "fiscal_year"], ["province_code", "category"], FINEST_SLICE]
+
 
-def national_kpis(spark: SparkSession, source: Source, *, labelled: bool = False) -> DataFrame:
+def national_kpis(spark: SparkSession, warehouse: str, *, labelled: bool = False) -> DataFrame:
     """The overview's four indicators: patients, wait, compliance and reporting hospitals.
 
     `labelled` adds the number of patients as its card shows it.
     """
-    return wait_totals(open_star(spark, source), count_hospitals=True).selectExpr(
-        "patients AS total_volume",
-        f"{AVG_WAIT} AS avg_p90_wait",
-        f"{AVG_COMPLIANCE} AS avg_benchmark_pct",
-        "hospitals AS total_hospitals",
-        *([f"{count_label('patients')} AS volume_label"] if labelled else []),
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    indicators = (
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .agg(*merged_totals(), F.count("*").alias("total_hospitals"))
+        .select(
+            F.col("patients").alias("total_volume"),
+            avg_wait().alias("avg_p90_wait"),
+            avg_compliance().alias("avg_benchmark_pct"),
+            "total_hospitals",
+        )
     )
+    return indicators.withColumn("volume_label", F.format_number("total_volume", 0)) if labelled else indicators
 
 
-def compliance_trend(spark: SparkSession, source: Source) -> DataFrame:
+def compliance_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """National compliance for each fiscal year."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
     return (
-        wait_totals(open_star(spark, source), "fiscal_year")
-        .selectExpr("fiscal_year", f"{AVG_COMPLIANCE} AS benchmark_pct")
+        waits.groupBy("period_id")
+        .agg(*wait_totals())
+        .join(periods, "period_id")
+        .select("fiscal_year", avg_compliance().alias("benchmark_pct"))
         .orderBy("fiscal_year")
     )
 
 
-def province_ranking(spark: SparkSession, source: Source) -> DataFrame:
+def province_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
     """Compliance for each province name, best first."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     return (
-        wait_totals(open_star(spark, source), "province_name")
-        .selectExpr("province_name AS province", f"{AVG_COMPLIANCE} AS benchmark_pct")
+        waits.groupBy("hospital_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupBy(F.col("province_name").alias("province"))
+        .agg(*merged_totals())
+        .select("province", avg_compliance().alias("benchmark_pct"))
         .orderBy(F.desc("benchmark_pct"), "province")
     )
 
 
-def top_bottom_provinces(spark: SparkSession, source: Source, *, each: int = 5) -> DataFrame:
+def top_bottom_provinces(spark: SparkSession, warehouse: str, *, each: int = 5) -> DataFrame:
     """The best and the worst provinces by compliance, each side numbered from its extreme."""
+    compliance = F.col("benchmark_pct")
+    position = F.row_number().over(Window.partitionBy("side").orderBy("distance", "province"))
     return (
-        province_ranking(spark, source)
-        .where("benchmark_pct IS NOT NULL")
-        .selectExpr("*", "stack(2, 'top', -benchmark_pct, 'bottom', benchmark_pct) AS (side, distance)")
-        .selectExpr(
-            "side",
-            "row_number() OVER (PARTITION BY side ORDER BY distance, province) AS position",
-            "province",
-            "benchmark_pct",
-        )
-        .where(f"position <= {each:d}")
+        province_ranking(spark, warehouse)
+        .where(compliance.isNotNull())
+        .withColumns({"top": -compliance, "bottom": compliance})
+        .unpivot(["province", "benchmark_pct"], ["top", "bottom"], "side", "distance")
+        .select("side", position.alias("position"), "province", compliance)
+        .where(F.col("position") <= each)
         .orderBy(F.desc("side"), "position")
     )
 
 
-def province_category_summary(spark: SparkSession, source: Source, *, category: str | None = None) -> DataFrame:
+def province_category_summary(spark: SparkSession, warehouse: str, *, category: str | None = None) -> DataFrame:
     """Wait, compliance and patients by province name and category, or for the one category chosen."""
-    totals = wait_totals(open_star(spark, source), "province_name", "category")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
     if category is not None:
-        totals = totals.where(F.col("category") == category)
-    return totals.selectExpr(
-        "province_name AS province",
-        "category",
-        f"{AVG_WAIT} AS avg_p90",
-        f"{AVG_COMPLIANCE} AS benchmark_pct",
-        "patients AS total_vol",
+        procedures = procedures.where(F.col("category") == category)
+        waits = waits.join(broadcast_if_small(procedures), "procedure_id", "left_semi")
+    return (
+        waits.groupBy("hospital_id", "procedure_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy(F.col("province_name").alias("province"), "category")
+        .agg(*merged_totals())
+        .select(
+            "province",
+            "category",
+            avg_wait().alias("avg_p90"),
+            avg_compliance().alias("benchmark_pct"),
+            F.col("patients").alias("total_vol"),
+        )
     )
 
 
-def category_choices(spark: SparkSession, source: Source) -> DataFrame:
+def category_choices(spark: SparkSession, warehouse: str) -> DataFrame:
     """The category filter's choices: `All`, then the categories that have records."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
     return (
-        wait_totals(open_star(spark, source), "procedure_id", "category")
-        .agg(F.expr(f"array_prepend(sort_array(collect_set(category)), '{ALL}') AS choices"))
-        .selectExpr("posexplode(choices) AS (index, choice)")
-        .selectExpr("index + 1 AS position", "choice")
+        procedures.join(waits.select("procedure_id").distinct(), "procedure_id", "left_semi")
+        .agg(F.array_prepend(F.sort_array(F.collect_set("category")), ALL).alias("choices"))
+        .select(F.posexplode("choices").alias("index", "choice"))
+        .select((F.col("index") + 1).alias("position"), "choice")
     )
 
 
-def procedure_vs_target(spark: SparkSession, source: Source) -> DataFrame:
-    """Each procedure's wait beside its target, longest wait first."""
+def province_slice(
+    spark: SparkSession, warehouse: str, *, fiscal_year: int | None = None, category: str | None = None
+) -> DataFrame:
+    """Wait, compliance and patients of each province, for every filter choice or only for the one given."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    chosen = []
+    if fiscal_year is not None:
+        periods = periods.where(F.col("fiscal_year") == fiscal_year)
+        chosen.append("fiscal_year")
+    if category is not None:
+        procedures = procedures.where(F.col("category") == category)
+        chosen.append("category")
     return (
-        wait_totals(open_star(spark, source), "procedure_name", "benchmark_90_days")
-        .selectExpr(
-            "procedure_name",
-            "benchmark_90_days AS target_days",
-            f"{AVG_WAIT} AS actual_p90",
-            f"{AVG_COMPLIANCE} AS benchmark_pct",
+        waits.join(broadcast_if_small(periods), "period_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy("hospital_id", "fiscal_year", "category")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .groupingSets([["province_code", *chosen]] if chosen else SLICINGS, *FINEST_SLICE)
+        .agg(_filter_choice().alias("choice"), *merged_totals())
+        .select(
+            "province_code",
+            "choice.*",
+            avg_wait().alias("avg_p90"),
+            avg_compliance().alias("benchmark_pct"),
+            F.col("patients").alias("total_vol"),
+        )
+    )
+
+
+def approx_reporting_hospitals(spark: SparkSession, warehouse: str, *, precision_bits: int = 14) -> DataFrame:
+    """The estimated number of reporting hospitals in each province, for every filter choice.
+
+    Distinct counts do not add up, but their sketches merge. 14 bits give a standard error below 1%.
+    """
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    return (
+        waits.join(broadcast_if_small(periods), "period_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy("hospital_id", "fiscal_year", "category")
+        .count()
+        .join(hospitals, "hospital_id")
+        .groupBy(*FINEST_SLICE)
+        .agg(F.sum("count").alias("records"), F.hll_sketch_agg("hospital_id", precision_bits).alias("sketch"))
+        .groupingSets(SLICINGS, *FINEST_SLICE)
+        .agg(
+            _filter_choice().alias("choice"),
+            F.sum("records").alias("record_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("hospitals_estimate"),
         )
+        .select("province_code", "choice.*", "record_count", "hospitals_estimate")
+    )
+
+
+def _filter_choice() -> Column:
+    """In an aggregate over `SLICINGS`: which filters a row stands for, and what they are set to."""
+    by_year, by_category = F.grouping("fiscal_year") == 0, F.grouping("category") == 0
+    sliced_by = F.when(by_year & by_category, "both").when(by_year, "year").when(by_category, "category")
+    return F.struct(
+        sliced_by.otherwise("none").alias("sliced_by"),
+        F.when(by_year, F.col("fiscal_year").cast("string")).otherwise(ALL).alias("year_choice"),
+        F.when(by_category, F.col("category")).otherwise(ALL).alias("category_choice"),
+    )
+
+
+def procedure_vs_target(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each procedure's wait beside its target, longest wait first."""
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    return (
+        waits.groupBy("procedure_id")
+        .agg(*wait_totals())
+        .join(procedures, "procedure_id")
+        .groupBy(F.col("name").alias("procedure_name"), F.col("benchmark_90_days").alias("target_days"))
+        .agg(*merged_totals())
+        .withColumns({"actual_p90": avg_wait(), "benchmark_pct": avg_compliance()})
+        .select("procedure_name", "target_days", "actual_p90", "benchmark_pct")
         .orderBy(F.desc("actual_p90"), "procedure_name", "target_days")
     )
 
 
-def urban_rural_waits(spark: SparkSession, source: Source) -> DataFrame:
+def urban_rural_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     """The wait for each procedure name in each setting."""
-    by = ("urban_rural", "procedure_name")
-    return wait_totals(open_star(spark, source), *by).selectExpr(*by, f"{AVG_WAIT} AS avg_p90")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    return (
+        waits.groupBy("hospital_id", "procedure_id")
+        .agg(*wait_totals())
+        .join(hospitals, "hospital_id")
+        .join(broadcast_if_small(procedures), "procedure_id")
+        .groupBy("urban_rural", F.col("name").alias("procedure_name"))
+        .agg(*merged_totals())
+        .select("urban_rural", "procedure_name", avg_wait().alias("avg_p90"))
+    )
 
 
-def hospital_table(spark: SparkSession, source: Source, *, first: int | None = None) -> DataFrame:
+def hospital_table(spark: SparkSession, warehouse: str, *, first: int | None = None) -> DataFrame:
     """The hospital page's lines, silent hospitals included, or only the `first` by name.
 
     The page shows no ids, so hospitals that agree in name, province, setting and beds are one line.
     """
-    star = open_star(spark, source)
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     line = ("hospital_name", "province", "urban_rural", "bed_count")
     lines = (
-        star.hospitals.withColumnRenamed("province_name", "province")
-        .join(wait_totals(star, "hospital_id"), "hospital_id", "left")
+        hospitals.withColumnRenamed("province_name", "province")
+        .join(waits.groupBy("hospital_id").agg(*wait_totals()), "hospital_id", "left")
         .groupBy(*line)
-        .agg(
-            *exprs(
-                f"{POOLED_WAIT} AS avg_wait_days",
-                f"{POOLED_COMPLIANCE} AS benchmark_compliance_pct",
-                "sum(patients) AS total_patients",
-            )
+        .agg(*merged_totals())
+        .select(
+            *line,
+            avg_wait().alias("avg_wait_days"),
+            avg_compliance().alias("benchmark_compliance_pct"),
+            F.col("patients").alias("total_patients"),
         )
     )
     return lines if first is None else lines.orderBy(*line).limit(first)
 
 
-def search_hospitals(spark: SparkSession, source: Source, *, text: str = "HÔPITAL") -> DataFrame:
+def search_hospitals(spark: SparkSession, warehouse: str, *, text: str = "HÔPITAL") -> DataFrame:
     """The performance cards whose hospital name contains the text. Case is ignored; accents are not."""
     return (
-        vw_hospital_performance_card(spark, source)
+        vw_hospital_performance_card(spark, warehouse)
         .where(F.lower("hospital_name").contains(F.lower(F.lit(text))))
-        .selectExpr(
+        .select(
             "hospital_id",
             "hospital_name",
             "province_code",
@@ -146,3 +267,76 @@ def search_hospitals(spark: SparkSession, source: Source, *, text: str = "HÔPIT
             "performance_grade",
         )
     )
+
+
+DATASETS = (
+    national_kpis,
+    compliance_trend,
+    province_ranking,
+    province_category_summary,
+    procedure_vs_target,
+    urban_rural_waits,
+    hospital_table,
+    category_choices,
+)
+
+
+def dashboard_refresh(
+    spark: SparkSession, warehouse: str, *, landing: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Store the datasets of all five pages, and return wait, compliance and patients for every group of every chart.
+
+    Tables that the warehouse folder lacks are first loaded into it from the `landing` files.
+    """
+    needed = (*DIMENSIONS, WAITS)
+    present = [table for table in needed if Location(spark, f"{warehouse}/{table.name}.parquet").holds_data()]
+    if absent := [table for table in needed if table not in present]:
+        load_tables(spark, landing or warehouse, warehouse, absent, stored=present)
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+
+    by_hospital = waits.groupBy("hospital_id").agg(*wait_totals())
+    by_procedure = waits.groupBy("procedure_id").agg(*wait_totals())
+    by_period = waits.groupBy("period_id").agg(*wait_totals())
+    by_hospital_and_procedure = waits.groupBy("hospital_id", "procedure_id").agg(*wait_totals())
+    described = by_hospital_and_procedure.join(hospitals, "hospital_id").join(procedures, "procedure_id")
+    charts = {
+        "national_kpis": (by_hospital, []),
+        "compliance_trend": (by_period.join(periods, "period_id"), ["fiscal_year"]),
+        "province_ranking": (by_hospital.join(hospitals, "hospital_id"), ["province_name"]),
+        "province_category_summary": (described, ["province_name", "category"]),
+        "procedure_vs_target": (by_procedure.join(procedures, "procedure_id"), ["name", "benchmark_90_days"]),
+        "urban_rural_waits": (described, ["urban_rural", "name"]),
+    }
+    indicators = []
+    for chart, (totals, groups) in charts.items():
+        group_a, group_b, *_ = *(F.col(column).cast("string") for column in groups), F.lit(""), F.lit("")
+        indicators.append(
+            totals.groupBy(*groups)
+            .agg(*merged_totals(), F.when(F.lit(not groups), F.count("*")).alias("total_hospitals"))
+            .select(
+                F.lit(chart).alias("dataset"),
+                group_a.alias("group_a"),
+                group_b.alias("group_b"),
+                avg_wait().alias("avg_p90"),
+                avg_compliance().alias("benchmark_pct"),
+                F.col("patients").alias("total_volume"),
+                "total_hospitals",
+            )
+        )
+    results = {dataset.__name__: dataset(spark, warehouse) for dataset in DATASETS}
+    results["chart_indicators"] = reduce(DataFrame.union, indicators)
+
+    # Spark finds cached totals in any plan that starts the same way, so the datasets share these scans.
+    target = target or new_folder(spark, "dashboard")
+    shared = [totals.persist() for totals in (by_hospital, by_procedure, by_period, by_hospital_and_procedure)]
+    try:
+        with ThreadPoolExecutor(len(shared)) as pool:
+            list(pool.map(DataFrame.count, shared))
+            list(pool.map(lambda name: results[name].write.parquet(f"{target}/{name}.parquet", "overwrite"), results))
+    finally:
+        for totals in shared:
+            totals.unpersist()
+    return spark.read.parquet(f"{target}/chart_indicators.parquet")

@@ -1,173 +1,168 @@
 """The four reporting views.
 
-They are written in SQL because a catalog keeps a view as text and expands it on every read, which
-is what lets it follow its tables. Each one totals the records by hospital before joining the
-hospital table, so no hospital's records pile up in one task.
+They are written in SQL because a catalog keeps a view as text and expands it on every read, which is what
+lets it follow its tables. The functions here run that same text, so they and BI clients get the same plan.
+Each view totals the records by hospital before joining the hospital table, so no hospital's records pile
+up in one task. Means are rounded from whole tenths, as in `functions.measures`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitmark.functions.exact import mean_in_millions, percentage, wide
-from waitmark.functions.text import band
-from waitmark.operators.dimensions import dimension
-from waitmark.operators.sizing import fits_broadcast
-from waitmark.operators.totals import (
-    AVG_COMPLIANCE,
-    AVG_WAIT,
-    NAMED_TOTALS,
-    POOLED_COMPLIANCE,
-    POOLED_WAIT,
-    RAW_COMPLIANCE,
-    TOTALS,
-)
-from waitmark.schema import HOSPITALS, TABLES
-from waitmark.sources.star import Source, open_star
-
-# Worded grades, by the unrounded mean compliance that each needs.
-WORDED_GRADES = {"A — Excellent": 90, "B — Good": 80, "C — Average": 70, "D — Below Average": 60}
-LOWEST_WORDED_GRADE = "F — Critical"
-
-_TOTALS = ", ".join(NAMED_TOTALS)
-_SUMMED_TOTALS = ", ".join(f"sum({name}) AS {name}" for name in TOTALS)
-
-
-def _province_year_summary(financial_weight: str) -> str:
-    budget = mean_in_millions(
-        f"sum({wide('total_budget_cad')} * {financial_weight})",
-        f"sum({financial_weight}) FILTER (WHERE total_budget_cad IS NOT NULL)",
-    )
-    return f"""
-        WITH hospital_years AS (
-            SELECT hospital_id, period_id, {_TOTALS} FROM {{fact_wait_times}} GROUP BY hospital_id, period_id
-        )
-        SELECT province_code, province_name, periods.fiscal_year, fiscal_year_label, is_covid_period, is_post_covid,
+from waitmark.functions.measures import TOTALS
+from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, PROCEDURES, WAITS
+
+
+def _rounded(dividend: str, divisor: str) -> str:
+    """SQL for the quotient of two whole numbers, rounded half away from zero."""
+    return f"(({dividend}) div ({divisor}) + ({dividend}) % ({divisor}) * 2 div ({divisor}))"
+
+
+WAIT_TOTALS = """count(*) AS records, sum(patient_count) AS patients,
+    CAST(sum(p90_wait_days) * 10 AS BIGINT) AS p90_tenths, count(p90_wait_days) AS p90_count,
+    CAST(sum(pct_within_benchmark) * 10 AS BIGINT) AS pct_tenths, count(pct_within_benchmark) AS pct_count"""
+MERGED_TOTALS = ", ".join(f"sum({total}) AS {total}" for total in TOTALS)
+MEANS = f"""{_rounded("p90_tenths", "p90_count")} / 10 AS avg_p90_wait_days,
+    {_rounded("pct_tenths", "pct_count")} / 10 AS avg_benchmark_pct"""
+
+# In the definitions, a name in braces stands for that warehouse table.
+PROVINCE_YEAR_SUMMARY = f"""
+    WITH reported AS (
+        SELECT hospital_id, period_id, {WAIT_TOTALS}, count(*) AS weight FROM {{fact_wait_times}} GROUP BY ALL
+    ), provinces AS (
+        SELECT province_code, province_name, period_id, {MERGED_TOTALS},
                count(*) AS reporting_hospitals,
-               sum(patients) AS total_patients,
-               {POOLED_WAIT} AS avg_p90_wait_days,
-               {POOLED_COMPLIANCE} AS avg_benchmark_pct,
-               {budget} AS avg_budget_millions,
-               sum(nursing_fte * {financial_weight}) AS total_nursing_fte,
-               sum(physician_fte * {financial_weight}) AS total_physician_fte
-        FROM hospital_years
+               sum(CAST(total_budget_cad AS DECIMAL(19,0)) * weight) AS budget,
+               sum(weight) FILTER (WHERE total_budget_cad IS NOT NULL) AS budgets,
+               sum(nursing_fte * weight) AS total_nursing_fte,
+               sum(physician_fte * weight) AS total_physician_fte
+        FROM reported
         LEFT JOIN {{fact_financials}} USING (hospital_id, period_id)
         JOIN {{dim_hospitals}} USING (hospital_id)
-        JOIN {{dim_periods}} AS periods USING (period_id)
         GROUP BY ALL
-    """
-
+    )
+    SELECT province_code, province_name, fiscal_year, fiscal_year_label, is_covid_period, is_post_covid,
+           reporting_hospitals, patients AS total_patients, {MEANS},
+           {_rounded("budget", "budgets * 10000")} / 100 AS avg_budget_millions,
+           total_nursing_fte, total_physician_fte
+    FROM provinces
+    JOIN {{dim_periods}} USING (period_id)
+"""
 
 # The inner rounding of the deviation removes floating-point residue from one that is exactly a half.
-_HOSPITAL_PERFORMANCE_CARD = f"""
+HOSPITAL_PERFORMANCE_CARD = f"""
     WITH reported AS (
-        SELECT hospital_id, {_TOTALS},
+        SELECT hospital_id, {WAIT_TOTALS},
                count(DISTINCT procedure_id) AS procedures_offered,
                stddev_samp(p90_wait_days) AS deviation
         FROM {{fact_wait_times}}
         GROUP BY hospital_id
     )
     SELECT hospital_id, hospital_name, province_code, province_name, health_region, city,
-           hospital_type, urban_rural, bed_count, procedures_offered,
-           patients AS total_patients_10yr,
-           {AVG_WAIT} AS avg_p90_wait_days,
-           {AVG_COMPLIANCE} AS avg_benchmark_pct,
+           hospital_type, urban_rural, bed_count, procedures_offered, patients AS total_patients_10yr, {MEANS},
            round(round(deviation, 9), 1) AS wait_time_variability,
-           {band(RAW_COMPLIANCE, WORDED_GRADES, LOWEST_WORDED_GRADE)} AS performance_grade
+           CASE WHEN pct_tenths >= 900 * pct_count THEN 'A — Excellent'
+                WHEN pct_tenths >= 800 * pct_count THEN 'B — Good'
+                WHEN pct_tenths >= 700 * pct_count THEN 'C — Average'
+                WHEN pct_tenths >= 600 * pct_count THEN 'D — Below Average'
+                ELSE 'F — Critical' END AS performance_grade
     FROM reported
     JOIN {{dim_hospitals}} USING (hospital_id)
 """
 
-
-def _procedure_year_detail(hospitals_fit_broadcast: bool) -> str:
-    """Totals by hospital barely shrink these records, so they are skipped when the join needs no shuffle."""
-    join = "JOIN {dim_hospitals} USING (hospital_id)"
-    place, early_join, late_join = ("province_code", join, "") if hospitals_fit_broadcast else ("hospital_id", "", join)
-    of_target = percentage("sum(p90_tenths)", "10 * benchmark_90_days * sum(p90_count)", 1)
-    return f"""
-        WITH reported AS (
-            SELECT {place}, procedure_id, period_id, {_TOTALS} FROM {{fact_wait_times}} {early_join} GROUP BY ALL
-        ), provinces AS (
-            SELECT province_code, procedure_id, period_id, {_SUMMED_TOTALS} FROM reported {late_join} GROUP BY ALL
-        )
-        SELECT procedure_id, name AS procedure_name, category AS procedure_category, benchmark_90_days,
-               province_code, fiscal_year_label, is_covid_period,
-               sum(patients) AS total_patients,
-               {POOLED_WAIT} AS avg_p90_wait_days,
-               {POOLED_COMPLIANCE} AS avg_benchmark_pct,
-               {of_target} AS pct_of_benchmark_target
-        FROM provinces
-        JOIN {{dim_procedures}} USING (procedure_id)
+PROCEDURE_YEAR_DETAIL = f"""
+    WITH reported AS (
+        SELECT hospital_id, procedure_id, period_id, {WAIT_TOTALS} FROM {{fact_wait_times}} GROUP BY ALL
+    ), provinces AS (
+        SELECT province_code, procedure_id, fiscal_year_label, is_covid_period, {MERGED_TOTALS}
+        FROM reported
+        JOIN {{dim_hospitals}} USING (hospital_id)
         JOIN {{dim_periods}} USING (period_id)
         GROUP BY ALL
-    """
-
+    )
+    SELECT procedure_id, name AS procedure_name, category AS procedure_category, benchmark_90_days,
+           province_code, fiscal_year_label, is_covid_period, patients AS total_patients, {MEANS},
+           {_rounded("p90_tenths * 100", "p90_count * nullif(benchmark_90_days, 0)")} / 10 AS pct_of_benchmark_target
+    FROM provinces
+    JOIN {{dim_procedures}} USING (procedure_id)
+"""
 
 # Namesake procedures, and periods that share a label, travel under their lowest id and are named at
 # the end. Both code lists have a fixed length, whatever the size of the facts.
-_URBAN_RURAL_EQUITY = f"""
+URBAN_RURAL_EQUITY = f"""
     WITH procedures AS (
         SELECT procedure_id, min(procedure_id) OVER (PARTITION BY name, category) AS merged FROM {{dim_procedures}}
     ), periods AS (
         SELECT period_id, min(period_id) OVER (PARTITION BY fiscal_year_label) AS merged FROM {{dim_periods}}
     ), reported AS (
         SELECT /*+ BROADCAST(procedures, periods) */
-               hospital_id, procedures.merged AS procedure_id, periods.merged AS period_id, {_TOTALS}
+               hospital_id, procedures.merged AS procedure_id, periods.merged AS period_id, {WAIT_TOTALS}
         FROM {{fact_wait_times}}
         JOIN procedures USING (procedure_id)
         JOIN periods USING (period_id)
         GROUP BY ALL
     ), settings AS (
-        SELECT province_code, urban_rural, procedure_id, period_id, {_SUMMED_TOTALS}, count(*) AS hospital_count
+        SELECT province_code, urban_rural, procedure_id, period_id, {MERGED_TOTALS}, count(*) AS hospital_count
         FROM reported
         JOIN {{dim_hospitals}} USING (hospital_id)
         GROUP BY ALL
     )
-    SELECT province_code, urban_rural, name AS procedure_name, category, fiscal_year_label,
-           {AVG_WAIT} AS avg_p90_wait_days,
-           {AVG_COMPLIANCE} AS avg_benchmark_pct,
-           patients AS total_patients,
-           hospital_count
+    SELECT province_code, urban_rural, name AS procedure_name, category, fiscal_year_label, {MEANS},
+           patients AS total_patients, hospital_count
     FROM settings
     JOIN {{dim_procedures}} USING (procedure_id)
     JOIN {{dim_periods}} USING (period_id)
 """
 
-# Each view's SQL, in which `{table}` stands for a warehouse table.
 VIEWS = {
-    "vw_province_year_summary": _province_year_summary("records"),
-    "vw_hospital_performance_card": _HOSPITAL_PERFORMANCE_CARD,
-    "vw_procedure_year_detail": _procedure_year_detail(hospitals_fit_broadcast=False),
-    "vw_urban_rural_equity": _URBAN_RURAL_EQUITY,
+    "vw_province_year_summary": PROVINCE_YEAR_SUMMARY,
+    "vw_hospital_performance_card": HOSPITAL_PERFORMANCE_CARD,
+    "vw_procedure_year_detail": PROCEDURE_YEAR_DETAIL,
+    "vw_urban_rural_equity": URBAN_RURAL_EQUITY,
 }
 
 
-def evaluate(spark: SparkSession, source: Source, definition: str) -> DataFrame:
-    """The rows of a view definition over a warehouse, with nothing left in the catalog."""
-    star = open_star(spark, source)
-    return spark.sql(definition, **{table.name: star.table(table) for table in TABLES if table.name in definition})
-
-
-def vw_province_year_summary(spark: SparkSession, source: Source, *, finances_once: bool = False) -> DataFrame:
+def vw_province_year_summary(spark: SparkSession, warehouse: str, *, finances_once: bool = False) -> DataFrame:
     """Waits, patients, budget and staff by province and fiscal year.
 
     The established view counts a hospital's finances once for each of its wait records, which
     multiplies the staff. `finances_once` counts them once for each reporting hospital instead.
     """
-    return evaluate(spark, source, _province_year_summary("1" if finances_once else "records"))
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    view = PROVINCE_YEAR_SUMMARY
+    if finances_once:
+        view = view.replace("count(*) AS weight", "max(1) AS weight")
+    return spark.sql(
+        view, fact_wait_times=waits, fact_financials=financials, dim_hospitals=hospitals, dim_periods=periods
+    )
 
 
-def vw_hospital_performance_card(spark: SparkSession, source: Source) -> DataFrame:
+def vw_hospital_performance_card(spark: SparkSession, warehouse: str) -> DataFrame:
     """One card per reporting hospital, with the sample deviation of its waits and a worded grade."""
-    return evaluate(spark, source, _HOSPITAL_PERFORMANCE_CARD)
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    return spark.sql(HOSPITAL_PERFORMANCE_CARD, fact_wait_times=waits, dim_hospitals=hospitals)
 
 
-def vw_procedure_year_detail(spark: SparkSession, source: Source) -> DataFrame:
+def vw_procedure_year_detail(spark: SparkSession, warehouse: str) -> DataFrame:
     """Patients and waits by procedure, province and year, with the wait as a percentage of the target."""
-    star = open_star(spark, source)
-    return evaluate(spark, star, _procedure_year_detail(fits_broadcast(dimension(star, HOSPITALS, "province_code"))))
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    dimensions = {"dim_hospitals": hospitals, "dim_procedures": procedures, "dim_periods": periods}
+    return spark.sql(PROCEDURE_YEAR_DETAIL, fact_wait_times=waits, **dimensions)
 
 
-def vw_urban_rural_equity(spark: SparkSession, source: Source) -> DataFrame:
+def vw_urban_rural_equity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Waits, compliance, patients and hospitals by province, setting, procedure name and year."""
-    return evaluate(spark, source, _URBAN_RURAL_EQUITY)
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    dimensions = {"dim_hospitals": hospitals, "dim_procedures": procedures, "dim_periods": periods}
+    return spark.sql(URBAN_RURAL_EQUITY, fact_wait_times=waits, **dimensions)

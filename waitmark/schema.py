@@ -55,14 +55,25 @@ Kind = Whole | Fixed | Text | Flag
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `check` is a SQL predicate in which `{}` stands for the value; null passes it."""
+    """A column. Its values may be limited to some `allowed` ones, or to a range. Null passes either check."""
 
     name: str
     kind: Kind
     comment: str
     required: bool = True
     default: bool | str | None = None
-    check: str | None = None
+    allowed: tuple[str, ...] = ()
+    minimum: int | None = None
+    maximum: int | None = None
+
+    @property
+    def check(self) -> str | None:
+        """The limits as a standard SQL condition, for databases and reports."""
+        if self.allowed:
+            return f"{self.name} IN {self.allowed}"
+        if self.maximum is not None:
+            return f"{self.name} BETWEEN {self.minimum} AND {self.maximum}"
+        return None if self.minimum is None else f"{self.name} >= {self.minimum}"
 
 
 @dataclass(frozen=True)
@@ -129,7 +140,7 @@ PROCEDURES = Table(
         Field("category", Text(40), "Clinical category"),
         Field("benchmark_50_days", SMALL, "Target for the median wait"),
         Field("benchmark_90_days", SMALL, "Target for the 90th-percentile wait"),
-        Field("complexity", Text(10), "Clinical complexity", check="{} IN ('low', 'high', 'urgent')"),
+        Field("complexity", Text(10), "Clinical complexity", allowed=("low", "high", "urgent")),
         Field("requires_specialist", Flag(), "Only a specialist performs it", default=True),
     ),
     primary_key=("procedure_id",),
@@ -147,14 +158,9 @@ HOSPITALS = Table(
         Field("province_name", Text(40), "Province name as the hospital spells it"),
         Field("health_region", Text(60), "Health region"),
         Field("city", Text(60), "City"),
-        Field(
-            "hospital_type",
-            Text(20),
-            "Kind of institution",
-            check="{} IN ('Teaching', 'Community', 'Rural', 'Specialty')",
-        ),
-        Field("urban_rural", Text(10), "Setting, whatever the type", check="{} IN ('Urban', 'Rural')"),
-        Field("bed_count", SMALL, "Number of beds", check="{} > 0"),
+        Field("hospital_type", Text(20), "Kind of hospital", allowed=("Teaching", "Community", "Rural", "Specialty")),
+        Field("urban_rural", Text(10), "Setting, whatever the type", allowed=("Urban", "Rural")),
+        Field("bed_count", SMALL, "Number of beds", minimum=1),
         Field("established_year", SMALL, "Year of founding", required=False),
     ),
     primary_key=("hospital_id",),
@@ -170,7 +176,7 @@ WAITS = Table(
         Field("hospital_id", BIG, "Reporting hospital"),
         Field("procedure_id", BIG, "Procedure reported on"),
         Field("period_id", BIG, "Fiscal year reported on"),
-        Field("patient_count", INT, "Patients treated", check="{} >= 0"),
+        Field("patient_count", INT, "Patients treated", minimum=0),
         Field("p50_wait_days", Fixed(7, 1), "Days within which half were treated", required=False),
         Field("p90_wait_days", Fixed(7, 1), "Days within which nine in ten were treated", required=False),
         Field(
@@ -178,7 +184,8 @@ WAITS = Table(
             Fixed(5, 1),
             "Compliance: the share treated within the target, from 0 to 100",
             required=False,
-            check="{} BETWEEN 0 AND 100",
+            minimum=0,
+            maximum=100,
         ),
         Field("data_completeness", Text(10), "How complete the report is", required=False, default="Complete"),
     ),

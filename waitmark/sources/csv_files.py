@@ -1,18 +1,25 @@
-"""The warehouse as headed CSV files, written so that they read back without loss."""
+"""Headed CSV files: reading one of any size in parallel, landing files, and a lossless export.
+
+Spark's own reader gives a file to a single task once cells may hold line breaks, rewrites the line ends
+inside quotes, and lets one unclosed quote swallow the rest of the file. So files are read as plain lines,
+which split anywhere, and the lines of records that span several are put back together.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from waitmark.functions.text import identifier, literal
-from waitmark.operators.frames import run_each, union_all
-from waitmark.operators.sizing import spread
-from waitmark.schema import TABLES, Field, Table, Text, Whole
-from waitmark.sources.files import require_unread, table_path
-from waitmark.sources.star import Source, Star, open_star
-from waitmark.sources.workspace import inline, output_folder
+from waitmark.functions.cells import INSIDE_QUOTES, convert, omitted_cell, split_cells
+from waitmark.operators.skew import broadcast_if_small, spread
+from waitmark.schema import TABLES, Field, Flag, Table, Text
+from waitmark.sources.storage import Location, materialize, new_folder, scratch_scope
 
-# RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces when writing.
+# Writer options for RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,67 +29,155 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line whose last cell is still open, a line that closes such a cell, and a record with nothing left open.
+WHOLE_CELL = rf'(?:"{INSIDE_QUOTES}"|(?!")[^,\n]*+)'
+OPENS_CELL = rf'\A(?:{WHOLE_CELL},)*+"{INSIDE_QUOTES}\z'
+CLOSES_CELL = rf'\A{INSIDE_QUOTES}"(?:,|\r?\z)'
+WHOLE_RECORD = rf"\A{WHOLE_CELL}(?:,{WHOLE_CELL})*+\r?\z"
+
+# A quote that stays open for more lines than this is taken to be unclosed.
+RECORD_LINES = 100_000
+
+
+def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header of a file or a folder of parts, and each record's `line_no` and text `cells`.
+
+    Lines end in LF or CRLF, empty ones mean nothing, and quoted text is kept as it is. A record's number is
+    that of its first line, counted through the parts in the order of their names. A quote that is never
+    closed raises `ValueError` with its line, and parts with another header fail the read.
+    """
+    text, number, line_no = F.col("value"), F.col("number"), F.col("line_no")
+    is_filled = ~text.isin("", "\r")
+    unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    source = spark.read.text(path, lineSep="\n")
+    (heading,) = source.where(is_filled).select(unterminated).first() or ("",)
+
+    # The first and the last line of a longer record are its only ones with an odd number of quotes.
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    lines = materialize(
+        source.select(
+            text,
+            ((quotes % 2 == 1) & text.rlike(f"{OPENS_CELL}|{CLOSES_CELL}")).alias("is_edge"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("number"),
+        )
+    )
+
+    # Each task has numbered the block that it read. Only one row per block is brought together.
+    so_far, in_file = Window.orderBy("file", "block"), Window.partitionBy("file").orderBy("block")
+    blocks = materialize(
+        lines.groupBy("file", "block")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if("is_edge").alias("edges"),
+            F.min(number).alias("first"),
+            F.min(F.when(is_filled, number)).alias("first_filled"),
+        )
+        .select(
+            "file",
+            "block",
+            (F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1).alias("shift"),
+            (F.sum("edges").over(in_file) - F.col("edges")).alias("edges_before"),
+            F.first("first_filled", ignorenulls=True).over(in_file).alias("header_number"),
+        )
+    )
+    numbered = lines.join(broadcast_if_small(blocks), ["file", "block"]).withColumn("line_no", number + F.col("shift"))
+
+    # The edges of a file pair up in their order, and each pair spans one record.
+    edge = F.col("edges_before") + F.row_number().over(Window.partitionBy("file", "block").orderBy(number))
+    spanned = materialize(
+        numbered.where(F.col("is_edge"))
+        .withColumn("pair", F.ceil(edge / 2))
+        .groupBy("file", "pair")
+        .agg(F.min(line_no).alias("start"), F.least(F.max(line_no), F.min(line_no) + RECORD_LINES).alias("end"))
+        .select("start", F.explode(F.sequence("start", "end")).alias("line_no"))
+    )
+    joined = materialize(
+        numbered.join(broadcast_if_small(spanned), "line_no")
+        .groupBy("start")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["value"], "\n"))
+        .toDF("line_no", "value")
+    )
+    if unclosed := joined.where(~text.rlike(WHOLE_RECORD)).select(line_no).orderBy(line_no).first():
+        raise ValueError(f"{path} has an unbalanced quote in line {unclosed.line_no}")
+
+    other_header = F.raise_error(F.concat("file", F.lit(f" does not start with the header {heading}")))
+    is_record = F.when(number != F.col("header_number"), True).when(unterminated == heading, False).otherwise(other_header)
+    single = numbered.join(broadcast_if_small(spanned), "line_no", "left_anti").where(is_filled).where(is_record)
+    records = single.select(line_no, text).union(joined).select(line_no, unterminated.alias("record"))
+    return next(csv.reader([heading]), []), records.select(line_no, split_cells(F.col("record")).alias("cells"))
+
 
-def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
-    """A reader for the dialect. Allowing line breaks in cells means one task reads each part file."""
-    return spark.read.options(**DIALECT, multiLine=multiline)
+def find_landing(spark: SparkSession, folder: str, table: Table) -> str | None:
+    """A table's unchecked export: `<table>.csv`, or else cells that were split already in `<landing name>.parquet`."""
+    paths = f"{folder}/{table.name}.csv", f"{folder}/{table.landing_name}.parquet"
+    return next((path for path in paths if Location(spark, path).exists()), None)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> None:
-    """Store rows as a named folder of CSV parts, replacing its earlier rows. Nulls are empty cells."""
-    columns = {identifier(column): kind for column, kind in rows.dtypes}
-    cells = [
-        f"CASE {column} WHEN true THEN 'True' WHEN false THEN 'False' END AS {column}" if kind == "boolean" else column
-        for column, kind in columns.items()
-    ]
-    path = table_path(folder, name, "csv")
-    require_unread(rows, path)
-    rows.selectExpr(*cells).write.options(**DIALECT).csv(path, "overwrite")
+def read_landing(spark: SparkSession, folder: str, table: Table, *, own_columns: bool = False) -> DataFrame:
+    """A landing file as text: `line_no`, the table's columns matched by name, and whether it has `surplus_cells`.
+
+    An omitted column reads as its default, and a file with a `line_no` column keeps its own numbering.
+    With `own_columns` the result is just the columns that the file has, whichever they are.
+    """
+    if not (path := find_landing(spark, folder, table)):
+        raise FileNotFoundError(f"{folder} has no landing file for {table.name}")
+    if path.endswith(".parquet"):
+        lines = spread(spark.read.parquet(path)).withColumn("surplus_cells", F.lit(False))
+    else:
+        header, records = read_csv_records(spark, path)
+        if not header:
+            raise ValueError(f"{path} has no header")
+        folded = [name.lower() for name in header]
+        names = [name if name and folded.index(name.lower()) == at else f"{name}_c{at}" for at, name in enumerate(header)]
+        lines = records.select(
+            *({"line_no"} - set(folded)),
+            *(F.get("cells", at).alias(name) for at, name in enumerate(names)),
+            (F.size("cells") > len(header)).alias("surplus_cells"),
+        )
+    if own_columns:
+        return lines.drop("line_no", "surplus_cells")
+    present = lines.columns
+    cells = (field.name if field.name in present else omitted_cell(field).alias(field.name) for field in table.fields)
+    return lines.select(F.col("line_no").cast("long"), *cells, "surplus_cells")
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table's trusted CSV file in its declared types, with the columns in the file's order.
 
-    A cell that does not parse fails the read; unchecked files belong in a `Landing`.
+    A cell that does not convert fails the read; unchecked files are for `read_landing`.
     """
-    path = table_path(folder, table.name, "csv")
-    header = csv_reader(spark).csv(path).columns
+    header, records = read_csv_records(spark, f"{folder}/{table.name}.csv")
     fields = {field.name: field for field in table.fields}
     if absent := sorted(set(fields) - set(header)):
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    types = {name: _parsed_as(field) for name, field in fields.items()}
-    schema = ", ".join(f"{identifier(name)} {types.get(name, 'string')}" for name in header)
-    rows = csv_reader(spark).csv(path, schema, mode="FAILFAST")
-    return rows.selectExpr(*(_restored(fields[name]) for name in header if name in fields))
-
+        raise ValueError(f"{folder}/{table.name}.csv lacks the columns {', '.join(absent)}")
 
-def _parsed_as(field: Field) -> str:
-    """Other tools write optional whole numbers as `12.0`, which only the decimal parser accepts."""
-    return "decimal(19,0)" if isinstance(field.kind, Whole) and not field.required else field.kind.stored_type
+    def typed(field: Field, cell: Column) -> Column:
+        if isinstance(field.kind, Text):
+            # An empty cell is null, except in a required text, where it can only have been the empty string.
+            return cell if field.required else F.nullif(cell, F.lit(""))
+        failure = F.raise_error(F.concat(F.lit(f"Bad {field.name} of {table.name} in line "), "line_no"))
+        return F.when(cell != "", F.coalesce(convert(cell, field.kind), failure))
 
+    known = [(at, name) for at, name in enumerate(header) if name in fields]
+    return records.select(*(typed(fields[name], F.get("cells", at)).alias(name) for at, name in known))
 
-def _restored(field: Field) -> str:
-    """An empty cell reads as null, which in a required text can only have been the empty string."""
-    value = f"coalesce({field.name}, '')" if isinstance(field.kind, Text) and field.required else field.name
-    return f"CAST({value} AS {field.kind.stored_type}) AS {field.name}"
 
-
-def open_csv_star(spark: SparkSession, folder: str) -> Star:
-    """The warehouse in a folder that holds `<table>.csv` for each table."""
-    return Star(lambda table: read_csv_table(spark, folder, table))
-
-
-def export_star_csv(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def export_star_csv(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
     """Export the five tables as CSV, and report what reading each back finds, including any row lost."""
-    star = open_star(spark, source)
-    target = output_folder(spark, target, "export")
+    target = target or new_folder(spark, "export")
 
     def export(table: Table) -> DataFrame:
-        rows = star.table(table).selectExpr(*table.columns)
-        write_csv(spread(rows), target, table.name)
-        return round_trip_report(table, rows, read_csv_table(spark, target, table))
+        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet").select(table.columns)
+        flags = [field.name for field in table.fields if isinstance(field.kind, Flag)]
+        spelled = spread(rows).withColumns({name: F.initcap(F.col(name).cast("string")) for name in flags})
+        spelled.write.options(**DIALECT).csv(f"{target}/{table.name}.csv", mode="overwrite")
+        with scratch_scope() as scope:
+            return scope.keep(materialize(round_trip_report(table, rows, read_csv_table(spark, target, table))))
 
-    return union_all(run_each(spark, export, TABLES))
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        return reduce(DataFrame.union, pool.map(export, TABLES))
 
 
 def round_trip_report(table: Table, written: DataFrame, read: DataFrame) -> DataFrame:
@@ -90,21 +185,23 @@ def round_trip_report(table: Table, written: DataFrame, read: DataFrame) -> Data
 
     Equal checksums show that none is lost, so the two sides are joined only if those differ.
     """
-    texts = [field.name for field in table.fields if isinstance(field.kind, Text)]
     header = ",".join(read.columns)
-    comparable = [f"nullif({name}, '') AS {name}" if name in texts else name for name in table.columns]
-    written, read = written.selectExpr(*comparable), read.selectExpr(*comparable)
+    texts = [field.name for field in table.fields if isinstance(field.kind, Text)]
+    written, read = (rows.select(table.columns).replace("", None) for rows in (written, read))
 
-    cells = ", ".join(f"{name} IS NULL, {name}" for name in table.columns)
-    checksum = ("count(*) AS row_count", f"bit_xor(xxhash64({cells})) AS digest")
-    empty_cells = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
-    text_length = " + ".join(["0L", *(f"coalesce(sum(length({name})), 0)" for name in texts)])
-    found = inline(read.selectExpr(*checksum, f"{empty_cells} AS empty_cells", f"{text_length} AS text_length"))
+    cells = [part for name in table.columns for part in (F.col(name).isNull(), F.col(name))]
+    checksum = F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*cells)).alias("digest")
+    empty_cells = sum(F.count_if(F.col(name).isNull()) for name in table.columns)
+    text_length = sum((F.zeroifnull(F.sum(F.length(name))) for name in texts), F.lit(0).cast("long"))
+    found = materialize(read.agg(*checksum, empty_cells.alias("empty_cells"), text_length.alias("text_length")))
 
     lost = 0
-    if written.selectExpr(*checksum).first() != found.select("row_count", "digest").first():
-        whole_rows = f"struct({', '.join(table.columns)}) AS row"
-        lost = written.selectExpr(whole_rows).join(read.selectExpr(whole_rows), "row", "left_anti").count()
-    return found.drop("digest").selectExpr(
-        f"'{table.name}' AS table_name", f"{literal(header)} AS header", "*", f"{lost}L AS rows_lost"
+    if written.agg(*checksum).first() != found.select("row_count", "digest").first():
+        whole_rows = F.struct(*table.columns).alias("row")
+        lost = written.select(whole_rows).join(read.select(whole_rows), "row", "left_anti").count()
+    return found.drop("digest").select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(header).alias("header"),
+        "*",
+        F.lit(lost).cast("long").alias("rows_lost"),
     )

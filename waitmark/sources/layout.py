@@ -1,20 +1,21 @@
 """Copies of the tables that are laid out so that selective reads skip most of the data.
 
 Parquet has no indexes. Their work is done by folders that a reader can leave out, and by sorting,
-which gives each row group a narrow range of values.
+which gives each row group a narrow range of values. Every order ends in a unique column, so even the
+rows of one huge hospital split into even files.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waitmark.functions.text import exprs
-from waitmark.operators.dimensions import waits_where
-from waitmark.operators.frames import run_each, union_all
-from waitmark.schema import CODE_LISTS, FINANCIALS, HOSPITALS, PERIODS, WAITS, Table
-from waitmark.sources.files import write_table
-from waitmark.sources.star import Source, open_star
-from waitmark.sources.workspace import output_folder
+from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, TABLES, WAITS, Table
+from waitmark.sources.storage import Change, new_folder
 
 # The order of rows within each folder of a divided table.
 ROW_ORDER = {
@@ -24,47 +25,66 @@ ROW_ORDER = {
 }
 
 
-def _in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """The order ends in a unique column, so even the rows of one huge hospital split into even files."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def write_clustered(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def write_clustered(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
     """Store the facts divided by period and the hospitals by province, and describe each stored division.
 
-    The two code lists are copied along, so that the target is a warehouse of its own.
+    The two code lists are copied along, so that the target is a warehouse of its own. It may be the warehouse
+    itself. A folder name cannot be empty, so other jobs read an empty province code there as null.
     """
-    star = open_star(spark, source)
-    target = output_folder(spark, target, "clustered")
-
-    def rewrite(table: Table) -> DataFrame:
-        rows = _in_order(star.table(table), table.divided_by, *ROW_ORDER[table])
-        write_table(rows, target, table.name, partition_by=[table.divided_by])
-        stored = open_star(spark, target).table(table)
-        division = f"string({table.divided_by}) AS division"
-        hospitals = stored.groupBy(table.divided_by, "hospital_id").agg(*exprs("count(*) AS size"))
-        return hospitals.groupBy(*exprs(f"'{table.name}' AS table_name", division)).agg(
-            *exprs(
-                "sum(size) AS row_count",
-                "count(*) AS hospital_count",
-                "min(hospital_id) AS min_hospital_id",
-                "max(hospital_id) AS max_hospital_id",
+    target = target or new_folder(spark, "clustered")
+
+    def rewrite(table: Table) -> None:
+        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet")
+        if table.divided_by:
+            order = (table.divided_by, *ROW_ORDER[table])
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.parquet(change.draft(f"{table.name}.parquet"), partitionBy=table.divided_by)
+
+    def describe(table: Table) -> DataFrame:
+        division = F.coalesce(F.col(table.divided_by).cast("string"), F.lit(""))
+        return (
+            spark.read.schema(table.schema)
+            .parquet(f"{target}/{table.name}.parquet")
+            .groupBy(F.lit(table.name).alias("table_name"), division.alias("division"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("hospital_id").alias("hospital_count"),
+                F.min("hospital_id").alias("min_hospital_id"),
+                F.max("hospital_id").alias("max_hospital_id"),
             )
         )
 
-    run_each(spark, lambda table: write_table(star.table(table), target, table.name), CODE_LISTS)
-    return union_all(run_each(spark, rewrite, ROW_ORDER))
+    with Change(spark, target) as change, ThreadPoolExecutor(len(TABLES)) as pool:
+        list(pool.map(rewrite, TABLES))
+    return reduce(DataFrame.union, map(describe, ROW_ORDER))
 
 
-def covid_subset(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def covid_subset(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
     """Store and return the records of the pandemic years, sorted for reading a range of waits."""
-    records = waits_where(open_star(spark, source), PERIODS, "is_covid_period").selectExpr(*WAITS.columns)
-    rows = _in_order(records, "p90_wait_days", "record_id")
-    return write_table(rows, output_folder(spark, target, "extract"), "covid_subset")
-
-
-def rural_subset(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    path = f"{target or new_folder(spark, 'extract')}/covid_subset.parquet"
+    (
+        waits.join(broadcast_if_small(periods.where(F.col("is_covid_period"))), "period_id", "left_semi")
+        .select(WAITS.columns)
+        .repartitionByRange("p90_wait_days", "record_id")
+        .sortWithinPartitions("p90_wait_days", "record_id")
+        .write.parquet(path, mode="overwrite")
+    )
+    return spark.read.schema(WAITS.schema).parquet(path)
+
+
+def rural_subset(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
     """Store and return the records of hospitals in rural settings, sorted by hospital and then wait."""
-    records = waits_where(open_star(spark, source), HOSPITALS, "urban_rural = 'Rural'").selectExpr(*WAITS.columns)
-    rows = _in_order(records, "hospital_id", "p90_wait_days", "record_id")
-    return write_table(rows, output_folder(spark, target, "extract"), "rural_subset")
+    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    rural = hospitals.where(F.col("urban_rural") == "Rural").select("hospital_id")
+    path = f"{target or new_folder(spark, 'extract')}/rural_subset.parquet"
+    (
+        skew_join(waits, rural, "hospital_id", "left_semi", salt="record_id")
+        .select(WAITS.columns)
+        .repartitionByRange("hospital_id", "p90_wait_days", "record_id")
+        .sortWithinPartitions("hospital_id", "p90_wait_days", "record_id")
+        .write.parquet(path, mode="overwrite")
+    )
+    return spark.read.schema(WAITS.schema).parquet(path)

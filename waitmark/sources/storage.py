@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -14,8 +15,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitmark.session import preferring
-
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,6 +22,10 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
+# One entry for each write to a scratch table that is under way.
+_freeing_sessions: list[SparkSession] = []
+_freeing_lock = threading.Lock()
+
 # The data files that changes have added in this run. No other file of a table is ever deleted.
 _own_files: set[str] = set()
 
@@ -117,7 +120,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    with preferring(spark, FREE_SHUFFLES, "true"):
+    with _freeing_shuffles(spark):
         rows.write.parquet(folder)
     stored, location = spark.read.schema(rows.schema).parquet(folder), Location(spark, folder)
     location.mark_as_scratch()
@@ -126,6 +129,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch the clean-up on until the last of several threads is done, unless the session has made its own choice."""
+    with _freeing_lock:
+        if applies := spark in _freeing_sessions or spark.conf.get(FREE_SHUFFLES, None) is None:
+            spark.conf.set(FREE_SHUFFLES, "true")
+            _freeing_sessions.append(spark)
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            if applies:
+                _freeing_sessions.remove(spark)
+                if spark not in _freeing_sessions:
+                    spark.conf.unset(FREE_SHUFFLES)
+
+
 @dataclass
 class ScratchScope:
     """The scratch tables that a block of work has made."""
@@ -162,11 +182,13 @@ class Change:
     ends, and they are then moved into place. If the job is killed during those moves, the next change
     to the folder completes them first. One job at a time may change a folder.
 
-    Replaced files are kept under `_retired`, unless this same run wrote them.
+    Replaced files are kept under `_retired`, unless this same run wrote them. The session's catalog
+    tables of the same names are refreshed, so the views over them show the change at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
+        self._spark = spark
         self._root = Location(spark, folder)
         self._drafts = self._root / f"_draft-{uuid.uuid4().hex}"
         self._plan: dict[str, list[str] | None] = {}
@@ -202,6 +224,14 @@ class Change:
         finally:
             finish_change(self._root)
 
+        catalog = self._spark.catalog
+        names = [name for table in self._plan if (name := table.removesuffix(".parquet")).isidentifier()]
+        for (namespace,) in self._spark.sql("SHOW NAMESPACES").collect():
+            for table in filter(catalog.tableExists, (f"{namespace}.{name}" for name in names)):
+                catalog.refreshTable(table)
+                if self._root.has_child("*/*=*") and any(column.isPartition for column in catalog.listColumns(table)):
+                    catalog.recoverPartitions(table)
+
 
 def finish_change(folder: Location) -> None:
     """Complete the folder's committed change, if there is one, and retire the files that it replaced."""
