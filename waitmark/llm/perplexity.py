@@ -180,7 +180,8 @@ def train_language_model(
 
     def count_trigrams(batches: Batches) -> Rows:
         for lang, batch in _by_language(batches, widths):
-            keys, counts = np.unique(_joined(*_trigrams(batch["text"], listed.value)[1:]), return_counts=True)
+            positions = _joined(*_trigrams(batch["text"], listed.value)[1:])
+            keys, counts = np.unique(positions[positions > 0], return_counts=True)
             for shard, at in _deal(keys >> WORD_BITS, widths[lang]):
                 yield _parcel(lang, shard, TRIGRAMS, *_parted(keys[at], 3), counts[at])
 
