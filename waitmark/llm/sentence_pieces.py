@@ -39,6 +39,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 
 SPACE = "▁"
+NEVER_IN_UTF8 = b"\xff"
 UNKNOWN_PENALTY = 10.0
 CACHED_ARCS = 500_000
 
@@ -125,7 +126,8 @@ def read_piece_model(path: str) -> PieceModel:
     fields = list(_protobuf_fields(Path(path).read_bytes()))
     described = (dict(_protobuf_fields(value)) for number, value in fields if number == 1)
     pieces = [Piece(piece[1].decode(), piece.get(2, 0.0), piece.get(3, NORMAL)) for piece in described]
-    trainer, normalizer, denormalizer = (dict(_protobuf_fields(dict(fields).get(number, b""))) for number in (2, 3, 5))
+    sections = (b"".join(value for number, value in fields if number == wanted) for wanted in (2, 3, 5))
+    trainer, normalizer, denormalizer = (dict(_protobuf_fields(section)) for section in sections)
     unsupported = {
         "a word or character vocabulary": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
         "white space as a suffix": trainer.get(24),
@@ -296,7 +298,9 @@ class Speller:
         unspelled = SPACE if model.dummy_prefix or model.squeeze_spaces else ""
         later = [spelling(text, kind) for text, _, kind in model.pieces]
         opening = [spelling(text.removeprefix(unspelled), kind) for text, _, kind in model.pieces]
-        self._spellings = pa.array(later + opening, pa.binary())
+        self._spellings = pa.array([*later, *opening, NEVER_IN_UTF8], pa.binary())
+        self._silent = np.array([not text for text in later])
+        self._continues = np.array([b"\x80" <= text <= b"\xbf" for text in later])
         self._opens = np.array([bool(text) for text in (opening if model.squeeze_spaces else later)])
         self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
 
@@ -306,7 +310,11 @@ class Speller:
         ids = np.where((0 <= ids) & (ids < size), ids, self._unknown)
         offsets, opened = offsets_of(lengths), offsets_of(self._opens[ids])
         at_start = opened[:-1] == np.repeat(opened[offsets[:-1]], lengths)
-        spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(ids + size * at_start)), b"")
+        arcs = ids + size * at_start
+        # A control piece spells nothing, but the bytes on its two sides must not combine into a character.
+        after_control = np.flatnonzero(self._silent[ids[:-1]]) + 1
+        arcs[after_control[self._continues[ids[after_control]]]] = 2 * size
+        spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(arcs)), b"")
         try:
             return spelled.cast(pa.string())
         except pa.ArrowInvalid:
