@@ -8,7 +8,7 @@ With discounts D, and M(uv) the sum of the discounts of all trigrams that start
 A text's probability is a product, so each backoff can be charged one word early, where u v are the last
 two words. All that a position needs is then found under its last two words. Training therefore counts
 trigrams under their first two words, where they are smoothed, and files them under their last two.
-Scoring joins the texts' trigrams to those shards and adds up per text.
+Scoring joins the texts' trigrams to those shards, and adds up what each shard answers for a text.
 
 No task holds a whole model. A language has more shards the more trusted text it has, and a shard is copied
 to as many tasks as its share of the texts calls for. A shuffled row per trigram would outweigh the corpus,
@@ -54,7 +54,7 @@ SHARD_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 64 * 1024 * 1024
 
 # The kinds of parcel, in the order in which a task needs them.
-WORDS, TRIGRAMS, CONTEXTS, REQUESTS = range(4)
+WORDS, TRIGRAMS, CONTEXTS, REQUESTS, TEXTS, ANSWERS = range(6)
 PARCEL = "lang string, shard int, kind int, parcel binary"
 WORD_PARCELS = 32
 
@@ -132,13 +132,12 @@ def judge_perplexity(
     scored = materialize(described.join(scores[0].union(scores[1]), "key", "left"))
 
     # In steps of 0.001 a language's histogram is short, however many texts it has.
-    step, language = F.round("surprise", 3), Window.partitionBy("language")
-    low, high = (F.min(F.when(F.col("share") >= quantile, F.col("step"))) for quantile in quantiles)
+    step = F.round("surprise", 3)
+    low, high = (F.percentile("step", float(quantile), F.col("texts")) for quantile in quantiles)
     limits = materialize(
         scored.where(F.col("surprise").isNotNull())
         .groupBy("language", step.alias("step"))
         .agg(F.count_distinct("content").alias("texts"))
-        .withColumn("share", F.sum("texts").over(language.orderBy("step")) / F.sum("texts").over(language))
         .groupBy("language")
         .agg((high + F.greatest(reach * (high - low), F.lit(math.log(margin)))).alias("limit"))
     )
@@ -249,10 +248,11 @@ def train_language_model(
             .agg(F.sum("uses").alias("uses"))
         )
         # N words have fewer than the square root of 2N distinct frequencies. Words that tie at the cut are hashed.
-        ranks = frequencies.groupBy("uses").count().withColumn("rank", F.sum("count").over(Window.orderBy(F.desc("uses"))))
-        cut = ranks.where(F.col("rank") > listed_words).agg(F.max("uses")).first()[0] or 0
-        frequent = frequencies.where(F.col("uses") > cut).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-        listed = spark.sparkContext.broadcast(frequent["word"].combine_chunks().cast(pa.binary()))
+        rank = F.sum("count").over(Window.orderBy(F.desc("uses")))
+        unlisted = frequencies.groupBy("uses").count().withColumn("rank", rank).where(F.col("rank") > listed_words)
+        frequent = frequencies.where(F.col("uses") > (unlisted.agg(F.max("uses")).first()[0] or 0)).toArrow()
+        in_order = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
+        listed = spark.sparkContext.broadcast(in_order["word"].combine_chunks().cast(pa.binary()))
 
         schema = f"{PARCEL}, uses long, rarities array<long>"
         partial = texts.mapInArrow(_batched(count_trigrams, PARCEL), PARCEL)
@@ -294,21 +294,22 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
     listed, discounts = model.listed, model.bigram_discounts
 
     def ask(batches: Batches) -> Rows:
-        """For each shard, the distinct trigrams of each text that it scores, with how often they occur there."""
-        for lang, batch in _by_language(batches, replicas):
+        """For each slice of texts: their keys, and for each shard the trigrams that it scores, counted per text."""
+        partition = TaskContext.get().partitionId()
+        for origin, (lang, batch) in enumerate(_by_language(batches, replicas), partition << 32):
             owners, u, v, w = _trigrams(batch["text"], listed.value)
+            halves = batch["key"].to_numpy().view(np.uint32).reshape(-1, 2).T
+            tokens = np.bincount(owners[v | w > 0], minlength=len(batch))
+            yield _parcel(lang, -1, TEXTS, *halves, tokens) | {"replica": partition, "origin": origin}
+
             keys = _joined(v, w, u)
             order = np.argsort(keys, kind="stable")
             keys, owners = keys[order], owners[order]
             starts = np.flatnonzero(np.diff(keys, prepend=-1) | np.diff(owners, prepend=-1))
             keys, owners, counts = keys[starts], owners[starts], np.diff(starts, append=len(keys))
             for shard, at in _deal(keys >> WORD_BITS, len(replicas[lang])):
-                asking, owner = np.unique(owners[at], return_inverse=True)
-                # The partition picks the replica, so a retried task sends its rows the same way.
-                yield _parcel(lang, shard, REQUESTS, *_parted(keys[at], 3), owner, counts[at]) | {
-                    "replica": TaskContext.get().partitionId() % replicas[lang][shard],
-                    "keys": batch["key"].to_numpy()[asking].tobytes(),
-                }
+                request = _parcel(lang, shard, REQUESTS, *_parted(keys[at], 3), owners[at], counts[at])
+                yield request | {"replica": partition % replicas[lang][shard], "origin": origin}
 
     def replicate(batches: Batches) -> Rows:
         for row in _rows(batches):
@@ -316,33 +317,44 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
             for shard in range(len(copies)) if row["kind"] == WORDS else [row["shard"]]:
                 yield from (row | {"shard": shard, "replica": replica} for replica in range(copies[shard]))
 
-    def answer(batches: Batches) -> Batches:
+    def answer(batches: Batches) -> Rows:
         """Load a shard from its first rows, and stream the requests that follow past it."""
-        for (lang, *_), rows in groupby(_rows(batches), itemgetter("lang", "shard", "replica")):
-            parts = {kind: [np.zeros((width, 0), np.uint32)] for kind, width in ((WORDS, 4), (TRIGRAMS, 4), (CONTEXTS, 3))}
+        for (lang, number, _), rows in groupby(_rows(batches), itemgetter("lang", "shard", "replica")):
+            widths = {WORDS: 4, TRIGRAMS: 4, CONTEXTS: 3}
+            parts, shard = {kind: [np.zeros((width, 0), np.uint32)] for kind, width in widths.items()}, None
             for row in rows:
-                if row["kind"] != REQUESTS:
+                if row["kind"] == TEXTS:
+                    yield row
+                elif row["kind"] != REQUESTS:
                     parts[row["kind"]].append(_unpack(row))
-                    continue
-                if parts:
-                    shard = Shard(*(np.concatenate(parts.pop(kind), axis=1) for kind in sorted(parts)), discounts[lang])
-                v, w, u, owner, counts = _unpack(row)
-                yield pa.record_batch(
-                    {
-                        "key": np.frombuffer(row["keys"], np.int64),
-                        "log_probability": np.bincount(owner, counts * shard.log_factors(u, v, w)),
-                        "tokens": np.bincount(owner, counts * (v | w > 0)).astype(np.int64),
-                    }
-                )
-
-    schema = f"{PARCEL}, replica int, keys binary"
+                else:
+                    shard = shard or Shard(*(np.hstack(parts.pop(kind)) for kind in widths), discounts[lang])
+                    v, w, u, owners, counts = _unpack(row)
+                    sums = np.bincount(owners, counts * shard.log_factors(u, v, w))
+                    yield row | _parcel(lang, number, ANSWERS, np.flatnonzero(sums), sums[sums != 0])
+
+    def add_up(batches: Batches) -> Batches:
+        for _, rows in groupby(_rows(batches), itemgetter("origin")):
+            *halves, tokens = _unpack(next(rows))
+            totals = np.zeros(len(tokens))
+            for owners, sums in map(_unpack, rows):
+                totals[owners] += sums.view(np.float32)
+            keys = np.stack(halves, axis=1).view(np.int64).ravel()
+            yield pa.record_batch({"key": keys, "log_probability": totals, "tokens": tokens.astype(np.int64)})
+
+    # Answers name a text by its place in its slice. The sort makes a retried task cut the same slices.
+    schema = f"{PARCEL}, replica int, origin long"
     stored = model.shards.unionByName(model.words, allowMissingColumns=True).select("lang", "shard", "kind", "parcel")
     return (
         stored.mapInArrow(_batched(replicate, schema), schema)
-        .union(texts.mapInArrow(_batched(ask, schema), schema))
+        .union(texts.sortWithinPartitions("key").mapInArrow(_batched(ask, schema), schema))
         .repartition("lang", "shard", "replica")
         .sortWithinPartitions("lang", "shard", "replica", "kind")
-        .mapInArrow(answer, "key long, log_probability double, tokens long")
+        .mapInArrow(_batched(answer, schema), schema)
+        .repartition("origin")
+        .sortWithinPartitions("origin", "kind")
+        .mapInArrow(add_up, "key long, log_probability double, tokens long")
+        .where(F.col("tokens") > 0)
         .groupBy("key")
         .agg(F.sum("log_probability").alias("log_probability"), F.sum("tokens").alias("tokens"))
     )
