@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Two  Words",
-    "ΟΔΟΣ İstanbul café 中文 🙂 x y\x0bz\x00",
+    "ΟΔΟΣ İstanbul café 中文 🙂\u00a0x\u2028y\x0bz\x00",
     "it's <|endoftext|> they'll\n\n  indented \n",
     "a b c a b c a b c\na b c a b c a b c\n \n \n# $ %",
 ]
@@ -44,8 +44,10 @@ def prose(seed, size, vocabulary=400, prefix="w"):
 
 def jumbles(seed, count):
     """Short texts full of the characters at which tokenizers split."""
-    pieces = [" ", " ", "  ", "\n", "\r\n", "\t", "the", "The", "ing", "'s", "'", "12", ".", "é", "́", "Σ", "中", "🙂"]
-    pieces += [" ", "　", "▁", "\x00", "ﬁ", "<s>", "<|endoftext|>", "aaaa", "-----"]
+    pieces = [
+        " ", " ", "  ", "\n", "\r\n", "\t", "the", "The", "ing", "'s", "'", "12", ".", "é", "\u0301", "Σ", "中", "🙂"
+    ]
+    pieces += ["\u00a0", "\u3000", "▁", "\x00", "ﬁ", "<s>", "<|endoftext|>", "aaaa", "-----"]
     draw = random.Random(seed)
     return ["".join(draw.choices(pieces, k=draw.randint(1, 25))) for _ in range(count)]
 

@@ -34,7 +34,9 @@ def loads_by_hand(lengths, capacity):
 
 def pieces_by_hand(doc_ids, texts, capacity):
     return [
-        (doc_id, start // capacity, start, len(ids[start : start + capacity]), corpus.checksum(ids[start : start + capacity]))
+        (doc_id, start // capacity, start, len(
+            ids[start : start + capacity]
+        ), corpus.checksum(ids[start : start + capacity]))
         for doc_id, ids in zip(doc_ids, corpus.library_ids(TOKENIZER, texts, 0))
         for start in range(0, len(ids), capacity)
     ]

@@ -52,13 +52,19 @@ def test_many_shards_and_replicas_score_like_the_textbook_model(spark):
     trusted = [(lang, text(lang)) for lang in ("en", "fr", None) for _ in range(80)]
     asked = [*((lang, text(lang)) for lang in ("en", "fr", None) for _ in range(15)), trusted[0], ("en", "never seen")]
     models = {lang: textbook_model([text for of, text in trusted if of == lang]) for lang, _ in trusted[::80]}
-    model = perplexity.train_language_model(spark.createDataFrame(trusted, "lang string, text string"), shard_bytes=5_000)
+    model = perplexity.train_language_model(
+        spark.createDataFrame(trusted, "lang string, text string"), shard_bytes=5_000
+    )
     assert all(len(shares) > 3 for shares in model.shares.values())
 
     rows = [(key, *row) for key, row in enumerate([*asked, ("en", None), ("en", " "), ("de", "no model")])]
-    scored = perplexity.score_texts(spark.createDataFrame(rows, "key long, lang string, text string"), model, task_bytes=300)
+    scored = perplexity.score_texts(
+        spark.createDataFrame(rows, "key long, lang string, text string"), model, task_bytes=300
+    )
     assert sorted(rows_of(scored)) == [
-        (key, pytest.approx(sum(math.log(models[lang](gram)) for gram in trigrams_of(text)), rel=1e-6), len(trigrams_of(text)))
+        (key, pytest.approx(
+            sum(math.log(models[lang](gram)) for gram in trigrams_of(text)), rel=1e-6
+        ), len(trigrams_of(text)))
         for key, (lang, text) in enumerate(asked)
     ]
 

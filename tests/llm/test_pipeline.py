@@ -14,7 +14,9 @@ CLEAN = [corpus.prose(seed, 1_500 if seed < 3 else 200, 200) for seed in range(6
 def folder(spark, tmp_path_factory):
     """Clean documents, followed by some that each of the three filters has to drop."""
     folder = tmp_path_factory.mktemp("corpus")
-    unwanted = [None, "too short", "spam and eggs " * 40, corpus.prose(0, 200, 5_000, "junk"), CLEAN[5], CLEAN[0] + " w1"]
+    unwanted = [
+        None, "too short", "spam and eggs " * 40, corpus.prose(0, 200, 5_000, "junk"), CLEAN[5], CLEAN[0] + " w1"
+    ]
     corpus.with_clashing_columns(corpus.documents(spark, CLEAN + unwanted)).write.parquet(f"{folder}/documents.parquet")
     labels = spark.createDataFrame([(number, 1, 0) for number in range(40)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -38,7 +40,9 @@ def test_exactly_the_clean_documents_are_packed(spark, folder):
     ],
 )
 def test_a_stage_on_odd_rows_and_on_none(spark, folder, name, kept):
-    rows = [(None, CLEAN[7], None, None), *[(50, CLEAN[8], "en", "a")] * 2, (51, None, None, None), (52, "", "en", None)]
+    rows = [
+        (None, CLEAN[7], None, None), *[(50, CLEAN[8], "en", "a")] * 2, (51, None, None, None), (52, "", "en", None)
+    ]
     rows.append((53, corpus.prose(1, 50_000, 100_000), "en", "a"))
     docs = corpus.with_clashing_columns(spark.createDataFrame(rows, corpus.DOCUMENT))
     stage = dict(corpus_pipeline.STAGES)[name]

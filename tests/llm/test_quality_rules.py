@@ -54,7 +54,11 @@ def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
 
 def test_only_a_host_with_enough_evidence_against_it_loses_its_sound_documents(spark):
     sound = iter(corpus.prose(seed, 80) for seed in range(1_000))
-    texts = [(f"site{site}", next(sound) if page >= site % 4 else f"{page}") for site in range(20) for page in range(20)]
+    texts = [
+        (f"site{site}", next(sound) if page >= site % 4 else f"{page}")
+        for site in range(20)
+        for page in range(20)
+    ]
     texts += [("farm", f"spam {page}") for page in range(60)] + [("farm", next(sound))]
     texts += [("tiny", "short"), ("tiny", next(sound))]
     texts += [("mirror", "not found")] * 200 + [("mirror", next(sound)) for _ in range(5)]

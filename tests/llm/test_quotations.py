@@ -57,7 +57,9 @@ def test_deep_and_wide_trees_come_out_depth_first(spark, without_broadcasts, set
     ]
     rows = draw.sample([(7, number, number, "user", text) for number, text in enumerate(texts)], len(texts))
     replies = link_replies(spark.createDataFrame(rows, MESSAGE))
-    assert_same_rows(rows_of(replies, "message_id", "reply_to", "root.message_id", "depth", "position", "content"), expected)
+    assert_same_rows(
+        rows_of(replies, "message_id", "reply_to", "root.message_id", "depth", "position", "content"), expected
+    )
     assert not re.search("Python|Pandas|Arrow", format_chats(replies)._jdf.queryExecution().executedPlan().toString())
 
 

@@ -39,7 +39,9 @@ def test_odd_texts_and_ids_go_both_ways_as_in_the_library(spark, model_file, tmp
     library = SentencePieceProcessor(model_file=f"{tmp_path}/changed.model")
     model = read_piece_model(f"{tmp_path}/changed.model")
     texts = [*corpus.ODD_TEXTS, *corpus.ODD_TEXTS, *corpus.jumbles(0, 1_500), corpus.prose(0, 30_000), "ab" * 5_000]
-    docs = corpus.with_clashing_columns(corpus.documents(spark, texts)).withColumnRenamed("lang", "piece_ids").coalesce(2)
+    docs = corpus.with_clashing_columns(
+        corpus.documents(spark, texts)
+    ).withColumnRenamed("lang", "piece_ids").coalesce(2)
     encoded = encode_pieces(docs, model)
     assert set(encoded.columns) == {*docs.columns, "round_trip"}
     found = rows_of(encoded, "text", "piece_ids", "round_trip")
@@ -56,8 +58,12 @@ def test_odd_texts_and_ids_go_both_ways_as_in_the_library(spark, model_file, tmp
 
     draw = random.Random(0)
     lists = [[draw.randrange(draw.choice([3, 300, 32_000])) for _ in range(draw.randint(0, 8))] for _ in range(1_500)]
-    decoded = decode_pieces(spark.createDataFrame(zip([*lists, None, [None, -1, 99_999]]), "piece_ids array<int>"), model)
-    assert [text for (text,) in rows_of(decoded, "decoded")] == [*map(library.decode, lists), "", library.decode([0] * 3)]
+    decoded = decode_pieces(
+        spark.createDataFrame(zip([*lists, None, [None, -1, 99_999]]), "piece_ids array<int>"), model
+    )
+    assert [text for (text,) in rows_of(decoded, "decoded")] == [
+        *map(library.decode, lists), "", library.decode([0] * 3)
+    ]
 
 
 def test_no_rows_give_no_rows(spark, model_file):

@@ -58,7 +58,9 @@ def test_long_chains_and_hubs_find_their_smallest_node(spark, without_broadcasts
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in range(1_000, 3_000)), (-1, -1)]
     roots = simhash.component_roots(spark.createDataFrame(links, "a long, b long"))
-    assert sorted(rows_of(roots)) == [*((n, 0) for n in range(1, 100)), *((n, 1_000) for n in [*range(1_001, 3_000), 5_000])]
+    assert sorted(rows_of(roots)) == [
+        *((n, 0) for n in range(1, 100)), *((n, 1_000) for n in [*range(1_001, 3_000), 5_000])
+    ]
 
 
 def test_odd_texts_have_the_stated_fingerprints(spark):

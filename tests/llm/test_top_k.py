@@ -19,13 +19,18 @@ def best_by_hand(rows, k):
     ]
     best = []
     for query_id, query in set(vectors):
-        scored = sorted((-sum(x * y for x, y in zip(query, vector)), other) for other, vector in vectors if other != query_id)
+        scored = sorted(
+            (-sum(x * y for x, y in zip(query, vector)), other)
+            for other, vector in vectors if other != query_id
+        )
         best += [(query_id, rank, other, -cost) for rank, (cost, other) in enumerate(scored[:k], 1)]
     return best
 
 
 def searched(spark, rows, k):
-    vectors = quantize(corpus.with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>")))
+    vectors = quantize(
+        corpus.with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    )
     return search(build_index(vectors, block_rows=70), vectors, k, block_queries=50).collect()
 
 

@@ -14,6 +14,11 @@ from waitmark.llm.url_filter import LISTED_URLS, judge_urls, mine_url_rules, url
 
 LABELLED = "url string, unwanted boolean"
 
+ODD_URLS = [None, "", "example.net/en/", "://", "http://a.net", "http://a.NET/", "http://internet/x"]
+ODD_URLS += ["ftp://net/?://org/fr/", "https://WWW.Example.net/en/a?b#c", "https://example.net/EN/"]
+ODD_URLS += ["http://badexample.net/en/", "http://É.org/fr/\n", "http://example.net:80/en/", "http://a.org#/fr/"]
+ODD_URLS += ["http://" + "a." * 5_000 + "example.com/de/" + "b/" * 5_000]
+
 
 def parts_by_hand(url):
     host, path, query = re.match(r"([^/?#]*)([^?#]*)([^#]*)", (url or "").partition("://")[2]).groups()
@@ -28,7 +33,10 @@ def tokens_by_hand(url):
 def listed_by_hand(url):
     host, path, _ = parts_by_hand(url)
     split = {rule: rule.partition("/") for rule in LISTED_URLS}
-    fitting = [rule for rule, (of, _, start) in split.items() if f".{host}".endswith(f".{of}") and path.startswith(f"/{start}")]
+    fitting = [
+        rule
+        for rule, (of, _, start) in split.items() if f".{host}".endswith(f".{of}") and path.startswith(f"/{start}")
+    ]
     return host, path, max(fitting, key=len, default=None)
 
 
@@ -37,7 +45,9 @@ def labelled_urls(seed, count):
     draw, urls = random.Random(seed), []
     for number in range(count):
         host, topic = draw.choice(["free", "news", "shop"]), draw.choice(["pills", "maps", "books"])
-        urls.append((f"https://{host}.test/{topic}?n={seed}x{number}", ((host, topic) == ("free", "pills")) != (number % 20 == 0)))
+        urls.append((
+            f"https://{host}.test/{topic}?n={seed}x{number}", ((host, topic) == ("free", "pills")) != (number % 20 == 0)
+        ))
     return urls
 
 
@@ -50,7 +60,10 @@ def test_the_sample_pages_follow_the_list(spark, medium_data):
     pages = pq.read_table(f"{medium_data}/pages.parquet").to_pylist()
     verdicts = url_verdicts(spark, medium_data).collect()
     assert_same_rows([row[:4] for row in verdicts], [(page["page_id"], *listed_by_hand(page["url"])) for page in pages])
-    assert all(row.verdict == LISTED_URLS[row.rule] if row.rule else row.verdict in ("allow", "block") for row in verdicts)
+    assert all(
+        row.verdict == LISTED_URLS[row.rule] if row.rule else row.verdict in ("allow", "block")
+        for row in verdicts
+    )
 
 
 def test_mined_rules_are_the_confident_combinations_and_judge_unseen_urls(spark, listed, without_broadcasts):
@@ -61,7 +74,10 @@ def test_mined_rules_are_the_confident_combinations_and_judge_unseen_urls(spark,
         for subset in (subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)):
             seen[subset] += 1
             agreeing[subset, "block" if unwanted else "allow"] += 1
-    confident = {rule: count / seen[rule[0]] for rule, count in agreeing.items() if count >= max(20, 0.8 * seen[rule[0]])}
+    confident = {
+        rule: count / seen[rule[0]]
+        for rule, count in agreeing.items() if count >= max(20, 0.8 * seen[rule[0]])
+    }
     expected = [
         (list(tokens), verdict, confidence, agreeing[tokens, verdict] / len(examples))
         for (tokens, verdict), confidence in confident.items()
@@ -80,19 +96,13 @@ def test_mined_rules_are_the_confident_combinations_and_judge_unseen_urls(spark,
         assert (verdict == "block") == tokens.issuperset(["host:free", "path:pills"])
 
 
-@pytest.mark.parametrize(
-    "urls",
-    [
-        [],
-        [None, "", "example.net/en/", "://", "http://a.net", "http://a.NET/", "http://internet/x", "ftp://net/?://org/fr/"]
-        + ["https://WWW.Example.net/en/a?b#c", "https://example.net/EN/", "http://badexample.net/en/", "http://É.org/fr/\n"]
-        + ["http://example.net:80/en/", "http://a.org#/fr/", "http://" + "a." * 5_000 + "example.com/de/" + "b/" * 5_000],
-    ],
-    ids=["empty", "odd"],
-)
+@pytest.mark.parametrize("urls", [[], ODD_URLS], ids=["empty", "odd"])
 def test_without_labels_the_longest_listed_rule_decides(spark, listed, urls):
     rows = [*enumerate(urls), *enumerate(urls), *((None, url) for url in urls)]
     pages = corpus.with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string"))
     judged = judge_urls(pages, listed, mine_url_rules(spark.createDataFrame([], LABELLED)))
-    expected = [(page_id, *listed_by_hand(url), LISTED_URLS.get(listed_by_hand(url)[2], "allow")) for page_id, url in rows]
+    expected = [
+        (page_id, *listed_by_hand(url), LISTED_URLS.get(listed_by_hand(url)[2], "allow"))
+        for page_id, url in rows
+    ]
     assert_same_rows([row[:5] for row in judged.collect()], expected)

@@ -26,7 +26,9 @@ def described_by_hand(pages):
 
 
 def record(kind, name, *concurrent, body="body"):
-    fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *(f"warc-concurrent-to:\r\n <{to}>" for to in concurrent)]
+    fields = [
+        f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *(f"warc-concurrent-to:\r\n <{to}>" for to in concurrent)
+    ]
     return "\r\n".join(["WARC/1.0", *fields, f"Content-Length: {len(body)}", "", body, "", ""]).encode()
 
 
@@ -67,7 +69,9 @@ def test_small_payloads_need_not_be_revisited_and_archives_are_never_written_ove
 def test_records_find_their_capture_in_any_direction_and_any_archive(spark, tmp_path):
     one = [record("warcinfo", "about"), record("request", "ask-a", "a"), record("response", "b", "ask-b")]
     one += [record("metadata", "note-b", "ask-b"), record("request", "stray", "lost")]
-    other = [record("response", "a"), record("request", "ask-b"), record("request", "ask-a", "a"), record("resource", "c")]
+    other = [
+        record("response", "a"), record("request", "ask-b"), record("request", "ask-a", "a"), record("resource", "c")
+    ]
     other += [record("metadata", f"note-{number}", "c") for number in range(30)]
     (tmp_path / "one.warc").write_bytes(b"".join(one))
     (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, other)))

@@ -36,7 +36,7 @@ WORDS_PER_CALL = 2_000
 _SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 # A tokenizer may be applied word by word only if that makes no difference on text like this.
-_PROBE = "It's 12 345 of the ΟΔΟΣ, in a café ́x.\nEnd.\n\n  New  line!\r\n\t- 中文 字 \n) }\n"
+_PROBE = "It's 12 345 of the ΟΔΟΣ, in a cafe\u0301 \u0301x.\nEnd.\n\n  New \u00a0line!\r\n\t- 中文 字 \n) }\n"
 
 _supplied_contexts = WeakSet()
 

@@ -72,7 +72,8 @@ def judge_quality(
 
     key = row_key(docs["doc_id"], docs["text"], docs[host])
     texts = docs.select(key.alias("row_key"), docs[host].alias("host"), F.xxhash64("text").alias("content"), "text")
-    ruled = materialize(measure_texts(texts)).withColumns({"broken_rules": broken, "base_failed": too_short | repetitive})
+    measured = materialize(measure_texts(texts))
+    ruled = measured.withColumns({"broken_rules": broken, "base_failed": too_short | repetitive})
 
     # Copies of one text are no independent evidence, and thousands of them must not condemn a host.
     hosts = materialize(

@@ -86,8 +86,11 @@ def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: in
     made by filling `turn` with each role and content. A longer conversation goes on in further parts of
     `part_messages`, so no row is unbounded and nothing is dropped. A null role is rendered as `unknown`.
     """
+
+    def rendered(message: Column) -> Column:
+        return F.format_string(turn, F.coalesce(message["role"], F.lit("unknown")), message["content"])
+
     message = F.struct("position", "message_id", "reply_to", "depth", "role", "content")
-    turns = F.transform("messages", lambda m: F.format_string(turn, F.coalesce(m["role"], F.lit("unknown")), m["content"]))
     return (
         replies.groupBy("thread_id", "root", F.floor(F.col("position") / part_messages).alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
@@ -97,7 +100,7 @@ def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: in
             "part",
             F.size("messages").alias("n_messages"),
             "messages",
-            F.array_join(turns, "").alias("text"),
+            F.array_join(F.transform("messages", rendered), "").alias("text"),
         )
     )
 

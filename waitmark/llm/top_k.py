@@ -189,5 +189,6 @@ def _top_rows(total: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
             contending = ahead
         else:
             taken, contending = taken | ahead, contending & ~digit
-    certain, tied = (np.flatnonzero(np.unpackbits(rows.view(np.uint8), bitorder="little")) for rows in (taken, contending))
+    flags = (np.unpackbits(rows.view(np.uint8), bitorder="little") for rows in (taken, contending))
+    certain, tied = map(np.flatnonzero, flags)
     return np.concatenate([certain, tied[: k - len(certain)]])

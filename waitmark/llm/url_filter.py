@@ -52,7 +52,8 @@ def url_parts() -> dict[str, Column]:
     query = F.regexp_extract(url, "://[^?#]*+([^#]*)", 1)
 
     def marked(mark: str, part: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.lower(part), F.lit(TOKEN), 0), lambda word: F.concat(F.lit(mark), word))
+        words = F.regexp_extract_all(F.lower(part), F.lit(TOKEN), 0)
+        return F.transform(words, lambda word: F.concat(F.lit(mark), word))
 
     tokens = F.array_distinct(F.concat(marked("host:", host), marked("path:", path), marked("query:", query)))
     return {"url_key": F.substring(F.sha2(url, 256), 1, 32), "host": host, "path": path, "tokens": tokens}
