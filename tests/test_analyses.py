@@ -89,7 +89,9 @@ def test_quartiles_give_spare_hospitals_to_the_first_runs(spark, warehouse_of, b
 def test_the_previous_year_is_the_previous_reported_one(spark, warehouse_of):
     folder = warehouse_of([wait(year=2014, p90=10.1), wait(year=2016, p90=10.3)])
     columns = ("fiscal_year", "prev_year_p90", "yoy_change_days", "next_year_p90")
-    assert rows_of(provinces.province_yoy(spark, folder), *columns) == [(2014, None, None, 10.3), (2016, 10.1, 0.2, None)]
+    assert rows_of(provinces.province_yoy(spark, folder), *columns) == [
+        (2014, None, None, 10.3), (2016, 10.1, 0.2, None)
+    ]
 
 
 def test_spending_growth_needs_the_year_directly_before(spark, warehouse_of):
@@ -315,7 +317,10 @@ def test_a_tie_at_either_cut_goes_to_the_first_province_by_name(spark, warehouse
 
 def test_coverage_counts_filings_with_or_without_a_budget(spark, warehouse_of):
     filed = [finances(1, year, total_budget_cad=None) for year in range(2014, 2019)]
-    filed += [finances(2, year, total_budget_cad=cad) for year, cad in enumerate((1_000_000, 1_010_000, None, None), 2014)]
+    filed += [
+        finances(2, year, total_budget_cad=cad)
+        for year, cad in enumerate((1_000_000, 1_010_000, None, None), 2014)
+    ]
     folder = warehouse_of([], [hospital(number) for number in (1, 2, 3)], filed)
     columns = ("hospital_id", "financial_records", "avg_budget_millions", "data_status")
     assert rows_of(finance.financial_coverage(spark, folder), *columns) == [
@@ -350,7 +355,9 @@ def test_equal_ratios_share_their_mean_rank_and_constants_have_no_correlation(sp
 def test_the_detail_view_has_no_percentage_of_a_zero_target(spark, warehouse_of):
     waits = [wait(p90=100, procedure_id=2), wait(2, p90=100.4, procedure_id=2, patients=4), wait(p90=5, procedure_id=3)]
     detail = views.vw_procedure_year_detail(spark, warehouse_of(waits))
-    assert sorted(rows_of(detail, "procedure_id", "total_patients", "avg_p90_wait_days", "pct_of_benchmark_target")) == [
+    assert sorted(
+        rows_of(detail, "procedure_id", "total_patients", "avg_p90_wait_days", "pct_of_benchmark_target")
+    ) == [
         (2, 5, 100.2, 125.3), (3, 1, 5.0, None)
     ]
 

@@ -30,7 +30,7 @@ def test_many_tasks_read_one_file_with_line_breaks_in_cells_and_mixed_line_ends(
     draw, text, expected = random.Random(0), io.StringIO(), []
     pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\n\n", "\\", '","']
     rows = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(3)] for _ in range(300)]
-    text.write("﻿\na,b,c\n")
+    text.write("\ufeff\na,b,c\n")
     for row in [*rows[:150], ["longer than a split", 'one "line"\n' * 150, ""], *rows[150:]]:
         expected.append((text.getvalue().count("\n") + 1, row))
         csv.writer(text, lineterminator=draw.choice(["\n", "\r\n", "\r\n\r\n"])).writerow(row)
@@ -56,7 +56,10 @@ def test_lines_are_numbered_through_the_parts_which_must_share_their_header(spar
         (tmp_path / f"{name}.csv").write_text("number\n" + "".join(f"{number}\n" for number in numbers))
     header, records = read_csv_records(spark, str(tmp_path))
     assert header == ["number"]
-    assert sorted(rows_of(records)) == [(number, [str(number)]) for number in range(2, 1_900) if number not in (12, 1_500)]
+    assert sorted(rows_of(records)) == [
+        (number, [str(number)])
+        for number in range(2, 1_900) if number not in (12, 1_500)
+    ]
 
     (tmp_path / "d.csv").write_text("other\n1\n")
     with pytest.raises(Exception, match="d.csv does not start with the header"):
@@ -90,7 +93,7 @@ def test_changed_and_missing_rows_count_as_lost(spark):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "﻿", "a"]
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "a"]
     names = [first + second + third for first in pieces for second in pieces for third in pieces]
     rows = frame(spark, HOSPITALS.name, [hospital(number, hospital_name=name) for number, name in enumerate(names)])
     rows.write.options(**DIALECT).csv(f"{tmp_path}/dim_hospitals.csv")

@@ -73,6 +73,13 @@ def test_a_correction_rewrites_only_the_file_that_holds_its_record(spark, wareho
     assert sorted(rows_of(summary, "fiscal_year", "avg_p90_wait_days")) == [(2014, 1.0), (2016, 1.0), (2020, 9.0)]
 
 
+def test_corrections_that_a_full_load_has_undone_are_applied_again(spark, warehouse_of):
+    folder = warehouse_of([wait(patients=1)], wait_submissions=[submission(1, 1, patients=2)])
+    for _ in range(2):
+        assert rows_of(upsert_wait_corrections(spark, folder, target=folder), "patient_count") == [(2,)]
+        frame(spark, WAITS.name, [wait(record_id=1)]).write.parquet(f"{folder}/fact_wait_times.parquet", "overwrite")
+
+
 def test_a_correction_moves_a_record_out_of_its_old_group_in_the_view(spark, warehouse_of, tmp_path):
     queue = [submission(1, 1, hospital_id=2, patients=7), submission(2, 5, hospital_id=2, patients=20)]
     queue += [submission(3, 5, day=1, hospital_id=2, patients=30), submission(4, 6, hospital_id=99)]
@@ -87,7 +94,9 @@ def test_a_correction_moves_a_record_out_of_its_old_group_in_the_view(spark, war
 def test_all_published_views_follow_inserts_and_corrections(spark, awkward_data, tmp_path):
     stages = submissions_to_views(spark, awkward_data, namespace="following")
     tables = {table.name: by_hand.read(awkward_data, table.name) for table in TABLES}
-    for stage, job in {"published": None, "inserted": insert_ignore_conflicts, "corrected": upsert_wait_corrections}.items():
+    for stage, job in {
+        "published": None, "inserted": insert_ignore_conflicts, "corrected": upsert_wait_corrections
+    }.items():
         if job:
             records = duck(awkward_data).sql(expected_sql(job)).fetchall()
             tables[WAITS.name] = [dict(zip(WAITS.columns, record)) for record in records]
@@ -103,7 +112,9 @@ def test_the_summary_resumes_with_the_next_month(spark, awkward_data, queue_of,
     with stop_at_commit(4):
         refresh_summary_incremental(spark, awkward_data, target=str(tmp_path))
     stopped = refresh_summary_incremental(spark, awkward_data, queue=queue_of(lambda row: False), target=str(tmp_path))
-    february = refresh_summary_incremental(spark, awkward_data, queue=queue_of(lambda row: row["received_at"].month == 2))
+    february = refresh_summary_incremental(
+        spark, awkward_data, queue=queue_of(lambda row: row["received_at"].month == 2)
+    )
     assert_same_rows(stopped.collect(), february.collect())
 
     for _ in range(2):

@@ -55,7 +55,9 @@ def test_size_labels_switch_unit_at_10240(spark):
 )
 def test_cells_convert_and_fail_as_they_would_by_hand(spark, field):
     texts = [*MISSING_CELLS, *ODD_NUMBERS, *ODD_FLAGS, *ODD_TEXTS, " +0017.50 ", "Rural", "False"]
-    converted = spark.createDataFrame(zip(texts), "cell string").withColumn("value", cells.convert(F.col("cell"), field.kind))
+    converted = spark.createDataFrame(zip(texts), "cell string").withColumn(
+        "value", cells.convert(F.col("cell"), field.kind)
+    )
     for text, value, rule in converted.select("*", cells.broken_rule(field, F.col("value"), F.col("cell"))).collect():
         expected_value, expected_rule = by_hand.convert(field, text)
         assert value == (None if expected_rule == "out_of_range" else expected_value), text

@@ -69,7 +69,7 @@ def test_constant_and_collinear_inputs_still_fit(spark, warehouse_of, staff_size
 @pytest.mark.parametrize("data", ["small_data", "medium_data"])
 def test_the_miss_model_beats_the_usual_rate_on_an_unseen_year(spark, request, tmp_path, data):
     folder = request.getfixturevalue(data)
-    predictions = benchmark_miss_model(spark, folder, target=str(tmp_path)).where("missed IS NOT NULL")
+    predictions = benchmark_miss_model(spark, folder, target=str(tmp_path)).dropna(subset="missed")
     missed, chance = np.array(rows_of(predictions, "missed", "miss_probability"), dtype=float).T
     earlier = f"SELECT avg((pct_within_benchmark < 70)::INT) FROM {STAR_JOIN} WHERE fiscal_year < 2023"
     ((usual,),) = duck(folder).sql(earlier).fetchall()

@@ -42,7 +42,7 @@ def test_figure_data_comes_from_csv_files(spark, awkward_data, tmp_path):
     assert_stored(spark, tmp_path / "figures", filter(expected_sql, FIGURES), awkward_data)
     medians = """SELECT name, median(p90_wait_days::DOUBLE)
                  FROM fact_wait_times JOIN dim_procedures USING (procedure_id) GROUP BY ALL"""
-    boxes = rows_of(plotted.where("figure = 'procedure_box_stats'"), "group_a", "value")
+    boxes = rows_of(plotted.where(plotted.figure == "procedure_box_stats"), "group_a", "value")
     assert_same_rows(boxes, duck(awkward_data).sql(medians).fetchall())
 
 

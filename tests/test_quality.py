@@ -101,7 +101,9 @@ def test_any_line_of_a_dimension_file_satisfies_a_reference(spark, tmp_path):
 
 
 def test_the_grain_audit_tells_copies_from_restatements(spark, warehouse_of):
-    waits = [wait(1, patients=5), wait(1, patients=5), wait(2, patients=3), wait(2, patients=3), wait(2, patients=9), wait(3)]
+    waits = [
+        wait(1, patients=5), wait(1, patients=5), wait(2, patients=3), wait(2, patients=3), wait(2, patients=9), wait(3)
+    ]
     assert sorted(rows_of(checks.wait_grain_audit(spark, warehouse_of(waits)))) == [
         (1, 1, 2019, 2, 1, 1, 2, 5), (2, 1, 2019, 3, 2, 3, 5, 6)
     ]
@@ -126,7 +128,9 @@ def test_nan_is_described_as_missing(spark, tmp_path):
     folder = write_tables(tmp_path)
     pq.write_table(pa.table({"days": [1.0, float("nan"), None, 2.0]}), tmp_path / "fact_wait_times.parquet")
     assert ("fact_wait_times", "days", 2) in rows_of(profiling.null_counts(spark, folder))
-    assert rows_of(profiling.numeric_summary(spark, folder), "value_count", "mean_value", "q1_value") == [(2, 1.5, 1.25)]
+    assert rows_of(
+        profiling.numeric_summary(spark, folder), "value_count", "mean_value", "q1_value"
+    ) == [(2, 1.5, 1.25)]
 
 
 def test_quartiles_are_exact_for_narrow_and_wide_columns_alike(spark, tmp_path):

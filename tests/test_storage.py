@@ -88,7 +88,10 @@ def test_a_change_killed_at_any_rename_ends_as_all_or_nothing_and_deletes_no_old
                     (Location(spark, change.draft(table, replacing)) / "x").create_file(b"new")
             break
         except InterruptedError:
-            assert {name for name in visible(folder) if "part" in name} in (set(), {"part/b", "part/c"}, {"part/c", "part/x"})
+            assert {
+                name
+                for name in visible(folder) if "part" in name
+            } in (set(), {"part/b", "part/c"}, {"part/c", "part/x"})
             with Change(spark, str(folder)):
                 assert visible(folder) == (new if survived else old)
     assert survived > 5 and visible(folder) == new

@@ -155,8 +155,8 @@ def resources_vs_waits(spark: SparkSession, warehouse: str) -> DataFrame:
 
     def ratio(dividend: Column, divisor: Column) -> Column:
         """A whole part and a fraction, which tie only for equal ratios however large the amounts are."""
-        whole = F.call_function("div", dividend, divisor)
-        return F.when(dividend.isNotNull(), F.struct(whole.alias("whole"), (dividend % divisor / divisor).alias("rest")))
+        whole, rest = F.call_function("div", dividend, divisor), dividend % divisor / divisor
+        return F.when(dividend.isNotNull(), F.struct(whole.alias("whole"), rest.alias("rest")))
 
     outcomes = {
         "p90_wait_days": ratio(F.col("p90_tenths"), F.col("p90_count")),

@@ -121,12 +121,15 @@ def benchmark_miss_model(
 
     # A lead is compliance above the usual for that procedure and year, so a hard year counts against no one.
     weighted, sums, features = usual, [], []
-    procedure, nation, hospital = Window.partitionBy("procedure_id"), Window.partitionBy(), Window.partitionBy("hospital_id")
+    hospital, procedure = Window.partitionBy("hospital_id"), Window.partitionBy("procedure_id")
     for view, before in {"earlier": last_known, "latest": year}.items():
         counts = (fiscal_year < before) & F.col("usual").isNotNull()
         weighted = weighted.withColumn(view, F.when(counts, F.pow(F.lit(YEARLY_DECAY), before - 1 - fiscal_year)))
         weight = F.col(view)
-        levels = (F.try_divide(F.sum(weight * F.col("usual")).over(of), F.sum(weight).over(of)) for of in (procedure, nation))
+        levels = (
+            F.try_divide(F.sum(weight * F.col("usual")).over(window), F.sum(weight).over(window))
+            for window in (procedure, Window.partitionBy())
+        )
         weighted = weighted.withColumn(f"{view}_level", F.coalesce(*levels, F.lit(0)))
         sums += [
             F.max(f"{view}_level").alias(f"{view}_level"),
@@ -201,4 +204,5 @@ def _fit_log_odds(examples: DataFrame) -> Column:
     labelled = examples.select(*FEATURES, both_outcomes).where(F.col("weight") > 0)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     model = LogisticRegression(weightCol="weight", regParam=REGULARIZATION).fit(vectors)
-    return sum(F.col(name) * slope for name, slope in zip(FEATURES, model.coefficients.toArray().tolist())) + model.intercept
+    slopes = model.coefficients.toArray().tolist()
+    return sum(F.col(name) * slope for name, slope in zip(FEATURES, slopes)) + model.intercept

@@ -94,10 +94,11 @@ def check_unique_keys(spark: SparkSession, landing: str) -> DataFrame:
 
     def repeats(table: Table) -> DataFrame:
         rows = convert_cells(read_landing(spark, landing, table), table)
+        fields = {field.name: field for field in table.fields}
         per_key = (
             rows.groupBy(*key)
             .agg(
-                F.count_if(reduce(and_, (is_usable(field) for field in table.fields if field.name in key))).alias("size"),
+                F.count_if(reduce(and_, (is_usable(fields[column]) for column in key))).alias("size"),
                 F.min("line_no").alias("first_line_no"),
                 F.max("line_no").alias("last_line_no"),
             )

@@ -95,7 +95,7 @@ def _count_values(spark: SparkSession, warehouse: str, tables: Sequence[Table])
         rows, columns = spark.read.parquet(f"{warehouse}/{table.name}.parquet"), []
         for position, (name, data_type) in enumerate(rows.dtypes, 1):
             # Tables that came through pandas mark a missing number with NaN, which Spark counts as a value.
-            values = F.count_if(~F.isnan(name) & F.isnotnull(name)) if data_type in ("double", "float") else F.count(name)
+            values = F.count(F.when(~F.isnan(name), F.col(name)) if data_type in ("double", "float") else name)
             columns.append(
                 F.struct(
                     F.lit(table.name).alias("table_name"),

@@ -301,7 +301,8 @@ def dashboard_refresh(
     by_procedure = waits.groupBy("procedure_id").agg(*wait_totals())
     by_period = waits.groupBy("period_id").agg(*wait_totals())
     by_hospital_and_procedure = waits.groupBy("hospital_id", "procedure_id").agg(*wait_totals())
-    described = by_hospital_and_procedure.join(hospitals, "hospital_id").join(procedures, "procedure_id")
+    placed = by_hospital_and_procedure.join(hospitals, "hospital_id")
+    described = placed.join(broadcast_if_small(procedures), "procedure_id")
     charts = {
         "national_kpis": (by_hospital, []),
         "compliance_trend": (by_period.join(periods, "period_id"), ["fiscal_year"]),

@@ -26,7 +26,8 @@ MERGED_TOTALS = ", ".join(f"sum({total}) AS {total}" for total in TOTALS)
 MEANS = f"""{_rounded("p90_tenths", "p90_count")} / 10 AS avg_p90_wait_days,
     {_rounded("pct_tenths", "pct_count")} / 10 AS avg_benchmark_pct"""
 
-# In the definitions, a name in braces stands for that warehouse table.
+# In the definitions, a name in braces stands for that warehouse table. Only the two code lists are ever
+# broadcast, and they have a fixed length whatever the size of the facts.
 PROVINCE_YEAR_SUMMARY = f"""
     WITH reported AS (
         SELECT hospital_id, period_id, {WAIT_TOTALS}, count(*) AS weight FROM {{fact_wait_times}} GROUP BY ALL
@@ -75,10 +76,11 @@ PROCEDURE_YEAR_DETAIL = f"""
     WITH reported AS (
         SELECT hospital_id, procedure_id, period_id, {WAIT_TOTALS} FROM {{fact_wait_times}} GROUP BY ALL
     ), provinces AS (
-        SELECT province_code, procedure_id, fiscal_year_label, is_covid_period, {MERGED_TOTALS}
+        SELECT /*+ BROADCAST(periods) */
+               province_code, procedure_id, fiscal_year_label, is_covid_period, {MERGED_TOTALS}
         FROM reported
         JOIN {{dim_hospitals}} USING (hospital_id)
-        JOIN {{dim_periods}} USING (period_id)
+        JOIN {{dim_periods}} AS periods USING (period_id)
         GROUP BY ALL
     )
     SELECT procedure_id, name AS procedure_name, category AS procedure_category, benchmark_90_days,
@@ -88,8 +90,7 @@ PROCEDURE_YEAR_DETAIL = f"""
     JOIN {{dim_procedures}} USING (procedure_id)
 """
 
-# Namesake procedures, and periods that share a label, travel under their lowest id and are named at
-# the end. Both code lists have a fixed length, whatever the size of the facts.
+# Namesake procedures, and periods that share a label, travel under their lowest id and are named at the end.
 URBAN_RURAL_EQUITY = f"""
     WITH procedures AS (
         SELECT procedure_id, min(procedure_id) OVER (PARTITION BY name, category) AS merged FROM {{dim_procedures}}

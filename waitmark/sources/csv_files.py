@@ -103,7 +103,8 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
         raise ValueError(f"{path} has an unbalanced quote in line {unclosed.line_no}")
 
     other_header = F.raise_error(F.concat("file", F.lit(f" does not start with the header {heading}")))
-    is_record = F.when(number != F.col("header_number"), True).when(unterminated == heading, False).otherwise(other_header)
+    is_header = number == F.col("header_number")
+    is_record = F.when(~is_header, True).when(unterminated == heading, False).otherwise(other_header)
     single = numbered.join(broadcast_if_small(spanned), "line_no", "left_anti").where(is_filled).where(is_record)
     records = single.select(line_no, text).union(joined).select(line_no, unterminated.alias("record"))
     return next(csv.reader([heading]), []), records.select(line_no, split_cells(F.col("record")).alias("cells"))
@@ -129,8 +130,9 @@ def read_landing(spark: SparkSession, folder: str, table: Table, *, own_columns:
         header, records = read_csv_records(spark, path)
         if not header:
             raise ValueError(f"{path} has no header")
+        # An empty or repeated name is told apart by its position.
         folded = [name.lower() for name in header]
-        names = [name if name and folded.index(name.lower()) == at else f"{name}_c{at}" for at, name in enumerate(header)]
+        names = [f"{name}_c{at}" if name.lower() in ("", *folded[:at]) else name for at, name in enumerate(header)]
         lines = records.select(
             *({"line_no"} - set(folded)),
             *(F.get("cells", at).alias(name) for at, name in enumerate(names)),

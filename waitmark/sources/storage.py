@@ -12,6 +12,8 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import product
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -223,14 +225,19 @@ class Change:
                 committed.move_to(self._drafts)
         finally:
             finish_change(self._root)
+        self._refresh_catalog()
 
-        catalog = self._spark.catalog
+    def _refresh_catalog(self) -> None:
+        """A session remembers the files of a catalog table, and the catalog the folders of a divided one."""
+        spark = self._spark
         names = [name for table in self._plan if (name := table.removesuffix(".parquet")).isidentifier()]
-        for (namespace,) in self._spark.sql("SHOW NAMESPACES").collect():
-            for table in filter(catalog.tableExists, (f"{namespace}.{name}" for name in names)):
-                catalog.refreshTable(table)
-                if self._root.has_child("*/*=*") and any(column.isPartition for column in catalog.listColumns(table)):
-                    catalog.recoverPartitions(table)
+        for (namespace,), name in product(spark.sql("SHOW NAMESPACES").collect(), names):
+            if spark.catalog.tableExists(table := f"{namespace}.{name}"):
+                spark.catalog.refreshTable(table)
+                details = {key: value for key, value, _ in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+                is_here = urlparse(details.get("Location", "")).path.startswith(f"{urlparse(self._root.uri()).path}/")
+                if is_here and "# Partition Information" in details:
+                    spark.catalog.recoverPartitions(table)
 
 
 def finish_change(folder: Location) -> None:
