@@ -28,7 +28,7 @@ _scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=No
 _freeing_sessions: list[SparkSession] = []
 _freeing_lock = threading.Lock()
 
-# The data files that changes have added in this run. No other file of a table is ever deleted.
+# What changes have added to tables in this run. Nothing else in a table is ever deleted.
 _own_files: set[str] = set()
 
 
@@ -37,7 +37,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -61,10 +61,10 @@ class Location:
         return [name for entry in entries if (name := entry.getPath().getName()) != "_SUCCESS"]
 
     def files(self) -> Iterator[str]:
-        """The files at or below this path, each as what has to be appended to the path to reach it."""
-        if self.is_file():
+        """The files and empty folders at or below this path, each as what has to be appended to reach it."""
+        if not (children := self.children()) and self.exists():
             yield ""
-        for name in self.children():
+        for name in children:
             yield from (f"/{name}{rest}" for rest in (self / name).files())
 
     def has_child(self, pattern: str) -> bool:
@@ -214,14 +214,15 @@ class Change:
             self._drafts.discard()
 
     def commit(self) -> None:
-        _own_files.update((self._drafts / "new").files())
+        root = self._root.absolute()
+        _own_files.update(root + name for name in (self._drafts / "new").files())
         (self._drafts / "plan.json").create_file(json.dumps(self._plan).encode())
         committed = self._root / "_committed"
         self._drafts.move_to(committed)
         try:
             _move_into_place(self._root, committed)
-            if all(name in _own_files for name in (committed / "old").files()):
-                _own_files.difference_update((committed / "old").files())
+            if (replaced := {root + name for name in (committed / "old").files()}) <= _own_files:
+                _own_files.difference_update(replaced)
                 committed.move_to(self._drafts)
         finally:
             finish_change(self._root)
@@ -229,13 +230,13 @@ class Change:
 
     def _refresh_catalog(self) -> None:
         """A session remembers the files of a catalog table, and the catalog the folders of a divided one."""
-        spark = self._spark
+        spark, folder = self._spark, urlparse(self._root.absolute()).path
         names = [name for table in self._plan if (name := table.removesuffix(".parquet")).isidentifier()]
         for (namespace,), name in product(spark.sql("SHOW NAMESPACES").collect(), names):
             if spark.catalog.tableExists(table := f"{namespace}.{name}"):
                 spark.catalog.refreshTable(table)
                 details = {key: value for key, value, _ in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
-                is_here = urlparse(details.get("Location", "")).path.startswith(f"{urlparse(self._root.uri()).path}/")
+                is_here = urlparse(details.get("Location", "")).path.startswith(f"{folder}/")
                 if is_here and "# Partition Information" in details:
                     spark.catalog.recoverPartitions(table)
 
