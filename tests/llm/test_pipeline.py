@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.test_packing import assert_packed_as_by_hand, pieces_by_hand
+from waitmark.cli import jobs, main
 
 CLEAN = [corpus.prose(seed, 1_500 if seed < 3 else 200, 200) for seed in range(60)]
 
@@ -50,3 +51,9 @@ def test_a_stage_on_odd_rows_and_on_none(spark, folder, name, kept):
     assert_same_rows([(row.doc_id,) for row in result.collect() if row.piece in ("extra", 0)], zip(kept))
     assert name == "packing" or result.columns == docs.columns
     assert stage(spark, corpus.documents(spark, []), folder).collect() == []
+
+
+def test_every_operator_has_a_job_on_the_command_line(spark, folder, tmp_path):
+    assert len({job.__module__ for job in jobs(["llm"]).values()}) == 10
+    main(["quality_verdicts", folder, "--max-failure-rate", "0", "--output", str(tmp_path)], packages=["llm"])
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/quality_verdicts.parquet"), "kept")) == {(False,)}
