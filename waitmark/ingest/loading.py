@@ -104,33 +104,38 @@ def load_tables(
     """
     referred = {parent for table in tables for parent in table.parents}
 
-    def load(table: Table) -> tuple[DataFrame, tuple[int, int]]:
+    def load(table: Table) -> DataFrame:
         if table in stored:
-            return spark.read.schema(table.schema).parquet(f"{target}/{table.name}.parquet"), (0, 0)
+            return spark.read.schema(table.schema).parquet(f"{target}/{table.name}.parquet")
         lines = read_landing(spark, landing, table)
-        parents = {parent: loads[parent].result()[0] for parent in table.parents}
+        parents = {parent: loads[parent].result() for parent in table.parents}
         judged = materialize(validate_lines(lines, table, parents))
         rows = skip_conflicts(judged.where(F.col("reason").isNull()), table)
         if table not in tables:
-            return materialize(rows.select(table.id)), (0, 0)
+            return materialize(rows.select(table.id))
 
-        read, rejected = judged.agg(F.count("*"), F.count("reason")).first()
-        log.info("%s: read %d rows and rejected %d", table.name, read, rejected)
-        quarantine = f"{target}/quarantine/{table.name}.parquet"
-        bad_lines = judged.where(F.col("reason").isNotNull()).select("line_no", "reason", "cells.*")
-        bad_lines.write.parquet(quarantine, mode="overwrite")
-        if strict and rejected:
-            raise RejectedRows(f"{table.name} has {rejected} bad rows; see {quarantine}")
+        counts[table] = pool.submit(quarantine, judged, f"{target}/quarantine/{table.name}.parquet")
+        if strict and (rejected := counts[table].result()[1]):
+            raise RejectedRows(f"{table.name} has {rejected} bad rows; see {target}/quarantine")
         draft = change.draft(f"{table.name}.parquet")
         rows.write.parquet(draft)
-        return spark.read.schema(table.schema).parquet(draft), (read, rejected)
+        return spark.read.schema(table.schema).parquet(draft)
+
+    def quarantine(judged: DataFrame, path: str) -> tuple[int, int]:
+        bad_lines = judged.where(F.col("reason").isNotNull()).select("line_no", "reason", "cells.*")
+        bad_lines.write.parquet(path, mode="overwrite")
+        read, rejected = judged.agg(F.count("*"), F.count("reason")).first()
+        log.info("%d of %d rows went to %s", rejected, read, path)
+        return read, rejected
 
     # All files are read side by side, and a fact table then waits for its dimensions.
-    loads = {}
-    with Change(spark, target) as change, scratch_scope(), ThreadPoolExecutor(len(TABLES)) as pool:
+    loads, counts = {}, {}
+    with Change(spark, target) as change, scratch_scope(), ThreadPoolExecutor(2 * len(TABLES)) as pool:
         for table in (table for table in TABLES if table in tables or table in referred):
             loads[table] = pool.submit(copy_context().run, load, table)
-        return {table: loads[table].result()[1] for table in tables}
+        for loading in loads.values():
+            loading.result()
+        return {table: counts[table].result() for table in tables}
 
 
 def skip_conflicts(rows: DataFrame, table: Table) -> DataFrame:

@@ -233,8 +233,10 @@ class Change:
         spark, folder = self._spark, urlparse(self._root.absolute()).path
         names = [name for table in self._plan if (name := table.removesuffix(".parquet")).isidentifier()]
         for (namespace,), name in product(spark.sql("SHOW NAMESPACES").collect(), names):
-            if spark.catalog.tableExists(table := f"{namespace}.{name}"):
-                spark.catalog.refreshTable(table)
+            if not spark.catalog.tableExists(table := f"{namespace}.{name}"):
+                continue
+            spark.catalog.refreshTable(table)
+            if self._root.has_child(f"{name}.parquet/*=*"):
                 details = {key: value for key, value, _ in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
                 is_here = urlparse(details.get("Location", "")).path.startswith(f"{folder}/")
                 if is_here and "# Partition Information" in details:
