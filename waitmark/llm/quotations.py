@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waitmark.operators.order_statistics import sorted_ranges
 from waitmark.operators.skew import skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
@@ -51,18 +52,29 @@ def link_replies(messages: DataFrame) -> DataFrame:
     of the text. A null text is empty. Repeated rows stay separate messages, other columns are ignored,
     and no rows give no rows.
     """
-    order = ("thread_id", "sent_at", "message_id", "role", F.xxhash64("text"))
-    ordered = messages.select(*order[:-1], "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    parsed = materialize(_parse(ordered.withColumn("node", F.monotonically_increasing_id())))
+    parsed = materialize(_parse(messages).withColumn("row", F.monotonically_increasing_id()))
+    with scratch_scope() as scope:
+        # Quotes are hashes by now, and each message's own text stays where it is until it has a place.
+        ordered = sorted_ranges(parsed.drop("content"), ["thread_id", "sent_at", "message_id", "role", "text_hash"])
+        numbered = ordered.withColumnRenamed("number", "node")
+        forest = materialize(numbered.select("node", "row", "message_id").join(_parents(numbered), "node", "left"))
+        places = forest.select("node", "row", "reply_to").join(depth_first_order(forest), "node")
+        places = scope.keep(materialize(places))
+    return parsed.join(places, "row").select(
+        "thread_id", "message_id", "role", "reply_to", "root", "depth", "position", "content"
+    )
+
 
+def _parents(numbered: DataFrame) -> DataFrame:
+    """Each `node` that quotes an earlier one, with that `parent` and its id as `reply_to`."""
     # Each quoted passage meets one row, that of its original, however many messages wrote or quoted it.
-    passages = parsed.select("node", "message_id", F.inline("passages"))
+    passages = numbered.select("node", "message_id", F.inline("passages"))
     originals = (
         passages.where(F.col("level") == 0)
         .groupBy("hash")
         .agg(F.min(F.struct("node", "message_id")).alias("original"), F.count("*").alias("writers"))
     )
-    parents = (
+    return (
         skew_join(passages.where(F.col("level") > 0), originals, "hash", salt="node")
         .where(F.col("original.node") < F.col("node"))
         .groupBy("node", "level", "original")
@@ -71,12 +83,6 @@ def link_replies(messages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(-F.col("level"), "evidence", "original"))["original"].alias("best"))
         .select("node", F.col("best.node").alias("parent"), F.col("best.message_id").alias("reply_to"))
     )
-    forest = materialize(parsed.select("node", "message_id").join(parents, "node", "left"))
-    return (
-        parsed.join(forest.select("node", "reply_to"), "node")
-        .join(depth_first_order(forest), "node")
-        .select("thread_id", "message_id", "role", "reply_to", "root", "depth", "position", "content")
-    )
 
 
 def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: int = 256) -> DataFrame:
@@ -106,7 +112,7 @@ def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: in
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each message's own `content`, and the `level`, `hash` and `size` of its distinct `passages`."""
+    """Replace `text` by a `text_hash`, its own `content`, and the `level`, `hash` and `size` of its `passages`."""
 
     def described(raw: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(raw, QUOTE_MARKS, 0), F.lit(">"))
@@ -146,11 +152,13 @@ def _parse(messages: DataFrame) -> DataFrame:
     distinct = F.filter("hashed", lambda found, i: (found["size"] > 0) & ~found.eqNullSafe(F.get("hashed", i - 1)))
     own = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["raw"], "\n")
     content = F.regexp_replace(F.regexp_replace(own, BLANK_EDGES, ""), BLANK_RUN, "\n\n")
+    header = ("thread_id", "sent_at", "message_id", "role")
     return (
-        messages.withColumn("written", F.transform(F.split(F.coalesce("text", F.lit("")), LINE_END), described))
+        messages.select(*header, "text")
+        .withColumn("written", F.transform(F.split(F.coalesce("text", F.lit("")), LINE_END), described))
         .withColumn("lines", F.filter("written", is_no_attribution))
         .withColumn("hashed", F.sort_array(F.concat(single_lines, paragraphs, wholes)))
-        .select("node", "thread_id", "message_id", "role", content.alias("content"), distinct.alias("passages"))
+        .select(*header, F.xxhash64("text").alias("text_hash"), content.alias("content"), distinct.alias("passages"))
     )
 
 
