@@ -191,21 +191,20 @@ def depth_first_order(forest: DataFrame) -> DataFrame:
         .select(steps.alias("step", "back", "entered", "exited"), F.struct("node", "message_id").alias("root"))
     )
 
+    # A finished step is carried along only while another points to it. Once none does, none will again, so the
+    # further rounds that a deep tree needs cost nothing for the shallow ones.
+    totals = ((F.col(count) + F.col(f"behind.{count}")).alias(count) for count in ("entered", "exited"))
+    jumped = F.struct("step", "behind.back", *totals, "behind.root", "carried")
+    carried = F.when(F.col("behind.back").isNull(), F.col("behind").withField("carried", F.lit(True)))
     with scratch_scope() as scope:
-        ranked, finished = materialize(tour), []
-        while not (unfinished := ranked.where(F.col("back").isNotNull())).isEmpty():
-            behind = reduce(DataFrame.union, finished, ranked).select(F.struct("*").alias("behind"))
-            finished.append(ranked.where(F.col("back").isNull()))
-            ranked = materialize(
-                unfinished.join(behind, F.col("back") == F.col("behind.step")).select(
-                    "step",
-                    "behind.back",
-                    (F.col("entered") + F.col("behind.entered")).alias("entered"),
-                    (F.col("exited") + F.col("behind.exited")).alias("exited"),
-                    "behind.root",
-                )
-            )
-        entries = reduce(DataFrame.union, finished, ranked).where(F.col("step") % 2 == 0)
+        rounds = [materialize(tour.withColumn("carried", F.lit(False)))]
+        while not (unfinished := rounds[-1].where(F.col("back").isNotNull())).isEmpty():
+            behind = rounds[-1].select(F.struct("*").alias("behind"))
+            pointing = unfinished.join(behind, F.col("back") == F.col("behind.step"))
+            onward = pointing.select(F.explode(F.array(jumped, carried)).alias("next"))
+            rounds.append(materialize(onward.where(F.col("next").isNotNull()).select("next.*")))
+        finished = reduce(DataFrame.union, rounds).where(F.col("back").isNull() & ~F.col("carried"))
+        entries = finished.where(F.col("step") % 2 == 0)
         placed = entries.select(
             F.shiftright("step", 1).alias("node"),
             "root",
