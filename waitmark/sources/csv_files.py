@@ -11,7 +11,7 @@ import csv
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitmark.functions.cells import INSIDE_QUOTES, convert, omitted_cell, split_cells
@@ -54,6 +54,7 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
 
     # The first and the last line of a longer record are its only ones with an odd number of quotes.
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    seen = Observation()
     lines = materialize(
         source.select(
             text,
@@ -61,7 +62,7 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("number"),
-        )
+        ).observe(seen, F.count_if("is_edge").alias("edges"))
     )
 
     # Each task has numbered the block that it read. Only one row per block is brought together.
@@ -84,8 +85,26 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
     )
     numbered = lines.join(broadcast_if_small(blocks), ["file", "block"]).withColumn("line_no", number + F.col("shift"))
 
-    # The edges of a file pair up in their order, and each pair spans one record.
-    edge = F.col("edges_before") + F.row_number().over(Window.partitionBy("file", "block").orderBy(number))
+    other_header = F.raise_error(F.concat("file", F.lit(f" does not start with the header {heading}")))
+    is_header = number == F.col("header_number")
+    is_record = F.when(~is_header, is_filled).when(unterminated == heading, False).otherwise(other_header)
+    records = numbered.where(is_record).select(line_no, text)
+    if seen.get["edges"]:
+        spanned, joined = _join_spanned_lines(numbered)
+        if unclosed := joined.where(~text.rlike(WHOLE_RECORD)).select(line_no).orderBy(line_no).first():
+            raise ValueError(f"{path} has an unbalanced quote in line {unclosed.line_no}")
+        records = records.join(broadcast_if_small(spanned), "line_no", "left_anti").union(joined)
+    records = records.select(line_no, unterminated.alias("record"))
+    return next(csv.reader([heading]), []), records.select(line_no, split_cells(F.col("record")).alias("cells"))
+
+
+def _join_spanned_lines(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbers of the lines that belong to records of several lines, and those records put back together.
+
+    The edges of a file pair up in their order, and each pair spans one record.
+    """
+    text, line_no = F.col("value"), F.col("line_no")
+    edge = F.col("edges_before") + F.row_number().over(Window.partitionBy("file", "block").orderBy("number"))
     spanned = materialize(
         numbered.where(F.col("is_edge"))
         .withColumn("pair", F.ceil(edge / 2))
@@ -99,15 +118,7 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["value"], "\n"))
         .toDF("line_no", "value")
     )
-    if unclosed := joined.where(~text.rlike(WHOLE_RECORD)).select(line_no).orderBy(line_no).first():
-        raise ValueError(f"{path} has an unbalanced quote in line {unclosed.line_no}")
-
-    other_header = F.raise_error(F.concat("file", F.lit(f" does not start with the header {heading}")))
-    is_header = number == F.col("header_number")
-    is_record = F.when(~is_header, True).when(unterminated == heading, False).otherwise(other_header)
-    single = numbered.join(broadcast_if_small(spanned), "line_no", "left_anti").where(is_filled).where(is_record)
-    records = single.select(line_no, text).union(joined).select(line_no, unterminated.alias("record"))
-    return next(csv.reader([heading]), []), records.select(line_no, split_cells(F.col("record")).alias("cells"))
+    return spanned, joined
 
 
 def find_landing(spark: SparkSession, folder: str, table: Table) -> str | None:
