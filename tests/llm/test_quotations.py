@@ -76,6 +76,9 @@ def test_odd_rows_are_all_kept(spark):
         ((1, 6, 6, "a", long), None, long),
         ((1, 7, 7, "b", quoting(long)), 6, ""),
         ((1, 8, 8, "b", "> lost\n>> later\nvia a lost message"), 4, "via a lost message"),
+        ((2, 9, 1, "a", " \n\none two three four\n\n\n\nend \t\n"), None, "one two three four\n\nend"),
+        ((2, 10, 2, "b", "> one\ttwo  three　four \rspaced oddly"), 9, "spaced oddly"),
+        ((2, 11, 3, "b", "\n  "), None, ""),
     ]
     messages = corpus.with_clashing_columns(spark.createDataFrame([row for row, _, _ in rows], MESSAGE))
     found = rows_of(link_replies(messages), "message_id", "reply_to", "content")

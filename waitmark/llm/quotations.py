@@ -8,6 +8,7 @@ Everything here is DataFrame code, and no step gathers a thread in one task.
 from __future__ import annotations
 
 from functools import reduce
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from waitmark.operators.order_statistics import sorted_ranges
 from waitmark.operators.skew import skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
-LINE_END = r"\r\n?|\n"
 QUOTE_MARKS = r"^[ \t>]*+"
-WHITE_SPACE = r"(?U)\s+"
-BLANK_EDGES = r"\A(?:[ \t]*+\n)++|(?<!\s)\s++\z"
+BLANK_START = r"\A(?:[ \t]*+\n)++"
 BLANK_RUN = r"\n(?:[ \t]*+\n){2,}+"
 
+# Any run of white space but a single plain space, which would cost a replacement for every word.
+ODD_SPACING = r"(?U)\s(?:\s++|(?<! ))"
+
 # How the line that introduces a quote ends, in English, German, French and Spanish.
 ATTRIBUTION = r"(?:wrote|writes|schrieb[^:]{0,200}|a écrit|escribió) ?:$"
 
@@ -116,7 +118,7 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     def described(raw: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(raw, QUOTE_MARKS, 0), F.lit(">"))
-        normal = F.trim(F.regexp_replace(F.lower(F.regexp_replace(raw, QUOTE_MARKS, "")), WHITE_SPACE, " "))
+        normal = F.trim(F.regexp_replace(F.lower(F.regexp_replace(raw, QUOTE_MARKS, "")), ODD_SPACING, " "))
         return F.struct(level.alias("level"), normal.alias("normal"), raw.alias("raw"))
 
     def is_no_attribution(line: Column, i: Column) -> Column:
@@ -151,11 +153,12 @@ def _parse(messages: DataFrame) -> DataFrame:
     wholes = F.array(with_inner_quotes(0), with_inner_quotes(1))
     distinct = F.filter("hashed", lambda found, i: (found["size"] > 0) & ~found.eqNullSafe(F.get("hashed", i - 1)))
     own = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["raw"], "\n")
-    content = F.regexp_replace(F.regexp_replace(own, BLANK_EDGES, ""), BLANK_RUN, "\n\n")
+    content = F.regexp_replace(F.regexp_replace(F.rtrim(own, F.lit(whitespace)), BLANK_START, ""), BLANK_RUN, "\n\n")
+    text = F.replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     header = ("thread_id", "sent_at", "message_id", "role")
     return (
         messages.select(*header, "text")
-        .withColumn("written", F.transform(F.split(F.coalesce("text", F.lit("")), LINE_END), described))
+        .withColumn("written", F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), described))
         .withColumn("lines", F.filter("written", is_no_attribution))
         .withColumn("hashed", F.sort_array(F.concat(single_lines, paragraphs, wholes)))
         .select(*header, F.xxhash64("text").alias("text_hash"), content.alias("content"), distinct.alias("passages"))
