@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -93,3 +94,37 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     records = read_warc(spark, str(tmp_path)).collect()
     assert [row.payload for row in records if not row.error] == [b"body", b"body"]
     assert sum(bool(row.error) for row in records) == 4
+
+
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    draw = random.Random(0)
+
+    def flipped(member, at):
+        return member[:at] + bytes([member[at] ^ 0xFF]) + member[at + 1 :]
+
+    damages = [
+        lambda member: flipped(member, 0),
+        lambda member: flipped(member, draw.randrange(10, len(member) - 10)),
+        lambda member: flipped(member, len(member) - 6),
+        lambda member: member[: draw.randrange(10, len(member))],
+    ]
+    bodies = [corpus.prose(number, draw.choice([0, 5, 300, 300, 60_000]), 50_000) for number in range(120)]
+    members = [gzip.compress(record("response", number, body=body), mtime=0) for number, body in enumerate(bodies)]
+    damaged = range(2, len(members), 3)
+    for number in damaged:
+        members[number] = damages[number % len(damages)](members[number])
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+
+    expected = [None if number in damaged else body.encode() for number, body in enumerate(bodies)]
+    records = read_warc(spark, str(tmp_path)).collect()
+    assert [row.payload for row in records] == expected
+    assert [number for number, row in enumerate(records) if row.error] == list(damaged)
+
+
+@pytest.mark.parametrize("member_bytes", [1_000, 10**9], ids=["in blocks", "as a whole"])
+def test_gzip_members_need_not_end_where_records_do(spark, tmp_path, member_bytes):
+    bodies = [corpus.prose(number, 2_000) for number in range(50)] + ["a" * 1_000_000]
+    content = b"".join(record("resource", number, body=body) for number, body in enumerate(bodies))
+    blocks = [b"", *(content[start : start + member_bytes] for start in range(0, len(content), member_bytes))]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, blocks)))
+    assert [row.payload.decode() for row in read_warc(spark, str(tmp_path)).collect()] == bodies

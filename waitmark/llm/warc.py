@@ -15,7 +15,9 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import chain
 from typing import BinaryIO
@@ -50,6 +52,10 @@ UNKNOWN_URI = "about:blank"
 # Each record is compressed alone, and on so little text a deeper search for matches gains only a few percent.
 GZIP_LEVEL = 1
 
+# The bytes that every gzip member starts with, and how much of an archive is inflated at a time.
+GZIP_START = b"\x1f\x8b\x08"
+CHUNK_BYTES = 64 * 1024
+
 
 def archived_pages(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, and describe each page from the capture that is read back."""
@@ -259,8 +265,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the `.warc` and `.warc.gz` files in and below a folder.
 
     `payload` is the block without any HTTP head, as it was transferred, and `payload_digest` is computed
-    from it. Each damaged stretch is a row with only an `error`, and reading goes on at the next record
-    unless the compressed stream itself is broken.
+    from it. Each damaged stretch is a row with only an `error`, and reading goes on at the next record. Where
+    the compression itself is broken, that is the first record of the next sound gzip member.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
@@ -281,8 +287,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_archive(uri: str) -> Iterator[dict]:
+    """Damage becomes a row. A failure of the file system may pass, so it is left to fail the task."""
     files, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-    with io.BufferedReader(files.open_input_stream(path, compression="detect")) as stream:
+    with files.open_input_stream(path, compression=None, buffer_size=SLICE_SIZE) as source:
+        stream = io.BufferedReader(GzipMembers(source) if path.endswith(".gz") else source, CHUNK_BYTES)
         skipping = False
         while True:
             try:
@@ -291,17 +299,65 @@ def _read_archive(uri: str) -> Iterator[dict]:
                 if line.startswith(b"WARC/"):
                     skipping = False
                     yield _parse_record(stream)
-                elif line.strip() and not skipping:
+                elif line.strip():
                     raise ValueError("bytes outside any record")
             except ValueError as error:
+                if not skipping:
+                    yield {"error": str(error)}
                 skipping = True
-                yield {"error": str(error)}
-            except OSError as error:
-                # Any failure but broken compression may pass, so the task should be retried.
-                if not re.search("zlib|compressed", str(error)):
-                    raise
-                yield {"error": str(error)}
-                return
+
+
+class GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members. A damaged one raises `ValueError`, and the next read skips past it.
+
+    The newest chunk of a member is held back until more follows or its checksum has been verified, so the record
+    in a damaged member is not completed.
+    """
+
+    def __init__(self, source: BinaryIO):
+        self._chunks, self._ready = self._inflate(source), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if (ready := self._ready or next(self._chunks, b"")) is None:
+            raise ValueError("a damaged gzip member")
+        size = min(len(buffer), len(ready))
+        buffer[:size], self._ready = ready[:size], ready[size:]
+        return size
+
+    @staticmethod
+    def _inflate(source: BinaryIO) -> Iterator[bytes | None]:
+        """Chunks of content, with `None` in place of the rest of each damaged member."""
+        pending = b""
+        while pending := pending or source.read(CHUNK_BYTES):
+            # Inflating a damaged member can run on into sound ones, so the latest input is kept to go back to.
+            member, held, recent = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", pending
+            with suppress(zlib.error):
+                while not member.eof:
+                    if not pending:
+                        if not (pending := source.read(CHUNK_BYTES)):
+                            break
+                        recent = recent[-4 * CHUNK_BYTES :] + pending
+                    held += member.decompress(pending, CHUNK_BYTES)
+                    pending = member.unconsumed_tail
+                    if len(held) > CHUNK_BYTES:
+                        yield held[:-CHUNK_BYTES]
+                        held = held[-CHUNK_BYTES:]
+            if member.eof:
+                pending = member.unused_data
+                if held:
+                    yield held
+                continue
+
+            yield None
+            pending = recent[1:]
+            while GZIP_START not in pending:
+                if not (more := source.read(CHUNK_BYTES)):
+                    return
+                pending = pending[-len(GZIP_START) :] + more
+            pending = pending[pending.index(GZIP_START) :]
 
 
 def _parse_record(stream: BinaryIO) -> dict:
