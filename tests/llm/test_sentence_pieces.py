@@ -17,6 +17,17 @@ WITHOUT_PREFIX, SQUEEZING, ESCAPING = b"\x1a\x02\x18\x00", b"\x1a\x02\x20\x01",
 FOLDING = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto() + ESCAPING
 
 
+def user_defined(*texts):
+    """Fields that add user-defined pieces to a model file."""
+    pieces = (b"\x0a" + bytes([len(text.encode())]) + text.encode() + b"\x18\x04" for text in texts)
+    return b"".join(b"\x0a" + bytes([len(piece)]) + piece for piece in pieces)
+
+
+# They overlap one another, lie inside ordinary words, and hold characters that folding would change.
+MARKERS = user_defined("<|endoftext|>", "<|end", "|><", "\n\n", "heing", "ﬁ.", "▁12")
+ACROSS_WORDS = user_defined("the▁the", ".\n")
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return corpus.tokenizer_path("piece_bpe_32k.model")
@@ -31,8 +42,16 @@ def test_the_sample_corpus_gets_the_librarys_ids(spark, small_data, model_file):
 
 @pytest.mark.parametrize(
     "changes",
-    [b"", AS_UNIGRAM, WITHOUT_PREFIX, SQUEEZING, FOLDING],
-    ids=["as given", "unigram", "no prefix", "squeezed spaces", "folded characters"],
+    [
+        pytest.param(b"", id="as given"),
+        pytest.param(AS_UNIGRAM, id="unigram"),
+        pytest.param(WITHOUT_PREFIX, id="no prefix"),
+        pytest.param(SQUEEZING, id="squeezed spaces"),
+        pytest.param(FOLDING, id="folded characters"),
+        pytest.param(MARKERS, id="user-defined pieces"),
+        pytest.param(MARKERS + ACROSS_WORDS, id="user-defined pieces across words"),
+        pytest.param(MARKERS + FOLDING, id="user-defined pieces among folded characters"),
+    ],
 )
 def test_odd_texts_and_ids_go_both_ways_as_in_the_library(spark, model_file, tmp_path, changes):
     (tmp_path / "changed.model").write_bytes(Path(model_file).read_bytes() + changes)
@@ -66,6 +85,14 @@ def test_odd_texts_and_ids_go_both_ways_as_in_the_library(spark, model_file, tmp
     ]
 
 
+def test_a_unigram_model_takes_its_user_defined_pieces_as_the_library_does(spark, model_file, tmp_path):
+    (tmp_path / "changed.model").write_bytes(Path(model_file).read_bytes() + AS_UNIGRAM + MARKERS)
+    texts = ["a<|endoftext|>b", "<|endless", "one\n\ntwo", "sheing", "ﬁ. 12 123", "<|endoftext|><|end", "plain words"]
+    encoded = encode_pieces(corpus.documents(spark, texts), read_piece_model(f"{tmp_path}/changed.model"))
+    library = SentencePieceProcessor(model_file=f"{tmp_path}/changed.model")
+    assert dict(rows_of(encoded, "text", "piece_ids")) == {text: library.encode(text) for text in texts}
+
+
 def test_no_rows_give_no_rows(spark, model_file):
     model = read_piece_model(model_file)
     assert decode_pieces(encode_pieces(corpus.documents(spark, []), model), model).collect() == []

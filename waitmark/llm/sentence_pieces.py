@@ -8,6 +8,8 @@ The composition with a text is expanded only as far as it is reachable, and its
 ids. A unigram model's arcs cost their negative log probability. BPE's scores are merge ranks, whose sum
 means nothing, so there the filter does the work: a split is the one that merging would reach exactly if
 every two neighbours in it are (Berglund and van der Merwe, 2023), and all other arcs cost infinity.
+User-defined pieces, such as chat markers, pass the normaliser unchanged. A unigram model makes their arcs
+almost free, and under BPE they are the only arcs wherever they match, leftmost and longest first.
 
 The compiled model is broadcast; its vocabulary bounds its size. Neither direction shuffles.
 """
@@ -41,6 +43,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 SPACE = "▁"
 NEVER_IN_UTF8 = b"\xff"
 UNKNOWN_PENALTY = 10.0
+USER_DEFINED_COST = 0.1
 CACHED_ARCS = 500_000
 
 # The label of the arc that takes a character without a piece, and the filter's state at the start and after it.
@@ -64,6 +67,12 @@ class PieceModel:
     dummy_prefix: bool
     squeeze_spaces: bool
 
+    @property
+    def user_defined_pattern(self) -> str:
+        """A regular expression that captures the longest user-defined piece. It is empty if there are none."""
+        texts = sorted((piece.text for piece in self.pieces if piece.kind == USER_DEFINED), key=len, reverse=True)
+        return f"({'|'.join(map(re.escape, texts))})" if texts else ""
+
 
 def sentence_piece_ids(spark: SparkSession, folder: str, *, model_file: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
@@ -133,7 +142,8 @@ def read_piece_model(path: str) -> PieceModel:
         "white space as a suffix": trainer.get(24),
         "unescaped white space": not normalizer.get(5, True),
         "a denormaliser": denormalizer.get(2),
-        "user-defined or unused pieces": any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces),
+        "unused pieces": any(piece.kind == UNUSED for piece in pieces),
+        "user-defined pieces with plain spaces": any(kind == USER_DEFINED and " " in text for text, _, kind in pieces),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"{path} uses {' and '.join(found)}, which is not supported")
@@ -172,6 +182,7 @@ class Normalizer:
         self._dummy_prefix, self._squeeze_spaces = model.dummy_prefix, model.squeeze_spaces
         (size,) = struct.unpack_from("<I", model.character_map or bytes(4))
         self._states, self._outputs = array("I", model.character_map[4 : 4 + size]), model.character_map[4 + size :]
+        self._verbatim = re.compile(pattern.encode()) if (pattern := model.user_defined_pattern) else None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Spaces stay as they are, and the lexicon reads them as the space mark."""
@@ -193,6 +204,10 @@ class Normalizer:
             return state ^ (states[state] >> 10 << ((states[state] & 0x200) >> 6))
 
         while start < len(text):
+            if self._verbatim and (piece := self._verbatim.match(text, start)):
+                written += piece[0]
+                start = piece.end()
+                continue
             state, output, end = base(0), text[start : start + 1], start + 1
             for at in range(start, len(text)):
                 state ^= text[at]
@@ -239,22 +254,37 @@ class Lexicon:
         self._fallback_cost = max((self._costs[index] for index in normal), default=0) + UNKNOWN_PENALTY
         self._unknown = next(index for index, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
         self._bytes = {int(text[1:-1], 16): index for index, (text, _, kind) in enumerate(model.pieces) if kind == BYTE}
-        self._characters = {piece.text for piece in normal.values() if len(piece.text) == 1}
+
+        self._user_defined = {text: index for index, (text, _, kind) in enumerate(model.pieces) if kind == USER_DEFINED}
+        for index in self._user_defined.values():
+            self._costs[index] = USER_DEFINED_COST
+        is_forced = self._user_defined and model.model_type == BPE
+        self._forced = re.compile(model.user_defined_pattern) if is_forced else None
+        labels = {piece.text: index for index, piece in normal.items()} | self._user_defined
+        self._characters = {text for text in labels if len(text) == 1}
 
         # A state maps each character to the next state, and the empty string to the piece that ends there.
         self._start = {}
-        for index, piece in normal.items():
+        for text, index in labels.items():
             state = self._start
-            for character in piece.text:
+            for character in text:
                 state = state.setdefault(character, {})
             state[""] = index
 
         # If no arc leads from a word into white space, every path passes through the start at each word's end.
         gaps = {SPACE, "\n"}
-        self.splits_words = not any(gaps & set(piece.text.lstrip("".join(gaps))) for piece in normal.values())
+        self.splits_words = not any(gaps & set(text.lstrip("".join(gaps))) for text in labels)
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
-        return [self._shortest_path(text.replace(" ", SPACE)) for text in texts]
+        find_path = self._path_through_forced_arcs if self._forced else self._shortest_path
+        return [find_path(text.replace(" ", SPACE)) for text in texts]
+
+    def _path_through_forced_arcs(self, text: str) -> list[int]:
+        """Every path takes the user-defined pieces, so only the stretches between them are searched."""
+        ids = []
+        for at, part in enumerate(self._forced.split(text)):
+            ids += [self._user_defined[part]] if at % 2 else self._shortest_path(part)
+        return ids
 
     def _shortest_path(self, text: str) -> list[int]:
         """Relax the arcs of the composition from left to right.
