@@ -29,6 +29,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A task works on about this much of a column at a time, whatever size of batch Spark sends.
 SLICE_SIZE = 4 * 1024 * 1024
 
+# On its way to a task a batch is held several times outside the heap, so Spark's 64 MB would crowd an executor.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16 * 1024 * 1024
+
 WORD_CACHE_BYTES = 48 * 1024 * 1024
 WORDS_PER_CALL = 2_000
 
@@ -50,8 +54,10 @@ def row_key(doc_id: Column, *judged: Column) -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(*hashed).alias("hash"))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches sent to Python workers, unless the session has its own bound, and ship them this package."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     root = Path(waitmark.__file__).parent

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.llm.common import Batches, Encoder, load_encoder, ship_package, slices, spans
+from waitmark.llm.common import Batches, Encoder, load_encoder, prepare_workers, slices, spans
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.sources.storage import materialize
 
@@ -56,7 +56,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, *, capacity: int, end_id: int)
     Every row is cut on its own, even if its id is null or repeats. Other columns are ignored, and no rows
     give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Batches) -> Batches:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waitmark.llm.common import SLICE_SIZE, WORD, Batches, offsets_of, row_key, run_starts, ship_package, slices
+from waitmark.llm.common import SLICE_SIZE, WORD, Batches, offsets_of, prepare_workers, row_key, run_starts, slices
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
@@ -171,7 +171,7 @@ def train_language_model(
     hashed to one of the remaining ids.
     """
     spark = trusted.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     def count_words(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):

@@ -34,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmark.llm.common import SLICE_SIZE, Encoder, offsets_of, ship_package, slices
+from waitmark.llm.common import SLICE_SIZE, Encoder, offsets_of, prepare_workers, slices
 
 # The model types and the kinds of piece, as a model file numbers them.
 UNIGRAM, BPE = 1, 2
@@ -91,7 +91,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     no rows give no rows. Earlier columns of the two names are replaced and every other column is kept.
     """
     lexicon = Lexicon(model)
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     cascade = Normalizer(model), Encoder(lexicon, lexicon.splits_words), Speller(model)
     shared = docs.sparkSession.sparkContext.broadcast(cascade)
 
@@ -119,7 +119,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     the model reads as the unknown piece, and each byte that is not part of valid UTF-8 becomes U+FFFD. An
     earlier `decoded` is replaced and every other column is kept.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(Speller(model))
 
     @F.arrow_udf("string")

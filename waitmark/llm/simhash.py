@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmark.llm.common import WORD, Batches, offsets_of, row_key, ship_package, slices
+from waitmark.llm.common import WORD, Batches, offsets_of, prepare_workers, row_key, slices
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
@@ -114,7 +114,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         row_key(docs["doc_id"], docs["text"]).alias("row_key"),
         F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
     ).select("row_key", F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0))).alias("hashes"))
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return hashed.mapInArrow(vote, hashed.select("row_key").schema.add("fingerprint", "long"))
 
 
@@ -153,7 +153,7 @@ def spanning_links(prints: DataFrame, max_distance: int, task_size: int = TASK_S
         signed = ordered.view(np.int64)
         return pa.table({"turn": members["turn"][: len(linked)], "a": signed[linked], "b": signed[roots[linked]]})
 
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     node_pairs = reduce(DataFrame.union, tasks).groupBy("turn", "depth", "low", "high")
     links = node_pairs.applyInArrow(finish, "turn int, a long, b long")
     return links.select(*(_rotated(end, BITS - F.col("turn")).alias(end) for end in "ab"))

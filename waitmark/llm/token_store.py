@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.llm.common import Batches, Encoder, load_encoder, offsets_of, ship_package, slices
+from waitmark.llm.common import Batches, Encoder, load_encoder, offsets_of, prepare_workers, slices
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.sources.storage import new_folder
 
@@ -71,7 +71,7 @@ def write_token_store(
     in a struct, whatever their names, and other columns are ignored. No documents make an empty store.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(encoder)
 
     def encode_shard(batches: Batches) -> Batches:

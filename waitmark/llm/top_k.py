@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.llm.common import ship_package
+from waitmark.llm.common import prepare_workers
 from waitmark.operators.skew import shuffle_partitions
 from waitmark.sources.storage import materialize
 
@@ -73,7 +73,7 @@ def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
             }
         )
 
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     # Blocks go by a stored row number, so even rows that repeat id and vector are spread evenly.
     numbered = materialize(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("number")))
     blocks = max(1, math.ceil(numbered.count() / block_rows))
@@ -109,7 +109,7 @@ def search(
         return pa.table(dict(zip(("query_id", "variant", "vec_id", "score"), columns)))
 
     spark = queries.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     queries = materialize(queries.select("vec_id", "vector", F.xxhash64("vector").alias("variant")).distinct())
     query_blocks = max(1, math.ceil(queries.count() / block_queries))
     last_row_block = index.agg(F.max("row_block")).first()[0] or 0

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waitmark.llm.common import SLICE_SIZE, Batches, ship_package, slices
+from waitmark.llm.common import SLICE_SIZE, Batches, prepare_workers, slices
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.sources.storage import Location, materialize, new_folder
 
@@ -210,7 +210,7 @@ def write_warc(
         .agg(first.alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     marked = skew_join(rows, originals, "content", "left", salt="page_id")
     return materialize(marked.mapInArrow(write_archive, "archive string, pages long"))
 
@@ -281,7 +281,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     held, size = [], 0
             yield pa.RecordBatch.from_pylist(held, schema)
 
-    ship_package(spark)
+    prepare_workers(spark)
     listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return listed.select("_metadata.file_path").mapInArrow(read, RECORD_SCHEMA)
 
