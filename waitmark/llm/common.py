@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -36,6 +37,10 @@ BATCH_BYTES = 16 * 1024 * 1024
 WORD_CACHE_BYTES = 48 * 1024 * 1024
 WORDS_PER_CALL = 2_000
 
+# What most words consist of: Latin letters, and perhaps one closing mark.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+CLOSING_MARKS = ".,;:!?"
+
 # First bytes of the UTF-8 characters that are certainly neither white space nor a mark that stands for it.
 _SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
@@ -108,8 +113,10 @@ def load_encoder(path: str, by_word: bool = True) -> Encoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    encode = partial(_library_ids, tokenizer)
-    return Encoder(encode, by_word and Encoder(encode).encode(pa.array([_PROBE]))[0].tolist() == encode([_PROBE])[0])
+    encoder = Encoder(WordTokenizer(tokenizer))
+    if by_word and [encoder.encode(pa.array([_PROBE]))[0].tolist()] == _library_ids(tokenizer, [_PROBE]):
+        return encoder
+    return Encoder(partial(_library_ids, tokenizer), by_word=False)
 
 
 def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
@@ -118,6 +125,49 @@ def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+class WordTokenizer:
+    """Hands plain words straight to a tokenizer's model, and all others to the whole tokenizer.
+
+    Normalising and splitting a word cost several times as much as the model does, yet they only respell a plain
+    word letter by letter. The tokenizer itself is asked which letters that holds for, and how it spells them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def parts(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+            splitter = tokenizer.pre_tokenizer
+            return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+        space, spellings = "".join(parts(" a")).removesuffix("a"), {}
+        for letter in LETTERS:
+            spelled = "".join(parts(f" {letter}")).removeprefix(space)
+            if parts(f" {letter}a{letter * 2}") == [f"{space}{spelled}a{spelled * 2}"]:
+                spellings[letter] = spelled
+        marks = [mark for mark in CLOSING_MARKS if parts(f" a{mark}") == [f"{space}a", mark]]
+
+        # An added token is found ahead of the model, so none may be able to lie inside a plain word.
+        characters = set(f" {LETTERS}{CLOSING_MARKS}{space}").union(*spellings.values())
+        added = tokenizer.get_added_tokens_decoder().values()
+        applies = spellings and not any(set(token.content) <= characters for token in added)
+        plain = f"( [{''.join(spellings)}]+)({'|'.join(map(re.escape, ['', *marks]))})"
+
+        self._tokenizer = tokenizer
+        self._plain = re.compile(plain) if applies else None
+        self._spellings = str.maketrans(spellings | {" ": space})
+        self._closings = {"": []} | {mark: [token.id for token in tokenizer.model.tokenize(mark)] for mark in marks}
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        matches = [self._plain and self._plain.fullmatch(word) for word in words]
+        others = iter(_library_ids(self._tokenizer, [word for word, plain in zip(words, matches) if not plain]))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(plain[1].translate(self._spellings))] + self._closings[plain[2]]
+            if plain
+            else next(others)
+            for plain in matches
+        ]
+
+
 class Encoder:
     """Encodes texts through a bounded cache of words and their ids. If broadcast, the cache lasts across tasks."""
 
