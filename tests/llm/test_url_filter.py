@@ -51,6 +51,27 @@ def labelled_urls(seed, count):
     return urls
 
 
+def rules_by_hand(examples, longest):
+    """The rules of up to `longest` tokens, from counting every combination."""
+    seen, agreeing = Counter(), Counter()
+    holders = Counter(token for url, _ in examples for token in tokens_by_hand(url))
+    baskets = Counter(
+        (tuple(sorted(token for token in tokens_by_hand(url) if holders[token] >= 20)), unwanted)
+        for url, unwanted in examples
+    )
+    for (tokens, unwanted), count in baskets.items():
+        for subset in (subset for size in range(1, longest + 1) for subset in combinations(tokens, size)):
+            seen[subset] += count
+            agreeing[subset, "block" if unwanted else "allow"] += count
+    shares = {rule: count / seen[rule[0]] for rule, count in agreeing.items() if count >= 20}
+    return [
+        (list(tokens), verdict, share, agreeing[tokens, verdict] / len(examples))
+        for (tokens, verdict), share in shares.items()
+        if share >= 0.8
+        and all(shares.get((fewer, verdict), 0) < share for fewer in combinations(tokens, len(tokens) - 1))
+    ]
+
+
 @pytest.fixture
 def listed(spark):
     return spark.createDataFrame(list(LISTED_URLS.items()), "rule string, verdict string")
@@ -96,6 +117,35 @@ def test_mined_rules_are_the_confident_combinations_and_judge_unseen_urls(spark,
         assert (verdict == "block") == tokens.issuperset(["host:free", "path:pills"])
 
 
+def test_urls_with_many_frequent_tokens_lose_no_rule(spark, listed):
+    # `red` and `big` say nothing on their own, while the eleven tokens of the template each say a little.
+    draw, template, examples = random.Random(0), "/".join("abcdefghij"), []
+    for number in range(400):
+        colour, size = draw.choice(["red", "blue"]), draw.choice(["big", "small"])
+        unwanted = (colour == "red") == (size == "big")
+        examples.append((f"https://shop.test/{template}/{colour}/{size}/{number}", unwanted != (number % 20 == 0)))
+        examples.append((f"https://news.test/{draw.choice('abc')}/{colour}/{size}/{number}", number % 25 == 0))
+    mined = mine_url_rules(spark.createDataFrame(examples, LABELLED))
+    assert_same_rows(mined.collect(), rules_by_hand(examples, longest=14))
+
+    unseen = [(0, f"https://shop.test/{template}/red/big"), (1, f"https://shop.test/{template}/red/small")]
+    judged = judge_urls(spark.createDataFrame(unseen, "page_id long, url string"), listed, mined)
+    assert sorted(rows_of(judged, "page_id", "verdict")) == [(0, "block"), (1, "allow")]
+
+
+def test_a_long_template_is_mined_without_listing_its_subsets(spark):
+    # Each token also stands in one URL of its own, so any two of them, but no single one, imply the template.
+    template = [f"t{number}" for number in range(40)]
+    examples = [(f"https://a.test/{token}", False) for token in template]
+    examples += [
+        (f"https://a.test/{'/'.join(template)}/{topic}/{number}", topic == "pills")
+        for topic, count in (("pills", 170), ("maps", 30))
+        for number in range(count)
+    ]
+    mined = mine_url_rules(spark.createDataFrame(examples, LABELLED))
+    assert_same_rows(mined.collect(), rules_by_hand(examples, longest=3))
+
+
 @pytest.mark.parametrize("urls", [[], ODD_URLS], ids=["empty", "odd"])
 def test_without_labels_the_longest_listed_rule_decides(spark, listed, urls):
     rows = [*enumerate(urls), *enumerate(urls), *((None, url) for url in urls)]

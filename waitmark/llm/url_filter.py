@@ -7,10 +7,11 @@ here is DataFrame code, and each distinct URL is judged once however many pages
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from waitmark.sources.storage import materialize
 # The curated list: a host followed by the start of a path, and the verdict.
 LISTED_URLS = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+VERDICTS = ("allow", "block")
+
 TOKEN = r"[\p{L}\p{N}]+"
 
 
@@ -65,7 +68,6 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_urls: int = 20,
     min_confidence: float = 0.8,
-    tokens_per_url: int = 10,
 ) -> DataFrame:
     """Rules `tokens`, `verdict`, `confidence` and `support` from all rows of `url` and the boolean `unwanted`.
 
@@ -73,45 +75,89 @@ def mine_url_rules(
     and labels are ignored, and too few URLs give no rules. A rule needs both the share `min_support` and
     `min_urls` of them behind it. It is dropped if it is no more confident than with one token fewer.
 
-    FP-growth lists every frequent subset, so a URL takes part with its `tokens_per_url` most telling
-    frequent tokens. That bounds the rules by `2 ** tokens_per_url / min_support`, whatever the input.
+    Every frequent token of every URL takes part. MLlib's FP-growth would list all subsets of a long URL
+    template, so the growth is written out here and stops where only dropped rules can follow: at a pattern
+    whose URLs all have one verdict, and at one that has the same URLs as with one token fewer.
     """
-    majority = F.when(2 * F.count_if("unwanted") >= F.count("*"), "block").otherwise("allow")
-    voted = labelled.select("url", "unwanted").dropna().groupBy("url").agg(majority.alias("verdict"))
-    urls = materialize(voted.withColumns(url_parts()).select("url_key", "tokens", "verdict"))
-    blocks = F.count_if(F.col("verdict") == "block")
-    total, blocked = urls.agg(F.count("*"), blocks).first()
-    needed = max(min_urls, min_support * total, 1)
-    if needed > total:
-        return urls.select("tokens", "verdict", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support")).limit(0)
-
-    # A token is the more telling, the more standard errors its block rate lies from that of all URLs.
-    held = urls.select("url_key", "verdict", F.explode_outer("tokens").alias("token"))
-    telling = F.abs(blocks - blocked / total * F.count("*")) / F.sqrt(F.count("*"))
-    counted = held.groupBy("token").agg(F.count("*").alias("urls"), telling.alias("telling"))
-    frequent = materialize(counted.where(F.col("urls") >= needed))
-    ranked = F.sort_array(F.collect_list(F.when(F.col("urls") > 0, F.struct("telling", "token"))), asc=False)
-    baskets = materialize(
-        skew_join(held, frequent, "token", "left", salt="url_key")
-        .groupBy("url_key", "verdict")
-        .agg(F.slice(ranked["token"], 1, tokens_per_url).alias("best"))
-        .select(F.array_append("best", F.col("verdict")).alias("items"))
+    majority = 2 * F.count_if("unwanted") >= F.count("*")
+    voted = labelled.select("url", "unwanted").dropna().groupBy("url").agg(majority.alias("unwanted"))
+    urls = materialize(voted.withColumns(url_parts()).select("url_key", "tokens", "unwanted"))
+    total = urls.count()
+    # The share is rounded up to a count, which a rounding error must not push higher.
+    needed = max(min_urls, ceil(min_support * total - 1e-6), 1)
+
+    # A pattern's conditional base has a branch for each distinct `rest` of its URLs' tokens, rarest first.
+    held = urls.select("url_key", "unwanted", F.explode("tokens").alias("token"))
+    frequent = materialize(held.groupBy("token").count().where(F.col("count") >= needed))
+    branches = materialize(
+        skew_join(held, frequent, "token", salt="url_key")
+        .groupBy("url_key", "unwanted")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("rest"))
+        .groupBy("rest")
+        .agg(F.count_if("unwanted").alias("block"), F.count_if(~F.col("unwanted")).alias("allow"))
+        .withColumns({"prefix": F.array().cast("array<string>"), "branch": F.monotonically_increasing_id()})
     )
 
-    # The miner rounds its share up to a count, which a rounding error must not push higher.
-    model = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=min_confidence).fit(baskets)
-    rules = materialize(
-        model.associationRules.select(
-            F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-        ).where(F.col("verdict").isin("allow", "block"))
-    )
-    shorter = rules.select(F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("without"))
-    redundant = (
-        rules.withColumn("fewer", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
-        .join(shorter, ["fewer", "verdict"])
-        .where(F.col("without") >= F.col("confidence"))
+    sums = [F.sum(verdict).alias(verdict) for verdict in VERDICTS]
+    holders = F.col("allow") + F.col("block")
+    grown = F.sort_array(F.array_append("prefix", F.col("token")))
+    levels, growing = [], None
+    while growing is None or not branches.isEmpty():
+        steps = branches.select("branch", "prefix", *VERDICTS, F.posexplode("rest").alias("place", "token"))
+        patterns = (
+            steps.groupBy("prefix", "token")
+            .agg(*sums)
+            .where(F.greatest(*VERDICTS) >= needed)
+            .withColumn("tokens", grown)
+        )
+        if growing is None:
+            patterns = patterns.withColumns({f"{verdict}_to_beat": F.lit(0.0) for verdict in VERDICTS})
+        else:
+            # A pattern counts only if all those with one token fewer were still growing, and have more URLs.
+            shorter = growing.select(
+                F.col("tokens").alias("fewer"),
+                holders.alias("holders"),
+                *((F.col(verdict) / holders).alias(f"{verdict}_to_beat") for verdict in VERDICTS),
+            )
+            subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+            patterns = (
+                patterns.withColumn("fewer", F.explode(subsets))
+                .join(shorter, "fewer")
+                .where(F.col("holders") > holders)
+                .groupBy("prefix", "token", "tokens", *VERDICTS)
+                .agg(
+                    F.count("*").alias("subsets"),
+                    *(F.max(f"{verdict}_to_beat").alias(f"{verdict}_to_beat") for verdict in VERDICTS),
+                )
+                .where(F.col("subsets") == F.size("tokens"))
+                .drop("subsets")
+            )
+        levels.append(materialize(patterns))
+        growing = levels[-1].where(F.least(*VERDICTS) > 0)
+
+        # A branch keeps the tokens with which its pattern still grows, and hands each the ones that follow it.
+        following = F.slice("rest", F.col("place") + 2, F.size("rest"))
+        branches = materialize(
+            skew_join(steps, growing.select("token", "prefix"), ["token", "prefix"], "left_semi", salt="branch")
+            .groupBy("branch", "prefix", *VERDICTS)
+            .agg(F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("rest"))
+            .select("*", F.posexplode("rest").alias("place", "token"))
+            .where(F.col("place") < F.size("rest") - 1)
+            .select(grown.alias("prefix"), following.alias("rest"), *VERDICTS)
+            .groupBy("prefix", "rest")
+            .agg(*sums)
+            .withColumn("branch", F.monotonically_increasing_id())
+        )
+
+    confidence = F.col("agreeing") / F.col("holders")
+    to_beat = F.when(F.col("verdict") == "block", F.col("block_to_beat")).otherwise(F.col("allow_to_beat"))
+    return materialize(
+        reduce(lambda some, more: some.unionByName(more), levels)
+        .withColumn("holders", holders)
+        .unpivot(["tokens", "holders", "allow_to_beat", "block_to_beat"], VERDICTS, "verdict", "agreeing")
+        .where((F.col("agreeing") >= needed) & (confidence >= min_confidence) & (confidence > to_beat))
+        .select("tokens", "verdict", confidence.alias("confidence"), (F.col("agreeing") / total).alias("support"))
     )
-    return materialize(rules.join(redundant, ["tokens", "verdict"], "left_anti"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
