@@ -69,6 +69,21 @@ def test_many_shards_and_replicas_score_like_the_textbook_model(spark):
     ]
 
 
+def test_words_beyond_the_list_keep_their_own_counts_and_unseen_ones_stay_unseen(spark):
+    draw = random.Random(0)
+    words = draw.choices(range(60_000), [1 / (rank + 1) for rank in range(60_000)], k=62_000)
+    texts = [" ".join(f"w{word}" for word in words[start : start + 200]) for start in range(0, len(words), 200)]
+    trusted = [*texts[:300], f"{'long' * 30} w1 {'long' * 30}"]
+    asked = [*texts[298:], trusted[-1], " ".join(f"junk{number}" for number in range(3_000))]
+    model = perplexity.train_language_model(corpus.documents(spark, trusted), shard_bytes=30_000, listed_words=50)
+    scored = perplexity.score_texts(corpus.documents(spark, asked).withColumnRenamed("doc_id", "key"), model)
+    textbook = textbook_model(trusted)
+    assert sorted(rows_of(scored, "key", "log_probability")) == [
+        (key, pytest.approx(sum(math.log(textbook(gram)) for gram in trigrams_of(text)), rel=1e-6))
+        for key, text in enumerate(asked)
+    ]
+
+
 def test_clean_documents_stay_and_surprising_junk_goes_on_unseen_labels(spark, medium_data):
     docs = spark.read.parquet(f"{medium_data}/documents.parquet")
     labels = spark.read.parquet(f"{medium_data}/labels.parquet")

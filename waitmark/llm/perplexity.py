@@ -10,6 +10,10 @@ two words. All that a position needs is then found under its last two words. Tra
 trigrams under their first two words, where they are smoothed, and files them under their last two.
 Scoring joins the texts' trigrams to those shards, and adds up what each shard answers for a text.
 
+The backoff from P(w | v) to P(w) is charged early too, so v's own figures matter only where v w was seen.
+The figures of a bounded list of frequent words go to every shard, and all pairs that end in any other word
+lie in one shard. Beyond that list a shard thus needs only its own words, however large the vocabulary is.
+
 No task holds a whole model. A language has more shards the more trusted text it has, and a shard is copied
 to as many tasks as its share of the texts calls for. A shuffled row per trigram would outweigh the corpus,
 so trigrams travel in parcels: one compressed row for all that a slice of the input sends to one shard.
@@ -18,9 +22,9 @@ so trigrams travel in parcels: one compressed row for all that a slice of the in
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -38,9 +42,8 @@ from waitmark.llm.common import SLICE_SIZE, WORD, Batches, offsets_of, prepare_w
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
-# Three word ids fit in one number. Id 0 pads the start of a text and marks its end.
-WORD_BITS = 21
-WORD_IDS = 1 << WORD_BITS
+# P(w) is interpolated with an even spread over this many word ids, or over all seen ones and one more if they are more.
+WORD_IDS = 1 << 21
 
 # Together these bound the list of frequent words that is broadcast.
 LISTED_WORDS = 1 << 18
@@ -57,6 +60,7 @@ TASK_BYTES = 64 * 1024 * 1024
 WORDS, TRIGRAMS, CONTEXTS, REQUESTS, TEXTS, ANSWERS = range(6)
 PARCEL = "lang string, shard int, kind int, parcel binary"
 WORD_PARCELS = 32
+EVERY_SHARD = -1
 
 Rows = Iterator[dict]
 
@@ -151,6 +155,15 @@ def judge_perplexity(
     )
 
 
+@dataclass(frozen=True)
+class Unigrams:
+    """A language's unigram `discounts`, what any word gets of them as `spare`, and its number of distinct `bigrams`."""
+
+    discounts: np.ndarray
+    spare: float
+    bigrams: int
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Stored parcels of `shards` and of `words`, with each shard's share of its language's trigrams."""
@@ -160,6 +173,7 @@ class LanguageModel:
     words: DataFrame
     shares: dict[str, np.ndarray]
     bigram_discounts: dict[str, np.ndarray]
+    unigrams: dict[str, Unigrams]
 
 
 def train_language_model(
@@ -167,8 +181,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on every lower-cased `text` of each `lang`, pruning nothing. A null language is one more language.
 
-    The `listed_words` most frequent words have their rank as id, which packs well. Every other word is
-    hashed to one of the remaining ids.
+    The `listed_words` most frequent words have their rank as id, which packs well. Every other word has a
+    negative id made of 63 bits of its hash, so the length of the list affects the cost but not the scores.
     """
     spark = trusted.sparkSession
     prepare_workers(spark)
@@ -179,32 +193,33 @@ def train_language_model(
 
     def count_trigrams(batches: Batches) -> Rows:
         for lang, batch in _by_language(batches, widths):
-            positions = _joined(*_trigrams(batch["text"], listed.value)[1:])
-            keys, counts = np.unique(positions[positions > 0], return_counts=True)
-            for shard, at in _deal(keys >> WORD_BITS, widths[lang]):
-                yield _parcel(lang, shard, TRIGRAMS, *_parted(keys[at], 3), counts[at])
+            _, u, v, w = _trigrams(batch["text"], listed.value)
+            positions = np.stack([u, v, w, np.ones_like(w)])[:, v | w != 0]
+            counted = _summed([positions])
+            for shard, at in _deal(*counted[:2], widths[lang]):
+                yield _parcel(lang, shard, TRIGRAMS, *counted[:, at], in_order=True)
 
     def add_up(batches: Batches) -> Rows:
         for (lang, shard), rows in groupby(_rows(batches), itemgetter("lang", "shard")):
             held, waiting = [], 0
-            for *words, counts in map(_unpack, rows):
-                held.append((_joined(*words), counts))
-                waiting += len(counts)
-                if waiting > 4 * len(held[0][0]):
+            for counted in map(_unpack, rows):
+                held.append(counted)
+                waiting += counted.size
+                if waiting > 4 * held[0].size:
                     held, waiting = [_summed(held)], 0
-            keys, counts = _summed(held)
-            parcel = _parcel(lang, shard, TRIGRAMS, *_parted(keys, 3), *_parted(counts, 3))
-            yield parcel | {"rarities": _count_of_counts(counts)}
+            counted = _summed(held)
+            yield _parcel(lang, shard, TRIGRAMS, *counted, in_order=True) | {"rarities": _count_of_counts(counted[3])}
 
     def smooth(batches: Batches) -> Rows:
         for row in _rows(batches):
-            lang, (u, v, w, *digits) = row["lang"], _unpack(row)
-            counts, starts = _joined(*digits), run_starts(_joined(u, v))
+            lang, (u, v, w, counts) = row["lang"], _unpack(row)
+            starts = _group_starts(u, v)
             taken = trigram_discounts[lang][np.minimum(counts, 3)]
             mass = np.add.reduceat(taken, starts)
-            yield _parcel(lang, row["shard"], CONTEXTS, u[starts], v[starts], mass / np.add.reduceat(counts, starts))
+            backoffs = mass / np.add.reduceat(counts, starts)
+            yield _parcel(lang, row["shard"], CONTEXTS, u[starts], v[starts], backoffs, in_order=True)
             gains = (counts - taken) / np.repeat(mass, np.diff(starts, append=len(counts)))
-            for shard, at in _deal(_joined(v, w), widths[lang]):
+            for shard, at in _deal(v, w, widths[lang]):
                 yield _parcel(lang, shard, TRIGRAMS, v[at], w[at], u[at], gains[at]) | {"uses": counts[at].sum()}
 
     def file_by_ending(batches: Batches) -> Rows:
@@ -214,26 +229,29 @@ def train_language_model(
                 continue
             uses, parcels = zip(*((row["uses"], _unpack(row)) for row in rows))
             columns = np.concatenate(parcels, axis=1)
-            columns = columns[:, np.argsort(_joined(*columns[:3]))]
+            columns = columns[:, np.lexsort(columns[2::-1])]
             rarities = _count_of_counts(_continuations(*columns[:2])[1])
-            yield _parcel(lang, shard, kind, *columns) | {"uses": sum(uses), "rarities": rarities}
+            yield _parcel(lang, shard, kind, *columns, in_order=True) | {"uses": sum(uses), "rarities": rarities}
 
     def tally_words(batches: Batches) -> Batches:
         for row in _rows(batches):
-            bigrams, counts = _continuations(*_unpack(row)[:2])
-            v, w = _parted(bigrams, 2)
-            figures = {
-                "endings": np.bincount(w, minlength=WORD_IDS),
-                "total": np.bincount(v, counts, WORD_IDS),
-                "mass": np.bincount(v, bigram_discounts[row["lang"]][np.minimum(counts, 3)], WORD_IDS),
-            }
-            seen = np.flatnonzero(figures["endings"] + figures["total"])
-            named = {"lang": pa.repeat(row["lang"], len(seen)), "word": seen}
-            yield pa.record_batch(named | {name: values[seen] for name, values in figures.items()})
+            v, w = _unpack(row)[:2]
+            starts, counts = _continuations(v, w)
+            seen, places = np.unique(np.concatenate([v[starts], w[starts]]), return_inverse=True)
+            v, w = places.reshape(2, -1)
+            yield pa.record_batch({
+                "lang": pa.repeat(row["lang"], len(seen)),
+                "shard": np.full(len(seen), row["shard"], np.int32),
+                "word": seen,
+                "endings": np.bincount(w, minlength=len(seen)),
+                "total": np.bincount(v, counts, len(seen)),
+                "mass": np.bincount(v, bigram_discounts[row["lang"]][np.minimum(counts, 3)], len(seen)),
+            })
 
     def bundle_words(words: pa.Table) -> pa.Table:
-        columns = (column.to_numpy() for column in words.drop(["lang", "part"]).sort_by("word").columns)
-        return pa.Table.from_pylist([_parcel(words["lang"][0].as_py(), 0, WORDS, *columns)]).select(["lang", "parcel"])
+        columns = (column.to_numpy() for column in words.select(["word", *figures]).sort_by("word").columns)
+        parcel = _parcel(words["lang"][0].as_py(), words["shard"][0].as_py(), WORDS, *columns)
+        return pa.Table.from_pylist([parcel], parcel_schema)
 
     with scratch_scope() as scope:
         texts = materialize(trusted.select("lang", F.make_valid_utf8("text").alias("text")).fillna(""))
@@ -266,20 +284,41 @@ def train_language_model(
 
     trigrams = shards.where(F.col("kind") == TRIGRAMS)
     bigram_discounts = _discounts_by_language(trigrams)
-    words = materialize(
-        trigrams.mapInArrow(tally_words, "lang string, word long, endings long, total double, mass double")
-        .groupBy("lang", "word")
-        .sum("endings", "total", "mass")
-        .withColumn("part", F.col("word") % WORD_PARCELS)
-        .groupBy("lang", "part")
-        .applyInArrow(bundle_words, "lang string, parcel binary")
-        .withColumn("kind", F.lit(WORDS))
-    )
+    figures, parcel_schema = ("endings", "total", "mass"), to_arrow_schema(StructType.fromDDL(PARCEL))
+    with scratch_scope() as scope:
+        # A listed word keeps one row, for all shards. Any other keeps one for each shard whose bigrams hold it.
+        same_word, is_listed = Window.partitionBy("lang", "word"), F.col("word") >= 0
+        tally_schema = "lang string, shard int, word long, endings long, total double, mass double"
+        tallies = materialize(
+            trigrams.mapInArrow(tally_words, tally_schema)
+            .withColumns({name: F.sum(name).over(same_word) for name in figures})
+            .withColumn("is_first", F.col("shard") == F.min("shard").over(same_word))
+            .where(F.col("is_first") | ~is_listed)
+        )
+        bundles = (
+            tallies.withColumn("shard", F.when(is_listed, EVERY_SHARD).otherwise(F.col("shard")))
+            .withColumn("part", F.pmod("word", F.lit(WORD_PARCELS)))
+            .groupBy("lang", "shard", "part")
+            .applyInArrow(bundle_words, PARCEL)
+        )
+        words = scope.keep(materialize(bundles))
+        vocabularies = (
+            tallies.where(F.col("is_first"))
+            .groupBy("lang")
+            .agg(F.count("*"), F.sum("endings"), *(F.count_if(F.col("endings") == count) for count in (1, 2, 3, 4)))
+            .collect()
+        )
+
+    unigrams = {}
+    for lang, size, bigrams, *rarities in vocabularies:
+        discounts = _discounts(rarities)
+        taken = discounts[1:] @ [rarities[0], rarities[1], size - rarities[0] - rarities[1]]
+        unigrams[lang] = Unigrams(discounts, taken / max(WORD_IDS, size + 1), bigrams)
     uses = {lang: np.zeros(widths[lang]) for lang in bigram_discounts}
     for lang, shard, count in trigrams.select("lang", "shard", "uses").collect():
         uses[lang][shard] = count
     shares = {lang: counts / counts.sum() for lang, counts in uses.items()}
-    return LanguageModel(listed, shards, words, shares, bigram_discounts)
+    return LanguageModel(listed, shards, words, shares, bigram_discounts, unigrams)
 
 
 def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TASK_BYTES) -> DataFrame:
@@ -291,7 +330,7 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
     sizes = dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
     wanted = {lang: shares * sizes.get(lang, 0) / task_bytes for lang, shares in model.shares.items()}
     replicas = {lang: np.maximum(1, np.ceil(tasks).astype(int)) for lang, tasks in wanted.items()}
-    listed, discounts = model.listed, model.bigram_discounts
+    listed, discounts, unigrams = model.listed, model.bigram_discounts, model.unigrams
 
     def ask(batches: Batches) -> Rows:
         """For each slice of texts: their keys, and for each shard the trigrams that it scores, counted per text."""
@@ -299,36 +338,37 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
         for origin, (lang, batch) in enumerate(_by_language(batches, replicas), partition << 32):
             owners, u, v, w = _trigrams(batch["text"], listed.value)
             halves = batch["key"].to_numpy().view(np.uint32).reshape(-1, 2).T
-            tokens = np.bincount(owners[v | w > 0], minlength=len(batch))
+            tokens = np.bincount(owners[v | w != 0], minlength=len(batch))
             yield _parcel(lang, -1, TEXTS, *halves, tokens) | {"replica": partition, "origin": origin}
 
-            keys = _joined(v, w, u)
-            order = np.argsort(keys, kind="stable")
-            keys, owners = keys[order], owners[order]
-            starts = np.flatnonzero(np.diff(keys, prepend=-1) | np.diff(owners, prepend=-1))
-            keys, owners, counts = keys[starts], owners[starts], np.diff(starts, append=len(keys))
-            for shard, at in _deal(keys >> WORD_BITS, len(replicas[lang])):
-                request = _parcel(lang, shard, REQUESTS, *_parted(keys[at], 3), owners[at], counts[at])
+            order = np.lexsort([u, w, v])
+            starts = _group_starts(v[order], w[order], u[order], owners[order])
+            distinct, counts = order[starts], np.diff(starts, append=len(order))
+            v, w, u, owners = v[distinct], w[distinct], u[distinct], owners[distinct]
+            for shard, at in _deal(v, w, len(replicas[lang])):
+                request = _parcel(lang, shard, REQUESTS, v[at], w[at], u[at], owners[at], counts[at], in_order=True)
                 yield request | {"replica": partition % replicas[lang][shard], "origin": origin}
 
     def replicate(batches: Batches) -> Rows:
         for row in _rows(batches):
             copies = replicas[row["lang"]]
-            for shard in range(len(copies)) if row["kind"] == WORDS else [row["shard"]]:
+            for shard in range(len(copies)) if row["shard"] == EVERY_SHARD else [row["shard"]]:
                 yield from (row | {"shard": shard, "replica": replica} for replica in range(copies[shard]))
 
     def answer(batches: Batches) -> Rows:
         """Load a shard from its first rows, and stream the requests that follow past it."""
         for (lang, number, _), rows in groupby(_rows(batches), itemgetter("lang", "shard", "replica")):
             widths = {WORDS: 4, TRIGRAMS: 4, CONTEXTS: 3}
-            parts, shard = {kind: [np.zeros((width, 0), np.uint32)] for kind, width in widths.items()}, None
+            parts, shard = {kind: [np.zeros((width, 0), np.int64)] for kind, width in widths.items()}, None
             for row in rows:
                 if row["kind"] == TEXTS:
                     yield row
                 elif row["kind"] != REQUESTS:
                     parts[row["kind"]].append(_unpack(row))
                 else:
-                    shard = shard or Shard(*(np.hstack(parts.pop(kind)) for kind in widths), discounts[lang])
+                    if shard is None:
+                        tables = (np.hstack(parts.pop(kind)) for kind in widths)
+                        shard = Shard(*tables, discounts[lang], unigrams[lang])
                     v, w, u, owners, counts = _unpack(row)
                     sums = np.bincount(owners, counts * shard.log_factors(u, v, w))
                     yield row | _parcel(lang, number, ANSWERS, np.flatnonzero(sums), sums[sums != 0])
@@ -338,9 +378,9 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
             *halves, tokens = _unpack(next(rows))
             totals = np.zeros(len(tokens))
             for owners, sums in map(_unpack, rows):
-                totals[owners] += sums.view(np.float32)
-            keys = np.stack(halves, axis=1).view(np.int64).ravel()
-            yield pa.record_batch({"key": keys, "log_probability": totals, "tokens": tokens.astype(np.int64)})
+                totals[owners] += _fractions(sums)
+            keys = np.stack(halves, axis=1).astype(np.uint32).view(np.int64).ravel()
+            yield pa.record_batch({"key": keys, "log_probability": totals, "tokens": tokens})
 
     # Answers name a text by its place in its slice. The sort makes a retried task cut the same slices.
     schema = f"{PARCEL}, replica int, origin long"
@@ -361,31 +401,55 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
 
 
 class Shard:
-    """The part of a model that scores the positions whose last two words hash to it."""
+    """The part of a model that scores the positions whose last two words are dealt to it.
+
+    It numbers its own words and bigrams in order, so that any n-gram has one exact number as its key.
+    """
 
-    def __init__(self, words: np.ndarray, trigrams: np.ndarray, contexts: np.ndarray, bigram_discounts: np.ndarray):
-        self._gains = _joined(*trigrams[:3]), trigrams[3].view(np.float32).copy()
-        self._continuations = _continuations(*trigrams[:2])
-        self._backoffs = _joined(*contexts[:2]), contexts[2].view(np.float32).copy()
-        self._discounts = bigram_discounts
+    def __init__(
+        self,
+        words: np.ndarray,
+        trigrams: np.ndarray,
+        contexts: np.ndarray,
+        bigram_discounts: np.ndarray,
+        unigrams: Unigrams,
+    ):
+        ids, endings, totals, masses = words
+        self._words = np.sort(pa.chunked_array([ids, trigrams[2], *contexts[:2]]).unique().to_numpy())
+        self._size = len(self._words) + 1
+
+        starts, counts = _continuations(*trigrams[:2])
+        v, w = (_find(self._words, column[starts]) for column in trigrams[:2])
+        self._bigrams = v * self._size + w
+        self._trigrams = np.repeat(np.arange(len(starts)) * self._size, counts) + _find(self._words, trigrams[2])
+        self._contexts = _find(self._words, contexts[0]) * self._size + _find(self._words, contexts[1])
+
+        # The last entry of each table stands for all that is unseen.
+        self._kept = np.append(counts - bigram_discounts[np.minimum(counts, 3)], 0)
+        self._gains = np.append(_fractions(trigrams[3]), np.float32(0))
+        self._backoffs = np.append(_fractions(contexts[2]), np.float32(1))
 
         # P(w) comes from the number of distinct bigrams that end in w, interpolated with an even spread.
-        seen, endings, totals, masses = words
-        taken = _discounts(_count_of_counts(endings))[np.minimum(endings, 3)]
-        self._unigrams = np.full(WORD_IDS, taken.sum() / WORD_IDS)
-        self._unigrams[seen] += endings - taken
-        self._unigrams /= endings.sum()
-        self._totals, self._masses = np.ones((2, WORD_IDS), np.float32)
-        self._totals[seen], self._masses[seen] = totals.view(np.float32), masses.view(np.float32)
+        seen = _find(self._words, ids)
+        self._unigrams = np.full(self._size, unigrams.spare)
+        self._unigrams[seen] += endings - unigrams.discounts[np.minimum(endings, 3)]
+        self._unigrams /= unigrams.bigrams
+        self._totals, self._masses = np.ones((2, self._size))
+        self._totals[seen], self._masses[seen] = _fractions(totals), _fractions(masses)
 
     def log_factors(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        """What each position adds to its text's log probability. Pure padding adds only its backoff."""
-        last_two = _joined(v, w)
-        counts = _find(*self._continuations, last_two, 0)
-        kept = counts - self._discounts[np.minimum(counts, 3)]
-        bigram = (kept + self._masses[v] * self._unigrams[w]) / self._totals[v]
-        trigram = np.where(last_two == 0, 1, _find(*self._gains, _joined(v, w, u), 0) + bigram)
-        return np.log(trigram * _find(*self._backoffs, last_two, 1))
+        """What each position adds to its text's log probability. Pure padding adds only its backoff.
+
+        A text's end has the id of its padding, so it is charged the backoff to the first word's P(w).
+        """
+        is_padding = v | w == 0
+        u, v, w = (_find(self._words, column) for column in (u, v, w))
+        last_two = v * self._size + w
+        bigram = _find(self._bigrams, last_two)
+        gains = self._gains[_find(self._trigrams, bigram * self._size + u)]
+        own = (gains * self._totals[v] + self._kept[bigram]) / self._masses[v] + self._unigrams[w]
+        factors = np.where(is_padding, 1, own * self._masses[w] / self._totals[w])
+        return np.log(factors * self._backoffs[_find(self._contexts, last_two)])
 
 
 def _discounts_by_language(shards: DataFrame) -> dict[str, np.ndarray]:
@@ -409,10 +473,9 @@ def _discounts(rarities: Sequence[int]) -> np.ndarray:
 
 
 def _continuations(v: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the sorted last two words of distinct trigrams: each bigram, and how many words come before it."""
-    bigrams = _joined(v, w)
-    starts = run_starts(bigrams)
-    return bigrams[starts], np.diff(starts, append=len(bigrams))
+    """In the sorted last two words of distinct trigrams: where each bigram starts, and how many words precede it."""
+    starts = _group_starts(v, w)
+    return starts, np.diff(starts, append=len(v))
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -427,18 +490,20 @@ def _trigrams(texts: pa.Array, listed: pa.Array) -> list[np.ndarray]:
     """The row and the three word ids of each position of the texts that have words.
 
     A text of n words has n + 2 positions: one of pure padding, one per word, and one for its end.
+    Id 0 pads the start of a text and marks its end.
     """
     words, rows = _split_words(texts)
     distinct = words.dictionary_encode()
-    ids = np.zeros(len(distinct.dictionary), np.uint32)
+    ids = np.zeros(len(distinct.dictionary), np.int64)
     found = pc.index_in(listed, distinct.dictionary).fill_null(-1).to_numpy()
     ids[found[found >= 0]] = np.flatnonzero(found >= 0) + 1
-    rare, first_free = np.flatnonzero(ids == 0), len(listed) + 1
-    hashes = np.fromiter(map(zlib.crc32, distinct.dictionary.take(rare).to_numpy(zero_copy_only=False)), np.int64)
-    ids[rare] = first_free + hashes % (WORD_IDS - first_free)
+    rare = np.flatnonzero(ids == 0)
+    unlisted = distinct.dictionary.take(rare).to_numpy(zero_copy_only=False)
+    hashes = b"".join(blake2b(word, digest_size=8).digest() for word in unlisted)
+    ids[rare] = np.frombuffer(hashes, "<i8") | np.iinfo(np.int64).min
 
     sizes = np.bincount(rows, minlength=len(texts)) + 3
-    stream = np.zeros(sizes.sum() + 2, np.uint32)
+    stream = np.zeros(sizes.sum() + 2, np.int64)
     stream[np.arange(len(rows)) + 3 * (rows + 1)] = ids[distinct.indices.to_numpy()]
     wanted = np.repeat(sizes > 3, sizes)
     wanted[offsets_of(sizes)[1:] - 1] = False
@@ -446,33 +511,32 @@ def _trigrams(texts: pa.Array, listed: pa.Array) -> list[np.ndarray]:
     return [column[wanted] for column in (owners, stream[:-2], stream[1:-1], stream[2:])]
 
 
-def _joined(*words: np.ndarray) -> np.ndarray:
-    """N-grams as numbers that sort like their words."""
-    keys = words[0].astype(np.int64)
-    for word in words[1:]:
-        keys = keys << WORD_BITS | word
-    return keys
-
-
-def _parted(keys: np.ndarray, order: int) -> list[np.ndarray]:
-    return [(keys >> WORD_BITS * place & WORD_IDS - 1).astype(np.uint32) for place in reversed(range(order))]
+def _group_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run begins in which none of the columns changes."""
+    is_start = np.zeros(len(columns[0]), bool)
+    is_start[:1] = True
+    for column in columns:
+        is_start[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_start)
 
 
-def _summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of several lists of keys and counts, ascending, and the total of each."""
-    keys, counts = map(np.concatenate, zip(*counted))
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+def _summed(counted: list[np.ndarray]) -> np.ndarray:
+    """From matrices whose rows are three words and a count: the distinct trigrams, ascending, and their totals."""
+    merged = np.hstack(counted)
+    order = np.lexsort(merged[2::-1])
+    for column in merged:
+        column[:] = column[order]
+    starts = _group_starts(*merged[:3])
+    merged[3, starts] = np.add.reduceat(merged[3], starts)
+    return merged.take(starts, axis=1)
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    """The value of each wanted key among sorted keys."""
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among sorted keys, or the place after the last if it is absent."""
+    at = np.searchsorted(keys, wanted)
+    if len(keys):
+        at[keys.take(at, mode="clip") != wanted] = len(keys)
+    return at
 
 
 def _by_language(batches: Batches, known: dict) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -481,31 +545,75 @@ def _by_language(batches: Batches, known: dict) -> Iterator[tuple[str, pa.Record
             yield from ((lang, part) for part in slices([batch.filter(pc.equal(batch["lang"], lang))], "text"))
 
 
-def _deal(bigrams: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of `width` shards with the positions of the word pairs that hash to it, in their order."""
-    hashes = bigrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+def _deal(first: np.ndarray, last: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of `width` shards with the positions of the word pairs that hash to it, in their order.
+
+    A pair that ends in an unlisted word goes by that word alone, and so meets the word's own figures.
+    """
+    pairs = np.where(last < 0, last, first * WORD_IDS + last)
+    hashes = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
     shards = (hashes * width >> 32).astype(np.min_scalar_type(width))
     order = np.argsort(shards, kind="stable")
     for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
         yield int(shards[order[start]]), order[start:stop]
 
 
-def _parcel(lang: str, shard: int, kind: int, *columns: np.ndarray) -> dict:
-    """A row that holds equally long columns as 32-bit numbers, compressed one byte plane after another."""
+def _to_gaps(words: np.ndarray, starts: Sequence[int]) -> np.ndarray:
+    """Replace listed ids, which ascend from each of `starts` on, by their distance from the one before."""
+    previous = np.maximum(np.roll(words, 1), 0)
+    previous[starts] = 0
+    return words - previous
+
+
+def _from_gaps(gaps: np.ndarray, starts: Sequence[int]) -> np.ndarray:
+    """The ids that `_to_gaps` replaced."""
+    steps = np.maximum(gaps, 0)
+    before = np.cumsum(steps) - steps
+    return gaps + before - np.repeat(before[starts], np.diff(starts, append=len(gaps)))
+
+
+def _parcel(lang: str, shard: int, kind: int, *columns: np.ndarray, in_order: bool = False) -> dict:
+    """A row that holds equally long columns as 32-bit numbers, compressed one byte plane after another.
+
+    Each number is stored plus one. A zero stands for one that does not fit, and those follow the planes in full.
+    If the first two columns are word pairs `in_order`, they are stored as gaps, which pack better.
+    """
+    if in_order:
+        columns = _to_gaps(columns[0], [0]), _to_gaps(columns[1], run_starts(columns[0])), *columns[2:]
+
     # Byte planes have skewed frequencies but few true repeats, so short matches would only cost space.
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
-    compressor, parts = zstandard.ZstdCompressor(compression_params=settings).compressobj(), [bytes([len(columns)])]
+    compressor = zstandard.ZstdCompressor(compression_params=settings).compressobj()
+    parts, wide = [np.array([len(columns), len(columns[0]), in_order], "<u4").tobytes()], []
     for column in columns:
-        for plane in column.astype("<f4" if column.dtype.kind == "f" else "<u4").view(np.uint8).reshape(-1, 4).T:
+        numbers = (column.astype("<f4").view("<u4") if column.dtype.kind == "f" else column).astype("<i8", copy=False)
+        fits = (numbers >= 0) & (numbers < np.iinfo(np.uint32).max)
+        wide.append(numbers[~fits].tobytes())
+        for plane in ((numbers + 1).astype("<u4") * fits).view(np.uint8).reshape(-1, 4).T:
             parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return {"lang": lang, "shard": shard, "kind": kind, "parcel": b"".join([*parts, compressor.flush()])}
+    parts += compressor.compress(b"".join(wide)), compressor.flush()
+    return {"lang": lang, "shard": shard, "kind": kind, "parcel": b"".join(parts)}
 
 
 def _unpack(row: dict) -> np.ndarray:
-    """A parcel's columns as the rows of a matrix of unsigned numbers. Fractions keep their bits."""
-    width, packed = row["parcel"][0], row["parcel"][1:]
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed), np.uint8)
-    return np.stack(list(planes.reshape(width, 4, -1).swapaxes(0, 1)), axis=2).view("<u4")[:, :, 0]
+    """A parcel's columns as the rows of a matrix of 64-bit numbers. Fractions keep their bits."""
+    width, length, in_order = np.frombuffer(row["parcel"], "<u4", 3).tolist()
+    content = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(row["parcel"][12:]), np.uint8)
+    planes, wide = np.split(content, [width * 4 * length])
+    columns = np.empty((width, length), np.int64)
+    for column, its_planes in zip(columns, planes.reshape(width, 4, length)):
+        column[:] = np.stack(list(its_planes), axis=1).view("<u4")[:, 0]
+    columns -= 1
+    columns[columns < 0] = wide.view("<i8")
+    if in_order:
+        columns[0] = _from_gaps(columns[0], [0])
+        columns[1] = _from_gaps(columns[1], run_starts(columns[0]))
+    return columns
+
+
+def _fractions(column: np.ndarray) -> np.ndarray:
+    """The fractions whose bits an unpacked column holds."""
+    return column.astype(np.uint32).view(np.float32)
 
 
 def _rows(batches: Batches) -> Rows:
