@@ -87,6 +87,22 @@ def test_records_find_their_capture_in_any_direction_and_any_archive(spark, tmp_
     assert len(parts) == 3 and sum(map(len, parts)) == 30
 
 
+def test_chains_of_any_length_and_direction_lead_to_the_nearest_capture(spark, tmp_path, without_broadcasts):
+    records = [record("response", "a"), record("request", "ask-a", "a", "named"), record("metadata", "named")]
+    records += [record("metadata", "1", "ask-a"), record("metadata", "2", "1", "3"), record("metadata", "3", "lost")]
+    records += [record("metadata", "4", "lost"), record("metadata", "shared", "ask-a", "ask-b")]
+    records += [record("response", "b"), record("request", "ask-b", "b")]
+    records += [record("metadata", "x", "y"), record("metadata", "y", "x")]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(read_warc(spark, str(tmp_path)), part_records=7)
+    assert sorted(rows_of(captures, "capture_id", "requests.record_id", "metadata.record_id")) == [
+        ("<a>", ["<ask-a>"], ["<1>", "<2>", "<3>", "<4>", "<named>", "<shared>"]),
+        ("<b>", ["<ask-b>"], ["<shared>"]),
+        ("<x>", [], ["<x>"]),
+        ("<y>", [], ["<y>"]),
+    ]
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     whole = record("response", "whole")
     (tmp_path / "a.warc").write_bytes(b"junk\njunk\n" + whole + b"WARC/1.0\r\n\r\n" + whole + whole[:-6])

@@ -84,11 +84,12 @@ def assemble_captures(records: DataFrame, *, part_records: int = 1_000) -> DataF
 
     Returns `capture_id`, `part`, `target_uri`, the `response` (or revisit, or resource) record, and lists of
     its `requests` and `metadata` records. An attachment belongs to a response if either names the other as
-    concurrent, or if it names such an attachment. One that finds no response becomes a capture without one,
-    and a record without an id gets one from its content. A repeated response gives a repeated row, while a
-    repeated attachment is listed once. A capture with more than `part_records` attachments is spread over
-    several parts; every other is part 0. Records of other types and error rows are no captures. Further
-    columns stay inside the nested records, and no rows give no rows.
+    concurrent, or if it names such an attachment. Any other joins the captures of the nearest attachments
+    that have one, over any number of links in either direction. One that finds no response becomes a capture
+    without one, and a record without an id gets one from its content. A repeated response gives a repeated
+    row, while a repeated attachment is listed once. A capture with more than `part_records` attachments is
+    spread over several parts; every other is part 0. Records of other types and error rows are no captures.
+    Further columns stay inside the nested records, and no rows give no rows.
     """
     whole = F.struct(*records.columns)
     nested = materialize(
@@ -110,6 +111,18 @@ def assemble_captures(records: DataFrame, *, part_records: int = 1_000) -> DataF
     onward = naming.where(F.col("known").isNull()).select("record_id", F.col("capture_id").alias("via"))
     indirect = skew_join(onward, direct.toDF("via", "capture_id"), "via", salt="record_id")
     members = materialize(direct.union(indirect.select("record_id", "capture_id")).distinct())
+
+    # Captures spread one link at a time, and only to records without one, so a shared record merges no captures.
+    links = onward.union(onward.select("via", "record_id"))
+    found, chained = members, members.limit(0)
+    while not (links.isEmpty() or found.isEmpty()):
+        links = materialize(skew_join(links, found.select("record_id"), "record_id", "left_anti", salt="via"))
+        reached = skew_join(links, found.toDF("via", "capture_id"), "via", salt="record_id")
+        found = materialize(reached.select("record_id", "capture_id").distinct())
+        chained = chained.union(found)
+
+    # A chain may lead through an identifier whose record is in none of the archives.
+    members = members.union(chained.join(attachments, "record_id", "left_semi"))
     crowded = materialize(
         members.groupBy("capture_id").agg(F.ceil(F.count("*") / part_records).alias("parts")).where(F.col("parts") > 1)
     )
