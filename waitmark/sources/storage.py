@@ -105,7 +105,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="waitmark-"))
         shared = context.getCheckpointDir()
@@ -114,16 +114,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **layout) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and reveals their size.
 
     The shuffle files behind the rows are freed at once. The table lasts until the enclosing
-    `scratch_scope` ends, or else until Spark does.
+    `scratch_scope` ends, or else until Spark does. `layout` is passed on to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     with _freeing_shuffles(spark):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, **layout)
     stored, location = spark.read.schema(rows.schema).parquet(folder), Location(spark, folder)
     location.mark_as_scratch()
     if scope := _scope.get():
@@ -162,6 +162,12 @@ class ScratchScope:
         self.tables = [table for table in self.tables if table[0] is not stored]
         return stored
 
+    def free(self, stored: DataFrame) -> None:
+        """Remove a table of this block before the block ends."""
+        for table, location in self.tables:
+            if table is stored:
+                location.discard()
+
 
 @contextmanager
 def scratch_scope() -> Iterator[ScratchScope]:
