@@ -8,13 +8,15 @@ import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, pairwise, repeat
 from pathlib import Path
+from typing import NamedTuple
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +28,10 @@ Batches = Iterator[pa.RecordBatch]
 
 # A word is a run of characters between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = b" \t\n\v\f\r"
+
+# The seed of Spark's `xxhash64`, so that tasks and the JVM hash a text alike.
+HASH_SEED = 42
 
 # A task works on about this much of a column at a time, whatever size of batch Spark sends.
 SLICE_SIZE = 4 * 1024 * 1024
@@ -104,6 +110,50 @@ def spans(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and the texts' offsets in them. Null is the empty text."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """The unsigned XXH64 of each text."""
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(HASH_SEED)), np.uint64, len(encoded))
+
+
+class Words(NamedTuple):
+    """The words of some texts, in order: their `ids` in a `vocabulary`, and the number of the piece each lies in."""
+
+    vocabulary: pa.Array
+    ids: np.ndarray
+    pieces: np.ndarray
+    per_text: np.ndarray
+
+
+def lowered_words(texts: pa.Array, breaks: bytes = b"") -> Words:
+    """Lower-case A to Z and split at white space. The ASCII characters in `breaks` also split, and end a piece."""
+    data, bounds = text_bytes(texts)
+    lowered = data.tobytes().lower()
+    solid, blank, breaking = range(3)
+    table = bytes(breaking if byte in breaks else blank if byte in WHITE_SPACE else solid for byte in range(256))
+    classes = np.frombuffer(lowered.translate(table), np.uint8)
+
+    in_word = classes == solid
+    after_gap = np.append(True, ~in_word)
+    after_gap[bounds] = True
+    begins = in_word & after_gap[:-1]
+    letters = np.frombuffer(lowered, np.uint8)[in_word]
+    cuts = np.append(np.flatnonzero(begins[in_word]), len(letters))
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(letters)])
+
+    distinct, starts = words.dictionary_encode(), np.flatnonzero(begins)
+    piece_ends = np.searchsorted(starts, np.append(np.flatnonzero(classes == breaking), bounds))
+    pieces = np.cumsum(np.bincount(piece_ends, minlength=len(starts) + 1))[:-1]
+    return Words(distinct.dictionary, distinct.indices.to_numpy(), pieces, np.diff(np.searchsorted(starts, bounds)))
+
+
 def load_encoder(path: str, by_word: bool = True) -> Encoder:
     """An encoder for a `tokenizers` file, which is read only where the application starts.
 
