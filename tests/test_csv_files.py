@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.builders import frame, hospital, wait
 from tests.compare import assert_same_rows, rows_of
+from waitmark.ingest.loading import load_hospitals
 from waitmark.schema import HOSPITALS, PERIODS, TABLES, WAITS
-from waitmark.sources.csv_files import DIALECT, export_star_csv, read_csv_records, read_csv_table, round_trip_report
+from waitmark.sources.csv_files import DIALECT, export_star_csv, read_csv_table, round_trip_report
+from waitmark.sources.csv_records import csv_cells, read_csv_records
 
 
 @pytest.fixture
@@ -19,9 +21,9 @@ def records_of(spark, tmp_path, settings):
     """Read a text as a file that is split every 500 bytes."""
     settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
 
-    def read(text):
+    def read(text, **options):
         (tmp_path / "table.csv").write_text(text, encoding="utf-8", newline="")
-        return read_csv_records(spark, f"{tmp_path}/table.csv")[1]
+        return read_csv_records(spark, f"{tmp_path}/table.csv", **options)[1]
 
     return read
 
@@ -48,7 +50,81 @@ def test_a_quote_inside_a_plain_cell_is_text(records_of):
 @pytest.mark.parametrize("later", ["", '7,"closed"\n', '7,"two\nlines"\n'])
 def test_a_quote_that_never_closes_fails_with_its_line(records_of, later):
     with pytest.raises(ValueError, match="line 3$"):
-        records_of('a,b\n1,x\n2,"open\n' + "3,y\n" * 200 + later + "4,z\n")
+        records_of('a,b\n1,x\n2,"open\n' + "3,y\n" * 200 + later + "4,z\n", strict=True)
+
+
+def test_a_quote_still_open_at_the_end_of_a_part_names_that_part(spark, tmp_path):
+    for name, text in {"a": 'x\n"1\n"\n', "b": 'x\n2\n"3\n4\n', "c": 'x\n5"\n'}.items():
+        (tmp_path / f"part {name}.csv").write_text(text)
+    with pytest.raises(ValueError, match="part b.csv has an unclosed quote .* line 3$"):
+        read_csv_records(spark, str(tmp_path))
+
+
+def by_python(text, lines_before=0):
+    """The filled records of a text with their first lines, or None if it ends inside quotes."""
+    csv.field_size_limit(10**9)
+    reader, records, line_no = csv.reader(io.StringIO(f"{text}\nend", newline="")), [], 1
+    for cells in reader:
+        records += [(lines_before + line_no, cells)] if cells else []
+        line_no = reader.line_num + 1
+    return records[:-1] if records[-1][1] == ["end"] else None
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'id,name\n1,Ward 5"\n2,Plain\n3,Wing 7"\n4,"two\nlines"\n5,5" x,"a\nb"\n6,"a"b"c,"d\n"e\n',
+        'id,"na\nme","""x"""\r\n1,"\n",""\r\n',
+        '"only\n\na header"',
+    ],
+)
+def test_inch_marks_beside_quoted_cells_and_line_breaks_in_the_header(spark, tmp_path, text):
+    (tmp_path / "table.csv").write_bytes(text.encode())
+    (_, header), *records = by_python(text)
+    expected = [(None, True, header), *((line_no, False, cells) for line_no, cells in records)]
+    assert_same_rows(csv_cells(spark, f"{tmp_path}/table.csv").collect(), expected)
+
+
+def test_a_cell_may_have_any_number_of_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100000"})
+    text = 'id,note\n1,"' + 'a ""line"",\n' * 150_000 + '"\n2,short\n'
+    (tmp_path / "table.csv").write_text(text)
+    assert sorted(rows_of(read_csv_records(spark, f"{tmp_path}/table.csv")[1])) == by_python(text)[1:]
+
+
+@pytest.mark.parametrize(("split_bytes", "files"), [(1, 1), (7, 6), (64, 40), (10**6, 60)])
+def test_random_characters_read_as_in_python_wherever_the_files_are_split(spark, tmp_path, settings, split_bytes, files):
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "16"})
+    pieces = ["a", "é", " ", ",", ",", '"', '"', '""', ',"', '",', "\n", "\n", "\r\n", "\\", "\ufeff", "\u2028"]
+    draw, expected, lines = random.Random(split_bytes), [], 0
+    for number in range(files):
+        while not (records := by_python(text := '"i\nd",x\n' + "".join(draw.choices(pieces, k=150)), lines)):
+            continue
+        (tmp_path / f"{number:03}.csv").write_bytes(text.encode())
+        expected, lines = expected + records[1:], lines + len(text.removesuffix("\n").split("\n"))
+    header, found = read_csv_records(spark, str(tmp_path))
+    assert header == ["i\nd", "x"] and sorted(rows_of(found)) == expected
+
+
+def test_records_keep_their_numbers_if_spark_would_now_split_the_file_otherwise(records_of, settings):
+    text = "a,b\n" + "".join(f'{number},"x\ny"\n{number},z\n' for number in range(200))
+    records = records_of(text)
+    settings({"spark.sql.files.maxPartitionBytes": "333"})
+    assert sorted(rows_of(records)) == by_python(text)[1:]
+
+
+def test_a_file_without_lines_has_no_header_and_no_records(spark, tmp_path):
+    for number, text in enumerate(["", "\n\r\n"]):
+        (tmp_path / f"{number}.csv").write_text(text)
+        assert csv_cells(spark, str(tmp_path)).collect() == []
+
+
+def test_a_load_accepts_the_same_quoting(spark, tmp_path):
+    names = ['Ward 5"', '"North\nWing"', 'Wing 7"']
+    lines = [f"{number},{name},ON,Ontario,Region,City,Rural,Rural,10," for number, name in enumerate(names)]
+    (tmp_path / "dim_hospitals.csv").write_text("\n".join([",".join(HOSPITALS.columns), *lines]))
+    loaded = load_hospitals(spark, str(tmp_path))
+    assert sorted(rows_of(loaded, "hospital_id", "hospital_name")) == [(0, 'Ward 5"'), (1, "North\nWing"), (2, 'Wing 7"')]
 
 
 def test_lines_are_numbered_through_the_parts_which_must_share_their_header(spark, tmp_path):

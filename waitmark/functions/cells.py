@@ -19,6 +19,7 @@ BOOLEAN = r"\A(?i:true|false)\z"
 # cells neither backtrack nor overflow the stack.
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"{INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+QUOTED_CELL = rf'(?s)\A"({INSIDE_QUOTES})"(.*)'
 
 MISSING_REQUIRED = "missing_required"
 NOT_CONVERTIBLE = "not_convertible"
@@ -32,8 +33,9 @@ def split_cells(line: Column) -> Column:
     """The cells of a line, however many there are, with their quoting removed and their text unchanged."""
 
     def unquoted(cell: Column) -> Column:
-        inside = F.substring(cell, 2, F.length(cell) - 2)
-        return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+        inside, behind = (F.regexp_extract(cell, QUOTED_CELL, group) for group in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), behind)
+        return F.when(cell.startswith('"') & cell.rlike(QUOTED_CELL), text).otherwise(cell)
 
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL}),"))
     return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ","))

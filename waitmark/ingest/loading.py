@@ -14,7 +14,7 @@ from contextvars import copy_context
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.functions.cells import BOOLEAN, INTEGER, NUMBER, is_missing
@@ -107,35 +107,35 @@ def load_tables(
     def load(table: Table) -> DataFrame:
         if table in stored:
             return spark.read.schema(table.schema).parquet(f"{target}/{table.name}.parquet")
-        lines = read_landing(spark, landing, table)
+        lines, seen = read_landing(spark, landing, table, strict=strict), Observation()
         parents = {parent: loads[parent].result() for parent in table.parents}
-        judged = materialize(validate_lines(lines, table, parents))
+        tallies = F.count("*").alias("read"), F.count("reason").alias("rejected")
+        judged = materialize(validate_lines(lines, table, parents).observe(seen, *tallies))
         rows = skip_conflicts(judged.where(F.col("reason").isNull()), table)
         if table not in tables:
             return materialize(rows.select(table.id))
 
-        counts[table] = pool.submit(quarantine, judged, f"{target}/quarantine/{table.name}.parquet")
-        if strict and (rejected := counts[table].result()[1]):
+        read, rejected = counts[table] = seen.get["read"], seen.get["rejected"]
+        log.info("%d of %d rows of %s go to %s/quarantine", rejected, read, table.name, target)
+        bad_lines = judged.where(F.col("reason").isNotNull()).select("line_no", "reason", "cells.*")
+        quarantine = f"{target}/quarantine/{table.name}.parquet"
+        quarantines.append(pool.submit(bad_lines.write.parquet, quarantine, mode="overwrite"))
+        if strict and rejected:
             raise RejectedRows(f"{table.name} has {rejected} bad rows; see {target}/quarantine")
         draft = change.draft(f"{table.name}.parquet")
         rows.write.parquet(draft)
         return spark.read.schema(table.schema).parquet(draft)
 
-    def quarantine(judged: DataFrame, path: str) -> tuple[int, int]:
-        bad_lines = judged.where(F.col("reason").isNotNull()).select("line_no", "reason", "cells.*")
-        bad_lines.write.parquet(path, mode="overwrite")
-        read, rejected = judged.agg(F.count("*"), F.count("reason")).first()
-        log.info("%d of %d rows went to %s", rejected, read, path)
-        return read, rejected
-
     # All files are read side by side, and a fact table then waits for its dimensions.
-    loads, counts = {}, {}
+    loads, counts, quarantines = {}, {}, []
     with Change(spark, target) as change, scratch_scope(), ThreadPoolExecutor(2 * len(TABLES)) as pool:
         for table in (table for table in TABLES if table in tables or table in referred):
             loads[table] = pool.submit(copy_context().run, load, table)
         for loading in loads.values():
             loading.result()
-        return {table: counts[table].result() for table in tables}
+        for writing in quarantines:
+            writing.result()
+        return {table: counts[table] for table in tables}
 
 
 def skip_conflicts(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,22 +1,17 @@
-"""Headed CSV files: reading one of any size in parallel, landing files, and a lossless export.
-
-Spark's own reader gives a file to a single task once cells may hold line breaks, rewrites the line ends
-inside quotes, and lets one unclosed quote swallow the rest of the file. So files are read as plain lines,
-which split anywhere, and the lines of records that span several are put back together.
-"""
+"""Headed CSV files: landing files, trusted tables, and a lossless export."""
 
 from __future__ import annotations
 
-import csv
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmark.functions.cells import INSIDE_QUOTES, convert, omitted_cell, split_cells
-from waitmark.operators.skew import broadcast_if_small, spread
+from waitmark.functions.cells import convert, omitted_cell
+from waitmark.operators.skew import spread
 from waitmark.schema import TABLES, Field, Flag, Table, Text
+from waitmark.sources.csv_records import read_csv_records
 from waitmark.sources.storage import Location, materialize, new_folder, scratch_scope
 
 # Writer options for RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces.
@@ -29,97 +24,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A line whose last cell is still open, a line that closes such a cell, and a record with nothing left open.
-WHOLE_CELL = rf'(?:"{INSIDE_QUOTES}"|(?!")[^,\n]*+)'
-OPENS_CELL = rf'\A(?:{WHOLE_CELL},)*+"{INSIDE_QUOTES}\z'
-CLOSES_CELL = rf'\A{INSIDE_QUOTES}"(?:,|\r?\z)'
-WHOLE_RECORD = rf"\A{WHOLE_CELL}(?:,{WHOLE_CELL})*+\r?\z"
-
-# A quote that stays open for more lines than this is taken to be unclosed.
-RECORD_LINES = 100_000
-
-
-def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header of a file or a folder of parts, and each record's `line_no` and text `cells`.
-
-    Lines end in LF or CRLF, empty ones mean nothing, and quoted text is kept as it is. A record's number is
-    that of its first line, counted through the parts in the order of their names. A quote that is never
-    closed raises `ValueError` with its line, and parts with another header fail the read.
-    """
-    text, number, line_no = F.col("value"), F.col("number"), F.col("line_no")
-    is_filled = ~text.isin("", "\r")
-    unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    source = spark.read.text(path, lineSep="\n")
-    (heading,) = source.where(is_filled).select(unterminated).first() or ("",)
-
-    # The first and the last line of a longer record are its only ones with an odd number of quotes.
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    seen = Observation()
-    lines = materialize(
-        source.select(
-            text,
-            ((quotes % 2 == 1) & text.rlike(f"{OPENS_CELL}|{CLOSES_CELL}")).alias("is_edge"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("number"),
-        ).observe(seen, F.count_if("is_edge").alias("edges"))
-    )
-
-    # Each task has numbered the block that it read. Only one row per block is brought together.
-    so_far, in_file = Window.orderBy("file", "block"), Window.partitionBy("file").orderBy("block")
-    blocks = materialize(
-        lines.groupBy("file", "block")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if("is_edge").alias("edges"),
-            F.min(number).alias("first"),
-            F.min(F.when(is_filled, number)).alias("first_filled"),
-        )
-        .select(
-            "file",
-            "block",
-            (F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1).alias("shift"),
-            (F.sum("edges").over(in_file) - F.col("edges")).alias("edges_before"),
-            F.first("first_filled", ignorenulls=True).over(in_file).alias("header_number"),
-        )
-    )
-    numbered = lines.join(broadcast_if_small(blocks), ["file", "block"]).withColumn("line_no", number + F.col("shift"))
-
-    other_header = F.raise_error(F.concat("file", F.lit(f" does not start with the header {heading}")))
-    is_header = number == F.col("header_number")
-    is_record = F.when(~is_header, is_filled).when(unterminated == heading, False).otherwise(other_header)
-    records = numbered.where(is_record).select(line_no, text)
-    if seen.get["edges"]:
-        spanned, joined = _join_spanned_lines(numbered)
-        if unclosed := joined.where(~text.rlike(WHOLE_RECORD)).select(line_no).orderBy(line_no).first():
-            raise ValueError(f"{path} has an unbalanced quote in line {unclosed.line_no}")
-        records = records.join(broadcast_if_small(spanned), "line_no", "left_anti").union(joined)
-    records = records.select(line_no, unterminated.alias("record"))
-    return next(csv.reader([heading]), []), records.select(line_no, split_cells(F.col("record")).alias("cells"))
-
-
-def _join_spanned_lines(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The numbers of the lines that belong to records of several lines, and those records put back together.
-
-    The edges of a file pair up in their order, and each pair spans one record.
-    """
-    text, line_no = F.col("value"), F.col("line_no")
-    edge = F.col("edges_before") + F.row_number().over(Window.partitionBy("file", "block").orderBy("number"))
-    spanned = materialize(
-        numbered.where(F.col("is_edge"))
-        .withColumn("pair", F.ceil(edge / 2))
-        .groupBy("file", "pair")
-        .agg(F.min(line_no).alias("start"), F.least(F.max(line_no), F.min(line_no) + RECORD_LINES).alias("end"))
-        .select("start", F.explode(F.sequence("start", "end")).alias("line_no"))
-    )
-    joined = materialize(
-        numbered.join(broadcast_if_small(spanned), "line_no")
-        .groupBy("start")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["value"], "\n"))
-        .toDF("line_no", "value")
-    )
-    return spanned, joined
-
 
 def find_landing(spark: SparkSession, folder: str, table: Table) -> str | None:
     """A table's unchecked export: `<table>.csv`, or else cells that were split already in `<landing name>.parquet`."""
@@ -127,7 +31,9 @@ def find_landing(spark: SparkSession, folder: str, table: Table) -> str | None:
     return next((path for path in paths if Location(spark, path).exists()), None)
 
 
-def read_landing(spark: SparkSession, folder: str, table: Table, *, own_columns: bool = False) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, table: Table, *, own_columns: bool = False, strict: bool = False
+) -> DataFrame:
     """A landing file as text: `line_no`, the table's columns matched by name, and whether it has `surplus_cells`.
 
     An omitted column reads as its default, and a file with a `line_no` column keeps its own numbering.
@@ -138,7 +44,7 @@ def read_landing(spark: SparkSession, folder: str, table: Table, *, own_columns:
     if path.endswith(".parquet"):
         lines = spread(spark.read.parquet(path)).withColumn("surplus_cells", F.lit(False))
     else:
-        header, records = read_csv_records(spark, path)
+        header, records = read_csv_records(spark, path, strict=strict)
         if not header:
             raise ValueError(f"{path} has no header")
         # An empty or repeated name is told apart by its position.
@@ -161,7 +67,7 @@ def read_csv_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
     A cell that does not convert fails the read; unchecked files are for `read_landing`.
     """
-    header, records = read_csv_records(spark, f"{folder}/{table.name}.csv")
+    header, records = read_csv_records(spark, f"{folder}/{table.name}.csv", strict=True)
     fields = {field.name: field for field in table.fields}
     if absent := sorted(set(fields) - set(header)):
         raise ValueError(f"{folder}/{table.name}.csv lacks the columns {', '.join(absent)}")
