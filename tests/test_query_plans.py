@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.metrics import shuffled_rows
 from waitmark.analyses import hospitals, procedures, provinces, trends
 from waitmark.cli import jobs
 from waitmark.ingest.validation import validate_lines
@@ -13,12 +14,15 @@ from waitmark.schema import TABLES
 from waitmark.sources.csv_files import read_landing
 from waitmark.sources.layout import write_clustered
 
-WRITING = {"publish_bi_views", "warehouse_catalog", "dashboard_refresh"}
+WRITING = {"publish_bi_views", "publish_table_functions", "warehouse_catalog", "dashboard_refresh"}
 READ_ONLY = {name: job for name, job in jobs(["analyses", "reporting"]).items() if name not in WRITING}
 
 # These need every single wait beside its hospital, so the records cannot be totalled first.
 JOIN_RECORDS = {"wait_record_detail", "approx_wait_percentiles"}
 
+# These group so finely that totalling first would remove next to nothing. Adaptive execution evens out their join.
+JOIN_FIRST = {"vw_procedure_year_detail", "vw_urban_rural_equity"}
+
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -36,7 +40,7 @@ def ancestors_of_record_scans(plan):
         above.append((depth, operator))
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", sorted(READ_ONLY.keys() - JOIN_FIRST))
 def test_records_are_reduced_or_salted_before_any_shuffle(spark, small_data, without_broadcasts, settings, name):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(READ_ONLY[name](spark, small_data))
@@ -49,6 +53,34 @@ def test_records_are_reduced_or_salted_before_any_shuffle(spark, small_data, wit
             assert any("Aggregate" in operator for operator in operators[: exchanges[0]])
 
 
+@pytest.mark.parametrize(
+    ("name", "share"),
+    [
+        ("vw_procedure_year_detail", 0.02),
+        ("vw_urban_rural_equity", 0.2),
+        ("vw_province_year_summary", 0.3),
+        ("province_tiers", 0.05),
+        ("province_wait", 0.02),
+    ],
+)
+def test_only_a_small_share_of_the_records_is_shuffled(spark, large_data, name, share):
+    records = spark.read.parquet(f"{large_data}/fact_wait_times.parquet").count()
+    assert shuffled_rows(READ_ONLY[name](spark, large_data)) < share * records
+
+
+@pytest.mark.parametrize("name", sorted(JOIN_FIRST))
+def test_a_view_that_joins_first_shuffles_records_once_and_splits_the_hot_hospital(
+    spark, large_data, without_broadcasts, settings, name
+):
+    adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "64KB", "advisoryPartitionSizeInBytes": "64KB"}
+    settings({f"spark.sql.adaptive.{setting}": size for setting, size in adaptive.items()})
+    settings({"spark.sql.shuffle.partitions": "100"})
+    records = spark.read.parquet(f"{large_data}/fact_wait_times.parquet").count()
+    view = READ_ONLY[name](spark, large_data)
+    assert shuffled_rows(view) < 1.7 * records
+    assert "skew=true" in plan_of(view) and not re.search("CartesianProduct|NestedLoop|Python|Arrow", plan_of(view))
+
+
 def test_hospitals_are_broadcast_only_while_they_are_small(spark, small_data, settings):
     assert "BroadcastHashJoin" in plan_of(provinces.province_wait(spark, small_data))
     settings({"spark.sql.autoBroadcastJoinThreshold": "10"})

@@ -2,8 +2,11 @@
 
 They are written in SQL because a catalog keeps a view as text and expands it on every read, which is what
 lets it follow its tables. The functions here run that same text, so they and BI clients get the same plan.
-Each view totals the records by hospital before joining the hospital table, so no hospital's records pile
-up in one task. Means are rounded from whole tenths, as in `functions.measures`.
+Means are rounded from whole tenths, as in `functions.measures`.
+
+The views by year and by hospital total the records before they join the hospital table. The views by procedure and
+year would gain nothing from that, since a hospital has about one record for each. They join first, which needs no
+shuffle while the hospitals can be broadcast. Beyond that, adaptive execution splits a hospital with many records.
 """
 
 from __future__ import annotations
@@ -26,20 +29,25 @@ MERGED_TOTALS = ", ".join(f"sum({total}) AS {total}" for total in TOTALS)
 MEANS = f"""{_rounded("p90_tenths", "p90_count")} / 10 AS avg_p90_wait_days,
     {_rounded("pct_tenths", "pct_count")} / 10 AS avg_benchmark_pct"""
 
-# In the definitions, a name in braces stands for that warehouse table. Only the two code lists are ever
-# broadcast, and they have a fixed length whatever the size of the facts.
-PROVINCE_YEAR_SUMMARY = f"""
+
+def province_year_summary(*, finances_once: bool = False, in_shares: bool = False) -> str:
+    """The text of that view. With `in_shares` both fact tables have a `share` column, as in `plans.bucketed`."""
+    key = "hospital_id, period_id, share" if in_shares else "hospital_id, period_id"
+    once = "max(int(share = 0))" if in_shares else "max(1)"
+    return f"""
     WITH reported AS (
-        SELECT hospital_id, period_id, {WAIT_TOTALS}, count(*) AS weight FROM {{fact_wait_times}} GROUP BY ALL
+        SELECT {key}, {WAIT_TOTALS}, {once} AS hospitals, {once if finances_once else "count(*)"} AS weight
+        FROM {{fact_wait_times}}
+        GROUP BY ALL
     ), provinces AS (
         SELECT province_code, province_name, period_id, {MERGED_TOTALS},
-               count(*) AS reporting_hospitals,
+               sum(hospitals) AS reporting_hospitals,
                sum(CAST(total_budget_cad AS DECIMAL(19,0)) * weight) AS budget,
                sum(weight) FILTER (WHERE total_budget_cad IS NOT NULL) AS budgets,
                sum(nursing_fte * weight) AS total_nursing_fte,
                sum(physician_fte * weight) AS total_physician_fte
         FROM reported
-        LEFT JOIN {{fact_financials}} USING (hospital_id, period_id)
+        LEFT JOIN {{fact_financials}} USING ({key})
         JOIN {{dim_hospitals}} USING (hospital_id)
         GROUP BY ALL
     )
@@ -51,6 +59,11 @@ PROVINCE_YEAR_SUMMARY = f"""
     JOIN {{dim_periods}} USING (period_id)
 """
 
+
+# In the definitions, a name in braces stands for that warehouse table. Only the two code lists are ever
+# broadcast by hint, and they have a fixed length whatever the size of the facts.
+PROVINCE_YEAR_SUMMARY = province_year_summary()
+
 # The inner rounding of the deviation removes floating-point residue from one that is exactly a half.
 HOSPITAL_PERFORMANCE_CARD = f"""
     WITH reported AS (
@@ -74,12 +87,14 @@ HOSPITAL_PERFORMANCE_CARD = f"""
 
 PROCEDURE_YEAR_DETAIL = f"""
     WITH reported AS (
-        SELECT hospital_id, procedure_id, period_id, {WAIT_TOTALS} FROM {{fact_wait_times}} GROUP BY ALL
+        SELECT province_code, procedure_id, period_id, {WAIT_TOTALS}
+        FROM {{fact_wait_times}}
+        JOIN {{dim_hospitals}} USING (hospital_id)
+        GROUP BY ALL
     ), provinces AS (
         SELECT /*+ BROADCAST(periods) */
                province_code, procedure_id, fiscal_year_label, is_covid_period, {MERGED_TOTALS}
         FROM reported
-        JOIN {{dim_hospitals}} USING (hospital_id)
         JOIN {{dim_periods}} AS periods USING (period_id)
         GROUP BY ALL
     )
@@ -90,30 +105,44 @@ PROCEDURE_YEAR_DETAIL = f"""
     JOIN {{dim_procedures}} USING (procedure_id)
 """
 
-# Namesake procedures, and periods that share a label, travel under their lowest id and are named at the end.
+# Namesake procedures share a number, as do periods with one label. The two numbers make a `cell`, of which eight by
+# eight fill a 64-bit word. Each hospital gets a bitmap of the cells that it reports in, which tasks merge word by word,
+# and a cell's hospitals are the bitmaps that have its bit. That is exact for any ids, and takes a few words a hospital.
 URBAN_RURAL_EQUITY = f"""
     WITH procedures AS (
-        SELECT procedure_id, min(procedure_id) OVER (PARTITION BY name, category) AS merged FROM {{dim_procedures}}
+        SELECT procedure_id, name, category, shiftleft(number div 8, 32) + number % 8 * 8 AS procedure_bits
+        FROM (SELECT *, dense_rank() OVER (ORDER BY name, category) - 1 AS number FROM {{dim_procedures}})
     ), periods AS (
-        SELECT period_id, min(period_id) OVER (PARTITION BY fiscal_year_label) AS merged FROM {{dim_periods}}
-    ), reported AS (
-        SELECT /*+ BROADCAST(procedures, periods) */
-               hospital_id, procedures.merged AS procedure_id, periods.merged AS period_id, {WAIT_TOTALS}
-        FROM {{fact_wait_times}}
-        JOIN procedures USING (procedure_id)
-        JOIN periods USING (period_id)
+        SELECT period_id, fiscal_year_label, shiftleft(number div 8, 6) + number % 8 AS period_bits
+        FROM (SELECT *, dense_rank() OVER (ORDER BY fiscal_year_label) - 1 AS number FROM {{dim_periods}})
+    ), placed AS (
+        SELECT /*+ BROADCAST(procedures, periods) */ waits.*, procedure_bits + period_bits AS cell
+        FROM {{fact_wait_times}} AS waits
+        JOIN procedures ON procedures.procedure_id = waits.procedure_id
+        JOIN periods ON periods.period_id = waits.period_id
+    ), bitmaps AS (
+        SELECT hospital_id, cell & -64 AS word, bit_or(shiftleft(1L, int(cell & 63))) AS bits FROM placed GROUP BY ALL
+    ), counted AS (
+        SELECT province_code, urban_rural, word + position AS cell, count(*) AS hospital_count
+        FROM bitmaps
+        JOIN {{dim_hospitals}} USING (hospital_id)
+        LATERAL VIEW explode(sequence(0, 63)) AS position
+        WHERE getbit(bits, position) = 1
         GROUP BY ALL
-    ), settings AS (
-        SELECT province_code, urban_rural, procedure_id, period_id, {MERGED_TOTALS}, count(*) AS hospital_count
-        FROM reported
+    ), totalled AS (
+        SELECT province_code, urban_rural, cell, {WAIT_TOTALS}
+        FROM placed
         JOIN {{dim_hospitals}} USING (hospital_id)
         GROUP BY ALL
     )
-    SELECT province_code, urban_rural, name AS procedure_name, category, fiscal_year_label, {MEANS},
+    SELECT /*+ BROADCAST(names, labels) */
+           province_code, urban_rural, name AS procedure_name, category, fiscal_year_label, {MEANS},
            patients AS total_patients, hospital_count
-    FROM settings
-    JOIN {{dim_procedures}} USING (procedure_id)
-    JOIN {{dim_periods}} USING (period_id)
+    FROM totalled
+    JOIN counted USING (province_code, urban_rural, cell)
+    JOIN (SELECT DISTINCT name, category, procedure_bits FROM procedures) AS names
+      ON procedure_bits = cell & (shiftleft(-1L, 32) + 56)
+    JOIN (SELECT DISTINCT fiscal_year_label, period_bits FROM periods) AS labels ON period_bits = cell - procedure_bits
 """
 
 VIEWS = {
@@ -134,9 +163,7 @@ def vw_province_year_summary(spark: SparkSession, warehouse: str, *, finances_on
     financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
     hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
-    view = PROVINCE_YEAR_SUMMARY
-    if finances_once:
-        view = view.replace("count(*) AS weight", "max(1) AS weight")
+    view = province_year_summary(finances_once=finances_once)
     return spark.sql(
         view, fact_wait_times=waits, fact_financials=financials, dim_hospitals=hospitals, dim_periods=periods
     )
