@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from math import ceil
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitmark.operators.key_filters import may_be_among
 from waitmark.sources.storage import materialize
 
 # Sides that are usually tiny, such as code lists and offsets, are broadcast up to this size on disk.
@@ -25,9 +24,6 @@ SALTS_PER_TASK = 32
 # Less compressed input than this is not worth a task of its own.
 TASK_BYTES = 192 * 1024
 
-# A batch's keys are described to the scan of a stored table by at most this many ranges.
-KEY_RANGES = 32
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which is taken from the files and is huge when nothing is known."""
@@ -109,14 +105,10 @@ def flag_unknown(rows: DataFrame, known: DataFrame, key: str, flag: str, *, salt
 def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop rows of a stored table whose whole-number key cannot match a batch, ahead of a join between the two.
 
-    The ranges that the batch's keys occupy let the scan skip row groups and pages. If the keys themselves
-    can be broadcast, they filter what is left before any shuffle.
+    A large table is given a condition that lets its scan skip row groups and pages, and drops nearly all other
+    rows before any shuffle. If the keys themselves can be broadcast, they filter what is left.
     """
     keys = batch.select(key)
-    if not fits_broadcast(stored):
-        low, high = keys.agg(F.min(key), F.max(key)).first()
-        width = 1.0 if low is None else (high - low + 1) / KEY_RANGES
-        occupied = keys.dropna().groupBy(F.rint((F.col(key).cast("double") - low) / width)).agg(F.min(key), F.max(key))
-        ranges = [F.col(key).between(first, last) for _, first, last in occupied.collect()]
-        stored = stored.where(reduce(or_, ranges, F.lit(False)))
+    if not (fits_broadcast(stored) and fits_broadcast(keys)):
+        stored = stored.where(may_be_among(keys, key))
     return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored

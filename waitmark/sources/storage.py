@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import tempfile
 import threading
+import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from copy import copy
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from itertools import product
-from urllib.parse import urlparse
+from itertools import pairwise, product
+from typing import NamedTuple
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Files that a change has replaced stay in place this long, for the reads that were opened before it.
+GRACE_SETTING = "spark.waitmark.readerGraceSeconds"
+GRACE_SECONDS = 6 * 60 * 60
+
+# Where Spark looks for the list of a folder's files, before it lists the folder itself.
+FILE_LISTS = "_spark_metadata"
+
+# What a table that was a single file is called once it lies in a folder.
+FIRST_FILE = "part-first.parquet"
+
+# So many files of a commit are moved side by side.
+MOVING_THREADS = 16
+
 _scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 # One entry for each write to a scratch table that is under way.
@@ -32,22 +51,31 @@ _freeing_lock = threading.Lock()
 _own_files: set[str] = set()
 
 
+class FileStamp(NamedTuple):
+    """A file's bytes, and when it was written in milliseconds since 1970."""
+
+    size: int
+    modified: int
+
+
 class Location:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.absolute()}/{name}")
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def absolute(self) -> str:
-        return self._files.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def uri(self) -> str:
-        return self._files.makeQualified(self._path).toUri().toString()
+        return self._path.toUri().toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -55,17 +83,22 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def children(self) -> list[str]:
-        """The names in a folder, but for Spark's markers. A file or an absent folder has none."""
-        entries = self._files.listStatus(self._path) if self._files.isDirectory(self._path) else []
-        return [name for entry in entries if (name := entry.getPath().getName()) != "_SUCCESS"]
+    def data_files(self) -> dict[str, FileStamp]:
+        """The files that a plain listing finds here, by relative name. A single file has the empty name."""
+        found = {}
+        for entry in self._files.listStatus(self._path) if self.exists() else []:
+            if (name := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found |= {f"{name}/{rest}": stamp for rest, stamp in (self / name).data_files().items()}
+            else:
+                found[name] = FileStamp(entry.getLen(), entry.getModificationTime())
+        return {"": stamp for stamp in found.values()} if self.is_file() else found
 
-    def files(self) -> Iterator[str]:
-        """The files and empty folders at or below this path, each as what has to be appended to reach it."""
-        if not (children := self.children()) and self.exists():
-            yield ""
-        for name in children:
-            yield from (f"/{name}{rest}" for rest in (self / name).files())
+    def matches(self, pattern: str) -> list[str]:
+        """The relative names of what matches a glob pattern below this folder."""
+        entries, depth = self._files.globStatus(self._path.suffix(f"/{pattern}")) or [], pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
     def has_child(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
@@ -101,7 +134,24 @@ class Location:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """An unused path in the cluster's checkpoint folder."""
+    folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.log(logging.DEBUG if purpose == "scratch" else logging.INFO, "Writing %s to %s", purpose, folder)
+    return folder
+
+
+def derived_folder(spark: SparkSession, purpose: str, sources: Iterable[str], target: str | None = None) -> str:
+    """The path for what is derived from some tables as they now are, in `target` or else the checkpoint folder.
+
+    It is named after their files. Later jobs find it again, and none finds it once any of the tables has changed.
+    """
+    tables = [StoredTable(spark, source) for source in sources]
+    versions = [(table.folder.uri(), sorted(table.files().items())) for table in tables]
+    return f"{target or _shared_folder(spark)}/{purpose}_{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -109,9 +159,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="waitmark-"))
         shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    log.log(logging.DEBUG if purpose == "scratch" else logging.INFO, "Writing %s to %s", purpose, folder)
-    return folder
+    return shared.rstrip("/")
 
 
 def materialize(rows: DataFrame, **layout) -> DataFrame:
@@ -182,15 +230,86 @@ def scratch_scope() -> Iterator[ScratchScope]:
             location.discard()
 
 
+class StoredTable:
+    """A Parquet table, and the files that make up its current version.
+
+    A table starts as a plain folder. From its first change on, the folder also holds a numbered list of files per
+    version, in the form that Spark's own file sink writes. Every Spark reader, by path or by catalog name, takes the
+    newest list in place of the folder's contents. So one rename switches versions, and an open read keeps its files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.folder = Location(spark, path)
+        self._lists = self.folder / FILE_LISTS
+
+    def versions(self) -> dict[int, int]:
+        """When each listed version was published, oldest first."""
+        lists = self._lists.data_files().items()
+        return dict(sorted((int(name.removesuffix(".compact")), stamp.modified) for name, stamp in lists))
+
+    def files(self, version: int | None = None) -> dict[str, FileStamp]:
+        """The files of a version, by default the current one."""
+        if version is None and (version := max(self.versions(), default=None)) is None:
+            return self.folder.data_files()
+        entries = map(json.loads, (self._lists / f"{version}.compact").read().splitlines()[1:])
+        return {entry["name"]: FileStamp(entry["size"], entry["modificationTime"]) for entry in entries}
+
+    def is_divided_by(self, column: str | None) -> bool:
+        return any(name.startswith(f"{column}=") for name in self.files())
+
+    def read(self, schema: StructType | str, names: Iterable[str]) -> DataFrame:
+        """The rows of some of the files."""
+        base = self.folder.absolute()
+        return self._spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
+
+    def publish(self, files: Mapping[str, FileStamp]) -> None:
+        """Make these files, which lie in the folder already, the current version, unless the newest list says so."""
+        base, latest = self.folder.uri(), max(self.versions(), default=-1)
+        fixed = {"isDir": False, "blockReplication": 1, "blockSize": 0, "action": "add"}
+        entries = (
+            {"name": name, "path": f"{base}/{quote(name, '/=')}", "size": size, "modificationTime": modified} | fixed
+            for name, (size, modified) in sorted(files.items())
+        )
+        content = "\n".join(["v1", *map(json.dumps, entries)]).encode()
+        if latest >= 0 and content == (self._lists / f"{latest}.compact").read():
+            return
+        draft, name = self.folder / f"_draft-{uuid.uuid4().hex}", f"{latest + 1}.compact"
+        (draft / name).create_file(content)
+        draft.mark_as_scratch()
+        # A folder of lists without any would make the table look empty, so the first list brings its folder along.
+        source, destination = (draft / name, self._lists / name) if self._lists.exists() else (draft, self._lists)
+        source.move_to(destination)
+        draft.discard()
+        _own_files.add((self._lists / name).absolute())
+
+    def retire(self, grace_seconds: float, retired: Location) -> None:
+        """Clear out what was replaced that long ago. This run's own files are removed, and others go to `retired`."""
+        versions, deadline = self.versions(), (time.time() - grace_seconds) * 1000
+        for version, successor in pairwise(versions):
+            if versions[successor] > deadline:
+                return
+            leaving = sorted(self.files(version).keys() - self.files(successor).keys())
+            # Spark concludes from the last two lists that each is complete, so two always stay.
+            leaving += [f"{FILE_LISTS}/{version}.compact"] if successor < max(versions) else []
+            for name in leaving:
+                if (file := self.folder / name).absolute() in _own_files:
+                    _own_files.remove(file.absolute())
+                    file.mark_as_scratch()
+                    file.discard()
+                elif file.exists():
+                    file.move_to(retired / name)
+
+
 class Change:
     """A block of writes to the Parquet tables of one folder that take effect together or not at all.
 
-    Spark's overwrite empties a table before the new rows exist, and commits one table at a time. Here
-    the job writes drafts while the tables stay readable. One rename commits all drafts when the block
-    ends, and they are then moved into place. If the job is killed during those moves, the next change
-    to the folder completes them first. One job at a time may change a folder.
+    Spark's overwrite empties a table before the new rows exist. Here the job writes drafts, and one rename commits
+    them all when the block ends. Each table then switches to its new version in turn, so a reader finds every table
+    whole at any moment, even if the job is killed. The next change to the folder completes such a commit first. One
+    job at a time may change a folder.
 
-    Replaced files are kept under `_retired`, unless this same run wrote them. The session's catalog
+    Replaced files are cleared out by a later change, once open reads have had time to end. The session's catalog
     tables of the same names are refreshed, so the views over them show the change at once.
     """
 
@@ -199,45 +318,106 @@ class Change:
         self._spark = spark
         self._root = Location(spark, folder)
         self._drafts = self._root / f"_draft-{uuid.uuid4().hex}"
-        self._plan: dict[str, list[str] | None] = {}
+        self._committed = self._root / "_committed"
+        self._retired = self._root / f"_retired/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+        self._replacing: dict[str, list[str] | None] = {}
+
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self._spark, f"{self.folder}/{name}")
 
     def draft(self, table: str, replacing: Sequence[str] | None = None) -> str:
-        """Where to write rows for a table. They replace the named files or subfolders of it, by default all."""
-        self._plan[table] = None if replacing is None else list(replacing)
+        """Where to write rows for a table. They replace the named files of it, by default all."""
+        self._replacing[table] = None if replacing is None else list(replacing)
+        # Listing a plain table now leaves its readers time to finish looking at the folder before files are added.
+        if (stored := self.table(table)).folder.exists() and not stored.folder.is_file() and not stored.versions():
+            stored.publish(stored.files())
         return (self._drafts / f"new/{table}").absolute()
 
+    def provide(self, table: str) -> None:
+        """Have a table start empty if it is absent, and become a folder if it is a single file."""
+        if not (live := self._root / table).exists() or live.is_file():
+            Location(self._spark, self.draft(table, replacing=[])).create_folder()
+
+    def drafted_bytes(self, table: str) -> int:
+        return sum(stamp.size for stamp in (self._drafts / f"new/{table}").data_files().values())
+
+    def listed_tables(self) -> list[str]:
+        """The folder's tables, quarantines included, that have lists of files."""
+        lists = (name for tables in ("*", "quarantine/*") for name in self._root.matches(f"{tables}/{FILE_LISTS}"))
+        # A folder that a stream writes to, such as a queue, also has batches without a suffix. It is not ours.
+        return [name.rpartition("/")[0] for name in lists if not self._root.has_child(f"{name}/*[0-9]")]
+
+    def make_plain(self, table: str) -> None:
+        """Clear out a table's earlier versions and then its lists. Nothing may be reading it."""
+        self.table(table).retire(0, self._retired / table)
+        (self._root / f"{table}/{FILE_LISTS}").move_to(self._retired / f"{table}/last_lists")
+
     def __enter__(self) -> Change:
-        finish_change(self._root)
+        # A list names files by their full paths, so it is renewed here if the folder has been moved or copied.
+        for stored in map(self.table, self.listed_tables()):
+            stored.publish(stored.files())
+        if self._committed.exists():
+            self._switch_tables()
+            self._committed.move_to(self._retired / "commit")
         self._drafts.create_folder()
         self._drafts.mark_as_scratch()
         return self
 
     def __exit__(self, error_type, *_) -> None:
         try:
-            if error_type is None and self._plan:
+            if error_type is None and self._replacing:
                 self.commit()
         finally:
             self._drafts.discard()
 
     def commit(self) -> None:
-        root = self._root.absolute()
-        _own_files.update(root + name for name in (self._drafts / "new").files())
-        (self._drafts / "plan.json").create_file(json.dumps(self._plan).encode())
-        committed = self._root / "_committed"
-        self._drafts.move_to(committed)
-        try:
-            _move_into_place(self._root, committed)
-            if (replaced := {root + name for name in (committed / "old").files()}) <= _own_files:
-                _own_files.difference_update(replaced)
-                committed.move_to(self._drafts)
-        finally:
-            finish_change(self._root)
-        self._refresh_catalog()
-
-    def _refresh_catalog(self) -> None:
+        root, plan = self._root.absolute(), {}
+        for table, replaced in self._replacing.items():
+            arriving = (self._drafts / f"new/{table}").data_files()
+            _own_files.update(f"{root}/{table}/{name}" for name in arriving)
+            plan[table] = {"arriving": arriving, "replaced": replaced}
+        (self._drafts / "plan.json").create_file(json.dumps(plan).encode())
+        self._drafts.move_to(self._committed)
+        self._switch_tables()
+        self._committed.move_to(self._drafts)
+        grace_seconds = float(self._spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
+        for table in plan:
+            self.table(table).retire(grace_seconds, self._retired / table)
+
+    def _switch_tables(self) -> None:
+        """Carry out the committed plan, by name and so with dimensions before facts."""
+        plan = json.loads((self._committed / "plan.json").read())
+        for table, files in sorted(plan.items()):
+            self._switch(table, **files)
+        self._refresh_catalog(plan)
+
+    def _switch(self, table: str, arriving: dict[str, FileStamp], replaced: list[str] | None) -> None:
+        """Every step looks at what is there first, so this can be started again after a stop at any point."""
+        stored, new, wrapper = self.table(table), self._committed / f"new/{table}", self._committed / f"old/{table}"
+        # No file system turns a file into a folder in one step. A table is absent between these two, and never again.
+        if stored.folder.is_file():
+            stored.folder.move_to(wrapper / FIRST_FILE)
+        if wrapper.exists():
+            wrapper.move_to(stored.folder)
+        if not stored.folder.exists():
+            new.move_to(stored.folder)
+        if not new.exists():
+            return
+
+        def bring_in(name: str) -> None:
+            if (new / name).exists():
+                (new / name).move_to(stored.folder / name)
+
+        stored.publish(current := stored.files())
+        with ThreadPoolExecutor(MOVING_THREADS) as pool:
+            list(pool.map(bring_in, arriving))
+        leaving = current if replaced is None else {name or FIRST_FILE for name in replaced}
+        stored.publish({name: stamp for name, stamp in current.items() if name not in leaving} | arriving)
+
+    def _refresh_catalog(self, tables: Iterable[str]) -> None:
         """A session remembers the files of a catalog table, and the catalog the folders of a divided one."""
         spark, folder = self._spark, urlparse(self._root.absolute()).path
-        names = [name for table in self._plan if (name := table.removesuffix(".parquet")).isidentifier()]
+        names = [name for table in tables if (name := table.removesuffix(".parquet")).isidentifier()]
         for (namespace,), name in product(spark.sql("SHOW NAMESPACES").collect(), names):
             if not spark.catalog.tableExists(table := f"{namespace}.{name}"):
                 continue
@@ -247,42 +427,3 @@ class Change:
                 is_here = urlparse(details.get("Location", "")).path.startswith(f"{folder}/")
                 if is_here and "# Partition Information" in details:
                     spark.catalog.recoverPartitions(table)
-
-
-def finish_change(folder: Location) -> None:
-    """Complete the folder's committed change, if there is one, and retire the files that it replaced."""
-    committed = folder / "_committed"
-    if committed.exists():
-        _move_into_place(folder, committed)
-        committed.move_to(folder / f"_retired/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}")
-
-
-def _move_into_place(folder: Location, committed: Location) -> None:
-    """Every step looks at what is there first, so this can be started again after a stop at any point."""
-    for table, replaced in json.loads((committed / "plan.json").read()).items():
-        live = folder / table
-        new, old, aside = (committed / f"{stage}/{table}" for stage in ("new", "old", "aside"))
-        if replaced is None:
-            if new.exists() and live.exists():
-                live.move_to(old)
-            _move_contents(new, live)
-            continue
-
-        # A table that loses files is set aside meanwhile, so that no reader sees it half changed.
-        leaving = [name for name in replaced if not (old / name).exists()]
-        if live.is_file():
-            live.move_to(aside / table)
-        elif leaving and live.exists():
-            live.move_to(aside)
-        for name in leaving:
-            (aside / name).move_to(old / name)
-        _move_contents(new, aside if aside.exists() else live)
-        _move_contents(aside, live)
-
-
-def _move_contents(source: Location, destination: Location) -> None:
-    if destination.exists():
-        for name in source.children():
-            _move_contents(source / name, destination / name)
-    elif source.exists():
-        source.move_to(destination)

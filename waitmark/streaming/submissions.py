@@ -20,13 +20,13 @@ from waitmark.ingest.submissions import (
     SUBMISSION_SCHEMA,
     arrival_order,
     draft_records,
-    merge_into,
     prepare_target,
     version_order,
 )
 from waitmark.ingest.validation import validate_submissions
 from waitmark.operators.skew import broadcast_if_small, narrow_to, skew_join
 from waitmark.schema import HOSPITALS, PERIODS, WAITS
+from waitmark.sources.merging import merge_into
 from waitmark.sources.storage import Change, Location, materialize, new_folder, scratch_scope
 
 MICRO_BATCH_BYTES = 4 * 1024**3
@@ -245,7 +245,7 @@ def follow_queue(
     """
     with Change(spark, target) as start:
         for table in tables:
-            Location(spark, start.draft(f"{table}.parquet", replacing=[])).create_folder()
+            start.provide(f"{table}.parquet")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with Change(spark, target) as change, scratch_scope():
