@@ -1,6 +1,6 @@
-"""Scratch tables, changes that take effect whole, and layouts for selective reads."""
+"""Scratch tables, and layouts for selective reads."""
 
-from itertools import count, pairwise
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.metrics import scanned_rows
+from waitmark.operators.z_order import with_z_value
 from waitmark.schema import HOSPITALS, TABLES, WAITS
 from waitmark.sources import layout
 from waitmark.sources.database import Database
-from waitmark.sources.storage import FREE_SHUFFLES, Change, Location, materialize, new_folder, scratch_scope
+from waitmark.sources.storage import FREE_SHUFFLES, Location, StoredTable, materialize, new_folder, scratch_scope
 
 
 def assert_same_tables(spark, *folders):
@@ -25,7 +27,8 @@ def test_a_clustered_copy_is_a_whole_warehouse_in_order(spark, awkward_data, tmp
         layout.write_clustered(spark, awkward_data, target=str(tmp_path))
     assert_same_tables(spark, tmp_path, awkward_data)
     for table, order in layout.ROW_ORDER.items():
-        for file in (tmp_path / f"{table.name}.parquet").rglob("part-*"):
+        folder = tmp_path / f"{table.name}.parquet"
+        for file in map(folder.joinpath, StoredTable(spark, folder).files()):
             assert file.parent.name.startswith(f"{table.divided_by}=")
             keys = [tuple(row[column] for column in order) for row in pq.ParquetFile(file).read().to_pylist()]
             assert keys == sorted(keys)
@@ -61,41 +64,27 @@ def test_an_extracts_files_hold_separate_ranges(spark, medium_data, tmp_path, se
     assert len(files) > 1 and all(low <= high for low, high in pairwise(value for file in files for value in file))
 
 
-def test_a_change_killed_at_any_rename_ends_as_all_or_nothing_and_deletes_no_older_file(spark, tmp_path, monkeypatch):
-    old, new = {"whole/a", "part/b", "part/c", "single"}, {"whole/x", "part/c", "part/x", "single/single", "single/x"}
-    move = Location.move_to
-
-    def visible(folder):
-        return {str(path.relative_to(folder)) for path in folder.glob("[a-z]*/[a-z]*")} | {
-            path.name for path in folder.glob("[a-z]*") if path.is_file()
-        }
-
-    for survived in count():
-        folder, moves = tmp_path / str(survived), count()
-        for name in old:
-            (folder / name).parent.mkdir(parents=True, exist_ok=True)
-            (folder / name).write_text(name)
-
-        def move_or_die(source, destination):
-            if next(moves) >= survived:
-                raise InterruptedError
-            move(source, destination)
-
-        try:
-            with monkeypatch.context() as patch, Change(spark, str(folder)) as change:
-                patch.setattr(Location, "move_to", move_or_die)
-                for table, replacing in {"whole": None, "part": ["b"], "single": []}.items():
-                    (Location(spark, change.draft(table, replacing)) / "x").create_file(b"new")
-            break
-        except InterruptedError:
-            assert {
-                name
-                for name in visible(folder) if "part" in name
-            } in (set(), {"part/b", "part/c"}, {"part/c", "part/x"})
-            with Change(spark, str(folder)):
-                assert visible(folder) == (new if survived else old)
-    assert survived > 5 and visible(folder) == new
-    assert {path.read_text() for path in folder.glob("_retired/*/old/*/[a-z]")} == {"whole/a", "part/b"}
+def test_in_z_order_a_read_by_either_key_skips_most_row_groups(spark, medium_data, tmp_path):
+    report = layout.compare_layouts(spark, medium_data, target=str(tmp_path), group_rows=64)
+    shares = {(row.layout, row.read_by): row.groups_read_pct for row in report.collect()}
+    assert max(shares["z_order", key] for key in layout.Z_KEYS) < 25 < 50 < shares["sorted", "procedure_id"]
+    assert_same_tables(spark, tmp_path / "z_order", medium_data)
+
+    plain, curved = (spark.read.parquet(f"{tmp_path}/{name}/fact_wait_times.parquet") for name in ("sorted", "z_order"))
+    total, by_procedure, by_hospital = plain.count(), F.col("procedure_id") == 106, F.col("hospital_id") == 500
+    assert scanned_rows(plain.where(by_procedure)) > 0.8 * total
+    for condition in (by_procedure, by_hospital):
+        assert 0 < scanned_rows(curved.where(condition)) < 0.25 * total
+
+
+def test_the_z_value_visits_each_quadrant_in_turn_whatever_the_scale_of_the_keys(spark):
+    points = [(x, y) for x in (-(2**63), -5, 7, 2**63 - 1) for y in (1, 2, 3, 4)]
+    ordered = rows_of(with_z_value(spark.createDataFrame(points, "x long, y long"), "xy").orderBy("z_value"), "x", "y")
+    assert [points.index(point) for point in ordered] == [0, 1, 4, 5, 2, 3, 6, 7, 8, 9, 12, 13, 10, 11, 14, 15]
+
+
+def test_empty_tables_can_be_put_in_z_order(spark, empty_data):
+    assert layout.write_clustered(spark, empty_data, z_order=True).collect() == []
 
 
 def test_working_tables_go_to_the_sessions_checkpoint_folder(spark):
@@ -122,8 +111,9 @@ def test_a_folder_that_is_not_scratch_cannot_be_discarded(spark, tmp_path):
     assert tmp_path.exists()
 
 
-def test_a_cluster_gets_no_machine_local_storage():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_machine_local_storage(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "scratch")

@@ -3,6 +3,8 @@
 Parquet has no indexes. Their work is done by folders that a reader can leave out, and by sorting,
 which gives each row group a narrow range of values. Every order ends in a unique column, so even the
 rows of one huge hospital split into even files.
+
+A sort narrows only its leading column. The optional Z-order narrows several at once, each somewhat less.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitmark.operators.key_filters import GROUP_ROWS
 from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.operators.z_order import with_z_value
 from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, TABLES, WAITS, Table
 from waitmark.sources.storage import Change, new_folder
 
@@ -24,21 +28,38 @@ ROW_ORDER = {
     HOSPITALS: ("hospital_type", "hospital_id"),
 }
 
+# The columns of the wait facts that the Z-order serves.
+Z_KEYS = ("hospital_id", "procedure_id")
+
 
-def write_clustered(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
+def write_clustered(
+    spark: SparkSession,
+    warehouse: str,
+    *,
+    target: str | None = None,
+    z_order: bool = False,
+    group_rows: int = GROUP_ROWS,
+) -> DataFrame:
     """Store the facts divided by period and the hospitals by province, and describe each stored division.
 
     The two code lists are copied along, so that the target is a warehouse of its own. It may be the warehouse
     itself. A folder name cannot be empty, so other jobs read an empty province code there as null.
+
+    A period's waits lie in order of hospital and procedure, which does nothing for a read by procedure. With
+    `z_order` a read by either skips most row groups. A row group holds `group_rows` rows.
     """
     target = target or new_folder(spark, "clustered")
 
     def rewrite(table: Table) -> None:
         rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet")
         if table.divided_by:
-            order = (table.divided_by, *ROW_ORDER[table])
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.parquet(change.draft(f"{table.name}.parquet"), partitionBy=table.divided_by)
+            order = [table.divided_by, *ROW_ORDER[table]]
+            if z_order and table is WAITS:
+                rows = with_z_value(rows, Z_KEYS)
+                order.insert(1, "z_value")
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("z_value")
+        writer = rows.write.option("parquet.block.row.count.limit", group_rows)
+        writer.parquet(change.draft(f"{table.name}.parquet"), partitionBy=table.divided_by)
 
     def describe(table: Table) -> DataFrame:
         division = F.coalesce(F.col(table.divided_by).cast("string"), F.lit(""))
@@ -59,6 +80,50 @@ def write_clustered(spark: SparkSession, warehouse: str, *, target: str | None =
     return reduce(DataFrame.union, map(describe, ROW_ORDER))
 
 
+def compare_layouts(
+    spark: SparkSession, warehouse: str, *, target: str | None = None, group_rows: int | None = None
+) -> DataFrame:
+    """Store the clustered warehouse `sorted` and in `z_order`, and show what a read by one key must open in each.
+
+    `groups_read_pct` is the share of the wait facts' row groups that hold a value of the key, averaged over its
+    values. Parquet rules out the others by their ranges and dictionaries. By default a small table gets small row
+    groups, so that it has some hundreds.
+    """
+    target = target or new_folder(spark, "layouts")
+    records = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet").count()
+    group_rows = group_rows or min(max(records // 512, 64), GROUP_ROWS)
+
+    def measure(layout: str) -> DataFrame:
+        folder = f"{target}/{layout}"
+        write_clustered(spark, warehouse, target=folder, z_order=layout == "z_order", group_rows=group_rows)
+        group = F.struct("_metadata.file_path", F.floor(F.col("_metadata.row_index") / group_rows))
+        groups, values = F.count_distinct("group"), F.count_distinct("value")
+        return (
+            spark.read.schema(WAITS.schema)
+            .parquet(f"{folder}/fact_wait_times.parquet")
+            .select(group.alias("group"), *Z_KEYS)
+            .unpivot("group", list(Z_KEYS), "read_by", "value")
+            .distinct()
+            .groupBy(F.lit(layout).alias("layout"), "read_by")
+            .agg(groups.alias("row_groups"), F.round(100 * F.count("*") / groups / values, 1).alias("groups_read_pct"))
+        )
+
+    return measure("sorted").union(measure("z_order"))
+
+
+def make_plain(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Leave each changed table as a plain folder of its current files, and list those tables. Stop all readers first.
+
+    Do this before the warehouse is moved or copied, or is used by anything other than Spark and these jobs.
+    Replaced files go to `_retired`.
+    """
+    with Change(spark, warehouse) as change:
+        for table in (tables := change.listed_tables()):
+            change.make_plain(table)
+    sizes = [(table.removesuffix(".parquet"), len(change.table(table).files())) for table in tables]
+    return spark.createDataFrame(sizes, "table_name string, file_count int")
+
+
 def covid_subset(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
     """Store and return the records of the pandemic years, sorted for reading a range of waits."""
     waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
