@@ -6,12 +6,14 @@ from pyspark.errors import ParseException
 from tests import by_hand
 from tests.builders import frame, hospital, wait
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
+from tests.metrics import scanned_rows
 from waitmark.reporting import views
 from waitmark.reporting.catalog import (
     adhoc_sql,
     create_namespace,
     create_star_schema,
     publish_bi_views,
+    publish_table_functions,
     warehouse_catalog,
 )
 from waitmark.schema import HOSPITALS, PERIODS, TABLES, WAITS
@@ -101,3 +103,43 @@ def test_own_sql_can_list_and_describe_the_tables(spark, awkward_data):
     assert {row.tableName for row in listed} >= {*views.VIEWS, *(table.name for table in TABLES)}
     described = adhoc_sql(spark, awkward_data, query="DESCRIBE dim_periods").collect()
     assert [row.col_name for row in described] == PERIODS.columns
+
+
+@pytest.mark.parametrize(
+    ("arguments", "condition"),
+    [
+        ("", "true"),
+        ("category => :category", "category = 'Cardiac'"),
+        ("province_code => 'QC', fiscal_year => 2020", "province_code = 'QC' AND fiscal_year = 2020"),
+        ("fiscal_year => 1900", "false"),
+    ],
+)
+def test_table_functions_take_their_filters_by_name(spark, small_data, arguments, condition):
+    figures = """sum(patient_count)::BIGINT AS total_patients, round(avg(p90_wait_days * 10)) / 10 AS avg_p90_wait_days,
+                 round(avg(pct_within_benchmark * 10)) / 10 AS avg_benchmark_pct"""
+    counted = "count(DISTINCT hospital_id) AS reporting_hospitals"
+    for function, groups in {
+        "province_comparison": f"province_code, {counted}",
+        "procedure_comparison": f"procedure_id, name AS procedure_name, benchmark_90_days, urban_rural, {counted}",
+        "hospital_comparison": "hospital_id, hospital_name, province_code, urban_rural",
+    }.items():
+        query = f"SELECT * FROM {function}({arguments})"
+        expected = f"""SELECT {groups}, {figures} FROM fact_wait_times JOIN dim_hospitals USING (hospital_id)
+                       JOIN dim_procedures USING (procedure_id) JOIN dim_periods USING (period_id)
+                       WHERE {condition} GROUP BY ALL"""
+        answer = adhoc_sql(spark, small_data, query=query, parameters={"category": "Cardiac"})
+        assert_matches_sql(answer, expected, small_data)
+
+
+def test_the_arguments_of_a_published_function_reach_the_scans(spark, small_data, tmp_path):
+    write_clustered(spark, small_data, target=str(tmp_path))
+    publish_table_functions(spark, str(tmp_path), namespace="filtered")
+    client = spark.newSession()
+    client.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    client.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    client.sql("USE filtered")
+    chosen = client.sql("SELECT * FROM province_comparison(fiscal_year => 2020, category => 'Cardiac')")
+    in_year = "SELECT count(*) FROM fact_wait_times JOIN dim_periods USING (period_id) WHERE fiscal_year = 2020"
+    assert [(scanned_rows(chosen, "fact_wait_times"),)] == duck(small_data).sql(in_year).fetchall()
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(fiscal_year,2020)" in plan and "EqualTo(category,Cardiac)" in plan and "NestedLoop" not in plan

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StringType
 
+from waitmark.reporting.table_functions import FUNCTIONS, function_definition
 from waitmark.reporting.views import VIEWS
 from waitmark.schema import TABLES, Field, Table
-from waitmark.sources.storage import Location
+from waitmark.sources.storage import Location, StoredTable
 
 TYPE_FAMILIES = {IntegralType: "integer", FractionalType: "fractional", StringType: "text", BooleanType: "boolean"}
 
@@ -49,16 +50,54 @@ def publish_bi_views(spark: SparkSession, warehouse: str, *, namespace: str = "w
     return reduce(DataFrame.union, counts)
 
 
-def warehouse_catalog(spark: SparkSession, warehouse: str, *, namespace: str | None = None) -> DataFrame:
-    """Every column of every table and view in the warehouse's namespace, with its type, comment and row count.
+def publish_table_functions(
+    spark: SparkSession,
+    warehouse: str,
+    *,
+    namespace: str | None = None,
+    fiscal_year: int = 2020,
+    category: str = "Cardiac",
+) -> DataFrame:
+    """Publish the table functions in the warehouse's namespace, and try each by name with and without filters.
 
-    Warehouse tables and reporting views that are absent are created first. By default the namespace is
-    named after a hash of the folder's path, so that each warehouse has its own.
+    Warehouse tables that are absent are named first. The default namespace is that of `warehouse_catalog`. Spark
+    takes no qualified name for a table function, so a client must `USE` the namespace.
     """
+    namespace = _name_tables(spark, warehouse, namespace)
+    tables = {table.name: f"{namespace}.{table.name}" for table in TABLES}
+    choices = {"nothing": "", "year and category": f"category => {quoted(category)}, fiscal_year => {fiscal_year:d}"}
+    trials, client = [], spark.newSession()
+    client.catalog.setCurrentDatabase(namespace)
+    for name in FUNCTIONS:
+        spark.sql(f"CREATE OR REPLACE FUNCTION {namespace}.{name}{function_definition(name).format(**tables)}")
+        for filtered_by, arguments in choices.items():
+            trials.append(
+                client.sql(f"SELECT * FROM {name}({arguments})").select(
+                    F.lit(name).alias("function_name"),
+                    F.lit(filtered_by).alias("filtered_by"),
+                    F.count("*").alias("rows"),
+                    F.sum("total_patients").alias("total_patients"),
+                )
+            )
+    return reduce(DataFrame.union, trials)
+
+
+def _name_tables(spark: SparkSession, warehouse: str, namespace: str | None) -> str:
+    """Create whatever a namespace lacks of the warehouse's tables, and return its name."""
     namespace = namespace or f"waitmark_{hashlib.sha256(Location(spark, warehouse).uri().encode()).hexdigest()[:12]}"
     create_namespace(spark, namespace)
     absent = [table for table in TABLES if not spark.catalog.tableExists(f"{namespace}.{table.name}")]
     create_star_schema(spark, namespace, warehouse, absent)
+    return namespace
+
+
+def warehouse_catalog(spark: SparkSession, warehouse: str, *, namespace: str | None = None) -> DataFrame:
+    """Every column of every table and view in the warehouse's namespace, with its type, comment and row count.
+
+    Warehouse tables and reporting views that are absent are created first. By default the namespace is
+    named after a hash of the folder's path, so that each warehouse has its own.
+    """
+    namespace = _name_tables(spark, warehouse, namespace)
     publish_views(spark, namespace, [view for view in VIEWS if not spark.catalog.tableExists(f"{namespace}.{view}")])
 
     listings = []
@@ -88,7 +127,7 @@ def adhoc_sql(
     query: str = URGENT_CARE_BY_GRADE,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Answer a query over the tables and views by name, binding `parameters` to its `:name` markers.
+    """Answer a query over the tables, views and table functions, binding `parameters` to its `:name` markers.
 
     `SHOW` and `DESCRIBE` are answered too. Any statement that could change something is refused.
     """
@@ -98,6 +137,8 @@ def adhoc_sql(
     names = {table.name: table.name for table in TABLES}
     for view, definition in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {definition.format(**names)}")
+    for name in (name for name in FUNCTIONS if name in query.lower() or DISCOVERY.match(query)):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{function_definition(name).format(**names)}")
 
     if not DISCOVERY.match(query):
         # After these words Spark's parser accepts a query and nothing else, and it runs nothing.
@@ -107,7 +148,7 @@ def adhoc_sql(
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> str:
     """Create the namespace if it is absent. Returns `location`, or else the namespace's own folder."""
-    at = f"LOCATION {_quoted(Location(spark, location).absolute())}" if location else ""
+    at = f"LOCATION {quoted(Location(spark, location).absolute())}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {at}")
     return location or spark.catalog.getDatabase(namespace).locationUri
 
@@ -115,33 +156,37 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
 def create_star_schema(spark: SparkSession, namespace: str, folder: str, tables: Sequence[Table] = TABLES) -> None:
     """Drop and recreate typed tables, with defaults and comments, over the folder's files.
 
-    The tables are external, so this touches no data. A managed table in the way is an error,
-    because dropping it would delete its files.
+    The tables are external, so this touches no data.
     """
 
     def definition(field: Field) -> str:
-        value = _quoted(field.default) if isinstance(field.default, str) else field.default
+        value = quoted(field.default) if isinstance(field.default, str) else field.default
         default = "" if value is None else f" DEFAULT {value}"
-        return f"{field.name} {field.kind.stored_type}{default} COMMENT {_quoted(field.comment)}"
+        return f"{field.name} {field.kind.stored_type}{default} COMMENT {quoted(field.comment)}"
 
     names = {table: f"{namespace}.{table.name}" for table in tables}
-    existing = [name for name in names.values() if spark.catalog.tableExists(name)]
-    if managed := [name for name in existing if spark.catalog.getTable(name).tableType == "MANAGED"]:
-        raise ValueError(f"Refusing to drop managed tables: {', '.join(managed)}")
-    for name in reversed(existing):
-        spark.sql(f"DROP TABLE {name}")
+    drop_external(spark, list(names.values()))
     for table, name in names.items():
-        location = Location(spark, f"{folder}/{table.name}.parquet")
-        divided = table.divided_by and location.has_child(f"{table.divided_by}=*")
+        stored = StoredTable(spark, f"{folder}/{table.name}.parquet")
+        location, divided = stored.folder, stored.is_divided_by(table.divided_by)
         spark.sql(
             f"CREATE TABLE {name} ({', '.join(map(definition, table.fields))}) USING parquet "
             + (f"PARTITIONED BY ({table.divided_by}) " if divided else "")
-            + f"COMMENT {_quoted(table.comment)} LOCATION {_quoted(location.absolute())}"
+            + f"COMMENT {quoted(table.comment)} LOCATION {quoted(location.absolute())}"
         )
         if divided:
             spark.catalog.recoverPartitions(name)
 
 
+def drop_external(spark: SparkSession, names: Sequence[str]) -> None:
+    """Forget those of the tables that exist. A managed one is an error, because dropping it would delete its files."""
+    existing = [name for name in names if spark.catalog.tableExists(name)]
+    if managed := [name for name in existing if spark.catalog.getTable(name).tableType == "MANAGED"]:
+        raise ValueError(f"Refusing to drop managed tables: {', '.join(managed)}")
+    for name in reversed(existing):
+        spark.sql(f"DROP TABLE {name}")
+
+
 def publish_views(spark: SparkSession, namespace: str, views: Sequence[str] = tuple(VIEWS)) -> None:
     """Create or replace reporting views over the namespace's warehouse tables."""
     tables = {table.name: f"{namespace}.{table.name}" for table in TABLES}
@@ -149,5 +194,6 @@ def publish_views(spark: SparkSession, namespace: str, views: Sequence[str] = tu
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS {VIEWS[view].format(**tables)}")
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """A text as a literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
