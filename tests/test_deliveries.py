@@ -1,5 +1,7 @@
 """Applying submitted records in batches: repeats change nothing, and a stop leaves nothing half done."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tests.awkward import write_rows, write_tables
 from tests.builders import frame, hospital, submission, wait
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from waitmark.ingest import submissions
+from waitmark.ingest.deliveries import apply_deliveries_live, apply_delivery
 from waitmark.ingest.submissions import insert_ignore_conflicts, refresh_summary_incremental, upsert_wait_corrections
 from waitmark.plans.end_to_end import submissions_to_views
 from waitmark.reporting import views
@@ -15,6 +18,7 @@ from waitmark.reporting.catalog import publish_bi_views
 from waitmark.reporting.dashboard import national_kpis
 from waitmark.schema import TABLES, WAITS
 from waitmark.sources.layout import write_clustered
+from waitmark.sources.storage import StoredTable
 from waitmark.specification import expected_sql
 from waitmark.streaming.submissions import stream_load_submissions
 
@@ -63,11 +67,12 @@ def test_a_correction_rewrites_only_the_file_that_holds_its_record(spark, wareho
     write_clustered(spark, warehouse_of([wait(year=year, p90=1) for year in (2014, 2015, 2016)]), target=folder)
     publish_bi_views(spark, folder, namespace="divided")
     assert spark.table("divided.vw_province_year_summary").count() == 3
-    before = set(tmp_path.glob("*/fact_wait_times.parquet/*/part-*"))
+    facts = StoredTable(spark, f"{folder}/fact_wait_times.parquet")
+    before = set(map(Path, facts.files()))
 
     submissions.prepare_target(spark, folder, folder)
     submissions.merge_submissions(frame(spark, "wait_submissions", [submission(1, 2, year=2020, p90=9)]), folder)
-    after = set(tmp_path.glob("*/fact_wait_times.parquet/*/part-*"))
+    after = set(map(Path, facts.files()))
     assert [file.parent.name for file in (*before - after, *after - before)] == ["period_id=2015", "period_id=2020"]
     summary = spark.table("divided.vw_province_year_summary")
     assert sorted(rows_of(summary, "fiscal_year", "avg_p90_wait_days")) == [(2014, 1.0), (2016, 1.0), (2020, 9.0)]
@@ -120,3 +125,30 @@ def test_the_summary_resumes_with_the_next_month(spark, awkward_data, queue_of,
     for _ in range(2):
         summary = refresh_summary_incremental(spark, awkward_data, target=str(tmp_path))
         assert_matches_sql(summary, expected_sql(refresh_summary_incremental), awkward_data)
+
+
+def test_deliveries_resume_after_a_stop_on_either_side_of_a_commit(spark, awkward_data, tmp_path, stop_at_commit):
+    # The commits are the copy, and then each month's records followed by their measurement.
+    with stop_at_commit(2, after=True):
+        apply_deliveries_live(spark, awkward_data, target=str(tmp_path))
+    with stop_at_commit(2):
+        apply_deliveries_live(spark, awkward_data, target=str(tmp_path))
+    log = apply_deliveries_live(spark, awkward_data, target=str(tmp_path)).drop("reader_records", "reader_patients")
+    logged = f"SELECT * EXCLUDE (reader_records, reader_patients) FROM ({expected_sql(apply_deliveries_live)})"
+    assert_matches_sql(log, logged, awkward_data)
+    merged = f"SELECT * EXCLUDE (submission_id, action) FROM ({expected_sql(upsert_wait_corrections)})"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/fact_wait_times.parquet"), merged, awkward_data)
+
+
+def test_single_deliveries_need_no_earlier_ones_and_count_once(spark, warehouse_of, tmp_path):
+    folder = warehouse_of([wait(patients=1), wait(patients=2)])
+
+    def deliver(name, *queue):
+        write_rows(path := tmp_path / f"{name}-{len(queue)}.parquet", "wait_submissions", list(queue))
+        line = apply_delivery(spark, folder, queue=str(path), name=name)
+        return rows_of(line, "records_inserted", "records_updated", "total_patients", "reader_patients")
+
+    correction, addition = submission(1, 1, day=9, patients=10), submission(2, 3, day=9, patients=100)
+    assert deliver("first", correction) == deliver("first", correction, correction) == [(0, 1, 12, 3)]
+    assert deliver("older", submission(3, 1, day=1, patients=50)) == [(0, 0, 12, 12)]
+    assert deliver("first", correction, addition) == [(1, 1, 112, 12)]

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.functions.cells import CELL, is_missing, omitted_cell, split_cells
-from waitmark.ingest.validation import convert_cells, line_faults, reason
-from waitmark.operators.skew import skew_join, spread
+from waitmark.ingest.submissions import prepare_target
+from waitmark.ingest.validation import check_references, convert_cells, line_faults, reason
+from waitmark.operators.skew import narrow_to, skew_join, spread
 from waitmark.schema import WAITS
+from waitmark.sources.merging import merge_into, merge_waits
 from waitmark.sources.storage import Change, Location, materialize, new_folder, scratch_scope
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, content string"
+LEDGER_SCHEMA = "file_id bigint, status string, rows_added bigint, rows_skipped bigint, patients_added bigint"
 BYTE_ORDER_MARK = "\ufeff"
 
 # A line break inside quotes ends no line.
@@ -40,39 +43,116 @@ def load_wait_files_atomic(spark: SparkSession, folder: str, *, target: str | No
     target = target or new_folder(spark, "staging")
     stored_verdicts = f"{target}/upload_verdicts.parquet"
 
-    bad_row_no = F.when(F.col("fault").isNotNull(), F.col("row_no"))
-    is_empty, is_sound = F.col("data_rows") == 0, F.col("reason").isNull()
-    objection = F.coalesce(
-        F.concat(F.lit("unknown column: "), "unknown_column"),
-        F.concat(F.lit("row "), "first_bad_row", F.lit(": "), "first_fault"),
-    )
     with Change(spark, target) as change, scratch_scope():
         if Location(spark, stored_verdicts).exists():
             files = files.join(spark.read.parquet(stored_verdicts), "file_id", "left_anti")
-        judged = parse_uploads(files).withColumn("fault", reason(line_faults(WAITS)))
-        lines = materialize(judged.select("file_id", "row_no", *WAITS.columns, "unknown_column", "fault"))
-
+        lines = materialize(_judged_lines(files))
         new_verdicts = change.draft("upload_verdicts.parquet", replacing=[])
-        (
-            lines.groupBy("file_id", "unknown_column")
-            .agg(
-                F.count("row_no").alias("data_rows"),
-                F.count(bad_row_no).alias("bad_rows"),
-                F.min(bad_row_no).alias("first_bad_row"),
-                F.min_by("fault", bad_row_no).alias("first_fault"),
-            )
-            .withColumn("reason", F.when(~is_empty, objection))
-            .withColumn("status", F.when(is_empty, "empty").when(is_sound, "committed").otherwise("refused"))
-            .withColumn("rows_staged", F.when(is_sound, F.col("data_rows")).otherwise(0))
-            .drop("unknown_column", "first_fault")
-            .write.parquet(new_verdicts)
-        )
+        rows_staged = F.when(F.col("reason").isNull(), F.col("data_rows")).otherwise(0)
+        _verdicts(lines).withColumn("rows_staged", rows_staged).write.parquet(new_verdicts)
+
         committed = spark.read.parquet(new_verdicts).where(F.col("status") == "committed").select("file_id")
         records = skew_join(lines.drop("unknown_column", "fault"), committed, "file_id", "left_semi", salt="row_no")
         records.write.parquet(change.draft("staged_waits.parquet", replacing=[]))
     return spark.read.parquet(stored_verdicts).drop("reason")
 
 
+def uploads_to_warehouse(
+    spark: SparkSession, warehouse: str, *, uploads: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Append uploads to the wait facts of `target`, each file whole or not at all, and return the ledger of files.
+
+    A new target starts as a copy of the warehouse. Name the warehouse itself to change it in place. A file is
+    `empty`, `refused` for a bad line or an unknown column, `orphaned` if a line refers to a hospital, procedure or
+    period that does not exist, or else `committed`.
+    """
+    files = spark.read.schema(UPLOAD_SCHEMA).parquet(uploads or f"{warehouse}/wait_files.parquet")
+    target = target or new_folder(spark, "warehouse")
+    prepare_target(spark, warehouse, target)
+    append_uploads(files, target)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/upload_ledger.parquet")
+
+
+def append_uploads(files: DataFrame, warehouse: str) -> None:
+    """Add the records of sound files to a prepared warehouse. A stored record wins, then the lowest file and line.
+
+    The facts, `upload_ledger` and `quarantine/wait_files`, which keeps the other files with the reason, change in one
+    commit. A file that is in the ledger is not looked at again.
+    """
+    spark, status = files.sparkSession, F.col("status")
+    with Change(spark, warehouse) as change, scratch_scope():
+        waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{warehouse}/upload_ledger.parquet")
+        unseen = spread(files).join(narrow_to(ledger, files, "file_id"), "file_id", "left_anti")
+        lines = materialize(_judged_lines(unseen))
+
+        orphans = (
+            check_references(lines, warehouse, salt="record_id")
+            .where(F.col("reason").isNotNull())
+            .groupBy("file_id")
+            .agg(_in_row(F.min("row_no"), F.min_by("reason", "row_no")).alias("orphan"))
+        )
+        is_orphaned = (status == "committed") & F.col("orphan").isNotNull()
+        verdicts = materialize(
+            _verdicts(lines)
+            .join(orphans, "file_id", "left")
+            .withColumn("status", F.when(is_orphaned, "orphaned").otherwise(status))
+            .select("file_id", "data_rows", status, F.coalesce("reason", "orphan").alias("reason"))
+        )
+
+        offered = skew_join(lines, verdicts.where(status == "committed"), "file_id", "left_semi", salt="row_no")
+        added = materialize(
+            offered.groupBy("record_id")
+            .agg(F.min_by(F.struct("file_id", *WAITS.columns), F.struct("file_id", "row_no")).alias("first"))
+            .join(narrow_to(waits, lines, "record_id"), "record_id", "left_anti")
+            .select("first.*")
+        )
+        by_file = added.groupBy("file_id").agg(F.count("*").alias("rows"), F.sum("patient_count").alias("patients"))
+        rows_added = F.zeroifnull("rows")
+        entries = verdicts.join(by_file, "file_id", "left").select(
+            "file_id",
+            status,
+            rows_added.alias("rows_added"),
+            F.when(status == "committed", F.col("data_rows") - rows_added).otherwise(0).alias("rows_skipped"),
+            F.zeroifnull("patients").alias("patients_added"),
+        )
+        turned_away = files.join(verdicts.where(F.col("reason").isNotNull()).drop("data_rows"), "file_id")
+        merge_waits(change, added)
+        merge_into(change, "upload_ledger.parquet", materialize(entries), "file_id")
+        merge_into(change, "quarantine/wait_files.parquet", materialize(turned_away), "file_id")
+
+
+def _judged_lines(files: DataFrame) -> DataFrame:
+    """The typed lines of the files, each with its `fault` if it breaks a rule on its own."""
+    fault = reason(line_faults(WAITS)).alias("fault")
+    return parse_uploads(files).select("file_id", "row_no", *WAITS.columns, "unknown_column", fault)
+
+
+def _verdicts(lines: DataFrame) -> DataFrame:
+    """Each file's counts of lines, its `status` by those lines alone, and the `reason` for a refusal."""
+    bad_row_no = F.when(F.col("fault").isNotNull(), F.col("row_no"))
+    is_empty, is_sound = F.col("data_rows") == 0, F.col("reason").isNull()
+    objection = F.coalesce(
+        F.concat(F.lit("unknown column: "), "unknown_column"), _in_row(F.col("first_bad_row"), F.col("first_fault"))
+    )
+    return (
+        lines.groupBy("file_id", "unknown_column")
+        .agg(
+            F.count("row_no").alias("data_rows"),
+            F.count(bad_row_no).alias("bad_rows"),
+            F.min(bad_row_no).alias("first_bad_row"),
+            F.min_by("fault", bad_row_no).alias("first_fault"),
+        )
+        .withColumn("reason", F.when(~is_empty, objection))
+        .withColumn("status", F.when(is_empty, "empty").when(is_sound, "committed").otherwise("refused"))
+        .drop("unknown_column", "first_fault")
+    )
+
+
+def _in_row(row_no: Column, fault: Column) -> Column:
+    return F.concat(F.lit("row "), row_no, F.lit(": "), fault)
+
+
 def parse_uploads(files: DataFrame) -> DataFrame:
     """One row of `convert_cells` per data line. A file without any has one row whose `row_no` is null."""
     content = F.col("content")

@@ -43,18 +43,24 @@ def validate_lines(lines: DataFrame, table: Table, parents: Mapping[Table, DataF
 
 def validate_submissions(submissions: DataFrame, warehouse: str) -> DataFrame:
     """Submitted wait records, which are typed already, with a `reason`. They refer to the warehouse's dimensions."""
-    spark = submissions.sparkSession
+    faults = {field.name: broken_rule(field, F.col(field.name)) for field in WAITS.fields}
+    return check_references(submissions, warehouse, faults, salt="submission_id")
+
+
+def check_references(
+    records: DataFrame, warehouse: str, faults: Mapping[str, Column] | None = None, *, salt: str
+) -> DataFrame:
+    """Wait records with a `reason`: the ids that the warehouse's dimensions lack, and any other `faults`."""
     parents = {
-        parent: spark.read.schema(parent.schema).parquet(f"{warehouse}/{parent.name}.parquet")
+        parent: records.sparkSession.read.schema(parent.schema).parquet(f"{warehouse}/{parent.name}.parquet")
         for parent in WAITS.parents
     }
-    faults = {field.name: broken_rule(field, F.col(field.name)) for field in WAITS.fields}
-    return _judge(submissions, faults, parents, salt="submission_id").select(*submissions.columns, "reason")
+    return _judge(records, dict(faults or {}), parents, salt).select(*records.columns, "reason")
 
 
 def _judge(rows: DataFrame, faults: dict[str, Column], parents: Mapping[Table, DataFrame], salt: str) -> DataFrame:
     for parent, known in parents.items():
         flag = f"{parent.id}_unknown"
         rows = flag_unknown(rows, known, parent.id, flag, salt=salt, grows=parent not in CODE_LISTS)
-        faults[parent.id] = F.when(F.col(flag), "unknown_reference").otherwise(faults[parent.id])
+        faults[parent.id] = F.when(F.col(flag), "unknown_reference").otherwise(faults.get(parent.id))
     return rows.withColumn("reason", reason(faults))
