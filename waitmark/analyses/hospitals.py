@@ -28,6 +28,7 @@ from waitmark.functions.measures import (
 from waitmark.operators.order_statistics import sorted_ranges, with_position
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.lookups import waits_near
 from waitmark.sources.storage import materialize
 
 # Letter grades, by the unrounded mean compliance that each needs.
@@ -203,15 +204,16 @@ def recent_long_waits(
     days: float = 100,
 ) -> DataFrame:
     """The mean of the recent waits above the given days for each hospital name, raw and rounded."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
     hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    chosen = hospitals.where(F.col("province_code").isin(list(provinces)))
     return (
-        waits.where(F.col("p90_wait_days") > Decimal(str(days)))
+        waits_near(chosen, warehouse)
+        .where(F.col("p90_wait_days") > Decimal(str(days)))
         .join(broadcast_if_small(periods.where(F.col("fiscal_year") >= since_year)), "period_id", "left_semi")
         .groupBy("hospital_id")
         .agg(*wait_totals())
-        .join(hospitals.where(F.col("province_code").isin(list(provinces))), "hospital_id")
+        .join(chosen, "hospital_id")
         .groupBy("hospital_name")
         .agg(*merged_totals())
         .select("hospital_name", avg_wait(rounded=False).alias("avg_p90_raw"), avg_wait().alias("avg_p90"))

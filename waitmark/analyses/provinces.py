@@ -22,6 +22,7 @@ from waitmark.functions.measures import (
 )
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.lookups import waits_near
 from waitmark.sources.storage import materialize
 
 # Performance tiers, by the points of compliance above the national average that each needs.
@@ -116,13 +117,14 @@ def provinces_missing_benchmark(
 
 
 def province_wait(spark: SparkSession, warehouse: str, *, province_code: str = "ON") -> DataFrame:
-    """One province's mean wait, or no row if it has no records."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    """One province's mean wait, or no row if it has no records. Other provinces' are dropped as they are read."""
     hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    chosen = hospitals.where(F.col("province_code") == province_code)
     return (
-        waits.groupBy("hospital_id")
+        waits_near(chosen, warehouse)
+        .groupBy("hospital_id")
         .agg(*wait_totals())
-        .join(hospitals.where(F.col("province_code") == province_code), "hospital_id")
+        .join(chosen, "hospital_id")
         .groupBy("province_code")
         .agg(*merged_totals())
         .select("province_code", avg_wait().alias("avg_p90"))

@@ -39,6 +39,7 @@ SHARED_OPTIONS = {
     "target": "folder for what the job stores (default: a new one in the checkpoint folder)",
     "namespace": "catalog namespace of the tables and views",
     "queue": "Parquet file or folder of submissions (default: the one in the warehouse folder)",
+    "index": "folder for derived tables, which later jobs reuse (default: the checkpoint folder)",
     "every": "keep running at this interval, such as '1 minute', instead of stopping when caught up",
 }
 
@@ -100,7 +101,9 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Parameters of plain types become options. The others are for callers in Python."""
     hint = parameter.annotation
-    kind = next((kind for kind in (bool, int, float, str) if hint in (kind, kind | None, Sequence[kind])), None)
+    if type(None) in typing.get_args(hint):
+        hint, _ = typing.get_args(hint)
+    kind = next((kind for kind in (bool, int, float, str) if hint in (kind, Sequence[kind])), None)
     flag = "--" + parameter.name.replace("_", "-")
     if kind is bool:
         command.add_argument(flag, action="store_true")

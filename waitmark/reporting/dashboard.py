@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waitmark.functions.measures import avg_compliance, avg_wait, merged_totals, wait_totals
 from waitmark.ingest.loading import load_tables
 from waitmark.operators.skew import broadcast_if_small
-from waitmark.reporting.views import vw_hospital_performance_card
+from waitmark.reporting.name_search import matching_cards
 from waitmark.schema import DIMENSIONS, HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.storage import Location, new_folder
 
@@ -147,7 +147,7 @@ def province_slice(
         .agg(*wait_totals())
         .join(hospitals, "hospital_id")
         .groupingSets([["province_code", *chosen]] if chosen else SLICINGS, *FINEST_SLICE)
-        .agg(_filter_choice().alias("choice"), *merged_totals())
+        .agg(filter_choice().alias("choice"), *merged_totals())
         .select(
             "province_code",
             "choice.*",
@@ -177,7 +177,7 @@ def approx_reporting_hospitals(spark: SparkSession, warehouse: str, *, precision
         .agg(F.sum("count").alias("records"), F.hll_sketch_agg("hospital_id", precision_bits).alias("sketch"))
         .groupingSets(SLICINGS, *FINEST_SLICE)
         .agg(
-            _filter_choice().alias("choice"),
+            filter_choice().alias("choice"),
             F.sum("records").alias("record_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("hospitals_estimate"),
         )
@@ -185,7 +185,7 @@ def approx_reporting_hospitals(spark: SparkSession, warehouse: str, *, precision
     )
 
 
-def _filter_choice() -> Column:
+def filter_choice() -> Column:
     """In an aggregate over `SLICINGS`: which filters a row stands for, and what they are set to."""
     by_year, by_category = F.grouping("fiscal_year") == 0, F.grouping("category") == 0
     sliced_by = F.when(by_year & by_category, "both").when(by_year, "year").when(by_category, "category")
@@ -251,22 +251,14 @@ def hospital_table(spark: SparkSession, warehouse: str, *, first: int | None = N
     return lines if first is None else lines.orderBy(*line).limit(first)
 
 
-def search_hospitals(spark: SparkSession, warehouse: str, *, text: str = "HÔPITAL") -> DataFrame:
-    """The performance cards whose hospital name contains the text. Case is ignored; accents are not."""
-    return (
-        vw_hospital_performance_card(spark, warehouse)
-        .where(F.lower("hospital_name").contains(F.lower(F.lit(text))))
-        .select(
-            "hospital_id",
-            "hospital_name",
-            "province_code",
-            "bed_count",
-            "total_patients_10yr",
-            "avg_p90_wait_days",
-            "avg_benchmark_pct",
-            "performance_grade",
-        )
-    )
+def search_hospitals(
+    spark: SparkSession, warehouse: str, *, text: str = "HÔPITAL", index: str | None = None
+) -> DataFrame:
+    """The performance cards whose hospital name contains the text. Case is ignored; accents are not.
+
+    If `index_hospital_names` has been run for these hospitals, only the names that it points to are read.
+    """
+    return matching_cards(spark, warehouse, text, index)
 
 
 DATASETS = (
