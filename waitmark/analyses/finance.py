@@ -50,14 +50,20 @@ def spend_per_patient(spark: SparkSession, warehouse: str, *, top: int = 50) ->
     """
     financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
     waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    treated = financials.join(waits.groupBy(*HOSPITAL_YEAR).agg(*wait_totals()), HOSPITAL_YEAR, "left")
+    return highest_spending(treated, warehouse, top)
+
+
+def highest_spending(treated: DataFrame, warehouse: str, top: int) -> DataFrame:
+    """`spend_per_patient` for financial rows with their `patients`, which may be spread over copies of a row."""
+    spark = treated.sparkSession
     hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
     periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
     hospital = ("hospital_name", "province_code", "hospital_type")
     line = (*hospital, "fiscal_year_label", "total_budget_cad", "actual_spend_cad")
     budget, spend, patients = F.col("total_budget_cad"), F.col("actual_spend_cad"), F.col("patients_treated")
     return (
-        financials.join(waits.groupBy(*HOSPITAL_YEAR).agg(*wait_totals()), HOSPITAL_YEAR, "left")
-        .join(hospitals, "hospital_id")
+        treated.join(hospitals, "hospital_id")
         .join(broadcast_if_small(periods), "period_id")
         .groupBy(*line)
         .agg(F.sum("patients").alias("patients_treated"))
