@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
-from waitmark.llm.warc import archived_pages, assemble_captures, read_warc, write_warc
+from waitmark.llm.warc import archived_pages, assemble_captures, metadata_field, read_warc, resolve_revisits, write_warc
 
 PAGE = "page_id long, url string, html string"
 
@@ -87,6 +87,17 @@ def test_records_find_their_capture_in_any_direction_and_any_archive(spark, tmp_
     assert len(parts) == 3 and sum(map(len, parts)) == 30
 
 
+def test_a_revisit_finds_the_fields_of_an_original_in_several_parts(spark, tmp_path):
+    fields = [f"field-{number}" for number in range(9)]
+    records = [record("metadata", f"note-{number}", "a", body=f"outlink: {number}") for number in range(2_500)]
+    records += [record("metadata", field, "a", body=f"{field.upper()}: {field}") for field in fields]
+    records += [record("response", "a"), record("revisit", "b").replace(b"Content", b"WARC-Refers-To: <a>\r\nContent")]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    resolved = resolve_revisits(assemble_captures(read_warc(spark, str(tmp_path))))
+    found = rows_of(resolved, "capture_id", *(metadata_field("original.metadata", field) for field in fields))
+    assert sorted(found) == [*[("<a>", *[None] * 9)] * 3, ("<b>", *fields)]
+
+
 def test_chains_of_any_length_and_direction_lead_to_the_nearest_capture(spark, tmp_path, without_broadcasts):
     records = [record("response", "a"), record("request", "ask-a", "a", "named"), record("metadata", "named")]
     records += [record("metadata", "1", "ask-a"), record("metadata", "2", "1", "3"), record("metadata", "3", "lost")]

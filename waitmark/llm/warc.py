@@ -158,14 +158,30 @@ def assemble_captures(records: DataFrame, *, part_records: int = 1_000) -> DataF
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """Add the `original` capture's `response` and `metadata` to each revisit. It is null if that is absent."""
+    """Add the `original` capture's `response` and `metadata` to each revisit. It is null if that is absent.
+
+    Of an original in several parts, a revisit gets the first record of any part that states each field. That keeps
+    the row small, and `metadata_field` finds in it what it would find in all the records.
+    """
     captures = materialize(captures).withColumn("original_id", F.col("response.refers_to"))
     revisits, others = captures.where(F.col("original_id").isNotNull()), captures.where(F.col("original_id").isNull())
-    originals = (
-        captures.where(F.col("part") == 0)
-        .select(F.col("capture_id").alias("original_id"), F.struct("response", "metadata").alias("original"))
-        .dropDuplicates(["original_id"])
-    )
+    originals = captures.where(F.col("part") == 0)
+    if not (crowded := captures.where(F.col("part") > 0)).isEmpty():
+        fields = F.regexp_extract_all(F.lower(F.col("record.payload").cast("string")), F.lit(r"(?m)^([^:\r\n]+):"))
+        stating = (
+            captures.join(crowded.select("capture_id").distinct(), "capture_id", "left_semi")
+            .select("capture_id", F.explode("metadata").alias("record"))
+            .withColumn("field", F.explode(fields))
+            .groupBy("capture_id", "field")
+            .agg(F.min("record").alias("record"))
+            .groupBy("capture_id")
+            .agg(F.sort_array(F.array_distinct(F.collect_list("record"))).alias("stating"))
+        )
+        originals = originals.join(stating, "capture_id", "left")
+        originals = originals.withColumn("metadata", F.coalesce("stating", "metadata"))
+    originals = originals.select(
+        F.col("capture_id").alias("original_id"), F.struct("response", "metadata").alias("original")
+    ).dropDuplicates(["original_id"])
     resolved = skew_join(revisits, originals, "original_id", "left", salt="capture_id")
     return others.unionByName(resolved, allowMissingColumns=True).drop("original_id")
 
