@@ -3,10 +3,15 @@
 import random
 import re
 import textwrap
+from collections import Counter, defaultdict
+from itertools import groupby
 
+import pytest
+
+from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
-from waitmark.llm.quotations import chats_from_messages, format_chats, link_replies
+from waitmark.llm.quotations import chats_from_messages, conversation_chats, format_chats, link_replies
 
 MESSAGE = "thread_id long, message_id long, sent_at long, role string, text string"
 
@@ -30,11 +35,11 @@ def test_a_thread_is_rendered_in_reply_order_without_its_quotes(spark, tmp_path)
     assert [[(m.message_id, m.reply_to, m.depth, m.content) for m in chat.messages] for chat in chats] == [
         [(10, None, 0, question), (11, 10, 1, "South."), (13, 11, 2, "Thanks!")],
         [(12, 10, 1, "No idea.")],
-        [(20, None, 0, "Another thread.")],
+        [(20, None, 0, f"> {question}\nAnother thread.")],
     ]
     assert [chat.text for chat in chats[1:]] == [
         "<|im_start|>cy\nNo idea.<|im_end|>\n",
-        "<|im_start|>unknown\nAnother thread.<|im_end|>\n",
+        f"<|im_start|>unknown\n> {question}\nAnother thread.<|im_end|>\n",
     ]
 
 
@@ -70,15 +75,18 @@ def test_odd_rows_are_all_kept(spark):
         ((None, 2, 0, "b", "> first\nsecond"), 1, "second"),
         ((None, 2, 0, "b", "> first\nsecond"), 1, "second"),
         ((None, None, 0, "c", None), None, ""),
-        ((1, 3, 5, "a", "> later\ntoo early"), None, "too early"),
+        ((1, 3, 5, "a", "> later\ntoo early"), None, "> later\ntoo early"),
         ((1, 4, 5, "b", "later"), None, "later"),
-        ((1, 5, 5, "b", "echo\n> echo"), None, "echo"),
+        ((1, 5, 5, "b", "echo\n> echo"), None, "echo\n> echo"),
         ((1, 6, 6, "a", long), None, long),
         ((1, 7, 7, "b", quoting(long)), 6, ""),
-        ((1, 8, 8, "b", "> lost\n>> later\nvia a lost message"), 4, "via a lost message"),
+        ((1, 8, 8, "b", "> lost\n>> later\nvia a lost message"), 4, "> lost\nvia a lost message"),
         ((2, 9, 1, "a", " \n\none two three four\n\n\n\nend \t\n"), None, "one two three four\n\nend"),
         ((2, 10, 2, "b", "> one\ttwo  three　four \rspaced oddly"), 9, "spaced oddly"),
         ((2, 11, 3, "b", "\n  "), None, ""),
+        ((3, 12, 1, "a", "Try:\n>>> print(1)\n1\n>>>"), None, "Try:\n>>> print(1)\n1\n>>>"),
+        ((3, 13, 2, "b", "> try:\n>\n> 1\nOr:\n>>> print(2)"), 12, "Or:\n>>> print(2)"),
+        ((3, 14, 3, "c", "Hi\nDee wrote:\n\n> in a lost message\n>> too\nBye"), None, "Hi\nBye"),
     ]
     messages = corpus.with_clashing_columns(spark.createDataFrame([row for row, _, _ in rows], MESSAGE))
     found = rows_of(link_replies(messages), "message_id", "reply_to", "content")
@@ -87,3 +95,46 @@ def test_odd_rows_are_all_kept(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert format_chats(link_replies(spark.createDataFrame([], MESSAGE))).collect() == []
+
+
+def parents_by_hand(texts):
+    """Compare every quoted passage of every message with what each other message wrote."""
+    passages = []
+    for text in texts:
+        lines = [(line.count(">"), line.lstrip("> ")) for line in text.split("\n")]
+        runs = groupby(lines, lambda line: line[0] if line[1] else None)
+        paragraphs = [(level, " ".join(words for _, words in run)) for level, run in runs if level is not None]
+        wholes = [(least, " ".join(words for level, words in lines if words and level >= least)) for least in (0, 1)]
+        passages.append({passage for passage in lines + paragraphs + wholes if passage[1]})
+    for number, own in enumerate(passages):
+        evidence = Counter()
+        for level, words in own:
+            writers = [other for other, written in enumerate(passages) if (0, words) in written]
+            if level and writers and writers[0] < number:
+                evidence[level, writers[0]] += 1000 * len(words) // len(writers)
+        yield number, max(((-level, weight, by) for (level, by), weight in evidence.items()), default=[None])[-1]
+
+
+def test_parents_are_those_of_comparing_every_passage(spark):
+    draw, texts = random.Random(0), []
+    for _ in range(150):
+        lines = [draw.choice(["", "ok", "x" * draw.randint(1, 9) + str(draw.randrange(20))]) for _ in range(4)]
+        for quoted in draw.sample(texts, min(len(texts), draw.randrange(3))):
+            lines += quoting(quoted).split("\n")[draw.choice([0, 0, 2, 4]) : 12]
+        texts.append("\n".join(lines))
+    messages = spark.createDataFrame([(1, number, number, "a", text) for number, text in enumerate(texts)], MESSAGE)
+    assert_same_rows(rows_of(link_replies(messages), "message_id", "reply_to"), parents_by_hand(texts))
+
+
+@pytest.mark.parametrize("data", ["medium_data", "odd_data"])
+def test_every_conversation_is_one_chat_with_all_its_turns_in_order(spark, request, settings, data):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    folder, turns = request.getfixturevalue(data), defaultdict(list)
+    for turn in by_hand.read(folder, "conversations"):
+        turns[turn["conv_id"]].append((turn["turn"], turn["role"], (turn["text"] or "").rstrip()))
+    chats = conversation_chats(spark, folder).collect()
+    assert sorted(chat.conv_id for chat in chats) == sorted(turns)
+    for chat in chats:
+        assert_same_rows([(said.message_id, said.role, said.content) for said in chat.messages], turns[chat.conv_id])
+        numbers = [-1 if said.message_id is None else said.message_id for said in chat.messages]
+        assert numbers == sorted(numbers)

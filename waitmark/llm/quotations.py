@@ -7,6 +7,7 @@ Everything here is DataFrame code, and no step gathers a thread in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from string import whitespace
 
@@ -33,42 +34,62 @@ CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 PARTITION_SHIFT = 33
 
 
+def conversation_chats(spark: SparkSession, folder: str, *, part_messages: int = 256) -> DataFrame:
+    """Each conversation of a folder's `conversations.parquet` as a chat, in reply order and without quotes.
+
+    A turn that quotes no earlier one answers the turn before it. So null, blank, missing and repeated turns all leave
+    a conversation in one piece, and every row is one message. Turns without a number come first.
+    """
+    turns = spark.read.parquet(f"{folder}/conversations.parquet").select("conv_id", "turn", "turn", "role", "text")
+    replies = link_replies(turns.toDF("thread_id", "message_id", "sent_at", "role", "text"), in_order=True)
+    return format_chats(replies, part_messages=part_messages).withColumnRenamed("thread_id", "conv_id")
+
+
 def chats_from_messages(spark: SparkSession, folder: str, *, part_messages: int = 256) -> DataFrame:
     """The conversations in a folder's `messages.parquet`, in reply order and without quotes."""
     messages = spark.read.parquet(f"{folder}/messages.parquet")
     return format_chats(link_replies(messages), part_messages=part_messages)
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, *, in_order: bool = False) -> DataFrame:
     """Work out what each row of `thread_id`, `message_id`, `sent_at`, `role` and `text` replies to.
 
     Lines, paragraphs and whole messages are compared within a thread, without regard to case, spacing or
     wrapping. A passage's original is the first message to write it. The parent is the earlier original
     behind the shallowest quote level that has any; of several, the one with the most quoted characters, a
     passage counting less the more messages wrote it, and then the latest.
+    A message that quotes nothing known starts a conversation, or with `in_order` answers the one before it
+    in its thread.
 
     Returns `thread_id`, `message_id`, `role`, `reply_to`, the `root` message of its conversation, its
-    `depth` and depth-first `position` there, and its `content`: the text without quotes and the lines
-    that introduce them. A message that quotes nothing known starts a conversation. Null threads are one
-    thread, so a constant links a whole corpus. Null times come first, and ties go by id, role and a hash
-    of the text. A null text is empty. Repeated rows stay separate messages, other columns are ignored,
-    and no rows give no rows.
+    `depth` and depth-first `position` there, and its `content`. That is the text without the passages whose
+    original was found, and without quotes that a line such as "Ann wrote:" introduces. Other lines that
+    start with `>` stay. Null threads are one thread, so a constant links a whole corpus. Null times come
+    first, and ties go by id, role and a hash of the text. A null text is empty. Repeated rows stay separate
+    messages, other columns are ignored, and no rows give no rows.
     """
     parsed = materialize(_parse(messages).withColumn("row", F.monotonically_increasing_id()))
     with scratch_scope() as scope:
         # Quotes are hashes by now, and each message's own text stays where it is until it has a place.
-        ordered = sorted_ranges(parsed.drop("content"), ["thread_id", "sent_at", "message_id", "role", "text_hash"])
+        ordered = sorted_ranges(parsed.drop("body"), ["thread_id", "sent_at", "message_id", "role", "text_hash"])
         numbered = ordered.withColumnRenamed("number", "node")
-        forest = materialize(numbered.select("node", "row", "message_id").join(_parents(numbered), "node", "left"))
-        places = forest.select("node", "row", "reply_to").join(depth_first_order(forest), "node")
+        linked = numbered.select("node", "row", "message_id").join(_parents(numbered), "node", "left")
+        if in_order:
+            linked = linked.join(_predecessors(numbered), "node", "left")
+            linked = linked.withColumn("best", F.coalesce("best", "before"))
+        answered = F.col("best.node").alias("parent"), F.col("best.message_id").alias("reply_to")
+        forest = materialize(linked.select("node", "row", "message_id", "found_lines", *answered))
+        scope.free(ordered)
+        places = forest.select("node", "row", "reply_to", "found_lines").join(depth_first_order(forest), "node")
         places = scope.keep(materialize(places))
+    content = _content(F.col("body"), F.coalesce("found_lines", F.array()))
     return parsed.join(places, "row").select(
-        "thread_id", "message_id", "role", "reply_to", "root", "depth", "position", "content"
+        "thread_id", "message_id", "role", "reply_to", "root", "depth", "position", content.alias("content")
     )
 
 
 def _parents(numbered: DataFrame) -> DataFrame:
-    """Each `node` that quotes an earlier one, with that `parent` and its id as `reply_to`."""
+    """Each `node` that quotes an earlier one, with the `best` of those, and its lines whose originals were found."""
     # Each quoted passage meets one row, that of its original, however many messages wrote or quoted it.
     passages = numbered.select("node", "message_id", F.inline("passages"))
     originals = (
@@ -76,17 +97,36 @@ def _parents(numbered: DataFrame) -> DataFrame:
         .groupBy("hash")
         .agg(F.min(F.struct("node", "message_id")).alias("original"), F.count("*").alias("writers"))
     )
+    lines = F.flatten(F.collect_list("lines"))
     return (
         skew_join(passages.where(F.col("level") > 0), originals, "hash", salt="node")
         .where(F.col("original.node") < F.col("node"))
         .groupBy("node", "level", "original")
-        .agg(F.sum(F.floor(1000.0 * F.col("size") / F.col("writers"))).alias("evidence"))
+        .agg(F.sum(F.floor(1000.0 * F.col("size") / F.col("writers"))).alias("evidence"), lines.alias("lines"))
         .groupBy("node")
-        .agg(F.max(F.struct(-F.col("level"), "evidence", "original"))["original"].alias("best"))
-        .select("node", F.col("best.node").alias("parent"), F.col("best.message_id").alias("reply_to"))
+        .agg(F.max(F.struct(-F.col("level"), "evidence", "original"))["original"], lines)
+        .toDF("node", "best", "found_lines")
     )
 
 
+def _predecessors(numbered: DataFrame) -> DataFrame:
+    """Each `node` but the first of a thread, with the message `before` it. No task sorts a whole thread."""
+    message = F.struct("node", "message_id")
+    ranges = numbered.groupBy("thread_id", "range_id").agg(F.min("node").alias("node"), F.max(message).alias("last"))
+    within = numbered.select("node", F.lag(message).over(Window.partitionBy("thread_id", "range_id").orderBy("node")))
+    across = ranges.select("node", F.lag("last").over(Window.partitionBy("thread_id").orderBy("range_id")))
+    return within.union(across).toDF("node", "before").dropna()
+
+
+def _content(body: Column, found_lines: Column) -> Column:
+    """What `_parse` kept of a text, without the quoted lines that were found and the bare quote marks beside them."""
+    beside = F.flatten(F.transform(found_lines, lambda line: F.array(line - 1, line + 1)))
+    dropped = F.concat(F.array_intersect(body["quoted"], found_lines), F.array_intersect(body["bare"], beside))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(body["lines"]) - 1), dropped)
+    text = F.array_join(F.transform(kept, lambda line: F.get(body["lines"], line)), "\n")
+    return F.regexp_replace(F.regexp_replace(F.rtrim(text, F.lit(whitespace)), BLANK_START, ""), BLANK_RUN, "\n\n")
+
+
 def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: int = 256) -> DataFrame:
     """Render the conversations of `link_replies`, each reply after the message that it answers.
 
@@ -114,16 +154,34 @@ def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: in
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Replace `text` by a `text_hash`, its own `content`, and the `level`, `hash` and `size` of its `passages`."""
+    """Replace `text` by a `text_hash`, a `body`, and the `level`, `hash` and `size` of its `passages`.
+
+    The body has the `lines`, with null for introduced quotes, and the numbers of the other `quoted` lines and of the
+    `bare` ones among them. If there are any, each quoted passage comes once more, with its `lines` and without size.
+    """
 
     def described(raw: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(raw, QUOTE_MARKS, 0), F.lit(">"))
         normal = F.trim(F.regexp_replace(F.lower(F.regexp_replace(raw, QUOTE_MARKS, "")), ODD_SPACING, " "))
         return F.struct(level.alias("level"), normal.alias("normal"), raw.alias("raw"))
 
-    def is_no_attribution(line: Column, i: Column) -> Column:
+    def marked(line: Column, i: Column) -> Column:
+        """A line that introduces a quote is no part of any passage."""
         following = F.get("written", F.when(F.get("written", i + 1)["normal"] == "", i + 2).otherwise(i + 1))
-        return ~((following["level"] > line["level"]) & line["normal"].rlike(ATTRIBUTION)).eqNullSafe(True)
+        introduces = ((following["level"] > line["level"]) & line["normal"].rlike(ATTRIBUTION)).eqNullSafe(True)
+        normal = F.when(introduces, "").otherwise(line["normal"])
+        return line.withField("normal", normal).withField("introduces", introduces)
+
+    def numbers(condition: Callable[[Column, Column], Column]) -> Column:
+        return F.array_compact(F.transform("lines", lambda line, i: F.when(condition(line, i), i)))
+
+    def quote_edges(step: int) -> Column:
+        return numbers(lambda line, i: (line["level"] > 0) & (F.zeroifnull(F.get("lines", i + step)["level"]) == 0))
+
+    def if_introduced(first: Column, last: Column) -> Column:
+        """The lines of a quote, together with the line that introduces it if there is one."""
+        start = F.when(F.get("written", first - 1)["normal"] == "", first - 2).otherwise(first - 1)
+        return F.when(F.get("lines", start)["introduces"], F.sequence(start, last))
 
     def paragraph_edges(step: int) -> Column:
         """The lines with text whose neighbour on one side is absent, blank or on another level."""
@@ -135,33 +193,50 @@ def _parse(messages: DataFrame) -> DataFrame:
 
         return F.array_compact(F.transform("lines", edge))
 
-    def passage(level: Column, normal: Column) -> Column:
-        hashed = F.xxhash64("thread_id", normal)
-        return F.struct(level.alias("level"), hashed.alias("hash"), F.length(normal).alias("size"))
+    def passage(level: Column, normal: Column, lines: Column) -> Column:
+        hashed, size = F.xxhash64("thread_id", normal), F.length(normal)
+        return F.struct(level.alias("level"), hashed.alias("hash"), size.alias("size"), lines.alias("lines"))
 
     def paragraph(first: Column, last: Column) -> Column:
         unwrapped = F.array_join(F.slice("lines", first + 1, last - first + 1)["normal"], " ")
-        return passage(F.col("lines")[first]["level"], unwrapped)
+        return passage(F.col("lines")[first]["level"], unwrapped, F.sequence(first, last))
 
     def with_inner_quotes(level: int) -> Column:
         """A message together with what it quotes, which tells apart two replies that say the same."""
         inside = F.filter("lines", lambda line: (line["level"] >= level) & (line["normal"] != ""))
-        return passage(F.lit(level), F.array_join(inside["normal"], " "))
+        return passage(F.lit(level), F.array_join(inside["normal"], " "), F.col("quoted"))
+
+    def with_gap(number: Column, i: Column) -> Column:
+        """A line that stays, after a null for each of the lines just before it that do not."""
+        gap = number - F.coalesce(F.get("staying", i - 1), F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(None).cast("string"), gap), F.get("lines", number)["raw"])
 
-    single_lines = F.transform("lines", lambda line: passage(line["level"], line["normal"]))
+    single_lines = F.transform("lines", lambda line, i: passage(line["level"], line["normal"], F.array(i)))
     paragraphs = F.zip_with(paragraph_edges(-1), paragraph_edges(1), paragraph)
     wholes = F.array(with_inner_quotes(0), with_inner_quotes(1))
-    distinct = F.filter("hashed", lambda found, i: (found["size"] > 0) & ~found.eqNullSafe(F.get("hashed", i - 1)))
-    own = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["raw"], "\n")
-    content = F.regexp_replace(F.regexp_replace(F.rtrim(own, F.lit(whitespace)), BLANK_START, ""), BLANK_RUN, "\n\n")
+    unplaced = F.transform("placed", lambda found: found.withField("lines", F.lit(None).cast("array<int>")))
+    distinct = F.filter("hashed", lambda found, i: ~found.eqNullSafe(F.get("hashed", i - 1)))
+    loose = F.filter("placed", lambda found: (found["level"] > 0) & (F.size("quoted") > 0))
+    passages = F.concat(distinct, F.transform(loose, lambda found: found.withField("size", F.lit(0))))
+
+    introduced = F.flatten(F.array_compact(F.zip_with(quote_edges(-1), quote_edges(1), if_introduced)))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "introduced")
+    body = F.struct(
+        F.flatten(F.transform("staying", with_gap)).alias("lines"),
+        "quoted",
+        F.filter("quoted", lambda number: F.get("lines", number)["normal"] == "").alias("bare"),
+    )
     text = F.replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     header = ("thread_id", "sent_at", "message_id", "role")
     return (
         messages.select(*header, "text")
         .withColumn("written", F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), described))
-        .withColumn("lines", F.filter("written", is_no_attribution))
-        .withColumn("hashed", F.sort_array(F.concat(single_lines, paragraphs, wholes)))
-        .select(*header, F.xxhash64("text").alias("text_hash"), content.alias("content"), distinct.alias("passages"))
+        .withColumn("lines", F.transform("written", marked))
+        .withColumn("introduced", introduced)
+        .withColumn("quoted", F.array_except(numbers(lambda line, _: line["level"] > 0), "introduced"))
+        .withColumn("placed", F.filter(F.concat(single_lines, paragraphs, wholes), lambda found: found["size"] > 0))
+        .withColumns({"hashed": F.sort_array(unplaced), "staying": staying})
+        .select(*header, F.xxhash64("text").alias("text_hash"), body.alias("body"), passages.alias("passages"))
     )
 
 
