@@ -57,3 +57,15 @@ def test_ties_at_the_boundary_go_to_the_smaller_id_across_blocks(spark):
 )
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, rows):
     assert_same_rows(searched(spark, rows, 10), best_by_hand(rows, 10))
+
+
+def test_scores_beyond_64_bits_rank_rightly_and_fail_only_if_they_would_be_returned(spark):
+    rows = [(1, [2.0**30]), (2, [-(2.0**30)]), (3, [1.0])]
+    assert_same_rows(searched(spark, rows, 1), best_by_hand(rows, 1))
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        searched(spark, rows, 2)
+
+
+def test_a_finite_vector_that_is_too_large_is_not_silently_left_out(spark):
+    with pytest.raises(Exception, match="Vector 2 does not fit 62 bits"):
+        searched(spark, [(1, [1.0]), (2, [1e30])], 1)

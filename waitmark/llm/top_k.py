@@ -17,7 +17,7 @@ from operator import mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitmark.llm.common import prepare_workers
@@ -27,6 +27,9 @@ from waitmark.sources.storage import materialize
 INDEX_SCHEMA = "row_block int, vec_ids binary, lows binary, digits int, slices binary"
 SCORES = np.iinfo(np.int64)
 
+# What a task finds. `beyond` is 1 or -1 for a score above or below all that 64 bits can hold.
+FOUND = ("query_id", "variant", "vec_id", "beyond", "score")
+
 
 def nearest_embeddings(spark: SparkSession, folder: str, *, k: int = 10, query_step: int = 100) -> DataFrame:
     """The k highest integer inner products, among all embeddings, of those whose id is a multiple of the step."""
@@ -37,16 +40,19 @@ def nearest_embeddings(spark: SparkSession, folder: str, *, k: int = 10, query_s
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """`vec_id`, and as `vector` the whole numbers `floor(scale * x)` of each `embedding`.
 
-    A row takes no part if its id or its vector is null, or if a component is null, not finite, or too
-    large for 62 bits once scaled. Other columns are ignored.
+    A row takes no part if its id or its vector is null, or if a component is null or not finite. A component
+    that is too large for 62 bits once scaled fails the job. Other columns are ignored.
     """
+
+    def quantized(x: Column) -> Column:
+        too_large = F.concat(F.lit("Vector "), "vec_id", F.lit(f" does not fit 62 bits at scale {scale}"))
+        scaled = scale * x.cast("double")
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled)).otherwise(F.raise_error(too_large))
+
     return (
         embeddings.where(F.col("vec_id").isNotNull())
-        .where(F.forall("embedding", lambda x: F.abs(scale * x.cast("double")) < 2.0**62))
-        .select(
-            F.col("vec_id").cast("long"),
-            F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))).alias("vector"),
-        )
+        .where(F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf))
+        .select(F.col("vec_id").cast("long"), F.transform("embedding", quantized).alias("vector"))
     )
 
 
@@ -88,7 +94,8 @@ def search(
 
     Ties go to the smaller id, and a query with fewer than k candidates gets them all. A shorter vector
     counts as padded with zeros. Repeated rows of the index are separate candidates, while a repeated
-    query is answered once. Scores beyond 64 bits saturate. No queries or an empty index give no rows.
+    query is answered once. Scores are exact, and one that would be returned but does not fit 64 bits fails
+    the job. No queries or an empty index give no rows.
     """
 
     def search_tile(asking: pa.Table, blocks: pa.Table) -> pa.Table:
@@ -104,9 +111,9 @@ def search(
                 digits = (total[:, rows // 64] >> (rows % 64).astype(np.uint64) & 1).astype(bool)
                 for vec_id, number in zip(vec_ids[rows], np.packbits(digits.T, axis=1, bitorder="little")):
                     score = int.from_bytes(number.tobytes(), "little") + constant
-                    found.append((query_id, variant, vec_id, min(max(score, SCORES.min), SCORES.max)))
-        columns = np.array(found, np.int64).reshape(-1, 4).T
-        return pa.table(dict(zip(("query_id", "variant", "vec_id", "score"), columns)))
+                    beyond = (score > SCORES.max) - (score < SCORES.min)
+                    found.append((query_id, variant, vec_id, beyond, 0 if beyond else score))
+        return pa.table(dict(zip(FOUND, np.array(found, np.int64).reshape(-1, len(FOUND)).T)))
 
     spark = queries.sparkSession
     prepare_workers(spark)
@@ -123,10 +130,12 @@ def search(
     # A tile is little data and much work, so the number of tasks is fixed rather than left to its size.
     tile = ("query_block", "row_block")
     asked, offered = (side.repartition(shuffle_partitions(spark), *tile).groupBy(*tile) for side in (asked, offered))
-    found = asked.cogroup(offered).applyInArrow(search_tile, "query_id long, variant long, vec_id long, score long")
-    best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    found = asked.cogroup(offered).applyInArrow(search_tile, ", ".join(f"{name} long" for name in FOUND))
+    best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("beyond"), F.desc("score"), "vec_id")
+    overflow = F.format_string("The score of query %d and vector %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("beyond") == 0, F.col("score")).otherwise(F.raise_error(overflow))
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _matrix(vectors: pa.ChunkedArray, least_width: int) -> np.ndarray:
