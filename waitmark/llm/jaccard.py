@@ -168,34 +168,37 @@ def _incidence(
         raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent")
     keyed = docs.select(row_key(docs["doc_id"], docs["text"]).alias("row_key"), "text")
     leading = shingle_sets(keyed, shingle_words, LEADING_SLACKS * max(100 - percent, 1) / 100)
-    profiles = materialize(leading.withColumn("row", F.monotonically_increasing_id()))
-    classes = materialize(
-        profiles.where(F.col("size") > 0)
-        .groupBy("digest", "size")
-        .agg(
-            F.min("row").alias("row"),
-            F.min("row_key").alias("row_key"),
-            F.min("row_key.doc_id").alias("class_id"),
-            F.count("*").alias("copies"),
+    with scratch_scope() as scope:
+        profiles = materialize(leading.withColumn("row", F.monotonically_increasing_id()))
+        members = materialize(profiles.select("row", "row_key.doc_id", F.col("size").alias("n_shingles"), "digest"))
+        classes = materialize(
+            profiles.where(F.col("size") > 0)
+            .groupBy("digest", "size")
+            .agg(
+                F.min("row").alias("row"),
+                F.min("row_key").alias("row_key"),
+                F.min("row_key.doc_id").alias("class_id"),
+                F.count("*").alias("copies"),
+            )
         )
-    )
+        distinct = materialize(profiles.select("row", "shingles").join(classes, "row", "left_semi"))
+        scope.free(profiles)
+
+        # The leading block of columns alone shows, for most rows, that too many of their shingles occur in no other.
+        unmatched = (
+            distinct.select("row", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("row").alias("row"), F.count("*").alias("rows"))
+            .where(F.col("rows") == 1)
+            .groupBy("row")
+            .count()
+        )
+        can_link = 100 * (F.col("size") - F.zeroifnull("count")) >= percent * F.col("size")
+        hopeful = materialize(classes.join(unmatched, "row", "left").where(can_link).select("row_key", "row"))
+        members, classes, hopeful = map(scope.keep, (members, classes, hopeful))
 
-    # The leading block of columns alone shows, for most rows, that too many of their shingles occur in no other.
-    unmatched = (
-        profiles.join(classes, "row", "left_semi")
-        .select("row", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("row").alias("row"), F.count("*").alias("rows"))
-        .where(F.col("rows") == 1)
-        .groupBy("row")
-        .count()
-    )
-    can_link = 100 * (F.col("size") - F.zeroifnull("count")) >= percent * F.col("size")
-    hopeful = materialize(classes.join(unmatched, "row", "left").where(can_link).select("row_key", "row"))
-    texts = keyed.join(hopeful, "row_key").select("row", "text").dropDuplicates(["row"])
+    texts = keyed.dropDuplicates(["row_key"]).join(hopeful, "row_key").select("row", "text")
     rows = materialize(shingle_sets(texts, shingle_words).drop("digest"))
-
-    members = profiles.select("row", "row_key.doc_id", F.col("size").alias("n_shingles"), "digest")
     return members, classes, BlockedMatrix.of(rows, percent, block_entries)
 
 
@@ -256,7 +259,8 @@ class BlockedMatrix:
         batches = F.ceil(F.sum(_weight(self.block_entries)) / self.block_entries)
         tiles, vectors = materialize(visits.groupBy("block").agg(batches.alias("tiles"))), self.rows.drop("size")
         visitors = skew_join(visits, tiles, "block", salt="row").withColumn("tile", F.pmod(F.xxhash64("row"), "tiles"))
-        residents = self.blocks.join(tiles, "block").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles.tiles - 1)))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        residents = self.blocks.join(tiles, "block").withColumn("tile", every_tile)
         visitors, residents = (
             side.select("block", "tile", "row").join(vectors, "row").toDF("row", "block", "tile", "shingles")
             for side in (visitors, residents)
@@ -319,8 +323,8 @@ def _overlaps(left: _Columns, right: _Columns) -> np.ndarray:
         counts += (left.dense(ones[step]).T @ right.dense(others[step])).astype(np.int32)
     for step in np.split(sparse, run_starts(np.cumsum(products[sparse]) // PRODUCTS_PER_STEP)[1:]):
         partners = np.repeat(others[step], left.heights[ones[step]])
-        cells = np.repeat(left.rows_in(ones[step]) * len(right.sizes), right.heights[partners]) + right.rows_in(partners)
-        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
+        row_starts = np.repeat(left.rows_in(ones[step]) * len(right.sizes), right.heights[partners])
+        counts += np.bincount(row_starts + right.rows_in(partners), minlength=counts.size).reshape(counts.shape)
     return counts
 
 
