@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,16 @@ def test_each_language_has_its_own_threshold_and_odd_rows_a_defined_verdict(spar
     assert_same_rows([row[:4] for row in kept.collect()], expected)
 
 
+def test_a_threshold_follows_from_the_quartiles_of_its_languages_distinct_texts(spark):
+    texts = [corpus.prose(seed, 60, 40 + 20 * (seed % 7)) for seed in range(50)]
+    docs = corpus.documents(spark, texts + texts[:1] * 30)
+    judged = perplexity.judge_perplexity(docs, docs, reach=0.1, margin=1).collect()
+    low, high = np.quantile([round(math.log(row.perplexity), 3) for row in judged if row.doc_id < 50], [0.25, 0.75])
+    threshold = math.exp(high + 0.1 * (high - low))
+    assert all(row.threshold == pytest.approx(threshold) and row.kept == (row.perplexity < threshold) for row in judged)
+    assert {row.kept for row in judged} == {True, False}
+
+
 def test_one_objection_makes_a_document_untrusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 1, 0), (3, 0, 0), (4, None, 0), (None, 1, 0)]
     trusted = perplexity.trusted_documents(

@@ -75,5 +75,17 @@ def test_only_a_host_with_enough_evidence_against_it_loses_its_sound_documents(s
     assert_same_rows([row[:4] for row in kept.collect()], expected)
 
 
+def test_shrunk_rates_worked_by_hand(spark):
+    # The rates 0.1, 0.5 and 0.9 vary by 0.16, of which sampling explains 0.025, so the prior weighs 0.09 / 0.135 texts.
+    failures = {"good": 1, "mixed": 5, "bad": 9}
+    rows = [
+        (page, f"{page}" if page < failing else corpus.prose(page, 80), None, host)
+        for host, failing in failures.items()
+        for page in range(10)
+    ]
+    rates = dict(rows_of(judge_quality(spark.createDataFrame(rows, corpus.DOCUMENT)), "host", "host_failure_rate"))
+    assert rates == pytest.approx({"good": 4 / 32, "mixed": 16 / 32, "bad": 28 / 32})
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_quality(corpus.documents(spark, [])).collect() == []
