@@ -186,7 +186,7 @@ def fill_in_middle(
     prefix = F.concat(F.lit(sentinels[0]), F.left(text, start))
     suffix = F.concat(F.lit(sentinels[1]), F.substr(text, end + 1))
     middle = F.concat(F.lit(sentinels[2]), F.substr(text, start + 1, end - start))
-    output = F.when(form == "psm", F.concat(prefix, suffix, middle)).when(form == "spm", F.concat(suffix, prefix, middle))
+    context = F.when(form == "psm", F.concat(prefix, suffix)).otherwise(F.concat(suffix, prefix))
     cuts = one % (n + 1), other % (n + 1)
     return (
         bounded.select("doc_id", text, boundaries, cardinality(boundaries).cast("long").alias("n"))
@@ -199,7 +199,7 @@ def fill_in_middle(
             form,
             start.cast("long").alias("prefix_chars"),
             (end - start).cast("long").alias("middle_chars"),
-            output.otherwise(text).alias("output"),
+            F.when(form == "plain", text).otherwise(F.concat(context, middle)).alias("output"),
         )
     )
 
