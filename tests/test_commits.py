@@ -19,7 +19,7 @@ from waitmark.schema import WAITS
 from waitmark.sources import storage
 from waitmark.sources.layout import make_plain
 from waitmark.sources.merging import FACTS, merge_waits
-from waitmark.sources.storage import FIRST_FILE, GRACE_SETTING, Change, Location, StoredTable
+from waitmark.sources.storage import FIRST_FILE, GRACE_SETTING, Change, Location, StoredTable, read_table
 
 
 @pytest.fixture
@@ -155,6 +155,34 @@ def test_a_plain_warehouse_can_be_moved_and_read_without_spark(spark, warehouse_
     assert duckdb.sql(f"SELECT sum(patient_count) FROM '{moved}/{FACTS}/*.parquet'").fetchall() == [(12,)]
 
 
+def test_a_changed_warehouse_reads_the_same_by_a_link_and_as_a_copy(spark, warehouse_of, tmp_path):
+    folder = f"{tmp_path}/original"
+    prepare_target(spark, warehouse_of([wait(patients=1), wait(patients=2)]), folder)
+    merge_submissions(frame(spark, "wait_submissions", [submission(1, 1, patients=10)]), folder)
+    (tmp_path / "link").symlink_to(folder)
+    for other in (f"{tmp_path}/link", shutil.copytree(folder, f"{tmp_path}/copy")):
+        assert rows_of(province_tiers(spark, other), "total_patients") == [(12,)]
+    assert set(rows_of(publish_bi_views(spark, other, namespace="copied"), "rows")) == {(1,)}
+
+
+def test_a_table_that_is_a_single_file_stays_readable_while_it_becomes_a_folder(spark, warehouse_of, killed_at_rename):
+    for survived in count():
+        folder = warehouse_of([wait(patients=1), wait(patients=2)])
+        try:
+            with killed_at_rename(survived):
+                prepare_target(spark, folder, folder)
+            break
+        except InterruptedError:
+            assert read_table(spark, folder, WAITS).count() == 2
+    assert Path(folder, FACTS).is_dir() and read_table(spark, folder, WAITS).count() == 2
+
+
+def test_analyses_of_a_changed_table_still_share_cached_totals(spark, warehouse_of):
+    prepare_target(spark, folder := warehouse_of([wait()]), folder)
+    one, other = (read_table(spark, folder, WAITS).groupBy("hospital_id").count() for _ in range(2))
+    assert StoredTable(spark, f"{folder}/{FACTS}").versions() and one.sameSemantics(other)
+
+
 def test_a_folder_that_was_moved_with_its_lists_is_repaired_by_the_next_change(spark, tmp_path):
     for value in (1, 2):
         replace(spark, tmp_path / "here", value)

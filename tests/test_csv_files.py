@@ -93,7 +93,7 @@ def test_a_cell_may_have_any_number_of_lines(spark, tmp_path, settings):
 
 
 @pytest.mark.parametrize(("split_bytes", "files"), [(1, 1), (7, 6), (64, 40), (10**6, 60)])
-def test_random_characters_read_as_in_python_wherever_the_files_are_split(spark, tmp_path, settings, split_bytes, files):
+def test_random_characters_read_as_in_python_at_any_split_size(spark, tmp_path, settings, split_bytes, files):
     settings({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "16"})
     pieces = ["a", "é", " ", ",", ",", '"', '"', '""', ',"', '",', "\n", "\n", "\r\n", "\\", "\ufeff", "\u2028"]
     draw, expected, lines = random.Random(split_bytes), [], 0
@@ -124,7 +124,7 @@ def test_a_load_accepts_the_same_quoting(spark, tmp_path):
     lines = [f"{number},{name},ON,Ontario,Region,City,Rural,Rural,10," for number, name in enumerate(names)]
     (tmp_path / "dim_hospitals.csv").write_text("\n".join([",".join(HOSPITALS.columns), *lines]))
     loaded = load_hospitals(spark, str(tmp_path))
-    assert sorted(rows_of(loaded, "hospital_id", "hospital_name")) == [(0, 'Ward 5"'), (1, "North\nWing"), (2, 'Wing 7"')]
+    assert [row.hospital_name for row in sorted(loaded.collect())] == ['Ward 5"', "North\nWing", 'Wing 7"']
 
 
 def test_lines_are_numbered_through_the_parts_which_must_share_their_header(spark, tmp_path):

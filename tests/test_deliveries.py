@@ -152,3 +152,12 @@ def test_single_deliveries_need_no_earlier_ones_and_count_once(spark, warehouse_
     assert deliver("first", correction) == deliver("first", correction, correction) == [(0, 1, 12, 3)]
     assert deliver("older", submission(3, 1, day=1, patients=50)) == [(0, 0, 12, 12)]
     assert deliver("first", correction, addition) == [(1, 1, 112, 12)]
+
+
+def test_a_months_corrections_rewrite_only_the_files_of_the_recent_years(spark, large_data, tmp_path):
+    queue, target = spark.read.parquet(f"{large_data}/wait_submissions.parquet"), f"{tmp_path}/target"
+    queue.where(F.month("received_at") == 4).write.parquet(f"{tmp_path}/april")
+    submissions.prepare_target(spark, large_data, target)
+    table_bytes = sum(file.size for file in StoredTable(spark, f"{target}/fact_wait_times.parquet").files().values())
+    line = apply_delivery(spark, target, queue=f"{tmp_path}/april", name="April").first()
+    assert line.records_updated > 1_000 and line.bytes_written < 0.4 * table_bytes

@@ -83,7 +83,8 @@ def test_other_provinces_are_dropped_below_the_first_shuffle_without_broadcasts(
 
 
 @pytest.mark.parametrize(
-    ("column", "value", "share"), [("record_id", 77_777, 0.06), ("hospital_id", 4_321, 0.06), ("province_code", "WZ", 0.1)]
+    ("column", "value", "share"),
+    [("record_id", 77_777, 0.06), ("hospital_id", 4_321, 0.06), ("province_code", "WZ", 0.1)],
 )
 def test_a_lookup_skips_most_of_the_facts(spark, large_data, by_place, without_broadcasts, column, value, share):
     waits, hospitals = (spark.read.parquet(f"{large_data}/{table.name}.parquet") for table in (WAITS, HOSPITALS))

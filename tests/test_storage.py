@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.metrics import scanned_rows
+from waitmark.analyses.procedures import long_waits
 from waitmark.operators.z_order import with_z_value
 from waitmark.schema import HOSPITALS, TABLES, WAITS
 from waitmark.sources import layout
@@ -77,6 +78,14 @@ def test_in_z_order_a_read_by_either_key_skips_most_row_groups(spark, medium_dat
         assert 0 < scanned_rows(curved.where(condition)) < 0.25 * total
 
 
+def test_a_measure_among_the_z_keys_lets_a_range_of_it_be_read_alone(spark, medium_data, tmp_path):
+    keys = ["hospital_id", "p90_wait_days", "pct_within_benchmark"]
+    layout.write_clustered(spark, medium_data, target=str(tmp_path), z_order=True, z_keys=keys, group_rows=64)
+    total = spark.read.parquet(f"{medium_data}/fact_wait_times.parquet").count()
+    assert 0 < scanned_rows(longest := long_waits(spark, str(tmp_path), days=400)) < 0.45 * total
+    assert_same_rows(longest.collect(), long_waits(spark, medium_data, days=400).collect())
+
+
 def test_the_z_value_visits_each_quadrant_in_turn_whatever_the_scale_of_the_keys(spark):
     points = [(x, y) for x in (-(2**63), -5, 7, 2**63 - 1) for y in (1, 2, 3, 4)]
     ordered = rows_of(with_z_value(spark.createDataFrame(points, "x long, y long"), "xy").orderBy("z_value"), "x", "y")

@@ -12,7 +12,7 @@ from waitmark.functions.measures import WIDE, band, percentage, rounded_quotient
 from waitmark.operators.order_statistics import exact_quantiles, with_position
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, WAITS
-from waitmark.sources.storage import materialize
+from waitmark.sources.storage import materialize, read_table
 
 HOSPITAL_YEAR = ["hospital_id", "period_id"]
 RESOURCES = ["total_budget_cad", "actual_spend_cad", "nursing_fte", "physician_fte", "admin_fte", "or_rooms"]
@@ -20,8 +20,8 @@ RESOURCES = ["total_budget_cad", "actual_spend_cad", "nursing_fte", "physician_f
 
 def financial_coverage(spark: SparkSession, warehouse: str, *, complete_from: int = 5) -> DataFrame:
     """Whether each hospital has filed no, some or enough years of finances, fewest first."""
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    financials = read_table(spark, warehouse, FINANCIALS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     budget = F.col("total_budget_cad")
     filed = financials.groupBy("hospital_id").agg(
         F.count("*").alias("years"),
@@ -48,8 +48,8 @@ def spend_per_patient(spark: SparkSession, warehouse: str, *, top: int = 50) ->
 
     The report shows no ids, so namesakes that agree in every shown column are one line.
     """
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    financials = read_table(spark, warehouse, FINANCIALS)
+    waits = read_table(spark, warehouse, WAITS)
     treated = financials.join(waits.groupBy(*HOSPITAL_YEAR).agg(*wait_totals()), HOSPITAL_YEAR, "left")
     return highest_spending(treated, warehouse, top)
 
@@ -57,8 +57,8 @@ def spend_per_patient(spark: SparkSession, warehouse: str, *, top: int = 50) ->
 def highest_spending(treated: DataFrame, warehouse: str, top: int) -> DataFrame:
     """`spend_per_patient` for financial rows with their `patients`, which may be spread over copies of a row."""
     spark = treated.sparkSession
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     hospital = ("hospital_name", "province_code", "hospital_type")
     line = (*hospital, "fiscal_year_label", "total_budget_cad", "actual_spend_cad")
     budget, spend, patients = F.col("total_budget_cad"), F.col("actual_spend_cad"), F.col("patients_treated")
@@ -80,10 +80,10 @@ def province_year_resources(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Every hospital year counts once. Growth is given only against the year directly before.
     """
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    financials = read_table(spark, warehouse, FINANCIALS)
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     resources = (
         financials.join(hospitals, "hospital_id")
         .groupBy("province_code", "period_id")
@@ -128,9 +128,9 @@ def hospital_efficiency_score(spark: SparkSession, warehouse: str) -> DataFrame:
 
     A score above 100 is cheaper than the peers. Years without spending or patients get no score.
     """
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    financials = read_table(spark, warehouse, FINANCIALS)
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     spend, patients = F.col("actual_spend_cad"), F.col("patients_treated")
     costs = materialize(
         waits.groupBy(*HOSPITAL_YEAR)
@@ -154,10 +154,10 @@ def resources_vs_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     `correlation` is Pearson's and `rank_correlation` Spearman's, in which ties share their mean rank. Every
     hospital weighs the same, and both are null if either side is constant.
     """
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    financials = read_table(spark, warehouse, FINANCIALS)
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
 
     def ratio(dividend: Column, divisor: Column) -> Column:
         """A whole part and a fraction, which tie only for equal ratios however large the amounts are."""

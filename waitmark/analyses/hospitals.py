@@ -29,7 +29,7 @@ from waitmark.operators.order_statistics import sorted_ranges, with_position
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.lookups import waits_near
-from waitmark.sources.storage import materialize
+from waitmark.sources.storage import materialize, read_table
 
 # Letter grades, by the unrounded mean compliance that each needs.
 GRADES = {"A": 90, "B": 80, "C": 70, "D": 60}
@@ -49,7 +49,7 @@ HOSPITAL = ("hospital_id", "hospital_name", "province_code", "hospital_type")
 
 def hospital_mix(spark: SparkSession, warehouse: str) -> DataFrame:
     """Hospitals by type and setting, with each group's mean size and share of all hospitals."""
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     all_hospitals = F.sum("hospital_count").over(Window.partitionBy())
     return (
         hospitals.groupBy("hospital_type", "urban_rural")
@@ -64,8 +64,8 @@ def hospital_mix(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def hospital_scorecard(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each hospital over all years: volume, waits, records per compliance band and a letter grade."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     return (
         waits.groupBy("hospital_id")
         .agg(
@@ -99,9 +99,9 @@ def most_improved_hospitals(
     spark: SparkSession, warehouse: str, *, first_year: int = 2014, last_year: int = 2023, top: int = 20
 ) -> DataFrame:
     """The hospitals whose rounded compliance rose most between two years in which they reported it."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     year, wait, compliance = F.col("fiscal_year"), F.col("p90_wait_days"), F.col("pct_within_benchmark")
     return (
         waits.join(broadcast_if_small(periods.where(year.isin(first_year, last_year))), "period_id")
@@ -132,8 +132,8 @@ def most_improved_hospitals(
 
 def hospitals_above_province(spark: SparkSession, warehouse: str, *, top: int = 30) -> DataFrame:
     """The hospitals whose wait lies furthest above the mean of all records of their province."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     totals = materialize(
         waits.groupBy("hospital_id")
         .agg(*wait_totals())
@@ -170,9 +170,9 @@ def hospitals_offering_all(
     """The hospitals that have reported on every one of the procedure codes, in any years."""
     if not codes:
         raise ValueError("Give at least one procedure code")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     offering = (
         waits.join(broadcast_if_small(procedures.where(F.col("code").isin(*codes))), "procedure_id")
         .groupBy("hospital_id")
@@ -188,8 +188,8 @@ def hospitals_offering_all(
 
 def hospitals_with_extreme_wait(spark: SparkSession, warehouse: str, *, days: float = 300) -> DataFrame:
     """The hospitals that have reported any wait above the given days."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     # Only a decimal bound reaches the Parquet scan.
     reporters = waits.where(F.col("p90_wait_days") > Decimal(str(days))).select("hospital_id").distinct()
     return hospitals.join(reporters, "hospital_id", "left_semi").select("hospital_id", "hospital_name")
@@ -204,8 +204,8 @@ def recent_long_waits(
     days: float = 100,
 ) -> DataFrame:
     """The mean of the recent waits above the given days for each hospital name, raw and rounded."""
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     chosen = hospitals.where(F.col("province_code").isin(list(provinces)))
     return (
         waits_near(chosen, warehouse)
@@ -223,8 +223,8 @@ def recent_long_waits(
 
 def volume_vs_performance(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each hospital's patients and unrounded compliance, with its type and size, for a scatter plot."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     return (
         waits.groupBy("hospital_id")
         .agg(*wait_totals())
@@ -247,9 +247,9 @@ def hospital_wait_ranks(spark: SparkSession, warehouse: str, *, code: str = "HIP
     The longest wait is first, and a hospital that gave no figure counts as longest. Tied hospitals
     share their ranks, and are numbered by id.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     means = (
         waits.join(broadcast_if_small(procedures.where(F.col("code") == code)), "procedure_id", "left_semi")
         .groupBy("hospital_id")
@@ -295,8 +295,8 @@ def hospital_quartiles(
     The established report puts the best compliance in performance quartile 1, yet labels that
     quartile as low performance. `best_last` numbers them from the worst, so that the labels fit.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     figures = (
         waits.groupBy("hospital_id")
         .agg(*wait_totals())

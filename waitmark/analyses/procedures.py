@@ -25,6 +25,7 @@ from waitmark.functions.measures import (
 from waitmark.operators.order_statistics import quantile, ranked
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.storage import read_table
 
 # How far a box plot's fences lie from the box, in heights of the box.
 FENCE_REACH = Decimal("1.5")
@@ -32,8 +33,8 @@ FENCE_REACH = Decimal("1.5")
 
 def procedure_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each procedure's mean wait and its distance from the target, longest wait first."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     target_tenths = F.col("p90_count") * F.col("benchmark_90_days") * 10
     return (
         waits.groupBy("procedure_id")
@@ -58,9 +59,9 @@ def worst_province_procedures(spark: SparkSession, warehouse: str, *, top: int =
 
     A target of 0 days has no percentage and is left out. Pairs that report no wait come first.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     target_tenths = F.col("p90_count") * F.col("benchmark_90_days") * 10
     return (
         waits.groupBy("hospital_id", "procedure_id")
@@ -87,8 +88,8 @@ def worst_province_procedures(spark: SparkSession, warehouse: str, *, top: int =
 
 def procedure_volume_vs_compliance(spark: SparkSession, warehouse: str) -> DataFrame:
     """Patients and compliance for each procedure at each hospital, to plot one against the other."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     return (
         waits.groupBy("hospital_id", "procedure_id")
         .agg(*wait_totals())
@@ -108,9 +109,9 @@ def procedure_equity_gap(spark: SparkSession, warehouse: str, *, labelled: bool
 
     `labelled` adds the gap as a chart prints it beside the bar, such as `+12d`.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     setting, wait, gap = F.col("urban_rural"), avg_wait(rounded=False), F.col("gap_days")
     gaps = (
         waits.groupBy("hospital_id", "procedure_id")
@@ -136,8 +137,8 @@ def procedure_equity_gap(spark: SparkSession, warehouse: str, *, labelled: bool
 
 def procedure_wait_spread(spark: SparkSession, warehouse: str) -> DataFrame:
     """Exact percentiles, extremes and mean of each procedure's waits, longest mean first."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     histogram = waits.groupBy("procedure_id", F.col("p90_wait_days").alias("value")).agg(F.count("*").alias("copies"))
     lower, upper = quantile(25), quantile(75)
     statistics = {
@@ -182,8 +183,8 @@ def procedure_box_stats(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Whiskers reach the furthest wait within the fences. Namesakes show the newest procedure's target.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     targets = procedures.groupBy("name").agg(F.max_by("benchmark_90_days", "procedure_id").alias("target_days"))
     value = F.col("value")
     is_low, is_high = value < F.col("low_fence"), value > F.col("high_fence")
@@ -207,8 +208,8 @@ def procedure_box_stats(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def procedure_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
     """The records whose wait lies strictly outside the box plot fences of their procedure name."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     fences = _fenced_histogram(waits, procedures).select("name", "low_fence", "high_fence").distinct()
     wait = F.col("p90_wait_days")
     return (
@@ -230,9 +231,9 @@ def approx_wait_percentiles(spark: SparkSession, warehouse: str, *, sketch_size:
 
     Each estimate is a reported wait. At the default size its rank is rarely off by more than 0.3%.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     reported = waits.where(F.col("p90_wait_days").isNotNull())
     sketch = F.kll_sketch_agg_double(F.col("p90_wait_days").cast("double"), sketch_size)
     fractions = {"q1_p90": 0.25, "median_p90": 0.5, "q3_p90": 0.75, "p90_of_p90": 0.9}
@@ -248,10 +249,10 @@ def approx_wait_percentiles(spark: SparkSession, warehouse: str, *, sketch_size:
 
 def wait_record_detail(spark: SparkSession, warehouse: str, *, first: int | None = None) -> DataFrame:
     """Every record with its hospital, procedure, year and benchmark status, or only the `first` by id."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
+    periods = read_table(spark, warehouse, PERIODS)
     hospital = ("hospital_name", "province_code", "hospital_type", "urban_rural")
     status = band(F.col("pct_within_benchmark"), {"Met": MET_FROM, "Near-Miss": NEAR_MISS_FROM}, "Missed")
     detail = (
@@ -277,7 +278,7 @@ def wait_record_detail(spark: SparkSession, warehouse: str, *, first: int | None
 
 def long_waits(spark: SparkSession, warehouse: str, *, days: float = 200) -> DataFrame:
     """The records whose wait is above the days, marking those that still are in whole days."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    waits = read_table(spark, warehouse, WAITS)
     # Only a decimal bound reaches the Parquet scan.
     long = waits.where(F.col("p90_wait_days") > Decimal(str(days)))
     return long.select(*WAITS.columns, (F.round("p90_wait_days") > days).alias("over_when_rounded"))
@@ -285,7 +286,7 @@ def long_waits(spark: SparkSession, warehouse: str, *, days: float = 200) -> Dat
 
 def long_waits_rounded(spark: SparkSession, warehouse: str, *, days: float = 200) -> DataFrame:
     """The records whose wait, rounded to whole days, is above the days."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    waits = read_table(spark, warehouse, WAITS)
     # A rounded column cannot be filtered in the scan, so a looser bound on the bare column goes first.
     possible = waits.where(F.col("p90_wait_days") > Decimal(str(days)) - 1)
     return possible.where(F.round("p90_wait_days") > days).select(*WAITS.columns)

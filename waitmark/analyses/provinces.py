@@ -23,7 +23,7 @@ from waitmark.functions.measures import (
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.lookups import waits_near
-from waitmark.sources.storage import materialize
+from waitmark.sources.storage import materialize, read_table
 
 # Performance tiers, by the points of compliance above the national average that each needs.
 TIERS = {"Top Performer": 5, "On Par": -2, "Below Average": -10}
@@ -35,7 +35,7 @@ MAIN_CATEGORIES = ("Orthopaedic", "Oncology", "Cardiac", "Ophthalmology", "Diagn
 
 def province_capacity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Hospitals and beds in each province, most hospitals first."""
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     return (
         hospitals.groupBy("province_code", "province_name")
         .agg(
@@ -54,8 +54,8 @@ def province_tiers(spark: SparkSession, warehouse: str) -> DataFrame:
 
     The national figures are means of the rounded provincial ones, so every province weighs the same.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     nation = Window.partitionBy()
     # The provincial means stay in whole tenths, so that their distance from the national mean is exact.
     wait = rounded_quotient(F.col("p90_tenths"), F.col("p90_count"))
@@ -95,8 +95,8 @@ def provinces_missing_benchmark(
     spark: SparkSession, warehouse: str, *, goal: float = 85, low_mark: int = 70
 ) -> DataFrame:
     """Provinces whose unrounded compliance is below the goal, with their records below the low mark."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     return (
         waits.groupBy("hospital_id")
         .agg(*wait_totals(), F.count_if(F.col("pct_within_benchmark") < low_mark).alias("low_records"))
@@ -118,7 +118,7 @@ def provinces_missing_benchmark(
 
 def province_wait(spark: SparkSession, warehouse: str, *, province_code: str = "ON") -> DataFrame:
     """One province's mean wait, or no row if it has no records. Other provinces' are dropped as they are read."""
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     chosen = hospitals.where(F.col("province_code") == province_code)
     return (
         waits_near(chosen, warehouse)
@@ -133,9 +133,9 @@ def province_wait(spark: SparkSession, warehouse: str, *, province_code: str = "
 
 def province_yoy(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each province's yearly wait beside those of its previous and next reported years."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     own_years = Window.partitionBy("province_code").orderBy("fiscal_year")
     previous = F.lag("avg_p90_wait").over(own_years)
     return (
@@ -165,9 +165,9 @@ def gap_to_best_year(spark: SparkSession, warehouse: str) -> DataFrame:
 
     A year without any compliance figure might have been the best, so it leaves the best unknown.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     best_first = Window.partitionBy("province_code").orderBy(F.desc_nulls_first("avg_benchmark_pct"))
     return (
         waits.groupBy("hospital_id", "period_id")
@@ -185,9 +185,9 @@ def gap_to_best_year(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def province_rank_movement(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each year's compliance ranking, and how a province moved since its previous ranked year."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     best_first = Window.partitionBy("fiscal_year").orderBy(F.desc("benchmark_pct"))
     own_years = Window.partitionBy("province_code").orderBy("fiscal_year")
     change = F.col("rank_change")
@@ -214,9 +214,9 @@ def province_year_matrix(spark: SparkSession, warehouse: str) -> DataFrame:
     Its axes are the provinces and year labels that have records. `province_year_matrix_wide` gives
     the same matrix with a column per year.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     cell = F.struct("fiscal_year_label", avg_compliance(rounded=False))
     return (
         waits.groupBy("hospital_id", "period_id")
@@ -257,9 +257,9 @@ def province_category_pivot(
     spark: SparkSession, warehouse: str, *, categories: Sequence[str] = MAIN_CATEGORIES
 ) -> DataFrame:
     """Compliance of each province, with a column per category and one over all its records."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
 
     def compliance_in(category: str) -> Column:
         chosen = F.col("category") == category
@@ -283,9 +283,9 @@ def rural_urban_gap(spark: SparkSession, warehouse: str, *, top: int = 25) -> Da
 
     A hospital's setting counts here, not its type.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     setting, wait = F.col("urban_rural"), avg_wait()
     return (
         waits.groupBy("hospital_id", "procedure_id")
@@ -308,8 +308,8 @@ def rural_urban_gap(spark: SparkSession, warehouse: str, *, top: int = 25) -> Da
 
 def province_equity_matrix(spark: SparkSession, warehouse: str) -> DataFrame:
     """The urban and the rural wait of every province, and the gap where it has both."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     setting, wait = F.col("urban_rural"), avg_wait()
     return (
         waits.groupBy("hospital_id")

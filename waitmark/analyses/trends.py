@@ -20,6 +20,7 @@ from waitmark.functions.measures import (
 )
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, WAITS
+from waitmark.sources.storage import read_table
 
 # The names of the three eras. A period's flags decide its era, not its year.
 BEFORE, DURING, AFTER = "Pre-COVID (2014-19)", "During COVID (2020-21)", "Post-COVID (2022-23)"
@@ -27,8 +28,8 @@ BEFORE, DURING, AFTER = "Pre-COVID (2014-19)", "During COVID (2020-21)", "Post-C
 
 def annual_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Reporting hospitals, patients, wait and compliance for each fiscal year."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     return (
         waits.groupBy("hospital_id", "period_id")
         .agg(*wait_totals())
@@ -50,8 +51,8 @@ def annual_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def national_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """The yearly wait, compliance and patients, unrounded, for plotting."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     return (
         waits.groupBy("period_id")
         .agg(*wait_totals())
@@ -70,8 +71,8 @@ def national_trend(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def cumulative_patients(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each year's patients, their running total and their share of all years."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     patients, all_years = F.col("patients"), Window.partitionBy()
     return (
         waits.groupBy("period_id")
@@ -90,8 +91,8 @@ def cumulative_patients(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def rolling_national_wait(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rounded yearly wait, smoothed over the neighbouring reported years and over all years so far."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     so_far = Window.orderBy("fiscal_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearby = Window.orderBy("fiscal_year").rowsBetween(-1, 1)
     total, years = F.sum("tenths"), F.count("tenths")
@@ -114,8 +115,8 @@ def rolling_national_wait(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def covid_era_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Wait, compliance, patients and reporting hospitals before, during and after the pandemic."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     flags = ("is_covid_period", "is_post_covid")
     return (
         waits.join(broadcast_if_small(periods), "period_id")
@@ -140,9 +141,9 @@ def covid_recovery_cohorts(
 
     Only hospitals with records in the baseline, pandemic and recovery years take part.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     eras = {
         "before": F.col("fiscal_year").between(baseline_from, baseline_to),
         "during": F.col("is_covid_period"),
@@ -184,7 +185,7 @@ def fiscal_calendar(
     recovery_years: Sequence[int] = (2022, 2023),
 ) -> DataFrame:
     """A period table without gaps that reaches the latest year for which finances were filed."""
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
+    financials = read_table(spark, warehouse, FINANCIALS)
     year = F.col("fiscal_year")
     return (
         financials.agg(F.greatest(F.max(year), F.lit(max(at_least_to, first_year))).alias("last_year"))

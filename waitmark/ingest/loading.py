@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from waitmark.functions.cells import BOOLEAN, INTEGER, NUMBER, is_missing
 from waitmark.ingest.validation import validate_lines
+from waitmark.operators.key_filters import bloom_filter_options
 from waitmark.reporting.catalog import create_namespace, create_star_schema
 from waitmark.schema import CODE_LISTS, FINANCIALS, HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.csv_files import find_landing, read_landing
-from waitmark.sources.storage import Change, Location, materialize, new_folder, scratch_scope
+from waitmark.sources.storage import Change, Location, materialize, new_folder, read_table, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -71,21 +72,21 @@ def load_hospitals(spark: SparkSession, landing: str, *, target: str | None = No
     """Load the hospitals, keeping the first sound row of each id, and return the stored table."""
     target = target or new_folder(spark, "warehouse")
     load_tables(spark, landing, target, [HOSPITALS])
-    return spark.read.schema(HOSPITALS.schema).parquet(f"{target}/dim_hospitals.parquet")
+    return read_table(spark, target, HOSPITALS)
 
 
 def load_wait_times(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
     """Load the wait records that refer to loadable rows of the dimension files, and return the stored table."""
     target = target or new_folder(spark, "warehouse")
     load_tables(spark, landing, target, [WAITS])
-    return spark.read.schema(WAITS.schema).parquet(f"{target}/fact_wait_times.parquet")
+    return read_table(spark, target, WAITS)
 
 
 def load_financials(spark: SparkSession, landing: str, *, target: str | None = None) -> DataFrame:
     """Load the finances that refer to loadable hospitals and periods, and return the stored table."""
     target = target or new_folder(spark, "warehouse")
     load_tables(spark, landing, target, [FINANCIALS])
-    return spark.read.schema(FINANCIALS.schema).parquet(f"{target}/fact_financials.parquet")
+    return read_table(spark, target, FINANCIALS)
 
 
 def load_tables(
@@ -106,7 +107,7 @@ def load_tables(
 
     def load(table: Table) -> DataFrame:
         if table in stored:
-            return spark.read.schema(table.schema).parquet(f"{target}/{table.name}.parquet")
+            return read_table(spark, target, table)
         lines, seen = read_landing(spark, landing, table, strict=strict), Observation()
         parents = {parent: loads[parent].result() for parent in table.parents}
         tallies = F.count("*").alias("read"), F.count("reason").alias("rejected")
@@ -123,7 +124,7 @@ def load_tables(
         if strict and rejected:
             raise RejectedRows(f"{table.name} has {rejected} bad rows; see {target}/quarantine")
         draft = change.draft(f"{table.name}.parquet")
-        rows.write.parquet(draft)
+        rows.write.options(**bloom_filter_options(table.id) if table is WAITS else {}).parquet(draft)
         return spark.read.schema(table.schema).parquet(draft)
 
     # All files are read side by side, and a fact table then waits for its dimensions.

@@ -11,7 +11,7 @@ from waitmark.ingest.validation import check_references, convert_cells, line_fau
 from waitmark.operators.skew import narrow_to, skew_join, spread
 from waitmark.schema import WAITS
 from waitmark.sources.merging import merge_into, merge_waits
-from waitmark.sources.storage import Change, Location, materialize, new_folder, scratch_scope
+from waitmark.sources.storage import Change, Location, materialize, new_folder, read_table, scratch_scope
 
 UPLOAD_SCHEMA = "file_id bigint, file_name string, content string"
 LEDGER_SCHEMA = "file_id bigint, status string, rows_added bigint, rows_skipped bigint, patients_added bigint"
@@ -81,7 +81,7 @@ def append_uploads(files: DataFrame, warehouse: str) -> None:
     """
     spark, status = files.sparkSession, F.col("status")
     with Change(spark, warehouse) as change, scratch_scope():
-        waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+        waits = read_table(spark, warehouse, WAITS)
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{warehouse}/upload_ledger.parquet")
         unseen = spread(files).join(narrow_to(ledger, files, "file_id"), "file_id", "left_anti")
         lines = materialize(_judged_lines(unseen))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from waitmark.functions.cells import broken_rule, convert
 from waitmark.operators.skew import flag_unknown
 from waitmark.schema import CODE_LISTS, WAITS, Table
+from waitmark.sources.storage import read_table
 
 
 def convert_cells(lines: DataFrame, table: Table) -> DataFrame:
@@ -52,7 +53,7 @@ def check_references(
 ) -> DataFrame:
     """Wait records with a `reason`: the ids that the warehouse's dimensions lack, and any other `faults`."""
     parents = {
-        parent: records.sparkSession.read.schema(parent.schema).parquet(f"{warehouse}/{parent.name}.parquet")
+        parent: read_table(records.sparkSession, warehouse, parent)
         for parent in WAITS.parents
     }
     return _judge(records, dict(faults or {}), parents, salt).select(*records.columns, "reason")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waitmark.functions.measures import avg_compliance, wait_totals
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, WAITS
-from waitmark.sources.storage import materialize
+from waitmark.sources.storage import materialize, read_table
 
 HOSPITAL_YEAR = ["hospital_id", "period_id"]
 SIZES = ("bed_count", "nursing_fte", "physician_fte", "admin_fte", "or_rooms", "patients")
@@ -31,10 +31,10 @@ def expected_spend_model(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Years without positive spending, or with an unknown or negative staff or room count, are left out.
     """
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    financials = read_table(spark, warehouse, FINANCIALS)
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     spend = F.col("actual_spend_cad")
     observations = materialize(
         financials.drop("fiscal_year")
@@ -86,8 +86,8 @@ def hospital_peer_groups(spark: SparkSession, warehouse: str, *, groups: int = 6
 
     They are the logarithms of its beds and its patients, its number of procedures, and its mean compliance.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     profiles = materialize(
         waits.groupBy("hospital_id")
         .agg(*wait_totals(), F.count_distinct("procedure_id").alias("procedures_offered"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waitmark.functions.measures import NEAR_MISS_FROM, avg_compliance, avg_wait, wait_totals
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
-from waitmark.sources.storage import materialize, new_folder, scratch_scope
+from waitmark.sources.storage import materialize, new_folder, read_table, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def case_mix_wait_index(spark: SparkSession, warehouse: str, *, passes: int = 10
     """
     if passes < 1:
         raise ValueError("At least one pass is needed")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    waits = read_table(spark, warehouse, WAITS)
     totals = (
         waits.where(F.col("p90_wait_days") > 0)
         .groupBy("hospital_id", *CELL)
@@ -71,8 +71,8 @@ def wait_trend_forecast(spark: SparkSession, warehouse: str, *, min_years: int =
 
     Pandemic years are left out, each year weighs the same, and a forecast never falls below zero.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     slope, next_year = F.regr_slope("wait", "fiscal_year"), F.max("fiscal_year") + 1
     forecast = F.avg("wait") + slope * (next_year - F.avg("fiscal_year"))
     return (
@@ -102,10 +102,10 @@ def benchmark_miss_model(
     the features as they stand before the predicted year. The predictions are stored as `miss_predictions`, and
     their error is logged and stored as `miss_error`.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
+    periods = read_table(spark, warehouse, PERIODS)
     fiscal_year, compliance = F.col("fiscal_year"), F.col("pct_within_benchmark")
     missed = compliance < NEAR_MISS_FROM
 

@@ -22,7 +22,7 @@ from waitmark.operators.skew import broadcast_if_small, estimated_bytes
 from waitmark.reporting.catalog import create_namespace, drop_external, quoted
 from waitmark.reporting.views import province_year_summary
 from waitmark.schema import FACTS, FINANCIALS, HOSPITALS, PERIODS, WAITS
-from waitmark.sources.storage import Change, Location, derived_folder, materialize, scratch_scope
+from waitmark.sources.storage import Change, Location, derived_folder, materialize, read_table, scratch_scope
 
 BUCKETED = {FINANCIALS: "bucketed_financials", WAITS: "bucketed_wait_times"}
 BUCKET_KEY = [*HOSPITAL_YEAR, "share"]
@@ -70,8 +70,8 @@ def bucketed_province_year_summary(
 ) -> DataFrame:
     """`vw_province_year_summary` from the bucketed facts, which are stored first if they are absent."""
     financials, waits = bucketed_facts(spark, warehouse, index, buckets=buckets)
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     view = province_year_summary(finances_once=finances_once, in_shares=True)
     return spark.sql(
         view, fact_wait_times=waits, fact_financials=financials, dim_hospitals=hospitals, dim_periods=periods
@@ -95,10 +95,10 @@ def bucketed_facts(
     buckets: int | None = None,
 ) -> list[DataFrame]:
     """The bucketed finances and waits. Only a catalog knows of buckets, so they are named in a namespace."""
-    paths = {table: f"{warehouse}/{table.name}.parquet" for table in FACTS}
-    waits, financials = (spark.read.schema(table.schema).parquet(path) for table, path in paths.items())
+    paths = [f"{warehouse}/{table.name}.parquet" for table in FACTS]
+    waits, financials = (read_table(spark, warehouse, table) for table in FACTS)
     buckets = buckets or min(max(ceil(estimated_bytes(waits) / BUCKET_BYTES), FEWEST_BUCKETS), MOST_BUCKETS)
-    folder = derived_folder(spark, f"buckets_{buckets}", paths.values(), index)
+    folder = derived_folder(spark, f"buckets_{buckets}", paths, index)
     namespace = namespace or f"buckets_{uuid.uuid5(uuid.NAMESPACE_URL, Location(spark, folder).uri()).hex}"
     create_namespace(spark, namespace, folder)
 

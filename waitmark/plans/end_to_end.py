@@ -18,7 +18,7 @@ from waitmark.operators.skew import broadcast_if_small
 from waitmark.reporting.catalog import create_namespace, create_star_schema, publish_views
 from waitmark.schema import DIMENSIONS, HOSPITALS, PERIODS, PROCEDURES, WAITS, Table
 from waitmark.sources.csv_files import read_csv_table
-from waitmark.sources.storage import materialize, new_folder, scratch_scope
+from waitmark.sources.storage import materialize, new_folder, read_table, scratch_scope
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -200,7 +200,7 @@ def store_analyses(
             rows.write.parquet(path, mode="overwrite")
         return analysis.__name__, spark.read.schema(rows.schema).parquet(path)
 
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    waits = read_table(spark, warehouse, WAITS)
     shared = [waits.groupBy(*grain).agg(*wait_totals()).persist() for grain in grains]
     try:
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

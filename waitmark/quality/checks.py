@@ -15,7 +15,7 @@ from waitmark.ingest.validation import convert_cells, line_faults
 from waitmark.operators.skew import flag_unknown
 from waitmark.schema import CODE_LISTS, FACTS, HOSPITALS, PERIODS, TABLES, WAITS, Field, Fixed, Table, Text
 from waitmark.sources.csv_files import read_landing
-from waitmark.sources.storage import new_folder
+from waitmark.sources.storage import new_folder, read_table
 
 COLUMN = ["table_name", "column_name"]
 
@@ -142,7 +142,7 @@ def wait_grain_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     One distinct version means the record was entered twice; more mean that it was restated.
     `surplus_patients` is what the totals would lose if only the newest record were kept.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    waits = read_table(spark, warehouse, WAITS)
     grain = ("hospital_id", "procedure_id", "period_id")
     reported = ("patient_count", "p50_wait_days", "p90_wait_days", "pct_within_benchmark", "data_completeness")
     surplus = F.sum(F.col("copies") * F.col("patient_count")) - F.max_by("patient_count", "last")
@@ -163,9 +163,9 @@ def wait_grain_audit(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def data_completeness_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """For every province and year, even one without records: who stayed silent and how complete the rest is."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     mark, median, wait = F.col("data_completeness"), F.col("p50_wait_days"), F.col("p90_wait_days")
     kinds = {
         "complete_records": mark == "Complete",

@@ -19,7 +19,7 @@ from waitmark.functions.measures import rounded_quotient
 from waitmark.operators.order_statistics import exact_quantiles, quantile, ranked
 from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.csv_files import read_landing
-from waitmark.sources.storage import materialize, new_folder
+from waitmark.sources.storage import StoredTable, materialize, new_folder, read_table
 
 # The large tables with an id of their own, which get a closer look.
 MAIN_TABLES = (WAITS, HOSPITALS)
@@ -74,7 +74,7 @@ def table_shapes(spark: SparkSession, warehouse: str) -> DataFrame:
     """The number of rows and columns of each table, as stored."""
     shapes = []
     for table in TABLES:
-        rows = spark.read.parquet(f"{warehouse}/{table.name}.parquet")
+        rows = StoredTable(spark, f"{warehouse}/{table.name}.parquet").read()
         shapes.append(rows.select(F.lit(table.name), F.count("*"), F.lit(len(rows.columns))))
     return reduce(DataFrame.union, shapes).toDF("table_name", "row_count", "column_count")
 
@@ -92,7 +92,7 @@ def null_counts(spark: SparkSession, warehouse: str) -> DataFrame:
 def _count_values(spark: SparkSession, warehouse: str, tables: Sequence[Table]) -> DataFrame:
     counts = []
     for table in tables:
-        rows, columns = spark.read.parquet(f"{warehouse}/{table.name}.parquet"), []
+        rows, columns = StoredTable(spark, f"{warehouse}/{table.name}.parquet").read(), []
         for position, (name, data_type) in enumerate(rows.dtypes, 1):
             # Tables that came through pandas mark a missing number with NaN, which Spark counts as a value.
             values = F.count(F.when(~F.isnan(name), F.col(name)) if data_type in ("double", "float") else name)
@@ -113,8 +113,7 @@ def _count_values(spark: SparkSession, warehouse: str, tables: Sequence[Table])
 def duplicate_key_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rows beyond the first for each record id and hospital id. Null ids count as one id."""
     counts = (
-        spark.read.schema(table.schema)
-        .parquet(f"{warehouse}/{table.name}.parquet")
+        read_table(spark, warehouse, table)
         .groupBy(table.id)
         .count()
         .select(F.lit(table.name), F.lit(table.id), F.zeroifnull(F.sum(F.col("count") - 1)))
@@ -125,7 +124,7 @@ def duplicate_key_counts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, warehouse: str, *, table: str = WAITS.name) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column. NaN counts as missing."""
-    stored = spark.read.parquet(f"{warehouse}/{table}.parquet")
+    stored = StoredTable(spark, f"{warehouse}/{table}.parquet").read()
     types = {field.name: field.dataType for field in stored.schema if isinstance(field.dataType, NumericType)}
     floats = [name for name, data_type in stored.dtypes if data_type in ("double", "float")]
     rows = stored.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
@@ -196,7 +195,7 @@ def column_statistics(spark: SparkSession, warehouse: str, *, target: str | None
                     F.max(f"{name}_high").cast("string").alias("max_value"),
                 )
             )
-        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet")
+        rows = read_table(spark, warehouse, table)
         shards = rows.groupBy(F.spark_partition_id() % SKETCH_SHARDS).agg(*per_shard)
         statistics.append(shards.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
 
@@ -209,20 +208,13 @@ def table_storage_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """The rows, data files and bytes of each table in a warehouse folder, largest first."""
     sizes = []
     for table in TABLES:
-        path = f"{warehouse}/{table.name}.parquet"
-        rows = spark.read.schema(table.schema).parquet(path).agg(F.count("*").alias("size"))
-        # Only the listing is used: the files' contents are never read.
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("length")
-        sizes.append(rows.unionByName(files, allowMissingColumns=True).withColumn("table_name", F.lit(table.name)))
+        files = StoredTable(spark, f"{warehouse}/{table.name}.parquet").files().values()
+        figures = (F.lit(figure).cast("long") for figure in (len(files), sum(file.size for file in files)))
+        sizes.append(read_table(spark, warehouse, table).select(F.lit(table.name), F.count("*"), *figures))
 
     return (
         reduce(DataFrame.union, sizes)
-        .groupBy("table_name")
-        .agg(
-            F.sum("size").alias("row_count"),
-            F.count("length").alias("file_count"),
-            F.zeroifnull(F.sum("length")).alias("total_bytes"),
-        )
+        .toDF("table_name", "row_count", "file_count", "total_bytes")
         .withColumn("size_label", size_label(F.col("total_bytes")))
         .withColumn("size_rank", F.row_number().over(Window.orderBy(F.desc("total_bytes"), "table_name")))
     )

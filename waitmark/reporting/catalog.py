@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, FractionalType, IntegralType, StringT
 from waitmark.reporting.table_functions import FUNCTIONS, function_definition
 from waitmark.reporting.views import VIEWS
 from waitmark.schema import TABLES, Field, Table
-from waitmark.sources.storage import Location, StoredTable
+from waitmark.sources.storage import Location, StoredTable, read_table
 
 TYPE_FAMILIES = {IntegralType: "integer", FractionalType: "fractional", StringType: "text", BooleanType: "boolean"}
 
@@ -132,7 +132,7 @@ def adhoc_sql(
     `SHOW` and `DESCRIBE` are answered too. Any statement that could change something is refused.
     """
     for table in TABLES:
-        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet")
+        rows = read_table(spark, warehouse, table)
         rows.select(table.columns).createOrReplaceTempView(table.name)
     names = {table.name: table.name for table in TABLES}
     for view, definition in VIEWS.items():
@@ -168,6 +168,7 @@ def create_star_schema(spark: SparkSession, namespace: str, folder: str, tables:
     drop_external(spark, list(names.values()))
     for table, name in names.items():
         stored = StoredTable(spark, f"{folder}/{table.name}.parquet")
+        stored.follow_move()
         location, divided = stored.folder, stored.is_divided_by(table.divided_by)
         spark.sql(
             f"CREATE TABLE {name} ({', '.join(map(definition, table.fields))}) USING parquet "

@@ -16,7 +16,7 @@ from waitmark.ingest.loading import load_tables
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.reporting.name_search import matching_cards
 from waitmark.schema import DIMENSIONS, HOSPITALS, PERIODS, PROCEDURES, WAITS
-from waitmark.sources.storage import Location, new_folder
+from waitmark.sources.storage import Location, new_folder, read_table
 
 # The filter choice that filters nothing.
 ALL = "All"
@@ -30,7 +30,7 @@ def national_kpis(spark: SparkSession, warehouse: str, *, labelled: bool = False
 
     `labelled` adds the number of patients as its card shows it.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
+    waits = read_table(spark, warehouse, WAITS)
     indicators = (
         waits.groupBy("hospital_id")
         .agg(*wait_totals())
@@ -47,8 +47,8 @@ def national_kpis(spark: SparkSession, warehouse: str, *, labelled: bool = False
 
 def compliance_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """National compliance for each fiscal year."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     return (
         waits.groupBy("period_id")
         .agg(*wait_totals())
@@ -60,8 +60,8 @@ def compliance_trend(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def province_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
     """Compliance for each province name, best first."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     return (
         waits.groupBy("hospital_id")
         .agg(*wait_totals())
@@ -90,9 +90,9 @@ def top_bottom_provinces(spark: SparkSession, warehouse: str, *, each: int = 5)
 
 def province_category_summary(spark: SparkSession, warehouse: str, *, category: str | None = None) -> DataFrame:
     """Wait, compliance and patients by province name and category, or for the one category chosen."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     if category is not None:
         procedures = procedures.where(F.col("category") == category)
         waits = waits.join(broadcast_if_small(procedures), "procedure_id", "left_semi")
@@ -115,8 +115,8 @@ def province_category_summary(spark: SparkSession, warehouse: str, *, category:
 
 def category_choices(spark: SparkSession, warehouse: str) -> DataFrame:
     """The category filter's choices: `All`, then the categories that have records."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     return (
         procedures.join(waits.select("procedure_id").distinct(), "procedure_id", "left_semi")
         .agg(F.array_prepend(F.sort_array(F.collect_set("category")), ALL).alias("choices"))
@@ -129,10 +129,10 @@ def province_slice(
     spark: SparkSession, warehouse: str, *, fiscal_year: int | None = None, category: str | None = None
 ) -> DataFrame:
     """Wait, compliance and patients of each province, for every filter choice or only for the one given."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
+    periods = read_table(spark, warehouse, PERIODS)
     chosen = []
     if fiscal_year is not None:
         periods = periods.where(F.col("fiscal_year") == fiscal_year)
@@ -163,10 +163,10 @@ def approx_reporting_hospitals(spark: SparkSession, warehouse: str, *, precision
 
     Distinct counts do not add up, but their sketches merge. 14 bits give a standard error below 1%.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
+    periods = read_table(spark, warehouse, PERIODS)
     return (
         waits.join(broadcast_if_small(periods), "period_id")
         .join(broadcast_if_small(procedures), "procedure_id")
@@ -198,8 +198,8 @@ def filter_choice() -> Column:
 
 def procedure_vs_target(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each procedure's wait beside its target, longest wait first."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     return (
         waits.groupBy("procedure_id")
         .agg(*wait_totals())
@@ -214,9 +214,9 @@ def procedure_vs_target(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def urban_rural_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     """The wait for each procedure name in each setting."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
     return (
         waits.groupBy("hospital_id", "procedure_id")
         .agg(*wait_totals())
@@ -233,8 +233,8 @@ def hospital_table(spark: SparkSession, warehouse: str, *, first: int | None = N
 
     The page shows no ids, so hospitals that agree in name, province, setting and beds are one line.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     line = ("hospital_name", "province", "urban_rural", "bed_count")
     lines = (
         hospitals.withColumnRenamed("province_name", "province")
@@ -284,10 +284,10 @@ def dashboard_refresh(
     present = [table for table in needed if Location(spark, f"{warehouse}/{table.name}.parquet").holds_data()]
     if absent := [table for table in needed if table not in present]:
         load_tables(spark, landing or warehouse, warehouse, absent, stored=present)
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
+    periods = read_table(spark, warehouse, PERIODS)
 
     by_hospital = waits.groupBy("hospital_id").agg(*wait_totals())
     by_procedure = waits.groupBy("procedure_id").agg(*wait_totals())

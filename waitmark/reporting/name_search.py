@@ -17,7 +17,7 @@ from waitmark.operators.skew import narrow_to
 from waitmark.reporting.views import HOSPITAL_PERFORMANCE_CARD
 from waitmark.schema import HOSPITALS
 from waitmark.sources.lookups import waits_near
-from waitmark.sources.storage import Change, Location, derived_folder, materialize
+from waitmark.sources.storage import Change, Location, derived_folder, materialize, read_table
 
 # `size` is the number of whole trigrams in the hospital's name.
 TRIGRAM_SCHEMA = "trigram string, hospital_id bigint, size int"
@@ -42,7 +42,7 @@ def index_hospital_names(spark: SparkSession, warehouse: str, *, index: str | No
     """Store the trigrams of the hospitals' names unless `index` has them, and count the names that hold each."""
     folder = _index_folder(spark, warehouse, index)
     if not Location(spark, f"{folder}/trigram_counts.parquet").exists():
-        hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+        hospitals = read_table(spark, warehouse, HOSPITALS)
         with Change(spark, folder) as change:
             draft = change.draft("name_trigrams.parquet")
             (
@@ -77,8 +77,9 @@ def similar_hospital_names(
     a text of under three characters is like no name.
     """
     index_hospital_names(spark, warehouse, index=index)
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    entries = spark.read.schema(TRIGRAM_SCHEMA).parquet(f"{_index_folder(spark, warehouse, index)}/name_trigrams.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    folder = _index_folder(spark, warehouse, index)
+    entries = spark.read.schema(TRIGRAM_SCHEMA).parquet(f"{folder}/name_trigrams.parquet")
     _, trigrams = _split(spark, text)
     shared = F.count("*")
     closest = materialize(
@@ -98,7 +99,7 @@ def similar_hospital_names(
 
 def matching_cards(spark: SparkSession, warehouse: str, text: str, index: str | None) -> DataFrame:
     """The performance cards of the hospitals whose name contains a text. Only their own records are totalled."""
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     folder = _index_folder(spark, warehouse, index)
     if text and Location(spark, f"{folder}/trigram_counts.parquet").exists():
         hospitals = narrow_to(hospitals, materialize(name_candidates(spark, folder, text)), "hospital_id")

@@ -66,7 +66,8 @@ def function_definition(name: str) -> str:
     function = FUNCTIONS[name]
 
     def chosen(table: str, column: str) -> str:
-        return f"(SELECT * FROM {{{table}}} AS listed WHERE {name}.{column} IS NULL OR listed.{column} = {name}.{column})"
+        argument = f"{name}.{column}"
+        return f"(SELECT * FROM {{{table}}} AS listed WHERE {argument} IS NULL OR listed.{column} = {argument})"
 
     return f"""({", ".join(map(" ".join, PARAMETERS.items()))}) RETURNS TABLE COMMENT '{function.comment}' RETURN
         WITH hospitals AS {chosen("dim_hospitals", "province_code")}, reported AS (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitmark.functions.measures import TOTALS
 from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, PROCEDURES, WAITS
+from waitmark.sources.storage import read_table
 
 
 def _rounded(dividend: str, divisor: str) -> str:
@@ -159,10 +160,10 @@ def vw_province_year_summary(spark: SparkSession, warehouse: str, *, finances_on
     The established view counts a hospital's finances once for each of its wait records, which
     multiplies the staff. `finances_once` counts them once for each reporting hospital instead.
     """
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    financials = spark.read.schema(FINANCIALS.schema).parquet(f"{warehouse}/fact_financials.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    financials = read_table(spark, warehouse, FINANCIALS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    periods = read_table(spark, warehouse, PERIODS)
     view = province_year_summary(finances_once=finances_once)
     return spark.sql(
         view, fact_wait_times=waits, fact_financials=financials, dim_hospitals=hospitals, dim_periods=periods
@@ -171,26 +172,26 @@ def vw_province_year_summary(spark: SparkSession, warehouse: str, *, finances_on
 
 def vw_hospital_performance_card(spark: SparkSession, warehouse: str) -> DataFrame:
     """One card per reporting hospital, with the sample deviation of its waits and a worded grade."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     return spark.sql(HOSPITAL_PERFORMANCE_CARD, fact_wait_times=waits, dim_hospitals=hospitals)
 
 
 def vw_procedure_year_detail(spark: SparkSession, warehouse: str) -> DataFrame:
     """Patients and waits by procedure, province and year, with the wait as a percentage of the target."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
+    periods = read_table(spark, warehouse, PERIODS)
     dimensions = {"dim_hospitals": hospitals, "dim_procedures": procedures, "dim_periods": periods}
     return spark.sql(PROCEDURE_YEAR_DETAIL, fact_wait_times=waits, **dimensions)
 
 
 def vw_urban_rural_equity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Waits, compliance, patients and hospitals by province, setting, procedure name and year."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-    procedures = spark.read.schema(PROCEDURES.schema).parquet(f"{warehouse}/dim_procedures.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
+    procedures = read_table(spark, warehouse, PROCEDURES)
+    periods = read_table(spark, warehouse, PERIODS)
     dimensions = {"dim_hospitals": hospitals, "dim_procedures": procedures, "dim_periods": periods}
     return spark.sql(URBAN_RURAL_EQUITY, fact_wait_times=waits, **dimensions)

@@ -12,7 +12,7 @@ from waitmark.functions.cells import convert, omitted_cell
 from waitmark.operators.skew import spread
 from waitmark.schema import TABLES, Field, Flag, Table, Text
 from waitmark.sources.csv_records import read_csv_records
-from waitmark.sources.storage import Location, materialize, new_folder, scratch_scope
+from waitmark.sources.storage import Location, materialize, new_folder, read_table, scratch_scope
 
 # Writer options for RFC 4180. Spark's defaults would treat backslashes as escapes and trim spaces.
 DIALECT = {
@@ -88,7 +88,7 @@ def export_star_csv(spark: SparkSession, warehouse: str, *, target: str | None =
     target = target or new_folder(spark, "export")
 
     def export(table: Table) -> DataFrame:
-        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet").select(table.columns)
+        rows = read_table(spark, warehouse, table).select(table.columns)
         flags = [field.name for field in table.fields if isinstance(field.kind, Flag)]
         spelled = spread(rows).withColumns({name: F.initcap(F.col(name).cast("string")) for name in flags})
         spelled.write.options(**DIALECT).csv(f"{target}/{table.name}.csv", mode="overwrite")

@@ -148,8 +148,8 @@ def _blocks(lines: DataFrame) -> DataFrame:
         F.collect_list(F.when(_flips(), number)).alias("flips"),
     )
     flipped = F.size(F.filter("flips", lambda flip: flip > last_reset)) % 2 == 1
-    entries = {"from_outside": False, "from_inside": True}
-    composed = summaries.withColumns({name: F.coalesce("reset_to", F.lit(on)) != flipped for name, on in entries.items()})
+    from_outside, from_inside = (F.coalesce("reset_to", F.lit(entered)) != flipped for entered in (False, True))
+    composed = summaries.withColumns({"from_outside": from_outside, "from_inside": from_inside})
 
     in_file, lines_before = Window.partitionBy("file").orderBy("block"), F.sum("size").over(Window.orderBy(*BLOCK))
     return (

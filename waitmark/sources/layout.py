@@ -9,17 +9,18 @@ A sort narrows only its leading column. The optional Z-order narrows several at
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitmark.operators.key_filters import GROUP_ROWS
+from waitmark.operators.key_filters import GROUP_ROWS, bloom_filter_options
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.operators.z_order import with_z_value
 from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, TABLES, WAITS, Table
-from waitmark.sources.storage import Change, new_folder
+from waitmark.sources.storage import Change, new_folder, read_table
 
 # The order of rows within each folder of a divided table.
 ROW_ORDER = {
@@ -28,7 +29,7 @@ ROW_ORDER = {
     HOSPITALS: ("hospital_type", "hospital_id"),
 }
 
-# The columns of the wait facts that the Z-order serves.
+# The columns of the wait facts that the Z-order serves by default.
 Z_KEYS = ("hospital_id", "procedure_id")
 
 
@@ -38,6 +39,7 @@ def write_clustered(
     *,
     target: str | None = None,
     z_order: bool = False,
+    z_keys: Sequence[str] = Z_KEYS,
     group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
     """Store the facts divided by period and the hospitals by province, and describe each stored division.
@@ -46,26 +48,27 @@ def write_clustered(
     itself. A folder name cannot be empty, so other jobs read an empty province code there as null.
 
     A period's waits lie in order of hospital and procedure, which does nothing for a read by procedure. With
-    `z_order` a read by either skips most row groups. A row group holds `group_rows` rows.
+    `z_order` a read by any of the `z_keys` skips most row groups; measures may be among them, for reads of a range
+    of waits or of compliance. A row group holds `group_rows` rows.
     """
     target = target or new_folder(spark, "clustered")
 
     def rewrite(table: Table) -> None:
-        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet")
+        rows = read_table(spark, warehouse, table)
         if table.divided_by:
             order = [table.divided_by, *ROW_ORDER[table]]
             if z_order and table is WAITS:
-                rows = with_z_value(rows, Z_KEYS)
+                rows = with_z_value(rows, z_keys)
                 order.insert(1, "z_value")
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("z_value")
-        writer = rows.write.option("parquet.block.row.count.limit", group_rows)
+        filters = bloom_filter_options(table.id) if table is WAITS else {}
+        writer = rows.write.options(**filters).option("parquet.block.row.count.limit", group_rows)
         writer.parquet(change.draft(f"{table.name}.parquet"), partitionBy=table.divided_by)
 
     def describe(table: Table) -> DataFrame:
         division = F.coalesce(F.col(table.divided_by).cast("string"), F.lit(""))
         return (
-            spark.read.schema(table.schema)
-            .parquet(f"{target}/{table.name}.parquet")
+            read_table(spark, target, table)
             .groupBy(F.lit(table.name).alias("table_name"), division.alias("division"))
             .agg(
                 F.count("*").alias("row_count"),
@@ -90,7 +93,7 @@ def compare_layouts(
     groups, so that it has some hundreds.
     """
     target = target or new_folder(spark, "layouts")
-    records = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet").count()
+    records = read_table(spark, warehouse, WAITS).count()
     group_rows = group_rows or min(max(records // 512, 64), GROUP_ROWS)
 
     def measure(layout: str) -> DataFrame:
@@ -99,8 +102,7 @@ def compare_layouts(
         group = F.struct("_metadata.file_path", F.floor(F.col("_metadata.row_index") / group_rows))
         groups, values = F.count_distinct("group"), F.count_distinct("value")
         return (
-            spark.read.schema(WAITS.schema)
-            .parquet(f"{folder}/fact_wait_times.parquet")
+            read_table(spark, folder, WAITS)
             .select(group.alias("group"), *Z_KEYS)
             .unpivot("group", list(Z_KEYS), "read_by", "value")
             .distinct()
@@ -126,8 +128,8 @@ def make_plain(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def covid_subset(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
     """Store and return the records of the pandemic years, sorted for reading a range of waits."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    periods = read_table(spark, warehouse, PERIODS)
     path = f"{target or new_folder(spark, 'extract')}/covid_subset.parquet"
     (
         waits.join(broadcast_if_small(periods.where(F.col("is_covid_period"))), "period_id", "left_semi")
@@ -141,8 +143,8 @@ def covid_subset(spark: SparkSession, warehouse: str, *, target: str | None = No
 
 def rural_subset(spark: SparkSession, warehouse: str, *, target: str | None = None) -> DataFrame:
     """Store and return the records of hospitals in rural settings, sorted by hospital and then wait."""
-    waits = spark.read.schema(WAITS.schema).parquet(f"{warehouse}/fact_wait_times.parquet")
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    waits = read_table(spark, warehouse, WAITS)
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     rural = hospitals.where(F.col("urban_rural") == "Rural").select("hospital_id")
     path = f"{target or new_folder(spark, 'extract')}/rural_subset.parquet"
     (

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.operators.key_filters import may_be_among
-from waitmark.operators.skew import narrow_to, skew_join
+from waitmark.operators.skew import fits_broadcast, narrow_to, skew_join
 from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.merging import FACTS, LOCATOR, LOCATOR_SCHEMA, Rewrite, draft_by_place
-from waitmark.sources.storage import Change, Location, StoredTable, derived_folder, materialize
+from waitmark.sources.storage import Change, Location, StoredTable, derived_folder, materialize, read_table
 
 
 def lookup_wait_records(
@@ -45,32 +45,35 @@ def lookup_wait_records(
     target = target or derived_folder(spark, "by_place", (f"{warehouse}/{table.name}.parquet" for table in TABLES))
     if not Location(spark, f"{target}/{FACTS}").exists():
         arrange_by_place(spark, warehouse, target=target)
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{target}/dim_hospitals.parquet")
-    waits = spark.read.schema(WAITS.schema).parquet(f"{target}/{FACTS}")
+    hospitals = read_table(spark, target, HOSPITALS).select("hospital_id", "hospital_name", "province_code")
 
     def listed(key: str, values: Sequence[int]) -> DataFrame:
         return spark.createDataFrame(pa.table({key: pa.array([*values, None], pa.int64())}))
 
-    found = {}
-    if record_ids is None and hospital_id is None and province_code is None:
+    ids = None if record_ids is None else listed("record_id", record_ids)
+    if ids is None and hospital_id is None and province_code is None:
         arrivals = spark.read.schema("record_id bigint, received_at timestamp_ntz")
         arrivals, day = arrivals.parquet(queue or f"{warehouse}/wait_submissions.parquet"), F.to_date("received_at")
-        found["record"] = waits_by_id(arrivals.where(day == F.lit(arrivals.agg(F.max(day)).first()[0])), target)
-        (hospital_id,), province_code = waits.agg(F.max("hospital_id")).first(), "ON"
-    if record_ids is not None:
-        found["record"] = waits_by_id(listed("record_id", record_ids), target)
+        ids = arrivals.where(day == F.lit(arrivals.agg(F.max(day)).first()[0]))
+        (hospital_id,), province_code = read_table(spark, target, WAITS).agg(F.max("hospital_id")).first(), "ON"
+
+    # Each lookup's records, the part of the hospital table that they can meet, and how the two are joined.
+    lookups = {}
+    if ids is not None:
+        records = waits_by_id(ids, target)
+        theirs = hospitals if fits_broadcast(hospitals) else narrow_to(hospitals, records, "hospital_id")
+        lookups["record"] = records, theirs, "left"
     if hospital_id is not None:
-        found["hospital"] = waits_near(listed("hospital_id", [hospital_id]), target)
+        records = waits_near(listed("hospital_id", [hospital_id]), target)
+        lookups["hospital"] = records, materialize(hospitals.where(F.col("hospital_id") == hospital_id)), "left"
     if province_code is not None:
-        found["province"] = waits_near(hospitals.where(F.col("province_code") == province_code), target)
-
-    tagged = (records.select(F.lit(lookup).alias("lookup"), *WAITS.columns) for lookup, records in found.items())
-    names = hospitals.select("hospital_id", "hospital_name", "province_code")
-    return (
-        skew_join(reduce(DataFrame.union, tagged), names, "hospital_id", "left", salt="record_id")
-        .where((F.col("lookup") != "province") | (F.col("province_code") == F.lit(province_code)))
-        .select("lookup", *WAITS.columns, "hospital_name", "province_code")
+        chosen = materialize(hospitals.where(F.col("province_code") == province_code))
+        lookups["province"] = waits_near(chosen, target), chosen, "inner"
+    found = (
+        skew_join(records, theirs, "hospital_id", how, salt="record_id").withColumn("lookup", F.lit(lookup))
+        for lookup, (records, theirs, how) in lookups.items()
     )
+    return reduce(DataFrame.union, (rows.select("lookup", *WAITS.columns, *hospitals.columns[1:]) for rows in found))
 
 
 def arrange_by_place(spark: SparkSession, warehouse: str, *, target: str) -> DataFrame:
@@ -78,11 +81,11 @@ def arrange_by_place(spark: SparkSession, warehouse: str, *, target: str) -> Dat
 
     The target may be the warehouse itself, which stays readable meanwhile.
     """
-    hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+    hospitals = read_table(spark, warehouse, HOSPITALS)
     is_in_place = Location(spark, warehouse).uri() == Location(spark, target).uri()
 
     def store(table: Table) -> None:
-        rows = spark.read.schema(table.schema).parquet(f"{warehouse}/{table.name}.parquet").select(table.columns)
+        rows = read_table(spark, warehouse, table).select(table.columns)
         if table is WAITS:
             draft_by_place(change, Rewrite.whole(rows), hospitals)
         elif not is_in_place:
@@ -97,22 +100,22 @@ def arrange_by_place(spark: SparkSession, warehouse: str, *, target: str) -> Dat
 
 def waits_by_id(ids: DataFrame, warehouse: str) -> DataFrame:
     """The stored wait records whose `record_id` is among the given ones."""
-    waits = ids.sparkSession.read.schema(WAITS.schema).parquet(f"{warehouse}/{FACTS}")
+    waits = read_table(ids.sparkSession, warehouse, WAITS)
     ids = materialize(ids.select("record_id").distinct())
     return waits.where(may_be_among(ids, "record_id")).join(ids, "record_id", "left_semi")
 
 
 def waits_near(hospitals: DataFrame, warehouse: str) -> DataFrame:
     """All stored wait records of some hospitals, without a shuffle. For many hospitals a few others come along."""
-    spark, facts = hospitals.sparkSession, StoredTable(hospitals.sparkSession, f"{warehouse}/{FACTS}")
-    if not Location(spark, f"{warehouse}/{LOCATOR}").exists():
-        return narrow_to(spark.read.schema(WAITS.schema).parquet(f"{warehouse}/{FACTS}"), hospitals, "hospital_id")
+    spark = hospitals.sparkSession
+    facts, locator = (StoredTable(spark, f"{warehouse}/{table}") for table in (FACTS, LOCATOR))
+    if not locator.folder.exists():
+        return narrow_to(read_table(spark, warehouse, WAITS), hospitals, "hospital_id")
 
     # A file is skipped only if the locator knows it, so it does no harm if a commit has reached just one of the two.
     is_wanted = may_be_among(hospitals, "hospital_id")
     elsewhere = (
-        spark.read.schema(LOCATOR_SCHEMA)
-        .parquet(f"{warehouse}/{LOCATOR}")
+        locator.read(LOCATOR_SCHEMA)
         .where(F.col("hospital_id").isNull() | is_wanted)
         .groupBy("file")
         .agg(F.count("hospital_id").alias("wanted"))

@@ -16,12 +16,14 @@ from contextvars import ContextVar
 from copy import copy
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import lru_cache
 from itertools import pairwise, product
 from typing import NamedTuple
 from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from waitmark.schema import Table
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,12 @@ GRACE_SECONDS = 6 * 60 * 60
 # Where Spark looks for the list of a folder's files, before it lists the folder itself.
 FILE_LISTS = "_spark_metadata"
 
+# No entry of such a list is longer than this.
+ENTRY_BYTES = 32 * 1024
+
+# Where a committed change lies until all its tables have been switched.
+COMMITTED = "_committed"
+
 # What a table that was a single file is called once it lies in a folder.
 FIRST_FILE = "part-first.parquet"
 
@@ -114,9 +122,9 @@ class Location:
         with closing(self._files.create(self._path, False)) as stream:
             stream.write(content)
 
-    def read(self) -> bytes:
+    def read(self, at_most: int | None = None) -> bytes:
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if at_most is None else stream.readNBytes(at_most))
 
     def move_to(self, destination: Location) -> None:
         self._files.mkdirs(destination._path.getParent())
@@ -230,6 +238,25 @@ def scratch_scope() -> Iterator[ScratchScope]:
             location.discard()
 
 
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """One whole version of a warehouse table, in its declared types.
+
+    This is `spark.read.parquet`, but for two cases in which that finds nothing: a changed table that is reached by
+    another path than it was written by, and a single file that a stopped commit was just turning into a folder.
+    """
+    stored = StoredTable(spark, f"{folder}/{table.name}.parquet")
+    if not stored.folder.exists():
+        wrapped = StoredTable(spark, f"{folder}/{COMMITTED}/old/{table.name}.parquet")
+        stored = wrapped if wrapped.folder.exists() else stored
+    return stored.read(table.schema)
+
+
+@lru_cache(maxsize=16)
+def _open_version(spark: SparkSession, path: str, schema: str | None, _version: tuple[int, int]) -> DataFrame:
+    """Spark shares cached results between reads of a listed table only if they are one and the same read."""
+    return spark.read.load(path, "parquet", schema)
+
+
 class StoredTable:
     """A Parquet table, and the files that make up its current version.
 
@@ -241,12 +268,15 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.folder = Location(spark, path)
+        self._uri = self.folder.uri()
         self._lists = self.folder / FILE_LISTS
 
     def versions(self) -> dict[int, int]:
-        """When each listed version was published, oldest first."""
-        lists = self._lists.data_files().items()
-        return dict(sorted((int(name.removesuffix(".compact")), stamp.modified) for name, stamp in lists))
+        """When each listed version was published, oldest first. A folder that a stream writes to has none of ours."""
+        lists = self._lists.data_files()
+        if not all(name.endswith(".compact") for name in lists):
+            return {}
+        return dict(sorted((int(name.removesuffix(".compact")), stamp.modified) for name, stamp in lists.items()))
 
     def files(self, version: int | None = None) -> dict[str, FileStamp]:
         """The files of a version, by default the current one."""
@@ -258,17 +288,36 @@ class StoredTable:
     def is_divided_by(self, column: str | None) -> bool:
         return any(name.startswith(f"{column}=") for name in self.files())
 
-    def read(self, schema: StructType | str, names: Iterable[str]) -> DataFrame:
-        """The rows of some of the files."""
+    def read(self, schema: str | None = None, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some files, by default those of the current version."""
         base = self.folder.absolute()
-        return self._spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
+        if names is None:
+            if not (latest := max(self.versions().items(), default=None)):
+                return self._spark.read.load(base, "parquet", schema)
+            if self._was_listed_here(latest[0]):
+                return _open_version(self._spark, base, schema, latest)
+            names = self.files()
+        return self._spark.read.load([f"{base}/{name}" for name in names], "parquet", schema, basePath=base)
+
+    def follow_move(self) -> None:
+        """A list names files by their full paths. Renew it if the folder has been moved or copied since."""
+        if (versions := self.versions()) and not self._was_listed_here(max(versions)):
+            self.publish(self.files())
+
+    def _was_listed_here(self, version: int) -> bool:
+        _, *entries = (self._lists / f"{version}.compact").read(ENTRY_BYTES).splitlines()
+        return all(entry["path"] == self._uri_of(entry["name"]) for entry in map(json.loads, entries[:1]))
+
+    def _uri_of(self, name: str) -> str:
+        return f"{self._uri}/{quote(name, '/=')}"
 
     def publish(self, files: Mapping[str, FileStamp]) -> None:
         """Make these files, which lie in the folder already, the current version, unless the newest list says so."""
-        base, latest = self.folder.uri(), max(self.versions(), default=-1)
+        if (latest := max(self.versions(), default=-1)) < 0 and self._lists.data_files():
+            raise ValueError(f"{self._uri} is the output of a stream, and cannot be changed")
         fixed = {"isDir": False, "blockReplication": 1, "blockSize": 0, "action": "add"}
         entries = (
-            {"name": name, "path": f"{base}/{quote(name, '/=')}", "size": size, "modificationTime": modified} | fixed
+            {"name": name, "path": self._uri_of(name), "size": size, "modificationTime": modified} | fixed
             for name, (size, modified) in sorted(files.items())
         )
         content = "\n".join(["v1", *map(json.dumps, entries)]).encode()
@@ -318,7 +367,7 @@ class Change:
         self._spark = spark
         self._root = Location(spark, folder)
         self._drafts = self._root / f"_draft-{uuid.uuid4().hex}"
-        self._committed = self._root / "_committed"
+        self._committed = self._root / COMMITTED
         self._retired = self._root / f"_retired/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
         self._replacing: dict[str, list[str] | None] = {}
 
@@ -343,9 +392,9 @@ class Change:
 
     def listed_tables(self) -> list[str]:
         """The folder's tables, quarantines included, that have lists of files."""
-        lists = (name for tables in ("*", "quarantine/*") for name in self._root.matches(f"{tables}/{FILE_LISTS}"))
-        # A folder that a stream writes to, such as a queue, also has batches without a suffix. It is not ours.
-        return [name.rpartition("/")[0] for name in lists if not self._root.has_child(f"{name}/*[0-9]")]
+        patterns = (f"{tables}.parquet/{FILE_LISTS}" for tables in ("*", "quarantine/*"))
+        lists = (name for pattern in patterns for name in self._root.matches(pattern))
+        return [table for name in lists if self.table(table := name.rpartition("/")[0]).versions()]
 
     def make_plain(self, table: str) -> None:
         """Clear out a table's earlier versions and then its lists. Nothing may be reading it."""
@@ -353,9 +402,8 @@ class Change:
         (self._root / f"{table}/{FILE_LISTS}").move_to(self._retired / f"{table}/last_lists")
 
     def __enter__(self) -> Change:
-        # A list names files by their full paths, so it is renewed here if the folder has been moved or copied.
-        for stored in map(self.table, self.listed_tables()):
-            stored.publish(stored.files())
+        for table in self.listed_tables():
+            self.table(table).follow_move()
         if self._committed.exists():
             self._switch_tables()
             self._committed.move_to(self._retired / "commit")
@@ -394,7 +442,7 @@ class Change:
     def _switch(self, table: str, arriving: dict[str, FileStamp], replaced: list[str] | None) -> None:
         """Every step looks at what is there first, so this can be started again after a stop at any point."""
         stored, new, wrapper = self.table(table), self._committed / f"new/{table}", self._committed / f"old/{table}"
-        # No file system turns a file into a folder in one step. A table is absent between these two, and never again.
+        # No file system turns a file into a folder in one step. Between these two, only `read_table` finds it.
         if stored.folder.is_file():
             stored.folder.move_to(wrapper / FIRST_FILE)
         if wrapper.exists():

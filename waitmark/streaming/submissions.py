@@ -27,7 +27,7 @@ from waitmark.ingest.validation import validate_submissions
 from waitmark.operators.skew import broadcast_if_small, narrow_to, skew_join
 from waitmark.schema import HOSPITALS, PERIODS, WAITS
 from waitmark.sources.merging import merge_into
-from waitmark.sources.storage import Change, Location, materialize, new_folder, scratch_scope
+from waitmark.sources.storage import Change, Location, materialize, new_folder, read_table, scratch_scope
 
 MICRO_BATCH_BYTES = 4 * 1024**3
 
@@ -60,7 +60,7 @@ def stream_load_submissions(
     prepare_target(spark, warehouse, target)
 
     def load_batch(batch: DataFrame, change: Change) -> None:
-        waits = spark.read.schema(WAITS.schema).parquet(f"{target}/fact_wait_times.parquet")
+        waits = read_table(spark, target, WAITS)
         applied = spark.read.schema(APPLIED_SCHEMA).parquet(f"{target}/applied_submissions.parquet")
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/submission_ledger.parquet")
 
@@ -122,8 +122,8 @@ def stream_province_year_kpis(
     target = target or new_folder(spark, "indicators")
 
     def count_batch(batch: DataFrame, change: Change) -> None:
-        hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
-        periods = spark.read.schema(PERIODS.schema).parquet(f"{warehouse}/dim_periods.parquet")
+        hospitals = read_table(spark, warehouse, HOSPITALS)
+        periods = read_table(spark, warehouse, PERIODS)
         versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{target}/counted_versions.parquet")
         totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{target}/live_totals.parquet")
 
@@ -191,7 +191,7 @@ def stream_daily_intake(
     counts = ["submissions", "patients", "late_submissions"]
 
     def count_batch(batch: DataFrame, change: Change) -> None:
-        hospitals = spark.read.schema(HOSPITALS.schema).parquet(f"{warehouse}/dim_hospitals.parquet")
+        hospitals = read_table(spark, warehouse, HOSPITALS)
         seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{target}/seen_submissions.parquet")
         intake = spark.read.schema(INTAKE_SCHEMA).parquet(f"{target}/daily_intake.parquet")
 
