@@ -5,8 +5,8 @@ rows at once (O'Neil and Quass, 1997). A query's scores are the weighted sum of
 bitmap arithmetic, and its best rows are read off from the most significant slice down (Rinfret, O'Neil
 and O'Neil, 2001).
 
-The index is cut into blocks of rows and the queries into blocks of their own. A task answers one block
-of queries from one block of the index, and only its k best rows per query are shuffled on.
+The index is cut into blocks of rows and the queries into blocks of about as many bytes, which copies both least.
+A task streams one block of queries past one block of the index, and only its k best rows per query are shuffled on.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def build_index(vectors: DataFrame, block_rows: int = 16_384) -> DataFrame:
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool = True, block_queries: int = 128
+    index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool = True, block_queries: int = 8_192
 ) -> DataFrame:
     """The k highest inner products for each row of `quantize`: `query_id`, `rank` from 1, `vec_id`, `score`.
 
