@@ -116,7 +116,8 @@ def append_uploads(files: DataFrame, warehouse: str) -> None:
             F.when(status == "committed", F.col("data_rows") - rows_added).otherwise(0).alias("rows_skipped"),
             F.zeroifnull("patients").alias("patients_added"),
         )
-        turned_away = files.join(verdicts.where(F.col("reason").isNotNull()).drop("data_rows"), "file_id")
+        objections = verdicts.where(F.col("reason").isNotNull()).drop("data_rows")
+        turned_away = narrow_to(files, objections, "file_id").join(objections, "file_id")
         merge_waits(change, added)
         merge_into(change, "upload_ledger.parquet", materialize(entries), "file_id")
         merge_into(change, "quarantine/wait_files.parquet", materialize(turned_away), "file_id")

@@ -22,7 +22,7 @@ from waitmark.operators.skew import broadcast_if_small, estimated_bytes
 from waitmark.reporting.catalog import create_namespace, drop_external, quoted
 from waitmark.reporting.views import province_year_summary
 from waitmark.schema import FACTS, FINANCIALS, HOSPITALS, PERIODS, WAITS
-from waitmark.sources.storage import Change, Location, derived_folder, materialize, read_table, scratch_scope
+from waitmark.sources.storage import Location, build_once, derived_folder, materialize, read_table
 
 BUCKETED = {FINANCIALS: "bucketed_financials", WAITS: "bucketed_wait_times"}
 BUCKET_KEY = [*HOSPITAL_YEAR, "share"]
@@ -99,23 +99,25 @@ def bucketed_facts(
     waits, financials = (read_table(spark, warehouse, table) for table in FACTS)
     buckets = buckets or min(max(ceil(estimated_bytes(waits) / BUCKET_BYTES), FEWEST_BUCKETS), MOST_BUCKETS)
     folder = derived_folder(spark, f"buckets_{buckets}", paths, index)
+    # The default namespace is named after the copy, so its tables never have to be pointed at another.
+    if namespace:
+        drop_external(spark, [f"{namespace}.{name}" for name in BUCKETED.values()])
     namespace = namespace or f"buckets_{uuid.uuid5(uuid.NAMESPACE_URL, Location(spark, folder).uri()).hex}"
-    create_namespace(spark, namespace, folder)
+    create_namespace(spark, namespace)
 
-    if not Location(spark, f"{folder}/{BUCKETED[WAITS]}.parquet").exists():
-        with Change(spark, folder) as change, scratch_scope():
-            for (table, name), rows in zip(BUCKETED.items(), _in_shares(financials, waits, buckets)):
-                # Spark deals rows to partitions and to buckets by the same hash, so each bucket is one file.
-                dealt, draft = rows.repartition(buckets, *BUCKET_KEY), f"{namespace}.draft_{uuid.uuid4().hex}"
-                writer = dealt.select(*table.columns, "share").write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
-                writer.saveAsTable(draft, "parquet", path=change.draft(f"{name}.parquet"))
-                spark.sql(f"DROP TABLE {draft}")
+    def build(draft: str) -> None:
+        for (table, name), rows in zip(BUCKETED.items(), _in_shares(financials, waits, buckets)):
+            # Spark deals rows to partitions and to buckets by the same hash, so each bucket is one file.
+            dealt, writing = rows.repartition(buckets, *BUCKET_KEY), f"{namespace}.draft_{uuid.uuid4().hex}"
+            writer = dealt.select(*table.columns, "share").write.bucketBy(buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+            writer.saveAsTable(writing, "parquet", path=f"{draft}/{name}.parquet")
+            drop_external(spark, [writing])
 
+    build_once(spark, folder, build)
     key = ", ".join(BUCKET_KEY)
-    drop_external(spark, [f"{namespace}.{name}" for name in BUCKETED.values()])
     for table, name in BUCKETED.items():
         spark.sql(
-            f"CREATE TABLE {namespace}.{name} ({table.schema}, share int) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({table.schema}, share int) USING parquet "
             f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS "
             f"LOCATION {quoted(Location(spark, f'{folder}/{name}.parquet').absolute())}"
         )

@@ -17,7 +17,7 @@ from waitmark.operators.skew import narrow_to
 from waitmark.reporting.views import HOSPITAL_PERFORMANCE_CARD
 from waitmark.schema import HOSPITALS
 from waitmark.sources.lookups import waits_near
-from waitmark.sources.storage import Change, Location, derived_folder, materialize, read_table
+from waitmark.sources.storage import Location, build_once, derived_folder, materialize, read_table
 
 # `size` is the number of whole trigrams in the hospital's name.
 TRIGRAM_SCHEMA = "trigram string, hospital_id bigint, size int"
@@ -40,22 +40,22 @@ CARD = (
 
 def index_hospital_names(spark: SparkSession, warehouse: str, *, index: str | None = None) -> DataFrame:
     """Store the trigrams of the hospitals' names unless `index` has them, and count the names that hold each."""
-    folder = _index_folder(spark, warehouse, index)
-    if not Location(spark, f"{folder}/trigram_counts.parquet").exists():
-        hospitals = read_table(spark, warehouse, HOSPITALS)
-        with Change(spark, folder) as change:
-            draft = change.draft("name_trigrams.parquet")
-            (
-                hospitals.select("hospital_id", F.lower("hospital_name").alias("name"))
-                .select("hospital_id", _runs(F.col("name")).alias("runs"))
-                .withColumn("size", F.size(_whole(F.col("runs"))))
-                .select(F.explode("runs").alias("trigram"), "hospital_id", "size")
-                .orderBy("trigram", "hospital_id")
-                .write.option("parquet.block.row.count.limit", GROUP_ROWS)
-                .parquet(draft)
-            )
-            counts = spark.read.schema(TRIGRAM_SCHEMA).parquet(draft).groupBy("trigram").count()
-            counts.orderBy("trigram").write.parquet(change.draft("trigram_counts.parquet"))
+
+    def build(draft: str) -> None:
+        (
+            read_table(spark, warehouse, HOSPITALS)
+            .select("hospital_id", F.lower("hospital_name").alias("name"))
+            .select("hospital_id", _runs(F.col("name")).alias("runs"))
+            .withColumn("size", F.size(_whole(F.col("runs"))))
+            .select(F.explode("runs").alias("trigram"), "hospital_id", "size")
+            .orderBy("trigram", "hospital_id")
+            .write.option("parquet.block.row.count.limit", GROUP_ROWS)
+            .parquet(f"{draft}/name_trigrams.parquet")
+        )
+        entries = spark.read.schema(TRIGRAM_SCHEMA).parquet(f"{draft}/name_trigrams.parquet")
+        entries.groupBy("trigram").count().orderBy("trigram").write.parquet(f"{draft}/trigram_counts.parquet")
+
+    build_once(spark, folder := _index_folder(spark, warehouse, index), build)
     counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{folder}/trigram_counts.parquet")
     return counts.withColumnRenamed("count", "hospitals")
 
@@ -101,7 +101,7 @@ def matching_cards(spark: SparkSession, warehouse: str, text: str, index: str |
     """The performance cards of the hospitals whose name contains a text. Only their own records are totalled."""
     hospitals = read_table(spark, warehouse, HOSPITALS)
     folder = _index_folder(spark, warehouse, index)
-    if text and Location(spark, f"{folder}/trigram_counts.parquet").exists():
+    if text and Location(spark, folder).exists():
         hospitals = narrow_to(hospitals, materialize(name_candidates(spark, folder, text)), "hospital_id")
     matching = materialize(hospitals.where(F.lower("hospital_name").contains(F.lower(F.lit(text)))))
     waits = waits_near(matching, warehouse)

@@ -20,7 +20,7 @@ from waitmark.operators.order_statistics import with_position
 from waitmark.operators.skew import broadcast_if_small
 from waitmark.reporting.dashboard import FINEST_SLICE, SLICINGS, filter_choice
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
-from waitmark.sources.storage import Change, Location, derived_folder, read_table, scratch_scope
+from waitmark.sources.storage import build_once, derived_folder, read_table
 
 BUCKET = ["province_code", "urban_rural", "bucket"]
 BITMAP_SCHEMA = (
@@ -92,12 +92,10 @@ def reporter_bitmaps(spark: SparkSession, warehouse: str, index: str | None = No
     """
     paths = [f"{warehouse}/{table.name}.parquet" for table in (WAITS, HOSPITALS)]
     folder = derived_folder(spark, "reporters", paths, index)
-    if not Location(spark, f"{folder}/reporter_bitmaps.parquet").exists():
-        waits, hospitals = read_table(spark, warehouse, WAITS), read_table(spark, warehouse, HOSPITALS)
-        with Change(spark, folder) as change, scratch_scope():
-            _bitmaps(waits, hospitals).write.parquet(change.draft("reporter_bitmaps.parquet"))
+    waits, hospitals = read_table(spark, warehouse, WAITS), read_table(spark, warehouse, HOSPITALS)
+    build_once(spark, folder, lambda draft: _bitmaps(waits, hospitals).write.parquet(f"{draft}/bitmaps.parquet"))
 
-    bitmaps = spark.read.schema(BITMAP_SCHEMA).parquet(f"{folder}/reporter_bitmaps.parquet")
+    bitmaps = spark.read.schema(BITMAP_SCHEMA).parquet(f"{folder}/bitmaps.parquet")
     procedures = read_table(spark, warehouse, PROCEDURES)
     periods = read_table(spark, warehouse, PERIODS)
     return bitmaps.join(broadcast_if_small(procedures), "procedure_id").join(broadcast_if_small(periods), "period_id")

@@ -151,10 +151,10 @@ def _blocks(lines: DataFrame) -> DataFrame:
     from_outside, from_inside = (F.coalesce("reset_to", F.lit(entered)) != flipped for entered in (False, True))
     composed = summaries.withColumns({"from_outside": from_outside, "from_inside": from_inside})
 
-    in_file, lines_before = Window.partitionBy("file").orderBy("block"), F.sum("size").over(Window.orderBy(*BLOCK))
+    counted = composed.withColumn("lines_before", F.sum("size").over(Window.orderBy(*BLOCK)) - F.col("size"))
+    in_file = Window.partitionBy("file").orderBy("block")
     return (
-        _prefix_scan(composed.coalesce(1), in_file, F.lit(False))
-        .withColumn("lines_before", lines_before - F.col("size"))
+        _prefix_scan(counted, in_file, F.lit(False))
         .withColumn("shift", F.col("lines_before") - F.col("first") + 1)
         .withColumn("first_line", F.col("first_filled") + F.col("shift"))
         .select(

@@ -19,7 +19,7 @@ from waitmark.operators.key_filters import may_be_among
 from waitmark.operators.skew import fits_broadcast, narrow_to, skew_join
 from waitmark.schema import HOSPITALS, TABLES, WAITS, Table
 from waitmark.sources.merging import FACTS, LOCATOR, LOCATOR_SCHEMA, Rewrite, draft_by_place
-from waitmark.sources.storage import Change, Location, StoredTable, derived_folder, materialize, read_table
+from waitmark.sources.storage import Change, Location, StoredTable, build_once, derived_folder, materialize, read_table
 
 
 def lookup_wait_records(
@@ -42,8 +42,10 @@ def lookup_wait_records(
     """
     if target is None and Location(spark, f"{warehouse}/{LOCATOR}").exists():
         target = warehouse
-    target = target or derived_folder(spark, "by_place", (f"{warehouse}/{table.name}.parquet" for table in TABLES))
-    if not Location(spark, f"{target}/{FACTS}").exists():
+    elif target is None:
+        target = derived_folder(spark, "by_place", (f"{warehouse}/{table.name}.parquet" for table in TABLES))
+        build_once(spark, target, lambda draft: arrange_by_place(spark, warehouse, target=draft))
+    elif not Location(spark, f"{target}/{FACTS}").exists():
         arrange_by_place(spark, warehouse, target=target)
     hospitals = read_table(spark, target, HOSPITALS).select("hospital_id", "hospital_name", "province_code")
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import math
 import tempfile
 import threading
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
@@ -158,6 +159,24 @@ def derived_folder(spark: SparkSession, purpose: str, sources: Iterable[str], ta
     return f"{target or _shared_folder(spark)}/{purpose}_{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"
 
 
+def build_once(spark: SparkSession, folder: str, build: Callable[[str], object]) -> None:
+    """Unless a folder exists, have `build` fill a draft that then becomes it. If several jobs race, the first wins."""
+    if (finished := Location(spark, folder)).exists():
+        return
+    draft = Location(spark, f"{folder}-draft-{uuid.uuid4().hex}")
+    draft.create_folder()
+    draft.mark_as_scratch()
+    try:
+        with scratch_scope():
+            build(draft.absolute())
+        draft.move_to(finished)
+    except OSError:
+        if not finished.exists():
+            raise
+    finally:
+        draft.discard()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -398,7 +417,7 @@ class Change:
 
     def make_plain(self, table: str) -> None:
         """Clear out a table's earlier versions and then its lists. Nothing may be reading it."""
-        self.table(table).retire(0, self._retired / table)
+        self.table(table).retire(-math.inf, self._retired / table)
         (self._root / f"{table}/{FILE_LISTS}").move_to(self._retired / f"{table}/last_lists")
 
     def __enter__(self) -> Change:
