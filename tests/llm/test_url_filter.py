@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -64,11 +65,22 @@ def rules_by_hand(examples, longest):
             seen[subset] += count
             agreeing[subset, "block" if unwanted else "allow"] += count
     shares = {rule: count / seen[rule[0]] for rule, count in agreeing.items() if count >= 20}
+
+    @cache
+    def is_significant(tokens):
+        for fewer in combinations(tokens, len(tokens) - 1) if len(tokens) > 1 else []:
+            drawn, rate = seen[tokens], agreeing[fewer, "block"] / seen[fewer]
+            deviation = (drawn * rate * (1 - rate) * (1 - drawn / seen[fewer])) ** 0.5
+            if abs(agreeing[tokens, "block"] - drawn * rate) < 4 * deviation:
+                return False
+        return len(tokens) <= 3 or all(map(is_significant, combinations(tokens, len(tokens) - 1)))
+
     return [
         (list(tokens), verdict, share, agreeing[tokens, verdict] / len(examples))
         for (tokens, verdict), share in shares.items()
         if share >= 0.8
         and all(shares.get((fewer, verdict), 0) < share for fewer in combinations(tokens, len(tokens) - 1))
+        and is_significant(tokens)
     ]
 
 
@@ -89,21 +101,7 @@ def test_the_sample_pages_follow_the_list(spark, medium_data):
 
 def test_mined_rules_are_the_confident_combinations_and_judge_unseen_urls(spark, listed, without_broadcasts):
     examples = labelled_urls(0, 900)
-    seen, agreeing = Counter(), Counter()
-    for url, unwanted in examples:
-        tokens = sorted(tokens_by_hand(url))
-        for subset in (subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)):
-            seen[subset] += 1
-            agreeing[subset, "block" if unwanted else "allow"] += 1
-    confident = {
-        rule: count / seen[rule[0]]
-        for rule, count in agreeing.items() if count >= max(20, 0.8 * seen[rule[0]])
-    }
-    expected = [
-        (list(tokens), verdict, confidence, agreeing[tokens, verdict] / len(examples))
-        for (tokens, verdict), confidence in confident.items()
-        if all(confident.get((fewer, verdict), 0) < confidence for fewer in combinations(tokens, len(tokens) - 1))
-    ]
+    expected = rules_by_hand(examples, longest=5)
     odd = [*[examples[1]] * 500, (None, True), ("https://free.test/", None)]
     mined = mine_url_rules(corpus.with_clashing_columns(spark.createDataFrame(examples + odd, LABELLED)))
     assert_same_rows(mined.collect(), expected)
@@ -133,6 +131,16 @@ def test_urls_with_many_frequent_tokens_lose_no_rule(spark, listed):
     assert sorted(rows_of(judged, "page_id", "verdict")) == [(0, "block"), (1, "allow")]
 
 
+def test_twenty_random_parameters_give_no_rule_but_a_planted_one_of_four_tokens(spark):
+    draw, examples = random.Random(0), []
+    for _ in range(10_000):
+        values = [draw.randrange(2) for _ in range(20)]
+        query = "&".join(f"p{number}v{value}" for number, value in enumerate(values))
+        examples.append((f"https://a.test/?{query}", all(values[:4]) or draw.random() < 0.4))
+    mined = mine_url_rules(spark.createDataFrame(examples, LABELLED))
+    assert rows_of(mined, "tokens", "verdict") == [([f"query:p{number}v1" for number in range(4)], "block")]
+
+
 def test_a_long_template_is_mined_without_listing_its_subsets(spark):
     # Each token also stands in one URL of its own, so any two of them, but no single one, imply the template.
     template = [f"t{number}" for number in range(40)]

@@ -68,12 +68,18 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_urls: int = 20,
     min_confidence: float = 0.8,
+    min_deviations: float = 4.0,
 ) -> DataFrame:
     """Rules `tokens`, `verdict`, `confidence` and `support` from all rows of `url` and the boolean `unwanted`.
 
     Each distinct URL counts once, by the majority of its labels, and a tie counts as unwanted. Null URLs
     and labels are ignored, and too few URLs give no rules. A rule needs both the share `min_support` and
-    `min_urls` of them behind it. It is dropped if it is no more confident than with one token fewer.
+    `min_urls` of them behind it.
+
+    A pattern of several tokens is *significant* if its share of unwanted URLs lies `min_deviations` standard
+    deviations from that of each pattern with one token fewer. A rule must be significant, and more confident
+    than those. All its parts of three or more tokens must be significant too, which keeps tokens that say nothing
+    from being tried in every combination. With `min_deviations=0` any gain counts.
 
     Every frequent token of every URL takes part. MLlib's FP-growth would list all subsets of a long URL
     template, so the growth is written out here and stops where only dropped rules can follow: at a pattern
@@ -112,6 +118,7 @@ def mine_url_rules(
         )
         if growing is None:
             patterns = patterns.withColumns({f"{verdict}_to_beat": F.lit(0.0) for verdict in VERDICTS})
+            patterns = patterns.withColumn("significant", F.lit(True))
         else:
             # A pattern counts only if all those with one token fewer were still growing, and have more URLs.
             shorter = growing.select(
@@ -120,6 +127,9 @@ def mine_url_rules(
                 *((F.col(verdict) / holders).alias(f"{verdict}_to_beat") for verdict in VERDICTS),
             )
             subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+            # By chance alone, its URLs would be a draw without replacement from those of the shorter one.
+            excess = F.col("block") - holders * F.col("block_to_beat")
+            variance = holders * F.col("block_to_beat") * F.col("allow_to_beat") * (1 - holders / F.col("holders"))
             patterns = (
                 patterns.withColumn("fewer", F.explode(subsets))
                 .join(shorter, "fewer")
@@ -127,13 +137,14 @@ def mine_url_rules(
                 .groupBy("prefix", "token", "tokens", *VERDICTS)
                 .agg(
                     F.count("*").alias("subsets"),
+                    F.bool_and(excess**2 >= min_deviations**2 * variance).alias("significant"),
                     *(F.max(f"{verdict}_to_beat").alias(f"{verdict}_to_beat") for verdict in VERDICTS),
                 )
                 .where(F.col("subsets") == F.size("tokens"))
                 .drop("subsets")
             )
         levels.append(materialize(patterns))
-        growing = levels[-1].where(F.least(*VERDICTS) > 0)
+        growing = levels[-1].where((F.least(*VERDICTS) > 0) & (F.col("significant") | (F.size("tokens") < 3)))
 
         # A branch keeps the tokens with which its pattern still grows, and hands each the ones that follow it.
         following = F.slice("rest", F.col("place") + 2, F.size("rest"))
@@ -153,6 +164,7 @@ def mine_url_rules(
     to_beat = F.when(F.col("verdict") == "block", F.col("block_to_beat")).otherwise(F.col("allow_to_beat"))
     return materialize(
         reduce(lambda some, more: some.unionByName(more), levels)
+        .where(F.col("significant"))
         .withColumn("holders", holders)
         .unpivot(["tokens", "holders", "allow_to_beat", "block_to_beat"], VERDICTS, "verdict", "agreeing")
         .where((F.col("agreeing") >= needed) & (confidence >= min_confidence) & (confidence > to_beat))
