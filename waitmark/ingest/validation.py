@@ -52,10 +52,7 @@ def check_references(
     records: DataFrame, warehouse: str, faults: Mapping[str, Column] | None = None, *, salt: str
 ) -> DataFrame:
     """Wait records with a `reason`: the ids that the warehouse's dimensions lack, and any other `faults`."""
-    parents = {
-        parent: read_table(records.sparkSession, warehouse, parent)
-        for parent in WAITS.parents
-    }
+    parents = {parent: read_table(records.sparkSession, warehouse, parent) for parent in WAITS.parents}
     return _judge(records, dict(faults or {}), parents, salt).select(*records.columns, "reason")
 
 
