@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitmark.functions.measures import WIDE
 from waitmark.llm.common import Batches, lowered_words, prepare_workers, slices, text_hashes
+from waitmark.operators.order_statistics import with_position
 from waitmark.operators.skew import skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
@@ -44,9 +45,6 @@ HASH_SHIFT = 7
 # The bits in one of Spark's bitmaps.
 BITMAP_BITS = 32_768
 
-# A language's leaders are picked within so many parts of it, and then again within fewer.
-RANKING_PARTS = (4096, 64)
-
 
 def top_collocations(spark: SparkSession, folder: str, *, min_count: int = 10, top: int = 2000) -> DataFrame:
     """The highest-scoring phrases of two or three words in each language of the documents."""
@@ -115,8 +113,8 @@ def _count_active(shard: DataFrame, table: Broadcast, stop: int, shards: int, ma
             keys = {"lang": lang_ids[at], "last_stop": first_stops[at].astype(np.int16) + (shards - 1), **places}
             tally = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
             spelled = [vocabulary.take(tally[place]) for place in places] or [pa.repeat("", len(tally))]
-            columns = langs.dictionary.take(tally["lang"]), pc.binary_join_element_wise(*spelled, " ")
-            return pa.table([*columns, tally["count_all"], tally["last_stop"]], ["lang", "phrase", "count", "last_stop"])
+            named = {"lang": langs.dictionary.take(tally["lang"]), "phrase": pc.binary_join_element_wise(*spelled, " ")}
+            return pa.table(named | {"count": tally["count_all"], "last_stop": tally["last_stop"]})
 
         # Position i stands for the phrase of the current length that starts at word i.
         hashes, first_stops = text_hashes(langs.dictionary)[lang_ids], np.zeros(len(lang_ids), np.uint8)
@@ -138,10 +136,12 @@ def _count_active(shard: DataFrame, table: Broadcast, stop: int, shards: int, ma
 
 def _occupied_cells(frequent: DataFrame, max_words: int, cells: int) -> np.ndarray:
     """For each hash cell, whether it holds one of the phrases that can still be extended."""
+
+    def extended(head: Column, word: Column) -> Column:
+        return F.shiftrightunsigned(head, HASH_SHIFT).bitwiseXOR(F.xxhash64(word))
+
     words = F.split("phrase", " ")
-    hashed = F.aggregate(
-        words, F.xxhash64("lang"), lambda head, word: F.shiftrightunsigned(head, HASH_SHIFT).bitwiseXOR(F.xxhash64(word))
-    )
+    hashed = F.aggregate(words, F.xxhash64("lang"), extended)
     bitmaps = (
         frequent.where((F.col("phrase") != "") & (F.size(words) < max_words))
         .select(hashed.bitwiseAND(cells - 1).alias("cell"))
@@ -202,10 +202,7 @@ def score_collocations(phrases: DataFrame, *, absorbed_percent: int = 50) -> Dat
 def rank_collocations(scored: DataFrame, top: int) -> DataFrame:
     """The `top` scored phrases of each language with their `rank`. Ties go to the higher count, then by bytes.
 
-    No task ranks a whole language, only one part of it or the leaders of a few parts.
+    Ranks come from sorted ranges, so no task sorts a whole language.
     """
-    order = F.desc("score"), F.desc("a"), "phrase"
-    for within in (*([F.pmod(F.xxhash64("phrase"), parts)] for parts in RANKING_PARTS), []):
-        rank = F.row_number().over(Window.partitionBy("lang", *within).orderBy(*order))
-        scored = scored.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
-    return scored.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = with_position(scored, ["lang"], [F.desc("score"), F.desc("a"), "phrase"]).where(F.col("position") <= top)
+    return ranked.select("lang", F.col("position").alias("rank"), "phrase", "a", "l", "r", "n", "score")
