@@ -12,6 +12,7 @@ from tests.builders import frame, hospital, wait
 from tests.compare import assert_same_rows, rows_of
 from waitmark.ingest.loading import load_hospitals
 from waitmark.schema import HOSPITALS, PERIODS, TABLES, WAITS
+from waitmark.sources import csv_records
 from waitmark.sources.csv_files import DIALECT, export_star_csv, read_csv_table, round_trip_report
 from waitmark.sources.csv_records import csv_cells, read_csv_records
 
@@ -85,7 +86,8 @@ def test_inch_marks_beside_quoted_cells_and_line_breaks_in_the_header(spark, tmp
     assert_same_rows(csv_cells(spark, f"{tmp_path}/table.csv").collect(), expected)
 
 
-def test_a_cell_may_have_any_number_of_lines(spark, tmp_path, settings):
+def test_a_cell_may_have_any_number_of_lines(spark, tmp_path, settings, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(csv_records, "BROADCAST_LINES", 1_000)
     settings({"spark.sql.files.maxPartitionBytes": "100000"})
     text = 'id,note\n1,"' + 'a ""line"",\n' * 150_000 + '"\n2,short\n'
     (tmp_path / "table.csv").write_text(text)

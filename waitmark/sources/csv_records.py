@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitmark.functions.cells import INSIDE_QUOTES, split_cells
@@ -33,6 +33,9 @@ TIDY_RECORD = rf"\A{TIDY_CELL}(?:,{TIDY_CELL})*+\r?\z"
 
 BLOCK = ["file", "block"]
 
+# The numbers of the lines in long records are broadcast up to this many. Beyond that the lines are shuffled to them.
+BROADCAST_LINES = 1_000_000
+
 
 def csv_cells(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """The header and every record of a CSV file, or of a folder of parts, as `line_no`, `is_header` and `cells`.
@@ -55,30 +58,29 @@ def read_csv_records(spark: SparkSession, path: str, *, strict: bool = False) ->
     forgotten quote may also be closed by the next quoted cell, which leaves text behind the closing quote. A `strict`
     read raises the same error for a record of several lines that shows this sign.
     """
-    text, line_no = F.col("text"), F.col("line_no")
-    lines = _lines(spark, path)
-    blocks = materialize(_blocks(lines))
-    header_line, header, has_long_records = (
-        blocks.coalesce(1).agg(F.min("header_line"), F.min_by(_cells(text), "first_line"), F.bool_or("opens")).first()
-    )
-    numbered = lines.join(broadcast_if_small(blocks.drop("text")), BLOCK)
+    text, line_no, cells = F.col("text"), F.col("line_no"), _cells(F.col("text"))
+    lines, seen = _lines(spark, path), Observation()
+    overview = F.min_by(cells, "first_line").alias("header"), F.bool_or("opens").alias("has_long_records")
+    blocks = materialize(_blocks(lines).observe(seen, *overview).drop("text"))
+    header = seen.get["header"] or []
+    numbered = lines.join(broadcast_if_small(blocks), BLOCK)
     numbered = numbered.withColumn("line_no", F.col("number") + F.col("shift"))
 
     is_header = line_no == F.col("header_line")
     is_whole_header = (is_header & ~F.col("from_outside")).alias("is_header")
     records = numbered.where(_is_filled(text)).select(line_no, "file", is_whole_header, text)
-    if has_long_records:
+    if seen.get["has_long_records"]:
         spanned, joined = _join_long_records(numbered, strict)
-        records = records.join(broadcast_if_small(spanned), "line_no", "left_anti")
+        records = records.join(spanned, "line_no", "left_anti")
         records = records.union(joined.select(line_no, "file", is_header, text))
         # A cell that the first line leaves open has kept its quote.
         if any(cell.startswith('"') for cell in header):
-            (header,) = joined.where(line_no == header_line).select(_cells(text)).first() or (header,)
+            is_first = line_no == blocks.agg(F.min("header_line")).scalar()
+            (header,) = joined.where(is_first).select(cells).first() or (header,)
 
-    header = header or []
     other_header = F.raise_error(F.concat("file", F.lit(f" does not start with the header {','.join(header)}")))
-    is_record = F.when(~F.col("is_header"), True).when(_cells(text) == F.lit(header), False)
-    return header, records.where(is_record.otherwise(other_header)).select(line_no, _cells(text).alias("cells"))
+    is_record = F.when(~F.col("is_header"), True).when(cells == F.lit(header), False)
+    return header, records.where(is_record.otherwise(other_header)).select(line_no, cells.alias("cells"))
 
 
 def _is_filled(line: Column) -> Column:
@@ -180,6 +182,7 @@ def _join_long_records(numbered: DataFrame, strict: bool) -> tuple[DataFrame, Da
     in_block = Window.partitionBy(*BLOCK).orderBy(line_no)
     steps = numbered.where((F.col("opens") | F.col("entered_inside")) & (_resets() | _flips()))
     partner = F.when(opens, F.lead(line_no).over(in_block)).otherwise(F.lag(line_no).over(in_block))
+    seen = Observation()
     spans = materialize(
         _prefix_scan(steps, in_block, F.col("entered_inside"))
         .where(F.col("starts_inside") != opens)
@@ -187,11 +190,14 @@ def _join_long_records(numbered: DataFrame, strict: bool) -> tuple[DataFrame, Da
         .withColumn("end", F.lead(line_no).over(Window.partitionBy("file", "paired_in").orderBy(line_no)))
         .where(opens)
         .select("file", "lines_before_file", line_no, "end")
+        .observe(seen, F.count_if(F.isnull("end")).alias("unclosed"), F.sum(F.col("end") - line_no + 1).alias("lines"))
     )
-    _refuse(spans.where(F.col("end").isNull()))
-    spanned = materialize(spans.select(line_no.alias("start"), F.explode(F.sequence(line_no, "end")).alias("line_no")))
+    if seen.get["unclosed"]:
+        _refuse(spans.where(F.isnull("end")))
+    spanned = spans.select(line_no.alias("start"), F.explode(F.sequence(line_no, "end")).alias("line_no"))
+    spanned = F.broadcast(spanned) if seen.get["lines"] <= BROADCAST_LINES else materialize(spanned)
     joined = materialize(
-        numbered.join(broadcast_if_small(spanned), "line_no")
+        numbered.join(spanned, "line_no")
         .groupBy(F.col("start").alias("line_no"), "file", "lines_before_file", "header_line")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["text"], "\n").alias("text"))
     )
