@@ -54,6 +54,6 @@ def test_a_stage_on_odd_rows_and_on_none(spark, folder, name, kept):
 
 
 def test_every_operator_has_a_job_on_the_command_line(spark, folder, tmp_path):
-    assert len({job.__module__ for job in jobs(["llm"]).values()}) == 10
+    assert len({job.__module__ for job in jobs(["llm"]).values()}) == 13
     main(["quality_verdicts", folder, "--max-failure-rate", "0", "--output", str(tmp_path)], packages=["llm"])
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/quality_verdicts.parquet"), "kept")) == {(False,)}

@@ -76,15 +76,15 @@ def test_only_a_host_with_enough_evidence_against_it_loses_its_sound_documents(s
 
 
 def test_shrunk_rates_worked_by_hand(spark):
-    # The rates 0.1, 0.5 and 0.9 vary by 0.16, of which sampling explains 0.025, so the prior weighs 0.09 / 0.135 texts.
-    failures = {"good": 1, "mixed": 5, "bad": 9}
+    # The rates 0.2, 0.5 and 0.8 vary by 0.09, of which sampling explains 0.025, so the prior weighs 0.16 / 0.065 texts.
+    failures = {"good": 2, "mixed": 5, "bad": 8}
     rows = [
         (page, f"{page}" if page < failing else corpus.prose(page, 80), None, host)
         for host, failing in failures.items()
         for page in range(10)
     ]
     rates = dict(rows_of(judge_quality(spark.createDataFrame(rows, corpus.DOCUMENT)), "host", "host_failure_rate"))
-    assert rates == pytest.approx({"good": 4 / 32, "mixed": 16 / 32, "bad": 28 / 32})
+    assert rates == pytest.approx({"good": 7 / 27, "mixed": 1 / 2, "bad": 20 / 27})
 
 
 def test_no_rows_give_no_rows(spark):
