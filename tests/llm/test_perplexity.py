@@ -43,7 +43,8 @@ def textbook_model(texts):
     return interpolated(trigrams, interpolated(bigrams, interpolated(unigrams, lambda _: 1 / perplexity.WORD_IDS)))
 
 
-def test_many_shards_and_replicas_score_like_the_textbook_model(spark):
+@pytest.mark.parametrize(("fan_out", "hops"), [(128, 1), (2, 3)])
+def test_many_shards_and_replicas_score_like_the_textbook_model(spark, fan_out, hops):
     draw = random.Random(0)
 
     def text(lang):
@@ -54,8 +55,9 @@ def test_many_shards_and_replicas_score_like_the_textbook_model(spark):
     asked = [*((lang, text(lang)) for lang in ("en", "fr", None) for _ in range(15)), trusted[0], ("en", "never seen")]
     models = {lang: textbook_model([text for of, text in trusted if of == lang]) for lang, _ in trusted[::80]}
     model = perplexity.train_language_model(
-        spark.createDataFrame(trusted, "lang string, text string"), shard_bytes=5_000
+        spark.createDataFrame(trusted, "lang string, text string"), shard_bytes=5_000, fan_out=fan_out
     )
+    assert len(model.route.runs) >= hops
     assert all(len(shares) > 3 for shares in model.shares.values())
 
     rows = [(key, *row) for key, row in enumerate([*asked, ("en", None), ("en", " "), ("de", "no model")])]
@@ -85,6 +87,15 @@ def test_words_beyond_the_list_keep_their_own_counts_and_unseen_ones_stay_unseen
     ]
 
 
+def test_a_small_model_is_spread_out_and_its_busiest_shard_is_shared(spark):
+    texts = [f"{corpus.prose(seed, 300, 5_000)} {'same old ' * 300}" for seed in range(300)]
+    model = perplexity.train_language_model(corpus.documents(spark, texts))
+    ((lang, shares),) = model.shares.items()
+    replicas = perplexity._replicas(model, {lang: sum(map(len, texts))}, perplexity.TASK_BYTES)[-1][lang]
+    assert len(shares) >= 8 and shares.max() > 0.3
+    assert (shares / replicas).max() <= 2 / len(shares) and replicas.sum() <= 1.5 * len(shares)
+
+
 def test_clean_documents_stay_and_surprising_junk_goes_on_unseen_labels(spark, medium_data):
     docs = spark.read.parquet(f"{medium_data}/documents.parquet")
     labels = spark.read.parquet(f"{medium_data}/labels.parquet")

@@ -15,8 +15,8 @@ The figures of a bounded list of frequent words go to every shard, and all pairs
 lie in one shard. Beyond that list a shard thus needs only its own words, however large the vocabulary is.
 
 No task holds a whole model. A language has more shards the more trusted text it has, and a shard is copied
-to as many tasks as its share of the texts calls for. A shuffled row per trigram would outweigh the corpus,
-so trigrams travel in parcels: one compressed row for all that a slice of the input sends to one shard.
+to as many tasks as its share of the texts calls for. Trigrams reach the shards in `parcels`, by way of relays
+if the shards are many, and the answers return the way they came.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from hashlib import blake2b
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -31,14 +32,27 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waitmark.llm.common import SLICE_SIZE, WORD, Batches, offsets_of, prepare_workers, row_key, run_starts, slices
+from waitmark.llm.common import WORD, Batches, offsets_of, prepare_workers, row_key, run_starts, slices
+from waitmark.llm.parcels import (
+    ADDRESS,
+    FAN_OUT,
+    PARCEL,
+    Route,
+    Rows,
+    batched,
+    deliver,
+    each_row,
+    fractions,
+    pack,
+    relay,
+    unpack,
+)
 from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
@@ -56,13 +70,17 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 SHARD_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 64 * 1024 * 1024
 
+# A small model is still cut into about this many shards, down to this size, so that no language is left to one task.
+FEWEST_SHARDS = 16
+SMALLEST_SHARD_BYTES = 128 * 1024
+
 # The kinds of parcel, in the order in which a task needs them.
-WORDS, TRIGRAMS, CONTEXTS, REQUESTS, TEXTS, ANSWERS = range(6)
-PARCEL = "lang string, shard int, kind int, parcel binary"
+WORDS, TRIGRAMS, CONTEXTS, REQUESTS, TEXTS, SENDERS, ANSWERS = range(7)
 WORD_PARCELS = 32
 EVERY_SHARD = -1
 
-Rows = Iterator[dict]
+TRAINING_PARCEL = f"{PARCEL}, replica int, uses long, rarities array<long>"
+SCORING_PARCEL = f"{PARCEL}, replica int, hop int, origin long"
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,6 +187,7 @@ class LanguageModel:
     """Stored parcels of `shards` and of `words`, with each shard's share of its language's trigrams."""
 
     listed: Broadcast
+    route: Route
     shards: DataFrame
     words: DataFrame
     shares: dict[str, np.ndarray]
@@ -177,12 +196,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    trusted: DataFrame, *, shard_bytes: int = SHARD_BYTES, listed_words: int = LISTED_WORDS
+    trusted: DataFrame, *, shard_bytes: int = SHARD_BYTES, listed_words: int = LISTED_WORDS, fan_out: int = FAN_OUT
 ) -> LanguageModel:
     """Train on every lower-cased `text` of each `lang`, pruning nothing. A null language is one more language.
 
     The `listed_words` most frequent words have their rank as id, which packs well. Every other word has a
     negative id made of 63 bits of its hash, so the length of the list affects the cost but not the scores.
+    The same goes for `shard_bytes` and `fan_out`, the most parcels that a slice of text is dealt into.
     """
     spark = trusted.sparkSession
     prepare_workers(spark)
@@ -195,47 +215,42 @@ def train_language_model(
         for lang, batch in _by_language(batches, widths):
             _, u, v, w = _trigrams(batch["text"], listed.value)
             positions = np.stack([u, v, w, np.ones_like(w)])[:, v | w != 0]
-            counted = _summed([positions])
-            for shard, at in _deal(*counted[:2], widths[lang]):
-                yield _parcel(lang, shard, TRIGRAMS, *counted[:, at], in_order=True)
+            yield from _send_trigrams(route, 0, lang, _summed([positions]), in_order=True)
 
     def add_up(batches: Batches) -> Rows:
-        for (lang, shard), rows in groupby(_rows(batches), itemgetter("lang", "shard")):
+        for (lang, shard), rows in groupby(each_row(batches), itemgetter("lang", "shard")):
             held, waiting = [], 0
-            for counted in map(_unpack, rows):
+            for counted in map(unpack, rows):
                 held.append(counted)
                 waiting += counted.size
                 if waiting > 4 * held[0].size:
                     held, waiting = [_summed(held)], 0
             counted = _summed(held)
-            yield _parcel(lang, shard, TRIGRAMS, *counted, in_order=True) | {"rarities": _count_of_counts(counted[3])}
+            yield pack(lang, shard, TRIGRAMS, *counted, in_order=True) | {"rarities": _count_of_counts(counted[3])}
 
     def smooth(batches: Batches) -> Rows:
-        for row in _rows(batches):
-            lang, (u, v, w, counts) = row["lang"], _unpack(row)
+        for row in each_row(batches):
+            lang, (u, v, w, counts) = row["lang"], unpack(row)
             starts = _group_starts(u, v)
             taken = trigram_discounts[lang][np.minimum(counts, 3)]
             mass = np.add.reduceat(taken, starts)
             backoffs = mass / np.add.reduceat(counts, starts)
-            yield _parcel(lang, row["shard"], CONTEXTS, u[starts], v[starts], backoffs, in_order=True)
+            yield pack(lang, row["shard"], CONTEXTS, u[starts], v[starts], backoffs, in_order=True)
             gains = (counts - taken) / np.repeat(mass, np.diff(starts, append=len(counts)))
-            for shard, at in _deal(v, w, widths[lang]):
-                yield _parcel(lang, shard, TRIGRAMS, v[at], w[at], u[at], gains[at]) | {"uses": counts[at].sum()}
+            yield from _send_trigrams(route, 0, lang, [v, w, u, gains, counts])
 
     def file_by_ending(batches: Batches) -> Rows:
-        for (lang, shard, kind), rows in groupby(_rows(batches), itemgetter("lang", "shard", "kind")):
+        for (lang, shard, kind), rows in groupby(each_row(batches), itemgetter("lang", "shard", "kind")):
             if kind == CONTEXTS:
                 yield from rows
                 continue
-            uses, parcels = zip(*((row["uses"], _unpack(row)) for row in rows))
-            columns = np.concatenate(parcels, axis=1)
-            columns = columns[:, np.lexsort(columns[2::-1])]
+            *columns, counts = _in_order(list(map(unpack, rows)))
             rarities = _count_of_counts(_continuations(*columns[:2])[1])
-            yield _parcel(lang, shard, kind, *columns, in_order=True) | {"uses": sum(uses), "rarities": rarities}
+            yield pack(lang, shard, kind, *columns, in_order=True) | {"uses": counts.sum(), "rarities": rarities}
 
     def tally_words(batches: Batches) -> Batches:
-        for row in _rows(batches):
-            v, w = _unpack(row)[:2]
+        for row in each_row(batches):
+            v, w = unpack(row)[:2]
             starts, counts = _continuations(v, w)
             seen, places = np.unique(np.concatenate([v[starts], w[starts]]), return_inverse=True)
             v, w = places.reshape(2, -1)
@@ -250,13 +265,15 @@ def train_language_model(
 
     def bundle_words(words: pa.Table) -> pa.Table:
         columns = (column.to_numpy() for column in words.select(["word", *figures]).sort_by("word").columns)
-        parcel = _parcel(words["lang"][0].as_py(), words["shard"][0].as_py(), WORDS, *columns)
+        parcel = pack(words["lang"][0].as_py(), words["shard"][0].as_py(), WORDS, *columns)
         return pa.Table.from_pylist([parcel], parcel_schema)
 
     with scratch_scope() as scope:
         texts = materialize(trusted.select("lang", F.make_valid_utf8("text").alias("text")).fillna(""))
         sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()
+        shard_bytes = min(shard_bytes, max(SMALLEST_SHARD_BYTES, sum(size for _, size in sizes) // FEWEST_SHARDS))
         widths = {lang: max(1, math.ceil(size / shard_bytes)) for lang, size in sizes}
+        route = Route.plan(widths, _shard_of, fan_out)
 
         frequencies = materialize(
             texts.select("text")
@@ -272,15 +289,13 @@ def train_language_model(
         in_order = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
         listed = spark.sparkContext.broadcast(in_order["word"].combine_chunks().cast(pa.binary()))
 
-        schema = f"{PARCEL}, uses long, rarities array<long>"
-        partial = texts.mapInArrow(_batched(count_trigrams, PARCEL), PARCEL)
-        by_context = partial.repartition("lang", "shard").sortWithinPartitions("lang", "shard")
-        counted = materialize(by_context.mapInArrow(_batched(add_up, schema), schema))
+        schema, place = TRAINING_PARCEL, ("lang", "shard")
+        by_context = _relay_trigrams(texts.mapInArrow(batched(count_trigrams, schema), schema), route, _summed)
+        counted = materialize(deliver(by_context, place, [], add_up, schema))
         trigram_discounts = _discounts_by_language(counted)
 
-        smoothed = counted.mapInArrow(_batched(smooth, schema), schema)
-        by_ending = smoothed.repartition("lang", "shard").sortWithinPartitions("lang", "shard", "kind")
-        shards = scope.keep(materialize(by_ending.mapInArrow(_batched(file_by_ending, schema), schema)))
+        by_ending = _relay_trigrams(counted.mapInArrow(batched(smooth, schema), schema), route, _in_order)
+        shards = scope.keep(materialize(deliver(by_ending, place, ["kind"], file_by_ending, schema)))
 
     trigrams = shards.where(F.col("kind") == TRIGRAMS)
     bigram_discounts = _discounts_by_language(trigrams)
@@ -318,7 +333,26 @@ def train_language_model(
     for lang, shard, count in trigrams.select("lang", "shard", "uses").collect():
         uses[lang][shard] = count
     shares = {lang: counts / counts.sum() for lang, counts in uses.items()}
-    return LanguageModel(listed, shards, words, shares, bigram_discounts, unigrams)
+    return LanguageModel(listed, route, shards, words, shares, bigram_discounts, unigrams)
+
+
+def _send_trigrams(route: Route, hop: int, lang: str, columns: Sequence[np.ndarray], in_order: bool = False) -> Rows:
+    """Deal trigrams by their first two columns. A run has a relay for each of its shards, and so as much work."""
+    replica = TaskContext.get().partitionId() % min(route.runs[hop], route.widths[lang])
+    for run, at in route.deal(hop, lang, *columns[:2]):
+        yield pack(lang, run, TRIGRAMS, *(column[at] for column in columns), in_order=in_order) | {"replica": replica}
+
+
+def _relay_trigrams(parcels: DataFrame, route: Route, merge: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """Take trigrams through the relays, which `merge` each load, until every parcel is addressed to one shard."""
+
+    def forward(hop: int, lang: str, load: list[dict]) -> Rows:
+        return _send_trigrams(route, hop, lang, merge(list(map(unpack, load))), in_order=True)
+
+    for hop in route.relays:
+        work = partial(relay, kind=TRIGRAMS, forward=partial(forward, hop))
+        parcels = deliver(parcels, ADDRESS, [], work, TRAINING_PARCEL)
+    return parcels
 
 
 def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TASK_BYTES) -> DataFrame:
@@ -328,70 +362,102 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
     """
     texts = texts.select("key", "lang", F.make_valid_utf8("text").alias("text")).fillna("")
     sizes = dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
-    wanted = {lang: shares * sizes.get(lang, 0) / task_bytes for lang, shares in model.shares.items()}
-    replicas = {lang: np.maximum(1, np.ceil(tasks).astype(int)) for lang, tasks in wanted.items()}
-    listed, discounts, unigrams = model.listed, model.bigram_discounts, model.unigrams
+    replicas = _replicas(model, sizes, task_bytes)
+    listed, route, discounts, unigrams = model.listed, model.route, model.bigram_discounts, model.unigrams
+
+    def send(hop: int, origin: int, lang: str, columns: Sequence[np.ndarray]) -> Rows:
+        """Deal requests that are in order. The slices or loads of a task take turns among a run's replicas."""
+        turn = (origin >> 32) + (origin & 0xFFFFFFFF)
+        for run, at in route.deal(hop, lang, *columns[:2]):
+            request = pack(lang, run, REQUESTS, *(column[at] for column in columns), in_order=True)
+            yield request | {"replica": turn % replicas[hop][lang][run], "hop": hop, "origin": origin}
 
     def ask(batches: Batches) -> Rows:
-        """For each slice of texts: their keys, and for each shard the trigrams that it scores, counted per text."""
+        """For each slice of texts: their keys, and requests for their trigrams, counted per text."""
         partition = TaskContext.get().partitionId()
-        for origin, (lang, batch) in enumerate(_by_language(batches, replicas), partition << 32):
+        for origin, (lang, batch) in enumerate(_by_language(batches, discounts), partition << 32):
             owners, u, v, w = _trigrams(batch["text"], listed.value)
             halves = batch["key"].to_numpy().view(np.uint32).reshape(-1, 2).T
             tokens = np.bincount(owners[v | w != 0], minlength=len(batch))
-            yield _parcel(lang, -1, TEXTS, *halves, tokens) | {"replica": partition, "origin": origin}
+            yield pack(lang, -1, TEXTS, *halves, tokens) | {"replica": partition, "hop": 0, "origin": origin}
 
             order = np.lexsort([u, w, v])
             starts = _group_starts(v[order], w[order], u[order], owners[order])
             distinct, counts = order[starts], np.diff(starts, append=len(order))
-            v, w, u, owners = v[distinct], w[distinct], u[distinct], owners[distinct]
-            for shard, at in _deal(v, w, len(replicas[lang])):
-                request = _parcel(lang, shard, REQUESTS, v[at], w[at], u[at], owners[at], counts[at], in_order=True)
-                yield request | {"replica": partition % replicas[lang][shard], "origin": origin}
+            yield from send(0, origin, lang, [v[distinct], w[distinct], u[distinct], owners[distinct], counts])
+
+    def pass_on(hop: int, batches: Batches) -> Rows:
+        """Merge requests under new owner numbers, and leave a record of whom each number stands for."""
+        partition = TaskContext.get().partitionId()
+        origins = iter(range(partition << 32, (partition + 1) << 32))
+
+        def forward(lang: str, load: list[dict]) -> Rows:
+            origin, requests, senders, taken = next(origins), list(map(unpack, load)), [], 0
+            for row, request in zip(load, requests):
+                owners, places = np.unique(request[3], return_inverse=True)
+                senders.append(np.stack([np.full_like(owners, row["origin"]), owners]))
+                request[3] = taken + places
+                taken += len(owners)
+            yield pack(lang, -1, SENDERS, *np.hstack(senders)) | {"replica": partition, "hop": hop, "origin": origin}
+            yield from send(hop, origin, lang, _in_order(requests))
+
+        return relay(batches, REQUESTS, forward)
 
     def replicate(batches: Batches) -> Rows:
-        for row in _rows(batches):
-            copies = replicas[row["lang"]]
+        for row in each_row(batches):
+            copies = replicas[-1][row["lang"]]
             for shard in range(len(copies)) if row["shard"] == EVERY_SHARD else [row["shard"]]:
                 yield from (row | {"shard": shard, "replica": replica} for replica in range(copies[shard]))
 
     def answer(batches: Batches) -> Rows:
         """Load a shard from its first rows, and stream the requests that follow past it."""
-        for (lang, number, _), rows in groupby(_rows(batches), itemgetter("lang", "shard", "replica")):
+        for (lang, number, _), rows in groupby(each_row(batches), itemgetter("lang", "shard", "replica")):
             widths = {WORDS: 4, TRIGRAMS: 4, CONTEXTS: 3}
             parts, shard = {kind: [np.zeros((width, 0), np.int64)] for kind, width in widths.items()}, None
             for row in rows:
-                if row["kind"] == TEXTS:
+                if row["kind"] in (TEXTS, SENDERS):
                     yield row
                 elif row["kind"] != REQUESTS:
-                    parts[row["kind"]].append(_unpack(row))
+                    parts[row["kind"]].append(unpack(row))
                 else:
                     if shard is None:
                         tables = (np.hstack(parts.pop(kind)) for kind in widths)
                         shard = Shard(*tables, discounts[lang], unigrams[lang])
-                    v, w, u, owners, counts = _unpack(row)
+                    v, w, u, owners, counts = unpack(row)
                     sums = np.bincount(owners, counts * shard.log_factors(u, v, w))
-                    yield row | _parcel(lang, number, ANSWERS, np.flatnonzero(sums), sums[sums != 0])
+                    yield row | pack(lang, number, ANSWERS, np.flatnonzero(sums), sums[sums != 0])
+
+    def pass_back(hop: int, batches: Batches) -> Rows:
+        """Add up the answers to each load of a hop, and give every sender those of its own owners."""
+        for (made_at, _), rows in groupby(each_row(batches), itemgetter("hop", "origin")):
+            if made_at != hop:
+                yield from rows
+                continue
+            origins, owners = unpack(record := next(rows))
+            totals = _totals(rows, len(owners))
+            for start, stop in pairwise([*run_starts(origins), len(origins)]):
+                answers = pack(record["lang"], -1, ANSWERS, owners[start:stop], totals[start:stop])
+                yield answers | {"hop": hop - 1, "origin": origins[start]}
 
     def add_up(batches: Batches) -> Batches:
-        for _, rows in groupby(_rows(batches), itemgetter("origin")):
-            *halves, tokens = _unpack(next(rows))
-            totals = np.zeros(len(tokens))
-            for owners, sums in map(_unpack, rows):
-                totals[owners] += _fractions(sums)
+        for _, rows in groupby(each_row(batches), itemgetter("origin")):
+            *halves, tokens = unpack(next(rows))
+            totals = _totals(rows, len(tokens))
             keys = np.stack(halves, axis=1).astype(np.uint32).view(np.int64).ravel()
             yield pa.record_batch({"key": keys, "log_probability": totals, "tokens": tokens})
 
-    # Answers name a text by its place in its slice. The sort makes a retried task cut the same slices.
-    schema = f"{PARCEL}, replica int, origin long"
+    # Answers name an owner by its place in a slice or load. The sorts make a retried task cut the same ones.
+    schema = SCORING_PARCEL
+    parcels = texts.sortWithinPartitions("key").mapInArrow(batched(ask, schema), schema)
+    for hop in route.relays:
+        parcels = deliver(parcels, ADDRESS, ["origin"], partial(pass_on, hop), schema)
     stored = model.shards.unionByName(model.words, allowMissingColumns=True).select("lang", "shard", "kind", "parcel")
+    copies = stored.mapInArrow(batched(replicate, schema), schema)
+    parcels = deliver(copies.union(parcels), ADDRESS, ["kind"], answer, schema)
+    for hop in reversed(route.relays):
+        parcels = deliver(parcels, ["hop", "origin"], ["kind"], partial(pass_back, hop), schema)
     return (
-        stored.mapInArrow(_batched(replicate, schema), schema)
-        .union(texts.sortWithinPartitions("key").mapInArrow(_batched(ask, schema), schema))
-        .repartition("lang", "shard", "replica")
-        .sortWithinPartitions("lang", "shard", "replica", "kind")
-        .mapInArrow(_batched(answer, schema), schema)
-        .repartition("origin")
+        parcels.repartition("origin")
         .sortWithinPartitions("origin", "kind")
         .mapInArrow(add_up, "key long, log_probability double, tokens long")
         .where(F.col("tokens") > 0)
@@ -400,6 +466,27 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
     )
 
 
+def _replicas(model: LanguageModel, sizes: dict[str, int], task_bytes: int) -> list[dict[str, np.ndarray]]:
+    """How many tasks share each run at each hop, so that none expects over `task_bytes` or twice the mean."""
+    expected = {lang: shares * sizes.get(lang, 0) for lang, shares in model.shares.items()}
+    mean = sum(map(np.sum, expected.values())) / max(1, sum(map(len, expected.values())))
+    most = max(1, min(task_bytes, 2 * mean))
+
+    def tasks(per_shard: np.ndarray, run: int) -> np.ndarray:
+        per_run = np.add.reduceat(per_shard, np.arange(0, len(per_shard), run))
+        return np.maximum(1, np.ceil(per_run / most).astype(int))
+
+    return [{lang: tasks(per_shard, run) for lang, per_shard in expected.items()} for run in model.route.runs]
+
+
+def _totals(answers: Rows, owners: int) -> np.ndarray:
+    """The sum of all answers for each of so many owners."""
+    totals = np.zeros(owners)
+    for answered, sums in map(unpack, answers):
+        totals[answered] += fractions(sums)
+    return totals
+
+
 class Shard:
     """The part of a model that scores the positions whose last two words are dealt to it.
 
@@ -426,8 +513,8 @@ class Shard:
 
         # The last entry of each table stands for all that is unseen.
         self._kept = np.append(counts - bigram_discounts[np.minimum(counts, 3)], 0)
-        self._gains = np.append(_fractions(trigrams[3]), np.float32(0))
-        self._backoffs = np.append(_fractions(contexts[2]), np.float32(1))
+        self._gains = np.append(fractions(trigrams[3]), np.float32(0))
+        self._backoffs = np.append(fractions(contexts[2]), np.float32(1))
 
         # P(w) comes from the number of distinct bigrams that end in w, interpolated with an even spread.
         seen = _find(self._words, ids)
@@ -435,7 +522,7 @@ class Shard:
         self._unigrams[seen] += endings - unigrams.discounts[np.minimum(endings, 3)]
         self._unigrams /= unigrams.bigrams
         self._totals, self._masses = np.ones((2, self._size))
-        self._totals[seen], self._masses[seen] = _fractions(totals), _fractions(masses)
+        self._totals[seen], self._masses[seen] = fractions(totals), fractions(masses)
 
     def log_factors(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
         """What each position adds to its text's log probability. Pure padding adds only its backoff.
@@ -520,12 +607,18 @@ def _group_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def _summed(counted: list[np.ndarray]) -> np.ndarray:
-    """From matrices whose rows are three words and a count: the distinct trigrams, ascending, and their totals."""
-    merged = np.hstack(counted)
+def _in_order(matrices: list[np.ndarray]) -> np.ndarray:
+    """Matrices side by side, in ascending order of the three words in their first rows."""
+    merged = np.hstack(matrices)
     order = np.lexsort(merged[2::-1])
     for column in merged:
         column[:] = column[order]
+    return merged
+
+
+def _summed(counted: list[np.ndarray]) -> np.ndarray:
+    """From matrices whose rows are three words and a count: the distinct trigrams, ascending, and their totals."""
+    merged = _in_order(counted)
     starts = _group_starts(*merged[:3])
     merged[3, starts] = np.add.reduceat(merged[3], starts)
     return merged.take(starts, axis=1)
@@ -545,94 +638,11 @@ def _by_language(batches: Batches, known: dict) -> Iterator[tuple[str, pa.Record
             yield from ((lang, part) for part in slices([batch.filter(pc.equal(batch["lang"], lang))], "text"))
 
 
-def _deal(first: np.ndarray, last: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of `width` shards with the positions of the word pairs that hash to it, in their order.
+def _shard_of(first: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
+    """Which of `width` shards each word pair hashes to.
 
     A pair that ends in an unlisted word goes by that word alone, and so meets the word's own figures.
     """
     pairs = np.where(last < 0, last, first * WORD_IDS + last)
     hashes = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
-    shards = (hashes * width >> 32).astype(np.min_scalar_type(width))
-    order = np.argsort(shards, kind="stable")
-    for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
-        yield int(shards[order[start]]), order[start:stop]
-
-
-def _to_gaps(words: np.ndarray, starts: Sequence[int]) -> np.ndarray:
-    """Replace listed ids, which ascend from each of `starts` on, by their distance from the one before."""
-    previous = np.maximum(np.roll(words, 1), 0)
-    previous[starts] = 0
-    return words - previous
-
-
-def _from_gaps(gaps: np.ndarray, starts: Sequence[int]) -> np.ndarray:
-    """The ids that `_to_gaps` replaced."""
-    steps = np.maximum(gaps, 0)
-    before = np.cumsum(steps) - steps
-    return gaps + before - np.repeat(before[starts], np.diff(starts, append=len(gaps)))
-
-
-def _parcel(lang: str, shard: int, kind: int, *columns: np.ndarray, in_order: bool = False) -> dict:
-    """A row that holds equally long columns as 32-bit numbers, compressed one byte plane after another.
-
-    Each number is stored plus one. A zero stands for one that does not fit, and those follow the planes in full.
-    If the first two columns are word pairs `in_order`, they are stored as gaps, which pack better.
-    """
-    if in_order:
-        columns = _to_gaps(columns[0], [0]), _to_gaps(columns[1], run_starts(columns[0])), *columns[2:]
-
-    # Byte planes have skewed frequencies but few true repeats, so short matches would only cost space.
-    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
-    compressor = zstandard.ZstdCompressor(compression_params=settings).compressobj()
-    parts, wide = [np.array([len(columns), len(columns[0]), in_order], "<u4").tobytes()], []
-    for column in columns:
-        numbers = (column.astype("<f4").view("<u4") if column.dtype.kind == "f" else column).astype("<i8", copy=False)
-        fits = (numbers >= 0) & (numbers < np.iinfo(np.uint32).max)
-        wide.append(numbers[~fits].tobytes())
-        for plane in ((numbers + 1).astype("<u4") * fits).view(np.uint8).reshape(-1, 4).T:
-            parts += compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    parts += compressor.compress(b"".join(wide)), compressor.flush()
-    return {"lang": lang, "shard": shard, "kind": kind, "parcel": b"".join(parts)}
-
-
-def _unpack(row: dict) -> np.ndarray:
-    """A parcel's columns as the rows of a matrix of 64-bit numbers. Fractions keep their bits."""
-    width, length, in_order = np.frombuffer(row["parcel"], "<u4", 3).tolist()
-    content = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(row["parcel"][12:]), np.uint8)
-    planes, wide = np.split(content, [width * 4 * length])
-    columns = np.empty((width, length), np.int64)
-    for column, its_planes in zip(columns, planes.reshape(width, 4, length)):
-        column[:] = np.stack(list(its_planes), axis=1).view("<u4")[:, 0]
-    columns -= 1
-    columns[columns < 0] = wide.view("<i8")
-    if in_order:
-        columns[0] = _from_gaps(columns[0], [0])
-        columns[1] = _from_gaps(columns[1], run_starts(columns[0]))
-    return columns
-
-
-def _fractions(column: np.ndarray) -> np.ndarray:
-    """The fractions whose bits an unpacked column holds."""
-    return column.astype(np.uint32).view(np.float32)
-
-
-def _rows(batches: Batches) -> Rows:
-    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-
-
-def _batched(work: Callable[[Batches], Rows], schema: str) -> Callable[[Batches], Batches]:
-    """Gather the parcels that a task makes into Arrow batches of bounded size."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def gather(batches: Batches) -> Batches:
-        held, size = [], 0
-        for row in work(batches):
-            held.append(row)
-            size += 1024 + len(row["parcel"])
-            if size >= SLICE_SIZE:
-                yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_pylist(held, arrow_schema)
-
-    return gather
+    return hashes * width >> 32
