@@ -87,6 +87,13 @@ def test_words_beyond_the_list_keep_their_own_counts_and_unseen_ones_stay_unseen
     ]
 
 
+@pytest.mark.parametrize("rows", [0, 1, 5_000])
+def test_word_ids_are_ordered_as_by_a_stable_sort(rows):
+    ids = [-(1 << 63), -(1 << 40), -1, 0, 1, 7, perplexity.LISTED_WORDS]
+    columns = np.random.default_rng(0).choice(ids, (3, rows))
+    assert perplexity._order(*columns).tolist() == np.lexsort(columns[::-1]).tolist()
+
+
 def test_a_small_model_is_spread_out_and_its_busiest_shard_is_shared(spark):
     texts = [f"{corpus.prose(seed, 300, 5_000)} {'same old ' * 300}" for seed in range(300)]
     model = perplexity.train_language_model(corpus.documents(spark, texts))

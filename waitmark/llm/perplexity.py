@@ -25,7 +25,6 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from hashlib import blake2b
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -38,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waitmark.llm.common import WORD, Batches, offsets_of, prepare_workers, row_key, run_starts, slices
+from waitmark.llm.common import WORD, Batches, offsets_of, prepare_workers, row_key, run_starts, slices, text_hashes
 from waitmark.llm.parcels import (
     ADDRESS,
     FAN_OUT,
@@ -381,7 +380,7 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
             tokens = np.bincount(owners[v | w != 0], minlength=len(batch))
             yield pack(lang, -1, TEXTS, *halves, tokens) | {"replica": partition, "hop": 0, "origin": origin}
 
-            order = np.lexsort([u, w, v])
+            order = _order(v, w, u)
             starts = _group_starts(v[order], w[order], u[order], owners[order])
             distinct, counts = order[starts], np.diff(starts, append=len(order))
             yield from send(0, origin, lang, [v[distinct], w[distinct], u[distinct], owners[distinct], counts])
@@ -502,14 +501,15 @@ class Shard:
         unigrams: Unigrams,
     ):
         ids, endings, totals, masses = words
-        self._words = np.sort(pa.chunked_array([ids, trigrams[2], *contexts[:2]]).unique().to_numpy())
-        self._size = len(self._words) + 1
+        held = np.concatenate([ids, trigrams[2], *contexts[:2]])
+        self._unlisted = np.sort(pc.unique(held[held < 0]).to_numpy())
+        self._size = len(self._unlisted) + held.max(initial=0) + 2
 
         starts, counts = _continuations(*trigrams[:2])
-        v, w = (_find(self._words, column[starts]) for column in trigrams[:2])
+        v, w = (self._numbers(column[starts]) for column in trigrams[:2])
         self._bigrams = v * self._size + w
-        self._trigrams = np.repeat(np.arange(len(starts)) * self._size, counts) + _find(self._words, trigrams[2])
-        self._contexts = _find(self._words, contexts[0]) * self._size + _find(self._words, contexts[1])
+        self._trigrams = np.repeat(np.arange(len(starts)) * self._size, counts) + self._numbers(trigrams[2])
+        self._contexts = self._numbers(contexts[0]) * self._size + self._numbers(contexts[1])
 
         # The last entry of each table stands for all that is unseen.
         self._kept = np.append(counts - bigram_discounts[np.minimum(counts, 3)], 0)
@@ -517,7 +517,7 @@ class Shard:
         self._backoffs = np.append(fractions(contexts[2]), np.float32(1))
 
         # P(w) comes from the number of distinct bigrams that end in w, interpolated with an even spread.
-        seen = _find(self._words, ids)
+        seen = self._numbers(ids)
         self._unigrams = np.full(self._size, unigrams.spare)
         self._unigrams[seen] += endings - unigrams.discounts[np.minimum(endings, 3)]
         self._unigrams /= unigrams.bigrams
@@ -530,7 +530,7 @@ class Shard:
         A text's end has the id of its padding, so it is charged the backoff to the first word's P(w).
         """
         is_padding = v | w == 0
-        u, v, w = (_find(self._words, column) for column in (u, v, w))
+        u, v, w = map(self._numbers, (u, v, w))
         last_two = v * self._size + w
         bigram = _find(self._bigrams, last_two)
         gains = self._gains[_find(self._trigrams, bigram * self._size + u)]
@@ -538,6 +538,17 @@ class Shard:
         factors = np.where(is_padding, 1, own * self._masses[w] / self._totals[w])
         return np.log(factors * self._backoffs[_find(self._contexts, last_two)])
 
+    def _numbers(self, words: np.ndarray) -> np.ndarray:
+        """Each word's number in this shard. Listed ids follow the unlisted ones as they are, and need no search."""
+        unseen = self._size - 1
+        numbers = np.minimum(words + len(self._unlisted), unseen)
+        unlisted = np.flatnonzero(words < 0)
+        # Searches in ascending order stay in the processor's cache.
+        unlisted = unlisted[np.argsort(words[unlisted])]
+        found = _find(self._unlisted, words[unlisted])
+        numbers[unlisted] = np.where(found < len(self._unlisted), found, unseen)
+        return numbers
+
 
 def _discounts_by_language(shards: DataFrame) -> dict[str, np.ndarray]:
     totals = shards.groupBy("lang").agg(*(F.sum(F.col("rarities")[index]) for index in range(4)))
@@ -585,9 +596,7 @@ def _trigrams(texts: pa.Array, listed: pa.Array) -> list[np.ndarray]:
     found = pc.index_in(listed, distinct.dictionary).fill_null(-1).to_numpy()
     ids[found[found >= 0]] = np.flatnonzero(found >= 0) + 1
     rare = np.flatnonzero(ids == 0)
-    unlisted = distinct.dictionary.take(rare).to_numpy(zero_copy_only=False)
-    hashes = b"".join(blake2b(word, digest_size=8).digest() for word in unlisted)
-    ids[rare] = np.frombuffer(hashes, "<i8") | np.iinfo(np.int64).min
+    ids[rare] = text_hashes(distinct.dictionary.take(rare)).view(np.int64) | np.iinfo(np.int64).min
 
     sizes = np.bincount(rows, minlength=len(texts)) + 3
     stream = np.zeros(sizes.sum() + 2, np.int64)
@@ -607,10 +616,30 @@ def _group_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def _order(*columns: np.ndarray) -> np.ndarray:
+    """The stable ascending order of rows of word ids.
+
+    Sorting plain numbers is several times as fast as `lexsort`. So from the last column to the first, each word's
+    rank and its row's place so far are sorted as the two halves of one number.
+    """
+    order = places = np.arange(len(columns[0]))
+    for words in reversed(columns):
+        ranks = words[order]
+        unlisted = np.flatnonzero(ranks < 0)
+        hashes, among = np.unique(ranks[unlisted], return_inverse=True)
+        ranks[unlisted] = among - len(hashes)
+        ranks <<= 32
+        ranks |= places
+        ranks.sort()
+        ranks &= 0xFFFFFFFF
+        order = order[ranks]
+    return order
+
+
 def _in_order(matrices: list[np.ndarray]) -> np.ndarray:
     """Matrices side by side, in ascending order of the three words in their first rows."""
     merged = np.hstack(matrices)
-    order = np.lexsort(merged[2::-1])
+    order = _order(*merged[:3])
     for column in merged:
         column[:] = column[order]
     return merged
