@@ -364,9 +364,13 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
     replicas = _replicas(model, sizes, task_bytes)
     listed, route, discounts, unigrams = model.listed, model.route, model.bigram_discounts, model.unigrams
 
-    def send(hop: int, origin: int, lang: str, columns: Sequence[np.ndarray]) -> Rows:
-        """Deal requests that are in order. The slices or loads of a task take turns among a run's replicas."""
-        turn = (origin >> 32) + (origin & 0xFFFFFFFF)
+    def send(hop: int, origin: int, record: dict, columns: Sequence[np.ndarray]) -> Rows:
+        """Deal requests that are in order. The slices or loads of a task take turns among a run's replicas.
+
+        The `record` of their owners is not needed before the answers return, so it rides along to any of the runs.
+        """
+        lang, turn = record["lang"], (origin >> 32) + (origin & 0xFFFFFFFF)
+        yield record | {"shard": turn % len(replicas[hop][lang]), "replica": 0, "hop": hop, "origin": origin}
         for run, at in route.deal(hop, lang, *columns[:2]):
             request = pack(lang, run, REQUESTS, *(column[at] for column in columns), in_order=True)
             yield request | {"replica": turn % replicas[hop][lang][run], "hop": hop, "origin": origin}
@@ -378,12 +382,12 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
             owners, u, v, w = _trigrams(batch["text"], listed.value)
             halves = batch["key"].to_numpy().view(np.uint32).reshape(-1, 2).T
             tokens = np.bincount(owners[v | w != 0], minlength=len(batch))
-            yield pack(lang, -1, TEXTS, *halves, tokens) | {"replica": partition, "hop": 0, "origin": origin}
+            record = pack(lang, 0, TEXTS, *halves, tokens)
 
             order = _order(v, w, u)
             starts = _group_starts(v[order], w[order], u[order], owners[order])
             distinct, counts = order[starts], np.diff(starts, append=len(order))
-            yield from send(0, origin, lang, [v[distinct], w[distinct], u[distinct], owners[distinct], counts])
+            yield from send(0, origin, record, [v[distinct], w[distinct], u[distinct], owners[distinct], counts])
 
     def pass_on(hop: int, batches: Batches) -> Rows:
         """Merge requests under new owner numbers, and leave a record of whom each number stands for."""
@@ -397,8 +401,7 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
                 senders.append(np.stack([np.full_like(owners, row["origin"]), owners]))
                 request[3] = taken + places
                 taken += len(owners)
-            yield pack(lang, -1, SENDERS, *np.hstack(senders)) | {"replica": partition, "hop": hop, "origin": origin}
-            yield from send(hop, origin, lang, _in_order(requests))
+            yield from send(hop, origin, pack(lang, 0, SENDERS, *np.hstack(senders)), _in_order(requests))
 
         return relay(batches, REQUESTS, forward)
 
