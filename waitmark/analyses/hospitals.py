@@ -141,17 +141,15 @@ def hospitals_above_province(spark: SparkSession, warehouse: str, *, top: int =
         .select(*HOSPITAL, "p90_tenths", "p90_count")
     )
     # One province may hold a third of the hospitals, so its total goes to them and not the other way round.
-    provinces = materialize(
-        totals.groupBy("province_code").agg(
-            F.sum("p90_tenths").alias("province_tenths"), F.sum("p90_count").alias("province_count")
-        )
+    provinces = totals.groupBy("province_code").agg(
+        F.sum("p90_tenths").alias("province_tenths"), F.sum("p90_count").alias("province_count")
     )
     # Over a common denominator the two means are compared and subtracted without rounding.
     tenths, count = F.col("p90_tenths").cast(WIDE), F.col("p90_count").cast(WIDE)
     province_tenths, province_count = F.col("province_tenths"), F.col("province_count")
     excess = tenths * province_count - count * province_tenths
     return (
-        totals.join(broadcast_if_small(provinces), "province_code")
+        totals.join(broadcast_if_small(provinces, totals), "province_code")
         .where(excess > 0)
         .select(
             *HOSPITAL,
@@ -301,9 +299,9 @@ def hospital_quartiles(
         waits.groupBy("hospital_id")
         .agg(*wait_totals())
         .where(F.col("records") >= min_records)
-        .join(hospitals, "hospital_id")
+        .join(hospitals, "hospital_id", "left_semi")
         .select(
-            *HOSPITAL,
+            "hospital_id",
             F.col("patients").alias("total_patients"),
             avg_wait().alias("avg_p90_wait"),
             avg_compliance().alias("avg_benchmark_pct"),
@@ -327,6 +325,8 @@ def hospital_quartiles(
         with_position(entries, ["scale"], ["score", "hospital_id"])
         .groupBy(*figures.columns)
         .agg(*(F.max(F.when(F.col("scale") == scale, quarter + 1)).alias(scale) for scale in scores))
+        .join(hospitals, "hospital_id")
+        .select(*HOSPITAL, *figures.columns[1:], *scores)
         .withColumn("strategic_classification", label.otherwise(STANDARD_LABEL))
         .orderBy(F.desc("total_patients"), "hospital_id")
     )
