@@ -47,12 +47,15 @@ def simhash_groups(spark: SparkSession, folder: str, *, shingle_words: int = 4,
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Exactly one leading row of each group of `near_duplicates`, with all its columns."""
-    leaders = materialize(near_duplicates(docs, **options).where(F.col("leads")).groupBy("row_key").count())
-    single, repeated = leaders.where(F.col("count") == 1), leaders.where(F.col("count") > 1)
+    """Exactly one leading row of each group of `near_duplicates`, with all its columns.
+
+    The texts meet only the keys of rows that go or repeat, so that side grows with the duplicates alone.
+    """
+    keys = near_duplicates(docs, **options).where(F.col("component_size") > 1).groupBy("row_key", "leads").count()
+    surplus = materialize(keys.where(~F.col("leads") | (F.col("count") > 1)).drop("count"))
     keyed = docs.select(row_key(docs["doc_id"], docs["text"]).alias("row_key"), F.struct("*").alias("document"))
-    kept = keyed.join(broadcast_if_small(single), "row_key", "left_semi")
-    if not repeated.isEmpty():
+    kept = keyed.join(broadcast_if_small(surplus), "row_key", "left_anti")
+    if not (repeated := surplus.where(F.col("leads"))).isEmpty():
         kept = kept.union(keyed.join(broadcast_if_small(repeated), "row_key", "left_semi").dropDuplicates(["row_key"]))
     return kept.select("document.*")
 
@@ -71,21 +74,26 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: in
         first = F.min(F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key"))
         distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies")))
         roots = component_roots(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+        linked = roots.union(roots.select("root").distinct().select("root", "root"))
+        # Most documents are alone in their group. They lead it, and need no row in any of the tables below.
         rooted = materialize(
-            distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+            distinct.join(linked, "fingerprint", "left")
+            .where(F.col("root").isNotNull() | (F.col("copies") > 1))
+            .withColumn("root", F.coalesce("root", "fingerprint"))
         )
         groups = rooted.groupBy("root").agg(
             F.min("first")["row_key"].alias("leader"), F.sum("copies").alias("component_size")
         )
         grouped = skew_join(rooted.select("fingerprint", "root"), groups, "root", salt="fingerprint")
         grouped = scope.keep(materialize(grouped.drop("root")))
-    return skew_join(prints, grouped, "fingerprint", salt="row_key").select(
+    leader = F.coalesce("leader", "row_key")
+    return skew_join(prints, grouped, "fingerprint", "left", salt="row_key").select(
         "row_key.doc_id",
         "fingerprint",
-        F.col("leader.doc_id").alias("component_id"),
-        "component_size",
+        leader["doc_id"].alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
         "row_key",
-        (F.col("row_key") == F.col("leader")).alias("leads"),
+        (F.col("row_key") == leader).alias("leads"),
     )
 
 
