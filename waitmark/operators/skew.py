@@ -112,3 +112,15 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if not (fits_broadcast(stored) and fits_broadcast(keys)):
         stored = stored.where(may_be_among(keys, key))
     return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
+
+
+def without_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose whole-number key is not in a batch.
+
+    If the keys are too many to broadcast, only the rows that may have one of them are shuffled to meet them.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), key, "left_anti")
+    is_suspect = F.col(key).isNotNull() & may_be_among(keys, key)
+    return stored.where(is_suspect).join(keys, key, "left_anti").unionByName(stored.where(~is_suspect))
