@@ -11,7 +11,8 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
-from waitmark.llm.quotations import chats_from_messages, conversation_chats, format_chats, link_replies
+from tests.metrics import executed_nodes
+from waitmark.llm.quotations import build_chats, chats_from_messages, conversation_chats, format_chats, link_replies
 
 MESSAGE = "thread_id long, message_id long, sent_at long, role string, text string"
 
@@ -95,6 +96,23 @@ def test_odd_rows_are_all_kept(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert format_chats(link_replies(spark.createDataFrame([], MESSAGE))).collect() == []
+    assert build_chats(spark.createDataFrame([], MESSAGE)).collect() == []
+
+
+def test_chats_are_the_same_whether_a_thread_is_gathered_or_spread(spark, without_broadcasts):
+    reply = (2, 2, "b", "> first\nsecond")
+    thread = [(1, 1, "a", "first\r\n"), reply, reply, (None, 3, None, None), (None, 3, "c", "x")]
+    rows = [(thread_id, *message) for thread_id in (None, 1, 2) for message in thread]
+    rows += [(2, 9, 9, "d", "> first\nme too")] * 300
+    messages = corpus.with_clashing_columns(spark.createDataFrame(rows, MESSAGE))
+    expected = format_chats(link_replies(messages)).collect()
+    assert sum(chat.n_messages for chat in expected) == len(rows)
+
+    gathered, partly_spread = build_chats(messages), build_chats(messages, thread_bytes=10_000)
+    steps = [node.nodeName() for node in executed_nodes(gathered)]
+    assert steps.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", " ".join(steps))
+    for chats in (gathered, partly_spread):
+        assert sorted(map(repr, chats.collect())) == sorted(map(repr, expected))
 
 
 def parents_by_hand(texts):

@@ -2,7 +2,8 @@
 
 The quoted passages of a message are hashed and joined to the messages that first wrote them, which tells
 what it replies to. The replies are then put in order and rendered as chats without their quotes.
-Everything here is DataFrame code, and no step gathers a thread in one task.
+Everything here is DataFrame code. Only hashes travel until each message has its place, and no step gathers a long
+thread in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitmark.operators.order_statistics import sorted_ranges
-from waitmark.operators.skew import skew_join
+from waitmark.operators.skew import broadcast_if_small, skew_join
 from waitmark.sources.storage import materialize, scratch_scope
 
 QUOTE_MARKS = r"^[ \t>]*+"
@@ -33,6 +34,13 @@ CHAT_TURN = "<|im_start|>%s\n%s<|im_end|>\n"
 # `monotonically_increasing_id` keeps a row's partition above this many bits.
 PARTITION_SHIFT = 33
 
+# What leads from a message's place back to its text. `name` is a struct, so that null ids match too.
+TEXT_KEY = ["text_hash", "name"]
+
+# A thread up to this size may be rendered in one task. Each message counts for a little more than its text.
+THREAD_BYTES = 4 * 1024 * 1024
+MESSAGE_BYTES = 256
+
 
 def conversation_chats(spark: SparkSession, folder: str, *, part_messages: int = 256) -> DataFrame:
     """Each conversation of a folder's `conversations.parquet` as a chat, in reply order and without quotes.
@@ -41,14 +49,40 @@ def conversation_chats(spark: SparkSession, folder: str, *, part_messages: int =
     a conversation in one piece, and every row is one message. Turns without a number come first.
     """
     turns = spark.read.parquet(f"{folder}/conversations.parquet").select("conv_id", "turn", "turn", "role", "text")
-    replies = link_replies(turns.toDF("thread_id", "message_id", "sent_at", "role", "text"), in_order=True)
-    return format_chats(replies, part_messages=part_messages).withColumnRenamed("thread_id", "conv_id")
+    messages = turns.toDF("thread_id", "message_id", "sent_at", "role", "text")
+    return build_chats(messages, in_order=True, part_messages=part_messages).withColumnRenamed("thread_id", "conv_id")
 
 
 def chats_from_messages(spark: SparkSession, folder: str, *, part_messages: int = 256) -> DataFrame:
     """The conversations in a folder's `messages.parquet`, in reply order and without quotes."""
     messages = spark.read.parquet(f"{folder}/messages.parquet")
-    return format_chats(link_replies(messages), part_messages=part_messages)
+    return build_chats(messages, part_messages=part_messages)
+
+
+def build_chats(
+    messages: DataFrame, *, in_order: bool = False, thread_bytes: int = THREAD_BYTES, **formatting
+) -> DataFrame:
+    """The `format_chats` of `link_replies`, with one shuffle of the text where those two need several.
+
+    The texts and places of a thread go to one task, which matches them and renders the chats. Only threads above
+    `thread_bytes` are spread over many tasks instead. The result is the same either way.
+    """
+    places, texts = _place(messages, in_order), _texts(messages)
+    sizes = places.groupBy(F.col("thread_id").alias("long_thread")).agg(F.sum("bytes").alias("size"))
+    long = broadcast_if_small(materialize(sizes.where(F.col("size") > thread_bytes)))
+    is_long = F.col("thread_id").eqNullSafe(F.col("long_thread"))
+    gathered = (
+        places.unionByName(texts, allowMissingColumns=True)
+        .join(long, is_long, "left_anti")
+        .repartition("thread_id")
+        .withColumn("text", F.first("text", ignorenulls=True).over(Window.partitionBy("thread_id", *TEXT_KEY)))
+        .where(F.col("position").isNotNull())
+    )
+    chats = format_chats(_replies(gathered), **formatting)
+    if long.isEmpty():
+        return chats
+    scattered = _with_texts(*(rows.join(long, is_long, "left_semi") for rows in (places, texts)))
+    return chats.union(format_chats(_replies(scattered), **formatting))
 
 
 def link_replies(messages: DataFrame, *, in_order: bool = False) -> DataFrame:
@@ -66,24 +100,51 @@ def link_replies(messages: DataFrame, *, in_order: bool = False) -> DataFrame:
     original was found, and without quotes that a line such as "Ann wrote:" introduces. Other lines that
     start with `>` stay. Null threads are one thread, so a constant links a whole corpus. Null times come
     first, and ties go by id, role and a hash of the text. A null text is empty. Repeated rows stay separate
-    messages, other columns are ignored, and no rows give no rows.
+    messages, other columns are ignored, and no rows give no rows. The rows are read twice, and must not differ.
     """
-    parsed = materialize(_parse(messages).withColumn("row", F.monotonically_increasing_id()))
+    return _replies(_with_texts(_place(messages, in_order), _texts(messages)))
+
+
+def _text_key() -> list[Column]:
+    return [F.xxhash64("text").alias("text_hash"), F.struct("thread_id", "message_id").alias("name")]
+
+
+def _texts(messages: DataFrame) -> DataFrame:
+    return messages.select("thread_id", *_text_key(), "text")
+
+
+def _with_texts(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `text` to each place, however long a thread is and however often a row repeats."""
+    return skew_join(places, texts.drop("thread_id").distinct(), TEXT_KEY, salt="node")
+
+
+def _place(messages: DataFrame, in_order: bool) -> DataFrame:
+    """The rows of `link_replies`, with the key, `bytes` and `found_lines` of each text in place of its content."""
+    size = (F.zeroifnull(F.octet_length("text")) + MESSAGE_BYTES).alias("bytes")
+    header, carried = ["thread_id", "sent_at", "message_id", "role"], ["node", "thread_id", "role", *TEXT_KEY, "bytes"]
     with scratch_scope() as scope:
-        # Quotes are hashes by now, and each message's own text stays where it is until it has a place.
-        ordered = sorted_ranges(parsed.drop("body"), ["thread_id", "sent_at", "message_id", "role", "text_hash"])
+        parsed = _parse(messages.select(*header, "text"), F.col("text"))
+        hashed = materialize(parsed.select(*header, *_text_key(), size, "passages"))
+        ordered = sorted_ranges(hashed, [*header, "text_hash"])
+        scope.free(hashed)
         numbered = ordered.withColumnRenamed("number", "node")
-        linked = numbered.select("node", "row", "message_id").join(_parents(numbered), "node", "left")
+        linked = numbered.select(*carried, "message_id").join(_parents(numbered), "node", "left")
         if in_order:
             linked = linked.join(_predecessors(numbered), "node", "left")
             linked = linked.withColumn("best", F.coalesce("best", "before"))
         answered = F.col("best.node").alias("parent"), F.col("best.message_id").alias("reply_to")
-        forest = materialize(linked.select("node", "row", "message_id", "found_lines", *answered))
+        forest = materialize(linked.select(*carried, "message_id", "found_lines", *answered))
         scope.free(ordered)
-        places = forest.select("node", "row", "reply_to", "found_lines").join(depth_first_order(forest), "node")
-        places = scope.keep(materialize(places))
-    content = _content(F.col("body"), F.coalesce("found_lines", F.array()))
-    return parsed.join(places, "row").select(
+        return scope.keep(materialize(forest.drop("parent").join(depth_first_order(forest), "node")))
+
+
+def _replies(placed: DataFrame) -> DataFrame:
+    """The rows of `link_replies`, from places with their texts. A text without a quote mark need not be parsed."""
+    text = F.col("text")
+    unquoted = _unquoted(F.col("body"), F.coalesce("found_lines", F.array()))
+    own = F.rtrim(F.when(text.contains(">"), unquoted).otherwise(_with_line_feeds(text)), F.lit(whitespace))
+    content = F.regexp_replace(F.regexp_replace(own, BLANK_START, ""), BLANK_RUN, "\n\n")
+    return _parse(placed, F.when(text.contains(">"), text)).select(
         "thread_id", "message_id", "role", "reply_to", "root", "depth", "position", content.alias("content")
     )
 
@@ -118,13 +179,17 @@ def _predecessors(numbered: DataFrame) -> DataFrame:
     return within.union(across).toDF("node", "before").dropna()
 
 
-def _content(body: Column, found_lines: Column) -> Column:
+def _unquoted(body: Column, found_lines: Column) -> Column:
     """What `_parse` kept of a text, without the quoted lines that were found and the bare quote marks beside them."""
     beside = F.flatten(F.transform(found_lines, lambda line: F.array(line - 1, line + 1)))
     dropped = F.concat(F.array_intersect(body["quoted"], found_lines), F.array_intersect(body["bare"], beside))
     kept = F.array_except(F.sequence(F.lit(0), F.size(body["lines"]) - 1), dropped)
-    text = F.array_join(F.transform(kept, lambda line: F.get(body["lines"], line)), "\n")
-    return F.regexp_replace(F.regexp_replace(F.rtrim(text, F.lit(whitespace)), BLANK_START, ""), BLANK_RUN, "\n\n")
+    return F.array_join(F.transform(kept, lambda line: F.get(body["lines"], line)), "\n")
+
+
+def _with_line_feeds(text: Column) -> Column:
+    """A text in which every line ends in LF. Null is the empty text."""
+    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
 def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: int = 256) -> DataFrame:
@@ -153,8 +218,8 @@ def format_chats(replies: DataFrame, *, turn: str = CHAT_TURN, part_messages: in
     )
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Replace `text` by a `text_hash`, a `body`, and the `level`, `hash` and `size` of its `passages`.
+def _parse(messages: DataFrame, text: Column) -> DataFrame:
+    """Add the `body` of a text, and the `level`, `hash` and `size` of its `passages`.
 
     The body has the `lines`, with null for introduced quotes, and the numbers of the other `quoted` lines and of the
     `bare` ones among them. If there are any, each quoted passage comes once more, with its `lines` and without size.
@@ -226,17 +291,14 @@ def _parse(messages: DataFrame) -> DataFrame:
         "quoted",
         F.filter("quoted", lambda number: F.get("lines", number)["normal"] == "").alias("bare"),
     )
-    text = F.replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    header = ("thread_id", "sent_at", "message_id", "role")
     return (
-        messages.select(*header, "text")
-        .withColumn("written", F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), described))
+        messages.withColumn("written", F.transform(F.split(_with_line_feeds(text), "\n"), described))
         .withColumn("lines", F.transform("written", marked))
         .withColumn("introduced", introduced)
         .withColumn("quoted", F.array_except(numbers(lambda line, _: line["level"] > 0), "introduced"))
         .withColumn("placed", F.filter(F.concat(single_lines, paragraphs, wholes), lambda found: found["size"] > 0))
         .withColumns({"hashed": F.sort_array(unplaced), "staying": staying})
-        .select(*header, F.xxhash64("text").alias("text_hash"), body.alias("body"), passages.alias("passages"))
+        .select(*messages.columns, body.alias("body"), passages.alias("passages"))
     )
 
 
