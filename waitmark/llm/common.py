@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import os
 import re
@@ -55,6 +56,9 @@ _PROBE = "It's 12 345 of the ΟΔΟΣ, in a cafe\u0301 \u0301x.\nEnd.\n\n  New \
 
 _supplied_contexts = WeakSet()
 
+# Only the GNU C library has this call.
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
 
 def row_key(doc_id: Column, *judged: Column) -> Column:
     """What tells one document from another even if ids are null or repeat: the id, and a hash of what is judged.
@@ -83,6 +87,13 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each allocator would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(ctypes.c_size_t(0))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Batches:
     """Cut batches so that each part holds about `size` bytes or elements of a column. No row is cut."""
     for batch in batches:
@@ -90,6 +101,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZ
         ends = np.cumsum(measure(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
         for start, stop in pairwise([*run_starts(ends // size), len(batch)]):
             yield batch.slice(start, stop - start)
+        release_memory()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

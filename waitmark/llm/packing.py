@@ -37,6 +37,9 @@ class Run(NamedTuple):
     each: int
     first_offset: int
 
+# A task encodes so much text at a time, and needs some twenty times as much memory for it.
+ENCODED_BYTES = 2 * 1024 * 1024
+
 
 def packed_pieces(
     spark: SparkSession, folder: str, *, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
@@ -60,7 +63,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, *, capacity: int, end_id: int)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Batches) -> Batches:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, offsets = shared.value.encode(batch["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)
             rows, pieces = np.repeat(np.arange(len(batch)), counts), spans(0, counts)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waitmark.llm.common import SLICE_SIZE, Batches, run_starts
+from waitmark.llm.common import SLICE_SIZE, Batches, release_memory, run_starts
 
 PARCEL = "lang string, shard int, kind int, parcel binary"
 
@@ -153,6 +153,7 @@ def batched(work: Callable[[Batches], Rows], schema: str) -> Callable[[Batches],
             if size >= SLICE_SIZE:
                 yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, size = [], 0
+        release_memory()
         if held:
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
