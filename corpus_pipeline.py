@@ -19,6 +19,9 @@ from waitmark.llm.quality_rules import filter_by_rules
 from waitmark.llm.simhash import drop_near_duplicates
 from waitmark.sources.storage import materialize, scratch_scope
 
+# By the last stage the executors' heaps are fully grown, which leaves less room for the workers' caches of words.
+WORD_CACHE_BYTES = 16 * 1024 * 1024
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and all texts of sources that mostly break the rules.
@@ -50,7 +53,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is one piece that holds only the end id. Columns other than id and text are left behind.
     """
-    encoder = load_encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    encoder = load_encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", cache_bytes=WORD_CACHE_BYTES)
     pieces = cut_pieces(docs, encoder, capacity=SEQUENCE_TOKENS, end_id=0)
     return pack_pieces(pieces, capacity=SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_bytes"))
 

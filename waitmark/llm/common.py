@@ -166,16 +166,17 @@ def lowered_words(texts: pa.Array, breaks: bytes = b"") -> Words:
     return Words(distinct.dictionary, distinct.indices.to_numpy(), pieces, np.diff(np.searchsorted(starts, bounds)))
 
 
-def load_encoder(path: str, by_word: bool = True) -> Encoder:
+def load_encoder(path: str, by_word: bool = True, cache_bytes: int | None = None) -> Encoder:
     """An encoder for a `tokenizers` file, which is read only where the application starts.
 
     No special token is added, and nothing is padded or truncated. A tokenizer whose tokens reach from
     a word into the white space after it is given whole texts, as it is with `by_word=False`.
+    `cache_bytes` trades each worker's memory against time, and has no effect on the ids.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    encoder = Encoder(WordTokenizer(tokenizer))
+    encoder = Encoder(WordTokenizer(tokenizer), cache_bytes=cache_bytes)
     if by_word and [encoder.encode(pa.array([_PROBE]))[0].tolist()] == _library_ids(tokenizer, [_PROBE]):
         return encoder
     return Encoder(partial(_library_ids, tokenizer), by_word=False)
@@ -233,8 +234,14 @@ class WordTokenizer:
 class Encoder:
     """Encodes texts through a bounded cache of words and their ids. If broadcast, the cache lasts across tasks."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]], by_word: bool = True):
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], Sequence[Sequence[int]]],
+        by_word: bool = True,
+        cache_bytes: int | None = None,
+    ):
         self.by_word = by_word
+        self._cache_bytes = cache_bytes
         self._encode_words = encode_words
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.int32)
@@ -250,7 +257,7 @@ class Encoder:
         ids, offsets = self._ids[spans(starts, lengths)], offsets_of(lengths)[first_words]
 
         # A full cache forgets its newer half. Frequent words turn up early, so they stay.
-        while self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > WORD_CACHE_BYTES:
+        while self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > (self._cache_bytes or WORD_CACHE_BYTES):
             kept = len(self._words) // 2
             self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
             self._ids = self._ids[: self._offsets[-1]]

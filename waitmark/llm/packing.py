@@ -37,8 +37,8 @@ class Run(NamedTuple):
     each: int
     first_offset: int
 
-# A task encodes so much text at a time, and needs some twenty times as much memory for it.
-ENCODED_BYTES = 2 * 1024 * 1024
+# A task encodes so much text at a time, and needs many times as much memory for it.
+ENCODED_BYTES = 1024 * 1024
 
 
 def packed_pieces(
