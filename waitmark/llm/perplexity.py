@@ -37,7 +37,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waitmark.llm.common import WORD, Batches, offsets_of, prepare_workers, row_key, run_starts, slices, text_hashes
+from waitmark.llm.common import (
+    WORD,
+    Batches,
+    offsets_of,
+    prepare_workers,
+    release_memory,
+    row_key,
+    run_starts,
+    slices,
+    text_hashes,
+)
 from waitmark.llm.parcels import (
     ADDRESS,
     FAN_OUT,
@@ -416,6 +426,7 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
         for (lang, number, _), rows in groupby(each_row(batches), itemgetter("lang", "shard", "replica")):
             widths = {WORDS: 4, TRIGRAMS: 4, CONTEXTS: 3}
             parts, shard = {kind: [np.zeros((width, 0), np.int64)] for kind, width in widths.items()}, None
+            release_memory()
             for row in rows:
                 if row["kind"] in (TEXTS, SENDERS):
                     yield row
@@ -425,6 +436,7 @@ def score_texts(texts: DataFrame, model: LanguageModel, *, task_bytes: int = TAS
                     if shard is None:
                         tables = (np.hstack(parts.pop(kind)) for kind in widths)
                         shard = Shard(*tables, discounts[lang], unigrams[lang])
+                        release_memory()
                     v, w, u, owners, counts = unpack(row)
                     sums = np.bincount(owners, counts * shard.log_factors(u, v, w))
                     yield row | pack(lang, number, ANSWERS, np.flatnonzero(sums), sums[sums != 0])
@@ -504,13 +516,13 @@ class Shard:
         unigrams: Unigrams,
     ):
         ids, endings, totals, masses = words
-        held = np.concatenate([ids, trigrams[2], *contexts[:2]])
-        self._unlisted = np.sort(pc.unique(held[held < 0]).to_numpy())
-        self._size = len(self._unlisted) + held.max(initial=0) + 2
+        held = ids, trigrams[2], *contexts[:2]
+        self._unlisted = np.sort(pc.unique(np.concatenate([column[column < 0] for column in held])).to_numpy())
+        self._size = len(self._unlisted) + max(column.max(initial=0) for column in held) + 2
+        release_memory()
 
         starts, counts = _continuations(*trigrams[:2])
-        v, w = (self._numbers(column[starts]) for column in trigrams[:2])
-        self._bigrams = v * self._size + w
+        self._bigrams = self._numbers(trigrams[0][starts]) * self._size + self._numbers(trigrams[1][starts])
         self._trigrams = np.repeat(np.arange(len(starts)) * self._size, counts) + self._numbers(trigrams[2])
         self._contexts = self._numbers(contexts[0]) * self._size + self._numbers(contexts[1])
 
