@@ -44,3 +44,22 @@ def rows_in_first_shuffle(frame, table):
     exchanges = [node for node in executed_nodes(frame) if node.nodeName() == "Exchange"]
     *_, first = (node for node in exchanges if any(scans(below, table) for below in nodes_below(node)))
     return metric(first, "shuffleRecordsWritten")
+
+
+def stages_of(spark, work):
+    """Run some work, and list the totals of the stages that ran for it."""
+    context = spark.sparkContext
+
+    def stages():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        any_status = context._jvm.java.util.ArrayList()
+        return context._jsc.sc().statusStore().stageList(any_status, False, False, no_quantiles, any_status).iterator()
+
+    earlier = stages()
+    last_before = earlier.next().stageId() if earlier.hasNext() else -1
+    work()
+    newest_first, found = stages(), []
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last_before:
+        found.append(stage)
+    return found
