@@ -3,11 +3,15 @@
 from itertools import pairwise
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, submission, wait
+from tests.compare import assert_same_rows
 from tests.metrics import stages_of
 from waitmark.ingest.submissions import merge_submissions, prepare_target
+from waitmark.models import waits as wait_models
+from waitmark.operators import skew
 from waitmark.schema import WAITS
 from waitmark.sources.storage import read_table
 
@@ -30,3 +34,30 @@ def test_a_merge_without_broadcasts_shuffles_the_touched_files_once(spark, wareh
     files = stored.groupBy("_metadata.file_name").agg(F.min("record_id"), F.max("record_id"))
     ranges = sorted(row[1:] for row in files.collect())
     assert len(ranges) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+@pytest.fixture
+def assert_gathers(spark, warehouse_of, monkeypatch, settings):
+    """Check that a job on a large table gathers records before it groups them, and returns the same rows."""
+    waits = [
+        wait(hospital, year, p90=hospital * year % 97, pct=hospital * year % 101, procedure_id=procedure)
+        for year in range(2014, 2024)
+        for hospital in range(1, 21)
+        for procedure in (1, 2, 3)
+    ]
+    folder = warehouse_of(waits)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def check(job):
+        expected, found = job(spark, folder).collect(), []
+        monkeypatch.setattr(skew, "UNGATHERED_BYTES", 0)
+        stages = stages_of(spark, lambda: found.extend(job(spark, folder).collect()))
+        assert expected
+        assert_same_rows(found, expected)
+        assert len(waits) in [stage.shuffleWriteRecords() for stage in stages]
+
+    return check
+
+
+def test_trends_are_fitted_on_gathered_records(assert_gathers):
+    assert_gathers(wait_models.wait_trend_forecast)

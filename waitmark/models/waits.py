@@ -10,8 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitmark.functions.measures import NEAR_MISS_FROM, avg_compliance, avg_wait, wait_totals
-from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.functions.measures import NEAR_MISS_FROM, avg_compliance, wait_totals
+from waitmark.operators.skew import broadcast_if_small, gather, skew_join
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.storage import materialize, new_folder, read_table, scratch_scope
 
@@ -73,14 +73,24 @@ def wait_trend_forecast(spark: SparkSession, warehouse: str, *, min_years: int =
     """
     waits = read_table(spark, warehouse, WAITS)
     periods = read_table(spark, warehouse, PERIODS)
+    ordinary = periods.where(~F.col("is_covid_period"))
     slope, next_year = F.regr_slope("wait", "fiscal_year"), F.max("fiscal_year") + 1
     forecast = F.avg("wait") + slope * (next_year - F.avg("fiscal_year"))
+
+    def point(year: int | None) -> Column:
+        wait = F.when(F.col("fiscal_year").eqNullSafe(year), F.col("p90_wait_days"))
+        mean = (F.sum(wait) * 10).cast("long") / (F.count(wait) * 10)
+        return F.struct(F.lit(year).cast("int").alias("fiscal_year"), mean.alias("wait"))
+
+    # Nearly every record is a point of its own, so the few years of a series are totalled side by side in one row.
+    years = [year for (year,) in ordinary.select("fiscal_year").distinct().orderBy("fiscal_year").collect()]
     return (
-        waits.where(F.col("p90_wait_days").isNotNull())
-        .join(broadcast_if_small(periods.where(~F.col("is_covid_period"))), "period_id")
-        .groupBy(*SERIES, "fiscal_year")
-        .agg(*wait_totals())
-        .withColumn("wait", avg_wait(rounded=False))
+        gather(waits.where(F.col("p90_wait_days").isNotNull()), *SERIES)
+        .join(broadcast_if_small(ordinary), "period_id")
+        .groupBy(SERIES)
+        .agg(F.array(*map(point, years or [None])).alias("points"))
+        .select(*SERIES, F.inline("points"))
+        .where(F.col("wait").isNotNull())
         .groupBy(SERIES)
         .agg(
             F.count("*").cast("int").alias("years_used"),

@@ -24,6 +24,10 @@ SALTS_PER_TASK = 32
 # Less compressed input than this is not worth a task of its own.
 TASK_BYTES = 192 * 1024
 
+# A scan up to this size on disk is grouped as it lies. A larger one is first dealt out by group, in smaller pieces.
+UNGATHERED_BYTES = 32 * 1024 * 1024
+PIECE_BYTES = 4 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which is taken from the files and is huge when nothing is known."""
@@ -57,6 +61,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(wanted) if wanted > 2 and wanted > 2 * scan.rdd.getNumPartitions() else scan
 
 
+def gather(scan: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, ahead of an aggregate over very many keys with a few rows each.
+
+    A task holds every key that it meets. If a key's rows are scattered over the table, that is nearly one entry
+    for each row of its split, and little is saved by it. Adaptive execution keeps the gathered pieces even, and
+    splits those of a hot key. Small scans are left alone.
+    """
+    if (size := estimated_bytes(scan)) <= UNGATHERED_BYTES:
+        return scan
+    pieces = max(shuffle_partitions(scan.sparkSession), ceil(size / PIECE_BYTES))
+    # Dealt by the keys themselves, the aggregate would rely on finding each key whole, and no piece could be split.
+    dealt = scan.withColumn("_piece", F.pmod(F.xxhash64(*keys), F.lit(SALTS_PER_TASK * pieces)))
+    return dealt.hint("rebalance", pieces, "_piece").drop("_piece")
+
+
 def skew_join(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner", *, salt: str) -> DataFrame:
     """An inner, left, semi or anti join of rows that cannot be aggregated first, however many share a key.
 
