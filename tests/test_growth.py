@@ -12,6 +12,7 @@ from tests.metrics import stages_of
 from waitmark.ingest.submissions import merge_submissions, prepare_target
 from waitmark.models import waits as wait_models
 from waitmark.operators import skew
+from waitmark.plans import bucketed
 from waitmark.schema import WAITS
 from waitmark.sources.storage import read_table
 
@@ -61,3 +62,20 @@ def assert_gathers(spark, warehouse_of, monkeypatch, settings):
 
 def test_trends_are_fitted_on_gathered_records(assert_gathers):
     assert_gathers(wait_models.wait_trend_forecast)
+
+
+def test_buckets_multiply_before_one_outgrows_a_task(spark, warehouse_of, monkeypatch, tmp_path):
+    monkeypatch.setattr(bucketed, "estimated_bytes", lambda waits: 600 * 1024 * 1024)
+    bucketed.bucketed_facts(spark, warehouse_of([wait()]), str(tmp_path), "multiplied")
+    details = {name: value for name, value, _ in spark.sql("DESC EXTENDED multiplied.bucketed_wait_times").collect()}
+    assert int(details["Num Buckets"]) >= 40
+
+
+def test_crowded_hospital_years_are_found_without_shuffling_the_others(spark):
+    hospital = F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id"))
+    waits = spark.range(160_000).select(F.col("id").alias("record_id"), hospital.alias("hospital_id"))
+    waits = waits.withColumn("period_id", F.lit(1))
+    financials, shared = waits.select("hospital_id", "period_id").where(F.col("record_id") < 2), []
+    stages = stages_of(spark, lambda: shared.extend(bucketed._in_shares(financials, waits, buckets=1)))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 16_000
+    assert sorted((row.hospital_id, row.share) for row in shared[0].collect()) == [*((0, n) for n in range(4)), (1, 0)]

@@ -27,13 +27,17 @@ from waitmark.sources.storage import Location, build_once, derived_folder, mater
 BUCKETED = {FINANCIALS: "bucketed_financials", WAITS: "bucketed_wait_times"}
 BUCKET_KEY = [*HOSPITAL_YEAR, "share"]
 
-# By default a bucket holds about this much of the wait facts. The upper bound is Spark's.
-BUCKET_BYTES = 128 * 1024 * 1024
+# By default a bucket holds about this much of the wait facts. One task sorts and joins a whole bucket, whose rows
+# take over ten times as much in memory. The upper bound is Spark's.
+BUCKET_BYTES = 12 * 1024 * 1024
 FEWEST_BUCKETS, MOST_BUCKETS = 16, 100_000
 
 # No share holds much more than this part of an average bucket.
 SHARES_PER_BUCKET = 16
 
+# Crowded hospital years are looked for in a sample that holds this many records of a full share.
+SIGHTINGS_PER_SHARE = 400
+
 
 def write_bucketed(
     spark: SparkSession,
@@ -127,8 +131,13 @@ def bucketed_facts(
 def _in_shares(financials: DataFrame, waits: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     """Both tables with their `share`. At most `SHARES_PER_BUCKET` hospital years per bucket can need several."""
     share_rows = max(1, ceil(waits.count() / buckets / SHARES_PER_BUCKET))
+    suspects = waits
+    if share_rows > SIGHTINGS_PER_SHARE:
+        sample = waits.select(HOSPITAL_YEAR).sample(SIGHTINGS_PER_SHARE / share_rows, seed=0)
+        often_seen = materialize(sample.groupBy(HOSPITAL_YEAR).count().where(F.col("count") > SIGHTINGS_PER_SHARE / 2))
+        suspects = waits.join(broadcast_if_small(often_seen), HOSPITAL_YEAR, "left_semi")
     crowded = materialize(
-        waits.groupBy(*HOSPITAL_YEAR)
+        suspects.groupBy(*HOSPITAL_YEAR)
         .agg(F.ceil(F.count("*") / share_rows).cast("int").alias("shares"), F.min("record_id").alias("first_record"))
         .where(F.col("shares") > 1)
     )
