@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, submission, wait
-from tests.compare import assert_same_rows
+from tests.builders import finances, frame, submission, wait
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.metrics import stages_of
+from waitmark.analyses import finance
 from waitmark.ingest.submissions import merge_submissions, prepare_target
 from waitmark.models import waits as wait_models
 from waitmark.operators import skew
 from waitmark.plans import bucketed
 from waitmark.schema import WAITS
 from waitmark.sources.storage import read_table
+from waitmark.specification import expected_sql
 
 
 def test_a_merge_without_broadcasts_shuffles_the_touched_files_once(spark, warehouse_of, without_broadcasts, tmp_path):
@@ -79,3 +81,17 @@ def test_crowded_hospital_years_are_found_without_shuffling_the_others(spark):
     stages = stages_of(spark, lambda: shared.extend(bucketed._in_shares(financials, waits, buckets=1)))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 16_000
     assert sorted((row.hospital_id, row.share) for row in shared[0].collect()) == [*((0, n) for n in range(4)), (1, 0)]
+
+
+def test_correlations_sort_distinct_values_and_not_every_pairing(spark, warehouse_of, without_broadcasts, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbers = range(1, 2_001)
+    waits = [wait(n, p90=n % 89 if n % 7 else None, pct=n % 53 if n % 5 else None) for n in numbers]
+    filed = [
+        finances(n, **{name: n % (at * 40 + 3) for at, name in enumerate(finance.RESOURCES) if n % (at + 4)})
+        for n in numbers
+    ]
+    folder, results = warehouse_of(waits, financials=filed), []
+    stages = stages_of(spark, lambda: results.append(finance.resources_vs_waits(spark, folder).localCheckpoint()))
+    assert_matches_sql(results[0], expected_sql(finance.resources_vs_waits), folder)
+    assert sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) < 24 * len(numbers)

@@ -5,12 +5,15 @@ A financial row states a fiscal year of its own, which may be wrong. The analyse
 
 from __future__ import annotations
 
+from itertools import chain
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitmark.functions.measures import WIDE, band, percentage, rounded_quotient, wait_totals
-from waitmark.operators.order_statistics import exact_quantiles, with_position
-from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.operators.order_statistics import exact_quantiles, with_centred_ranks
+from waitmark.operators.skew import PIECE_BYTES, UNGATHERED_BYTES, broadcast_if_small, estimated_bytes, skew_join
 from waitmark.schema import FINANCIALS, HOSPITALS, PERIODS, WAITS
 from waitmark.sources.storage import materialize, read_table
 
@@ -159,52 +162,92 @@ def resources_vs_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     hospitals = read_table(spark, warehouse, HOSPITALS)
     periods = read_table(spark, warehouse, PERIODS)
 
-    def ratio(dividend: Column, divisor: Column) -> Column:
+    def ratio(dividend: str, divisor: str) -> list[Column]:
         """A whole part and a fraction, which tie only for equal ratios however large the amounts are."""
-        whole, rest = F.call_function("div", dividend, divisor), dividend % divisor / divisor
-        return F.when(dividend.isNotNull(), F.struct(whole.alias("whole"), rest.alias("rest")))
+        whole, rest = F.call_function("div", dividend, divisor), F.col(dividend) % F.col(divisor) / F.col(divisor)
+        return [whole.alias("whole"), rest.alias("rest")]
 
-    outcomes = {
-        "p90_wait_days": ratio(F.col("p90_tenths"), F.col("p90_count")),
-        "pct_within_benchmark": ratio(F.col("pct_tenths"), F.col("pct_count")),
-    }
+    outcomes = {"p90_wait_days": ("p90_tenths", "p90_count"), "pct_within_benchmark": ("pct_tenths", "pct_count")}
+    means = {outcome: F.struct(*ratio(*totals)) for outcome, totals in outcomes.items()}
+    exact, value = ["whole", "rest"], F.col("whole") + F.col("rest")
     hospital_years = materialize(
-        waits.groupBy(*HOSPITAL_YEAR)
-        .agg(*wait_totals())
-        .join(financials, HOSPITAL_YEAR)
-        .join(hospitals.where(F.col("bed_count") > 0), "hospital_id")
-        .select(
-            *HOSPITAL_YEAR,
-            *(ratio(F.col(name), F.col("bed_count")).alias(name) for name in RESOURCES),
-            *(mean.alias(name) for name, mean in outcomes.items()),
-        )
+        financials.join(hospitals.where(F.col("bed_count") > 0), "hospital_id")
+        .join(waits.groupBy(*HOSPITAL_YEAR).agg(*wait_totals()), HOSPITAL_YEAR)
+        .select(*HOSPITAL_YEAR, "bed_count", *RESOURCES, *chain(*outcomes.values()))
     )
-    pairs = (
-        hospital_years.unpivot([*HOSPITAL_YEAR, *outcomes], RESOURCES, "resource", "exact_x")
-        .unpivot([*HOSPITAL_YEAR, "resource", "exact_x"], list(outcomes), "outcome", "exact_y")
-        .dropna()
+    by_outcome = (
+        hospital_years.withColumns(means)
+        .unpivot(["period_id", "bed_count", *RESOURCES], list(outcomes), "outcome", "mean")
+        .select("period_id", "outcome", "mean.*", "bed_count", *RESOURCES)
+        .dropna(subset=exact)
     )
-
     group = ["period_id", "resource", "outcome"]
-    for axis in ("x", "y"):
-        whole, rest = F.col(f"exact_{axis}.whole"), F.col(f"exact_{axis}.rest")
-        positioned = with_position(pairs, group, [whole, rest, "hospital_id"]).withColumn(axis, whole + rest)
-        tie = [axis, f"exact_{axis}", *group]
-        ranks = positioned.groupBy(*tie).agg(F.avg("position").alias(f"rank_{axis}"))
-        pairs = skew_join(positioned.drop("position", "group_size"), ranks, tie, salt="hospital_id")
-
-    def correlation(x: str, y: str) -> Column:
-        varies = (F.min("rank_x") < F.max("rank_x")) & (F.min("rank_y") < F.max("rank_y"))
-        return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-
-    return (
-        pairs.groupBy(*group)
+    moments = (
+        by_outcome.withColumn("y", value)
+        .unpivot(["period_id", "outcome", "y", "bed_count"], RESOURCES, "resource", "amount")
+        .dropna(subset="amount")
+        .select(*group, "y", *ratio("amount", "bed_count"))
+        .groupBy(*group)
         .agg(
             F.count("*").alias("hospitals"),
-            correlation("x", "y").alias("correlation"),
-            correlation("rank_x", "rank_y").alias("rank_correlation"),
+            F.try_divide(F.covar_pop(value, "y"), F.stddev_pop(value) * F.stddev_pop("y")).alias("correlation"),
         )
+    )
+
+    # Each distinct value is sorted once, with a count for every pairing: the hospitals that have both sides differ.
+    mean_counts = by_outcome.groupBy("period_id", "outcome", *exact).agg(*(F.count(n).alias(n) for n in RESOURCES))
+    mean_ranks = materialize(with_centred_ranks(mean_counts, ["period_id", "outcome"], exact, RESOURCES))
+    ranks = {name: F.col(f"{name}_rank").cast("double") for name in RESOURCES}
+    outcome_spreads = (
+        mean_ranks.groupBy("period_id", "outcome")
+        .agg(*(F.sum(F.col(name) * rank * rank).alias(name) for name, rank in ranks.items()))
+        .unpivot(["period_id", "outcome"], RESOURCES, "resource", "spread_y")
+    )
+    ranked = hospital_years
+    for outcome, totals in outcomes.items():
+        own_ranks = F.struct(*(F.col(f"{name}_rank").alias(name) for name in RESOURCES)).alias(outcome)
+        side = mean_ranks.where(F.col("outcome") == outcome).select(*exact, "period_id", own_ranks)
+        keyed = ranked.select("*", *ratio(*totals)).drop(*totals)
+        ranked = skew_join(keyed, side, [*exact, "period_id"], "left", salt="hospital_id").drop(*exact)
+    # Most amounts per bed differ, so a task holds several entries for each of its rows, and must get few enough.
+    if (size := estimated_bytes(hospital_years)) > UNGATHERED_BYTES:
+        ranked = ranked.repartition(ceil(size / PIECE_BYTES), *HOSPITAL_YEAR)
+
+    # The resources' ranks need not go back to the hospitals: those that tie bring the sum of their outcomes' ranks.
+    def entry(resource: str) -> Column:
+        own_ranks = (F.col(outcome)[resource].alias(outcome) for outcome in outcomes)
+        return F.struct(F.lit(resource).alias("resource"), *ratio(resource, "bed_count"), *own_ranks)
+
+    def products(outcome: str) -> Column:
+        rank = F.col(f"{outcome}_rank").cast("double")
+        sums = {"spread_x": F.sum(F.col(outcome) * rank * rank), "joint": F.sum(rank * F.col(f"{outcome}_sum"))}
+        return F.struct(*(total.alias(name) for name, total in sums.items())).alias(outcome)
+
+    ratio_counts = (
+        ranked.select("period_id", F.inline(F.array(*map(entry, RESOURCES))))
+        .dropna(subset=exact)
+        .groupBy("period_id", "resource", *exact)
+        .agg(*(F.count(name).alias(name) for name in outcomes), *(F.sum(n).alias(f"{n}_sum") for n in outcomes))
+    )
+    rank_moments = (
+        with_centred_ranks(ratio_counts, ["period_id", "resource"], exact, list(outcomes))
+        .groupBy("period_id", "resource")
+        .agg(*map(products, outcomes))
+        .unpivot(["period_id", "resource"], list(outcomes), "outcome", "sums")
+        .select(*group, "sums.*")
+    )
+    spreads = F.col("spread_x") * F.col("spread_y")
+    return (
+        moments.join(rank_moments, group)
+        .join(outcome_spreads, group)
         .join(periods, "period_id")
-        .select("fiscal_year", "resource", "outcome", "hospitals", "correlation", "rank_correlation")
+        .select(
+            "fiscal_year",
+            "resource",
+            "outcome",
+            "hospitals",
+            F.when(spreads > 0, F.col("correlation")).alias("correlation"),
+            F.when(spreads > 0, F.col("joint") / F.sqrt(spreads)).alias("rank_correlation"),
+        )
         .orderBy("fiscal_year", "resource", "outcome")
     )

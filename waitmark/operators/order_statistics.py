@@ -51,6 +51,30 @@ def with_position(rows: DataFrame, within: Sequence[str], order: Sequence[Column
     return shifted.select(*rows.columns, (F.col("number") + F.col("shift")).alias("position"), "group_size")
 
 
+def with_centred_ranks(
+    histogram: DataFrame, within: Sequence[str], order: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Rank a histogram with any number of distinct values, once for each of its columns of `counts`.
+
+    `<count>_rank` is how many more of the counted rows lie below a value than above it in its group. That is twice
+    the distance of their shared mean rank from the middle one, so it is a whole number and averages 0.
+    """
+    ranged, group = sorted_ranges(histogram, [*within, *order]), Window.partitionBy(*within)
+    sizes = ranged.groupBy(*within, "range_id").agg(*(F.sum(count).alias(count) for count in counts))
+    shifts = {
+        f"{count}_shift": 2 * (F.sum(count).over(group.orderBy("range_id")) - F.col(count)) - F.sum(count).over(group)
+        for count in counts
+    }
+    shifted = materialize(sizes.withColumns(shifts).drop(*counts))
+    so_far = Window.partitionBy(*within, "range_id").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.withColumns({f"{count}_rank": 2 * F.sum(count).over(so_far) - F.col(count) for count in counts})
+        .join(broadcast_if_small(shifted), [*within, "range_id"])
+        .withColumns({f"{count}_rank": F.col(f"{count}_rank") + F.col(f"{count}_shift") for count in counts})
+        .drop("range_id", "number", *shifts)
+    )
+
+
 def ranked(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rank a histogram of `value` and `copies`. For values whose type allows few distinct ones."""
     group = Window.partitionBy(*by)
