@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import finances, frame, submission, wait
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.metrics import stages_of
+from tests.metrics import executed_nodes, metric, stages_of
 from waitmark.analyses import finance
 from waitmark.ingest.submissions import merge_submissions, prepare_target
 from waitmark.models import waits as wait_models
 from waitmark.operators import skew
 from waitmark.plans import bucketed
 from waitmark.schema import WAITS
+from waitmark.sources.layout import compare_layouts
 from waitmark.sources.storage import read_table
 from waitmark.specification import expected_sql
 
@@ -95,3 +96,15 @@ def test_correlations_sort_distinct_values_and_not_every_pairing(spark, warehous
     stages = stages_of(spark, lambda: results.append(finance.resources_vs_waits(spark, folder).localCheckpoint()))
     assert_matches_sql(results[0], expected_sql(finance.resources_vs_waits), folder)
     assert sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) < 24 * len(numbers)
+
+
+def test_row_groups_are_told_apart_without_a_path_in_every_entry(spark, warehouse_of, tmp_path):
+    report = compare_layouts(spark, warehouse_of([wait(n) for n in range(1, 641)]), target=str(tmp_path), group_rows=64)
+    exchanges = [node for node in executed_nodes(report) if node.nodeName() == "Exchange"]
+    largest = max(exchanges, key=lambda node: metric(node, "dataSize"))
+    assert metric(largest, "dataSize") <= 48 * metric(largest, "shuffleRecordsWritten")
+    assert sorted(map(tuple, report.collect())) == [
+        (layout, key, 10, share)
+        for layout in ("sorted", "z_order")
+        for key, share in (("hospital_id", 10.0), ("procedure_id", 100.0))
+    ]

@@ -99,16 +99,24 @@ def compare_layouts(
     def measure(layout: str) -> DataFrame:
         folder = f"{target}/{layout}"
         write_clustered(spark, warehouse, target=folder, z_order=layout == "z_order", group_rows=group_rows)
-        group = F.struct("_metadata.file_path", F.floor(F.col("_metadata.row_index") / group_rows))
-        groups, values = F.count_distinct("group"), F.count_distinct("value")
-        return (
-            read_table(spark, folder, WAITS)
-            .select(group.alias("group"), *Z_KEYS)
-            .unpivot("group", list(Z_KEYS), "read_by", "value")
-            .distinct()
-            .groupBy(F.lit(layout).alias("layout"), "read_by")
-            .agg(groups.alias("row_groups"), F.round(100 * F.count("*") / groups / values, 1).alias("groups_read_pct"))
-        )
+        waits = read_table(spark, folder, WAITS)
+        # A task holds one entry for each value in each of its row groups, and a path would be most of that entry.
+        file, group = F.xxhash64("_metadata.file_path"), F.floor(F.col("_metadata.row_index") / group_rows)
+
+        def read_by(key: str) -> DataFrame:
+            values = waits.agg(F.count_distinct(key)).scalar()
+            return (
+                waits.select(file.alias("file"), group.alias("group"), key)
+                .distinct()
+                .groupBy("file", "group")
+                .count()
+                .groupBy(F.lit(layout).alias("layout"), F.lit(key).alias("read_by"))
+                .agg(F.count("*").alias("row_groups"), F.sum("count").alias("held"))
+                .withColumn("groups_read_pct", F.round(100 * F.col("held") / F.col("row_groups") / values, 1))
+                .drop("held")
+            )
+
+        return reduce(DataFrame.union, map(read_by, Z_KEYS))
 
     return measure("sorted").union(measure("z_order"))
 
