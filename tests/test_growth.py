@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import finances, frame, submission, wait
+from tests.builders import finances, frame, hospital, submission, wait
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.metrics import executed_nodes, metric, stages_of
-from waitmark.analyses import finance
+from waitmark.analyses import finance, procedures, provinces
 from waitmark.ingest.submissions import merge_submissions, prepare_target
 from waitmark.models import waits as wait_models
 from waitmark.operators import skew
 from waitmark.plans import bucketed
+from waitmark.reporting import dashboard
 from waitmark.schema import WAITS
 from waitmark.sources.layout import compare_layouts
 from waitmark.sources.storage import read_table
@@ -44,12 +45,12 @@ def test_a_merge_without_broadcasts_shuffles_the_touched_files_once(spark, wareh
 def assert_gathers(spark, warehouse_of, monkeypatch, settings):
     """Check that a job on a large table gathers records before it groups them, and returns the same rows."""
     waits = [
-        wait(hospital, year, p90=hospital * year % 97, pct=hospital * year % 101, procedure_id=procedure)
+        wait(number, year, p90=number * year % 97 + number * 99, pct=number * year % 101, procedure_id=procedure)
         for year in range(2014, 2024)
-        for hospital in range(1, 21)
+        for number in range(1, 21)
         for procedure in (1, 2, 3)
     ]
-    folder = warehouse_of(waits)
+    folder = warehouse_of(waits, [hospital(n, setting="Urban" if n % 2 else "Rural") for n in range(1, 21)])
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
     def check(job):
@@ -75,8 +76,8 @@ def test_buckets_multiply_before_one_outgrows_a_task(spark, warehouse_of, monkey
 
 
 def test_crowded_hospital_years_are_found_without_shuffling_the_others(spark):
-    hospital = F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id"))
-    waits = spark.range(160_000).select(F.col("id").alias("record_id"), hospital.alias("hospital_id"))
+    owner = F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id"))
+    waits = spark.range(160_000).select(F.col("id").alias("record_id"), owner.alias("hospital_id"))
     waits = waits.withColumn("period_id", F.lit(1))
     financials, shared = waits.select("hospital_id", "period_id").where(F.col("record_id") < 2), []
     stages = stages_of(spark, lambda: shared.extend(bucketed._in_shares(financials, waits, buckets=1)))
@@ -108,3 +109,16 @@ def test_row_groups_are_told_apart_without_a_path_in_every_entry(spark, warehous
         for layout in ("sorted", "z_order")
         for key, share in (("hospital_id", 10.0), ("procedure_id", 100.0))
     ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dashboard.province_category_summary,
+        procedures.procedure_equity_gap,
+        provinces.province_category_pivot,
+        provinces.rural_urban_gap,
+    ],
+)
+def test_summaries_by_place_and_procedure_total_gathered_records(assert_gathers, job):
+    assert_gathers(job)

@@ -23,7 +23,7 @@ from waitmark.functions.measures import (
     wait_totals,
 )
 from waitmark.operators.order_statistics import quantile, ranked
-from waitmark.operators.skew import broadcast_if_small, skew_join
+from waitmark.operators.skew import broadcast_if_small, gather, skew_join
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.storage import read_table
 
@@ -114,7 +114,8 @@ def procedure_equity_gap(spark: SparkSession, warehouse: str, *, labelled: bool
     procedures = read_table(spark, warehouse, PROCEDURES)
     setting, wait, gap = F.col("urban_rural"), avg_wait(rounded=False), F.col("gap_days")
     gaps = (
-        waits.groupBy("hospital_id", "procedure_id")
+        gather(waits, "hospital_id", "procedure_id")
+        .groupBy("hospital_id", "procedure_id")
         .agg(*wait_totals())
         .join(hospitals.where(setting.isin("Urban", "Rural")), "hospital_id")
         .join(broadcast_if_small(procedures), "procedure_id")

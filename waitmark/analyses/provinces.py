@@ -20,7 +20,7 @@ from waitmark.functions.measures import (
     rounded_quotient,
     wait_totals,
 )
-from waitmark.operators.skew import broadcast_if_small
+from waitmark.operators.skew import broadcast_if_small, gather
 from waitmark.schema import HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.lookups import waits_near
 from waitmark.sources.storage import materialize, read_table
@@ -268,7 +268,8 @@ def province_category_pivot(
 
     overall = rounded_mean(F.sum("pct_tenths"), F.sum("pct_count"))
     return (
-        waits.groupBy("hospital_id", "procedure_id")
+        gather(waits, "hospital_id", "procedure_id")
+        .groupBy("hospital_id", "procedure_id")
         .agg(*wait_totals())
         .join(hospitals, "hospital_id")
         .join(broadcast_if_small(procedures), "procedure_id")
@@ -288,7 +289,8 @@ def rural_urban_gap(spark: SparkSession, warehouse: str, *, top: int = 25) -> Da
     procedures = read_table(spark, warehouse, PROCEDURES)
     setting, wait = F.col("urban_rural"), avg_wait()
     return (
-        waits.groupBy("hospital_id", "procedure_id")
+        gather(waits, "hospital_id", "procedure_id")
+        .groupBy("hospital_id", "procedure_id")
         .agg(*wait_totals())
         .join(hospitals, "hospital_id")
         .join(broadcast_if_small(procedures), "procedure_id")

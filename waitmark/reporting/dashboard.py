@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waitmark.functions.measures import avg_compliance, avg_wait, merged_totals, wait_totals
 from waitmark.ingest.loading import load_tables
-from waitmark.operators.skew import broadcast_if_small
+from waitmark.operators.skew import broadcast_if_small, gather
 from waitmark.reporting.name_search import matching_cards
 from waitmark.schema import DIMENSIONS, HOSPITALS, PERIODS, PROCEDURES, WAITS
 from waitmark.sources.storage import Location, new_folder, read_table
@@ -97,7 +97,8 @@ def province_category_summary(spark: SparkSession, warehouse: str, *, category:
         procedures = procedures.where(F.col("category") == category)
         waits = waits.join(broadcast_if_small(procedures), "procedure_id", "left_semi")
     return (
-        waits.groupBy("hospital_id", "procedure_id")
+        gather(waits, "hospital_id", "procedure_id")
+        .groupBy("hospital_id", "procedure_id")
         .agg(*wait_totals())
         .join(hospitals, "hospital_id")
         .join(broadcast_if_small(procedures), "procedure_id")
