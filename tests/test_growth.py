@@ -122,3 +122,7 @@ def test_row_groups_are_told_apart_without_a_path_in_every_entry(spark, warehous
 )
 def test_summaries_by_place_and_procedure_total_gathered_records(assert_gathers, job):
     assert_gathers(job)
+
+
+def test_the_miss_error_comes_from_gathered_records(assert_gathers):
+    assert_gathers(wait_models.benchmark_miss_error)

@@ -162,7 +162,8 @@ def benchmark_miss_model(
         "reports": F.count(F.when(fiscal_year < year, compliance)),
     }
     series = materialize(
-        waits.join(broadcast_if_small(weighted, no_larger_than=usual), CELL)
+        gather(waits, *SERIES)
+        .join(broadcast_if_small(weighted, no_larger_than=usual), CELL)
         .groupBy(SERIES)
         .agg(*sums, *(outcome.alias(name) for name, outcome in outcomes.items()))
         .join(hospitals, "hospital_id", "left_semi")
