@@ -126,3 +126,7 @@ def test_summaries_by_place_and_procedure_total_gathered_records(assert_gathers,
 
 def test_the_miss_error_comes_from_gathered_records(assert_gathers):
     assert_gathers(wait_models.benchmark_miss_error)
+
+
+def test_miss_probabilities_come_from_gathered_records(assert_gathers):
+    assert_gathers(wait_models.benchmark_miss_model)
