@@ -130,3 +130,14 @@ def test_the_miss_error_comes_from_gathered_records(assert_gathers):
 
 def test_miss_probabilities_come_from_gathered_records(assert_gathers):
     assert_gathers(wait_models.benchmark_miss_model)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dashboard.dashboard_refresh,
+        dashboard.urban_rural_waits,
+    ],
+)
+def test_the_dashboard_totals_gathered_records(assert_gathers, job):
+    assert_gathers(job)

@@ -219,7 +219,8 @@ def urban_rural_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     hospitals = read_table(spark, warehouse, HOSPITALS)
     procedures = read_table(spark, warehouse, PROCEDURES)
     return (
-        waits.groupBy("hospital_id", "procedure_id")
+        gather(waits, "hospital_id", "procedure_id")
+        .groupBy("hospital_id", "procedure_id")
         .agg(*wait_totals())
         .join(hospitals, "hospital_id")
         .join(broadcast_if_small(procedures), "procedure_id")
@@ -293,7 +294,8 @@ def dashboard_refresh(
     by_hospital = waits.groupBy("hospital_id").agg(*wait_totals())
     by_procedure = waits.groupBy("procedure_id").agg(*wait_totals())
     by_period = waits.groupBy("period_id").agg(*wait_totals())
-    by_hospital_and_procedure = waits.groupBy("hospital_id", "procedure_id").agg(*wait_totals())
+    gathered = gather(waits, "hospital_id", "procedure_id")
+    by_hospital_and_procedure = gathered.groupBy("hospital_id", "procedure_id").agg(*wait_totals())
     placed = by_hospital_and_procedure.join(hospitals, "hospital_id")
     described = placed.join(broadcast_if_small(procedures), "procedure_id")
     charts = {
