@@ -141,3 +141,7 @@ def test_miss_probabilities_come_from_gathered_records(assert_gathers):
 )
 def test_the_dashboard_totals_gathered_records(assert_gathers, job):
     assert_gathers(job)
+
+
+def test_the_worst_pairs_come_from_gathered_records(assert_gathers):
+    assert_gathers(procedures.worst_province_procedures)
