@@ -145,3 +145,7 @@ def test_the_dashboard_totals_gathered_records(assert_gathers, job):
 
 def test_the_worst_pairs_come_from_gathered_records(assert_gathers):
     assert_gathers(procedures.worst_province_procedures)
+
+
+def test_volume_and_compliance_come_from_gathered_records(assert_gathers):
+    assert_gathers(procedures.procedure_volume_vs_compliance)
