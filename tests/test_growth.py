@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.metrics import executed_nodes, metric, stages_of
 from waitmark.analyses import finance, procedures, provinces
 from waitmark.ingest.submissions import merge_submissions, prepare_target
+from waitmark.models import hospitals as hospital_models
 from waitmark.models import waits as wait_models
 from waitmark.operators import skew
 from waitmark.plans import bucketed
@@ -149,3 +150,7 @@ def test_the_worst_pairs_come_from_gathered_records(assert_gathers):
 
 def test_volume_and_compliance_come_from_gathered_records(assert_gathers):
     assert_gathers(procedures.procedure_volume_vs_compliance)
+
+
+def test_peer_profiles_come_from_gathered_records(assert_gathers):
+    assert_gathers(lambda spark, folder: hospital_models.hospital_peer_groups(spark, folder).drop("peer_group"))
