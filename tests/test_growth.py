@@ -17,12 +17,16 @@ from waitmark.operators import skew
 from waitmark.plans import bucketed
 from waitmark.reporting import dashboard
 from waitmark.schema import WAITS
+from waitmark.sources import merging
 from waitmark.sources.layout import compare_layouts
 from waitmark.sources.storage import read_table
 from waitmark.specification import expected_sql
 
 
-def test_a_merge_without_broadcasts_shuffles_the_touched_files_once(spark, warehouse_of, without_broadcasts, tmp_path):
+def test_a_merge_without_broadcasts_shuffles_the_touched_files_once(
+    spark, warehouse_of, without_broadcasts, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(merging, "TWICE_READ_BYTES", 0)
     records, source, target = 200_000, warehouse_of([wait()]), str(tmp_path)
     many = read_table(spark, source, WAITS).drop("record_id").crossJoin(spark.range(records).toDF("record_id"))
     many.write.parquet(f"{tmp_path}/source/{WAITS.name}.parquet")
