@@ -137,6 +137,20 @@ def test_miss_probabilities_come_from_gathered_records(assert_gathers):
     assert_gathers(wait_models.benchmark_miss_model)
 
 
+def test_many_series_are_not_broadcast_however_well_their_features_compress(spark, warehouse_of, settings):
+    series = [(number, procedure) for number in range(1, 3_001) for procedure in (1, 2, 3)]
+    history = [wait(number, year, pct=number * year % 101) for number in range(1, 21) for year in (2021, 2022)]
+    latest = [wait(number, 2023, pct=pct, procedure_id=procedure) for number, procedure in series for pct in (60, 80)]
+    folder, found = warehouse_of(history + latest), []
+    expected = wait_models.benchmark_miss_model(spark, folder).collect()
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "128KB"})
+    stages = stages_of(spark, lambda: found.extend(wait_models.benchmark_miss_model(spark, folder).collect()))
+    assert_same_rows(found, expected)
+    (predicting,) = (stage for stage in stages if stage.outputRecords() == len(latest))
+    assert predicting.shuffleReadRecords() >= len(latest) + len(series)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -175,8 +175,9 @@ def benchmark_miss_model(
     chances = series.select(*SERIES, "latest.*").select(*SERIES, chance.alias("miss_probability"))
     records = waits.join(broadcast_if_small(periods.where(fiscal_year == year)), "period_id", "left_semi")
     target = target or new_folder(spark, "benchmark-miss")
+    # Series with little history have equal features, which take next to no room on disk, so they are counted.
     (
-        skew_join(records, chances, SERIES, salt="record_id")
+        skew_join(records, chances, SERIES, salt="record_id", side_rows=series.count())
         .select("record_id", *SERIES, missed.alias("missed"), "miss_probability")
         .write.parquet(f"{target}/miss_predictions.parquet", mode="overwrite")
     )

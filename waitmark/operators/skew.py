@@ -13,6 +13,9 @@ from waitmark.sources.storage import materialize
 # Sides that are usually tiny, such as code lists and offsets, are broadcast up to this size on disk.
 SMALL_BYTES = 8 * 1024 * 1024
 
+# What a row takes in memory besides its values.
+ROW_HEADER_BYTES = 8
+
 # A key is hot if it holds this share of a sample of the rows, and turns up there more than a few times.
 HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.02
@@ -40,6 +43,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def _too_many_to_broadcast(side: DataFrame, count: int) -> bool:
+    """Whether so many rows of a side would pass the session's broadcast threshold once they are unpacked."""
+    settings = side.sparkSession._jsparkSession.sessionState().conf()
+    return count * (ROW_HEADER_BYTES + side._jdf.schema().defaultSize()) > settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(side: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast if the side, or a table known to bound it, is small. Otherwise Spark decides."""
     size = estimated_bytes(side if no_larger_than is None else no_larger_than)
@@ -76,15 +85,29 @@ def gather(scan: DataFrame, *keys: str) -> DataFrame:
     return dealt.hint("rebalance", pieces, "_piece").drop("_piece")
 
 
-def skew_join(rows: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner", *, salt: str) -> DataFrame:
+def skew_join(
+    rows: DataFrame,
+    side: DataFrame,
+    key: str | list[str],
+    how: str = "inner",
+    *,
+    salt: str,
+    side_rows: int | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join of rows that cannot be aggregated first, however many share a key.
 
     The side is broadcast if its size allows. Otherwise the rows of hot and null keys are dealt out by a
     hash of their `salt` column, the more widely the hotter the key, and only the hot keys' rows of the side
     are copied. The hot keys come from a sample, which affects the balance but never the result. A key of
     several columns is judged by its first.
+
+    A side that compresses well is far larger in memory than its files suggest. If `side_rows` gives its
+    number of rows, it must fit by that measure too.
     """
-    if fits_broadcast(side):
+    if side_rows is not None and _too_many_to_broadcast(side, side_rows):
+        # Without the hint, Spark would still broadcast it by its compressed size.
+        side = side.hint("merge")
+    elif fits_broadcast(side):
         return rows.join(F.broadcast(side), key, how)
 
     lead, *rest = [key] if isinstance(key, str) else key
