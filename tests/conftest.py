@@ -78,7 +78,7 @@ def empty_data(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a test."""
-    changed = set()
+    before, changed = spark.conf.getAll, set()
 
     def change(values):
         for name, value in values.items():
@@ -87,7 +87,10 @@ def settings(spark):
 
     yield change
     for name in changed:
-        spark.conf.unset(name)
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)
 
 
 @pytest.fixture
